@@ -1,0 +1,43 @@
+"""Small metadata files on whichever file system Spark is writing to."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder of the cluster's file system. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark.sparkContext._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._root = path
+        self._files = self._path_class(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def children(self, name: str = ".") -> list[str]:
+        """The sorted names inside a subfolder; none if it doesn't exist."""
+        path = self._path(name)
+        if not self._files.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. Fails if the name is taken."""
+        draft, target = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{self._root}/{name} was written by another job")
+
+    def _path(self, name: str):
+        return self._path_class(f"{self._root}/{name}")
