@@ -1,7 +1,8 @@
 """Applying a batch to a table's state. Keys match null-safely, so a row with a null key is never added twice."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], v
     return rows.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
 
 
+def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
+    """All rows of several DataFrames, each labelled with its key. Columns that a part lacks are null."""
+    labelled = (rows.withColumn(label, F.lit(key)) for key, rows in parts.items())
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)
+
+
 def count_actions(changes: DataFrame) -> dict[str, int]:
     """The number of rows under each `action` label."""
     return {row["action"]: row["count"] for row in changes.groupBy("action").count().collect()}

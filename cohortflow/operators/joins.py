@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import ColumnOrName, as_column
+from cohortflow.functions.logic import ColumnOrName, all_of, as_column
 
 ROWS_PER_SLICE = 1_000_000
 MAX_HOT_KEYS = 10_000
@@ -44,16 +44,19 @@ def salted_join(
     return sliced.drop("_slices").join(copied.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
 
 
-def optional_lookup(rows: DataFrame, pointer: ColumnOrName, lookup: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add the columns of the lookup row whose `id` equals `pointer`; they are null without one.
+def optional_lookup(
+    rows: DataFrame, pointer: ColumnOrName, lookup: DataFrame, spread_by: Sequence[str], same: Sequence[str] = ()
+) -> DataFrame:
+    """Left join the lookup rows whose `id` equals `pointer` and that agree in the `same` columns.
 
     Optional pointers are often mostly null, and a plain left join would send all those rows to one task. Here they
     are scattered by a hash of `spread_by` and still match nothing.
     """
     pointer = as_column(pointer)
-    scattered = F.coalesce(pointer, F.xxhash64(*spread_by))
-    matched = (scattered == F.col("_id")) & pointer.isNotNull()
-    return rows.join(lookup.withColumnRenamed("id", "_id"), matched, "left").drop("_id")
+    wanted = {"id": F.coalesce(pointer, F.xxhash64(*spread_by)), **{name: F.col(name) for name in same}}
+    hidden = {name: f"_{name}" for name in wanted}
+    matched = pointer.isNotNull() & all_of(value == F.col(hidden[name]) for name, value in wanted.items())
+    return rows.join(lookup.withColumnsRenamed(hidden), matched, "left").drop(*hidden.values())
 
 
 def colocation_expand(seeds: DataFrame, occupancy: DataFrame, place: Sequence[str]) -> DataFrame:

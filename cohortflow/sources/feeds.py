@@ -9,6 +9,7 @@ from cohortflow.operators.text import evaluate_once
 from cohortflow.sources.store import StoredTable
 
 FILE_COLUMNS = ["file_id", "campus", "file_name", "received_at"]
+LINE_KEY = ["file_id", "line_number"]
 
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "columnNameOfCorruptRecord": "corrupt"}
@@ -104,7 +105,7 @@ def xml_text(record: Column, name: str) -> Column:
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Set rejected lines aside with their file. Returns those that weren't there yet."""
     rejected = lines.where(~F.col("accepted")).select(*FILE_COLUMNS, "line_number", "raw_line")
-    return StoredTable(lines.sparkSession, path).insert_unseen(rejected, ["file_id", "line_number"])
+    return StoredTable(lines.sparkSession, path).insert_unseen(rejected, LINE_KEY)
 
 
 def quarantine_files(documents: DataFrame, path: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortflow.operators.changes import unseen_rows
+from cohortflow.functions.logic import holds
+from cohortflow.operators import changes
 from cohortflow.sources.filesystem import Folder
 from cohortflow.sources.workspace import materialize
 
@@ -88,14 +89,42 @@ class StoredTable:
         """Append the rows whose key isn't stored yet and return them. Repeating the call adds nothing."""
         if not self.exists():
             return self.append(rows.dropDuplicates(list(keys)))
-        if self._partition_by:
-            rows = materialize(rows)
-        return self.append(unseen_rows(rows, self.read(self.partitions_of(rows)), keys))
+        rows = self._before_reading_twice(rows)
+        return self.append(changes.unseen_rows(rows, self.read(self.partitions_of(rows)), keys))
+
+    def upsert(
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        update: Sequence[str] | None = None,
+        initial: DataFrame | None = None,
+    ) -> DataFrame:
+        """Insert or update one row per key. A table that doesn't exist yet starts out empty, or from `initial`.
+
+        Returns the new rows of the partitions that were touched, each with its `action`.
+        """
+        if self.exists():
+            batch = self._before_reading_twice(batch)
+            touched = self.partitions_of(batch)
+            state = self.read(touched)
+        else:
+            touched, state = None, batch.limit(0) if initial is None else initial
+        outcome = materialize(changes.upsert(state, batch, keys, update))
+        self.replace(outcome.drop("action"), touched)
+        return outcome
+
+    def delete(self, condition: Column) -> DataFrame:
+        """Take out the rows for which the condition is true, and return them."""
+        deleted = self.read().where(condition)
+        touched = self.partitions_of(deleted)
+        if touched:
+            self.replace(self.read(touched).where(~holds(condition)), touched)
+        return deleted
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
+        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
-        """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`.
+        """Replace the partitions that a batch touches by `combine(their stored rows, batch)`.
 
         A stream passes its `batch_id`. It is committed with the rows, so a batch that comes again is skipped.
         """
@@ -103,12 +132,11 @@ class StoredTable:
         if batch_id is not None and last.batch_id is not None and batch_id <= last.batch_id:
             return
         if last.schema is None:
-            self.replace(combine(changes.limit(0), changes), batch_id=batch_id)
+            self.replace(combine(batch.limit(0), batch), batch_id=batch_id)
             return
-        if self._partition_by:
-            changes = materialize(changes)
-        touched = self.partitions_of(changes)
-        self.replace(combine(self.read(touched), changes), touched, batch_id)
+        batch = self._before_reading_twice(batch)
+        touched = self.partitions_of(batch)
+        self.replace(combine(self.read(touched), batch), touched, batch_id)
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows, each as the text of its values."""
@@ -136,6 +164,10 @@ class StoredTable:
             f"{self.path}/{name}" for version in self._versions() for name in self._leaves(version) if name not in live
         ]
 
+    def _before_reading_twice(self, batch: DataFrame) -> DataFrame:
+        """Finding a batch's partitions is a pass of its own over the batch, unless the table has just one."""
+        return materialize(batch) if self._partition_by else batch
+
     def _last_commit(self) -> _Commit:
         names = [name for name in self._folder.children(_COMMITS) if name.endswith(".json")]
         return _Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{names[-1]}"))) if names else _Commit()
