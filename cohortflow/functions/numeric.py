@@ -28,30 +28,39 @@ def fixed(value: ColumnOrName) -> Column:
     return as_column(value).try_cast(FIXED)
 
 
-def fixed_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient of two integers or decimals at two decimals; null for a zero denominator.
+def hundredths(value: ColumnOrName) -> Column:
+    """A two-decimal value as a whole number. Sums and products of those are much cheaper than of decimals."""
+    return (as_column(value) * 100).cast("bigint")
+
+
+def from_hundredths(value: ColumnOrName) -> Column:
+    return fixed(as_column(value) * exact(0.01))
+
+
+def _from_thousandths(value: Column) -> Column:
+    """Round a value that was cut off after three decimals. Cutting, unlike rounding, never crosses a half."""
+    return fixed(value * exact(0.001))
+
 
-    The quotient is cut off after three decimals first. Unlike decimal division, which rounds, cutting never moves
-    a value across a half.
-    """
+def fixed_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """The quotient of two integers or decimals at two decimals; null for a zero denominator."""
     denominator = as_column(denominator)
-    thousandths = F.call_function("div", as_column(numerator) * 1000, F.when(denominator != 0, denominator))
-    return fixed(thousandths * exact(0.001))
+    return _from_thousandths(quotient(as_column(numerator) * 1000, F.when(denominator != 0, denominator)))
 
 
 def fixed_from_double(value: ColumnOrName) -> Column:
     """A computed double, such as a root, at two decimals. A half that came out a hair short still rounds away."""
-    return fixed(as_column(value) * (1 + _HALF_TOLERANCE))
+    return _from_thousandths((as_column(value) * (1000 * (1 + _HALF_TOLERANCE))).try_cast("bigint"))
 
 
-def exact_mean(value: ColumnOrName) -> Column:
-    """Aggregate: the double nearest to the mean of two-decimal values, whatever the order of the rows."""
-    return mean_of(F.sum(value), F.count(value))
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Exact division, cut off towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def mean_of(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """The double nearest to a two-decimal total over a count; null for a count of zero."""
-    return F.try_divide((as_column(total) * 100).cast("double"), as_column(count) * 100.0)
+def exact_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the double nearest to the mean of two-decimal values, whatever the order of the rows."""
+    return F.try_divide((F.sum(value) * 100).cast("double"), F.count(value) * 100.0)
 
 
 def composite_score(*scores: ColumnOrName) -> Column:

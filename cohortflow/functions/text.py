@@ -14,15 +14,25 @@ def code(text: ColumnOrName) -> Column:
     return F.lower(F.rtrim(text))
 
 
+def is_any(normal_code: ColumnOrName, *values: str) -> Column:
+    """Whether a code that is already in normal form is one of `values`; null for a null code."""
+    return as_column(normal_code).isin([value.lower() for value in values])
+
+
+def like_any(normal_code: ColumnOrName, *patterns: str) -> Column:
+    """Whether a code in normal form matches any pattern. `%` stands for any text; everything else is literal."""
+    escaped = (pattern.lower().replace("\\", r"\\").replace("_", r"\_") for pattern in patterns)
+    return any_of(map(as_column(normal_code).like, escaped))
+
+
 def is_code(text: ColumnOrName, *values: str) -> Column:
-    """Whether a hand-typed code is one of `values`; null for a null code."""
-    return code(text).isin([value.lower() for value in values])
+    """`is_any` for a code as it was typed."""
+    return is_any(code(text), *values)
 
 
 def code_like(text: ColumnOrName, *patterns: str) -> Column:
-    """Whether a hand-typed code matches any pattern. `%` stands for any text; everything else is literal."""
-    typed = code(text)
-    return any_of(typed.like(pattern.lower().replace("\\", r"\\").replace("_", r"\_")) for pattern in patterns)
+    """`like_any` for a code as it was typed."""
+    return like_any(code(text), *patterns)
 
 
 def unaccented(text: ColumnOrName) -> Column:

@@ -12,10 +12,11 @@ MAX_HOT_KEYS = 10_000
 MEMBERS_PER_BLOCK = 1_000
 
 
-def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows to be within the session's limit for automatic broadcasts."""
+def _has_small_inputs(rows: DataFrame) -> bool:
+    """Whether everything that the rows are read from is within the session's limit for automatic broadcasts."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size())) <= limit
 
 
 def salted_join(
@@ -33,7 +34,7 @@ def salted_join(
     The list of hot keys is bounded because it is broadcast; a key that isn't on it is simply joined unsliced.
     """
     keys = list(keys)
-    if fits_in_broadcast(lookup):
+    if _has_small_inputs(lookup):
         return facts.join(lookup, keys, how)
 
     sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))

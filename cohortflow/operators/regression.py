@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import ColumnOrName, as_column
-from cohortflow.functions.numeric import exact, fixed, fixed_from_double, fixed_ratio
+from cohortflow.functions.numeric import (
+    exact,
+    fixed,
+    fixed_from_double,
+    fixed_ratio,
+    from_hundredths,
+    hundredths,
+    quotient,
+)
+from cohortflow.operators.columns import evaluate_once
 
 SUM_COLUMNS = ["sum_x", "sum_y", "sum_x2", "sum_y2", "sum_xy"]
 LINE_COLUMNS = ["n", "mean_x", "mean_y", *SUM_COLUMNS, "alpha", "beta", "rho"]
@@ -88,26 +97,45 @@ def squared(value: Column) -> Column:
 
 
 def _train_sum(term: Callable[[Column, Column], Column]) -> Column:
-    def add(total: Column, point: Column) -> Column:
-        return (total + term(point["x"], point["y"])).cast("decimal(18,4)")
+    """Add up `term(x, y)` over a packed series' train points; null without any. `y` and the term are hundredths."""
+    total = F.aggregate("_train", F.lit(0).cast("bigint"), lambda so_far, point: so_far + term(point["x"], point["y"]))
+    return from_hundredths(total)
 
-    return F.aggregate("train", F.lit(0).cast("decimal(18,4)"), add)
+
+def _squared_hundredths(value: Column) -> Column:
+    return quotient(value * value + 50, 100)
 
 
 def fit_series(series: DataFrame) -> DataFrame:
-    """Fit each packed series to its `train` points, without a shuffle.
+    """Fit each packed series to its `train` points by the rules of `linear_model`, without a shuffle.
 
     Adds `LINE_COLUMNS`, the sums of squared residuals `ssr` and of squared x deviations `ssx`, and the standard
     error `se_estimate`. They are all null for a series without train points.
     """
-    trained = F.size("train") > 0
-    sums = {name: F.when(trained, _train_sum(lambda x, y, name=name: _terms(x, y)[name])) for name in SUM_COLUMNS}
-    lines = _solve(series.withColumns({"n": F.when(trained, F.size("train").cast("bigint")), **sums}))
+
+    def whole(point: Column) -> Column:
+        return F.struct(point["x"].cast("bigint").alias("x"), hundredths(point["y"]).alias("y"))
+
+    sums = {
+        "n": F.array_size("_train").cast("bigint"),
+        "sum_x": _train_sum(lambda x, y: x * 100),
+        "sum_y": _train_sum(lambda x, y: y),
+        "sum_x2": _train_sum(lambda x, y: x * x * 100),
+        "sum_y2": _train_sum(lambda x, y: _squared_hundredths(y)),
+        "sum_xy": _train_sum(lambda x, y: x * y),
+    }
     errors = {
-        "ssr": F.when(trained, fixed(_train_sum(lambda x, y: squared(y - _fitted(x))))),
-        "ssx": F.when(trained, fixed(_train_sum(lambda x, y: squared(x - F.col("mean_x"))))),
+        "ssr": _train_sum(lambda x, y: _squared_hundredths(y - F.col("_alpha") - F.col("_beta") * x)),
+        "ssx": _train_sum(lambda x, y: _squared_hundredths(x * 100 - F.col("_mean_x"))),
     }
-    return lines.withColumns(errors).withColumn("se_estimate", fixed_from_double(_standard_error()))
+    lines = _solve(series.withColumn("_train", F.when(F.size("train") > 0, F.transform("train", whole))).withColumns(sums))
+    coefficients = {f"_{name}": hundredths(name) for name in ("alpha", "beta", "mean_x")}
+    return (
+        evaluate_once(lines, **coefficients)
+        .withColumns(errors)
+        .withColumn("se_estimate", fixed_from_double(_standard_error()))
+        .drop("_train", *coefficients)
+    )
 
 
 def interval_bounds(critical: Column) -> dict[str, Column]:

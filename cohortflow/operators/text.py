@@ -1,6 +1,6 @@
-"""Turning text into rows and columns."""
+"""Turning text into rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_DELIMITER_LENGTH = 50
@@ -17,13 +17,3 @@ def split_to_rows(rows: DataFrame, column: str, delimiter: str) -> DataFrame:
     others = [name for name in rows.columns if name != column]
     pieces = rows.select(*others, F.posexplode(F.split(column, literal)).alias("seq", "value"))
     return pieces.withColumn("seq", F.col("seq") + 1)
-
-
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that are costly to compute, such as parsed text.
-
-    A filter on a plain computed column is pushed below it with the expression pasted into every mention, which
-    parses each row many times over. Filters stop at a generator, so the columns come out of a one-row generator.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))

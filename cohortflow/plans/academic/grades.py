@@ -1,13 +1,13 @@
 """Students' mean scores per term and per semester."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import TERMS_PER_YEAR, term_rank
 from cohortflow.functions.numeric import exact_mean, fixed_ratio
 from cohortflow.functions.text import is_code
 from cohortflow.plans.academic.results import usable_marks
-from cohortflow.plans.academic.scales import GRADE
+from cohortflow.plans.academic.scales import CATEGORIES, GRADE
 from cohortflow.sources.schemas import SEMESTER_KEY
 from cohortflow.sources.school import School
 
@@ -22,17 +22,26 @@ def term_totals(school: School, first_year: int = FIRST_RELIABLE_YEAR) -> DataFr
     Totals of separate batches of marks add up to the totals of all of them.
     """
     marks = usable_marks(school).where((F.col("file_year") >= first_year) & F.col("term").between(1, TERMS_PER_YEAR))
-    return (
-        marks.withColumn("category", F.explode(F.array("category", F.lit(OVERALL))))
-        .groupBy(*TERM_KEY, "year_level")
-        .agg(
-            F.count("*").alias("result_count"), F.count("score").alias("score_count"), F.sum("score").alias("score_sum")
+
+    def totals(category: str) -> Column:
+        counted = F.lit(True) if category == OVERALL else F.col("category") == category
+        score = F.when(counted, F.col("score_hundredths"))
+        return F.struct(
+            F.lit(category).alias("category"),
+            F.count_if(counted).alias("result_count"),
+            F.count(score).alias("score_count"),
+            F.sum(score).alias("score_hundredths"),
         )
-    )
+
+    # With the categories side by side, one row per student and term is shuffled instead of one per category.
+    by_category = F.array(*map(totals, [*CATEGORIES, OVERALL]))
+    key = ["student_id", "file_year", "term", "year_level"]
+    terms = marks.groupBy(*key).agg(by_category.alias("totals"))
+    return terms.select(*key, F.inline("totals")).where(F.col("result_count") > 0)
 
 
 def with_average(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("average_result", fixed_ratio("score_sum", "score_count"))
+    return totals.withColumn("average_result", fixed_ratio("score_hundredths", F.col("score_count") * 100))
 
 
 def term_averages(school: School, first_year: int = FIRST_RELIABLE_YEAR) -> DataFrame:

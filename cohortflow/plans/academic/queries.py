@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import semester_of
-from cohortflow.functions.numeric import fixed
 from cohortflow.operators import regression
 from cohortflow.operators.statistics import estimated_quantiles
 from cohortflow.plans.academic import grades, predictors, results, trends
@@ -45,13 +44,13 @@ def assessment_store_refresh(spark: SparkSession, data_dir: str, as_of: datetime
 def result_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mark on one scale from 0 to 100, with its category."""
     return normalize_scale(School(spark, data_dir).student_results).select(
-        *ENROLMENT_KEY, "area_seq", "result_type", "result", "category", fixed("score").alias("score")
+        *ENROLMENT_KEY, "area_seq", "result_type", "result", "category", "score"
     )
 
 
 def result_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, how many marks count as academic results and why the others don't."""
-    return results.result_screening(results.assessment_results(School(spark, data_dir)))
+    return results.result_screening(School(spark, data_dir))
 
 
 def term_averages(spark: SparkSession, data_dir: str) -> DataFrame:

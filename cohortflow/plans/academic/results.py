@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import all_of, first_match, holds, somebody
-from cohortflow.functions.text import code_like, has_text, is_code
+from cohortflow.functions.text import code_like, has_text, is_any, is_code, like_any
 from cohortflow.operators.joins import optional_lookup, salted_join
 from cohortflow.plans.academic.scales import normalize_scale
 from cohortflow.plans.people import person_details
@@ -32,23 +32,21 @@ def assessed_enrolments(school: School, with_teacher: bool = False) -> DataFrame
         teachers = person_details(school.community, "staff", "surname")
         classes = optional_lookup(classes, somebody("staff_id"), teachers, spread_by=["class_seq"])
     names = school.community.select(F.col("id").alias("student_id"), "preferred", "surname")
-    students = school.student_years.join(names, "student_id")
     # Courses taken by every campus hold a large share of all enrolments under one class key.
-    return salted_join(school.student_classes, classes, CLASS_KEY, spread_by=["student_id"]).join(
-        students, STUDENT_YEAR_KEY
-    )
+    enrolments = salted_join(school.student_classes, classes, CLASS_KEY, spread_by=["student_id"])
+    return enrolments.join(school.student_years.join(names, "student_id"), STUDENT_YEAR_KEY)
 
 
-def _with_stated_term(marks: DataFrame) -> DataFrame:
-    """Read result groups like $T2W9 (term 2, week 9) before any join, so that the text needn't be shuffled."""
+def _with_marks(enrolments: DataFrame, marks: DataFrame, keep_unmarked: bool) -> DataFrame:
+    """Join marks to their enrolments and add the `term`: that of a result group like $T2W9, else of the start date."""
     group = F.col("result_group")
     states_term = holds(group.substr(1, 2).isin("$T", "$t") & group.substr(4, 1).isin("W", "w"))
     digit = F.ascii(group.substr(3, 1)) - ord("0")
-    return marks.withColumns({"states_term": states_term, "stated_term": F.when(digit.between(0, 9), digit)})
-
-
-def _term() -> Column:
-    return F.when(F.col("states_term"), F.col("stated_term")).otherwise(F.quarter("start_date"))
+    marks = marks.withColumns({"states_term": states_term, "stated_term": F.when(digit.between(0, 9), digit)})
+    # Both sides are facts, so neither may be broadcast, however well it compresses. Hashing the smaller one
+    # spares the largest table a sort.
+    joined = enrolments.hint("shuffle_hash").join(marks, ENROLMENT_KEY, "left" if keep_unmarked else "inner")
+    return joined.withColumn("term", F.when(F.col("states_term"), F.col("stated_term")).otherwise(F.quarter("start_date")))
 
 
 def assessment_results(school: School) -> DataFrame:
@@ -58,18 +56,13 @@ def assessment_results(school: School) -> DataFrame:
         [(level == 0, "Reception"), (level.between(1, 5), "Junior"), (level.between(6, 9), "Middle"), (level >= 10, "Senior")]
     )
     # A secondary student's tutor group reports the year's activities in place of a comment.
-    activities = F.array_compact("activities")
     comment = F.when(
         is_code("learning_area_code", "TG") & level.between(7, 12),
-        F.when(F.size(activities) > 0, F.concat(F.array_join(activities, ", "), F.lit("."))),
+        F.when(F.array_max("activities").isNotNull(), F.concat(F.array_join("activities", ", "), F.lit("."))),
     ).otherwise(F.col("report_comment"))
-    return (
-        assessed_enrolments(school, with_teacher=True)
-        .withColumns({"school_level": school_level, "assessment_comment": comment})
-        .join(_with_stated_term(school.student_results), ENROLMENT_KEY, "left")
-        .withColumn("term", _term())
-        .select(*FACT_COLUMNS)
-    )
+    enrolments = assessed_enrolments(school, with_teacher=True)
+    enrolments = enrolments.withColumns({"school_level": school_level, "assessment_comment": comment})
+    return _with_marks(enrolments, school.student_results, keep_unmarked=True).select(*FACT_COLUMNS)
 
 
 def _exclusions() -> list[tuple[Column, str]]:
@@ -78,30 +71,27 @@ def _exclusions() -> list[tuple[Column, str]]:
     Each condition reads either the class or the mark, so that as a filter it moves down to that table's scan.
     """
     return [
-        (F.col("result").isNull() | is_code("result", "", "NA", "Abs", "Not Relevant"), "no_result"),
-        (F.col("learning_area_code").isNull(), "incomplete"),
-        (F.col("result_type").isNull() | F.col("heading").isNull(), "incomplete"),
+        (F.isnull("mark") | is_any("mark", "", "NA", "Abs", "Not Relevant"), "no_result"),
+        (F.isnull("learning_area_code"), "incomplete"),
+        (F.isnull("scale") | F.isnull("heading"), "incomplete"),
         (is_code("learning_area_code", "MT") | code_like("assessment_code", "MusicTutor%"), "music"),
-        (is_code("result_type", "ServiceLearning", "Instrument", "MTutMain"), "not_academic"),
-        (code_like("result_type", "WISE%", "Reception%"), "not_academic"),
+        (is_any("scale", "ServiceLearning", "Instrument", "MTutMain"), "not_academic"),
+        (like_any("scale", "WISE%", "Reception%"), "not_academic"),
         (is_code("heading", "Community Service Hours"), "not_academic"),
-        (is_code("result", "M", "U", "A", "S") & is_code("result_type", "OHCCDNYE"), "ungraded"),
-        (is_code("result", "U") & is_code("result_type", "$SACEGrade"), "ungraded"),
+        (is_any("scale", "OHCCDNYE") & is_any("mark", "M", "U", "A", "S"), "ungraded"),
+        (is_any("scale", "$SACEGrade") & is_any("mark", "U"), "ungraded"),
     ]
 
 
 def usable_marks(school: School) -> DataFrame:
     """The rows of the results fact that count as academic results, with their `term`, `category` and `score`."""
-    marks = normalize_scale(_with_stated_term(school.student_results))
-    return (
-        marks.join(assessed_enrolments(school), ENROLMENT_KEY)
-        .where(all_of(~holds(excluded) for excluded, _ in _exclusions()))
-        .withColumn("term", _term())
-    )
+    marks = _with_marks(assessed_enrolments(school), normalize_scale(school.student_results), keep_unmarked=False)
+    return marks.where(all_of(~holds(excluded) for excluded, _ in _exclusions()))
 
 
-def result_screening(results: DataFrame) -> DataFrame:
+def result_screening(school: School) -> DataFrame:
     """Per class of the results fact, how many rows and students are usable or left out for each reason."""
+    results = _with_marks(assessed_enrolments(school), normalize_scale(school.student_results), keep_unmarked=True)
     return results.groupBy(*CLASS_KEY, first_match(_exclusions(), "usable").alias("reason")).agg(
         F.count("*").alias("row_count"), F.count_distinct("student_id").alias("student_count")
     )

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import first_match
-from cohortflow.functions.text import code, is_code
+from cohortflow.functions.numeric import from_hundredths
+from cohortflow.functions.text import code, is_any
+from cohortflow.operators.columns import evaluate_once
 
 GRADE = "Grade"
 
@@ -43,23 +45,24 @@ SCALES = (
     Scale(("0-7",), _scores("0 1 2 3 4 5 6 7", 0, 14.3, 28.6, 42.9, 57.1, 71.4, 85.7, 100)),
     Scale(("OHCCDNYE",), _scores("NYE D C HC O", 0, 25, 50, 75, 100)),
 )
+CATEGORIES = sorted({scale.category for scale in SCALES})
 
 
 def normalize_scale(marks: DataFrame, scales: Sequence[Scale] = SCALES) -> DataFrame:
-    """Add each mark's `category` and `score`. A mark that its scale doesn't know has no score."""
+    """Add each mark's `category` and its `score`, also as `score_hundredths`. An unknown mark has no score.
+
+    The hand-typed `result_type` and `result` stay available in normal form as `scale` and `mark`.
+    """
     table = {
-        result_type.lower(): {mark.lower(): score for mark, score in scale.scores.items()}
+        result_type.lower(): {mark.lower(): round(score * 100) for mark, score in scale.scores.items()}
         for scale in scales
         for result_type in scale.result_types
     }
-    # Folded into one constant when the plan is optimised. So narrow a decimal lets Spark sum scores as integers.
-    scores = F.from_json(F.lit(json.dumps(table)), "map<string, map<string, decimal(5,2)>>")
-    categories = [
-        (is_code("result_type", *scale.result_types), scale.category) for scale in scales if scale.category != GRADE
-    ]
-    return marks.withColumns(
-        {
-            "category": first_match(categories, GRADE),
-            "score": F.try_element_at(F.try_element_at(scores, code("result_type")), code("result")),
-        }
+    # The optimiser folds this into one constant, so scoring needs no join.
+    scores = F.from_json(F.lit(json.dumps(table)), "map<string, map<string, int>>")
+    categories = [(is_any("scale", *scale.result_types), scale.category) for scale in scales if scale.category != GRADE]
+    return (
+        evaluate_once(marks, scale=code("result_type"), mark=code("result"))
+        .withColumn("score_hundredths", F.try_element_at(F.try_element_at(scores, "scale"), "mark"))
+        .withColumns({"category": first_match(categories, GRADE), "score": from_hundredths("score_hundredths")})
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.operators.changes import stack
+from cohortflow.operators.columns import stack
 from cohortflow.plans.people import students_in
 from cohortflow.sources.school import School
 from cohortflow.sources.store import StoredTable

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators.changes import is_expired, stack
+from cohortflow.operators.changes import is_expired
+from cohortflow.operators.columns import stack
 from cohortflow.plans.attendance import diary
 from cohortflow.plans.reliefs import organiser
 from cohortflow.plans.reliefs.assignments import NOTICE_KEY, RELIEF_KEY, RETENTION_DAYS, daily_reliefs, relief_notices

@@ -7,7 +7,7 @@ from cohortflow.functions.dates import parse_timestamp
 from cohortflow.functions.logic import all_of
 from cohortflow.functions.numeric import fixed
 from cohortflow.functions.text import matches, whole_number
-from cohortflow.operators.text import evaluate_once
+from cohortflow.operators.columns import evaluate_once
 from cohortflow.sources.feeds import LINE_KEY, accept_lines, csv_fields, data_lines, quarantine_lines
 from cohortflow.sources.store import StoredTable, by_month
 from cohortflow.sources.workspace import materialize

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import wall_clock
-from cohortflow.operators.changes import count_actions, stack
+from cohortflow.operators.changes import count_actions
+from cohortflow.operators.columns import stack
 from cohortflow.plans.tracing import buses, cases, notifications, outbreaks, registers
 from cohortflow.plans.tracing.run import run_contact_tracing
 from cohortflow.plans.tracing.trace import Trace

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import day_name, wall_clock
 from cohortflow.functions.logic import first_match
-from cohortflow.operators.changes import stack
+from cohortflow.operators.columns import stack
 from cohortflow.operators.joins import colocation_expand, coverage_gaps
 from cohortflow.plans.tracing import buses, sessions
 from cohortflow.plans.tracing.cases import validate_cases

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import ColumnOrName, holds
 from cohortflow.functions.text import matches
-from cohortflow.operators.text import evaluate_once
+from cohortflow.operators.columns import evaluate_once
 from cohortflow.sources.store import StoredTable
 
 FILE_COLUMNS = ["file_id", "campus", "file_name", "received_at"]

@@ -9,7 +9,7 @@ from cohortflow.sources.school import School
 from cohortflow.sources.store import StoredTable, by_columns
 from cohortflow.streaming.runner import start_stream
 
-_TOTALS = ["result_count", "score_count", "score_sum"]
+_TOTALS = ["result_count", "score_count", "score_hundredths"]
 
 
 def averages_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -21,8 +21,7 @@ def track_term_averages(school: School, marks: DataFrame, output_dir: str, inter
 
     def add_up(stored: DataFrame, batch: DataFrame) -> DataFrame:
         both = stored.select(*TERM_KEY, *_TOTALS).union(batch.select(*TERM_KEY, *_TOTALS))
-        sums = (F.sum(name).cast(batch.schema[name].dataType).alias(name) for name in _TOTALS)
-        return with_average(both.groupBy(*TERM_KEY).agg(*sums))
+        return with_average(both.groupBy(*TERM_KEY).agg(*(F.sum(name).alias(name) for name in _TOTALS)))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         totals = term_totals(school.replacing(student_results=batch))
