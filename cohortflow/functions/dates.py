@@ -50,6 +50,11 @@ def semester(day: ColumnOrName) -> Column:
     return (F.month(day) > LAST_MONTH_OF_SEMESTER_1).cast("int") + 1
 
 
+def in_semester(year: int, half: int) -> Column:
+    """Whether a row is filed under that year and semester."""
+    return (F.col("file_year") == year) & (F.col("file_semester") == half)
+
+
 def day_number(day: ColumnOrName) -> Column:
     """Sunday 0 to Saturday 6."""
     return F.dayofweek(day) - 1

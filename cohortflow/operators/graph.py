@@ -1,16 +1,16 @@
 """Graph questions answered by repeated joins.
 
-Every step is checkpointed in the shared folder, so plans stay small and a lost executor costs one step at most.
+Every step is written to the shared folder, so plans stay small and a lost executor costs one step at most.
 There are no depth limits: each loop runs until its answer is complete.
 """
 
 import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.sources.workspace import materialize
+from cohortflow.sources.workspace import materialize, materialize_as_table
 
 _LEVELS_PER_CHECKPOINT = 8
 
@@ -23,11 +23,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     long chains included, and a hub's neighbours are reduced by an aggregate instead of being gathered.
     """
     merges = []
-    edges = materialize(_simple_edges(edges))
+    edges = materialize_as_table(_simple_edges(edges))
     while not edges.isEmpty():
         merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
-        edges = materialize(_simple_edges(_relabel(_relabel(edges, "src", merge), "dst", merge)))
+        edges = materialize_as_table(_simple_edges(_relabel(_relabel(edges, "src", merge), "dst", merge)))
 
     # Each merge has a fraction of the rows of the one before, so composing them from the last is the cheap way.
     roots = nodes.select("id", F.col("id").alias("target"))
@@ -44,7 +44,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def order(node: str):
+    def order(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     first_end = F.when(order("src") < order("dst"), F.col("src")).otherwise(F.col("dst"))
@@ -65,24 +65,25 @@ def follow_chains(links: DataFrame) -> DataFrame:
     chain, all those still open are loops.
     """
     linked = links.select(F.col("id").alias("end"), F.lit(True).alias("linked"))
-    step = materialize(
+    step = materialize_as_table(
         links.select("id", F.col("next").alias("end"))
         .join(linked, "end", "left")
         .select("id", "end", F.lit(1).cast("bigint").alias("hops"), F.col("linked").isNull().alias("done"))
     )
-    finished = step.where("done")
-    while step.select("done").distinct().count() == 2:
-        still_open = step.where(~F.col("done"))
+    newly_finished, still_open = step.where("done"), step.where(~F.col("done"))
+    finished = newly_finished
+    while not (newly_finished.isEmpty() or still_open.isEmpty()):
         onward = finished.unionByName(still_open).select(
             F.col("id").alias("end"), F.struct("end", "hops", "done").alias("onward")
         )
-        step = materialize(
+        step = materialize_as_table(
             still_open.join(onward, "end").select(
                 "id", "onward.end", (F.col("hops") + F.col("onward.hops")).alias("hops"), "onward.done"
             )
         )
-        finished = finished.unionByName(step.where("done"))
-    return finished.drop("done").unionByName(step.where(~F.col("done")).select("id"), allowMissingColumns=True)
+        newly_finished, still_open = step.where("done"), step.where(~F.col("done"))
+        finished = finished.unionByName(newly_finished)
+    return finished.drop("done").unionByName(still_open.select("id"), allowMissingColumns=True)
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import ColumnOrName, all_of, as_column
+from cohortflow.sources.workspace import materialize
 
+MAX_BROADCAST_ROWS = 100_000
 ROWS_PER_SLICE = 1_000_000
 MAX_HOT_KEYS = 10_000
 MEMBERS_PER_BLOCK = 1_000
@@ -19,6 +21,16 @@ def _has_small_inputs(rows: DataFrame) -> bool:
     return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size())) <= limit
 
 
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Prepare a narrow per-group summary for joining back to its rows.
+
+    With few groups each one is hot, and a broadcast saves the rows from being shuffled by group. With many, the
+    summary is shuffled like any other table.
+    """
+    summary = materialize(summary)
+    return F.broadcast(summary) if summary.count() <= max_rows else summary
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

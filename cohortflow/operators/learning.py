@@ -62,7 +62,7 @@ def train(examples: DataFrame, features: Sequence[str], label: str, logistic: bo
     rows = observed.union(prior).toDF("features", "label").withColumn("features", array_to_vector("features"))
     learner = LogisticRegression(family="binomial") if logistic else LinearRegression(solver="normal")
     model = learner.setRegParam(_RIDGE).fit(rows)
-    weights = {name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in zip(features, model.coefficients.toArray())}
+    weights = dict(zip(features, model.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()))
     return LinearScorer(round(model.intercept, _WEIGHT_DECIMALS), weights, logistic)
 
 

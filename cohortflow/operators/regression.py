@@ -21,10 +21,14 @@ from cohortflow.functions.numeric import (
     quotient,
 )
 from cohortflow.operators.columns import evaluate_once
+from cohortflow.operators.joins import broadcast_if_small
 
 SUM_COLUMNS = ["sum_x", "sum_y", "sum_x2", "sum_y2", "sum_xy"]
 LINE_COLUMNS = ["n", "mean_x", "mean_y", *SUM_COLUMNS, "alpha", "beta", "rho"]
 
+# The widest sums whose products still fit a decimal. A key that exceeds it gets nulls instead of failing the job.
+_SUM_TYPE = "decimal(17,2)"
+
 # A sum of squared deviations below this share of the sum of squares is rounding noise around zero.
 _ZERO_SPREAD = 1e-12
 
@@ -37,7 +41,7 @@ def _terms(x: Column, y: Column) -> dict[str, Column]:
 def _solve(sums: DataFrame) -> DataFrame:
     """Add the means, the intercept `alpha`, the slope `beta` and the correlation `rho` to `n` and the sums."""
     n, sx, sy, sxx, syy, sxy = (F.col(name) for name in ["n", *SUM_COLUMNS])
-    spreads = sums.withColumn("sum_xy", F.round(sxy, 2)).withColumns(
+    spreads = sums.withColumns({name: F.col(name).try_cast(_SUM_TYPE) for name in SUM_COLUMNS}).withColumns(
         {"_xx": n * sxx - F.round(sx * sx, 2), "_yy": n * syy - F.round(sy * sy, 2), "_xy": n * sxy - sx * sy}
     )
     product = F.col("_xx").cast("double") * F.col("_yy").cast("double")
@@ -67,8 +71,8 @@ def unrounded_model(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> Dat
     beta = F.when(x_varies, F.try_divide(covariance, F.var_pop(x)))
     rho = F.when(x_varies & y_varies, F.try_divide(covariance, F.sqrt(F.var_pop(x) * F.var_pop(y))))
     alpha = F.avg(y) - beta * F.avg(x)
-    points = rows.dropna(subset=[x, y])
-    return points.groupBy(*keys).agg(F.count("*").alias("n"), alpha.alias("alpha"), beta.alias("beta"), rho.alias("rho"))
+    groups = rows.dropna(subset=[x, y]).groupBy(*keys)
+    return groups.agg(F.count("*").alias("n"), alpha.alias("alpha"), beta.alias("beta"), rho.alias("rho"))
 
 
 def margin_flag(y: ColumnOrName, low: ColumnOrName = "interval_low", high: ColumnOrName = "interval_high") -> Column:
@@ -128,7 +132,8 @@ def fit_series(series: DataFrame) -> DataFrame:
         "ssr": _train_sum(lambda x, y: _squared_hundredths(y - F.col("_alpha") - F.col("_beta") * x)),
         "ssx": _train_sum(lambda x, y: _squared_hundredths(x * 100 - F.col("_mean_x"))),
     }
-    lines = _solve(series.withColumn("_train", F.when(F.size("train") > 0, F.transform("train", whole))).withColumns(sums))
+    prepared = series.withColumn("_train", F.when(F.size("train") > 0, F.transform("train", whole)))
+    lines = _solve(prepared.withColumns(sums))
     coefficients = {f"_{name}": hundredths(name) for name in ("alpha", "beta", "mean_x")}
     return (
         evaluate_once(lines, **coefficients)
@@ -176,18 +181,22 @@ def _solve_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     ssr = yy - 2 * (alpha * y + beta * xy) + n * alpha * alpha + 2 * alpha * beta * x + beta * beta * xx
     return _solve(moments).select(
         *keys,
-        *["n", "mean_x", "alpha", "beta", "rho"],
+        *LINE_COLUMNS,
         F.when(ssx > _ZERO_SPREAD * xx, ssx).alias("ssx"),
         F.when(ssr < 0, 0.0).otherwise(ssr).alias("ssr"),
     )
 
 
 def _score(rows: DataFrame, x: str, y: str, critical: float) -> DataFrame:
-    deviation = F.col(x).cast("double") - F.col("mean_x")
-    predicted = _fitted(F.col(x).cast("double"))
-    margin = critical * _standard_error() * _widening(deviation * deviation)
-    bounds = {"predicted": predicted, "interval_low": predicted - margin, "interval_high": predicted + margin}
-    return rows.withColumns(bounds).withColumn("margin_flag", margin_flag(y))
+    at = F.col(x).cast("double")
+    deviation = at - F.col("mean_x")
+    errors = {"se_estimate": _standard_error(), "se_prediction": _standard_error() * _widening(deviation * deviation)}
+    predicted, margin = F.col("predicted"), critical * F.col("se_prediction")
+    return (
+        rows.withColumns({"predicted": _fitted(at), **errors})
+        .withColumns({"interval_low": predicted - margin, "interval_high": predicted + margin})
+        .withColumn("margin_flag", margin_flag(y))
+    )
 
 
 def score_against_group(
@@ -199,7 +208,8 @@ def score_against_group(
     """
     points = (rows if train is None else rows.where(train)).dropna(subset=[x, y])
     moments = points.groupBy(*keys).agg(*(moment.alias(name) for name, moment in _moments(x, y).items()))
-    return _score(rows.join(_solve_moments(moments, keys), list(keys), "left"), x, y, critical)
+    lines = broadcast_if_small(_solve_moments(moments, keys))
+    return _score(rows.join(lines, list(keys), "left"), x, y, critical)
 
 
 def score_leaving_one_out(
@@ -215,7 +225,7 @@ def score_leaving_one_out(
     totals = own.groupBy(*keys).agg(
         *(F.sum(name).cast(own.schema[name].dataType).alias(f"all{name}") for name in moments)
     )
-    others = own.join(totals, list(keys)).select(
+    others = own.join(broadcast_if_small(totals), list(keys)).select(
         *own_key, *((F.col(f"all{name}") - F.col(name)).alias(name) for name in moments)
     )
     lines = _solve_moments(others.where(F.col("n") > 0), own_key)

@@ -7,11 +7,12 @@ summary and joins the outcome back.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import all_of
 from cohortflow.functions.numeric import exact, exact_mean, fixed
+from cohortflow.operators.joins import broadcast_if_small
 
 # A deviation below this share of the values' size is rounding noise around zero.
 _ZERO_DEVIATION = 1e-11
@@ -30,7 +31,7 @@ def exact_percentiles(
         {"_upto": F.sum("_count").over(whole_group.orderBy(value)), "_total": F.sum("_count").over(whole_group)}
     )
 
-    def percentile(share: float):
+    def percentile(share: float) -> Column:
         position = exact(share) * (F.col("_total") - 1)
         below = F.min(F.when(F.col("_upto") > F.floor(position), F.col(value)))
         above = F.min(F.when(F.col("_upto") > F.ceil(position), F.col(value)))
@@ -48,7 +49,7 @@ def percentile_flags(
     lower, upper = f"{value}_low", f"{value}_high"
     bounds = exact_percentiles(rows, group, value, {lower: low, upper: high}, weight)
     label = F.when(F.col(value) <= F.col(lower), "LOW").when(F.col(value) >= F.col(upper), "HIGH")
-    return rows.join(bounds, list(group), "left").withColumn(flag, label)
+    return rows.join(broadcast_if_small(bounds), list(group), "left").withColumn(flag, label)
 
 
 def estimated_quantiles(
@@ -101,7 +102,7 @@ def group_zscores(rows: DataFrame, **scores: ZScore) -> DataFrame:
     for name, score in scores.items():
         cells = _standardise_cells(cells, f"_{name}", score)
 
-    cells = cells.withColumnsRenamed({key: f"_cell_{key}" for key in cell_key})
+    cells = broadcast_if_small(cells.withColumnsRenamed({key: f"_cell_{key}" for key in cell_key}))
     joined = rows.join(cells, all_of(F.col(key).eqNullSafe(F.col(f"_cell_{key}")) for key in cell_key))
     zscores = {
         name: (F.col(score.value) - F.col(f"_{name}_centre")) / F.col(f"_{name}_scale")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.dates import TERMS_PER_YEAR, term_rank
+from cohortflow.functions.dates import TERMS_PER_YEAR, in_semester, term_rank
 from cohortflow.functions.numeric import exact_mean, fixed_ratio
 from cohortflow.functions.text import is_code
 from cohortflow.plans.academic.results import usable_marks
@@ -56,7 +56,7 @@ def subject_grades(school: School, semester: tuple[int, int] | None = None) -> D
     """The scored subject grades, of all time or of one `(year, semester)`: no effort marks, criteria or exams."""
     marks = usable_marks(school)
     if semester is not None:
-        marks = marks.where((F.col("file_year") == semester[0]) & (F.col("file_semester") == semester[1]))
+        marks = marks.where(in_semester(*semester))
     return marks.where((F.col("category") == GRADE) & F.col("score").isNotNull() & ~is_code("heading", "Exam Grade"))
 
 

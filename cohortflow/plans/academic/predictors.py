@@ -9,7 +9,7 @@ from cohortflow.functions.dates import semester_before
 from cohortflow.functions.logic import first_match
 from cohortflow.functions.numeric import composite_score, exact_mean
 from cohortflow.functions.text import is_code, whole_number
-from cohortflow.operators.regression import score_against_group, score_leaving_one_out, unrounded_model
+from cohortflow.operators.regression import SUM_COLUMNS, score_against_group, score_leaving_one_out, unrounded_model
 from cohortflow.operators.statistics import ZScore, group_zscores, latest_period_average
 from cohortflow.plans.academic.grades import subject_grades
 from cohortflow.sources.school import School
@@ -52,9 +52,9 @@ def composite_scores(school: School) -> DataFrame:
         for test in ("national", "progress")
     )
     pairs = national.join(progress, "student_id", "full").select(
-        *["student_id", "national_level", "progress_level"],
+        "student_id", "national_level", "progress_level",
         F.coalesce("national_level", "progress_level").alias("test_level"),
-        *["national_score", "progress_score"],
+        "national_score", "progress_score",
     )
     return group_zscores(
         materialize(pairs),
@@ -73,19 +73,27 @@ def _tests_and_grades(school: School, as_of: date) -> DataFrame:
 
 
 def academic_predictor_flags(
-    school: School, as_of: date, excluded_student: int | None = None, critical: float = CRITICAL_95
+    school: School,
+    as_of: date,
+    excluded_student: int | None = None,
+    critical: float = CRITICAL_95,
+    detailed: bool = False,
 ) -> DataFrame:
     """Flag last semester's grades that lie outside the interval of their year level's line over test scores.
 
     An `excluded_student` is left out of the fit but still scored, and a column `excluded` marks their rows.
+    `detailed` adds the sums, residuals and standard errors behind the flags.
     """
-    rows, train, marker = _tests_and_grades(school, as_of), None, []
+    train, extras = None, []
+    if detailed:
+        residual = (F.col("average_grade") - F.col("predicted")).alias("residual")
+        extras += ["mean_y", *SUM_COLUMNS, residual, "se_estimate", "se_prediction"]
     if excluded_student is not None:
         train = F.col("student_id") != excluded_student
-        marker = [(~train).alias("excluded")]
-    return score_against_group(rows, ["year_level"], "composite_z", "average_grade", critical, train).select(
-        *_STUDENT_COLUMNS, "n", "mean_x", "alpha", "beta", "rho", *_FLAG_COLUMNS, *marker
-    )
+        extras.append((~train).alias("excluded"))
+    rows = _tests_and_grades(school, as_of)
+    scored = score_against_group(rows, ["year_level"], "composite_z", "average_grade", critical, train)
+    return scored.select(*_STUDENT_COLUMNS, "n", "mean_x", "alpha", "beta", "rho", *_FLAG_COLUMNS, *extras)
 
 
 def leave_one_out_flags(school: School, as_of: date, critical: float = CRITICAL_95) -> DataFrame:

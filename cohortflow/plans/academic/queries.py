@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.dates import semester_of
+from cohortflow.functions.dates import in_semester, semester_of
 from cohortflow.operators import regression
 from cohortflow.operators.statistics import estimated_quantiles
 from cohortflow.plans.academic import grades, predictors, results, trends
@@ -29,10 +29,9 @@ def assessment_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
 def assessment_store_refresh(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """Store the results fact without the current semester, refresh the current year, and count what is stored."""
     school, path = School(spark, data_dir), new_work_folder(spark, "results")
-    year, semester = semester_of(as_of)
-    current = (F.col("file_year") == year) & (F.col("file_semester") == semester)
-    results.refresh_results_store(school.replacing(student_classes=school.student_classes.where(~current)), path, run=1)
-    stored = results.refresh_results_store(school, path, run=2, year=year).read()
+    earlier = school.replacing(student_classes=school.student_classes.where(~in_semester(*semester_of(as_of))))
+    results.refresh_results_store(earlier, path, run=1)
+    stored = results.refresh_results_store(school, path, run=2, year=as_of.year).read()
     return stored.groupBy(*CLASS_KEY).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("student_id").alias("student_count"),

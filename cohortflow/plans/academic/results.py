@@ -18,6 +18,9 @@ FACT_COLUMNS = """
     start_date stop_date term area_seq heading result_group result_type result assessment_comment
 """.split()
 
+# The parts of the school, by their first year level.
+SCHOOL_LEVELS = {"Reception": 0, "Junior": 1, "Middle": 6, "Senior": 10}
+
 # Under assessment code $MYP, this many assessment areas come before the first criterion.
 MYP_AREAS_BEFORE_CRITERIA = 5
 
@@ -46,15 +49,14 @@ def _with_marks(enrolments: DataFrame, marks: DataFrame, keep_unmarked: bool) ->
     # Both sides are facts, so neither may be broadcast, however well it compresses. Hashing the smaller one
     # spares the largest table a sort.
     joined = enrolments.hint("shuffle_hash").join(marks, ENROLMENT_KEY, "left" if keep_unmarked else "inner")
-    return joined.withColumn("term", F.when(F.col("states_term"), F.col("stated_term")).otherwise(F.quarter("start_date")))
+    term = F.when(F.col("states_term"), F.col("stated_term")).otherwise(F.quarter("start_date"))
+    return joined.withColumn("term", term)
 
 
 def assessment_results(school: School) -> DataFrame:
     """One row per enrolment and mark, as report cards show it. An enrolment without marks keeps one row."""
     level = F.col("year_level")
-    school_level = first_match(
-        [(level == 0, "Reception"), (level.between(1, 5), "Junior"), (level.between(6, 9), "Middle"), (level >= 10, "Senior")]
-    )
+    school_level = first_match((level >= first_level, name) for name, first_level in reversed(SCHOOL_LEVELS.items()))
     # A secondary student's tutor group reports the year's activities in place of a comment.
     comment = F.when(
         is_code("learning_area_code", "TG") & level.between(7, 12),

@@ -39,7 +39,7 @@ SCALES = (
         ("$SACEGrade",),
         _scores(
             "E- E E+ D- D D+ C- C C+ B- B B+ A- A A+",
-            *(0, 7.1, 14.3, 21.4, 28.6, 35.7, 42.9, 50, 57.1, 64.3, 71.4, 78.6, 85.7, 92.9, 100),
+            0, 7.1, 14.3, 21.4, 28.6, 35.7, 42.9, 50, 57.1, 64.3, 71.4, 78.6, 85.7, 92.9, 100,
         ),
     ),
     Scale(("0-7",), _scores("0 1 2 3 4 5 6 7", 0, 14.3, 28.6, 42.9, 57.1, 71.4, 85.7, 100)),

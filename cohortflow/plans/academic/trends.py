@@ -105,7 +105,7 @@ def prediction_intervals(school: School, settings: TrendSettings) -> DataFrame:
     terms = _every_term(fit_series(cohort_series(school, settings)), settings)
     return prediction_interval(terms, "date_rank", settings.critical).select(
         *TERM_COLUMNS,
-        *["role", "n", "mean_x", "alpha", "beta", "rho", "predicted", "se_estimate", "se_prediction"],
+        "role", "n", "mean_x", "alpha", "beta", "rho", "predicted", "se_estimate", "se_prediction",
         *INTERVAL_COLUMNS,
     )
 
@@ -145,7 +145,7 @@ def academic_trend_flags(
         series = series.where(F.col("student_id") == student_id)
     terms = prediction_interval(_every_term(series, settings), "date_rank", settings.critical)
     details = [
-        *["mean_x", "mean_y", *SUM_COLUMNS],
+        "mean_x", "mean_y", *SUM_COLUMNS,
         fixed(F.col("date_rank") - F.col("mean_x")).alias("deviation_x"),
         fixed(F.col("average_result") - F.col("mean_y")).alias("deviation_y"),
         squared(F.col("average_result") - F.col("predicted")).alias("squared_residual"),
@@ -153,8 +153,8 @@ def academic_trend_flags(
     ]
     return terms.select(
         *TERM_COLUMNS,
-        *["n", "alpha", "beta", "rho", "predicted", "se_prediction", *INTERVAL_COLUMNS],
-        *["beta_low", "beta_high", "trend_flag"],
+        "n", "alpha", "beta", "rho", "predicted", "se_prediction", *INTERVAL_COLUMNS,
+        "beta_low", "beta_high", "trend_flag",
         F.when(F.col("role") == "target", margin_flag("average_result")).alias("margin_flag"),
         *(details if detailed else []),
     )
@@ -172,7 +172,7 @@ def trend_flags_t_intervals(school: School, settings: TrendSettings, confidence:
         .withColumns(interval_bounds(F.col("critical")))
         .select(
             *SERIES_KEY,
-            *["n", "average_result", "predicted", "critical", *INTERVAL_COLUMNS],
+            "n", "average_result", "predicted", "critical", *INTERVAL_COLUMNS,
             margin_flag("average_result").alias("margin_flag"),
             "fixed_flag",
         )

@@ -2,14 +2,15 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.dates import active_as_of, add_months, semester_of, wall_clock, week_start
+from cohortflow.functions.dates import active_as_of, add_months, in_semester, semester_of, wall_clock, week_start
 from cohortflow.functions.logic import first_match, holds
 from cohortflow.functions.text import is_code
 from cohortflow.operators.graph import follow_chains
 from cohortflow.operators.joins import optional_lookup, salted_join
+from cohortflow.operators.sequences import number_runs
 from cohortflow.plans.attendance.school_days import DEFAULT_MONTHS, school_days
 from cohortflow.plans.attendance.timetable import held_on
 from cohortflow.plans.people import students_in
@@ -20,6 +21,8 @@ ALL_DAY = "AllDayAbsence"
 SIGN_IN = "SignIn"
 SIGN_OUT = "SignOut"
 
+LONG_ABSENCE_DAYS = 3
+
 # 2^13 registers give distinct counts a standard error of about 1.2%; small sets are kept almost exactly.
 SKETCH_PRECISION = 13
 
@@ -57,9 +60,8 @@ def session_presence(school: School, as_of: datetime) -> DataFrame:
             F.min(F.when(arrives, F.col("event_time"))).alias("arrives_at"),
         )
     )
-    year, semester = semester_of(as_of)
     enrolments = school.student_classes.where(
-        (F.col("file_year") == year) & (F.col("file_semester") == semester) & active_as_of("stop_date", wall_clock(as_of))
+        in_semester(*semester_of(as_of)) & active_as_of("stop_date", wall_clock(as_of))
     )
     # Students with the same day are counted together, so a class of any size meets its periods as a few rows.
     alike = (
@@ -105,10 +107,41 @@ def attendance_rates(school: School, as_of: date) -> DataFrame:
 
     absent, affected = (count(F.array_intersect("days", name)) for name in ("absent", "affected"))
     counts = rows.withColumn("days", F.filter("days", lambda day: ~holds(day > F.col("leaving_date")))).select(
-        *["student_id", "campus", count(F.col("days")).alias("school_days")],
-        *[absent.alias("absent_days"), (affected - absent).alias("interrupted_days")],
+        "student_id", "campus", count(F.col("days")).alias("school_days"),
+        absent.alias("absent_days"), (affected - absent).alias("interrupted_days"),
+    )
+    attended = F.col("school_days") - F.col("absent_days")
+    return counts.withColumn("attendance_rate", F.try_divide(attended, "school_days"))
+
+
+def absence_spells(school: School, as_of: date, min_days: int = LONG_ABSENCE_DAYS) -> DataFrame:
+    """Runs of at least `min_days` all-day absences on consecutive school days of the last six months.
+
+    Weekends and holidays don't end a spell. It is `ongoing` if it includes the campus's latest school day.
+    """
+    # Both windows are bounded by the number of days in the period.
+    latest_first = Window.partitionBy("campus").orderBy(F.desc("event_date"))
+    days = school_days(school.school_diary, as_of).withColumnRenamed("day_date", "event_date")
+    days = days.withColumn("days_ago", F.row_number().over(latest_first) - 1)
+    absent = (
+        live_events(school.absence_events)
+        .where(is_event(ALL_DAY) & F.col("event_date").between(add_months(as_of, -DEFAULT_MONTHS), as_of))
+        .select("student_id", "event_date", F.year("event_date").alias("file_year"))
+        .distinct()
+        .join(school.student_years.select(*STUDENT_YEAR_KEY, "campus"), STUDENT_YEAR_KEY)
+    )
+    return (
+        number_runs(absent.join(days, ["campus", "event_date"]), ["student_id", "campus"], "days_ago")
+        .groupBy("student_id", "campus", "run")
+        .agg(
+            F.min("event_date").alias("first_day"),
+            F.max("event_date").alias("last_day"),
+            F.count("*").alias("school_days"),
+            (F.min("days_ago") == 0).alias("ongoing"),
+        )
+        .where(F.col("school_days") >= min_days)
+        .drop("run")
     )
-    return counts.withColumn("attendance_rate", F.try_divide(F.col("school_days") - F.col("absent_days"), "school_days"))
 
 
 def approx_absent_students(school: School) -> DataFrame:
@@ -133,9 +166,7 @@ def approx_absent_students(school: School) -> DataFrame:
 def absence_version_chains(events: DataFrame) -> DataFrame:
     """Each event with the version now in force, or the news that its chain of corrections is broken or circular."""
     links = events.select(F.col("event_seq").alias("id"), F.col("superseded_by_seq").alias("next")).dropna()
-    live = live_events(events).select(
-        F.col("event_seq").alias("id"), F.col("event_seq").alias("live_seq"), F.col("event_type").alias("live_event_type")
-    )
+    live = live_events(events).select("event_seq", "event_seq", "event_type").toDF("id", "live_seq", "live_event_type")
     resolved = F.col("live_seq").isNotNull()
     corrected = optional_lookup(follow_chains(links), "end", live, spread_by=["id"]).withColumns(
         {

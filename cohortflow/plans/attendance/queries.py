@@ -25,6 +25,12 @@ def class_periods_combined(spark: SparkSession, data_dir: str, as_of: datetime =
     return timetable.class_periods_combined(School(spark, data_dir).timetable, dates)
 
 
+def class_periods_bridged(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """The lessons as older reports drew them, where a later double period extends a class's first one."""
+    dates = date_spine(spark, FIRST_ROLL_DATE, as_of.date(), "lesson_date")
+    return timetable.class_periods_combined(School(spark, data_dir).timetable, dates, bridge_gaps=True)
+
+
 def free_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teachers who are certainly free in each period, for assigning reliefs."""
     return timetable.free_teachers(School(spark, data_dir))
@@ -65,6 +71,11 @@ def attendance_rates(spark: SparkSession, data_dir: str, as_of: datetime = EXTRA
     return absences.attendance_rates(School(spark, data_dir), as_of.date())
 
 
+def absence_spells(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """Students' absences of three or more school days in a row, and whether they are still going on."""
+    return absences.absence_spells(School(spark, data_dir), as_of.date())
+
+
 def approx_absent_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched counts of different absent students per campus and week, with totals."""
     return absences.approx_absent_students(School(spark, data_dir))

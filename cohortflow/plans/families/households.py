@@ -23,7 +23,7 @@ CHILD_LISTS = ["current_ids", "enrolled_ids", "registered_ids"]
 _ROLES = ("primary", "spouse")
 _DIRECTORY_COLUMNS = [
     *(f"{role}_{name}" for role in _ROLES for name in ("id", "preferred", "surname", "email")),
-    *["address1", "locality", "country"],
+    "address1", "locality", "country",
 ]
 
 

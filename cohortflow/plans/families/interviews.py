@@ -43,7 +43,7 @@ def _with_attendees(slots: DataFrame, community: DataFrame) -> DataFrame:
     living = community.where(is_living())
     details = ["title", *_NAMES]
     contacts = living.select(
-        *["id", F.col("id").alias("living_contact_id"), somebody("spouse_id").alias("married_to")],
+        "id", F.col("id").alias("living_contact_id"), somebody("spouse_id").alias("married_to"),
         *(F.col(name).alias(f"contact_{name}") for name in details),
     )
     couples = optional_lookup(contacts, "married_to", person_details(living, "spouse", "id", *details), ["id"])
@@ -53,7 +53,9 @@ def _with_attendees(slots: DataFrame, community: DataFrame) -> DataFrame:
 
 def interview_contact_numbers(school: School) -> DataFrame:
     """Every slot with its family and their first-priority numbers: the contact's, or failing that the spouse's."""
-    tutors = school.student_years.select(F.col("student_id").alias("id"), "file_year", tutor_group().alias("tutor_group"))
+    tutors = school.student_years.select(
+        F.col("student_id").alias("id"), "file_year", tutor_group().alias("tutor_group")
+    )
     relationships = school.student_contacts.select("student_id", "linked_id", "relationship").distinct()
     first_choices = parse_call_priorities(school.feed_files).where(F.col("priority") == 1)
     phones = first_choices.select("student_id", "contact_id", "phone_number").distinct()
@@ -74,11 +76,11 @@ def interview_contact_numbers(school: School) -> DataFrame:
         return F.when(F.isnotnull(f"{role}_id"), stated).alias(f"{role}_relationship")
 
     return slots.select(
-        *["file_year", "cycle_code", "session_date", "description", "time_start"],
-        *["staff_id", "staff_preferred", "staff_surname", "available_flag"],
-        *["student_id", "student_given1", "student_surname", "tutor_group"],
-        *["contact_id", "contact_preferred", "contact_surname", relationship("contact")],
-        *["spouse_id", "spouse_preferred", "spouse_surname", relationship("spouse")],
+        "file_year", "cycle_code", "session_date", "description", "time_start",
+        "staff_id", "staff_preferred", "staff_surname", "available_flag",
+        "student_id", "student_given1", "student_surname", "tutor_group",
+        "contact_id", "contact_preferred", "contact_surname", relationship("contact"),
+        "spouse_id", "spouse_preferred", "spouse_surname", relationship("spouse"),
         F.coalesce("contact_phone", "spouse_phone").alias("phone_number"),
     ).distinct()
 
@@ -111,7 +113,7 @@ def interview_finish_times(school: School, cycle_code: str, session_date: date)
         materialize(with_person(grid, school.community, "staff", _NAMES, ["staff_id"]))
         .orderBy("last_start", "staff_id")
         .select(
-            *["staff_id", "staff_preferred", "staff_surname", *map(_slot_name, GRID)],
+            "staff_id", "staff_preferred", "staff_surname", *map(_slot_name, GRID),
             twelve_hour_label(plus_minutes("last_start", SLOT_MINUTES)).alias("last_finish"),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.logic import ColumnOrName
 from cohortflow.functions.text import is_code
 from cohortflow.operators.joins import optional_lookup
+from cohortflow.sources.schemas import ENROLMENT_KEY
 from cohortflow.sources.school import School
 
 # Codes of the student-information system: the statuses of students who have left or study externally, the contact
@@ -53,6 +54,12 @@ def students_in(school: School, year: int) -> DataFrame:
     return school.student_years.where(F.col("file_year") == year)
 
 
+def class_memberships(enrolments: DataFrame) -> DataFrame:
+    """One row per student and class, however often they are enrolled, with the last `stop_day`; null while open."""
+    stop_day = F.when(F.bool_and(F.isnotnull("stop_date")), F.max("stop_date").cast("date"))
+    return enrolments.groupBy(*ENROLMENT_KEY).agg(stop_day.alias("stop_day"))
+
+
 def person_details(people: DataFrame, role: str, *columns: str) -> DataFrame:
     """`id` and some columns of community rows, renamed to `<role>_<column>` for a join in that role."""
     return people.select("id", *(F.col(name).alias(f"{role}_{name}") for name in columns))

@@ -32,7 +32,8 @@ def parse_avatar_uploads(files: DataFrame) -> DataFrame:
         "avatar_file_id": whole_number(file),
         "avatar_file_uuid": F.when(uuid != "", uuid),
     }
-    return feeds.accept_lines(lines, fields, (F.size("cells") == 3) & F.isnotnull("user_id") & F.isnotnull("avatar_file_id"))
+    valid = (F.size("cells") == 3) & F.isnotnull("user_id") & F.isnotnull("avatar_file_id")
+    return feeds.accept_lines(lines, fields, valid)
 
 
 def sync_avatars(school: School, files: DataFrame, output_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def import_health_cards(school: School, files: DataFrame, output_dir: str) -> Da
     """
     applications = materialize(parse_applications(files))
     feeds.quarantine_files(applications, f"{output_dir}/quarantine")
-    accepted = applications.where(F.isnull("problem")).withColumn("medicare_no", F.left("value", F.lit(HEALTH_CARD_LENGTH)))
+    number = F.substring("value", 1, HEALTH_CARD_LENGTH)
+    accepted = applications.where(F.isnull("problem")).withColumn("medicare_no", number)
     numbers = latest_per_key(accepted, ["student_id"], ["received_at", "file_id"], ["medicare_no", "file_id"])
     known = school.community.dropna(subset=["medicare_no"]).select(
         F.col("id").alias("student_id"), "medicare_no", F.lit(None).cast("bigint").alias("file_id")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import text
-from cohortflow.plans.records import imports, integrity, photos
+from cohortflow.plans.records import deliveries, imports, integrity, photos
 from cohortflow.sources.school import EXTRACT_TIME, School
 from cohortflow.sources.workspace import new_work_folder
 
@@ -25,7 +25,8 @@ def custom_field_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_image_extract(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """Extract the photos of all current students and staff, and report who has none."""
     school = School(spark, data_dir)
-    return photos.extract_profile_images(school, photos.current_users(school, as_of.year), new_work_folder(spark, "photos"))
+    requests = photos.current_users(school, as_of.year)
+    return photos.extract_profile_images(school, requests, new_work_folder(spark, "photos"))
 
 
 def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,11 @@ def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.audit_sources(School(spark, data_dir), new_work_folder(spark, "audit"))
 
 
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every delivered file: is it empty, unreadable or a repeat, and how many of its lines were rejected?"""
+    return deliveries.delivery_report(School(spark, data_dir).feed_files)
+
+
 def split_to_rows(spark: SparkSession, data_dir: str, delimiter: str = ". ") -> DataFrame:
     """Every document's text as numbered pieces."""
     return text.split_to_rows(School(spark, data_dir).documents.select("doc_id", "text"), "text", delimiter)

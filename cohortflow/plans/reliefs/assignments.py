@@ -88,7 +88,8 @@ def daily_reliefs(school: School, documents: DataFrame, as_of: date, school_doma
     """
     wanted = materialize(_identified_replacements(school, documents, as_of, school_domain))
     wanted = wanted.withColumns({**timetable_day("relief_date"), "plain_code": unaccented("class_code")})
-    lessons = school.timetable.select(*TIMETABLE_SLOT_KEY, "class_code", somebody("staff_id").alias("absent_teacher_id"))
+    teacher = somebody("staff_id").alias("absent_teacher_id")
+    lessons = school.timetable.select(*TIMETABLE_SLOT_KEY, "class_code", teacher).distinct()
     named = wanted.drop("class_code").join(
         lessons.drop("absent_teacher_id").withColumn("plain_code", unaccented("class_code")),
         [*TIMETABLE_SLOT_KEY, "plain_code"],
@@ -105,8 +106,8 @@ def daily_reliefs(school: School, documents: DataFrame, as_of: date, school_doma
         .join(reachable, "relief_teacher_id")
         .join(lms_courses(school), CLASS_KEY, "left")
         .select(
-            *[*RELIEF_KEY, "course_id", "absent_teacher_name", "absent_teacher_email"],
-            *["relief_teacher_name", "relief_teacher_email"],
+            *RELIEF_KEY, "course_id", "absent_teacher_name", "absent_teacher_email",
+            "relief_teacher_name", "relief_teacher_email",
         )
     )
 

@@ -56,7 +56,11 @@ def load_reliefs(
     table = stored_reliefs(school.spark, output_dir)
     if table.exists():
         table.delete(is_expired("relief_date", as_of, RETENTION_DAYS))
-    concurrently(school.spark, lambda: table.insert_unseen(reliefs, RELIEF_KEY), lambda: log_notices(reliefs, output_dir, run))
+    concurrently(
+        school.spark,
+        lambda: table.insert_unseen(reliefs, RELIEF_KEY),
+        lambda: log_notices(reliefs, output_dir, run),
+    )
     return table.read()
 
 

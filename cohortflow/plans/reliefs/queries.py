@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import wall_clock
 from cohortflow.plans.reliefs import assignments, load, organiser
+from cohortflow.plans.reliefs.organiser import SCHOOL_DOMAIN
 from cohortflow.sources.school import EXTRACT_TIME, SECOND_RUN_FROM, School
 from cohortflow.sources.workspace import materialize, new_work_folder
 
@@ -17,9 +18,10 @@ def relief_replacements_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return organiser.replacements(load.read_organiser_files(files, new_work_folder(spark, "reliefs")))
 
 
-def emergency_teachers_load(spark: SparkSession, data_dir: str, school_domain: str = organiser.SCHOOL_DOMAIN) -> DataFrame:
+def emergency_teachers_load(spark: SparkSession, data_dir: str, school_domain: str = SCHOOL_DOMAIN) -> DataFrame:
     """Each organiser file's directory of emergency teachers, and whose email can identify them."""
-    return organiser.emergency_teachers(organiser.parse_organiser_files(School(spark, data_dir).feed_files), school_domain)
+    documents = organiser.parse_organiser_files(School(spark, data_dir).feed_files)
+    return organiser.emergency_teachers(documents, school_domain)
 
 
 def relief_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cohortflow.functions.text import matches, whole_number
 from cohortflow.operators.columns import evaluate_once
 from cohortflow.sources.feeds import LINE_KEY, accept_lines, csv_fields, data_lines, quarantine_lines
 from cohortflow.sources.store import StoredTable, by_month
-from cohortflow.sources.workspace import materialize
+from cohortflow.sources.workspace import concurrently, materialize
 
 BUS_FEED = "bus"
 BOARDING_FIELDS = ["student_id", "name", "trip", "stop", "boarded_at", "price"]
@@ -44,4 +44,8 @@ def load_boardings(files: DataFrame, output_dir: str) -> tuple[DataFrame, DataFr
     lines = materialize(parse_boardings(files))
     table = StoredTable(files.sparkSession, f"{output_dir}/boardings", by_month("boarded_at"))
     accepted = lines.where("accepted").select(*LINE_KEY, "campus", *BOARDING_FIELDS)
-    return table.insert_unseen(accepted, LINE_KEY), quarantine_lines(lines, f"{output_dir}/quarantine")
+    return concurrently(
+        files.sparkSession,
+        lambda: table.insert_unseen(accepted, LINE_KEY),
+        lambda: quarantine_lines(lines, f"{output_dir}/quarantine"),
+    )

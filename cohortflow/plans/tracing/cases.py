@@ -1,11 +1,25 @@
 """Tracing requests: are they complete, whom do they concern, and on which dates?"""
 
-from pyspark.sql import DataFrame
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortflow.functions.dates import parse_date
 from cohortflow.functions.logic import first_match
 from cohortflow.operators.sequences import dates_between
+from cohortflow.sources.schemas import TABLE_SCHEMAS
+
+
+def single_request(spark: SparkSession, case_id: int, reported_at: datetime, campus: str, **details) -> DataFrame:
+    """A batch of one request. The `details` are columns of `positive_cases`, such as a subject and its dates."""
+    schema = StructType.fromDDL(TABLE_SCHEMAS["positive_cases"])
+    unknown = sorted(set(details) - set(schema.names))
+    if unknown:
+        raise ValueError(f"a tracing request has no {', '.join(unknown)}")
+    request = {"case_id": case_id, "reported_at": reported_at, "campus": campus, **details}
+    return spark.createDataFrame([request], schema)
 
 
 def validate_cases(cases: DataFrame) -> DataFrame:
@@ -39,6 +53,14 @@ def validate_cases(cases: DataFrame) -> DataFrame:
     )
 
 
+def contact_period(validated: DataFrame) -> tuple[date, date] | None:
+    """The first and last date that the sound requests mention, as contact dates or for extra sessions."""
+    mentioned = F.flatten(F.array_compact(F.array("dates", "extra_sessions.session_date")))
+    days = validated.where(F.isnull("problem")).select(F.explode(mentioned).alias("day"))
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    return None if first is None else (first, last)
+
+
 def case_dates(validated: DataFrame) -> DataFrame:
     """One row per case and contact date, or a single undated one that names the case's problem."""
     return validated.select("case_id", F.explode_outer("dates").alias("session_date"), "subject", "problem")

@@ -60,7 +60,8 @@ def roster(school: School, students: DataFrame) -> DataFrame:
     return (
         students.join(names, "student_id", "left")
         .join(school.student_years, STUDENT_YEAR_KEY, "left")
-        .select("case_id", "student_id", "preferred", "surname", "year_level", "house", tutor_group().alias("tutor_group"))
+        .withColumn("tutor_group", tutor_group())
+        .select("case_id", "student_id", "preferred", "surname", "year_level", "house", "tutor_group")
     )
 
 

@@ -46,7 +46,8 @@ def register_tests(cases: DataFrame, output_dir: str) -> RegisterUpdate:
             F.max_by("case_id", order).alias("last_case_id"),
         )
     )
-    rejected = StoredTable(spark, f"{output_dir}/unregistered_cases").insert_unseen(reports.where(~complete), ["case_id"])
+    unregistered = StoredTable(spark, f"{output_dir}/unregistered_cases")
+    rejected = unregistered.insert_unseen(reports.where(~complete), ["case_id"])
     counts = count_actions(positive_register(spark, output_dir).upsert(tests, TEST_KEY, ["comment", "last_case_id"]))
     return RegisterUpdate(counts.get("inserted", 0), counts.get("updated", 0), rejected)
 

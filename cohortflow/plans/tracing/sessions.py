@@ -3,16 +3,19 @@
 All cases are traced together: `case_id` is simply part of every row.
 """
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.dates import active_as_of, timetable_day, whole_minutes
+from cohortflow.functions.dates import active_as_of, semester_of, timetable_day, whole_minutes
 from cohortflow.functions.logic import holds, somebody
 from cohortflow.functions.text import code_like, has_text, is_code
 from cohortflow.operators.changes import apply_overrides
 from cohortflow.operators.joins import colocation_expand, optional_lookup
 from cohortflow.plans.attendance.absences import ALL_DAY, SIGN_IN, SIGN_OUT, is_event, live_events
-from cohortflow.plans.people import EXTERNAL, LEFT_SCHOOL
+from cohortflow.plans.people import EXTERNAL, LEFT_SCHOOL, class_memberships
 from cohortflow.sources.schemas import CLASS_KEY, SEMESTER_KEY, STUDENT_YEAR_KEY, TIMETABLE_DAY_KEY, TIMETABLE_SLOT_KEY
 from cohortflow.sources.school import School
 
@@ -29,15 +32,34 @@ PRIVATE_STUDY_LEVEL = 12
 PRIVATE_STUDY_CLASSES = "%foc%stud%"
 
 
-def _on_site(attendances: DataFrame, events: DataFrame, year_level: Column) -> DataFrame:
-    """Keep the student-sessions that the day's absence events don't rule out. Part of a period counts as contact.
+class Records(NamedTuple):
+    """What the school knows about a range of dates."""
+
+    classes: DataFrame
+    timetable: DataFrame
+    student_years: DataFrame
+    members: DataFrame
+    movements: DataFrame
+
 
-    One event that admits the student is enough, so a day comes down to its first sign-in and its last sign-out.
+def records_between(school: School, first: date, last: date) -> Records:
+    """Cut the tables down to the dates being traced, with filters that reach the scans, and reduce the two largest.
+
+    `members` has one row per student and class. `movements` has one per student and day: a single event that admits
+    a student is enough, so the day comes down to its first sign-in and its last sign-out.
     """
+    (first_year, first_half), (last_year, last_half) = semester_of(first), semester_of(last)
+    year, half = F.col("file_year"), F.col("file_semester")
+    in_years = year.between(first_year, last_year)
+    in_semesters = in_years & ((year > first_year) | (half >= first_half)) & ((year < last_year) | (half <= last_half))
+
+    student_years = school.student_years.where(in_years).select(*STUDENT_YEAR_KEY, "year_level", "status")
+    memberships = class_memberships(school.student_classes.where(in_semesters))
+    members = memberships.join(student_years, STUDENT_YEAR_KEY, "left")
     minute = whole_minutes("event_time")
-    days = (
-        live_events(events)
-        .where(is_event(ALL_DAY, SIGN_IN, SIGN_OUT))
+    movements = (
+        live_events(school.absence_events)
+        .where(F.col("event_date").between(first, last) & is_event(ALL_DAY, SIGN_IN, SIGN_OUT))
         .groupBy("student_id", F.col("event_date").alias("session_date"))
         .agg(
             F.bool_or(~is_event(ALL_DAY)).alias("signed"),
@@ -45,16 +67,22 @@ def _on_site(attendances: DataFrame, events: DataFrame, year_level: Column) -> D
             F.max(F.when(is_event(SIGN_OUT), minute)).alias("signed_out"),
         )
     )
+    classes, timetable = school.subject_classes.where(in_semesters), school.timetable.where(in_semesters)
+    return Records(classes, timetable, student_years, members, movements)
+
+
+def _on_site(attendances: DataFrame, records: Records, year_level: str) -> DataFrame:
+    """Keep the student-sessions that the day's absence events don't rule out. Part of a period counts as contact."""
     admitted = (
         F.isnull("signed")
-        | (F.col("signed") & (year_level <= LAST_JUNIOR_LEVEL))
+        | (F.col("signed") & (F.col(year_level) <= LAST_JUNIOR_LEVEL))
         | (F.col("signed_in") <= whole_minutes("time_to"))
         | (F.col("signed_out") >= whole_minutes("time_from"))
     )
-    return attendances.join(days, ["student_id", "session_date"], "left").where(admitted)
+    return attendances.join(records.movements, ["student_id", "session_date"], "left").where(admitted)
 
 
-def case_sessions(school: School, validated: DataFrame) -> DataFrame:
+def case_sessions(records: Records, validated: DataFrame) -> DataFrame:
     """The dated timetable rows of each case's student, teacher or year level. A student must have been on site."""
     days = validated.withColumn("session_date", F.explode("dates")).withColumns(timetable_day("session_date"))
     day_key = ["case_id", "session_date", *TIMETABLE_DAY_KEY]
@@ -62,32 +90,28 @@ def case_sessions(school: School, validated: DataFrame) -> DataFrame:
     def days_of(subject: str, *columns: str | Column) -> DataFrame:
         return days.where(F.col("subject") == subject).select(*day_key, *columns)
 
-    def timetabled(classes: DataFrame, *carry: str) -> DataFrame:
-        distinct = classes.select(*day_key, "class_code", *carry).distinct()
-        return distinct.join(school.timetable, [*TIMETABLE_DAY_KEY, "class_code"])
-
     enrolled = (
         days_of("student", F.col("infected_id").alias("student_id"))
-        .join(school.student_years.select(*STUDENT_YEAR_KEY, "year_level"), STUDENT_YEAR_KEY, "left")
-        .join(school.student_classes, ["student_id", *SEMESTER_KEY])
-        .where(active_as_of(F.col("stop_date").cast("date"), "session_date"))
+        .join(records.members, ["student_id", *SEMESTER_KEY])
+        .where(active_as_of("stop_day", "session_date"))
     )
-    attended = _on_site(timetabled(enrolled, "student_id", "year_level"), school.absence_events, F.col("year_level"))
-
-    teachers = F.explode(F.array(somebody("staff_id"), somebody("second_staff_id"))).alias("staff_id")
+    teachers = F.explode(F.array_distinct(F.array(somebody("staff_id"), somebody("second_staff_id"))))
     taught = days_of("staff", "staff_id").join(
-        school.subject_classes.select(*CLASS_KEY, teachers), ["staff_id", *SEMESTER_KEY]
+        records.classes.select(*CLASS_KEY, teachers.alias("staff_id")), ["staff_id", *SEMESTER_KEY]
     )
     whole_level = days_of("year_level", "campus", F.col("year_level").alias("normal_year_level")).join(
-        school.subject_classes, ["campus", "normal_year_level", *SEMESTER_KEY]
+        records.classes, ["campus", "normal_year_level", *SEMESTER_KEY]
+    )
+    # These two have no student, so no absence event can rule their sessions out.
+    unchecked = taught.select(*day_key, "class_code").union(whole_level.select(*day_key, "class_code"))
+    classes = enrolled.unionByName(unchecked, allowMissingColumns=True)
+    held = classes.join(records.timetable, [*TIMETABLE_DAY_KEY, "class_code"])
+    return _on_site(held, records, "year_level").select(
+        *day_key, "timetable_seq", "class_code", "period_number", "room", "staff_id", "time_from", "time_to"
     )
-    held = timetabled(taught.select(*day_key, "class_code").union(whole_level.select(*day_key, "class_code")))
-
-    columns = [*day_key, "timetable_seq", "class_code", "period_number", "room", "staff_id", "time_from", "time_to"]
-    return attended.select(*columns).union(held.select(*columns))
 
 
-def collected_sessions(school: School, validated: DataFrame, own: DataFrame) -> DataFrame:
+def collected_sessions(records: Records, validated: DataFrame, own: DataFrame) -> DataFrame:
     """The cases' own sessions, those of other classes in the same room, and those listed by hand.
 
     Sessions in a period that the request strikes out are still here, marked as `removed`, for the audit.
@@ -97,12 +121,12 @@ def collected_sessions(school: School, validated: DataFrame, own: DataFrame) ->
         return sessions.select(*SESSION_KEY, "time_from", "time_to", F.lit(ORIGINS.index(origin)).alias("precedence"))
 
     place = [*TIMETABLE_SLOT_KEY, "room"]
-    rooms = own.where(has_text("room")).select("case_id", "session_date", *place, F.col("class_code").alias("own_class"))
-    shared = colocation_expand(rooms, school.timetable, place).where(F.col("class_code") != F.col("own_class"))
-    manual = validated.where(F.isnull("problem")).select("case_id", F.inline("extra_sessions")).dropna(subset=SESSION_KEY)
+    rooms = own.where(has_text("room")).select("case_id", "session_date", *place, F.col("class_code").alias("own"))
+    shared = colocation_expand(rooms, records.timetable, place).where(F.col("class_code") != F.col("own"))
+    manual = validated.where(F.isnull("problem")).select("case_id", F.inline("extra_sessions"))
     corrected = apply_overrides(
         from_origin(own, "own").union(from_origin(shared, "shared_room")),
-        additions=from_origin(manual, "manual"),
+        additions=from_origin(manual.dropna(subset=SESSION_KEY), "manual"),
         removals=validated.select("case_id", F.inline("removed_periods")),
     )
     return corrected.groupBy(*SESSION_KEY, "removed").agg(
@@ -113,30 +137,27 @@ def collected_sessions(school: School, validated: DataFrame, own: DataFrame) ->
 
 
 def classroom_contacts(
-    school: School, validated: DataFrame, exposed: DataFrame, junior_rule_by_case: bool = False
+    records: Records, validated: DataFrame, exposed: DataFrame, junior_rule_by_case: bool = False
 ) -> DataFrame:
     """The students who were enrolled and on site in each exposed session, other than the case's own.
 
     With `junior_rule_by_case`, the infected student's year level decides whether sign-in and sign-out times are
     trusted, instead of each contact's own.
     """
+    private_study = code_like("description", PRIVATE_STUDY_CLASSES).alias("private_study")
     sessions = (
         exposed.withColumns(timetable_day("session_date"))
         .join(validated.select("case_id", "infected_id"), "case_id")
-        .join(school.subject_classes.select(*CLASS_KEY, "description"), CLASS_KEY, "left")
-        .withColumn("private_study", holds(code_like("description", PRIVATE_STUDY_CLASSES)))
+        .join(records.classes.select(*CLASS_KEY, private_study), CLASS_KEY, "left")
     )
     if junior_rule_by_case:
-        levels = school.student_years.select(*STUDENT_YEAR_KEY, "year_level").toDF("id", "file_year", "case_level")
+        levels = records.student_years.select(*STUDENT_YEAR_KEY, "year_level").toDF("id", "file_year", "case_level")
         sessions = optional_lookup(sessions, "infected_id", levels, spread_by=SESSION_KEY, same=["file_year"])
 
-    attending = school.student_years.where(~is_code("status", LEFT_SCHOOL, EXTERNAL))
     enrolled = (
-        sessions.join(school.student_classes, CLASS_KEY)
-        .where(active_as_of(F.col("stop_date").cast("date"), "session_date"))
-        .where(~F.col("student_id").eqNullSafe(F.col("infected_id")))
-        .join(attending.select(*STUDENT_YEAR_KEY, "year_level"), STUDENT_YEAR_KEY)
+        sessions.join(records.members.where(~is_code("status", LEFT_SCHOOL, EXTERNAL)), CLASS_KEY)
+        .where(active_as_of("stop_day", "session_date") & ~F.col("student_id").eqNullSafe(F.col("infected_id")))
         .where(~holds(F.col("private_study") & (F.col("year_level") == PRIVATE_STUDY_LEVEL)))
     )
-    present = _on_site(enrolled, school.absence_events, F.col("case_level" if junior_rule_by_case else "year_level"))
-    return present.select(*SESSION_KEY, "student_id", "year_level").distinct()
+    present = _on_site(enrolled, records, "case_level" if junior_rule_by_case else "year_level")
+    return present.select(*SESSION_KEY, "student_id", "year_level")

@@ -1,7 +1,7 @@
 """Tracing a batch of cases from the requests to the students who must be told."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +12,10 @@ from cohortflow.functions.logic import first_match
 from cohortflow.operators.columns import stack
 from cohortflow.operators.joins import colocation_expand, coverage_gaps
 from cohortflow.plans.tracing import buses, sessions
-from cohortflow.plans.tracing.cases import validate_cases
+from cohortflow.plans.tracing.cases import contact_period, validate_cases
 from cohortflow.plans.tracing.sessions import SESSION_KEY
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import materialize
+from cohortflow.sources.workspace import concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -59,13 +59,19 @@ class Trace:
     def passengers(self) -> DataFrame:
         return materialize(buses.passengers(self.school.feed_files))
 
+    @cached_property
+    def _records(self) -> sessions.Records:
+        # Without a sound request nothing is looked up, and any day will do.
+        first, last = contact_period(self.cases) or (date(2000, 1, 1), date(2000, 1, 1))
+        return sessions.records_between(self.school, first, last)
+
     @cached_property
     def own_sessions(self) -> DataFrame:
-        return materialize(sessions.case_sessions(self.school, self.cases))
+        return materialize(sessions.case_sessions(self._records, self.cases))
 
     @cached_property
     def collected_sessions(self) -> DataFrame:
-        return sessions.collected_sessions(self.school, self.cases, self.own_sessions)
+        return sessions.collected_sessions(self._records, self.cases, self.own_sessions)
 
     @cached_property
     def exposed_sessions(self) -> DataFrame:
@@ -74,14 +80,17 @@ class Trace:
     @cached_property
     def classroom_contacts(self) -> DataFrame:
         by_case = self.settings.junior_rule_by_case
-        return materialize(sessions.classroom_contacts(self.school, self.cases, self.exposed_sessions, by_case))
+        return materialize(sessions.classroom_contacts(self._records, self.cases, self.exposed_sessions, by_case))
 
     @cached_property
     def _contact_days(self) -> DataFrame:
-        """The dates on which a case met anybody in class. Only on these does the bus matter."""
-        days = self.classroom_contacts.groupBy("case_id", "session_date")
-        counted = days.agg(F.count_distinct("student_id").alias("contacts"))
-        return counted.join(self.cases.select("case_id", "campus", "infected_id"), "case_id")
+        """The dates on which a case met anybody in class. Only on these does the bus matter.
+
+        Whoever asks for them needs the passengers next, so the bus files are parsed in the meantime.
+        """
+        met, _ = concurrently(self.school.spark, lambda: self.classroom_contacts, lambda: self.passengers)
+        days = met.groupBy("case_id", "session_date").agg(F.count_distinct("student_id").alias("contacts"))
+        return days.join(self.cases.select("case_id", "campus", "infected_id"), "case_id")
 
     @cached_property
     def bus_feed_gaps(self) -> DataFrame:
@@ -113,10 +122,9 @@ class Trace:
             cases = self.cases.join(gaps, "case_id", "left")
         else:
             cases = self.cases.withColumn("missing_dates", F.lit(None).cast("string"))
-        status = first_match([(F.isnotnull("problem"), "rejected"), (F.isnotnull("missing_dates"), "withheld")], "traced")
-        return materialize(
-            cases.select("case_id", "reported_at", "infected_id", status.alias("status"), "problem", "missing_dates")
-        )
+        obstacles = [(F.isnotnull("problem"), "rejected"), (F.isnotnull("missing_dates"), "withheld")]
+        status = first_match(obstacles, "traced").alias("status")
+        return materialize(cases.select("case_id", "reported_at", "infected_id", status, "problem", "missing_dates"))
 
     @cached_property
     def _traced_cases(self) -> DataFrame:
@@ -155,7 +163,7 @@ class Trace:
     def contacts(self) -> DataFrame:
         """Every student to be told, once for each class session, bus day or manual listing that exposed them."""
         return self._contacts.select(
-            *["case_id", "source", "session_date", "class_code", "period_number", "student_id"],
+            "case_id", "source", "session_date", "class_code", "period_number", "student_id",
             day_name("session_date").alias("day_name"),
         )
 

@@ -87,7 +87,8 @@ def personal_zscores(signals: DataFrame) -> DataFrame:
     level_spread = F.greatest(F.var_pop("level") - noise * F.avg(1 / terms), noise / 100)
     population = students.groupBy("signal").agg(noise.alias("noise"), F.try_divide(noise, level_spread).alias("pull"))
 
-    earlier = Window.partitionBy("student_id", "signal").orderBy("file_year", "term").rowsBetween(Window.unboundedPreceding, -1)
+    history = Window.partitionBy("student_id", "signal").orderBy("file_year", "term")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     seen = F.count("*").over(earlier)
     evidence = seen + F.col("pull")
     own_noise = (seen * F.var_pop("gap").over(earlier) + _PRIOR_TERMS * F.col("noise")) / (seen - 1 + _PRIOR_TERMS)

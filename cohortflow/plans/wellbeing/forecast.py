@@ -4,9 +4,12 @@ A student's own line overreacts to a few noisy terms. This model learns, from ev
 how much of a line's promise and of the latest terms' departures from the student's mean carries into the next term.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.operators.columns import evaluate_once
 from cohortflow.operators.learning import LinearScorer, train
 from cohortflow.operators.regression import fit_series
 from cohortflow.operators.series import holdout_each
@@ -27,32 +30,35 @@ _HALF_TRUST_SPREAD = 150.0
 def _with_features(series: DataFrame) -> DataFrame:
     """Describe each series' `train` points as seen from its target's term. The target's value is never read."""
 
-    def total(term) -> Column:
+    def total(term: Callable[[Column, Column], Column]) -> Column:
         return F.aggregate("history", F.lit(0.0), lambda so_far, point: so_far + term(point["age"], point["y"]))
 
+    def aged(point: Column) -> Column:
+        return F.struct((F.col("target.x") - point["x"]).alias("age"), point["y"].cast("double").alias("y"))
+
     def weight(age: Column) -> Column:
         return F.pow(F.lit(_RECENCY_DECAY), age)
 
-    history = F.transform(
-        "train", lambda point: F.struct((F.col("target.x") - point["x"]).alias("age"), point["y"].cast("double").alias("y"))
+    means = evaluate_once(
+        series.withColumn("history", F.transform("train", aged)),
+        own_mean=F.try_divide(total(lambda age, y: y), F.size("history")),
+        mean_age=F.try_divide(total(lambda age, y: age), F.size("history")),
+        recent_mean=F.try_divide(total(lambda age, y: weight(age) * y), total(lambda age, y: weight(age))),
     )
     mean, mean_age = F.col("own_mean"), F.col("mean_age")
-    promise, spread = F.col("promise"), F.col("spread")
-    return (
-        series.withColumn("history", history)
-        .withColumn("own_mean", F.try_divide(total(lambda age, y: y), F.size("history")))
-        .withColumn("mean_age", F.try_divide(total(lambda age, y: age), F.size("history")))
-        .withColumn("spread", total(lambda age, y: (age - mean_age) * (age - mean_age)))
-        .withColumn("promise", -mean_age * total(lambda age, y: (age - mean_age) * (y - mean)))
-        .withColumns(
-            {
-                "level": mean - 50,
-                "drift": F.coalesce(F.try_divide(promise, spread), F.lit(0.0)),
-                "trusted_drift": promise / (spread + _HALF_TRUST_SPREAD),
-                "last_gap": F.try_element_at("history", F.lit(-1))["y"] - mean,
-                "recent_gap": F.try_divide(total(lambda age, y: weight(age) * (y - mean)), total(lambda age, y: weight(age))),
-            }
-        )
+    lines = evaluate_once(
+        means,
+        spread=total(lambda age, y: (age - mean_age) * (age - mean_age)),
+        promise=-mean_age * total(lambda age, y: (age - mean_age) * (y - mean)),
+    )
+    return lines.withColumns(
+        {
+            "level": mean - 50,
+            "drift": F.coalesce(F.try_divide("promise", "spread"), F.lit(0.0)),
+            "trusted_drift": F.col("promise") / (F.col("spread") + _HALF_TRUST_SPREAD),
+            "last_gap": F.try_element_at("history", F.lit(-1))["y"] - mean,
+            "recent_gap": F.col("recent_mean") - mean,
+        }
     )
 
 
@@ -79,5 +85,8 @@ def grade_forecast(school: School, settings: TrendSettings, model_dir: str) -> D
 
 def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
     """The root mean square error of the learned `forecast` and of the `line_forecast`."""
-    errors = (F.sqrt(F.avg(F.pow(F.col(name) - F.col("actual"), 2))).alias(name) for name in ("forecast", "line_forecast"))
-    return forecasts.agg(*errors).first().asDict()
+
+    def error(name: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col(name) - F.col("actual"), 2))).alias(name)
+
+    return forecasts.agg(error("forecast"), error("line_forecast")).first().asDict()

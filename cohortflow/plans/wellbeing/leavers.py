@@ -42,7 +42,7 @@ def student_year_features(school: School) -> DataFrame:
         .agg(F.count_distinct("event_date").alias("absent_days"))
     )
     percentiles = F.array_compact("progress_tests.percentile")
-    mean_percentile = F.try_divide(F.aggregate(percentiles, F.lit(0.0), lambda total, one: total + one), F.size(percentiles))
+    mean_percentile = F.try_divide(F.aggregate(percentiles, F.lit(0.0), lambda a, b: a + b), F.size(percentiles))
     return (
         school.student_years.where(~has_left())
         .join(marks, STUDENT_YEAR_KEY, "left")
@@ -59,20 +59,26 @@ def student_year_features(school: School) -> DataFrame:
     )
 
 
+def _with_outcomes(school: School, features: DataFrame) -> DataFrame:
+    outcomes = school.student_years.dropna(subset=["status"]).select(
+        "student_id", (F.col("file_year") - 1).alias("file_year"), has_left().alias("left_next_year")
+    )
+    return materialize(features.join(outcomes, STUDENT_YEAR_KEY))
+
+
+def _train(examples: DataFrame) -> LinearScorer:
+    return train(examples, FEATURES, "left_next_year", logistic=True)
+
+
 def leaver_risk(school: School, model_dir: str) -> DataFrame:
     """The risk for every student-year whose outcome is known, each from a model that never saw that student.
 
     One more model, trained on everybody, is saved for `current_leaver_risk`.
     """
-    outcomes = school.student_years.dropna(subset=["status"]).select(
-        "student_id", (F.col("file_year") - 1).alias("file_year"), has_left().alias("left_next_year")
-    )
-    examples = materialize(student_year_features(school).join(outcomes, STUDENT_YEAR_KEY))
+    examples = _with_outcomes(school, student_year_features(school))
     fold = F.pmod(F.xxhash64("student_id"), F.lit(FOLDS))
     training_sets = [examples, *(examples.where(fold != held_out) for held_out in range(FOLDS))]
-    final, *models = concurrently(
-        school.spark, *(partial(train, rows, FEATURES, "left_next_year", logistic=True) for rows in training_sets)
-    )
+    final, *models = concurrently(school.spark, *(partial(_train, rows) for rows in training_sets))
     final.save(school.spark, model_dir)
     risk = first_match((fold == held_out, model.prediction()) for held_out, model in enumerate(models))
     return examples.select(*STUDENT_YEAR_KEY, "left_next_year", risk.alias("risk"))
@@ -80,11 +86,16 @@ def leaver_risk(school: School, model_dir: str) -> DataFrame:
 
 def held_out_quality(risks: DataFrame) -> dict[str, float | None]:
     """The share of leavers, the mean risk, which should be close to it, and the area under the ROC curve."""
-    means = risks.agg(F.avg(F.col("left_next_year").cast("int")).alias("leaver_share"), F.avg("risk").alias("mean_risk"))
-    return {**means.first().asDict(), "auc": area_under_roc(risks, "risk", "left_next_year")}
+    share, mean_risk = risks.agg(F.avg(F.col("left_next_year").cast("int")), F.avg("risk")).first()
+    return {"leaver_share": share, "mean_risk": mean_risk, "auc": area_under_roc(risks, "risk", "left_next_year")}
 
 
-def current_leaver_risk(school: School, model_dir: str, year: int) -> DataFrame:
-    """The saved model's risk that each of a year's students leaves in the next."""
-    students = student_year_features(school).where(F.col("file_year") == year)
-    return students.select(*STUDENT_YEAR_KEY, LinearScorer.load(school.spark, model_dir).prediction().alias("risk"))
+def current_leaver_risk(school: School, year: int, model_dir: str | None = None) -> DataFrame:
+    """The risk that each of a year's students leaves in the next: by a saved model, or by one of the earlier years."""
+    features = student_year_features(school)
+    if model_dir is None:
+        features = materialize(features)
+        model = _train(_with_outcomes(school, features.where(F.col("file_year") < year)))
+    else:
+        model = LinearScorer.load(school.spark, model_dir)
+    return features.where(F.col("file_year") == year).select(*STUDENT_YEAR_KEY, model.prediction().alias("risk"))

@@ -33,6 +33,11 @@ def leaver_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risks
 
 
+def current_leaver_risk(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """Each current student's risk of leaving next year, learned from the earlier years."""
+    return leavers.current_leaver_risk(School(spark, data_dir), as_of.year)
+
+
 def wellbeing_anomaly_model(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """How far each term's marks, absences, sick-bay visits and staff comments depart from the student's own normal."""
     return anomalies.wellbeing_anomalies(School(spark, data_dir), as_of.date())

@@ -28,16 +28,31 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, for a result that has several readers or feeds an iteration."""
+    """Compute rows once into the shared folder, for a result that has several readers."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps of a job side by side, so that one's small stages don't leave the cluster idle."""
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, which tells the planner the true size.
+
+    A checkpoint inherits its plan's size estimate. In a loop of self-joins that estimate is squared at every step,
+    until merely multiplying it takes longer than the joins.
+    """
+    path = new_work_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
+    """Run independent steps of a job side by side, so that one's small stages don't leave the cluster idle.
+
+    The shared folder is settled first, or the steps could each choose their own.
+    """
+    shared_folder(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)
 
 
 def _local_folder(master: str) -> str:

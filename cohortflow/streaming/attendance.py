@@ -37,8 +37,8 @@ def track_whereabouts(events: DataFrame, output_dir: str, interval: str | None =
         ]
     )
     changes = live_events(events).select(
-        *["student_id", "event_date", state.alias("whereabouts"), F.col("event_seq").alias("last_event_seq")],
-        *[F.col("event_time").alias("since_time"), F.lit(1).cast("bigint").alias("events")],
+        "student_id", "event_date", state.alias("whereabouts"), F.col("event_seq").alias("last_event_seq"),
+        F.col("event_time").alias("since_time"), F.lit(1).cast("bigint").alias("events"),
     )
 
     def keep_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ def track_whereabouts(events: DataFrame, output_dir: str, interval: str | None =
             stored.unionByName(batch)
             .groupBy("student_id", "event_date")
             .agg(latest.alias("latest"), F.sum("events").alias("events"))
-            .select("student_id", "event_date", "latest.whereabouts", "latest.last_event_seq", "latest.since_time", "events")
+            .select("*", "latest.*")
+            .select(*batch.columns)
         )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -96,7 +97,9 @@ def alerts_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def _first_rolls(marks: DataFrame, *key: str) -> DataFrame:
-    return marks.groupBy(*key).agg(F.min("first_roll_at").alias("first_roll_at"), F.bool_or("cancelled").alias("cancelled"))
+    return marks.groupBy(*key).agg(
+        F.min("first_roll_at").alias("first_roll_at"), F.bool_or("cancelled").alias("cancelled")
+    )
 
 
 def overdue_rolls(school: School, marks: DataFrame, now: datetime, delay_minutes: int) -> DataFrame:
@@ -134,7 +137,7 @@ def track_missing_rolls(
     """
     marks = period_entries(entries, diary.ROLL, diary.CANCELLATION).where(F.col("lesson_date") >= first_date)
     marks = marks.select(
-        *["campus", *DATED_PERIOD_KEY, F.when(is_kind(diary.ROLL), F.col("recorded_at")).alias("first_roll_at")],
+        "campus", *DATED_PERIOD_KEY, F.when(is_kind(diary.ROLL), F.col("recorded_at")).alias("first_roll_at"),
         is_kind(diary.CANCELLATION).alias("cancelled"),
     )
 

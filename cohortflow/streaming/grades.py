@@ -16,7 +16,9 @@ def averages_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/term_averages", by_columns("file_year"))
 
 
-def track_term_averages(school: School, marks: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def track_term_averages(
+    school: School, marks: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep term averages current. Exact sums are stored with them, so each average is only ever rounded once."""
 
     def add_up(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Straightforward readings of the XML feeds with the standard library, to compare the Spark jobs with."""
+"""Exact rounding and plain readings of the XML feeds with the standard library, to compare the Spark jobs with."""
 
 import re
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
+from fractions import Fraction
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -28,6 +30,12 @@ _SCHEMAS = {
 }
 
 
+def two_decimals(value: Fraction | Decimal | int) -> Decimal:
+    """Round exactly, with halves away from zero."""
+    whole = int(abs(Fraction(value)) * 100 + Fraction(1, 2))
+    return Decimal(whole if value >= 0 else -whole).scaleb(-2)
+
+
 def parse_xml(content: str | None) -> ElementTree.Element | None:
     try:
         return ElementTree.fromstring(content or "")
@@ -96,6 +104,7 @@ def add_parsed_xml(connection) -> None:
     def files(feed: str) -> list[tuple[int, str]]:
         return connection.sql(f"SELECT file_id, content FROM feed_files WHERE feed = '{feed}'").fetchall()
 
-    parsed = (replacements(files("relief")), emergency_teachers(files("relief")), accepted_applications(files("application")))
+    reliefs = files("relief")
+    parsed = (replacements(reliefs), emergency_teachers(reliefs), accepted_applications(files("application")))
     for (name, schema), rows in zip(_SCHEMAS.items(), parsed):
         connection.register(name, pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))

@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from cohortflow.sources.schemas import TABLE_SCHEMAS
+from tests.brute_force import add_parsed_xml
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "BLOB": "binary"}
 
@@ -16,6 +17,7 @@ def open_tables(folder: str):
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    add_parsed_xml(connection)
     return connection
 
 
@@ -36,22 +38,31 @@ def _same_value(left, right) -> bool:
     return left == right
 
 
+def _assert_same_in_order(got: list[tuple], wanted: list[tuple]) -> None:
+    for left, right in zip(got, wanted):
+        same = left == right or (len(left) == len(right) and all(map(_same_value, left, right)))
+        assert same, f"got {left}, expected {right} (of {len(got)} and {len(wanted)} rows)"
+    assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}: {(got + wanted)[-1]} ..."
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+    """Check that two bags of rows are equal, with doubles compared to nine digits."""
     got, wanted = (
         rows_of(rows) if isinstance(rows, DataFrame) else sorted(map(tuple, rows), key=_order)
         for rows in (actual, expected)
     )
-    for left, right in zip(got, wanted):
-        same = left == right or (len(left) == len(right) and all(map(_same_value, left, right)))
-        assert same, f"got {left}, expected {right} (of {len(got)} and {len(wanted)} rows)"
-    assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
+    _assert_same_in_order(got, wanted)
 
 
 def assert_matches_sql(actual: DataFrame, connection, sql: str) -> int:
-    """Check column names, types and rows. Returns the number of rows."""
-    relation = connection.sql(sql)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
-    assert actual.dtypes == list(zip(relation.columns, types))
-    expected = relation.fetchall()
-    assert_same_rows(actual, expected)
-    return len(expected)
+    """Check column names, types and rows against a DuckDB statement. Returns the number of rows."""
+    connection.execute(f"CREATE OR REPLACE TABLE expected AS {sql}")
+    expected = connection.sql("FROM expected")
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert actual.dtypes == list(zip(expected.columns, types))
+
+    connection.register("actual", actual.toArrow())
+    order = ", ".join(f'"{name}"' for name, kind in sorted(actual.dtypes, key=lambda column: column[1] == "double"))
+    got, wanted = (connection.sql(f"FROM {table} ORDER BY {order}").fetchall() for table in ("actual", "expected"))
+    _assert_same_in_order(got, wanted)
+    return len(wanted)
