@@ -83,29 +83,30 @@ def test_a_refresh_replaces_only_its_year(school_of, out):
 
 
 @pytest.fixture
-def three_histories(school_of):
-    return school_of(**term_grades({1: "B B+ B B+ B B+ E", 2: "E D C- C+ B A- A+", 3: "A+ A- B - C D E E-", 4: "C C C"}))
+def four_students(school_of):
+    histories = {1: "B B+ B B+ B B+ E", 2: "E D C- C+ B A- A+", 3: "A+ A- B - C D E E-", 4: "C C C"}
+    return school_of(**term_grades(histories))
 
 
-def test_trend_flags_find_the_drop_the_riser_and_the_faller(three_histories):
-    flags = trends.academic_trend_flags(three_histories, TrendSettings(TODAY)).where("category = 'Overall'")
+def test_trend_flags_find_the_drop_the_riser_and_the_faller(four_students):
+    flags = trends.academic_trend_flags(four_students, TrendSettings(TODAY)).where("category = 'Overall'")
     assert flags.count() == 3 * 26
     targets = rows_of(flags.where("date_rank = 26"), "student_id", "trend_flag", "margin_flag")
     assert targets == [(1, None, "LOW"), (2, "HIGH", None), (3, "LOW", None)]
 
 
-def test_one_student_gets_their_rows_of_the_full_result(three_histories):
-    everyone = trends.academic_trend_flags(three_histories, TrendSettings(TODAY), detailed=True)
-    one = trends.academic_trend_flags(three_histories, TrendSettings(TODAY), student_id=1, detailed=True)
+def test_one_student_gets_their_rows_of_the_full_result(four_students):
+    everyone = trends.academic_trend_flags(four_students, TrendSettings(TODAY), detailed=True)
+    one = trends.academic_trend_flags(four_students, TrendSettings(TODAY), student_id=1, detailed=True)
     assert len(one.columns) == 30
     assert_same_rows(one, everyone.where("student_id = 1"))
 
 
-def test_trend_settings_move_the_target_and_the_cohort(three_histories):
+def test_trend_settings_move_the_target_and_the_cohort(four_students):
     settings = TrendSettings(TODAY, target=(2022, 1), first_year=2021, min_points=2)
-    targets = trends.term_series(three_histories, settings).where("category = 'Grade' and role = 'target'")
+    targets = trends.term_series(four_students, settings).where("category = 'Grade' and role = 'target'")
     assert rows_of(targets, "student_id", "date_rank", "file_year", "term") == [(s, 5, 2022, 1) for s in (1, 2, 3, 4)]
-    assert trends.term_series(three_histories, replace(settings, min_year_level=9)).isEmpty()
+    assert trends.term_series(four_students, replace(settings, min_year_level=9)).isEmpty()
 
 
 @pytest.mark.parametrize("bad", [{"target": (2022, 5)}, {"target": (2015, 4)}, {"critical": 0}])

@@ -21,7 +21,7 @@ def calendar(day, calendar_type):
 
 
 def test_attendance_holds_until_the_next_switch(school_of):
-    entries = [calendar(date(2022, 3, 17), "T_D1"), calendar(date(2022, 3, 18), "SPORTD0"), calendar(date(2022, 3, 22), "h_d0")]
+    entries = [calendar(date(2022, 3, day), kind) for day, kind in ((17, "T_D1"), (18, "SPORTD0"), (22, "h_d0"))]
     too_old = calendar(date(2021, 9, 15), "T_D1")
     diary = school_of(school_diary=[*entries, too_old]).school_diary
     days = school_days.attendance_dates(diary, TODAY, date(2022, 3, 16), date(2022, 3, 23))
@@ -74,7 +74,8 @@ def test_rolls_fall_due_after_the_whole_lesson(minute, delay, periods, school_of
 
 
 def test_the_relief_is_reminded_once_and_an_absent_teacher_never(school_of):
-    people = [{"id": 900}, {"id": 5, "emergency_code": "ab"}, {"id": 7, "staff_code": "AB ", "occup_email": "r@x.example"}]
+    relief = {"id": 7, "staff_code": "AB ", "occup_email": "r@x.example"}
+    people = [{"id": 900}, {"id": 5, "emergency_code": "ab"}, relief]
     diary = [{"kind": "teacher_absence", "staff_id": 900, "period_code": code} for code in ("1", "2")]
     diary.append({"kind": "relief", "class_code": "8SCI", "period_code": "1", "teacher_code": "Ab"})
     notices = rolls.roll_notifications(school_of(**DOUBLE_LESSON, community=people, school_diary=diary), NOW)
@@ -94,8 +95,9 @@ def test_an_unknown_teacher_makes_nobody_certainly_free(school_of):
 
 def test_absences_count_on_school_days_only(school_of):
     away = [date(2022, 8, 30), date(2022, 9, 2), date(2022, 9, 3), date(2022, 9, 6), TODAY, TODAY]
+    switches = {date(2022, 8, 29): "T_D1", date(2022, 9, 5): "H_D0", date(2022, 9, 6): "T_D2"}
     school = school_of(
-        school_diary=[calendar(date(2022, 8, 29), "T_D1"), calendar(date(2022, 9, 5), "H_D0"), calendar(away[3], "T_D2")],
+        school_diary=[calendar(day, kind) for day, kind in switches.items()],
         student_years=[
             {"student_id": 1},
             {"student_id": 2, "leaving_date": date(2022, 8, 30)},

@@ -17,6 +17,7 @@ def couple(primary_id, primary, spouse):
 
 
 def test_a_household_takes_its_first_segment(school_of):
+    links = [(100, 40), (9, 41), (9, 41), (9, 40), (7, 50)]
     school = school_of(
         community=[
             *couple(10, PARENT, ALUMNUS),
@@ -29,7 +30,7 @@ def test_a_household_takes_its_first_segment(school_of):
             {"id": 100, "future_status": "ENR"},
             {"id": 7, "future_status": "WDN"},
         ],
-        student_contacts=[{"student_id": s, "linked_id": a} for s, a in ((100, 40), (9, 41), (9, 41), (9, 40), (7, 50))],
+        student_contacts=[{"student_id": s, "linked_id": a} for s, a in links],
     )
     segments = rows_of(households.household_segments(school), "primary_id", "group_code", "enrolled_ids")
     assert segments == [(10, "CP", None), (20, "CPOS", None), (30, "FPOS", None), (40, "FPENR", "9,9,9,100")]
@@ -103,8 +104,8 @@ def test_the_spouses_phone_is_the_fallback(school_of):
 def test_the_grid_is_sorted_by_real_finish_time(school_of):
     bookings = [(900, 10, "15:30"), (900, 11, "16:02:30"), (900, 12, "19:54"), (901, 11, "12:30"), (902, 13, "15:30")]
     slots = [
-        {"staff_id": staff, "student_id": 1, "contact_id": contact, "time_start": datetime.fromisoformat(f"{TODAY} {at}")}
-        for staff, contact, at in bookings
+        {"staff_id": staff, "student_id": 1, "contact_id": who, "time_start": datetime.fromisoformat(f"{TODAY} {at}")}
+        for staff, who, at in bookings
     ]
     grid = interviews.interview_finish_times(school_of(community=PEOPLE, interview_slots=slots), "2022_3", TODAY)
     assert [{name: value for name, value in row.asDict().items() if value} for row in grid.collect()] == [

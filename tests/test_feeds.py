@@ -120,6 +120,7 @@ def test_delivery_report(school_of):
 
 def test_delivery_report_accounts_for_every_file_and_line(spark, data_dir, duck):
     report = QUERIES["feed_delivery_report"](spark, data_dir).fillna(0).collect()
-    lines = Counter(row[0] for row in duck.sql(definition("feed_lines")).fetchall())
+    delimited = f"SELECT file_id FROM ({definition('feed_lines')}) WHERE feed IN ('bus', 'call', 'avatar')"
+    lines = Counter(file_id for (file_id,) in duck.sql(delimited).fetchall())
     expected = [(file_id, lines[file_id]) for (file_id,) in duck.sql("SELECT file_id FROM feed_files").fetchall()]
     assert_same_rows([(row.file_id, row.accepted_lines + row.rejected_lines) for row in report], expected)

@@ -95,7 +95,8 @@ def test_carried_state_equals_a_sequential_scan(frame):
         states[key] = states.get(key) if switch is None else switch
         expected.append((seq, states[key]))
     rows = frame("key int, day int, seq int, switch boolean", events)
-    assert_same_rows(sequences.carry_forward_state(rows, ["key"], "day", "seq", "switch").select("seq", "state"), expected)
+    carried = sequences.carry_forward_state(rows, ["key"], "day", "seq", "switch")
+    assert_same_rows(carried.select("seq", "state"), expected)
 
 
 def test_date_ranges_never_run_backwards(spark):
@@ -111,7 +112,12 @@ def test_upsert_overwrites_with_null_and_matches_null_keys(frame):
     batch = frame(schema, [(1, None, "new"), (2, "b", "new"), (None, "m", "new")])
     assert_same_rows(
         changes.upsert(state, batch, ["key"], update=["value"]),
-        [(1, None, "old", "updated"), (2, "b", "new", "inserted"), (3, "c", "old", "kept"), (None, "m", "old", "updated")],
+        [
+            (1, None, "old", "updated"),
+            (2, "b", "new", "inserted"),
+            (3, "c", "old", "kept"),
+            (None, "m", "old", "updated"),
+        ],
     )
 
 

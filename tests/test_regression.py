@@ -44,7 +44,8 @@ def test_packed_and_grouped_fits_agree_in_any_order(frame):
     ]
     grouped = regression.linear_model(frame(POINTS, points), ["key"], "x", "y")
     packed = series.pack_series(frame(POINTS, points[::-1]).repartition(5), ["key"], "x", "y")
-    assert_same_rows(regression.fit_series(packed.withColumn("train", F.col("points"))).select(grouped.columns), grouped)
+    fitted = regression.fit_series(packed.withColumn("train", F.col("points")))
+    assert_same_rows(fitted.select(grouped.columns), grouped)
 
 
 def test_held_out_point_is_judged_by_the_earlier_ones(frame):

@@ -23,7 +23,12 @@ def tables():
 
 
 def test_codes_resolve_by_staff_code_before_emergency_email(school_of, tables):
-    emergency = {"em": "T800@School.example", "CD": "t902@school.example", "AB": "t800@school.example", "X": "x@y.example"}
+    emergency = {
+        "em": "T800@School.example",
+        "CD": "t902@school.example",
+        "AB": "t800@school.example",
+        "X": "x@y.example",
+    }
     content = organiser_file({"7/09/2022": [("1", "", "ab", "Cd"), ("1", "", "X", "EM"), ("1", "", "", "")]}, emergency)
     school = school_of(**tables, feed_files=[{"feed": "relief", "content": content}])
     identities = assignments.relief_identities(school, organiser.parse_organiser_files(school.feed_files))
@@ -56,7 +61,8 @@ def test_loading_a_folder_twice_and_a_year_later(spark, school_of, tables, tmp_p
         (2, "9Français", 900, "Sam No901", None),
         (3, "8SCI", None, "Sam No901", "8SCI_22_S2"),
     ]
-    assert rows_of(StoredTable(spark, f"{out}/quarantine").read(), "file_name", "problem") == [("cut.xml", "ill_formed")]
+    quarantined = StoredTable(spark, f"{out}/quarantine").read()
+    assert rows_of(quarantined, "file_name", "problem") == [("cut.xml", "ill_formed")]
 
     assert load.load_reliefs(school, str(folder), out, date(2023, 9, 7), run=3).isEmpty()
     assert rows_of(load.email_log(spark, out).read(), "class_code", "added_in_run") == [("8SCI", 1), ("9Français", 1)]

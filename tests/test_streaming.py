@@ -99,8 +99,8 @@ def test_alerts_are_raised_revised_and_withdrawn(spark, school_of, tmp_path, out
         (4, "missing", None),
         (6, "missing", None),
     ]
-    revised = deliver({"kind": "roll", "period_number": 4, "recorded_at": late}, {"kind": "cancellation", "period_code": "5"})
-    assert revised == [(4, "late", late)]
+    late_roll = {"kind": "roll", "period_number": 4, "recorded_at": late}
+    assert deliver(late_roll, {"kind": "cancellation", "period_code": "5"}) == [(4, "late", late)]
 
 
 def test_bus_files_stream_from_a_folder(spark, tmp_path, out):
@@ -108,5 +108,6 @@ def test_bus_files_stream_from_a_folder(spark, tmp_path, out):
     folder.mkdir()
     for week, price in enumerate(("2.5", "2.50")):
         Path(folder, f"{week}.csv").write_text(f"header\n1,,AM,,{NOW},{price}\n{week + 2},,AM,,{NOW},\nnonsense")
-        feeds.track_bus_trips(read_feed_folder(spark, str(folder), "bus", "North", streaming=True), out).awaitTermination()
+        files = read_feed_folder(spark, str(folder), "bus", "North", streaming=True)
+        feeds.track_bus_trips(files, out).awaitTermination()
     assert rows_of(feeds.trips_table(spark, out).read()) == [("North", "AM", TODAY, 3, NOW, NOW, 2.5)]

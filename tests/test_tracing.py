@@ -21,7 +21,7 @@ def classroom(students, levels=None):
         "timetable": [{"room": "Lab"}],
         "subject_classes": [{"staff_id": 900}],
         "student_classes": [{"student_id": student} for student in students],
-        "student_years": [{"student_id": student, "year_level": (levels or {}).get(student, 8)} for student in students],
+        "student_years": [{"student_id": s, "year_level": (levels or {}).get(s, 8)} for s in students],
     }
 
 
@@ -95,7 +95,9 @@ def test_a_single_request_reaches_extra_sessions_in_another_semester(spark, scho
     tables = classroom([1, 2, 3])
     tables["student_classes"][2].update(file_semester=1, class_code="CHOIR")
     choir = {"class_code": "CHOIR", "session_date": date(2022, 6, 30), "period_number": 9}
-    request = cases.single_request(spark, 1, NOW, "North", staff_id=900, contact_date=TODAY, extra_sessions=[choir, None])
+    request = cases.single_request(
+        spark, 1, NOW, "North", staff_id=900, contact_date=TODAY, extra_sessions=[choir, None]
+    )
     assert traced(Trace(school_of(**tables), NO_BUSES, cases=request)) == [1, 2, 3]
     with pytest.raises(ValueError, match="pupil"):
         cases.single_request(spark, 1, NOW, "North", pupil=1)

@@ -102,7 +102,8 @@ def test_anomalies_are_departures_from_a_students_own_normal(school_of):
     ]
     spell = [{"student_id": 3, "event_type": "AllDayAbsence", "event_date": date(2022, 6, day)} for day in range(1, 25)]
     odd = [{"student_id": 999, "event_type": None}]
-    scores = anomalies.wellbeing_anomalies(school_of(**term_grades(histories), absence_events=routine + spell + odd), TODAY)
+    school = school_of(**term_grades(histories), absence_events=routine + spell + odd)
+    scores = anomalies.wellbeing_anomalies(school, TODAY)
     flagged = rows_of(scores.where("anomalous"), "student_id", "file_year", "term", "main_signal")
     assert flagged == [(1, 2022, 2, "grades"), (3, 2022, 2, "absent_days")]
 
