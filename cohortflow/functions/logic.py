@@ -30,6 +30,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def present(*columns: ColumnOrName) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter is pushed down to Parquet scans."""
+    return all_of(map(F.isnotnull, columns))
+
+
 def first_match(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The label of the first `(condition, label)` rule that applies. Labels are literals or columns."""
     chain = None

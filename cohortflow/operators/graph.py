@@ -10,13 +10,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.operators.joins import salted_join
 from cohortflow.sources.workspace import materialize, materialize_as_table
 
 _LEVELS_PER_CHECKPOINT = 8
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each node `id` the smallest id of its component as `component`. Edges `src`, `dst` join given nodes.
+    """Give each node `id` its `component`'s smallest id and its `size`. Edges `src`, `dst` must join given nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the neighbour that comes
     first in a hashed order, which is drawn anew each time. That takes a logarithmic number of steps on any graph,
@@ -33,9 +34,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     roots = nodes.select("id", F.col("id").alias("target"))
     if merges:
         composed = reduce(lambda later, earlier: _relabel(earlier, "target", later), reversed(merges))
-        roots = materialize(_relabel(roots, "target", composed))
-    smallest = roots.groupBy("target").agg(F.min("id").alias("component"))
-    return roots.join(smallest, "target").select("id", "component")
+        roots = materialize_as_table(_relabel(roots, "target", composed))
+    components = roots.groupBy("target").agg(F.min("id").alias("component"), F.count("*").alias("size"))
+    return salted_join(roots, components, ["target"], spread_by=["id"]).drop("target")
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows.
+
+Adaptive execution splits a hot key of a plain join by itself. These operators are for where it can't: when the other
+side is an aggregate, or the hot side is the optional one of an outer join, and for keys that are known to be hot.
+"""
 
 from collections.abc import Sequence
 
@@ -13,12 +17,15 @@ ROWS_PER_SLICE = 1_000_000
 MAX_HOT_KEYS = 10_000
 MEMBERS_PER_BLOCK = 1_000
 
+# One task copes with a fact table of up to this many times the size that Spark broadcasts.
+_SMALL_FACTS = 8
+
 
-def _has_small_inputs(rows: DataFrame) -> bool:
-    """Whether everything that the rows are read from is within the session's limit for automatic broadcasts."""
+def _is_small(rows: DataFrame, broadcasts: int = 1) -> bool:
+    """Whether all that the rows are read from is estimated at no more than so many automatic broadcasts."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size())) <= limit
+    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size())) <= broadcasts * limit
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -46,7 +53,7 @@ def salted_join(
     The list of hot keys is bounded because it is broadcast; a key that isn't on it is simply joined unsliced.
     """
     keys = list(keys)
-    if _has_small_inputs(lookup):
+    if _is_small(lookup):
         return facts.join(lookup, keys, how)
 
     sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
@@ -57,6 +64,22 @@ def salted_join(
     return sliced.drop("_slices").join(copied.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
 
 
+def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str], keep_childless: bool) -> DataFrame:
+    """Join two fact tables, of which `children` is the larger. With `keep_childless` it is a left join.
+
+    Small facts compress so well that Spark would broadcast millions of rows, so they are hash joined by partition
+    instead. For large ones, a parent's many children can be split over tasks only in an inner join, so the childless
+    parents are found separately.
+    """
+    keys = list(keys)
+    if _is_small(parents, _SMALL_FACTS) and _is_small(children, _SMALL_FACTS):
+        return parents.hint("shuffle_hash").join(children, keys, "left" if keep_childless else "inner")
+    matched = parents.join(children, keys)
+    if not keep_childless:
+        return matched
+    return matched.unionByName(coverage_gaps(parents, children, keys), allowMissingColumns=True)
+
+
 def optional_lookup(
     rows: DataFrame, pointer: ColumnOrName, lookup: DataFrame, spread_by: Sequence[str], same: Sequence[str] = ()
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import all_of
+from cohortflow.functions.logic import all_of, present
 from cohortflow.functions.numeric import exact, exact_mean, fixed
 from cohortflow.operators.joins import broadcast_if_small
 
@@ -25,7 +25,7 @@ def exact_percentiles(
 
     Works on a histogram, whose length depends on the range of the values and not on the number of rows.
     """
-    histogram = rows.dropna(subset=[value]).groupBy(*group, value).agg((F.count("*") * weight).alias("_count"))
+    histogram = rows.where(present(value)).groupBy(*group, value).agg((F.count("*") * weight).alias("_count"))
     whole_group = Window.partitionBy(*group)
     ranked = histogram.withColumns(
         {"_upto": F.sum("_count").over(whole_group.orderBy(value)), "_total": F.sum("_count").over(whole_group)}
@@ -57,7 +57,7 @@ def estimated_quantiles(
 ) -> DataFrame:
     """Quantiles from one mergeable sketch per group, each within `rank_error` of its rank, and an exact `count`."""
     sketch = F.percentile_approx(value, list(quantiles.values()), round(1 / rank_error))
-    summary = rows.dropna(subset=[value]).groupBy(*group).agg(F.count("*").alias(count), sketch.alias("_quantiles"))
+    summary = rows.where(present(value)).groupBy(*group).agg(F.count("*").alias(count), sketch.alias("_quantiles"))
     return summary.select(*group, count, *(F.col("_quantiles")[at].alias(name) for at, name in enumerate(quantiles)))
 
 
@@ -66,7 +66,7 @@ def latest_period_average(
 ) -> DataFrame:
     """The `entries` and their `average` in each key's latest period, split by `by`. Undated rows never count."""
     periods = (
-        rows.dropna(subset=[period])
+        rows.where(present(period))
         .groupBy(*keys, *by, period)
         .agg(F.count("*").alias("entries"), exact_mean(value).alias("average"))
     )

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import TERMS_PER_YEAR, in_semester, term_rank
-from cohortflow.functions.numeric import exact_mean, fixed_ratio
+from cohortflow.functions.logic import present
+from cohortflow.functions.numeric import fixed_ratio
 from cohortflow.functions.text import is_code
 from cohortflow.plans.academic.results import usable_marks
 from cohortflow.plans.academic.scales import CATEGORIES, GRADE
@@ -54,10 +55,17 @@ def term_averages(school: School, first_year: int = FIRST_RELIABLE_YEAR) -> Data
 
 def subject_grades(school: School, semester: tuple[int, int] | None = None) -> DataFrame:
     """The scored subject grades, of all time or of one `(year, semester)`: no effort marks, criteria or exams."""
-    marks = usable_marks(school)
     if semester is not None:
-        marks = marks.where(in_semester(*semester))
-    return marks.where((F.col("category") == GRADE) & F.col("score").isNotNull() & ~is_code("heading", "Exam Grade"))
+        # The optimiser carries this filter across the joins to the other tables' scans.
+        school = school.replacing(student_classes=school.student_classes.where(in_semester(*semester)))
+    graded = (F.col("category") == GRADE) & present("score_hundredths") & ~is_code("heading", "Exam Grade")
+    return usable_marks(school).where(graded)
+
+
+def mean_score(counted: Column | None = None) -> Column:
+    """Aggregate: the unrounded mean score of all marks, or of the `counted` ones, whatever their order."""
+    score = F.col("score_hundredths") if counted is None else F.when(counted, F.col("score_hundredths"))
+    return F.try_divide(F.sum(score), F.count(score) * 100)
 
 
 def semester_grades(school: School) -> DataFrame:
@@ -68,6 +76,6 @@ def semester_grades(school: School) -> DataFrame:
         .agg(
             F.count("*").alias("grade_count"),
             F.count_distinct("class_code").alias("class_count"),
-            exact_mean("score").alias("average_grade"),
+            mean_score().alias("average_grade"),
         )
     )

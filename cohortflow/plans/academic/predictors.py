@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import semester_before
-from cohortflow.functions.logic import first_match
-from cohortflow.functions.numeric import composite_score, exact_mean
+from cohortflow.functions.logic import first_match, present
+from cohortflow.functions.numeric import composite_score
 from cohortflow.functions.text import is_code, whole_number
 from cohortflow.operators.regression import SUM_COLUMNS, score_against_group, score_leaving_one_out, unrounded_model
 from cohortflow.operators.statistics import ZScore, group_zscores, latest_period_average
-from cohortflow.plans.academic.grades import subject_grades
+from cohortflow.plans.academic.grades import mean_score, subject_grades
 from cohortflow.sources.school import School
 from cohortflow.sources.workspace import materialize
 
@@ -67,7 +67,7 @@ def _tests_and_grades(school: School, as_of: date) -> DataFrame:
     grades = (
         subject_grades(school, semester_before(as_of))
         .groupBy("student_id", "year_level")
-        .agg(exact_mean("score").alias("average_grade"))
+        .agg(mean_score().alias("average_grade"))
     )
     return materialize(composite_scores(school).join(grades, "student_id").select(*_STUDENT_COLUMNS))
 
@@ -111,14 +111,14 @@ def learning_area_models(school: School, as_of: date) -> DataFrame:
     sittings = (
         school.student_years.select("student_id", "file_year", F.inline("national_tests"))
         .withColumn("domain", tested_domain)
-        .dropna(subset=["domain", "scaled_score"])
+        .where(present("domain", "scaled_score"))
     )
     tests = latest_period_average(sittings, ["student_id", "domain"], "file_year", "scaled_score")
     grades = (
         subject_grades(school, semester_before(as_of))
         .groupBy("student_id", graded_domain.alias("domain"), "year_level")
-        .agg(exact_mean("score").alias("average_grade"))
-        .dropna(subset=["domain", "year_level"])
+        .agg(mean_score().alias("average_grade"))
+        .where(present("domain", "year_level"))
     )
     points = tests.join(grades, ["student_id", "domain"])
     return unrounded_model(points, ["domain", "year_level"], "average", "average_grade")

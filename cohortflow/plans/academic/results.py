@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import all_of, first_match, holds, somebody
 from cohortflow.functions.text import code_like, has_text, is_any, is_code, like_any
-from cohortflow.operators.joins import optional_lookup, salted_join
+from cohortflow.operators.joins import join_children, optional_lookup, salted_join
 from cohortflow.plans.academic.scales import normalize_scale
 from cohortflow.plans.people import person_details
 from cohortflow.sources.schemas import CLASS_KEY, ENROLMENT_KEY, SEMESTER_KEY, STUDENT_YEAR_KEY
@@ -46,9 +46,7 @@ def _with_marks(enrolments: DataFrame, marks: DataFrame, keep_unmarked: bool) ->
     states_term = holds(group.substr(1, 2).isin("$T", "$t") & group.substr(4, 1).isin("W", "w"))
     digit = F.ascii(group.substr(3, 1)) - ord("0")
     marks = marks.withColumns({"states_term": states_term, "stated_term": F.when(digit.between(0, 9), digit)})
-    # Both sides are facts, so neither may be broadcast, however well it compresses. Hashing the smaller one
-    # spares the largest table a sort.
-    joined = enrolments.hint("shuffle_hash").join(marks, ENROLMENT_KEY, "left" if keep_unmarked else "inner")
+    joined = join_children(enrolments, marks, ENROLMENT_KEY, keep_childless=keep_unmarked)
     term = F.when(F.col("states_term"), F.col("stated_term")).otherwise(F.quarter("start_date"))
     return joined.withColumn("term", term)
 

@@ -13,6 +13,7 @@ from cohortflow.functions.text import code, is_any
 from cohortflow.operators.columns import evaluate_once
 
 GRADE = "Grade"
+ATTRIBUTE = "Attribute"
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ SCALES = (
     Scale(
         ("$Attribute",),
         _scores("Unsatisfactory Inconsistent Meets Excels Exceeds", 0, 33.3, 66.6, 100, 100),
-        category="Attribute",
+        category=ATTRIBUTE,
     ),
     Scale(("$IBD", "$MYPCalc", "$MYPGrade"), _scores("1 2 3 4 5 6 7", 0, 16.6, 33.3, 49.9, 66.5, 83.1, 100)),
     Scale(("$MYPCriteria",), {str(level): 12.5 * level for level in range(9)}, category="MypCriteria"),

@@ -67,19 +67,22 @@ def packed_averages(averages: DataFrame) -> DataFrame:
     return pack_series(averages, SERIES_KEY, "date_rank", "average_result", carry=["year_level"])
 
 
-def cohort_series(
-    school: School, settings: TrendSettings, averages: DataFrame | None = None, category: str | None = None
-) -> DataFrame:
-    """The current students' series that are long enough to model, packed, with the target held out."""
-    if averages is None:
-        averages = term_averages(school, settings.first_year)
-    if category is not None:
-        averages = averages.where(F.col("category") == category)
-    cohort = students_in(school, settings.as_of.year).where(
-        (F.col("year_level") >= settings.min_year_level) & ~has_left()
-    )
-    history = averages.join(cohort, "student_id", "left_semi").where(F.col("date_rank") <= settings.target_rank)
-    return holdout_latest(eligible_series(packed_averages(history), settings.min_points, settings.target_rank))
+def current_cohort(school: School, settings: TrendSettings) -> DataFrame:
+    """The `student_id`s of the as-of year who are old enough to be modelled and haven't left."""
+    students = students_in(school, settings.as_of.year)
+    return students.where((F.col("year_level") >= settings.min_year_level) & ~has_left()).select("student_id")
+
+
+def qualifying_series(averages: DataFrame, settings: TrendSettings) -> DataFrame:
+    """The series of term averages that are long enough to model, packed, with the target held out."""
+    history = packed_averages(averages.where(F.col("date_rank") <= settings.target_rank))
+    return holdout_latest(eligible_series(history, settings.min_points, settings.target_rank))
+
+
+def cohort_series(school: School, settings: TrendSettings) -> DataFrame:
+    """The current cohort's qualifying series. Everybody else is dropped before their marks are joined and averaged."""
+    members = school.community.join(current_cohort(school, settings).toDF("id"), "id", "left_semi")
+    return qualifying_series(term_averages(school.replacing(community=members), settings.first_year), settings)
 
 
 def _every_term(series: DataFrame, settings: TrendSettings) -> DataFrame:

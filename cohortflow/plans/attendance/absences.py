@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import active_as_of, add_months, in_semester, semester_of, wall_clock, week_start
-from cohortflow.functions.logic import first_match, holds
+from cohortflow.functions.logic import first_match, holds, present
 from cohortflow.functions.text import is_code
 from cohortflow.operators.graph import follow_chains
 from cohortflow.operators.joins import optional_lookup, salted_join
@@ -71,7 +71,7 @@ def session_presence(school: School, as_of: datetime) -> DataFrame:
         .groupBy("class_code", "away", "leaves_at", "arrives_at")
         .count()
     )
-    present = (
+    stays = (
         ~holds("away")
         | (F.col("leaves_at").isNotNull() & ~holds(F.col("leaves_at") <= F.col("time_to")))
         | (F.col("arrives_at").isNotNull() & ~holds(F.col("arrives_at") >= F.col("time_from")))
@@ -81,7 +81,7 @@ def session_presence(school: School, as_of: datetime) -> DataFrame:
         held_on(school.timetable, as_of.date())
         .join(alike, "class_code", "left")
         .groupBy("timetable_seq", "class_code", "period_number")
-        .agg(F.sum(students).alias("enrolled"), F.sum(F.when(present, students).otherwise(0)).alias("present"))
+        .agg(F.sum(students).alias("enrolled"), F.sum(F.when(stays, students).otherwise(0)).alias("present"))
     )
 
 
@@ -165,7 +165,7 @@ def approx_absent_students(school: School) -> DataFrame:
 
 def absence_version_chains(events: DataFrame) -> DataFrame:
     """Each event with the version now in force, or the news that its chain of corrections is broken or circular."""
-    links = events.select(F.col("event_seq").alias("id"), F.col("superseded_by_seq").alias("next")).dropna()
+    links = events.select("event_seq", "superseded_by_seq").toDF("id", "next").where(present("next"))
     live = live_events(events).select("event_seq", "event_seq", "event_type").toDF("id", "live_seq", "live_event_type")
     resolved = F.col("live_seq").isNotNull()
     corrected = optional_lookup(follow_chains(links), "end", live, spread_by=["id"]).withColumns(

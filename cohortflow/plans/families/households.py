@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import all_of, any_of, first_match, somebody
+from cohortflow.functions.logic import all_of, any_of, first_match, present, somebody
 from cohortflow.functions.text import is_code
 from cohortflow.operators.joins import optional_lookup
 from cohortflow.plans.people import is_family_contact, person_details, preferred_email
@@ -72,7 +72,7 @@ def household_children(school: School) -> DataFrame:
         .agg(F.count("*").cast("int").alias("links"))
         .join(futures, "student_id", "left")
         .withColumn("list", first_match(zip(lists, CHILD_LISTS)))
-        .dropna(subset=["list"])
+        .where(present("list"))
     )
     adults = _households(school).select(
         "primary_id", F.explode(F.array_compact(F.array("primary_id", "spouse_id"))).alias("linked_id")
@@ -105,5 +105,5 @@ def household_segments(school: School) -> DataFrame:
         _households(school)
         .join(household_children(school), "primary_id")
         .select(*_DIRECTORY_COLUMNS, *CHILD_LISTS, first_match(segments).alias("group_code"))
-        .dropna(subset=["group_code"])
+        .where(present("group_code"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import minute_of_day, plus_minutes, twelve_hour_label
-from cohortflow.functions.logic import all_of, somebody
+from cohortflow.functions.logic import present, somebody
 from cohortflow.functions.text import MAX_INT_DIGITS, whole_number
 from cohortflow.operators.joins import optional_lookup
 from cohortflow.plans.people import is_living, person_details, tutor_group, with_person
@@ -35,7 +35,7 @@ def parse_call_priorities(files: DataFrame) -> DataFrame:
         "phone_number": F.when(phone != "", phone),
         "priority": whole_number(F.trim(F.replace(priority, F.lit("\t"))), MAX_INT_DIGITS),
     }
-    return accept_lines(lines, fields, all_of(F.isnotnull(name) for name in fields))
+    return accept_lines(lines, fields, present(*fields))
 
 
 def _with_attendees(slots: DataFrame, community: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def interview_finish_times(school: School, cycle_code: str, session_date: date)
         {"details": F.concat(full_name("contact"), spouse, student), "minute": minute_of_day("time_start")}
     )
     cells = [F.max(F.when(F.col("minute") == minute, F.col("details"))).alias(_slot_name(minute)) for minute in GRID]
-    grid = bookings.dropna(subset=["details"]).groupBy("staff_id").agg(*cells, F.max("time_start").alias("last_start"))
+    grid = bookings.where(present("details")).groupBy("staff_id").agg(*cells, F.max("time_start").alias("last_start"))
     return (
         materialize(with_person(grid, school.community, "staff", _NAMES, ["staff_id"]))
         .orderBy("last_start", "staff_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import first_match
+from cohortflow.functions.logic import first_match, present
 from cohortflow.functions.text import is_code, whole_number
 from cohortflow.operators.changes import latest_per_key
 from cohortflow.sources import feeds
@@ -32,7 +32,7 @@ def parse_avatar_uploads(files: DataFrame) -> DataFrame:
         "avatar_file_id": whole_number(file),
         "avatar_file_uuid": F.when(uuid != "", uuid),
     }
-    valid = (F.size("cells") == 3) & F.isnotnull("user_id") & F.isnotnull("avatar_file_id")
+    valid = (F.size("cells") == 3) & present("user_id", "avatar_file_id")
     return feeds.accept_lines(lines, fields, valid)
 
 
@@ -44,7 +44,7 @@ def sync_avatars(school: School, files: DataFrame, output_dir: str) -> DataFrame
     lines = materialize(parse_avatar_uploads(files))
     feeds.quarantine_lines(lines, f"{output_dir}/quarantine")
     uploads = latest_per_key(lines.where("accepted"), ["user_id"], ["received_at", *feeds.LINE_KEY], _AVATAR)
-    known = school.community.select(F.col("id").alias("user_id"), *_AVATAR).dropna(subset=["avatar_file_id"])
+    known = school.community.select(F.col("id").alias("user_id"), *_AVATAR).where(present("avatar_file_id"))
     return StoredTable(school.spark, f"{output_dir}/avatars").upsert(uploads, ["user_id"], initial=known)
 
 
@@ -88,7 +88,7 @@ def import_health_cards(school: School, files: DataFrame, output_dir: str) -> Da
     number = F.substring("value", 1, HEALTH_CARD_LENGTH)
     accepted = applications.where(F.isnull("problem")).withColumn("medicare_no", number)
     numbers = latest_per_key(accepted, ["student_id"], ["received_at", "file_id"], ["medicare_no", "file_id"])
-    known = school.community.dropna(subset=["medicare_no"]).select(
+    known = school.community.where(present("medicare_no")).select(
         F.col("id").alias("student_id"), "medicare_no", F.lit(None).cast("bigint").alias("file_id")
     )
     return StoredTable(school.spark, f"{output_dir}/medical").upsert(numbers, ["student_id"], initial=known)

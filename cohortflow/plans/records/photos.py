@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.logic import present
 from cohortflow.operators.columns import stack
 from cohortflow.plans.people import students_in
 from cohortflow.sources.school import School
@@ -21,7 +22,7 @@ def extract_profile_images(school: School, requests: DataFrame, output_dir: str)
     The photos are rows of a Parquet table with their file names: a file for each would be millions of tiny files.
     """
     users = requests.select("user_id").distinct()
-    photos = school.community.dropna(subset=["thumbnail"]).select(
+    photos = school.community.where(present("thumbnail")).select(
         F.col("id").alias("user_id"),
         F.concat(F.col("id").cast("string"), F.lit(".png")).alias("file_name"),
         F.col("thumbnail").alias("content"),

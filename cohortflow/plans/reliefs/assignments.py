@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import decode_period, timetable_day
-from cohortflow.functions.logic import somebody
+from cohortflow.functions.logic import present, somebody
 from cohortflow.functions.text import code, unaccented
 from cohortflow.operators.changes import is_expired
 from cohortflow.operators.identity import directory, resolve_identity
+from cohortflow.operators.joins import salted_join
 from cohortflow.plans.lms.courses import lms_courses
 from cohortflow.plans.people import person_details, with_person
 from cohortflow.plans.reliefs import organiser
@@ -65,16 +66,19 @@ def _identified_replacements(school: School, documents: DataFrame, as_of: date,
     """The replacements that are recent enough to keep and name a known relief teacher, across all files."""
     staff = _staff_codes(school)
     absentees = staff.select(F.col("code").alias("absent_code"), F.col("staff_id").alias("absent_teacher_id"))
-    return (
+    coded = (
         organiser.replacements(documents)
         .where(~is_expired("relief_date", as_of, RETENTION_DAYS) & (F.col("relief_teacher_code") != ""))
         .withColumns({"code": code("relief_teacher_code"), "absent_code": code("absent_teacher_code")})
+    )
+    # Every entry that leaves the absent teacher blank has the same code.
+    return (
+        salted_join(coded, absentees, ["absent_code"], spread_by=["file_id"], how="left")
         .join(staff, "code", "left")
         .join(_emergency_codes(school, documents, school_domain), ["file_id", "code"], "left")
-        .join(absentees, "absent_code", "left")
         .withColumn("relief_teacher_id", resolve_identity("staff", "emergency")["person_id"])
         .withColumn("period_number", decode_period("period_code"))
-        .dropna(subset=["relief_teacher_id", "period_number"])
+        .where(present("relief_teacher_id", "period_number"))
         .select(*RELIEF_KEY)
         .distinct()
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.logic import present
 from cohortflow.functions.text import matches
 from cohortflow.sources.feeds import xml_documents, xml_elements, xml_records, xml_text
 
@@ -46,7 +47,7 @@ def replacements(documents: DataFrame) -> DataFrame:
     return (
         documents.select("file_id", F.explode(xml_elements(F.col("document"), _DAYS)).alias("day"))
         .select("file_id", relief_date.alias("relief_date"), xml_elements(F.col("day"), _REPLACEMENTS).alias("entries"))
-        .dropna(subset=["relief_date"])
+        .where(present("relief_date"))
         .select("file_id", "relief_date", F.explode("entries").alias("entry"))
         .withColumns({name: _field("entry", element) for name, element in _REPLACEMENT_FIELDS.items()})
         .withColumn("class_code", F.substring("class_code", 1, CLASS_CODE_LENGTH))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import parse_timestamp
-from cohortflow.functions.logic import all_of
+from cohortflow.functions.logic import present
 from cohortflow.functions.numeric import fixed
 from cohortflow.functions.text import matches, whole_number
 from cohortflow.operators.columns import evaluate_once
@@ -29,7 +29,7 @@ def parse_boardings(files: DataFrame) -> DataFrame:
         "boarded_at": parse_timestamp(text["boarded_at"]),
         "price": F.when(matches(text["price"], r"[0-9]{1,8}(\.[0-9]{1,2})?"), fixed(text["price"])),
     }
-    complete = all_of(F.isnotnull(name) for name in ("student_id", "trip", "boarded_at"))
+    complete = present("student_id", "trip", "boarded_at")
     return accept_lines(lines, fields, complete & (text["price"].isNull() | F.isnotnull("price")))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import first_match, holds
+from cohortflow.functions.logic import first_match, holds, present
 from cohortflow.functions.text import code, has_text, natural_name_list
 from cohortflow.plans.families.guardians import student_guardians
 from cohortflow.plans.people import tutor_group
@@ -24,7 +24,7 @@ def _guardians(school: School, include_overseas: bool) -> DataFrame:
 def mail_merge(school: School, students: DataFrame, include_overseas: bool = False) -> DataFrame:
     """One message per case and guardian email, so that parents who share an address and siblings share a letter."""
     names = school.community.select(F.col("id").alias("student_id"), "preferred")
-    recipients = _guardians(school, include_overseas).dropna(subset=["contact_email"])
+    recipients = _guardians(school, include_overseas).where(present("contact_email"))
     return (
         students.join(recipients, "student_id")
         .join(names, "student_id", "left")
@@ -33,7 +33,7 @@ def mail_merge(school: School, students: DataFrame, include_overseas: bool = Fal
             natural_name_list("guardian_name").alias("parent_names"),
             natural_name_list("preferred").alias("student_names"),
         )
-        .dropna(subset=["parent_names"])
+        .where(present("parent_names"))
     )
 
 

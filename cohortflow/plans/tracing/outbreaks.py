@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.logic import present
 from cohortflow.functions.text import has_text
 from cohortflow.operators.graph import connected_components, nearest_sources
 from cohortflow.operators.joins import salted_join
@@ -10,7 +11,7 @@ from cohortflow.plans.attendance.absences import SKETCH_PRECISION
 from cohortflow.plans.tracing.trace import Trace
 from cohortflow.sources.schemas import CLASS_KEY, ENROLMENT_KEY, SEMESTER_KEY, TIMETABLE_SLOT_KEY
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import materialize
+from cohortflow.sources.workspace import materialize, materialize_as_table
 
 # A positive test this many days after a contact may be due to it.
 INCUBATION_DAYS = (1, 10)
@@ -28,7 +29,7 @@ def secondary_cases(trace: Trace) -> DataFrame:
     """Per case and source, the share of dated contacts who tested positive soon afterwards."""
     tests = _student_tests(trace.school.positive_cases).drop("id").distinct()
     return (
-        trace.contacts.dropna(subset=["session_date"])
+        trace.contacts.where(present("session_date"))
         .join(tests, "student_id", "left")
         .groupBy("case_id", "source", "student_id")
         .agg(F.bool_or(_soon_after_contact()).alias("positive"))
@@ -69,14 +70,15 @@ def outbreak_clusters(trace: Trace) -> DataFrame:
     tests = _student_tests(trace.requests)
     first_reports = tests.groupBy("student_id", "test_date").agg(F.min("id").alias("src"))
     repeats = tests.join(first_reports, ["student_id", "test_date"]).select("src", F.col("id").alias("dst"))
-    members = tests.join(connected_components(tests, transmission_links(trace).union(repeats)), "id")
+    components = connected_components(tests, transmission_links(trace).union(repeats))
+    members = materialize_as_table(tests.join(components, "id"))
     clusters = members.groupBy("component").agg(
         F.count("*").alias("cases"),
         F.count_distinct("student_id").alias("students"),
         F.min("test_date").alias("first_test"),
         F.max("test_date").alias("last_test"),
     )
-    return members.join(clusters, "component").select(
+    return salted_join(members, clusters, ["component"], spread_by=["id"]).select(
         F.col("id").alias("case_id"), F.col("component").alias("cluster_id"), *clusters.columns[1:]
     )
 
@@ -85,7 +87,8 @@ def approx_contact_reach(school: School) -> DataFrame:
     """For every student and semester, their weekly room-periods and the estimated number of others they meet there.
 
     Listing who meets whom is quadratic in the size of a class. Instead each class's students go into one sketch,
-    and sketches are merged from classes to rooms, back to classes, and on to students.
+    and sketches are merged from classes to rooms, back to classes, and on to students. The lists of places are no
+    longer than a class's, and then a student's, weekly timetable.
     """
     place = [*TIMETABLE_SLOT_KEY, "room"]
     rooms = school.timetable.where(has_text("room")).select(*place, "class_code").distinct()

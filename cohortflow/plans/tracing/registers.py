@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.logic import present
 from cohortflow.operators.changes import count_actions
 from cohortflow.sources.store import StoredTable, by_month
 
@@ -35,7 +36,7 @@ def register_tests(cases: DataFrame, output_dir: str) -> RegisterUpdate:
     reports = cases.select(
         "case_id", "reported_at", F.coalesce("student_id", "staff_id").alias("person_id"), "test_date", "test_comment"
     )
-    complete = F.isnotnull("person_id") & F.isnotnull("test_date")
+    complete = present(*TEST_KEY)
     order = F.struct("reported_at", "case_id")
     tests = (
         reports.where(complete)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import active_as_of, semester_of, timetable_day, whole_minutes
-from cohortflow.functions.logic import holds, somebody
+from cohortflow.functions.logic import holds, present, somebody
 from cohortflow.functions.text import code_like, has_text, is_code
 from cohortflow.operators.changes import apply_overrides
 from cohortflow.operators.joins import colocation_expand, optional_lookup
@@ -60,7 +60,7 @@ def records_between(school: School, first: date, last: date) -> Records:
     movements = (
         live_events(school.absence_events)
         .where(F.col("event_date").between(first, last) & is_event(ALL_DAY, SIGN_IN, SIGN_OUT))
-        .groupBy("student_id", F.col("event_date").alias("session_date"))
+        .groupBy(F.col("student_id").alias("id"), F.col("event_date").alias("session_date"))
         .agg(
             F.bool_or(~is_event(ALL_DAY)).alias("signed"),
             F.min(F.when(is_event(SIGN_IN), minute)).alias("signed_in"),
@@ -79,7 +79,8 @@ def _on_site(attendances: DataFrame, records: Records, year_level: str) -> DataF
         | (F.col("signed_in") <= whole_minutes("time_to"))
         | (F.col("signed_out") >= whole_minutes("time_from"))
     )
-    return attendances.join(records.movements, ["student_id", "session_date"], "left").where(admitted)
+    days = optional_lookup(attendances, "student_id", records.movements, SESSION_KEY, same=["session_date"])
+    return days.where(admitted)
 
 
 def case_sessions(records: Records, validated: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def collected_sessions(records: Records, validated: DataFrame, own: DataFrame) -
     manual = validated.where(F.isnull("problem")).select("case_id", F.inline("extra_sessions"))
     corrected = apply_overrides(
         from_origin(own, "own").union(from_origin(shared, "shared_room")),
-        additions=from_origin(manual.dropna(subset=SESSION_KEY), "manual"),
+        additions=from_origin(manual.where(present(*SESSION_KEY)), "manual"),
         removals=validated.select("case_id", F.inline("removed_periods")),
     )
     return corrected.groupBy(*SESSION_KEY, "removed").agg(
@@ -159,5 +160,5 @@ def classroom_contacts(
         .where(active_as_of("stop_day", "session_date") & ~F.col("student_id").eqNullSafe(F.col("infected_id")))
         .where(~holds(F.col("private_study") & (F.col("year_level") == PRIVATE_STUDY_LEVEL)))
     )
-    present = _on_site(enrolled, records, "case_level" if junior_rule_by_case else "year_level")
-    return present.select(*SESSION_KEY, "student_id", "year_level")
+    on_site = _on_site(enrolled, records, "case_level" if junior_rule_by_case else "year_level")
+    return on_site.select(*SESSION_KEY, "student_id", "year_level")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import day_name, wall_clock
-from cohortflow.functions.logic import first_match
+from cohortflow.functions.logic import first_match, present
 from cohortflow.operators.columns import stack
 from cohortflow.operators.joins import colocation_expand, coverage_gaps
 from cohortflow.plans.tracing import buses, sessions
@@ -185,7 +185,7 @@ class Trace:
         """Every session and student that tracing added to or removed from a case's own classes, by `action`."""
 
         def labelled(rows: DataFrame, actions: list[tuple[Column, str]], *columns: str) -> DataFrame:
-            return rows.select(first_match(actions).alias("action"), *columns).dropna(subset=["action"])
+            return rows.select(first_match(actions).alias("action"), *columns).where(present("action"))
 
         origin, source = F.col("origin"), F.col("source")
         session_changes = labelled(

@@ -9,12 +9,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.logic import present
 from cohortflow.operators.columns import evaluate_once
 from cohortflow.operators.learning import LinearScorer, train
 from cohortflow.operators.regression import fit_series
 from cohortflow.operators.series import holdout_each
 from cohortflow.plans.academic.grades import OVERALL, term_averages
-from cohortflow.plans.academic.trends import TrendSettings, cohort_series, flag_targets, packed_averages
+from cohortflow.plans.academic.trends import (
+    TrendSettings,
+    current_cohort,
+    flag_targets,
+    packed_averages,
+    qualifying_series,
+)
 from cohortflow.sources.school import School
 from cohortflow.sources.workspace import materialize
 
@@ -65,15 +72,16 @@ def _with_features(series: DataFrame) -> DataFrame:
 def grade_forecast(school: School, settings: TrendSettings, model_dir: str) -> DataFrame:
     """Train on the terms before the target, save the model, and forecast the target from the saved copy."""
     overall = materialize(term_averages(school, settings.first_year).where(F.col("category") == OVERALL))
-    past = packed_averages(overall.where(F.col("date_rank") < settings.target_rank).dropna(subset=["average_result"]))
+    past = packed_averages(overall.where(F.col("date_rank") < settings.target_rank).where(present("average_result")))
     examples = _with_features(holdout_each(past, MIN_EARLIER_TERMS + 1))
     departure = F.col("target.y").cast("double") - F.col("own_mean")
     examples = materialize(examples.select(*FEATURES, departure.alias("departure")))
     train(examples, FEATURES, "departure").save(school.spark, model_dir)
 
     model = LinearScorer.load(school.spark, model_dir)
+    current = overall.join(current_cohort(school, settings), "student_id", "left_semi")
     # A line needs two points.
-    series = cohort_series(school, settings, overall).where(F.size("train") >= 2)
+    series = qualifying_series(current, settings).where(F.size("train") >= 2)
     forecast = F.least(F.greatest(F.col("own_mean") + model.prediction(), F.lit(0.0)), F.lit(100.0))
     return _with_features(flag_targets(fit_series(series), settings.critical)).select(
         "student_id",

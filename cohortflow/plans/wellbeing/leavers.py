@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import first_match, holds
-from cohortflow.functions.numeric import exact_mean
+from cohortflow.functions.logic import first_match, holds, present
 from cohortflow.functions.text import is_code
 from cohortflow.operators.learning import LinearScorer, area_under_roc, train
+from cohortflow.plans.academic.grades import mean_score
 from cohortflow.plans.academic.results import usable_marks
+from cohortflow.plans.academic.scales import ATTRIBUTE
 from cohortflow.plans.attendance.absences import ALL_DAY, is_event, live_events
 from cohortflow.plans.people import has_left
 from cohortflow.sources.schemas import STUDENT_YEAR_KEY
@@ -30,10 +31,7 @@ def student_year_features(school: School) -> DataFrame:
     marks = (
         usable_marks(school)
         .groupBy(*STUDENT_YEAR_KEY)
-        .agg(
-            exact_mean("score").alias("mean_score"),
-            exact_mean(F.when(F.col("category") == "Attribute", F.col("score"))).alias("mean_effort"),
-        )
+        .agg(mean_score().alias("mean_score"), mean_score(F.col("category") == ATTRIBUTE).alias("mean_effort"))
     )
     absences = (
         live_events(school.absence_events)
@@ -60,7 +58,7 @@ def student_year_features(school: School) -> DataFrame:
 
 
 def _with_outcomes(school: School, features: DataFrame) -> DataFrame:
-    outcomes = school.student_years.dropna(subset=["status"]).select(
+    outcomes = school.student_years.where(present("status")).select(
         "student_id", (F.col("file_year") - 1).alias("file_year"), has_left().alias("left_next_year")
     )
     return materialize(features.join(outcomes, STUDENT_YEAR_KEY))

@@ -22,7 +22,7 @@ def wellbeing_watchlist(school: School, as_of: date, many_absent_days: int = MAN
     settings = TrendSettings(as_of)
     series, predictions = concurrently(
         school.spark,
-        lambda: flag_slopes(cohort_series(school, settings, category=OVERALL), settings),
+        lambda: flag_slopes(cohort_series(school, settings).where(F.col("category") == OVERALL), settings),
         lambda: academic_predictor_flags(school, as_of),
     )
     trends = flag_targets(series, settings.critical).select("student_id", "margin_flag", "trend_flag")

@@ -18,7 +18,8 @@ class School:
     """Hands every job its inputs, for instance `school.timetable`.
 
     A table is read from `<folder>/<name>.parquet` with its declared schema, unless a DataFrame is given under its
-    name. That is how catalog tables, JDBC reads or corrected versions of a table get in.
+    name. That is how catalog tables, JDBC reads or corrected versions of a table get in. A table's files are listed
+    once, so all jobs that share a School see the same data.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
@@ -28,6 +29,7 @@ class School:
         self.spark = spark
         self.folder = folder
         self._tables = tables
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
@@ -37,11 +39,15 @@ class School:
     def table(self, name: str) -> DataFrame:
         if name in self._tables:
             return self._tables[name]
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        return self._opened[name]
 
     def replacing(self, **tables: DataFrame) -> "School":
         """The same extract with some tables swapped for others."""
-        return School(self.spark, self.folder, **{**self._tables, **tables})
+        other = School(self.spark, self.folder, **{**self._tables, **tables})
+        other._opened = self._opened
+        return other
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in it."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.functions.dates import plus_minutes, wall_clock
-from cohortflow.functions.logic import first_match, holds
+from cohortflow.functions.logic import first_match, holds, present
 from cohortflow.operators.joins import salted_join
 from cohortflow.operators.sequences import number_runs
 from cohortflow.plans.attendance import diary
@@ -54,7 +54,7 @@ def track_whereabouts(events: DataFrame, output_dir: str, interval: str | None =
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         whereabouts_table(batch.sparkSession, output_dir).merge(batch, keep_latest, batch_id)
 
-    return start_stream(changes.dropna(subset=["whereabouts"]), apply_batch, output_dir, interval)
+    return start_stream(changes.where(present("whereabouts")), apply_batch, output_dir, interval)
 
 
 def lessons_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -64,7 +64,7 @@ def lessons_table(spark: SparkSession, output_dir: str) -> StoredTable:
 def track_marked_lessons(entries: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep each class's marked periods merged into lessons. A late roll that fills a gap joins its two neighbours."""
     class_day = ["entry_date", "class_code"]
-    rolls = entries.where(is_kind(diary.ROLL)).dropna(subset=["class_code", "period_number"])
+    rolls = entries.where(is_kind(diary.ROLL)).where(present("class_code", "period_number"))
     single_periods = rolls.select(
         *class_day,
         *(F.col("period_number").alias(name) for name in ("period_start", "period_end")),
@@ -104,7 +104,7 @@ def _first_rolls(marks: DataFrame, *key: str) -> DataFrame:
 
 def overdue_rolls(school: School, marks: DataFrame, now: datetime, delay_minutes: int) -> DataFrame:
     """The staffed periods that had no roll by their deadline, on the days on which their campus marked any."""
-    open_days = marks.dropna(subset=["first_roll_at"]).select("campus", "lesson_date").distinct()
+    open_days = marks.where(present("first_roll_at")).select("campus", "lesson_date").distinct()
     lessons = (
         dated_lessons(school.timetable, open_days)
         .withColumn("deadline", plus_minutes("ends_at", delay_minutes))

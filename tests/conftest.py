@@ -22,6 +22,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from cohortflow.catalog import QUERIES
 from cohortflow.definitions import definition, is_defined
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, open_tables
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 
@@ -63,6 +63,43 @@ def test_query_matches_its_sql(name, spark, data_dir, duck, intermediate_plans):
         assert not UNSCALABLE.search(plan), plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "assessment_results",
+        "attendance_rates",
+        "free_teachers",
+        "lms_enrollments",
+        "relief_workload",
+        "result_screening",
+        "roll_compliance",
+        "source_integrity_audit",
+        "stream_missing_rolls",
+        "uncovered_lessons",
+    ],
+)
+def test_the_plans_for_large_tables_give_the_same_rows(name, spark, data_root, settings, intermediate_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = f"{data_root}/sf0.001"
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, open_tables(folder), definition(name))
+    assert not any(map(UNSCALABLE.search, [*intermediate_plans, physical_plan(result)]))
+
+
+def test_filters_and_projections_reach_the_scans(spark, data_dir, settings, intermediate_plans):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    QUERIES["classroom_contacts"](spark, data_dir)
+    plans = [*intermediate_plans, physical_plan(QUERIES["learning_area_models"](spark, data_dir))]
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert not any(re.search("summary|report_comment|event_comment|thumbnail", scan) for scan in scans)
+    for table, pushed in [
+        ("student_results", "EqualTo(file_semester,1)"),
+        ("student_classes", "(file_year,2022)"),
+        ("absence_events", "GreaterThanOrEqual(event_date,2022-"),
+    ]:
+        assert {pushed in scan for scan in scans if f"{table}.parquet" in scan} == {True}
+
+
 @pytest.mark.parametrize("name", ["relief_replacements_load", "emergency_teachers_load"])
 def test_xml_query_matches_the_standard_parser(name, spark, data_dir, duck):
     assert assert_matches_sql(QUERIES[name](spark, data_dir), duck, f"FROM {name}") > 0

@@ -9,22 +9,17 @@ from cohortflow.operators import changes, graph, joins, sequences
 from tests.comparison import assert_same_rows, rows_of
 
 
-@pytest.fixture
-def no_automatic_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def largest_partition_share(rows) -> float:
-    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture
+def no_automatic_broadcasts(settings):
+    """Plans as for large tables, and without adaptive execution to hide what the operators do themselves."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(how, frame, no_automatic_broadcasts):
     keys = ["hot"] * 300 + ["hot but unknown"] * 100 + [None] * 50 + ["cold", "unknown"]
@@ -41,6 +36,21 @@ def test_salted_join_spreads_a_hot_key(spark, frame, no_automatic_broadcasts):
     assert largest_partition_share(joins.salted_join(facts, lookup, ["key"], ["id"], rows_per_slice=50)) < 0.25
 
 
+def test_a_parents_many_children_are_split_over_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    children = spark.range(0, 40_000, numPartitions=8).select(F.least("id", F.lit(50)).alias("key"), "id")
+    parents = spark.range(60).toDF("key")
+    joined = joins.join_children(parents, children, ["key"], keep_childless=True)
+    assert_same_rows(joined, parents.join(children, "key", "left"))
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_null_pointers_are_scattered_and_match_nothing(spark, frame, no_automatic_broadcasts):
     rows = spark.range(4000).select(F.col("id").alias("row"), F.when(F.col("id") < 2, F.col("id")).alias("pointer"))
     collision = rows.where("row = 7").select(F.xxhash64("row")).first()[0]
@@ -134,12 +144,12 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(frame):
             members.update(dict.fromkeys(members[b], members[a]))
     nodes = frame("id bigint", [(node,) for node in members])
     found = graph.connected_components(nodes, frame("src bigint, dst bigint", edges))
-    assert_same_rows(found, [(node, min(group)) for node, group in members.items()])
+    assert_same_rows(found, [(node, min(group), len(group)) for node, group in members.items()])
 
 
 def test_components_without_edges(frame):
     found = graph.connected_components(frame("id bigint", [(4,)]), frame("src bigint, dst bigint", []))
-    assert rows_of(found) == [(4, 4)]
+    assert rows_of(found) == [(4, 4, 1)]
 
 
 def test_chains_of_any_length_and_loops(frame):
