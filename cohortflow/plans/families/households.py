@@ -64,7 +64,7 @@ def household_directory(school: School) -> DataFrame:
 
 def household_children(school: School) -> DataFrame:
     """Each household's current, enrolled and registered children, one entry for each link to either adult."""
-    futures = school.community.select(F.col("id").alias("student_id"), "future_status").dropna()
+    futures = school.community.where(present("future_status")).select(F.col("id").alias("student_id"), "future_status")
     lists = [F.isnull("future_status"), is_code("future_status", "ENR"), is_code("future_status", "REG")]
     links = (
         school.student_contacts.where(is_family_contact())

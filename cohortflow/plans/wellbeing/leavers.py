@@ -5,8 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import first_match, holds, present
-from cohortflow.functions.text import is_code
+from cohortflow.functions.logic import first_match, present
 from cohortflow.operators.learning import LinearScorer, area_under_roc, train
 from cohortflow.plans.academic.grades import mean_score
 from cohortflow.plans.academic.results import usable_marks
@@ -17,7 +16,7 @@ from cohortflow.sources.schemas import STUDENT_YEAR_KEY
 from cohortflow.sources.school import School
 from cohortflow.sources.workspace import concurrently, materialize
 
-FEATURES = ["marks", "effort_gap", "test_rank", "has_absences", "absences", "is_new"]
+FEATURES = ["marks", "effort_gap", "test_rank", "has_absences", "absences"]
 FOLDS = 4
 
 
@@ -39,7 +38,8 @@ def student_year_features(school: School) -> DataFrame:
         .groupBy("student_id", F.year("event_date").alias("file_year"))
         .agg(F.count_distinct("event_date").alias("absent_days"))
     )
-    percentiles = F.array_compact("progress_tests.percentile")
+    completed = F.filter("progress_tests", lambda test: F.year(test["date_complete"]) <= F.col("file_year"))
+    percentiles = F.array_compact(completed["percentile"])
     mean_percentile = F.try_divide(F.aggregate(percentiles, F.lit(0.0), lambda a, b: a + b), F.size(percentiles))
     return (
         school.student_years.where(~has_left())
@@ -52,7 +52,6 @@ def student_year_features(school: School) -> DataFrame:
             _scaled(mean_percentile, 50, 25).alias("test_rank"),
             F.isnotnull("absent_days").cast("double").alias("has_absences"),
             _scaled(F.sqrt("absent_days"), 2.5, 1).alias("absences"),
-            holds(is_code("status", "NEW")).cast("double").alias("is_new"),
         )
     )
 

@@ -7,6 +7,7 @@ deleted. A table has one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -37,6 +38,11 @@ def by_month(date_column: str) -> dict[str, Column]:
     return {"month": F.trunc(date_column, "month")}
 
 
+def by_week(date_column: str) -> dict[str, Column]:
+    """Like `by_month`, for tables whose recent partitions are read again and again."""
+    return {"week": F.trunc(date_column, "week")}
+
+
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
@@ -85,12 +91,16 @@ class StoredTable:
     def append(self, rows: DataFrame) -> DataFrame:
         return self.replace(rows, partitions=())
 
-    def insert_unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append the rows whose key isn't stored yet and return them. Repeating the call adds nothing."""
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row for each key that isn't stored yet. Rows with equal keys must belong in the same partition."""
         if not self.exists():
-            return self.append(rows.dropDuplicates(list(keys)))
+            return rows.dropDuplicates(list(keys))
         rows = self._before_reading_twice(rows)
-        return self.append(changes.unseen_rows(rows, self.read(self.partitions_of(rows)), keys))
+        return changes.unseen_rows(rows, self.read(self.partitions_of(rows)), keys)
+
+    def insert_unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Append the `unseen` rows and return them. Repeating the call adds nothing."""
+        return self.append(self.unseen(rows, keys))
 
     def upsert(
         self,
@@ -121,23 +131,6 @@ class StoredTable:
             self.replace(self.read(touched).where(~holds(condition)), touched)
         return deleted
 
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
-        """Replace the partitions that a batch touches by `combine(their stored rows, batch)`.
-
-        A stream passes its `batch_id`. It is committed with the rows, so a batch that comes again is skipped.
-        """
-        last = self._last_commit()
-        if batch_id is not None and last.batch_id is not None and batch_id <= last.batch_id:
-            return
-        if last.schema is None:
-            self.replace(combine(batch.limit(0), batch), batch_id=batch_id)
-            return
-        batch = self._before_reading_twice(batch)
-        touched = self.partitions_of(batch)
-        self.replace(combine(self.read(touched), batch), touched, batch_id)
-
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows, each as the text of its values."""
         return {_partition_of(name) for name in self._last_commit().folders}
@@ -203,6 +196,42 @@ class StoredTable:
         return rows.select(*schema.names)
 
 
+class AggregateTable(StoredTable):
+    """A table of aggregates that `fold` can merge again, such as sums or latest values, fed by a stream.
+
+    A batch is folded and appended, which costs the same however large the table is. Reading folds the layers that
+    this leaves, and a partition is rewritten as one once it has more than `max_layers`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Mapping[str, Column],
+        fold: Callable[[DataFrame], DataFrame],
+        max_layers: int = 16,
+    ):
+        super().__init__(spark, path, partition_by)
+        self._fold = fold
+        self._max_layers = max_layers
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        layers = super().read(partitions)
+        return self._fold(layers) if self._deeper_than(1) else layers
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Count a batch in. Its id is committed with its rows, so a batch that is delivered again is skipped."""
+        applied = self._last_commit().batch_id
+        if applied is None or batch_id > applied:
+            self.replace(self._fold(batch), partitions=(), batch_id=batch_id)
+        if crowded := self._deeper_than(self._max_layers):
+            self.replace(self.read(crowded), crowded)
+
+    def _deeper_than(self, layers: int) -> set[Partition]:
+        depths = Counter(map(_partition_of, self._last_commit().folders))
+        return {partition for partition, depth in depths.items() if depth > layers}
+
+
 class CsvExport(StoredTable):
     """CSV files with a header, in the order of their rows. Quotes, commas, line breaks and nulls survive."""
 

@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
 Diary entries, marks and files arrive weeks late and still count in full, so no watermark could ever release state.
-These jobs therefore keep their state in the stored tables themselves. A micro-batch is reduced first and then merged
-into only the partitions that it touches, so neither executor memory nor the work per batch grows with history.
+These jobs therefore keep their state in the stored tables themselves. A micro-batch is reduced and appended, and
+looks back only at the partitions that it touches, so neither executor memory nor its work grows with history.
 
-A batch that is delivered again after a stop changes nothing: its merge is either idempotent or committed together
-with the batch id.
+A batch that is delivered again after a stop changes nothing: its rows are either recognised by their keys or
+committed together with the batch id.
 """

@@ -18,82 +18,82 @@ from cohortflow.plans.attendance.rolls import DEFAULT_DELAY_MINUTES
 from cohortflow.plans.attendance.timetable import dated_lessons
 from cohortflow.sources.schemas import CLASS_KEY
 from cohortflow.sources.school import School
-from cohortflow.sources.store import StoredTable, by_month
-from cohortflow.sources.workspace import materialize
+from cohortflow.sources.store import AggregateTable, StoredTable, by_month, by_week
 from cohortflow.streaming.runner import start_stream
 
 
-def whereabouts_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/whereabouts", by_month("event_date"))
+def _latest_states(states: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("since_time", "last_event_seq", "whereabouts"))
+    days = states.groupBy("student_id", "event_date").agg(latest.alias("latest"), F.sum("events").alias("events"))
+    return days.select("*", "latest.*").select(*states.columns)
+
+
+def whereabouts_table(spark: SparkSession, output_dir: str) -> AggregateTable:
+    return AggregateTable(spark, f"{output_dir}/whereabouts", by_month("event_date"), _latest_states)
 
 
 def track_whereabouts(events: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep each student's state for the day, 'absent', 'in' or 'out', as set by their latest live event."""
-    state = first_match(
-        [
-            (is_event(ALL_DAY), "absent"),
-            (is_event(SIGN_IN) | is_excursion("In"), "in"),
-            (is_event(SIGN_OUT) | is_excursion("Out"), "out"),
-        ]
-    )
+    states = [
+        (is_event(ALL_DAY), "absent"),
+        (is_event(SIGN_IN) | is_excursion("In"), "in"),
+        (is_event(SIGN_OUT) | is_excursion("Out"), "out"),
+    ]
     changes = live_events(events).select(
-        "student_id", "event_date", state.alias("whereabouts"), F.col("event_seq").alias("last_event_seq"),
-        F.col("event_time").alias("since_time"), F.lit(1).cast("bigint").alias("events"),
+        "student_id",
+        "event_date",
+        first_match(states).alias("whereabouts"),
+        F.col("event_seq").alias("last_event_seq"),
+        F.col("event_time").alias("since_time"),
+        F.lit(1).alias("events"),
     )
 
-    def keep_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("since_time", "last_event_seq", "whereabouts"))
-        return (
-            stored.unionByName(batch)
-            .groupBy("student_id", "event_date")
-            .agg(latest.alias("latest"), F.sum("events").alias("events"))
-            .select("*", "latest.*")
-            .select(*batch.columns)
-        )
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        whereabouts_table(batch.sparkSession, output_dir).merge(batch, keep_latest, batch_id)
+        whereabouts_table(batch.sparkSession, output_dir).add(batch, batch_id)
 
     return start_stream(changes.where(present("whereabouts")), apply_batch, output_dir, interval)
 
 
-def lessons_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/lessons", by_month("entry_date"))
-
-
-def track_marked_lessons(entries: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep each class's marked periods merged into lessons. A late roll that fills a gap joins its two neighbours."""
+def _join_adjacent(spans: DataFrame) -> DataFrame:
     class_day = ["entry_date", "class_code"]
-    rolls = entries.where(is_kind(diary.ROLL)).where(present("class_code", "period_number"))
-    single_periods = rolls.select(
-        *class_day,
-        *(F.col("period_number").alias(name) for name in ("period_start", "period_end")),
-        F.lit(1).cast("bigint").alias("entries"),
-        *(F.col("recorded_at").alias(name) for name in ("first_recorded", "last_recorded")),
-    )
     tallies = [
         F.sum("entries").alias("entries"),
         F.min("first_recorded").alias("first_recorded"),
         F.max("last_recorded").alias("last_recorded"),
     ]
+    distinct_spans = spans.groupBy(*class_day, "period_start", "period_end").agg(*tallies)
+    return (
+        number_runs(distinct_spans, class_day, "period_start", "period_end")
+        .groupBy(*class_day, "run")
+        .agg(F.min("period_start").alias("period_start"), F.max("period_end").alias("period_end"), *tallies)
+        .drop("run")
+    )
+
+
+def lessons_table(spark: SparkSession, output_dir: str) -> AggregateTable:
+    return AggregateTable(spark, f"{output_dir}/lessons", by_month("entry_date"), _join_adjacent)
 
-    def join_adjacent(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        spans = stored.unionByName(batch.groupBy(*class_day, "period_start", "period_end").agg(*tallies))
-        return (
-            number_runs(spans, class_day, "period_start", "period_end")
-            .groupBy(*class_day, "run")
-            .agg(F.min("period_start").alias("period_start"), F.max("period_end").alias("period_end"), *tallies)
-            .drop("run")
-        )
+
+def track_marked_lessons(entries: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Keep each class's marked periods merged into lessons. A late roll that fills a gap joins its two neighbours."""
+    single_periods = entries.where(is_kind(diary.ROLL) & present("class_code", "period_number")).select(
+        "entry_date",
+        "class_code",
+        F.col("period_number").alias("period_start"),
+        F.col("period_number").alias("period_end"),
+        F.lit(1).alias("entries"),
+        F.col("recorded_at").alias("first_recorded"),
+        F.col("recorded_at").alias("last_recorded"),
+    )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        lessons_table(batch.sparkSession, output_dir).merge(batch, join_adjacent, batch_id)
+        lessons_table(batch.sparkSession, output_dir).add(batch, batch_id)
 
     return start_stream(single_periods, apply_batch, output_dir, interval)
 
 
 def alerts_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/alerts", by_month("lesson_date"))
+    return StoredTable(spark, f"{output_dir}/alerts", by_week("lesson_date"))
 
 
 def _first_rolls(marks: DataFrame, *key: str) -> DataFrame:
@@ -102,6 +102,13 @@ def _first_rolls(marks: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def _marks_table(spark: SparkSession, output_dir: str) -> AggregateTable:
+    def fold(marks: DataFrame) -> DataFrame:
+        return _first_rolls(marks, "campus", *DATED_PERIOD_KEY)
+
+    return AggregateTable(spark, f"{output_dir}/marked_periods", by_week("lesson_date"), fold)
+
+
 def overdue_rolls(school: School, marks: DataFrame, now: datetime, delay_minutes: int) -> DataFrame:
     """The staffed periods that had no roll by their deadline, on the days on which their campus marked any."""
     open_days = marks.where(present("first_roll_at")).select("campus", "lesson_date").distinct()
@@ -132,21 +139,22 @@ def track_missing_rolls(
 ) -> StreamingQuery:
     """Keep alerts for the periods from `first_date` on that weren't marked in time, as judged by `clock`.
 
-    Every batch draws up the alerts afresh for the months that it mentions and for the latest one, so a late roll
-    revises its alert, a cancellation withdraws it, and a deadline that has passed since the last batch raises one.
+    Every batch draws up the alerts afresh for the weeks that it mentions and for the last two on record. So a late
+    roll revises its alert, a cancellation withdraws it, and a deadline that passed since the last batch raises one.
     """
     marks = period_entries(entries, diary.ROLL, diary.CANCELLATION).where(F.col("lesson_date") >= first_date)
     marks = marks.select(
-        "campus", *DATED_PERIOD_KEY, F.when(is_kind(diary.ROLL), F.col("recorded_at")).alias("first_roll_at"),
+        "campus",
+        *DATED_PERIOD_KEY,
+        F.when(is_kind(diary.ROLL), F.col("recorded_at")).alias("first_roll_at"),
         is_kind(diary.CANCELLATION).alias("cancelled"),
     )
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        spark, now = batch.sparkSession, clock()
-        batch = materialize(_first_rolls(batch, "campus", *DATED_PERIOD_KEY))
-        history = StoredTable(spark, f"{output_dir}/marked_periods", by_month("lesson_date"))
-        months = history.partitions_of(batch) | set(sorted(history.partitions())[-1:])
-        history.merge(batch, lambda stored, new: _first_rolls(stored.unionByName(new), "campus", *DATED_PERIOD_KEY))
-        alerts_table(spark, output_dir).replace(overdue_rolls(school, history.read(months), now, delay_minutes), months)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        history = _marks_table(batch.sparkSession, output_dir)
+        history.add(batch, batch_id)
+        weeks = history.partitions_of(batch) | set(sorted(history.partitions())[-2:])
+        alerts = overdue_rolls(school, history.read(weeks), clock(), delay_minutes)
+        alerts_table(batch.sparkSession, output_dir).replace(alerts, weeks)
 
     return start_stream(marks, apply_batch, output_dir, interval)

@@ -12,40 +12,49 @@ from cohortflow.plans.reliefs import assignments, load, organiser
 from cohortflow.plans.tracing import buses
 from cohortflow.sources.feeds import quarantine_lines
 from cohortflow.sources.school import School
-from cohortflow.sources.store import StoredTable, by_month
-from cohortflow.sources.workspace import concurrently, materialize
+from cohortflow.sources.store import AggregateTable, StoredTable, by_month, by_week
+from cohortflow.sources.workspace import materialize
 from cohortflow.streaming.runner import start_stream
 
 _BOARDING_KEY = ["campus", "trip", "student_id", "boarded_at", "price"]
 
 
-def trips_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/trips", by_month("trip_date"))
+def _add_up(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("campus", "trip", "trip_date").agg(
+        F.sum("boardings").alias("boardings"),
+        F.min("first_boarding").alias("first_boarding"),
+        F.max("last_boarding").alias("last_boarding"),
+        fixed(F.sum("fares")).alias("fares"),
+    )
 
 
-def trip_totals(boardings: DataFrame) -> DataFrame:
-    return boardings.groupBy("campus", "trip", F.col("boarded_at").cast("date").alias("trip_date")).agg(
-        F.count("*").alias("boardings"),
-        F.min("boarded_at").alias("first_boarding"),
-        F.max("boarded_at").alias("last_boarding"),
-        fixed(F.coalesce(F.sum("price"), F.lit(0))).alias("fares"),
+def _as_trips(boardings: DataFrame) -> DataFrame:
+    return boardings.select(
+        "campus",
+        "trip",
+        F.col("boarded_at").cast("date").alias("trip_date"),
+        F.lit(1).alias("boardings"),
+        F.col("boarded_at").alias("first_boarding"),
+        F.col("boarded_at").alias("last_boarding"),
+        F.coalesce("price", F.lit(0)).alias("fares"),
     )
 
 
+def trips_table(spark: SparkSession, output_dir: str) -> AggregateTable:
+    return AggregateTable(spark, f"{output_dir}/trips", by_month("trip_date"), _add_up)
+
+
 def track_bus_trips(files: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep totals per bus trip. They are summed from a log of distinct boardings, as downloads overlap."""
+    """Keep totals per bus trip. Downloads overlap, so only boardings that aren't in the `boardings` log count."""
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark, lines = batch.sparkSession, materialize(batch)
-        boardings = lines.where("accepted").select(*_BOARDING_KEY)
-        log = StoredTable(spark, f"{output_dir}/boardings", by_month("boarded_at"))
-        months, *_ = concurrently(
-            spark,
-            lambda: log.partitions_of(boardings),
-            lambda: log.insert_unseen(boardings, _BOARDING_KEY),
-            lambda: quarantine_lines(lines, f"{output_dir}/quarantine"),
-        )
-        trips_table(spark, output_dir).replace(trip_totals(log.read(months)), months)
+        quarantine_lines(lines, f"{output_dir}/quarantine")
+        log = StoredTable(spark, f"{output_dir}/boardings", by_week("boarded_at"))
+        new = materialize(log.unseen(lines.where("accepted").select(*_BOARDING_KEY), _BOARDING_KEY))
+        # Totals first: after a stop between the two, the boardings are still new and the totals skip the batch.
+        trips_table(spark, output_dir).add(_as_trips(new), batch_id)
+        log.append(new)
 
     return start_stream(buses.parse_boardings(files), apply_batch, output_dir, interval)
 

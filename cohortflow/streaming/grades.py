@@ -6,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.plans.academic.grades import TERM_KEY, term_totals, with_average
 from cohortflow.sources.school import School
-from cohortflow.sources.store import StoredTable, by_columns
+from cohortflow.sources.store import AggregateTable, by_columns
 from cohortflow.streaming.runner import start_stream
 
-_TOTALS = ["result_count", "score_count", "score_hundredths"]
 
+def _add_up(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("result_count", "score_count", "score_hundredths"))
+    return with_average(totals.groupBy(*TERM_KEY).agg(*sums))
 
-def averages_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/term_averages", by_columns("file_year"))
+
+def averages_table(spark: SparkSession, output_dir: str) -> AggregateTable:
+    return AggregateTable(spark, f"{output_dir}/term_averages", by_columns("file_year"), _add_up)
 
 
 def track_term_averages(
@@ -21,12 +24,11 @@ def track_term_averages(
 ) -> StreamingQuery:
     """Keep term averages current. Exact sums are stored with them, so each average is only ever rounded once."""
 
-    def add_up(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        both = stored.select(*TERM_KEY, *_TOTALS).union(batch.select(*TERM_KEY, *_TOTALS))
-        return with_average(both.groupBy(*TERM_KEY).agg(*(F.sum(name).alias(name) for name in _TOTALS)))
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = term_totals(school.replacing(student_results=batch))
-        averages_table(batch.sparkSession, output_dir).merge(totals, add_up, batch_id)
+        # New marks are nearly all for one year, and only that year's enrolments need to be read.
+        years = [year for (year,) in batch.select("file_year").distinct().collect()]
+        enrolments = school.student_classes.where(F.col("file_year").isin(years))
+        totals = term_totals(school.replacing(student_results=batch, student_classes=enrolments))
+        averages_table(batch.sparkSession, output_dir).add(totals, batch_id)
 
     return start_stream(marks, apply_batch, output_dir, interval)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortflow import School
 from cohortflow.sources import workspace
 from cohortflow.sources.filesystem import Folder
-from cohortflow.sources.store import CsvExport, StoredTable, by_month
+from cohortflow.sources.store import AggregateTable, CsvExport, StoredTable, by_month
 from tests.comparison import assert_same_rows, rows_of
 
 SCHEMA = "day date, key int, value string"
@@ -78,10 +78,14 @@ def test_a_stopped_write_leaves_the_previous_state(table, frame, monkeypatch):
     assert_same_rows(table.read(), batch)
 
 
-def test_a_batch_is_merged_once(table, frame):
-    for batch_id in (0, 0, 1, 1, 0):
-        table.merge(frame(SCHEMA, [(JUNE, batch_id, "x")]), lambda stored, batch: stored.union(batch), batch_id)
-    assert rows_of(table.read(), "key") == [(0,), (1,)]
+def test_batches_count_once_and_their_layers_are_folded(spark, out, frame):
+    def fold(rows):
+        return rows.groupBy("day").agg(F.sum("amount").alias("amount"))
+
+    totals = AggregateTable(spark, out, by_month("day"), fold, max_layers=2)
+    for batch_id, total, layers in [(0, 2, 1), (0, 2, 1), (1, 4, 2), (0, 4, 2), (2, 6, 1), (2, 6, 1)]:
+        totals.add(frame("day date, amount int", [(JUNE, 1), (JUNE, 1)]), batch_id)
+        assert (rows_of(totals.read()), len(totals.current_folders())) == ([(JUNE, total)], layers)
 
 
 def test_a_commit_is_never_overwritten(spark, out):

@@ -15,6 +15,7 @@ from cohortflow.plans.reliefs.load import email_log
 from cohortflow.plans.tracing.registers import exposure_log
 from cohortflow.sources.feeds import read_feed_folder
 from cohortflow.sources.school import FIRST_ROLL_DATE
+from cohortflow.sources.store import StoredTable
 from cohortflow.streaming import attendance, feeds, grades, tracing
 from tests import builders
 from tests.builders import NOW, TODAY
@@ -103,6 +104,23 @@ def test_alerts_are_raised_revised_and_withdrawn(spark, school_of, tmp_path, out
     assert deliver(late_roll, {"kind": "cancellation", "period_code": "5"}) == [(4, "late", late)]
 
 
+def test_trips_survive_a_stop_between_their_two_commits(spark, data_root, out, monkeypatch):
+    append = StoredTable.append
+
+    def stop_at_the_log(table, rows):
+        if table.path.endswith("boardings"):
+            raise InterruptedError("stopped on purpose")
+        return append(table, rows)
+
+    data_dir = f"{data_root}/sf0.001"
+    files = School(spark, data_dir).stream("feed_files")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        patch.setattr(StoredTable, "append", stop_at_the_log)
+        feeds.track_bus_trips(files, out).awaitTermination()
+    feeds.track_bus_trips(files, out).awaitTermination()
+    assert_matches_sql(feeds.trips_table(spark, out).read(), open_tables(data_dir), definition("stream_bus_trips"))
+
+
 def test_bus_files_stream_from_a_folder(spark, tmp_path, out):
     folder = tmp_path / "in"
     folder.mkdir()
