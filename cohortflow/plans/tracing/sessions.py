@@ -38,24 +38,21 @@ class Records(NamedTuple):
     classes: DataFrame
     timetable: DataFrame
     student_years: DataFrame
-    members: DataFrame
+    enrolments: DataFrame
     movements: DataFrame
 
 
 def records_between(school: School, first: date, last: date) -> Records:
-    """Cut the tables down to the dates being traced, with filters that reach the scans, and reduce the two largest.
+    """Cut the tables down to the dates being traced, with filters that reach the scans.
 
-    `members` has one row per student and class. `movements` has one per student and day: a single event that admits
-    a student is enough, so the day comes down to its first sign-in and its last sign-out.
+    `movements` has one row per student and day: a single event that admits a student is enough, so the day comes
+    down to its first sign-in and its last sign-out.
     """
     (first_year, first_half), (last_year, last_half) = semester_of(first), semester_of(last)
     year, half = F.col("file_year"), F.col("file_semester")
     in_years = year.between(first_year, last_year)
     in_semesters = in_years & ((year > first_year) | (half >= first_half)) & ((year < last_year) | (half <= last_half))
 
-    student_years = school.student_years.where(in_years).select(*STUDENT_YEAR_KEY, "year_level", "status")
-    memberships = class_memberships(school.student_classes.where(in_semesters))
-    members = memberships.join(student_years, STUDENT_YEAR_KEY, "left")
     minute = whole_minutes("event_time")
     movements = (
         live_events(school.absence_events)
@@ -67,8 +64,19 @@ def records_between(school: School, first: date, last: date) -> Records:
             F.max(F.when(is_event(SIGN_OUT), minute)).alias("signed_out"),
         )
     )
-    classes, timetable = school.subject_classes.where(in_semesters), school.timetable.where(in_semesters)
-    return Records(classes, timetable, student_years, members, movements)
+    return Records(
+        classes=school.subject_classes.where(in_semesters),
+        timetable=school.timetable.where(in_semesters),
+        student_years=school.student_years.where(in_years).select(*STUDENT_YEAR_KEY, "year_level", "status"),
+        enrolments=school.student_classes.where(in_semesters),
+        movements=movements,
+    )
+
+
+def _members(records: Records, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """One row per student and class, with the student's year, of the enrolments that match a `wanted` row."""
+    memberships = class_memberships(records.enrolments.join(wanted.select(*key), key, "left_semi"))
+    return memberships.join(records.student_years, STUDENT_YEAR_KEY, "left")
 
 
 def _on_site(attendances: DataFrame, records: Records, year_level: str) -> DataFrame:
@@ -91,9 +99,10 @@ def case_sessions(records: Records, validated: DataFrame) -> DataFrame:
     def days_of(subject: str, *columns: str | Column) -> DataFrame:
         return days.where(F.col("subject") == subject).select(*day_key, *columns)
 
+    student = F.col("infected_id").alias("student_id")
     enrolled = (
-        days_of("student", F.col("infected_id").alias("student_id"))
-        .join(records.members, ["student_id", *SEMESTER_KEY])
+        days_of("student", student)
+        .join(_members(records, validated.select(student), ["student_id"]), ["student_id", *SEMESTER_KEY])
         .where(active_as_of("stop_day", "session_date"))
     )
     teachers = F.explode(F.array_distinct(F.array(somebody("staff_id"), somebody("second_staff_id"))))
@@ -146,17 +155,17 @@ def classroom_contacts(
     trusted, instead of each contact's own.
     """
     private_study = code_like("description", PRIVATE_STUDY_CLASSES).alias("private_study")
-    sessions = (
-        exposed.withColumns(timetable_day("session_date"))
-        .join(validated.select("case_id", "infected_id"), "case_id")
-        .join(records.classes.select(*CLASS_KEY, private_study), CLASS_KEY, "left")
+    dated = exposed.withColumns(timetable_day("session_date"))
+    sessions = dated.join(validated.select("case_id", "infected_id"), "case_id").join(
+        records.classes.select(*CLASS_KEY, private_study), CLASS_KEY, "left"
     )
     if junior_rule_by_case:
         levels = records.student_years.select(*STUDENT_YEAR_KEY, "year_level").toDF("id", "file_year", "case_level")
         sessions = optional_lookup(sessions, "infected_id", levels, spread_by=SESSION_KEY, same=["file_year"])
 
+    attending = _members(records, dated, CLASS_KEY).where(~is_code("status", LEFT_SCHOOL, EXTERNAL))
     enrolled = (
-        sessions.join(records.members.where(~is_code("status", LEFT_SCHOOL, EXTERNAL)), CLASS_KEY)
+        sessions.join(attending, CLASS_KEY)
         .where(active_as_of("stop_day", "session_date") & ~F.col("student_id").eqNullSafe(F.col("infected_id")))
         .where(~holds(F.col("private_study") & (F.col("year_level") == PRIVATE_STUDY_LEVEL)))
     )

@@ -15,7 +15,7 @@ from cohortflow.plans.tracing import buses, sessions
 from cohortflow.plans.tracing.cases import contact_period, validate_cases
 from cohortflow.plans.tracing.sessions import SESSION_KEY
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import concurrently, materialize
+from cohortflow.sources.workspace import concurrently, materialize, materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Trace:
 
     @cached_property
     def passengers(self) -> DataFrame:
-        return materialize(buses.passengers(self.school.feed_files))
+        return materialize_as_table(buses.passengers(self.school.feed_files))
 
     @cached_property
     def _records(self) -> sessions.Records:
@@ -67,11 +67,11 @@ class Trace:
 
     @cached_property
     def own_sessions(self) -> DataFrame:
-        return materialize(sessions.case_sessions(self._records, self.cases))
+        return materialize_as_table(sessions.case_sessions(self._records, self.cases))
 
     @cached_property
     def collected_sessions(self) -> DataFrame:
-        return sessions.collected_sessions(self._records, self.cases, self.own_sessions)
+        return materialize_as_table(sessions.collected_sessions(self._records, self.cases, self.own_sessions))
 
     @cached_property
     def exposed_sessions(self) -> DataFrame:
@@ -80,7 +80,8 @@ class Trace:
     @cached_property
     def classroom_contacts(self) -> DataFrame:
         by_case = self.settings.junior_rule_by_case
-        return materialize(sessions.classroom_contacts(self._records, self.cases, self.exposed_sessions, by_case))
+        found = sessions.classroom_contacts(self._records, self.cases, self.exposed_sessions, by_case)
+        return materialize_as_table(found)
 
     @cached_property
     def _contact_days(self) -> DataFrame:
@@ -124,7 +125,8 @@ class Trace:
             cases = self.cases.withColumn("missing_dates", F.lit(None).cast("string"))
         obstacles = [(F.isnotnull("problem"), "rejected"), (F.isnotnull("missing_dates"), "withheld")]
         status = first_match(obstacles, "traced").alias("status")
-        return materialize(cases.select("case_id", "reported_at", "infected_id", status, "problem", "missing_dates"))
+        outcomes = cases.select("case_id", "reported_at", "infected_id", status, "problem", "missing_dates")
+        return materialize_as_table(outcomes)
 
     @cached_property
     def _traced_cases(self) -> DataFrame:
@@ -157,7 +159,7 @@ class Trace:
 
     @cached_property
     def _contacts(self) -> DataFrame:
-        return materialize(self._against_isolation("left_anti"))
+        return materialize_as_table(self._against_isolation("left_anti"))
 
     @cached_property
     def contacts(self) -> DataFrame:

@@ -1,6 +1,8 @@
 """Small metadata files on whichever file system Spark is writing to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,5 +41,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self._root}/{name} was written by another job")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """The path of a new subfolder, which is removed with its contents when the block ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(name))
+        try:
+            yield f"{self._root}/{name}"
+        finally:
+            self._files.delete(self._path(name), True)
+
     def _path(self, name: str):
         return self._path_class(f"{self._root}/{name}")

@@ -191,6 +191,8 @@ class StoredTable:
         return self._leaves(version)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema).options(**self.read_options)
         rows = reader.option("basePath", self.path).load([f"{self.path}/{name}" for name in folders])
         return rows.select(*schema.names)

@@ -4,16 +4,22 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortflow.sources.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave the setting out."""
@@ -36,16 +42,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, which tells the planner the true size.
+    """Like `materialize`, but as Parquet, for a result that goes into further joins.
 
-    A checkpoint inherits its plan's size estimate. In a loop of self-joins that estimate is squared at every step,
-    until merely multiplying it takes longer than the joins.
+    A checkpoint inherits its plan's size estimate, which after a join is the product of both sides'. That keeps
+    small results from being broadcast, and in a loop it grows until multiplying it takes longer than the joins.
     """
-    path = new_work_folder(rows.sparkSession, "step")
+    path = f"{_scratch.get() or shared_folder(rows.sparkSession)}/step-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Put the block's materialized tables into a new folder and remove it afterwards, as a stream must."""
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """Run independent steps of a job side by side, so that one's small stages don't leave the cluster idle.
 
@@ -53,7 +70,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """
     shared_folder(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return tuple(step.result() for step in running)
 
 

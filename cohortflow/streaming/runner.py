@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortflow.sources.workspace import temporary_tables
+
 
 def start_stream(
     rows: DataFrame, apply_batch: Callable[[DataFrame, int], None], output_dir: str, interval: str | None = None
@@ -13,6 +15,11 @@ def start_stream(
 
     The stream works off what has arrived and stops, unless an `interval` such as "1 minute" keeps it running.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
     return writer.option("checkpointLocation", f"{output_dir}/_position").start()

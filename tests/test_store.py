@@ -2,6 +2,7 @@ import csv
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,14 @@ def test_work_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.new_work_folder(spark, "test")
 
 
+def test_temporary_tables_are_removed_and_others_are_not(spark):
+    with workspace.temporary_tables(spark):
+        (passing,) = workspace.concurrently(spark, lambda: workspace.materialize_as_table(spark.range(3)))
+        assert passing.count() == 3
+    lasting = workspace.materialize_as_table(spark.range(3))
+    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (passing, lasting)] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
