@@ -1,12 +1,14 @@
-"""The command line: list the queries, show or save one, or run a job that maintains tables in a folder."""
+"""The command line: list the queries, show or save one, or run a job or stream that maintains tables in a folder."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.catalog import QUERIES
 from cohortflow.plans.academic.results import refresh_results_store
@@ -18,8 +20,13 @@ from cohortflow.plans.tracing.run import run_contact_tracing
 from cohortflow.plans.tracing.trace import Trace
 from cohortflow.session import build_session
 from cohortflow.sources.feeds import read_feed_folder
-from cohortflow.sources.school import School
+from cohortflow.sources.school import FIRST_ROLL_DATE, School
 from cohortflow.sources.store import CsvExport, StoredTable
+from cohortflow.streaming import attendance, feeds, grades, tracing
+
+
+def _now(args: argparse.Namespace) -> datetime:
+    return args.as_of or datetime.now()
 
 
 def _files(school: School, args: argparse.Namespace, feed: str) -> DataFrame:
@@ -30,7 +37,7 @@ JOBS: dict[str, Callable[[School, argparse.Namespace], DataFrame]] = {
     "trace-contacts": lambda school, args: run_contact_tracing(Trace(school), args.out, args.run),
     "load-boardings": lambda school, args: load_boardings(_files(school, args, BUS_FEED), args.out)[0],
     "load-reliefs": lambda school, args: load_reliefs(
-        school, _files(school, args, RELIEF_FEED), args.out, args.as_of.date(), args.run
+        school, _files(school, args, RELIEF_FEED), args.out, _now(args).date(), args.run
     ),
     "sync-avatars": lambda school, args: imports.sync_avatars(
         school, _files(school, args, imports.AVATAR_FEED), args.out
@@ -39,17 +46,40 @@ JOBS: dict[str, Callable[[School, argparse.Namespace], DataFrame]] = {
         school, _files(school, args, imports.APPLICATION_FEED), args.out
     ),
     "extract-photos": lambda school, args: photos.extract_profile_images(
-        school, photos.current_users(school, args.as_of.year), args.out
+        school, photos.current_users(school, _now(args).year), args.out
     ),
     "refresh-results": lambda school, args: refresh_results_store(school, args.out, args.run, args.year).read(),
     "audit-sources": lambda school, args: integrity.audit_sources(school, args.out),
 }
 
+STREAMS: dict[str, Callable[[School, argparse.Namespace], StreamingQuery]] = {
+    "whereabouts": lambda school, args: attendance.track_whereabouts(
+        school.stream("absence_events"), args.out, args.every
+    ),
+    "marked-lessons": lambda school, args: attendance.track_marked_lessons(
+        school.stream("school_diary"), args.out, args.every
+    ),
+    "missing-rolls": lambda school, args: attendance.track_missing_rolls(
+        school, school.stream("school_diary"), args.out, FIRST_ROLL_DATE, partial(_now, args), interval=args.every
+    ),
+    "bus-trips": lambda school, args: feeds.track_bus_trips(school.stream("feed_files"), args.out, args.every),
+    "relief-notices": lambda school, args: feeds.queue_relief_notices(
+        school, school.stream("feed_files"), args.out, partial(_now, args), args.every
+    ),
+    "exposures": lambda school, args: tracing.trace_reported_cases(
+        school, school.stream("positive_cases"), args.out, interval=args.every
+    ),
+    "term-averages": lambda school, args: grades.track_term_averages(
+        school, school.stream("student_results"), args.out, args.every
+    ),
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--data", required=True, help="folder with the source tables")
     session.add_argument("--master", help="Spark master; leave out under spark-submit")
+    session.add_argument("--as-of", type=datetime.fromisoformat, help="the present; jobs and streams default to now")
     session.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
 
     parser = argparse.ArgumentParser(prog="cohortflow", description=__doc__)
@@ -58,18 +88,21 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", parents=[session], help="show or save a query's result")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--as-of", type=datetime.fromisoformat, help="the present, for queries that depend on it")
     query.add_argument("--out", help="folder to save the result in")
     query.add_argument("--csv", action="store_true", help="save CSV instead of Parquet")
 
     job = commands.add_parser("job", parents=[session], help="bring the tables in an output folder up to date")
     job.add_argument("name", choices=JOBS)
     job.add_argument("--out", required=True, help="folder with the job's tables; the same one on every run")
-    job.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="the present")
     job.add_argument("--run", type=int, default=1, help="number to stamp this run's rows with")
     job.add_argument("--files", help="folder of delivered files to load instead of the feed_files table")
     job.add_argument("--campus", default="", help="the campus that delivered those files")
     job.add_argument("--year", type=int, help="refresh only this year's results")
+
+    stream = commands.add_parser("stream", parents=[session], help="keep the tables in an output folder current")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--out", required=True, help="folder with the stream's tables and its position")
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, such as "1 minute"; else stop when done')
     return parser
 
 
@@ -88,6 +121,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cohortflow").setLevel(logging.INFO)
     spark = build_session(args.master)
 
+    if args.command == "stream":
+        STREAMS[args.name](School(spark, args.data), args).awaitTermination()
+        return
     if args.command == "job":
         rows = JOBS[args.name](School(spark, args.data), args)
     else:

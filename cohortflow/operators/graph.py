@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.operators.joins import salted_join
-from cohortflow.sources.workspace import materialize, materialize_as_table
+from cohortflow.workspace import materialize, materialize_as_table
 
 _LEVELS_PER_CHECKPOINT = 8
 

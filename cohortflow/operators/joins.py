@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import ColumnOrName, all_of, as_column
-from cohortflow.sources.workspace import materialize
+from cohortflow.workspace import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 ROWS_PER_SLICE = 1_000_000

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortflow.sources.filesystem import Folder
+from cohortflow.filesystem import Folder
 
 # Distributed sums differ in their last bits from run to run. Weights are cut to this many decimals so that
 # predictions don't.

@@ -13,7 +13,7 @@ from cohortflow.operators.regression import SUM_COLUMNS, score_against_group, sc
 from cohortflow.operators.statistics import ZScore, group_zscores, latest_period_average
 from cohortflow.plans.academic.grades import mean_score, subject_grades
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import materialize
+from cohortflow.workspace import materialize
 
 CRITICAL_95 = 1.96
 

@@ -13,7 +13,7 @@ from cohortflow.plans.academic.scales import normalize_scale
 from cohortflow.plans.academic.trends import TrendSettings
 from cohortflow.sources.schemas import CLASS_KEY, ENROLMENT_KEY
 from cohortflow.sources.school import EXTRACT_TIME, School, as_view
-from cohortflow.sources.workspace import new_work_folder
+from cohortflow.workspace import new_work_folder
 
 
 def assessment_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,11 @@ def assessment_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_view(results.assessment_results(School(spark, data_dir)), "assessment_results")
 
 
+def report_card_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results fact with everything else that a report card prints: full names, headings and criteria."""
+    return results.assessment_results(School(spark, data_dir), detailed=True)
+
+
 def assessment_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faculty headings and criterion texts for each class's assessment areas."""
     return results.assessment_criteria(School(spark, data_dir))
@@ -127,6 +132,11 @@ def academic_predictor_flags(spark: SparkSession, data_dir: str, as_of: datetime
     return predictors.academic_predictor_flags(School(spark, data_dir), as_of)
 
 
+def academic_predictor_details(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """The predictor flags together with the sums, residuals and standard errors that explain them."""
+    return predictors.academic_predictor_flags(School(spark, data_dir), as_of, detailed=True)
+
+
 def leave_one_out_flags(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """Every student's grades against a prediction fitted without them."""
     return predictors.leave_one_out_flags(School(spark, data_dir), as_of)

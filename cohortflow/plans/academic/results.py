@@ -32,7 +32,7 @@ def assessed_enrolments(school: School, with_teacher: bool = False) -> DataFrame
     """
     classes = school.subject_classes.where(has_text("assessment_code")).drop("campus")
     if with_teacher:
-        teachers = person_details(school.community, "staff", "surname")
+        teachers = person_details(school.community, "staff", "title", "preferred", "surname")
         classes = optional_lookup(classes, somebody("staff_id"), teachers, spread_by=["class_seq"])
     names = school.community.select(F.col("id").alias("student_id"), "preferred", "surname")
     # Courses taken by every campus hold a large share of all enrolments under one class key.
@@ -51,8 +51,11 @@ def _with_marks(enrolments: DataFrame, marks: DataFrame, keep_unmarked: bool) ->
     return joined.withColumn("term", term)
 
 
-def assessment_results(school: School) -> DataFrame:
-    """One row per enrolment and mark, as report cards show it. An enrolment without marks keeps one row."""
+def assessment_results(school: School, detailed: bool = False) -> DataFrame:
+    """One row per enrolment and mark. An enrolment without marks keeps one row.
+
+    `detailed` adds the rest of what a report card prints: full names, the faculty heading and the criterion.
+    """
     level = F.col("year_level")
     school_level = first_match((level >= first_level, name) for name, first_level in reversed(SCHOOL_LEVELS.items()))
     # A secondary student's tutor group reports the year's activities in place of a comment.
@@ -62,7 +65,9 @@ def assessment_results(school: School) -> DataFrame:
     ).otherwise(F.col("report_comment"))
     enrolments = assessed_enrolments(school, with_teacher=True)
     enrolments = enrolments.withColumns({"school_level": school_level, "assessment_comment": comment})
-    return _with_marks(enrolments, school.student_results, keep_unmarked=True).select(*FACT_COLUMNS)
+    details = ["given1", "campus", "leaving_date", "file_type", "staff_title", "staff_preferred", *_area_texts()]
+    results = _with_marks(enrolments, school.student_results, keep_unmarked=True)
+    return results.select(*FACT_COLUMNS, *(details if detailed else []))
 
 
 def _exclusions() -> list[tuple[Column, str]]:
@@ -97,23 +102,26 @@ def result_screening(school: School) -> DataFrame:
     )
 
 
-def assessment_criteria(school: School) -> DataFrame:
-    """The faculty heading and criterion text that a report card prints for each assessment area of a class."""
-    areas = school.student_results.select(*CLASS_KEY, "area_seq").distinct()
-    area = F.col("area_seq").cast("bigint")
-    position = first_match(
+def _area_texts() -> list[Column]:
+    area = F.col("area_seq")
+    index = first_match(
         [
-            (is_code("assessment_code", "$MYP"), area - MYP_AREAS_BEFORE_CRITERIA),
-            (is_code("assessment_code", "$MYPCriteria"), area),
+            (is_code("assessment_code", "$MYP"), area - MYP_AREAS_BEFORE_CRITERIA - 1),
+            (is_code("assessment_code", "$MYPCriteria"), area - 1),
         ]
     )
-    return areas.join(school.subject_classes.where(has_text("assessment_code")), CLASS_KEY).select(
-        *CLASS_KEY,
-        "area_seq",
+    return [
         F.when(code_like("assessment_code", "$MYP%"), F.col("faculty_heading")).alias("myp_heading"),
         F.when(code_like("assessment_code", "$DP%"), F.col("faculty_heading")).alias("ib_heading"),
-        F.when(position >= 1, F.get("criteria", (position - 1).cast("int"))).alias("criteria_text"),
-    )
+        F.when(area > 0, F.get("criteria", index)).alias("criteria_text"),
+    ]
+
+
+def assessment_criteria(school: School) -> DataFrame:
+    """The faculty heading and criterion text that a report card prints for each assessment area of a class."""
+    areas = school.student_results.select(*CLASS_KEY, "area_seq").distinct()
+    assessed = school.subject_classes.where(has_text("assessment_code"))
+    return areas.join(assessed, CLASS_KEY).select(*areas.columns, *_area_texts())
 
 
 def refresh_results_store(school: School, path: str, run: int, year: int | None = None) -> StoredTable:

@@ -25,7 +25,7 @@ from cohortflow.operators.statistics import percentile_flags
 from cohortflow.plans.academic.grades import FIRST_RELIABLE_YEAR, OVERALL, term_averages
 from cohortflow.plans.people import has_left, students_in
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import materialize
+from cohortflow.workspace import materialize
 
 SERIES_KEY = ["student_id", "category"]
 TERM_COLUMNS = [*SERIES_KEY, "date_rank", "file_year", "term", "year_level", "average_result"]

@@ -12,7 +12,7 @@ from cohortflow.operators.joins import optional_lookup
 from cohortflow.plans.people import is_living, person_details, tutor_group, with_person
 from cohortflow.sources.feeds import accept_lines, data_lines
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import materialize
+from cohortflow.workspace import materialize
 
 CALL_FEED = "call"
 CALL_FIELDS = ["student_id", "contact_id", "phone_number", "priority"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.plans.families import guardians, households, interviews
 from cohortflow.sources.feeds import quarantine_lines
 from cohortflow.sources.school import EXTRACT_TIME, School, as_view
-from cohortflow.sources.workspace import materialize, new_work_folder
+from cohortflow.workspace import materialize, new_work_folder
 
 
 def student_guardians(spark: SparkSession, data_dir: str) -> DataFrame:

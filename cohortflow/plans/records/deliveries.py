@@ -10,7 +10,7 @@ from cohortflow.plans.records.imports import parse_applications, parse_avatar_up
 from cohortflow.plans.reliefs.organiser import parse_organiser_files
 from cohortflow.plans.tracing.buses import parse_boardings
 from cohortflow.sources.feeds import FILE_COLUMNS
-from cohortflow.sources.workspace import materialize
+from cohortflow.workspace import materialize
 
 
 def delivery_report(files: DataFrame) -> DataFrame:

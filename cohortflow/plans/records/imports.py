@@ -9,7 +9,7 @@ from cohortflow.operators.changes import latest_per_key
 from cohortflow.sources import feeds
 from cohortflow.sources.school import School
 from cohortflow.sources.store import StoredTable
-from cohortflow.sources.workspace import materialize
+from cohortflow.workspace import materialize
 
 AVATAR_FEED = "avatar"
 APPLICATION_FEED = "application"

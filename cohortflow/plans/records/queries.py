@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.operators import text
 from cohortflow.plans.records import deliveries, imports, integrity, photos
 from cohortflow.sources.school import EXTRACT_TIME, School
-from cohortflow.sources.workspace import new_work_folder
+from cohortflow.workspace import new_work_folder
 
 
 def avatar_sync(spark: SparkSession, data_dir: str) -> DataFrame:

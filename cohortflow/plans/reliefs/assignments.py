@@ -17,7 +17,7 @@ from cohortflow.plans.reliefs import organiser
 from cohortflow.plans.reliefs.organiser import SCHOOL_DOMAIN
 from cohortflow.sources.schemas import CLASS_KEY, TIMETABLE_SLOT_KEY
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import materialize
+from cohortflow.workspace import materialize
 
 RETENTION_DAYS = 365
 RELIEF_KEY = ["relief_date", "period_number", "class_code", "absent_teacher_id", "relief_teacher_id"]

@@ -13,7 +13,7 @@ from cohortflow.plans.reliefs.assignments import NOTICE_KEY, RELIEF_KEY, RETENTI
 from cohortflow.sources.feeds import quarantine_files, read_feed_folder
 from cohortflow.sources.school import School
 from cohortflow.sources.store import StoredTable, by_month
-from cohortflow.sources.workspace import concurrently, materialize
+from cohortflow.workspace import concurrently, materialize
 
 
 def stored_reliefs(spark: SparkSession, output_dir: str) -> StoredTable:

@@ -9,7 +9,7 @@ from cohortflow.functions.dates import wall_clock
 from cohortflow.plans.reliefs import assignments, load, organiser
 from cohortflow.plans.reliefs.organiser import SCHOOL_DOMAIN
 from cohortflow.sources.school import EXTRACT_TIME, SECOND_RUN_FROM, School
-from cohortflow.sources.workspace import materialize, new_work_folder
+from cohortflow.workspace import materialize, new_work_folder
 
 
 def relief_replacements_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cohortflow.functions.text import matches, whole_number
 from cohortflow.operators.columns import evaluate_once
 from cohortflow.sources.feeds import LINE_KEY, accept_lines, csv_fields, data_lines, quarantine_lines
 from cohortflow.sources.store import StoredTable, by_month
-from cohortflow.sources.workspace import concurrently, materialize
+from cohortflow.workspace import concurrently, materialize
 
 BUS_FEED = "bus"
 BOARDING_FIELDS = ["student_id", "name", "trip", "stop", "boarded_at", "price"]

@@ -10,7 +10,7 @@ from cohortflow.plans.people import tutor_group
 from cohortflow.sources.schemas import STUDENT_YEAR_KEY
 from cohortflow.sources.school import School
 from cohortflow.sources.store import CsvExport, by_columns
-from cohortflow.sources.workspace import materialize
+from cohortflow.workspace import materialize
 
 _MESSAGE_KEY = ["case_id", "contact_email"]
 

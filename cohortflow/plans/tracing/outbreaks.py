@@ -11,7 +11,7 @@ from cohortflow.plans.attendance.absences import SKETCH_PRECISION
 from cohortflow.plans.tracing.trace import Trace
 from cohortflow.sources.schemas import CLASS_KEY, ENROLMENT_KEY, SEMESTER_KEY, TIMETABLE_SLOT_KEY
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import materialize, materialize_as_table
+from cohortflow.workspace import materialize, materialize_as_table
 
 # A positive test this many days after a contact may be due to it.
 INCUBATION_DAYS = (1, 10)

@@ -12,7 +12,7 @@ from cohortflow.plans.tracing import buses, cases, notifications, outbreaks, reg
 from cohortflow.plans.tracing.run import run_contact_tracing
 from cohortflow.plans.tracing.trace import Trace
 from cohortflow.sources.school import SECOND_RUN_FROM, School, as_view
-from cohortflow.sources.workspace import materialize, new_work_folder
+from cohortflow.workspace import materialize, new_work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +61,11 @@ def contact_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace.contacts
 
 
+def contact_tracing_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traced contacts with the room, teacher, times and subject of each class session."""
+    return Trace(School(spark, data_dir)).contact_details
+
+
 def tracing_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session and student that tracing added or removed. The number of each kind is logged."""
     changes = materialize(Trace(School(spark, data_dir)).changes)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.plans.tracing import notifications, registers
 from cohortflow.plans.tracing.trace import Trace
 from cohortflow.sources.store import StoredTable
-from cohortflow.sources.workspace import concurrently
+from cohortflow.workspace import concurrently
 
 
 def run_contact_tracing(trace: Trace, output_dir: str, run: int = 1, include_overseas: bool = False) -> DataFrame:

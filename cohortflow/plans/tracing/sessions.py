@@ -146,6 +146,20 @@ def collected_sessions(records: Records, validated: DataFrame, own: DataFrame) -
     )
 
 
+def describe_sessions(records: Records, exposed: DataFrame) -> DataFrame:
+    """Add each session's room and teacher, the first if the timetable has several, and its class's description."""
+    lesson_key = [*TIMETABLE_SLOT_KEY, "class_code"]
+    lessons = records.timetable.groupBy(*lesson_key).agg(
+        F.min(F.when(has_text("room"), F.col("room"))).alias("room"), F.min(somebody("staff_id")).alias("staff_id")
+    )
+    return (
+        exposed.withColumns(timetable_day("session_date"))
+        .join(lessons, lesson_key, "left")
+        .join(records.classes.select(*CLASS_KEY, "description", "normal_year_level"), CLASS_KEY, "left")
+        .select(*exposed.columns, "room", "staff_id", "description", "normal_year_level")
+    )
+
+
 def classroom_contacts(
     records: Records, validated: DataFrame, exposed: DataFrame, junior_rule_by_case: bool = False
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from cohortflow.plans.tracing import buses, sessions
 from cohortflow.plans.tracing.cases import contact_period, validate_cases
 from cohortflow.plans.tracing.sessions import SESSION_KEY
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import concurrently, materialize, materialize_as_table
+from cohortflow.workspace import concurrently, materialize, materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -169,6 +169,15 @@ class Trace:
             day_name("session_date").alias("day_name"),
         )
 
+    @cached_property
+    def contact_details(self) -> DataFrame:
+        """The contacts with the particulars of each class session, for judging them one by one."""
+        described = sessions.describe_sessions(self._records, self.exposed_sessions)
+        in_class = F.col("source") == "class"
+        return self.contacts.where(~in_class).unionByName(
+            self.contacts.where(in_class).join(described, SESSION_KEY), allowMissingColumns=True
+        )
+
     @cached_property
     def students(self) -> DataFrame:
         """Each case's distinct contacts, with the year in which the case was reported."""

@@ -17,7 +17,7 @@ from cohortflow.plans.academic.grades import FIRST_RELIABLE_YEAR, term_averages
 from cohortflow.plans.academic.scales import ATTRIBUTE, GRADE
 from cohortflow.plans.attendance.absences import ALL_DAY, is_event, live_events
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import materialize
+from cohortflow.workspace import materialize
 
 # Signals made of marks, by result category. Low values are a worry; for the counted signals, high ones are.
 MARK_SIGNALS = {"grades": GRADE, "effort": ATTRIBUTE}

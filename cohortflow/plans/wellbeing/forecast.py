@@ -23,7 +23,7 @@ from cohortflow.plans.academic.trends import (
     qualifying_series,
 )
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import materialize
+from cohortflow.workspace import materialize
 
 FEATURES = ["level", "drift", "trusted_drift", "last_gap", "recent_gap"]
 MIN_EARLIER_TERMS = 4

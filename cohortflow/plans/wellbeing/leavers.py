@@ -14,7 +14,7 @@ from cohortflow.plans.attendance.absences import ALL_DAY, is_event, live_events
 from cohortflow.plans.people import has_left
 from cohortflow.sources.schemas import STUDENT_YEAR_KEY
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import concurrently, materialize
+from cohortflow.workspace import concurrently, materialize
 
 FEATURES = ["marks", "effort_gap", "test_rank", "has_absences", "absences"]
 FOLDS = 4

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.plans.academic.trends import TrendSettings
 from cohortflow.plans.wellbeing import anomalies, forecast, leavers, watchlist
 from cohortflow.sources.school import EXTRACT_TIME, School
-from cohortflow.sources.workspace import materialize, new_work_folder
+from cohortflow.workspace import materialize, new_work_folder
 
 logger = logging.getLogger(__name__)
 

@@ -12,7 +12,7 @@ from cohortflow.plans.academic.trends import TrendSettings, cohort_series, flag_
 from cohortflow.plans.attendance.absences import ALL_DAY, is_event, live_events
 from cohortflow.plans.people import has_left, students_in
 from cohortflow.sources.school import School
-from cohortflow.sources.workspace import concurrently
+from cohortflow.workspace import concurrently
 
 MANY_ABSENT_DAYS = 10
 

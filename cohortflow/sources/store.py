@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortflow.filesystem import Folder
 from cohortflow.functions.logic import holds
 from cohortflow.operators import changes
-from cohortflow.sources.filesystem import Folder
-from cohortflow.sources.workspace import materialize
+from cohortflow.workspace import materialize
 
 Partition = tuple[str, ...]
 
@@ -47,12 +47,16 @@ def by_week(date_column: str) -> dict[str, Column]:
 class _Commit:
     number: int = 0
     schema: dict | None = None
+    partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
 
 class StoredTable:
-    """A table at `path`. A change to a partitioned table reads and writes only the partitions that it touches."""
+    """A table at `path`. A change to a partitioned table reads and writes only the partitions that it touches.
+
+    Readers needn't know how a table is partitioned; writers must say.
+    """
 
     file_format = "parquet"
     read_options: Mapping[str, object] = {}
@@ -80,10 +84,16 @@ class StoredTable:
     ) -> DataFrame:
         """Put `rows` in the place of the given partitions, or of the whole table. Returns them as written."""
         last = self._last_commit()
+        if last.schema is not None and last.partition_by != list(self._partition_by):
+            raise ValueError(f"the table at {self.path} is partitioned by {last.partition_by}")
         written = self._write(rows)
         kept = [] if partitions is None else [name for name in last.folders if _partition_of(name) not in partitions]
         commit = _Commit(
-            last.number + 1, rows.schema.jsonValue(), kept + written, last.batch_id if batch_id is None else batch_id
+            number=last.number + 1,
+            schema=rows.schema.jsonValue(),
+            partition_by=list(self._partition_by),
+            folders=kept + written,
+            batch_id=last.batch_id if batch_id is None else batch_id,
         )
         self._folder.publish_text(f"{_COMMITS}/{commit.number:010d}.json", json.dumps(asdict(commit)))
         return self._scan(written, rows.schema)
@@ -152,10 +162,9 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced data and stopped writes. They can be removed once no job is using the table."""
-        live = set(self._last_commit().folders)
-        return [
-            f"{self.path}/{name}" for version in self._versions() for name in self._leaves(version) if name not in live
-        ]
+        commit = self._last_commit()
+        written = {name for version in self._versions() for name in self._leaves(version, commit.partition_by)}
+        return [f"{self.path}/{name}" for name in sorted(written - set(commit.folders))]
 
     def _before_reading_twice(self, batch: DataFrame) -> DataFrame:
         """Finding a batch's partitions is a pass of its own over the batch, unless the table has just one."""
@@ -168,9 +177,9 @@ class StoredTable:
     def _versions(self) -> list[str]:
         return [name for name in self._folder.children() if name.startswith(_VERSION)]
 
-    def _leaves(self, version: str) -> list[str]:
+    def _leaves(self, version: str, partition_by: Collection[str]) -> list[str]:
         folders = [version]
-        for column in self._partition_by:
+        for column in partition_by:
             folders = [
                 f"{parent}/{child}"
                 for parent in folders
@@ -188,7 +197,7 @@ class StoredTable:
         version = f"{_VERSION}{newest + 1}"
         writer = self._arrange(rows.withColumns(self._partition_by)).write.partitionBy(list(self._partition_by))
         writer.format(self.file_format).options(**self.write_options).save(f"{self.path}/{version}")
-        return self._leaves(version)
+        return self._leaves(version, self._partition_by)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:

@@ -13,8 +13,8 @@ from cohortflow.plans.tracing import buses
 from cohortflow.sources.feeds import quarantine_lines
 from cohortflow.sources.school import School
 from cohortflow.sources.store import AggregateTable, StoredTable, by_month, by_week
-from cohortflow.sources.workspace import materialize
 from cohortflow.streaming.runner import start_stream
+from cohortflow.workspace import materialize
 
 _BOARDING_KEY = ["campus", "trip", "student_id", "boarded_at", "price"]
 

@@ -8,8 +8,8 @@ from cohortflow.plans.academic.grades import TERM_KEY
 from cohortflow.plans.reliefs.load import email_log
 from cohortflow.plans.tracing.registers import exposure_log
 from cohortflow.sources.school import EXTRACT_TIME, FIRST_ROLL_DATE, School
-from cohortflow.sources.workspace import new_work_folder
 from cohortflow.streaming import attendance, feeds, grades, tracing
+from cohortflow.workspace import new_work_folder
 
 
 def stream_student_whereabouts(spark: SparkSession, data_dir: str) -> DataFrame:

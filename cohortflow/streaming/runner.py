@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortflow.sources.workspace import temporary_tables
+from cohortflow.workspace import temporary_tables
 
 
 def start_stream(

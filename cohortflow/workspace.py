@@ -14,7 +14,7 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.sources.filesystem import Folder
+from cohortflow.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

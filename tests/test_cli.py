@@ -3,6 +3,7 @@ import pytest
 from cohortflow import cli
 from cohortflow.catalog import QUERIES, register_views
 from cohortflow.sources.store import CsvExport
+from cohortflow.streaming.attendance import lessons_table
 
 
 @pytest.fixture
@@ -38,6 +39,11 @@ def test_a_job_loads_a_folder_of_files(run, tmp_path, out):
     assert any("424242" in line and "inserted" in line for line in printed.splitlines())
 
 
+def test_a_stream_works_off_what_has_arrived(run, spark, out):
+    run("stream", "marked-lessons", "--out", out)
+    assert lessons_table(spark, out).read().count() > 0
+
+
 def test_results_are_available_to_sql(spark, data_root):
     register_views(spark, f"{data_root}/sf0.001", "lms_courses")
     assert spark.sql("SELECT count(DISTINCT course_term) FROM lms_courses").first()[0] > 1

@@ -7,9 +7,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow import School
-from cohortflow.sources import workspace
-from cohortflow.sources.filesystem import Folder
+from cohortflow import School, workspace
+from cohortflow.filesystem import Folder
 from cohortflow.sources.store import AggregateTable, CsvExport, StoredTable, by_month
 from tests.comparison import assert_same_rows, rows_of
 
@@ -51,6 +50,15 @@ def test_changes_leave_other_partitions_where_they_are(table, frame):
     assert before.count() == 3
 
 
+def test_a_reader_needs_no_partitioning_but_a_writer_does(spark, out, table, frame):
+    table.replace(frame(SCHEMA, [(JUNE, 1, "a")]))
+    plain = StoredTable(spark, out)
+    assert rows_of(plain.read()) == [(JUNE, 1, "a")]
+    assert plain.superseded_folders() == []
+    with pytest.raises(ValueError, match="month"):
+        plain.append(frame(SCHEMA, []))
+
+
 def test_a_partition_can_become_empty(table, frame):
     table.replace(frame(SCHEMA, [(JUNE, 1, "a"), (JULY, 1, "b")]))
     table.delete(F.col("day") == JUNE)
