@@ -34,7 +34,7 @@ def assessed_enrolments(school: School, with_teacher: bool = False) -> DataFrame
     if with_teacher:
         teachers = person_details(school.community, "staff", "title", "preferred", "surname")
         classes = optional_lookup(classes, somebody("staff_id"), teachers, spread_by=["class_seq"])
-    names = school.community.select(F.col("id").alias("student_id"), "preferred", "surname")
+    names = school.community.select(F.col("id").alias("student_id"), "given1", "preferred", "surname")
     # Courses taken by every campus hold a large share of all enrolments under one class key.
     enrolments = salted_join(school.student_classes, classes, CLASS_KEY, spread_by=["student_id"])
     return enrolments.join(school.student_years.join(names, "student_id"), STUDENT_YEAR_KEY)

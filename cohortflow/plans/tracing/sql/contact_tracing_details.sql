@@ -1,6 +1,7 @@
 SELECT
-    c.*, origin, min(room) FILTER (trim(room, ' ') <> '') AS room, min(nullif(t.staff_id, 0)) AS staff_id,
-    s.time_from, s.time_to, description, normal_year_level
+    c.*, origin, s.time_from, s.time_to,
+    min(room) FILTER (trim(room, ' ') <> '') AS room, min(nullif(t.staff_id, 0)) AS staff_id,
+    description, normal_year_level
 FROM contact_tracing c
 LEFT JOIN (
     SELECT
