@@ -1,5 +1,7 @@
 """Students' mean scores per term and per semester."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,14 @@ from cohortflow.sources.schemas import SEMESTER_KEY
 from cohortflow.sources.school import School
 
 OVERALL = "Overall"
+ALL_CATEGORIES = (*CATEGORIES, OVERALL)
 FIRST_RELIABLE_YEAR = 2016
 TERM_KEY = ["student_id", "category", "file_year", "term"]
 
 
-def term_totals(school: School, first_year: int = FIRST_RELIABLE_YEAR) -> DataFrame:
+def term_totals(
+    school: School, first_year: int = FIRST_RELIABLE_YEAR, categories: Collection[str] = ALL_CATEGORIES
+) -> DataFrame:
     """Counts and score sums per student, term and category, and again over all categories as 'Overall'.
 
     Totals of separate batches of marks add up to the totals of all of them.
@@ -35,7 +40,7 @@ def term_totals(school: School, first_year: int = FIRST_RELIABLE_YEAR) -> DataFr
         )
 
     # With the categories side by side, one row per student and term is shuffled instead of one per category.
-    by_category = F.array(*map(totals, [*CATEGORIES, OVERALL]))
+    by_category = F.array(*map(totals, categories))
     key = ["student_id", "file_year", "term", "year_level"]
     terms = marks.groupBy(*key).agg(by_category.alias("totals"))
     return terms.select(*key, F.inline("totals")).where(F.col("result_count") > 0)
@@ -45,10 +50,12 @@ def with_average(totals: DataFrame) -> DataFrame:
     return totals.withColumn("average_result", fixed_ratio("score_hundredths", F.col("score_count") * 100))
 
 
-def term_averages(school: School, first_year: int = FIRST_RELIABLE_YEAR) -> DataFrame:
+def term_averages(
+    school: School, first_year: int = FIRST_RELIABLE_YEAR, categories: Collection[str] = ALL_CATEGORIES
+) -> DataFrame:
     """Each student's mean score per term and category. 'Overall' averages the marks, not the category means."""
     rank = term_rank(F.col("file_year"), F.col("term"), first_year)
-    return with_average(term_totals(school, first_year)).select(
+    return with_average(term_totals(school, first_year, categories)).select(
         *TERM_KEY, rank.alias("date_rank"), "year_level", "result_count", "average_result"
     )
 

@@ -22,7 +22,7 @@ from cohortflow.operators.regression import (
 )
 from cohortflow.operators.series import densify_periods, eligible_series, holdout_each, holdout_latest, pack_series
 from cohortflow.operators.statistics import percentile_flags
-from cohortflow.plans.academic.grades import FIRST_RELIABLE_YEAR, OVERALL, term_averages
+from cohortflow.plans.academic.grades import ALL_CATEGORIES, FIRST_RELIABLE_YEAR, OVERALL, term_averages
 from cohortflow.plans.people import has_left, students_in
 from cohortflow.sources.school import School
 from cohortflow.workspace import materialize
@@ -48,6 +48,7 @@ class TrendSettings:
     critical: float = 2.58
     low_percentile: float = 0.05
     high_percentile: float = 0.95
+    categories: tuple[str, ...] = ALL_CATEGORIES
 
     def __post_init__(self):
         if self.target is not None and not 1 <= self.target[1] <= TERMS_PER_YEAR:
@@ -82,7 +83,8 @@ def qualifying_series(averages: DataFrame, settings: TrendSettings) -> DataFrame
 def cohort_series(school: School, settings: TrendSettings) -> DataFrame:
     """The current cohort's qualifying series. Everybody else is dropped before their marks are joined and averaged."""
     members = school.community.join(current_cohort(school, settings).toDF("id"), "id", "left_semi")
-    return qualifying_series(term_averages(school.replacing(community=members), settings.first_year), settings)
+    averages = term_averages(school.replacing(community=members), settings.first_year, settings.categories)
+    return qualifying_series(averages, settings)
 
 
 def _every_term(series: DataFrame, settings: TrendSettings) -> DataFrame:
@@ -184,7 +186,7 @@ def trend_flags_t_intervals(school: School, settings: TrendSettings, confidence:
 
 def trend_flag_backtest(school: School, settings: TrendSettings) -> DataFrame:
     """What the model would have said about every student's overall average in every past term."""
-    overall = term_averages(school, settings.first_year).where(F.col("category") == OVERALL)
+    overall = term_averages(school, settings.first_year, [OVERALL])
     replayed = holdout_each(packed_averages(overall), settings.min_points)
     return flag_targets(fit_series(replayed), settings.critical).select(
         "student_id", "date_rank", "average_result", "n", "beta", "predicted", *INTERVAL_COLUMNS, "margin_flag"

@@ -45,7 +45,7 @@ def term_signals(school: School, as_of: date) -> DataFrame:
         .select(*_TERM_KEY)
     )
     marks = (
-        term_averages(school)
+        term_averages(school, categories=MARK_SIGNALS.values())
         .groupBy(*_TERM_KEY)
         .agg(
             *(

@@ -71,7 +71,7 @@ def _with_features(series: DataFrame) -> DataFrame:
 
 def grade_forecast(school: School, settings: TrendSettings, model_dir: str) -> DataFrame:
     """Train on the terms before the target, save the model, and forecast the target from the saved copy."""
-    overall = materialize(term_averages(school, settings.first_year).where(F.col("category") == OVERALL))
+    overall = materialize(term_averages(school, settings.first_year, [OVERALL]))
     past = packed_averages(overall.where(F.col("date_rank") < settings.target_rank).where(present("average_result")))
     examples = _with_features(holdout_each(past, MIN_EARLIER_TERMS + 1))
     departure = F.col("target.y").cast("double") - F.col("own_mean")

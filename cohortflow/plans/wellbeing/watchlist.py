@@ -19,10 +19,10 @@ MANY_ABSENT_DAYS = 10
 
 def wellbeing_watchlist(school: School, as_of: date, many_absent_days: int = MANY_ABSENT_DAYS) -> DataFrame:
     """Current students with a sudden drop, a falling trend, grades below their tests or many absences this year."""
-    settings = TrendSettings(as_of)
+    settings = TrendSettings(as_of, categories=(OVERALL,))
     series, predictions = concurrently(
         school.spark,
-        lambda: flag_slopes(cohort_series(school, settings).where(F.col("category") == OVERALL), settings),
+        lambda: flag_slopes(cohort_series(school, settings), settings),
         lambda: academic_predictor_flags(school, as_of),
     )
     trends = flag_targets(series, settings.critical).select("student_id", "margin_flag", "trend_flag")
