@@ -6,6 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.numeric import quotient
+
+EVENTS_PER_BLOCK = 10_000_000
+
 
 def dates_between(start: Column, end: Column) -> Column:
     """The array of dates from `start` to `end`; null, not descending, if `start` is the later one."""
@@ -18,23 +22,26 @@ def date_spine(spark: SparkSession, start: date, end: date, name: str) -> DataFr
     return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
 
 
-def carry_forward_state(events: DataFrame, keys: Sequence[str], bucket: str, order: str, switch: str) -> DataFrame:
-    """Add `state`: the last non-null `switch` of the key up to this row, in order of `bucket`, then `order`.
+def carry_forward_state(
+    events: DataFrame, keys: Sequence[str], day: str, serial: str, switch: str, block_size: int = EVENTS_PER_BLOCK
+) -> DataFrame:
+    """Add `state`: the key's last non-null `switch` up to this row, in order of `day` and a unique `serial` number.
 
-    No task sorts all of a key's events. They are scanned within their bucket, such as a day, and only one closing
-    state per bucket is carried along the key.
+    No task sorts all of a key's events, nor even all of one day's. They are scanned in blocks of a day and a range of
+    serial numbers, and only one closing state per block is carried along the key.
     """
-    bucket_key = [*keys, bucket]
-    closing = F.max_by(switch, F.when(F.col(switch).isNotNull(), F.col(order)))
-    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = events.withColumn("_block", F.coalesce(quotient(F.col(serial), block_size), F.lit(0)))
+    block_key = [*keys, day, "_block"]
+    closing = F.max_by(switch, F.when(F.col(switch).isNotNull(), F.col(serial)))
+    earlier = Window.partitionBy(*keys).orderBy(day, "_block").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        events.groupBy(*bucket_key)
+        blocks.groupBy(*block_key)
         .agg(closing.alias("_closing"))
-        .select(*bucket_key, F.last("_closing", ignorenulls=True).over(earlier).alias("_opening"))
+        .select(*block_key, F.last("_closing", ignorenulls=True).over(earlier).alias("_opening"))
     )
-    so_far = Window.partitionBy(*bucket_key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*block_key).orderBy(serial).rowsBetween(Window.unboundedPreceding, 0)
     state = F.coalesce(F.last(switch, ignorenulls=True).over(so_far), "_opening")
-    return events.join(openings, bucket_key).withColumn("state", state).drop("_opening")
+    return blocks.join(openings, block_key).withColumn("state", state).drop("_block", "_opening")
 
 
 def number_runs(rows: DataFrame, keys: Sequence[str], start: str, end: str | None = None) -> DataFrame:

@@ -127,10 +127,9 @@ def assessment_criteria(school: School) -> DataFrame:
 def refresh_results_store(school: School, path: str, run: int, year: int | None = None) -> StoredTable:
     """Store the results fact by year and semester, stamped with `run`: all of it, or only one year's semesters."""
     store = StoredTable(school.spark, path, by_columns(*SEMESTER_KEY))
-    results = assessment_results(school).withColumn("written_in_run", F.lit(run))
-    if year is None:
-        store.replace(results)
-    else:
+    stale = None
+    if year is not None:
+        school = school.replacing(student_classes=school.student_classes.where(F.col("file_year") == year))
         stale = {partition for partition in store.partitions() if partition[0] == str(year)}
-        store.replace(results.where(F.col("file_year") == year), stale)
+    store.replace(assessment_results(school).withColumn("written_in_run", F.lit(run)), stale)
     return store

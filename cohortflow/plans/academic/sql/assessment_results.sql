@@ -1,3 +1,4 @@
+-- Every assessed enrolment with each of its marks, or once without any.
 SELECT
     e.student_id, p.preferred, p.surname, e.file_year, e.file_semester, y.year_level,
     CASE

@@ -2,7 +2,8 @@
 WITH scales(result_types, marks, scores) AS (
     VALUES
         (['$attribute'], ['unsatisfactory', 'inconsistent', 'meets', 'excels', 'exceeds'], [0, 33.3, 66.6, 100, 100]),
-        (['$ibd', '$mypcalc', '$mypgrade'], ['1', '2', '3', '4', '5', '6', '7'], [0, 16.6, 33.3, 49.9, 66.5, 83.1, 100]),
+        (['$ibd', '$mypcalc', '$mypgrade'], ['1', '2', '3', '4', '5', '6', '7'],
+            [0, 16.6, 33.3, 49.9, 66.5, 83.1, 100]),
         (['$mypcriteria'], ['0', '1', '2', '3', '4', '5', '6', '7', '8'], [0, 12.5, 25, 37.5, 50, 62.5, 75, 87.5, 100]),
         (['$sacegrade'], ['e-', 'e', 'e+', 'd-', 'd', 'd+', 'c-', 'c', 'c+', 'b-', 'b', 'b+', 'a-', 'a', 'a+'],
             [0, 7.1, 14.3, 21.4, 28.6, 35.7, 42.9, 50, 57.1, 64.3, 71.4, 78.6, 85.7, 92.9, 100]),

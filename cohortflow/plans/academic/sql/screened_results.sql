@@ -1,3 +1,4 @@
+-- Each row of the results fact with its score and its reason. The lists are the codes of marks that don't count.
 WITH coded AS (
     SELECT
         student_id, file_year, file_semester, class_code, year_level, term,

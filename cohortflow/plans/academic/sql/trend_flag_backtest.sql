@@ -12,5 +12,6 @@ WITH overall AS (
 )
 SELECT
     student_id, date_rank, average_result, n, beta, predicted, interval_low, interval_high,
-    CASE WHEN average_result < interval_low THEN 'LOW' WHEN average_result > interval_high THEN 'HIGH' END AS margin_flag
+    CASE WHEN average_result < interval_low THEN 'LOW' WHEN average_result > interval_high THEN 'HIGH' END
+        AS margin_flag
 FROM line_intervals

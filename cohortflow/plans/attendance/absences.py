@@ -107,8 +107,10 @@ def attendance_rates(school: School, as_of: date) -> DataFrame:
 
     absent, affected = (count(F.array_intersect("days", name)) for name in ("absent", "affected"))
     counts = rows.withColumn("days", F.filter("days", lambda day: ~holds(day > F.col("leaving_date")))).select(
-        "student_id", "campus", count(F.col("days")).alias("school_days"),
-        absent.alias("absent_days"), (affected - absent).alias("interrupted_days"),
+        "student_id", "campus",
+        count(F.col("days")).alias("school_days"),
+        absent.alias("absent_days"),
+        (affected - absent).alias("interrupted_days"),
     )
     attended = F.col("school_days") - F.col("absent_days")
     return counts.withColumn("attendance_rate", F.try_divide(attended, "school_days"))

@@ -3,7 +3,8 @@ WITH entries AS (
     FROM school_diary
     WHERE kind = 'calendar' AND entry_date >= DATE '2021-09-07'
 ), days AS (
-    SELECT campus, CAST(unnest(generate_series(DATE '2022-03-07', DATE '2023-03-07', INTERVAL 1 DAY)) AS DATE) AS day_date
+    SELECT campus, CAST(unnest(generate_series(DATE '2022-03-07', DATE '2023-03-07', INTERVAL 1 DAY)) AS DATE)
+        AS day_date
     FROM (SELECT DISTINCT campus FROM school_diary)
 ), dated AS (
     SELECT * FROM days LEFT JOIN entries USING (campus, day_date)

@@ -1,3 +1,4 @@
+-- The dates of the last six months that a campus ended in session.
 SELECT campus, day_date
 FROM attendance_dates
 WHERE day_date <= DATE '2022-09-07'

@@ -1,5 +1,6 @@
 WITH today AS (
-    SELECT kind, class_code, teacher_code, CASE WHEN kind = 'roll' THEN period_number ELSE coded_period END AS period_number
+    SELECT kind, class_code, teacher_code,
+        CASE WHEN kind = 'roll' THEN period_number ELSE coded_period END AS period_number
     FROM diary_entries
     WHERE entry_date = DATE '2022-09-07'
 ), reliefs AS (

@@ -1,3 +1,4 @@
+-- The diary with the organiser's period codes read as period numbers.
 SELECT
     *,
     CASE

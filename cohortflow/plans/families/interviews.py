@@ -43,7 +43,9 @@ def _with_attendees(slots: DataFrame, community: DataFrame) -> DataFrame:
     living = community.where(is_living())
     details = ["title", *_NAMES]
     contacts = living.select(
-        "id", F.col("id").alias("living_contact_id"), somebody("spouse_id").alias("married_to"),
+        "id",
+        F.col("id").alias("living_contact_id"),
+        somebody("spouse_id").alias("married_to"),
         *(F.col(name).alias(f"contact_{name}") for name in details),
     )
     couples = optional_lookup(contacts, "married_to", person_details(living, "spouse", "id", *details), ["id"])
@@ -79,8 +81,10 @@ def interview_contact_numbers(school: School) -> DataFrame:
         "file_year", "cycle_code", "session_date", "description", "time_start",
         "staff_id", "staff_preferred", "staff_surname", "available_flag",
         "student_id", "student_given1", "student_surname", "tutor_group",
-        "contact_id", "contact_preferred", "contact_surname", relationship("contact"),
-        "spouse_id", "spouse_preferred", "spouse_surname", relationship("spouse"),
+        "contact_id", "contact_preferred", "contact_surname",
+        relationship("contact"),
+        "spouse_id", "spouse_preferred", "spouse_surname",
+        relationship("spouse"),
         F.coalesce("contact_phone", "spouse_phone").alias("phone_number"),
     ).distinct()
 
@@ -113,7 +117,8 @@ def interview_finish_times(school: School, cycle_code: str, session_date: date)
         materialize(with_person(grid, school.community, "staff", _NAMES, ["staff_id"]))
         .orderBy("last_start", "staff_id")
         .select(
-            "staff_id", "staff_preferred", "staff_surname", *map(_slot_name, GRID),
+            "staff_id", "staff_preferred", "staff_surname",
+            *map(_slot_name, GRID),
             twelve_hour_label(plus_minutes("last_start", SLOT_MINUTES)).alias("last_finish"),
         )
     )

@@ -1,3 +1,4 @@
+-- Mailable householders. The final list holds the markers that stand in the place of an address.
 WITH people AS (
     SELECT
         *,

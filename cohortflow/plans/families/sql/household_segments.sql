@@ -1,3 +1,4 @@
+-- Households by segment. The codes are the constituencies of current parents, future parents and former students.
 WITH members AS (
     SELECT
         id, [upper(rtrim(entry, ' ')) FOR entry IN constituencies] AS codes,

@@ -6,7 +6,8 @@ WITH living AS (
 SELECT DISTINCT
     i.file_year, cycle_code, session_date, description, time_start,
     staff_id, t.preferred AS staff_preferred, t.surname AS staff_surname, available_flag,
-    i.student_id, k.given1 AS student_given1, k.surname AS student_surname, regexp_extract(tutor, '^[^_]*') AS tutor_group,
+    i.student_id, k.given1 AS student_given1, k.surname AS student_surname,
+    regexp_extract(tutor, '^[^_]*') AS tutor_group,
     i.contact_id, c.preferred AS contact_preferred, c.surname AS contact_surname,
     CASE WHEN i.contact_id IS NOT NULL THEN coalesce(cr.relationship, 'No relationship') END AS contact_relationship,
     s.id AS spouse_id, s.preferred AS spouse_preferred, s.surname AS spouse_surname,

@@ -1,9 +1,11 @@
 WITH living AS (
-    SELECT id, spouse_id, title || ' ' || preferred || ' ' || surname AS full_name FROM community WHERE NOT deceased_flag
+    SELECT id, spouse_id, title || ' ' || preferred || ' ' || surname AS full_name
+    FROM community WHERE NOT deceased_flag
 ), bookings AS (
     SELECT
         staff_id, time_start, strftime(time_start, '%H:%M') AS starts,
-        c.full_name || if(s.id IS NULL, '', ' & ' || s.full_name) || ' (' || k.given1 || ' ' || k.surname || ')' AS details
+        c.full_name || if(s.id IS NULL, '', ' & ' || s.full_name) || ' (' || k.given1 || ' ' || k.surname || ')'
+            AS details
     FROM interview_slots
     JOIN community k ON k.id = student_id
     JOIN living c ON c.id = contact_id

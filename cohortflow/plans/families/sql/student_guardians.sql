@@ -12,7 +12,8 @@ WITH links AS (
 )
 SELECT
     student_id, g.id AS guardian_id, preferred AS guardian_name,
-    CASE WHEN upper(rtrim(default_email_code, ' ')) = 'O' OR rtrim(email, ' ') = '' THEN occup_email ELSE email END AS email,
+    CASE WHEN upper(rtrim(default_email_code, ' ')) = 'O' OR rtrim(email, ' ') = '' THEN occup_email ELSE email END
+        AS email,
     coalesce(filed.code, own.code, spouse.code) AS country_code,
     coalesce(upper(rtrim(country_code, ' ')), '') NOT IN ('', 'AUST') AS overseas
 FROM guardians

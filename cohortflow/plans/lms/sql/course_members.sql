@@ -3,10 +3,12 @@ WITH classes AS (
     SELECT * FROM courses JOIN subject_classes USING (file_year, file_semester, class_code)
 ), members AS (
     SELECT
-        class_seq, student_id AS user_id, 'Student' AS role, CAST(stop_date AS DATE) AS stop_day, section AS course_section,
+        class_seq, student_id AS user_id, 'Student' AS role, CAST(stop_date AS DATE) AS stop_day,
+        section AS course_section,
         if(upper(rtrim(status, ' ')) = 'LEF', 'deleted', 'active') AS user_status,
         CASE
-            WHEN normal_year_level IN (11, 12) AND month(stop_date) >= 10 AND month(as_of) NOT BETWEEN 2 AND 9 THEN 'Active'
+            WHEN normal_year_level IN (11, 12) AND month(stop_date) >= 10 AND month(as_of) NOT BETWEEN 2 AND 9
+                THEN 'Active'
             WHEN stop_date <= as_of OR user_status = 'deleted' THEN 'Deleted'
             ELSE 'Active'
         END AS enrollment_status

@@ -10,7 +10,8 @@ WITH links AS (
 )
 SELECT DISTINCT
     c.student_id, s.preferred AS student_preferred, s.surname AS student_surname, status AS student_status,
-    c.contact_type, contact_id, p.title AS contact_title, p.preferred AS contact_preferred, p.surname AS contact_surname,
+    c.contact_type, contact_id, p.title AS contact_title, p.preferred AS contact_preferred,
+    p.surname AS contact_surname,
     relationship, if(upper(rtrim(p.default_email_code, ' ')) = 'O', p.occup_email, p.email) AS contact_email,
     if(upper(rtrim(status, ' ')) = 'LEF', 'deleted', 'active') AS observer_status
 FROM candidates c

@@ -17,7 +17,7 @@ from cohortflow.plans.reliefs import organiser
 from cohortflow.plans.reliefs.organiser import SCHOOL_DOMAIN
 from cohortflow.sources.schemas import CLASS_KEY, TIMETABLE_SLOT_KEY
 from cohortflow.sources.school import School
-from cohortflow.workspace import materialize
+from cohortflow.workspace import materialize, materialize_as_table
 
 RETENTION_DAYS = 365
 RELIEF_KEY = ["relief_date", "period_number", "class_code", "absent_teacher_id", "relief_teacher_id"]
@@ -90,7 +90,7 @@ def daily_reliefs(school: School, documents: DataFrame, as_of: date, school_doma
     A replacement counts only if the timetable has that class in that period. It then also covers whatever else the
     absent teacher would have taught at the same time.
     """
-    wanted = materialize(_identified_replacements(school, documents, as_of, school_domain))
+    wanted = materialize_as_table(_identified_replacements(school, documents, as_of, school_domain))
     wanted = wanted.withColumns({**timetable_day("relief_date"), "plain_code": unaccented("class_code")})
     teacher = somebody("staff_id").alias("absent_teacher_id")
     lessons = school.timetable.select(*TIMETABLE_SLOT_KEY, "class_code", teacher).distinct()

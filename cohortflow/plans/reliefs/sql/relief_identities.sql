@@ -4,8 +4,10 @@ WITH codes AS (
     FROM relief_replacements_load
 )
 SELECT
-    c.file_id, teacher_code, min(s.id) AS staff_id, min(p.id) AS emergency_id, coalesce(staff_id, emergency_id) AS person_id,
-    CASE WHEN staff_id IS NOT NULL THEN 'staff' WHEN emergency_id IS NOT NULL THEN 'emergency' ELSE 'none' END AS matched_by,
+    c.file_id, teacher_code, min(s.id) AS staff_id, min(p.id) AS emergency_id,
+    coalesce(staff_id, emergency_id) AS person_id,
+    CASE WHEN staff_id IS NOT NULL THEN 'staff' WHEN emergency_id IS NOT NULL THEN 'emergency' ELSE 'none' END
+        AS matched_by,
     len(list_distinct(list(s.id) || list(p.id))) AS candidates
 FROM codes c
 LEFT JOIN community s ON s.staff_active AND upper(rtrim(s.staff_code, ' ')) = teacher_code

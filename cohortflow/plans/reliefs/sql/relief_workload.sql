@@ -4,7 +4,8 @@ SELECT
     count(DISTINCT class_code) AS classes, count(DISTINCT absent_teacher_id) AS teachers_covered,
     count(DISTINCT (relief_date, period_number)) FILTER (covering > 1) AS double_booked
 FROM (
-    SELECT *, count(DISTINCT absent_teacher_id) OVER (PARTITION BY relief_teacher_id, relief_date, period_number) AS covering
+    SELECT *, count(DISTINCT absent_teacher_id) OVER (PARTITION BY relief_teacher_id, relief_date, period_number)
+        AS covering
     FROM daily_reliefs
 )
 GROUP BY 1, 2

@@ -10,7 +10,7 @@ from cohortflow.plans.people import tutor_group
 from cohortflow.sources.schemas import STUDENT_YEAR_KEY
 from cohortflow.sources.school import School
 from cohortflow.sources.store import CsvExport, by_columns
-from cohortflow.workspace import materialize
+from cohortflow.workspace import materialize, materialize_as_table
 
 _MESSAGE_KEY = ["case_id", "contact_email"]
 
@@ -39,7 +39,7 @@ def mail_merge(school: School, students: DataFrame, include_overseas: bool = Fal
 
 def unreachable_contacts(school: School, students: DataFrame, include_overseas: bool = False) -> DataFrame:
     """The traced students whose families get no message from `mail_merge`, with the reason."""
-    links = materialize(students.join(_guardians(school, include_overseas), "student_id", "left"))
+    links = materialize_as_table(students.join(_guardians(school, include_overseas), "student_id", "left"))
     messages = links.where(has_text("guardian_name")).select(*_MESSAGE_KEY).distinct()
     reached = links.join(messages, _MESSAGE_KEY, "left_semi")
     reasons = [

@@ -56,12 +56,15 @@ def transmission_links(trace: Trace) -> DataFrame:
 
 def transmission_generations(trace: Trace) -> DataFrame:
     """Each student case's distance from the nearest index case, which is one that nothing links to."""
-    links = materialize(transmission_links(trace))
+    links = materialize_as_table(transmission_links(trace))
     sources = links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("sources"))
     cases = materialize(_student_tests(trace.requests).join(sources, "id", "left").fillna(0, ["sources"]))
     return cases.join(nearest_sources(cases.where(F.col("sources") == 0), links), "id").select(
-        F.col("id").alias("case_id"), "student_id", F.col("distance").alias("generation"),
-        F.col("source").alias("index_case_id"), "sources",
+        F.col("id").alias("case_id"),
+        "student_id",
+        F.col("distance").alias("generation"),
+        F.col("source").alias("index_case_id"),
+        "sources",
     )
 
 

@@ -105,7 +105,7 @@ def positive_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure log after one run over the earlier cases and one over all of them."""
-    trace, output_dir = Trace(School(spark, data_dir)), new_work_folder(spark, "tracing")
+    trace, output_dir = Trace(School(spark, data_dir)).settle(), new_work_folder(spark, "tracing")
     earlier = trace.exposures(reported_before=SECOND_RUN_FROM)
     for run, exposures in enumerate((earlier, trace.exposures()), start=1):
         _, count = registers.log_exposures(exposures, output_dir, run)

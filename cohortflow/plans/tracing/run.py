@@ -16,16 +16,16 @@ def run_contact_tracing(trace: Trace, output_dir: str, run: int = 1, include_ove
     Each is committed on its own and either replaces or skips what an earlier attempt wrote, so a stopped run is
     simply started again.
     """
-    school, contacts, students, exposures = trace.school, trace.contacts, trace.students, trace.exposures()
+    school, students = trace.school, trace.settle().students
     messages, roster, *_ = concurrently(
         school.spark,
         lambda: notifications.export_mail_merge(
             notifications.mail_merge(school, students, include_overseas), f"{output_dir}/mail_merge"
         ),
         lambda: notifications.export_roster(notifications.roster(school, students), f"{output_dir}/roster"),
-        lambda: StoredTable(school.spark, f"{output_dir}/contacts").replace(contacts),
+        lambda: StoredTable(school.spark, f"{output_dir}/contacts").replace(trace.contacts),
         lambda: registers.register_tests(trace.requests, output_dir),
-        lambda: registers.log_exposures(exposures, output_dir, run),
+        lambda: registers.log_exposures(trace.exposures(), output_dir, run),
     )
     return (
         trace.outcomes.select("case_id", "status", "problem", "missing_dates")

@@ -15,7 +15,8 @@ SELECT
     case_id,
     unnest(coalesce(listed, [contact_date - CAST(back AS INTEGER) FOR back IN range(greatest(days_prior, 0) + 1)]))
         AS session_date,
-    CASE WHEN student_id IS NOT NULL THEN 'student' WHEN staff_id IS NOT NULL THEN 'staff' ELSE 'year_level' END AS subject,
+    CASE WHEN student_id IS NOT NULL THEN 'student' WHEN staff_id IS NOT NULL THEN 'staff' ELSE 'year_level' END
+        AS subject,
     problem
 FROM requests
 WHERE problem IS NULL

@@ -1,3 +1,4 @@
+-- Each case's own, shared and hand-listed sessions, with those struck out by hand marked as removed.
 WITH own AS (
     SELECT * FROM case_sessions
 ), collected AS (

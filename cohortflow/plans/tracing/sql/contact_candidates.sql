@@ -1,3 +1,4 @@
+-- The contacts of traced cases from all sources, marked if they are already isolating.
 WITH found AS (
     SELECT case_id, 'class' AS source, session_date, class_code, period_number, student_id FROM classroom_contacts
     UNION

@@ -1,6 +1,7 @@
 SELECT
     case_id,
-    CASE WHEN problem IS NOT NULL THEN 'rejected' WHEN missing_dates IS NULL THEN 'traced' ELSE 'withheld' END AS status,
+    CASE WHEN problem IS NOT NULL THEN 'rejected' WHEN missing_dates IS NULL THEN 'traced' ELSE 'withheld' END
+        AS status,
     problem, missing_dates, coalesce(students, 0) AS students, coalesce(emails, 0) AS emails
 FROM (SELECT DISTINCT case_id, problem FROM case_dates)
 LEFT JOIN (

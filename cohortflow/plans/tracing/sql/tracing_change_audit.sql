@@ -1,6 +1,7 @@
 SELECT
     case_id,
-    CASE WHEN removed THEN 'period_removed' WHEN origin = 'manual' THEN 'manual_session_added' ELSE 'shared_room_added' END
+    CASE WHEN removed THEN 'period_removed' WHEN origin = 'manual' THEN 'manual_session_added'
+        ELSE 'shared_room_added' END
         AS action,
     session_date, class_code, period_number, CAST(NULL AS BIGINT) AS student_id
 FROM collected_sessions

@@ -1,3 +1,4 @@
+-- From a student case to each later one that it met shortly before that one's test.
 SELECT DISTINCT a.case_id AS src, b.case_id AS dst
 FROM (
     SELECT case_id, student_id, session_date FROM classroom_contacts

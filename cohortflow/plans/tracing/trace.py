@@ -34,8 +34,8 @@ class TracingSettings:
 class Trace:
     """The stages of tracing a batch of `cases`, by default all of the school's.
 
-    A stage is worked out when it is first asked for, and the ones that several others read are materialized, so any
-    combination of outputs costs one pass. Give `passengers` to reuse bus files that were already parsed.
+    A stage is worked out when it is first asked for, and the ones that several others read are materialized.
+    Give `passengers` to reuse bus files that were already parsed.
     """
 
     def __init__(
@@ -159,7 +159,12 @@ class Trace:
 
     @cached_property
     def _contacts(self) -> DataFrame:
-        return materialize_as_table(self._against_isolation("left_anti"))
+        return self._against_isolation("left_anti")
+
+    def settle(self) -> "Trace":
+        """Materialize the final contacts as well. Call this before taking more than one output from them."""
+        self._contacts = materialize_as_table(self._contacts)
+        return self
 
     @cached_property
     def contacts(self) -> DataFrame:

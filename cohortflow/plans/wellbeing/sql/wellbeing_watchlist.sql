@@ -19,5 +19,7 @@ FROM (
     FROM student_years
     LEFT JOIN absences USING (student_id)
     WHERE file_year = 2022 AND lower(rtrim(status, ' ')) <> 'lef'
-), LATERAL (SELECT sudden_drop::INTEGER + falling_trend::INTEGER + below_tests::INTEGER + often_absent::INTEGER AS signals)
+), LATERAL (
+    SELECT sudden_drop::INTEGER + falling_trend::INTEGER + below_tests::INTEGER + often_absent::INTEGER AS signals
+)
 WHERE signals > 0

@@ -23,7 +23,8 @@ def read_feed_folder(
 ) -> DataFrame:
     """The files of a folder or glob in the shape of the `feed_files` table, so that every loader takes either.
 
-    `file_id` is a hash of the path. `campus` is a name, or an expression over `_metadata.file_path`.
+    `file_id` is a hash of the path. `campus` is a name, or an expression over `_metadata.file_path`. Spark doesn't
+    list files of zero bytes.
     """
     files = (spark.readStream if streaming else spark.read).text(folder, wholetext=True)
     return files.select(

@@ -11,7 +11,8 @@ WITH due AS (
     WHERE kind = 'roll'
     GROUP BY ALL
 ), cancellations AS (
-    SELECT entry_date AS lesson_date, class_code, coded_period AS period_number FROM diary_entries WHERE kind = 'cancellation'
+    SELECT entry_date AS lesson_date, class_code, coded_period AS period_number
+    FROM diary_entries WHERE kind = 'cancellation'
 )
 SELECT due.*, if(first_roll_at IS NULL, 'missing', 'late') AS status, first_roll_at
 FROM due

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,6 +10,7 @@ from cohortflow import School
 from cohortflow.plans.academic import grades, predictors, results, trends
 from cohortflow.plans.academic.scales import normalize_scale
 from cohortflow.plans.academic.trends import TrendSettings
+from cohortflow.sources.layout import read_bucketed, write_bucketed
 from tests.builders import TODAY, decimals, term_grades
 from tests.comparison import assert_same_rows, rows_of
 
@@ -139,3 +141,24 @@ def test_grades_are_those_of_the_semester_before(school_of):
     tables["student_years"][0]["national_tests"] = [{"year_level": 7, "scaled_score": Decimal(500)}]
     flags = predictors.academic_predictor_flags(school_of(**tables), date(2022, 6, 30))
     assert rows_of(flags, "average_grade", "composite_z", "n", "predicted") == [(0.0, 0.0, 1, None)]
+
+
+def test_bucketed_marks_reach_their_series_without_a_shuffle(spark, data_root, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "true"})
+    school = School(spark, f"{data_root}/sf0.001")
+    expected = rows_of(trends.prediction_intervals(school, TrendSettings(TODAY)))
+    write_bucketed(school, "default", buckets=4)
+    intervals = trends.prediction_intervals(read_bucketed(school, "default"), TrendSettings(TODAY))
+    plan = intervals._jdf.queryExecution().executedPlan().toString()
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert shuffle_keys and not any(re.search("student_id.*(class_code|term|category)", key) for key in shuffle_keys)
+    assert_same_rows(intervals, expected)
+
+
+def test_the_backtest_and_t_intervals_agree_with_the_flags(four_students):
+    settings = TrendSettings(TODAY, categories=("Overall",))
+    flags = trends.academic_trend_flags(four_students, settings).where("date_rank = 26")
+    replayed = trends.trend_flag_backtest(four_students, settings).where("date_rank = 26")
+    assert_same_rows(replayed, flags.select(replayed.columns))
+    widened = trends.trend_flags_t_intervals(four_students, settings).where("student_id = 1")
+    assert rows_of(widened, "n", "critical", "margin_flag", "fixed_flag") == [(6, Decimal("4.60"), "LOW", "LOW")]

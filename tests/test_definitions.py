@@ -35,19 +35,19 @@ def physical_plan(rows) -> str:
 def intermediate_plans(spark, monkeypatch):
     """Collects the plans of everything that is checkpointed or saved, which the final plan no longer shows."""
     plans = []
-    frame_class = type(spark.range(0))
-    checkpoint, save = frame_class.checkpoint, DataFrameWriter.save
 
-    def recording_checkpoint(rows):
-        plans.append(physical_plan(rows))
-        return checkpoint(rows)
+    def record(owner, method, rows_of_owner):
+        original = getattr(owner, method)
 
-    def recording_save(writer, path):
-        plans.append(physical_plan(writer._df))
-        return save(writer, path)
+        def recording(self, *arguments):
+            plans.append(physical_plan(rows_of_owner(self)))
+            return original(self, *arguments)
 
-    monkeypatch.setattr(frame_class, "checkpoint", recording_checkpoint)
-    monkeypatch.setattr(DataFrameWriter, "save", recording_save)
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    for method in ("save", "parquet"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
     return plans
 
 

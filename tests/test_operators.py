@@ -96,7 +96,8 @@ def test_bridged_runs_reach_to_the_last_double(frame):
     assert bridged == [(1, 1, 2), (1, 5, 5), (2, 1, 6), (3, 1, 1), (3, 3, 3)]
 
 
-def test_carried_state_equals_a_sequential_scan(frame):
+@pytest.mark.parametrize("block_size", [30, 1000])
+def test_carried_state_equals_a_sequential_scan(block_size, frame):
     generator = random.Random(6)
     switches = [True, False, None, None, None]
     events = [(generator.randrange(3), generator.randrange(40), seq, generator.choice(switches)) for seq in range(200)]
@@ -105,7 +106,7 @@ def test_carried_state_equals_a_sequential_scan(frame):
         states[key] = states.get(key) if switch is None else switch
         expected.append((seq, states[key]))
     rows = frame("key int, day int, seq int, switch boolean", events)
-    carried = sequences.carry_forward_state(rows, ["key"], "day", "seq", "switch")
+    carried = sequences.carry_forward_state(rows, ["key"], "day", "seq", "switch", block_size)
     assert_same_rows(carried.select("seq", "state"), expected)
 
 
