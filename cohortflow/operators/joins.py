@@ -111,7 +111,7 @@ def clashing_pairs(
     """Members that claim the same group, as `first` < `second`, where each group is meant to have only one.
 
     Groups with a single member are dropped before pairing. A crowded group is cut into blocks, and each pair of
-    blocks is a join key of its own, so no task sees more than two blocks of it at a time.
+    blocks is a join key of its own, so its pairs are spread over all tasks.
     """
     group = list(group)
     members = rows.select(*group, member).distinct()

@@ -126,7 +126,7 @@ def assessment_criteria(school: School) -> DataFrame:
 
 def refresh_results_store(school: School, path: str, run: int, year: int | None = None) -> StoredTable:
     """Store the results fact by year and semester, stamped with `run`: all of it, or only one year's semesters."""
-    store = StoredTable(school.spark, path, by_columns(*SEMESTER_KEY))
+    store = StoredTable(school.spark, path, by_columns(*SEMESTER_KEY), rebalance=False)
     stale = None
     if year is not None:
         school = school.replacing(student_classes=school.student_classes.where(F.col("file_year") == year))

@@ -54,6 +54,12 @@ def students_in(school: School, year: int) -> DataFrame:
     return school.student_years.where(F.col("file_year") == year)
 
 
+def enrolments_in_years_of(school: School, rows: DataFrame) -> DataFrame:
+    """The enrolments of the few years that `rows` are filed under, by a filter that reaches the scan."""
+    years = [year for (year,) in rows.select("file_year").distinct().collect()]
+    return school.student_classes.where(F.col("file_year").isin(years))
+
+
 def class_memberships(enrolments: DataFrame) -> DataFrame:
     """One row per student and class, however often they are enrolled, with the last `stop_day`; null while open."""
     stop_day = F.when(F.bool_and(F.isnotnull("stop_date")), F.max("stop_date").cast("date"))

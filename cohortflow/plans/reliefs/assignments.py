@@ -49,13 +49,16 @@ def _staff_codes(school: School) -> DataFrame:
 def relief_identities(school: School, documents: DataFrame, school_domain: str = SCHOOL_DOMAIN) -> DataFrame:
     """Who is behind each teacher code of a file: active staff with that code, else an emergency teacher by email."""
     mentioned = F.explode(F.array(F.upper("absent_teacher_code"), F.upper("relief_teacher_code")))
-    codes = organiser.replacements(documents).select("file_id", mentioned.alias("teacher_code"))
-    candidates = F.coalesce("staff_count", F.lit(0)) + F.coalesce("further_candidates", F.lit(0))
-    return (
-        codes.where(F.col("teacher_code") != "")
+    codes = (
+        organiser.replacements(documents)
+        .select("file_id", mentioned.alias("teacher_code"))
+        .where(F.col("teacher_code") != "")
         .distinct()
         .withColumn("code", code("teacher_code"))
-        .join(_staff_codes(school), "code", "left")
+    )
+    candidates = F.coalesce("staff_count", F.lit(0)) + F.coalesce("further_candidates", F.lit(0))
+    return (
+        salted_join(codes, _staff_codes(school), ["code"], spread_by=["file_id"], how="left")
         .join(_emergency_codes(school, documents, school_domain), ["file_id", "code"], "left")
         .withColumns({**resolve_identity("staff", "emergency"), "candidates": candidates})
         .select("file_id", "teacher_code", "staff_id", "emergency_id", "person_id", "matched_by", "candidates")
@@ -71,11 +74,11 @@ def _identified_replacements(school: School, documents: DataFrame, as_of: date,
         .where(~is_expired("relief_date", as_of, RETENTION_DAYS) & (F.col("relief_teacher_code") != ""))
         .withColumns({"code": code("relief_teacher_code"), "absent_code": code("absent_teacher_code")})
     )
-    # Every entry that leaves the absent teacher blank has the same code.
+    # Blanks and placeholders put the same code on entries of every file.
+    for key, known in (("absent_code", absentees), ("code", staff)):
+        coded = salted_join(coded, known, [key], spread_by=["file_id"], how="left")
     return (
-        salted_join(coded, absentees, ["absent_code"], spread_by=["file_id"], how="left")
-        .join(staff, "code", "left")
-        .join(_emergency_codes(school, documents, school_domain), ["file_id", "code"], "left")
+        coded.join(_emergency_codes(school, documents, school_domain), ["file_id", "code"], "left")
         .withColumn("relief_teacher_id", resolve_identity("staff", "emergency")["person_id"])
         .withColumn("period_number", decode_period("period_code"))
         .where(present("relief_teacher_id", "period_number"))

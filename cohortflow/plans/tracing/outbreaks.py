@@ -1,6 +1,6 @@
 """How infection spread: attack rates, generations, clusters, and how far one student's week reaches."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import present
@@ -8,6 +8,7 @@ from cohortflow.functions.text import has_text
 from cohortflow.operators.graph import connected_components, nearest_sources
 from cohortflow.operators.joins import salted_join
 from cohortflow.plans.attendance.absences import SKETCH_PRECISION
+from cohortflow.plans.people import enrolments_in_years_of
 from cohortflow.plans.tracing.trace import Trace
 from cohortflow.sources.schemas import CLASS_KEY, ENROLMENT_KEY, SEMESTER_KEY, TIMETABLE_SLOT_KEY
 from cohortflow.sources.school import School
@@ -90,26 +91,20 @@ def approx_contact_reach(school: School) -> DataFrame:
     """For every student and semester, their weekly room-periods and the estimated number of others they meet there.
 
     Listing who meets whom is quadratic in the size of a class. Instead each class's students go into one sketch,
-    and sketches are merged from classes to rooms, back to classes, and on to students. The lists of places are no
-    longer than a class's, and then a student's, weekly timetable.
+    and sketches are merged from classes to rooms, back to classes, and on to students.
     """
     place = [*TIMETABLE_SLOT_KEY, "room"]
+    student_key = ["student_id", *SEMESTER_KEY]
     rooms = school.timetable.where(has_text("room")).select(*place, "class_code").distinct()
-    enrolments = school.student_classes.select(*ENROLMENT_KEY)
+    enrolments = enrolments_in_years_of(school, school.timetable).select(*ENROLMENT_KEY)
     merged = F.hll_union_agg("sketch").alias("sketch")
 
+    def per_student(by_class: DataFrame) -> GroupedData:
+        return salted_join(enrolments, by_class, CLASS_KEY, spread_by=["student_id"]).groupBy(*student_key)
+
     classes = enrolments.groupBy(*CLASS_KEY).agg(F.hll_sketch_agg("student_id", SKETCH_PRECISION).alias("sketch"))
     occupants = rooms.join(classes, CLASS_KEY).groupBy(*place).agg(merged)
-    neighbourhoods = (
-        rooms.join(occupants, place)
-        .groupBy(*CLASS_KEY)
-        .agg(merged, F.collect_list(F.struct("day_number", "period_number", "room")).alias("places"))
-    )
-    return (
-        salted_join(enrolments.distinct(), neighbourhoods, CLASS_KEY, spread_by=["student_id"])
-        .groupBy("student_id", *SEMESTER_KEY)
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("bigint").alias("places"),
-            (F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1).alias("reach"),
-        )
-    )
+    neighbourhoods = rooms.join(occupants, place).groupBy(*CLASS_KEY).agg(merged)
+    places = per_student(rooms).agg(F.count_distinct("day_number", "period_number", "room").alias("places"))
+    reach = per_student(neighbourhoods).agg((F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1).alias("reach"))
+    return places.join(reach, student_key)

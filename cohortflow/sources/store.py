@@ -55,17 +55,21 @@ class _Commit:
 class StoredTable:
     """A table at `path`. A change to a partitioned table reads and writes only the partitions that it touches.
 
-    Readers needn't know how a table is partitioned; writers must say.
+    Readers needn't know how a table is partitioned; writers must say. Turn `rebalance` off for a table so large that
+    every task fills a file for each partition anyway, which saves a shuffle of all of it.
     """
 
     file_format = "parquet"
     read_options: Mapping[str, object] = {}
     write_options: Mapping[str, object] = {}
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Mapping[str, Column] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Mapping[str, Column] | None = None, rebalance: bool = True
+    ):
         self.spark = spark
         self.path = path
         self._partition_by = dict(partition_by or {})
+        self._rebalance = rebalance and bool(self._partition_by)
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -190,7 +194,7 @@ class StoredTable:
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into files of even size. Unlike `repartition`, this splits a large partition."""
-        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        return rows.hint("rebalance", *self._partition_by) if self._rebalance else rows
 
     def _write(self, rows: DataFrame) -> list[str]:
         newest = max((int(name.removeprefix(_VERSION)) for name in self._versions()), default=0)

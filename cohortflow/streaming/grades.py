@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.plans.academic.grades import TERM_KEY, term_totals, with_average
+from cohortflow.plans.people import enrolments_in_years_of
 from cohortflow.sources.school import School
 from cohortflow.sources.store import AggregateTable, by_columns
 from cohortflow.streaming.runner import start_stream
@@ -25,9 +26,7 @@ def track_term_averages(
     """Keep term averages current. Exact sums are stored with them, so each average is only ever rounded once."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # New marks are nearly all for one year, and only that year's enrolments need to be read.
-        years = [year for (year,) in batch.select("file_year").distinct().collect()]
-        enrolments = school.student_classes.where(F.col("file_year").isin(years))
+        enrolments = enrolments_in_years_of(school, batch)
         totals = term_totals(school.replacing(student_results=batch, student_classes=enrolments))
         averages_table(batch.sparkSession, output_dir).add(totals, batch_id)
 
