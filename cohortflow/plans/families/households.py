@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import all_of, any_of, first_match, present, somebody
+from cohortflow.functions.logic import all_of, any_of, first_match, holds, present, somebody
 from cohortflow.functions.text import is_code
 from cohortflow.operators.joins import optional_lookup
 from cohortflow.plans.people import is_family_contact, person_details, preferred_email
@@ -21,6 +21,7 @@ ALUMNUS_YEAR_LEVEL = 9
 
 CHILD_LISTS = ["current_ids", "enrolled_ids", "registered_ids"]
 _ROLES = ("primary", "spouse")
+_MEMBER_DETAILS = ("title", "gender", "is_parent", "is_future_parent", "is_alumnus", "past_last_year_level")
 _DIRECTORY_COLUMNS = [
     *(f"{role}_{name}" for role in _ROLES for name in ("id", "preferred", "surname", "email")),
     "address1", "locality", "country",
@@ -29,16 +30,16 @@ _DIRECTORY_COLUMNS = [
 
 def _households(school: School) -> DataFrame:
     def belongs_to(constituency: tuple[str, ...]) -> Column:
-        return F.exists("constituencies", lambda entry: is_code(entry, *constituency))
+        return holds(F.exists("constituencies", lambda entry: is_code(entry, *constituency)))
 
     traits = {
         "email": preferred_email(allow_both=True),
         "is_parent": belongs_to(CURRENT_PARENT),
         "is_future_parent": belongs_to(FUTURE_PARENT),
-        "is_alumnus": belongs_to(FORMER_STUDENT) & (F.col("past_last_year_level") >= ALUMNUS_YEAR_LEVEL),
+        "is_alumnus": belongs_to(FORMER_STUDENT) & holds(F.col("past_last_year_level") >= ALUMNUS_YEAR_LEVEL),
     }
     people = school.community.withColumns(traits)
-    details = ["id", "preferred", "surname", *traits]
+    details = ["id", "preferred", "surname", "email", *_MEMBER_DETAILS]
     primaries = people.where((F.col("id") > 0) & ~F.col("spouse_flag")).select(
         *(F.col(name).alias(f"primary_{name}") for name in details),
         somebody("address_id").alias("address_id"),
@@ -87,8 +88,11 @@ def household_children(school: School) -> DataFrame:
     return adults.join(links, "linked_id", "left").groupBy("primary_id").agg(*map(id_list, CHILD_LISTS), children)
 
 
-def household_segments(school: School) -> DataFrame:
-    """The mailing list: each household under the first segment that it qualifies for. The others are left off."""
+def household_segments(school: School, detailed: bool = False) -> DataFrame:
+    """The mailing list: each household under the first segment that it qualifies for. The others are left off.
+
+    `detailed` adds what a letter needs to address each adult, and the ties to the school that decided the segment.
+    """
 
     def one_member_is(*traits: str) -> Column:
         return any_of(all_of(F.col(f"{role}_is_{trait}") for trait in traits) for role in _ROLES)
@@ -101,9 +105,10 @@ def household_segments(school: School) -> DataFrame:
         (F.isnotnull("registered_ids"), "FPREG"),
         (one_member_is("alumnus"), "OS"),
     ]
+    details = [f"{role}_{name}" for role in _ROLES for name in _MEMBER_DETAILS] if detailed else []
     return (
         _households(school)
         .join(household_children(school), "primary_id")
-        .select(*_DIRECTORY_COLUMNS, *CHILD_LISTS, first_match(segments).alias("group_code"))
+        .select(*_DIRECTORY_COLUMNS, *CHILD_LISTS, first_match(segments).alias("group_code"), *details)
         .where(present("group_code"))
     )

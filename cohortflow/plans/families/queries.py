@@ -35,6 +35,11 @@ def household_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_view(households.household_segments(School(spark, data_dir)), "household_segments")
 
 
+def household_segment_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mailing list with each adult's title, gender and ties to the school, for personalised letters."""
+    return households.household_segments(School(spark, data_dir), detailed=True)
+
+
 def call_priorities_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phone lists as typed rows. Rejected lines are also put into a quarantine."""
     lines = materialize(interviews.parse_call_priorities(School(spark, data_dir).feed_files))

@@ -1,11 +1,3 @@
--- Households by segment. The codes are the constituencies of current parents, future parents and former students.
-WITH members AS (
-    SELECT
-        id, [upper(rtrim(entry, ' ')) FOR entry IN constituencies] AS codes,
-        list_has_any(codes, ['@PC', 'PC']) AS parent, list_contains(codes, '@PF') AS future_parent,
-        list_contains(codes, 'OS') AND past_last_year_level >= 9 AS alumnus
-    FROM community
-)
 SELECT
     h.*, current_ids, enrolled_ids, registered_ids,
     CASE
@@ -18,6 +10,6 @@ SELECT
     END AS group_code
 FROM household_directory h
 JOIN household_children USING (primary_id)
-JOIN members p ON p.id = primary_id
-LEFT JOIN members s ON s.id = spouse_id
+JOIN household_members p ON p.id = primary_id
+LEFT JOIN household_members s ON s.id = spouse_id
 WHERE group_code IS NOT NULL
