@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.filesystem import Folder
@@ -16,7 +17,6 @@ from cohortflow.filesystem import Folder
 # predictions don't.
 _WEIGHT_DECIMALS = 6
 _RIDGE = 1e-3
-_AUC_DECIMALS = 5
 
 
 @dataclass(frozen=True)
@@ -67,13 +67,8 @@ def train(examples: DataFrame, features: Sequence[str], label: str, logistic: bo
 
 
 def area_under_roc(rows: DataFrame, probability: str, outcome: str) -> float | None:
-    """The chance that a true outcome got a higher probability than a false one; None unless both occur.
-
-    Probabilities are binned first, so the one sorted pass covers at most 100,001 rows.
-    """
-    bins = rows.groupBy(F.round(probability, _AUC_DECIMALS).alias("bin")).agg(
-        F.count_if(outcome).cast("double").alias("true"), F.count_if(~F.col(outcome)).cast("double").alias("false")
-    )
-    beaten = F.sum("false").over(Window.orderBy("bin")) - F.col("false") / 2
-    area = F.try_divide(F.sum(F.col("true") * F.col("beaten")), F.sum("true") * F.sum("false"))
-    return bins.withColumn("beaten", beaten).agg(area).first()[0]
+    """The chance that a true outcome got a higher probability than a false one; None unless both occur."""
+    if rows.select(outcome).distinct().count() < 2:
+        return None
+    labelled = rows.select(probability, F.col(outcome).cast("double").alias("label"))
+    return BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(labelled)

@@ -13,7 +13,7 @@ from cohortflow.operators.regression import SUM_COLUMNS, score_against_group, sc
 from cohortflow.operators.statistics import ZScore, group_zscores, latest_period_average
 from cohortflow.plans.academic.grades import mean_score, subject_grades
 from cohortflow.sources.school import School
-from cohortflow.workspace import materialize
+from cohortflow.workspace import materialize, materialize_as_table
 
 CRITICAL_95 = 1.96
 
@@ -69,7 +69,7 @@ def _tests_and_grades(school: School, as_of: date) -> DataFrame:
         .groupBy("student_id", "year_level")
         .agg(mean_score().alias("average_grade"))
     )
-    return materialize(composite_scores(school).join(grades, "student_id").select(*_STUDENT_COLUMNS))
+    return materialize_as_table(composite_scores(school).join(grades, "student_id").select(*_STUDENT_COLUMNS))
 
 
 def academic_predictor_flags(

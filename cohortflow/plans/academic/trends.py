@@ -25,7 +25,7 @@ from cohortflow.operators.statistics import percentile_flags
 from cohortflow.plans.academic.grades import ALL_CATEGORIES, FIRST_RELIABLE_YEAR, OVERALL, term_averages
 from cohortflow.plans.people import has_left, students_in
 from cohortflow.sources.school import School
-from cohortflow.workspace import materialize
+from cohortflow.workspace import materialize_as_table
 
 SERIES_KEY = ["student_id", "category"]
 TERM_COLUMNS = [*SERIES_KEY, "date_rank", "file_year", "term", "year_level", "average_result"]
@@ -121,7 +121,7 @@ def flag_slopes(series: DataFrame, settings: TrendSettings) -> DataFrame:
     The percentiles are those of the published rows, in which a slope appears once for every term.
     """
     return percentile_flags(
-        materialize(fit_series(series).drop("train")),
+        materialize_as_table(fit_series(series).drop("train")),
         ["category"],
         "beta",
         settings.low_percentile,
