@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.logic import ColumnOrName, holds
 from cohortflow.functions.text import matches
 from cohortflow.operators.columns import evaluate_once
-from cohortflow.sources.store import StoredTable
+from cohortflow.sources.store import StoredTable, by_month
 
 FILE_COLUMNS = ["file_id", "campus", "file_name", "received_at"]
 LINE_KEY = ["file_id", "line_number"]
@@ -23,12 +23,12 @@ def read_feed_folder(
 ) -> DataFrame:
     """The files of a folder or glob in the shape of the `feed_files` table, so that every loader takes either.
 
-    `file_id` is a hash of the path. `campus` is a name, or an expression over `_metadata.file_path`. Spark doesn't
-    list files of zero bytes.
+    `file_id` is a hash of the path and the time of writing, so a file sent again under its name is a new delivery.
+    `campus` is a name, or an expression over `_metadata.file_path`. Spark doesn't list files of zero bytes.
     """
     files = (spark.readStream if streaming else spark.read).text(folder, wholetext=True)
     return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
         F.lit(feed).alias("feed"),
         F.lit(campus).alias("campus"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -106,10 +106,10 @@ def xml_text(record: Column, name: str) -> Column:
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Set rejected lines aside with their file. Returns those that weren't there yet."""
     rejected = lines.where(~F.col("accepted")).select(*FILE_COLUMNS, "line_number", "raw_line")
-    return StoredTable(lines.sparkSession, path).insert_unseen(rejected, LINE_KEY)
+    return StoredTable(lines.sparkSession, path, by_month("received_at")).insert_unseen(rejected, LINE_KEY)
 
 
 def quarantine_files(documents: DataFrame, path: str) -> DataFrame:
     """Set aside the files that have a `problem`, with their content. Returns those that weren't there yet."""
     rejected = documents.where(F.col("problem").isNotNull()).select(*FILE_COLUMNS, "problem", "content")
-    return StoredTable(documents.sparkSession, path).insert_unseen(rejected, ["file_id"])
+    return StoredTable(documents.sparkSession, path, by_month("received_at")).insert_unseen(rejected, ["file_id"])

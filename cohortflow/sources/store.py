@@ -35,12 +35,12 @@ def by_columns(*names: str) -> dict[str, Column]:
 
 def by_month(date_column: str) -> dict[str, Column]:
     """Partition a table by the month of a date, without adding a column to it."""
-    return {"month": F.trunc(date_column, "month")}
+    return {f"{date_column}_month": F.trunc(date_column, "month")}
 
 
 def by_week(date_column: str) -> dict[str, Column]:
     """Like `by_month`, for tables whose recent partitions are read again and again."""
-    return {"week": F.trunc(date_column, "week")}
+    return {f"{date_column}_week": F.trunc(date_column, "week")}
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,7 @@ class StoredTable:
     every task fills a file for each partition anyway, which saves a shuffle of all of it.
     """
 
+    max_layers = 16
     file_format = "parquet"
     read_options: Mapping[str, object] = {}
     write_options: Mapping[str, object] = {}
@@ -102,8 +103,11 @@ class StoredTable:
         self._folder.publish_text(f"{_COMMITS}/{commit.number:010d}.json", json.dumps(asdict(commit)))
         return self._scan(written, rows.schema)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        return self.replace(rows, partitions=())
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add rows, as one more layer of the partitions that they belong in. Returns them as written."""
+        written = self.replace(rows, partitions=(), batch_id=batch_id)
+        self.compact(self.max_layers)
+        return written
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row for each key that isn't stored yet. Rows with equal keys must belong in the same partition."""
@@ -156,9 +160,10 @@ class StoredTable:
         values = rows.select(*(value.cast("string").alias(name) for name, value in self._partition_by.items()))
         return {tuple(value or _NULL_PARTITION for value in row) for row in values.distinct().collect()}
 
-    def compact(self) -> None:
-        """Gather the small files that many appends leave behind."""
-        self.replace(self.read().hint("rebalance"))
+    def compact(self, max_layers: int = 1) -> None:
+        """Rewrite as one layer each partition that appends have left with more than `max_layers`."""
+        if crowded := _deeper_than(max_layers, self._last_commit().folders):
+            self.replace(self.read(crowded), crowded)
 
     def current_folders(self) -> list[str]:
         """Where the table's files are now, for tools other than Spark."""
@@ -167,8 +172,11 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Folders of replaced data and stopped writes. They can be removed once no job is using the table."""
         commit = self._last_commit()
-        written = {name for version in self._versions() for name in self._leaves(version, commit.partition_by)}
-        return [f"{self.path}/{name}" for name in sorted(written - set(commit.folders))]
+        live, superseded = set(commit.folders), []
+        for version in self._versions():
+            leaves = set(self._leaves(version, commit.partition_by))
+            superseded += sorted(leaves - live) if leaves & live else [version]
+        return [f"{self.path}/{name}" for name in superseded]
 
     def _before_reading_twice(self, batch: DataFrame) -> DataFrame:
         """Finding a batch's partitions is a pass of its own over the batch, unless the table has just one."""
@@ -197,6 +205,8 @@ class StoredTable:
         return rows.hint("rebalance", *self._partition_by) if self._rebalance else rows
 
     def _write(self, rows: DataFrame) -> list[str]:
+        if _VERSION.rstrip("=") in map(str.lower, rows.columns):
+            raise ValueError("a column named version would be read back as the number of its folder")
         newest = max((int(name.removeprefix(_VERSION)) for name in self._versions()), default=0)
         version = f"{_VERSION}{newest + 1}"
         writer = self._arrange(rows.withColumns(self._partition_by)).write.partitionBy(list(self._partition_by))
@@ -214,37 +224,25 @@ class StoredTable:
 class AggregateTable(StoredTable):
     """A table of aggregates that `fold` can merge again, such as sums or latest values, fed by a stream.
 
-    A batch is folded and appended, which costs the same however large the table is. Reading folds the layers that
-    this leaves, and a partition is rewritten as one once it has more than `max_layers`.
+    A batch is folded and appended, which costs the same however large the table is. Reading, and so compacting,
+    folds the layers that this leaves.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Mapping[str, Column],
-        fold: Callable[[DataFrame], DataFrame],
-        max_layers: int = 16,
+        self, spark: SparkSession, path: str, partition_by: Mapping[str, Column], fold: Callable[[DataFrame], DataFrame]
     ):
         super().__init__(spark, path, partition_by)
         self._fold = fold
-        self._max_layers = max_layers
-
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        layers = super().read(partitions)
-        return self._fold(layers) if self._deeper_than(1) else layers
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Count a batch in. Its id is committed with its rows, so a batch that is delivered again is skipped."""
         applied = self._last_commit().batch_id
         if applied is None or batch_id > applied:
-            self.replace(self._fold(batch), partitions=(), batch_id=batch_id)
-        if crowded := self._deeper_than(self._max_layers):
-            self.replace(self.read(crowded), crowded)
+            self.append(self._fold(batch), batch_id)
 
-    def _deeper_than(self, layers: int) -> set[Partition]:
-        depths = Counter(map(_partition_of, self._last_commit().folders))
-        return {partition for partition, depth in depths.items() if depth > layers}
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        layers = super()._scan(folders, schema)
+        return self._fold(layers) if _deeper_than(1, folders) else layers
 
 
 class CsvExport(StoredTable):
@@ -266,3 +264,7 @@ class CsvExport(StoredTable):
 
 def _partition_of(folder: str) -> Partition:
     return tuple(unquote(part.split("=", 1)[1]) for part in folder.split("/")[1:])
+
+
+def _deeper_than(layers: int, folders: list[str]) -> set[Partition]:
+    return {partition for partition, depth in Counter(map(_partition_of, folders)).items() if depth > layers}

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow.plans.tracing.registers import log_exposures
 from cohortflow.plans.tracing.trace import Trace, TracingSettings
 from cohortflow.sources.school import School
-from cohortflow.sources.store import StoredTable
+from cohortflow.sources.store import StoredTable, by_month
 from cohortflow.streaming.runner import start_stream
 
 
 def untraced_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/untraced_cases")
+    return StoredTable(spark, f"{output_dir}/untraced_cases", by_month("reported_at"))
 
 
 def trace_reported_cases(

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from cohortflow import cli
@@ -39,6 +41,12 @@ def test_a_job_loads_a_folder_of_files(run, tmp_path, out):
     assert any("424242" in line and "inserted" in line for line in printed.splitlines())
 
 
+@pytest.mark.parametrize("job", ["load-boardings", "load-reliefs", "import-health-cards", "extract-photos"])
+def test_a_job_commits_its_tables(job, run, out):
+    run("job", job, "--as-of", "2022-09-07", "--out", out)
+    assert list(Path(out).glob("**/_commits/*.json"))
+
+
 def test_a_stream_works_off_what_has_arrived(run, spark, out):
     run("stream", "marked-lessons", "--out", out)
     assert lessons_table(spark, out).read().count() > 0

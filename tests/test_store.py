@@ -1,4 +1,5 @@
 import csv
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -35,10 +36,16 @@ def test_inserting_again_adds_nothing_even_for_null_keys(table, frame):
     assert_same_rows(table.insert_unseen(frame(SCHEMA, first * 2), ["day", "key"]), first)
     again = [(day, key, "changed") for day, key, _ in first] + [(JULY, 1, "d")]
     assert rows_of(table.insert_unseen(frame(SCHEMA, again), ["day", "key"])) == [(JULY, 1, "d")]
-    table.compact()
     assert_same_rows(table.read(), [*first, (JULY, 1, "d")])
 
 
+def test_compacting_keeps_every_row(table, frame):
+    for _ in range(3):
+        table.append(frame(SCHEMA, [(JUNE, 1, "a")]))
+    table.compact()
+    assert (rows_of(table.read()), len(table.current_folders())) == ([(JUNE, 1, "a")] * 3, 1)
+
+
 def test_changes_leave_other_partitions_where_they_are(table, frame):
     table.replace(frame(SCHEMA, [(JUNE, 1, "a"), (JULY, 1, "b"), (JULY, 2, None)]))
     june, july = table.current_folders()
@@ -87,11 +94,27 @@ def test_a_stopped_write_leaves_the_previous_state(table, frame, monkeypatch):
     assert_same_rows(table.read(), batch)
 
 
+def test_removing_superseded_folders_loses_nothing_and_erases_deleted_rows(spark, out, table, frame):
+    table.replace(frame(SCHEMA, [(JUNE, 1, "kept"), (JULY, 2, "secret")]))
+    table.append(frame(SCHEMA, [(JULY, 3, "secret"), (JULY, 4, "kept")]))
+    table.delete(F.col("value") == "secret")
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    table.append(frame(SCHEMA, [(JULY, 5, "kept")]))
+    assert rows_of(table.read(), "key") == rows_of(spark.read.parquet(out), "key") == [(1,), (4,), (5,)]
+
+
+def test_a_column_cannot_be_named_like_the_version_folders(spark, out):
+    with pytest.raises(ValueError, match="version"):
+        StoredTable(spark, out).replace(spark.range(1).toDF("Version"))
+
+
 def test_batches_count_once_and_their_layers_are_folded(spark, out, frame):
     def fold(rows):
         return rows.groupBy("day").agg(F.sum("amount").alias("amount"))
 
-    totals = AggregateTable(spark, out, by_month("day"), fold, max_layers=2)
+    totals = AggregateTable(spark, out, by_month("day"), fold)
+    totals.max_layers = 2
     for batch_id, total, layers in [(0, 2, 1), (0, 2, 1), (1, 4, 2), (0, 4, 2), (2, 6, 1), (2, 6, 1)]:
         totals.add(frame("day date, amount int", [(JUNE, 1), (JUNE, 1)]), batch_id)
         assert (rows_of(totals.read()), len(totals.current_folders())) == ([(JUNE, total)], layers)

@@ -107,10 +107,10 @@ def test_alerts_are_raised_revised_and_withdrawn(spark, school_of, tmp_path, out
 def test_trips_survive_a_stop_between_their_two_commits(spark, data_root, out, monkeypatch):
     append = StoredTable.append
 
-    def stop_at_the_log(table, rows):
+    def stop_at_the_log(table, *arguments):
         if table.path.endswith("boardings"):
             raise InterruptedError("stopped on purpose")
-        return append(table, rows)
+        return append(table, *arguments)
 
     data_dir = f"{data_root}/sf0.001"
     files = School(spark, data_dir).stream("feed_files")
@@ -129,3 +129,17 @@ def test_bus_files_stream_from_a_folder(spark, tmp_path, out):
         files = read_feed_folder(spark, str(folder), "bus", "North", streaming=True)
         feeds.track_bus_trips(files, out).awaitTermination()
     assert rows_of(feeds.trips_table(spark, out).read()) == [("North", "AM", TODAY, 3, NOW, NOW, 2.5)]
+
+
+def test_cases_that_cannot_be_traced_are_set_aside(spark, school_of, tmp_path, out):
+    school = school_of(
+        timetable=[{}],
+        student_classes=[{"student_id": student} for student in (1, 2)],
+        student_years=[{"student_id": 2}],
+        positive_cases=[{"student_id": 1, "contact_date": TODAY}, {"contact_date": TODAY}],
+    )
+    school.positive_cases.write.parquet(f"{tmp_path}/positive_cases.parquet")
+    tracing.trace_reported_cases(school, School(spark, str(tmp_path)).stream("positive_cases"), out).awaitTermination()
+    reasons = rows_of(tracing.untraced_table(spark, out).read(), "case_id", "status", "problem", "missing_dates")
+    assert reasons == [(1, "withheld", None, "2022-09-07"), (2, "rejected", "no_subject", None)]
+    assert exposure_log(spark, out).read().isEmpty()

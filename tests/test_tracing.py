@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cohortflow.plans.tracing import cases, notifications, registers
+from cohortflow.plans.tracing import cases, notifications, outbreaks, registers
 from cohortflow.plans.tracing.run import run_contact_tracing
 from cohortflow.plans.tracing.trace import Trace, TracingSettings
 from cohortflow.sources.store import CsvExport
@@ -177,3 +177,43 @@ def test_siblings_and_parents_share_one_message(families, out):
 def test_everyone_else_is_listed_as_unreachable(families):
     reasons = rows_of(notifications.unreachable_contacts(*families), "student_id", "guardians", "reason")
     assert reasons == [(3, 1, "overseas"), (4, 1, "no_email"), (5, 1, "no_name"), (6, 0, "no_guardian")]
+
+
+def test_rooms_are_shared_for_one_hop_and_corrections_apply(school_of):
+    lessons = [("8SCI", 2, "Lab"), ("9SCI", 2, "Lab"), ("9SCI", 2, "Annex"), ("ART", 2, "Annex")]
+    lessons += [("8SCI", 3, " "), ("PE", 3, " "), ("8SCI", 4, "Lab")]
+    corrections = {
+        "extra_sessions": [{"class_code": "9SCI", "session_date": TODAY, "period_number": 2, "time_from": 60}],
+        "removed_periods": [{"session_date": TODAY, "period_number": 4}] * 2,
+    }
+    school = school_of(
+        student_classes=[{"student_id": 1}],
+        timetable=[{"class_code": code, "period_number": period, "room": room} for code, period, room in lessons],
+        positive_cases=[{**CASE, **corrections}],
+    )
+    trace = Trace(school, NO_BUSES)
+    assert rows_of(trace.exposed_sessions, "class_code", "period_number", "origin", "time_from") == [
+        ("8SCI", 2, "own", seconds("9:00")),
+        ("8SCI", 3, "own", seconds("9:00")),
+        ("9SCI", 2, "shared_room", 60),
+    ]
+    assert rows_of(trace.changes, "action", "class_code") == [("period_removed", "8SCI"), ("shared_room_added", "9SCI")]
+
+
+def test_an_outbreak_passes_from_class_to_class(school_of):
+    def case(student, weeks_ago):
+        day = TODAY - timedelta(weeks=weeks_ago)
+        return {"student_id": student, "contact_date": day, "test_date": day}
+
+    classes = [(1, "A"), (2, "A"), (4, "A"), (2, "B"), (3, "B")]
+    school = school_of(
+        timetable=[{"class_code": code} for code in "AB"],
+        student_classes=[{"student_id": student, "class_code": code} for student, code in classes],
+        student_years=[{"student_id": student} for student in range(1, 5)],
+        positive_cases=[case(3, 2), case(2, 3), case(1, 4), case(1, 4), case(4, 0), {"student_id": 4}],
+    )
+    trace = Trace(school)
+    generations = rows_of(outbreaks.transmission_generations(trace).drop("student_id"))
+    assert generations == [(1, 2, 3, 1), (2, 1, 3, 2), (3, 0, 3, 0), (4, 0, 4, 0), (5, 0, 5, 0)]
+    clusters = rows_of(outbreaks.outbreak_clusters(trace), "case_id", "cluster_id", "cases", "students")
+    assert clusters == [*((case_id, 1, 4, 3) for case_id in range(1, 5)), (5, 5, 1, 1)]
