@@ -24,7 +24,9 @@ _ROLES = ("primary", "spouse")
 _MEMBER_DETAILS = ("title", "gender", "is_parent", "is_future_parent", "is_alumnus", "past_last_year_level")
 _DIRECTORY_COLUMNS = [
     *(f"{role}_{name}" for role in _ROLES for name in ("id", "preferred", "surname", "email")),
-    "address1", "locality", "country",
+    "address1",
+    "locality",
+    "country",
 ]
 
 

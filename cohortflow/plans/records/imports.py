@@ -74,6 +74,7 @@ def parse_applications(files: DataFrame, field_name: str = HEALTH_CARD_FIELD) ->
         .withColumn("value", F.when(F.size("fields") > 0, feeds.xml_text(F.get("fields", 0), "FieldData")))
         .withColumn("problem", first_match(problems))
         .drop("document", "students", "fields")
+        .transform(feeds.drop_sound_content)
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import present
 from cohortflow.functions.text import matches
-from cohortflow.sources.feeds import xml_documents, xml_elements, xml_records, xml_text
+from cohortflow.sources.feeds import drop_sound_content, xml_documents, xml_elements, xml_records, xml_text
 
 RELIEF_FEED = "relief"
 SCHOOL_DOMAIN = "school.example"
@@ -28,12 +28,13 @@ _REPLACEMENT_FIELDS = {
 
 def parse_organiser_files(files: DataFrame) -> DataFrame:
     """One row per relief file, with its parsed `document` or its `problem`."""
-    return xml_documents(
+    documents = xml_documents(
         files,
         RELIEF_FEED,
         xml_records(_TEACHERS, *_TEACHER_FIELDS.values()),
         xml_records(_DAYS, "DateString", nested=xml_records(_REPLACEMENTS, *_REPLACEMENT_FIELDS.values())),
     )
+    return drop_sound_content(documents)
 
 
 def _field(record: str, element: str) -> Column:

@@ -17,13 +17,15 @@ from cohortflow.workspace import materialize, materialize_as_table
 # A positive test this many days after a contact may be due to it.
 INCUBATION_DAYS = (1, 10)
 
+_TEST = ["student_id", "test_date"]
+
 
 def _soon_after_contact() -> Column:
     return F.datediff("test_date", "session_date").between(*INCUBATION_DAYS)
 
 
 def _student_tests(cases: DataFrame) -> DataFrame:
-    return cases.select(F.col("case_id").alias("id"), "student_id", "test_date").dropna()
+    return cases.where(present(*_TEST)).select(F.col("case_id").alias("id"), *_TEST)
 
 
 def secondary_cases(trace: Trace) -> DataFrame:
@@ -72,9 +74,9 @@ def transmission_generations(trace: Trace) -> DataFrame:
 def outbreak_clusters(trace: Trace) -> DataFrame:
     """Student cases grouped into outbreaks by their links. A test that was reported twice is in one outbreak."""
     tests = _student_tests(trace.requests)
-    first_reports = tests.groupBy("student_id", "test_date").agg(F.min("id").alias("src"))
-    repeats = tests.join(first_reports, ["student_id", "test_date"]).select("src", F.col("id").alias("dst"))
-    components = connected_components(tests, transmission_links(trace).union(repeats))
+    first_reports = tests.groupBy(*_TEST).agg(F.min("id").alias("src"))
+    repeats = salted_join(tests, first_reports, _TEST, spread_by=["id"])
+    components = connected_components(tests, transmission_links(trace).union(repeats.select("src", "id")))
     members = materialize_as_table(tests.join(components, "id"))
     clusters = members.groupBy("component").agg(
         F.count("*").alias("cases"),

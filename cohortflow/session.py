@@ -24,7 +24,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM's case mapping is enough for codes; loading ICU's costs every executor several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every expression costs several more calls to the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import ColumnOrName, holds
+from cohortflow.functions.logic import ColumnOrName, holds, present
 from cohortflow.functions.text import matches
 from cohortflow.operators.columns import evaluate_once
 from cohortflow.sources.store import StoredTable, by_month
@@ -14,8 +14,11 @@ LINE_KEY = ["file_id", "line_number"]
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "columnNameOfCorruptRecord": "corrupt"}
 
-# The XML parser stops at the end of the root element, so it would overlook anything but comments after it.
-_CONTENT_AFTER_ROOT = r"(?s)\A(?>(?:<!--.*?-->|[^<]++|<[?!])*+<([^\s/>]++).*?</\1\s*>)(?:\s++|<!--.*?-->|<\?.*?\?>)*+."
+# The XML parser stops at the end of the root element, so it would overlook anything that wrongly follows it.
+_PROLOG = r"(?:<!--.*?-->|[^<]++|<[?!])*+"
+_ROOT_ELEMENT = r"<([^\s/>]++).*?</\1\s*>"
+_SPACE_AND_COMMENTS = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
+_CONTENT_AFTER_ROOT = rf"(?s)\A(?>{_PROLOG}{_ROOT_ELEMENT}){_SPACE_AND_COMMENTS}."
 
 
 def read_feed_folder(
@@ -92,6 +95,11 @@ def xml_documents(files: DataFrame, feed: str, *records: str) -> DataFrame:
     return parsed.select(*FILE_COLUMNS, "content", problem.alias("problem"), document.alias("document"))
 
 
+def drop_sound_content(documents: DataFrame) -> DataFrame:
+    """Keep the raw text only of the files with a `problem`, which is all that the quarantine needs."""
+    return documents.withColumn("content", F.when(present("problem"), F.col("content")))
+
+
 def xml_elements(parent: Column, path: str) -> Column:
     """The array of all records at a path declared with `xml_records`; empty if there are none."""
     wrapper, element = path.split("/")

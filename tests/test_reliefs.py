@@ -62,7 +62,7 @@ def test_loading_a_folder_twice_and_a_year_later(spark, school_of, tables, tmp_p
         (3, "8SCI", None, "Sam No901", "8SCI_22_S2"),
     ]
     quarantined = StoredTable(spark, f"{out}/quarantine").read()
-    assert rows_of(quarantined, "file_name", "problem") == [("cut.xml", "ill_formed")]
+    assert rows_of(quarantined, "file_name", "problem", "content") == [("cut.xml", "ill_formed", "<Export><Dates>")]
 
     assert load.load_reliefs(school, str(folder), out, date(2023, 9, 7), run=3).isEmpty()
     assert rows_of(load.email_log(spark, out).read(), "class_code", "added_in_run") == [("8SCI", 1), ("9Français", 1)]
