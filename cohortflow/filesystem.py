@@ -31,11 +31,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
         draft, target = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
@@ -51,5 +54,12 @@ class Folder:
         finally:
             self._files.delete(self._path(name), True)
 
+    def subfolder_until_exit(self, prefix: str) -> str:
+        """The path of a new subfolder, which is removed with its contents when the application ends."""
+        path = self._path(f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(path)
+        self._files.deleteOnExit(path)
+        return path.toString()
+
     def _path(self, name: str):
         return self._path_class(f"{self._root}/{name}")

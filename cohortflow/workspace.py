@@ -1,13 +1,14 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
-import atexit
-import shutil
-import tempfile
+import io
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
+from threading import Lock
 from typing import Any
 from urllib.parse import urlparse
 
@@ -17,22 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+_shipped_to: set[str] = set()
+_shipping = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`. Only a local session may leave the setting out."""
+    """This application's folder under `spark.checkpoint.dir`, or in the warehouse where that is not set."""
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if current is None or (configured and urlparse(configured).path.rstrip("/") not in current):
-        context.setCheckpointDir(configured or _local_folder(context.master))
+        context.setCheckpointDir(configured or new_work_folder(spark, "checkpoints"))
     return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new folder in the warehouse, for a job that was given none. It lasts as long as the application."""
+    return Folder(spark, spark.conf.get(WAREHOUSE_SETTING)).subfolder_until_exit(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,10 +51,24 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate, which after a join is the product of both sides'. That keeps
     small results from being broadcast, and in a loop it grows until multiplying it takes longer than the joins.
+    The table lasts until the enclosing `temporary_tables` block ends, or else the application.
     """
-    path = f"{_scratch.get() or shared_folder(rows.sparkSession)}/step-{uuid.uuid4().hex}"
+    spark, scratch = rows.sparkSession, _scratch.get()
+    folder = scratch or Folder(spark, shared_folder(spark)).subfolder_until_exit("table")
+    path = f"{folder}/step-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like `materialize_as_table`, and have Spark drop the step's shuffle files at once instead of eventually."""
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize_as_table(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
@@ -74,9 +93,17 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
         return tuple(step.result() for step in running)
 
 
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="cohortflow-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors where it is not installed. Acts once per application."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder, name = shared_folder(spark), f"{package.name}-{uuid.uuid4().hex}.zip"
+        Folder(spark, folder).publish_bytes(name, content.getvalue())
+        context.addPyFile(f"{folder}/{name}")
+        _shipped_to.add(context.applicationId)
