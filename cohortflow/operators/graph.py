@@ -16,9 +16,11 @@ from cohortflow.workspace import materialize, materialize_as_table
 _LEVELS_PER_CHECKPOINT = 8
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, **summaries: Column) -> DataFrame:
     """Give each node `id` its `component`'s smallest id and its `size`. Edges `src`, `dst` must join given nodes.
 
+    `summaries` are further aggregates over the nodes of a component, to be added under their names.
+
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the neighbour that comes
     first in a hashed order, which is drawn anew each time. That takes a logarithmic number of steps on any graph,
     long chains included, and a hub's neighbours are reduced by an aggregate instead of being gathered.
@@ -31,12 +33,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = materialize_as_table(_simple_edges(_relabel(_relabel(edges, "src", merge), "dst", merge)))
 
     # Each merge has a fraction of the rows of the one before, so composing them from the last is the cheap way.
-    roots = nodes.select("id", F.col("id").alias("target"))
+    roots = nodes.withColumn("target", F.col("id"))
     if merges:
         composed = reduce(lambda later, earlier: _relabel(earlier, "target", later), reversed(merges))
         roots = materialize_as_table(_relabel(roots, "target", composed))
-    components = roots.groupBy("target").agg(F.min("id").alias("component"), F.count("*").alias("size"))
-    return salted_join(roots, components, ["target"], spread_by=["id"]).drop("target")
+    summaries = {"component": F.min("id"), "size": F.count("*"), **summaries}
+    components = roots.groupBy("target").agg(*(summary.alias(name) for name, summary in summaries.items()))
+    return salted_join(roots.select("id", "target"), components, ["target"], spread_by=["id"]).drop("target")
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

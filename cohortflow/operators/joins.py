@@ -14,19 +14,8 @@ from cohortflow.workspace import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 ROWS_PER_SLICE = 1_000_000
-MAX_HOT_KEYS = 10_000
 MEMBERS_PER_BLOCK = 1_000
 
-# One task copes with a fact table of up to this many times the size that Spark broadcasts.
-_SMALL_FACTS = 8
-
-
-def _is_small(rows: DataFrame, broadcasts: int = 1) -> bool:
-    """Whether all that the rows are read from is estimated at no more than so many automatic broadcasts."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size())) <= broadcasts * limit
-
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Prepare a narrow per-group summary for joining back to its rows.
@@ -48,16 +37,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of facts whose keys are known to be uneven.
 
-    A small lookup is broadcast by Spark, and skew doesn't arise. Otherwise each key with more than `rows_per_slice`
-    facts is cut into slices by a hash of `spread_by`, and only those keys' lookup rows are copied to every slice.
-    The list of hot keys is bounded because it is broadcast; a key that isn't on it is simply joined unsliced.
+    Each key with more than `rows_per_slice` facts is cut into slices by a hash of `spread_by`, and only those keys'
+    lookup rows are copied to every slice. The keys are counted at once, in a pass of their own, so the join's plan
+    names the facts only one time.
     """
     keys = list(keys)
-    if _is_small(lookup):
-        return facts.join(lookup, keys, how)
-
     sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-    hot = F.broadcast(sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices"), *keys).limit(MAX_HOT_KEYS))
+    hot = broadcast_if_small(sizes.where(F.col("_slices") > 1))
     slices = F.coalesce("_slices", F.lit(1))
     sliced = facts.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices))
     copied = lookup.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -67,13 +53,10 @@ def salted_join(
 def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str], keep_childless: bool) -> DataFrame:
     """Join two fact tables, of which `children` is the larger. With `keep_childless` it is a left join.
 
-    Small facts compress so well that Spark would broadcast millions of rows, so they are hash joined by partition
-    instead. For large ones, a parent's many children can be split over tasks only in an inner join, so the childless
-    parents are found separately.
+    A parent's many children can be split over tasks only in an inner join, so the childless parents are found
+    separately.
     """
     keys = list(keys)
-    if _is_small(parents, _SMALL_FACTS) and _is_small(children, _SMALL_FACTS):
-        return parents.hint("shuffle_hash").join(children, keys, "left" if keep_childless else "inner")
     matched = parents.join(children, keys)
     if not keep_childless:
         return matched
