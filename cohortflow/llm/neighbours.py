@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.batches import slices_by_size
-from cohortflow.llm.bitslices import LaneCounter, pack_lanes, unpack_lanes
+from cohortflow.llm.bitslices import LANES, LaneCounter, pack_lanes, unpack_lanes
 from cohortflow.workspace import ship_library
 
 # A window reaches this many radii to either side, which best tells near from slightly farther.
 _HALF_WIDTH = 1.4
 _PAGES = 128
 _QUERIES_AT_ONCE = 64
-_VALUES_AT_ONCE = 1 << 18
+_VALUES_AT_ONCE = 1 << 15
 _SMALLEST_RADIUS = 1e-3
 
 
@@ -38,8 +38,8 @@ class SearchSettings:
     """
 
     neighbours: int = 20
-    projections: int = 128
-    miss_rate: float = 0.1
+    projections: int = 192
+    miss_rate: float = 0.15
     growth: float = 1.1
     shard_rows: int = 16_384
     block_queries: int = 16_384
@@ -107,7 +107,7 @@ class CollisionIndex:
         page_of = np.empty(order.shape, np.uint8)
         np.put_along_axis(page_of, order, np.arange(len(vectors)) // self._page_rows, axis=1)
         self._before = [pack_lanes(pages < np.arange(_PAGES + 1, dtype=np.uint8)[:, None]) for pages in page_of]
-        self._first_radius = self._typical_radius() / settings.growth
+        self._first_radius = self._typical_radius()
 
     def verified_scores(self, queries: np.ndarray, query_ids: np.ndarray) -> np.ndarray:
         """A matrix of queries by vectors, with the inner products that were verified and NaN elsewhere.
@@ -124,7 +124,7 @@ class CollisionIndex:
         while len(open_rows):
             fresh = self._frequent(centres[:, open_rows], radius) & ~seen[open_rows]
             seen[open_rows] |= fresh
-            rows, columns = np.nonzero(unpack_lanes(fresh))
+            rows, columns = np.divmod(np.flatnonzero(unpack_lanes(fresh)), fresh.shape[1] * LANES)
             for part in slices_by_size(np.full(len(rows), queries.shape[1]), _VALUES_AT_ONCE):
                 row, column = open_rows[rows[part]], columns[part]
                 scores[row, column] = np.einsum("pd,pd->p", queries[row], self._vectors[column])
@@ -150,7 +150,7 @@ class CollisionIndex:
         return np.sqrt(np.maximum(0, 2 + 2 * np.partition(-closeness, wanted - 1, axis=1)[:, wanted - 1]))
 
     def _typical_radius(self) -> float:
-        """Where searches for a few of the shard's own vectors would end. Starting near it saves empty rounds."""
+        """Where searches for a few of the shard's own vectors would end. Starting there saves empty rounds."""
         probes = _unit_rows(self._vectors[:: math.ceil(len(self._vectors) / 16)])
         return max(_SMALLEST_RADIUS, float(np.median(self._enclosing_radius(probes @ self._scaled.T))))
 

@@ -1,6 +1,6 @@
 """Packing tokenised documents into as few fixed-length sequences as possible.
 
-The method is minimum bin slack (Gupta and Ho, 1999), seeded with the longest piece left (Fleszar and Hindi, 2002).
+The method is minimum bin slack (Gupta and Ho, 1999), with a seed in every bin (Fleszar and Hindi, 2002).
 Pieces are dealt at random into groups of bounded size, each with the whole corpus's mix of lengths, and the groups are
 packed independently. That wastes less than one sequence per group. Only lengths go through the packing, not tokens.
 """
@@ -8,7 +8,7 @@ packed independently. That wastes less than one sequence per group. Only lengths
 import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache, partial
 
 import numpy as np
@@ -105,17 +105,38 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def minimum_slack_bins(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[list[int], int]]:
+def minimum_slack_bins(stock: Mapping[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """Use up a stock of pieces by length: the lengths in a bin, and how many bins to fill in that way.
 
-    A combination stays the fullest for as long as its pieces last, so it is searched for only once.
+    A bin is seeded with what is hardest to place. That is usually the longest piece, but where long pieces or copies
+    of one length abound, they would be left over with nothing to fill their gaps. So three seedings are tried, and
+    the one that needs the fewest bins wins.
     """
-    stock, available = dict(stock), sorted(stock)
+
+    def longest(left: Mapping[int, int], available: list[int]) -> list[int]:
+        return available[-1:]
+
+    def two_longest(left: Mapping[int, int], available: list[int]) -> list[int]:
+        first = available[-1]
+        fitting = bisect_right(available, capacity - first, hi=len(available) - (left[first] == 1))
+        return [first, available[fitting - 1]] if fitting else [first]
+
+    def most_wasteful(left: Mapping[int, int], available: list[int]) -> list[int]:
+        length = max(available, key=lambda length: left[length] * (capacity % length) / (capacity // length))
+        return [length] * min(left[length], capacity // length)
+
+    plans = (list(_fill_bins(Counter(stock), capacity, seeding)) for seeding in (longest, two_longest, most_wasteful))
+    return min(plans, key=lambda plan: sum(bins for _, bins in plan))
+
+
+def _fill_bins(stock: Counter, capacity: int, seeding: Callable) -> Iterator[tuple[list[int], int]]:
+    """A combination stays the fullest for as long as its pieces last, so it is searched for only once."""
+    available = sorted(stock)
     while available:
-        longest = available[-1]
-        stock[longest] -= 1
-        chosen = [longest, *fullest_combination(stock, available, capacity - longest)]
-        stock[longest] += 1
+        seed = seeding(stock, available)
+        stock.subtract(seed)
+        chosen = seed + fullest_combination(stock, available, capacity - sum(seed))
+        stock.update(seed)
         needs = Counter(chosen)
         bins = min(stock[length] // needed for length, needed in needs.items())
         for length, needed in needs.items():
@@ -147,7 +168,7 @@ def fullest_combination(stock: Mapping[int, int], available: list[int], room: in
 
 
 def _assign_bins(sorted_lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    lengths, firsts, counts = (part.tolist() for part in np.unique(sorted_lengths, True, return_counts=True))
+    lengths, firsts, _, counts = (part.tolist() for part in np.unique_all(sorted_lengths))
     unused, filled = dict(zip(lengths, firsts)), 0
     bin_of, offset_of = np.empty((2, len(sorted_lengths)), np.int64)
     for chosen, bins in minimum_slack_bins(dict(zip(lengths, counts)), capacity):

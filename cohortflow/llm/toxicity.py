@@ -46,16 +46,17 @@ _PADDING_WORDS = 50
 class ToxicitySettings:
     """The model is fitted to at most `max_toxic` toxic and `max_unlabelled` other texts, with up to `max_features`.
 
-    A feature needs `min_evidence`, a log-likelihood ratio, that toxic texts have it more often. `sparsity` is the L1
-    penalty, per square root of the number of toxic examples.
+    A feature needs `min_evidence`, a log-likelihood ratio, that toxic texts have it more often. The L1 and L2
+    penalties `lasso` and `ridge` are measured against the loss on one toxic example.
     """
 
     max_toxic: int = 5_000
     max_unlabelled: int = 20_000
     max_features: int = 2_000
-    min_evidence: float = 4.0
-    sparsity: float = 0.002
-    steps: int = 400
+    min_evidence: float = 5.0
+    lasso: float = 0.1
+    ridge: float = 0.4
+    steps: int = 300
 
 
 @dataclass(frozen=True)
@@ -98,12 +99,10 @@ def train_toxicity_model(
     names = _telling_features(sample, n_toxic, n_unlabelled, settings)
     examples = map_texts(sample, partial(_sparse_rows, names), "features array<int>, values array<float>").toArrow()
     examples = examples.sort_by("doc_id").combine_chunks().to_batches()[0]
-    weights = fit_positive_unlabelled(
-        (owners_of(lengths_of(examples["features"])), *(examples[n].flatten().to_numpy() for n in ("features", "values"))),
-        *(examples[name].to_numpy(zero_copy_only=False) for name in ("toxic", "unlabelled")),
-        prior,
-        settings,
-    ).round(6)
+    columns, values = (examples[name].flatten().to_numpy() for name in ("features", "values"))
+    matrix = owners_of(lengths_of(examples["features"])), columns, values
+    is_toxic, is_unlabelled = (examples[name].to_numpy(zero_copy_only=False) for name in ("toxic", "unlabelled"))
+    weights = fit_positive_unlabelled(matrix, is_toxic, is_unlabelled, prior, settings).round(6)
     used = {name: weight for name, weight in zip(names, weights[:-1].tolist()) if weight}
     return ToxicityModel(used, float(weights[-1]))
 
@@ -124,7 +123,6 @@ def fit_positive_unlabelled(
     width = columns.max(initial=-1) + 1
     as_toxic = prior * is_positive / is_positive.sum()
     as_clean = is_unlabelled / is_unlabelled.sum() - as_toxic
-    penalty = settings.sparsity / np.sqrt(is_positive.sum())
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         margins = parameters[-1] + np.bincount(rows, parameters[columns] * values, len(is_positive))
@@ -133,6 +131,7 @@ def fit_positive_unlabelled(
             slopes = -as_clean * chances
         else:
             slopes = as_clean * chances - as_toxic * (1 - chances)
+        penalty = (settings.lasso + settings.ridge * parameters[:-1]) * as_toxic.max()
         return np.append(np.bincount(columns, slopes[rows] * values, width) + penalty, slopes.sum())
 
     zeros = np.zeros(width)
