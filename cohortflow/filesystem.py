@@ -1,4 +1,7 @@
-"""Small metadata files on whichever file system Spark is writing to."""
+"""Folders and small metadata files on whichever file system Spark is writing to.
+
+This is the only module that deletes anything, and it deletes only what the running application has made.
+"""
 
 import uuid
 from collections.abc import Iterator
@@ -6,22 +9,30 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 class Folder:
     """A folder of the cluster's file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._root = path
         self._files = self._path_class(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, for clients other than Spark."""
+        return self._files.makeQualified(self._path_class(self._root)).toUri().toASCIIString()
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
     def children(self, name: str = ".") -> list[str]:
         """The sorted names inside a subfolder; none if it doesn't exist."""
-        path = self._path(name)
-        if not self._files.exists(path):
+        if not self.exists(name):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(name)))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -35,24 +46,46 @@ class Folder:
 
     def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
-        draft, target = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self._root}/{name} was written by another job")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. Fails if the new name is taken."""
+        target = self._path(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path(name), target):
+            raise FileExistsError(f"{self._root}/{new_name} was written by another job")
+
+    def claim(self, name: str) -> bool:
+        """Take a subfolder that doesn't exist yet as this application's own. False if it does exist."""
+        if self.exists(name):
+            return False
+        _made_here.add(f"{self._root}/{name}")
+        return True
+
+    def remove_if_own(self, name: str) -> bool:
+        """Delete a subfolder that this application claimed, or something inside one. False for anything else."""
+        if f"{self._root}/{name.split('/')[0]}" not in _made_here:
+            return False
+        self._files.delete(self._path(name), True)
+        _made_here.discard(f"{self._root}/{name}")
+        return True
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
-        """The path of a new subfolder, which is removed with its contents when the block ends."""
+        """The name of a new subfolder, which is removed with its contents when the block ends."""
         name = f"temporary-{uuid.uuid4().hex}"
+        self.claim(name)
         self._files.mkdirs(self._path(name))
         try:
-            yield f"{self._root}/{name}"
+            yield name
         finally:
-            self._files.delete(self._path(name), True)
+            self.remove_if_own(name)
 
     def subfolder_until_exit(self, prefix: str) -> str:
         """The path of a new subfolder, which is removed with its contents when the application ends."""

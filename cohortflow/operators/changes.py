@@ -19,18 +19,22 @@ def unseen_rows(batch: DataFrame, state: DataFrame, keys: Sequence[str]) -> Data
     return candidates.join(state.select(*keys).alias("old"), _same_key(keys), "left_anti")
 
 
-def upsert(state: DataFrame, batch: DataFrame, keys: Sequence[str], update: Sequence[str] | None = None) -> DataFrame:
+def upsert(
+    state: DataFrame, batch: DataFrame, keys: Sequence[str], update: Sequence[str] | None = None, age: str | None = None
+) -> DataFrame:
     """The new state, with an `action` of 'inserted', 'updated' or 'kept' on every row.
 
     Both inputs have the state's columns and one row per key. A known key takes the batch's `update` columns, by
-    default all of them, even where they are null.
+    default all of them, even where they are null. If an `age` column says when each row was delivered, a row that is
+    older than the stored one changes nothing, so batches can come in any order.
     """
     old = state.withColumn("_present", F.lit(True)).alias("old")
     new = batch.withColumn("_present", F.lit(True)).alias("new")
     inserted, changed = F.col("old._present").isNull(), F.col("new._present").isNotNull()
+    is_stale = holds(F.col(f"new.{age}") < F.col(f"old.{age}")) if age else F.lit(False)
 
     def merged(name: str) -> Column:
-        takes_new = changed if update is None or name in update else inserted
+        takes_new = changed & ~is_stale if update is None or name in update else inserted
         return F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
 
     action = F.when(inserted, "inserted").when(changed, "updated").otherwise("kept")

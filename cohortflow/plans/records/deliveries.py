@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.operators.joins import salted_join
 from cohortflow.plans.families.interviews import parse_call_priorities
 from cohortflow.plans.records.imports import parse_applications, parse_avatar_uploads
 from cohortflow.plans.reliefs.organiser import parse_organiser_files
@@ -32,7 +33,7 @@ def delivery_report(files: DataFrame) -> DataFrame:
     deliveries = materialize(files.select(*FILE_COLUMNS, "feed", digest))
     first_delivery = F.min_by("file_id", F.struct("received_at", "file_id")).alias("original")
     return (
-        deliveries.join(deliveries.groupBy(*sameness).agg(first_delivery), sameness, "left")
+        salted_join(deliveries, deliveries.groupBy(*sameness).agg(first_delivery), sameness, ["file_id"], "left")
         .join(line_counts, "file_id", "left")
         .join(reduce(DataFrame.union, documents), "file_id", "left")
         .select(

@@ -1,4 +1,8 @@
-"""Updating per-person tables from delivered files. In both jobs the latest delivery wins, even with a null."""
+"""Updating per-person tables from delivered files.
+
+In both jobs the latest delivery wins, even with a null. Each stored row keeps the `delivery` that set it, so a file
+that turns up late or is loaded again never overwrites a newer value.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +47,17 @@ def sync_avatars(school: School, files: DataFrame, output_dir: str) -> DataFrame
     """
     lines = materialize(parse_avatar_uploads(files))
     feeds.quarantine_lines(lines, f"{output_dir}/quarantine")
-    uploads = latest_per_key(lines.where("accepted"), ["user_id"], ["received_at", *feeds.LINE_KEY], _AVATAR)
+    accepted = lines.where("accepted").withColumn("delivery", F.struct("received_at", *feeds.LINE_KEY))
     known = school.community.select(F.col("id").alias("user_id"), *_AVATAR).where(present("avatar_file_id"))
-    return StoredTable(school.spark, f"{output_dir}/avatars").upsert(uploads, ["user_id"], initial=known)
+    return _apply_latest(accepted, known, f"{output_dir}/avatars")
+
+
+def _apply_latest(delivered: DataFrame, initial: DataFrame, path: str) -> DataFrame:
+    """Upsert each person's latest row. The initial state names the columns, with the person's id first."""
+    key, *values = initial.columns
+    latest = latest_per_key(delivered, [key], ["delivery"], [*values, "delivery"])
+    table = StoredTable(delivered.sparkSession, path)
+    return table.upsert(latest, [key], initial=initial, age="delivery").drop("delivery")
 
 
 def parse_applications(files: DataFrame, field_name: str = HEALTH_CARD_FIELD) -> DataFrame:
@@ -86,10 +98,10 @@ def import_health_cards(school: School, files: DataFrame, output_dir: str) -> Da
     """
     applications = materialize(parse_applications(files))
     feeds.quarantine_files(applications, f"{output_dir}/quarantine")
-    number = F.substring("value", 1, HEALTH_CARD_LENGTH)
-    accepted = applications.where(F.isnull("problem")).withColumn("medicare_no", number)
-    numbers = latest_per_key(accepted, ["student_id"], ["received_at", "file_id"], ["medicare_no", "file_id"])
+    accepted = applications.where(F.isnull("problem")).withColumns(
+        {"medicare_no": F.substring("value", 1, HEALTH_CARD_LENGTH), "delivery": F.struct("received_at", "file_id")}
+    )
     known = school.community.where(present("medicare_no")).select(
         F.col("id").alias("student_id"), "medicare_no", F.lit(None).cast("bigint").alias("file_id")
     )
-    return StoredTable(school.spark, f"{output_dir}/medical").upsert(numbers, ["student_id"], initial=known)
+    return _apply_latest(accepted, known, f"{output_dir}/medical")

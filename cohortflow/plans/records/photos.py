@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cohortflow.functions.logic import present
 from cohortflow.operators.columns import stack
 from cohortflow.plans.people import students_in
+from cohortflow.sources.exports import Export
 from cohortflow.sources.school import School
-from cohortflow.sources.store import StoredTable
 
 
 def current_users(school: School, year: int) -> DataFrame:
@@ -17,7 +17,7 @@ def current_users(school: School, year: int) -> DataFrame:
 
 
 def extract_profile_images(school: School, requests: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the extract in `output_dir` by the requested `user_id`s' photos, and report on every request.
+    """Replace the `photos` export in `output_dir` by the requested `user_id`s' photos, and report on every request.
 
     The photos are rows of a Parquet table with their file names: a file for each would be millions of tiny files.
     """
@@ -27,7 +27,7 @@ def extract_profile_images(school: School, requests: DataFrame, output_dir: str)
         F.concat(F.col("id").cast("string"), F.lit(".png")).alias("file_name"),
         F.col("thumbnail").alias("content"),
     )
-    written = StoredTable(school.spark, output_dir).replace(photos.join(users, "user_id", "left_semi"))
+    written = Export(school.spark, output_dir, "photos").publish_parquet(photos.join(users, "user_id", "left_semi"))
     # Finding the users without a photo takes only ids, so the images aren't shuffled a second time.
     report = stack("found", {1: written, 0: users.join(written, "user_id", "left_anti")})
     return report.select("user_id", "found", "file_name", "content", F.length("content").alias("byte_count"))

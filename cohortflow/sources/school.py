@@ -49,6 +49,10 @@ class School:
         other._opened = self._opened
         return other
 
+    def refreshed(self) -> "School":
+        """The same extract with its files listed anew, to see what has arrived since."""
+        return School(self.spark, self.folder, **self._tables)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in it."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])

@@ -2,11 +2,14 @@
 
 Spark cannot rewrite a Parquet folder that it is reading, and a write that stops half way leaves half a table. So
 every change goes to a new `version=N` folder, and takes effect when a small commit file lists the folders that make
-up the table from then on. A stopped job leaves the previous state readable, and nothing is ever overwritten or
-deleted. A table has one writer at a time.
+up the table from then on. A stopped job leaves the previous state readable, and replaced data stays until the table is
+vacuumed. A table has one writer at a time.
 """
 
+import itertools
 import json
+import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -23,6 +26,8 @@ from cohortflow.workspace import materialize
 
 Partition = tuple[str, ...]
 
+SUPERSEDED = "_superseded"
+
 _COMMITS = "_commits"
 _VERSION = "version="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -49,7 +54,9 @@ class _Commit:
     schema: dict | None = None
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
+    version: int = 0
     batch_id: int | None = None
+    note: str | None = None
 
 
 class StoredTable:
@@ -60,9 +67,6 @@ class StoredTable:
     """
 
     max_layers = 16
-    file_format = "parquet"
-    read_options: Mapping[str, object] = {}
-    write_options: Mapping[str, object] = {}
 
     def __init__(
         self, spark: SparkSession, path: str, partition_by: Mapping[str, Column] | None = None, rebalance: bool = True
@@ -85,24 +89,48 @@ class StoredTable:
         return self._scan(folders, StructType.fromJson(commit.schema))
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[Partition] | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] | None = None,
+        batch_id: int | None = None,
+        note: str | None = None,
     ) -> DataFrame:
-        """Put `rows` in the place of the given partitions, or of the whole table. Returns them as written."""
+        """Put `rows` in the place of the given partitions, or of the whole table. Returns them as written.
+
+        A `note` is committed with them. A change that neither adds nor takes out anything leaves no trace.
+        """
         last = self._last_commit()
         if last.schema is not None and last.partition_by != list(self._partition_by):
             raise ValueError(f"the table at {self.path} is partitioned by {last.partition_by}")
-        written = self._write(rows)
+        version = next(at for at in itertools.count(last.version + 1) if self._folder.claim(f"{_VERSION}{at}"))
+        written = self._write(rows, f"{_VERSION}{version}")
         kept = [] if partitions is None else [name for name in last.folders if _partition_of(name) not in partitions]
         commit = _Commit(
             number=last.number + 1,
             schema=rows.schema.jsonValue(),
             partition_by=list(self._partition_by),
             folders=kept + written,
+            version=version,
             batch_id=last.batch_id if batch_id is None else batch_id,
+            note=note or last.note,
         )
-        self._folder.publish_text(f"{_COMMITS}/{commit.number:010d}.json", json.dumps(asdict(commit)))
+        if last.schema is None or (commit.folders, commit.note) != (last.folders, last.note):
+            self._folder.publish_text(_commit_file(commit.number), json.dumps(asdict(commit)))
         return self._scan(written, rows.schema)
 
+    def note(self) -> str | None:
+        """The last note that was committed."""
+        return self._last_commit().note
+
+    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+        """Put `rows` in the place of the stored ones for which the condition is true, in one commit."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        rows = self._before_reading_twice(rows)
+        touched = self.partitions_of(self.read().where(condition).unionByName(rows))
+        self.replace(self.read(touched).where(~holds(condition)).unionByName(rows), touched)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows, as one more layer of the partitions that they belong in. Returns them as written."""
         written = self.replace(rows, partitions=(), batch_id=batch_id)
@@ -126,10 +154,11 @@ class StoredTable:
         keys: Sequence[str],
         update: Sequence[str] | None = None,
         initial: DataFrame | None = None,
+        age: str | None = None,
     ) -> DataFrame:
         """Insert or update one row per key. A table that doesn't exist yet starts out empty, or from `initial`.
 
-        Returns the new rows of the partitions that were touched, each with its `action`.
+        Returns the new rows of the partitions that were touched, each with its `action`. See `changes.upsert`.
         """
         if self.exists():
             batch = self._before_reading_twice(batch)
@@ -137,7 +166,8 @@ class StoredTable:
             state = self.read(touched)
         else:
             touched, state = None, batch.limit(0) if initial is None else initial
-        outcome = materialize(changes.upsert(state, batch, keys, update))
+        state = state.unionByName(batch.limit(0), allowMissingColumns=True)
+        outcome = materialize(changes.upsert(state, batch, keys, update, age))
         self.replace(outcome.drop("action"), touched)
         return outcome
 
@@ -170,24 +200,39 @@ class StoredTable:
         return [f"{self.path}/{name}" for name in self._last_commit().folders]
 
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced data and stopped writes. They can be removed once no job is using the table."""
+        """Folders of replaced data and stopped writes."""
+        return [f"{self.path}/{name}" for name in self._superseded()]
+
+    def vacuum(self) -> None:
+        """Leave only the current rows for a plain read of the folder. DataFrames of earlier states stop working.
+
+        Replaced data that this application wrote is deleted. What an earlier one wrote is not its to delete: that is
+        kept under `_superseded`, which readers skip, until the operator expires it.
+        """
+        archive = f"{SUPERSEDED}/{uuid.uuid4().hex}"
+        for name in self._superseded():
+            if not self._folder.remove_if_own(name):
+                self._folder.move(name, f"{archive}/{name}")
+
+    def _superseded(self) -> list[str]:
         commit = self._last_commit()
         live, superseded = set(commit.folders), []
-        for version in self._versions():
+        for version in (name for name in self._folder.children() if name.startswith(_VERSION)):
             leaves = set(self._leaves(version, commit.partition_by))
             superseded += sorted(leaves - live) if leaves & live else [version]
-        return [f"{self.path}/{name}" for name in superseded]
+        return superseded
 
     def _before_reading_twice(self, batch: DataFrame) -> DataFrame:
         """Finding a batch's partitions is a pass of its own over the batch, unless the table has just one."""
         return materialize(batch) if self._partition_by else batch
 
     def _last_commit(self) -> _Commit:
-        names = [name for name in self._folder.children(_COMMITS) if name.endswith(".json")]
-        return _Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{names[-1]}"))) if names else _Commit()
-
-    def _versions(self) -> list[str]:
-        return [name for name in self._folder.children() if name.startswith(_VERSION)]
+        """Commits are numbered without gaps, so bisection finds the last one without listing them."""
+        beyond = 1
+        while self._folder.exists(_commit_file(beyond)):
+            beyond *= 2
+        count = bisect_left(range(1, beyond), True, beyond // 2, key=lambda at: not self._folder.exists(_commit_file(at)))
+        return _Commit(**json.loads(self._folder.read_text(_commit_file(count)))) if count else _Commit()
 
     def _leaves(self, version: str, partition_by: Collection[str]) -> list[str]:
         folders = [version]
@@ -204,21 +249,22 @@ class StoredTable:
         """Gather each partition into files of even size. Unlike `repartition`, this splits a large partition."""
         return rows.hint("rebalance", *self._partition_by) if self._rebalance else rows
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, version: str) -> list[str]:
         if _VERSION.rstrip("=") in map(str.lower, rows.columns):
             raise ValueError("a column named version would be read back as the number of its folder")
-        newest = max((int(name.removeprefix(_VERSION)) for name in self._versions()), default=0)
-        version = f"{_VERSION}{newest + 1}"
         writer = self._arrange(rows.withColumns(self._partition_by)).write.partitionBy(list(self._partition_by))
-        writer.format(self.file_format).options(**self.write_options).save(f"{self.path}/{version}")
-        return self._leaves(version, self._partition_by)
+        writer.parquet(f"{self.path}/{version}")
+        written = self._leaves(version, self._partition_by)
+        if written and (self._partition_by or not self._scan(written, rows.schema).isEmpty()):
+            return written
+        self._folder.remove_if_own(version)
+        return []
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.read_options)
-        rows = reader.option("basePath", self.path).load([f"{self.path}/{name}" for name in folders])
-        return rows.select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
 
 class AggregateTable(StoredTable):
@@ -245,21 +291,8 @@ class AggregateTable(StoredTable):
         return self._fold(layers) if _deeper_than(1, folders) else layers
 
 
-class CsvExport(StoredTable):
-    """CSV files with a header, in the order of their rows. Quotes, commas, line breaks and nulls survive."""
-
-    file_format = "csv"
-    write_options = {
-        "header": True,
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-    # Null is written as nothing and empty text as "". A null marker that never occurs keeps the two apart.
-    read_options = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": "\0"}
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:010d}.json"
 
 
 def _partition_of(folder: str) -> Partition:

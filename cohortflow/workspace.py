@@ -73,9 +73,9 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Put the block's materialized tables into a new folder and remove it afterwards, as a stream must."""
-    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
-        outer = _scratch.set(folder)
+    """Put the block's materialized tables into a new folder and remove it afterwards."""
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as name:
+        outer = _scratch.set(f"{shared_folder(spark)}/{name}")
         try:
             yield
         finally:

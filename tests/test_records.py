@@ -23,7 +23,7 @@ def test_the_last_upload_wins_even_with_a_null(spark, school_of, out):
     for actions in (["updated", "kept", "inserted"], ["updated", "kept", "updated"]):
         synced = imports.sync_avatars(school, school.feed_files, out)
         assert rows_of(synced) == [(*row, action) for row, action in zip(state, actions)]
-    assert rows_of(StoredTable(spark, f"{out}/avatars").read()) == state
+    assert rows_of(StoredTable(spark, f"{out}/avatars").read().drop("delivery")) == state
     assert rows_of(StoredTable(spark, f"{out}/quarantine").read(), "raw_line") == [("1,9,x,y",)]
 
 
@@ -55,6 +55,20 @@ def test_health_cards_come_from_unambiguous_applications(spark, school_of, out):
     assert problems == [(4, "no_student"), (5, "several_students"), (6, "bad_student_id"), (7, "repeated_field")]
 
 
+@pytest.mark.parametrize("batches", [[[1, 2], [1]], [[2], [1]]])
+def test_an_older_file_never_overwrites_a_newer_value(batches, spark, school_of, out):
+    uploads = [{"feed": "avatar", "content": f"header\n1,{file},"} for file in (6, 7)]
+    applications = [application(["1"], [number]) for number in ("6", "7")]
+    for files, load, column in [
+        (uploads, imports.sync_avatars, "avatar_file_id"),
+        (applications, imports.import_health_cards, "medicare_no"),
+    ]:
+        school = school_of(feed_files=files)
+        for batch in batches:
+            state = load(school, school.feed_files.where(F.col("file_id").isin(batch)), f"{out}/{column}")
+        assert int(state.first()[column]) == 7
+
+
 def test_a_new_photo_extract_replaces_the_last(spark, school_of, frame, out):
     image = bytes(range(256))
     school = school_of(community=[{"id": 1, "thumbnail": image}, {"id": 2, "thumbnail": b""}, {"id": 3}])
@@ -66,7 +80,7 @@ def test_a_new_photo_extract_replaces_the_last(spark, school_of, frame, out):
         (4, 0, None, None, None),
     ]
     photos.extract_profile_images(school, requests.where("user_id = 1"), out)
-    assert rows_of(StoredTable(spark, out).read()) == [(1, "1.png", image)]
+    assert rows_of(spark.read.parquet(f"{out}/photos")) == [(1, "1.png", image)]
 
 
 def test_the_audit_keeps_the_failing_rows(spark, school_of, out):

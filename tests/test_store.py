@@ -1,16 +1,13 @@
-import csv
-import shutil
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow import School, workspace
+from cohortflow import School, filesystem, workspace
 from cohortflow.filesystem import Folder
-from cohortflow.sources.store import AggregateTable, CsvExport, StoredTable, by_month
+from cohortflow.sources.store import SUPERSEDED, AggregateTable, StoredTable, by_month
 from tests.comparison import assert_same_rows, rows_of
 
 SCHEMA = "day date, key int, value string"
@@ -94,14 +91,42 @@ def test_a_stopped_write_leaves_the_previous_state(table, frame, monkeypatch):
     assert_same_rows(table.read(), batch)
 
 
-def test_removing_superseded_folders_loses_nothing_and_erases_deleted_rows(spark, out, table, frame):
+@pytest.mark.parametrize("same_application", [True, False])
+def test_a_vacuum_erases_its_own_replaced_files_and_sets_others_aside(
+    same_application, spark, out, table, frame, monkeypatch
+):
     table.replace(frame(SCHEMA, [(JUNE, 1, "kept"), (JULY, 2, "secret")]))
+    if not same_application:
+        monkeypatch.setattr(filesystem, "_made_here", set())
     table.append(frame(SCHEMA, [(JULY, 3, "secret"), (JULY, 4, "kept")]))
     table.delete(F.col("value") == "secret")
-    for folder in table.superseded_folders():
-        shutil.rmtree(folder)
+    table.vacuum()
     table.append(frame(SCHEMA, [(JULY, 5, "kept")]))
     assert rows_of(table.read(), "key") == rows_of(spark.read.parquet(out), "key") == [(1,), (4,), (5,)]
+    set_aside = [spark.read.parquet(str(path)).first().key for path in Path(out, SUPERSEDED).rglob("*.parquet")]
+    assert set_aside == ([] if same_application else [2])
+
+
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_an_empty_append_leaves_no_trace(partitioned, spark, out, frame):
+    table = StoredTable(spark, out, by_month("day") if partitioned else None)
+    table.append(frame(SCHEMA, [(JUNE, 1, "a")]))
+    before = sorted(Path(out).rglob("*"))
+    table.append(frame(SCHEMA, []))
+    table.insert_unseen(frame(SCHEMA, [(JUNE, 1, "a")]), ["key"])
+    assert sorted(Path(out).rglob("*")) == before
+
+
+def test_the_last_commit_is_found_however_many_there_are(table, frame):
+    for number in map(str, range(1, 10)):
+        table.replace(frame(SCHEMA, []), note=number)
+        assert table.note() == number
+
+
+def test_rows_are_replaced_by_a_condition(table, frame):
+    table.replace(frame(SCHEMA, [(JUNE, 1, "old"), (JUNE, 2, None), (JULY, 3, "old")]))
+    table.replace_where(F.col("value") == "old", frame(SCHEMA, [(None, 4, "new")]))
+    assert_same_rows(table.read(), [(JUNE, 2, None), (None, 4, "new")])
 
 
 def test_a_column_cannot_be_named_like_the_version_folders(spark, out):
@@ -128,23 +153,9 @@ def test_a_commit_is_never_overwritten(spark, out):
     assert folder.read_text("note.json") == "première"
 
 
-def test_csv_round_trip_keeps_awkward_text_and_order(spark, out, frame):
-    texts = ["Lee, Jr", 'say "hi"', "back\\slash", '\\"', " padded ", "two\nlines", "cr\r\nlf", "#1", "名", "", None]
-    export = CsvExport(spark, out)
-    export.replace(frame("id int, name string", [(99, "replaced")]))
-    rows = frame("name string, id int", [(name, key) for key, name in enumerate(texts)])
-    export.replace(rows.orderBy(F.desc("id")))
-    assert_same_rows(export.read(), rows)
-
-    lines = []
-    for path in sorted(Path(*export.current_folders()).glob("*.csv")):
-        with path.open(newline="", encoding="utf-8") as file:
-            lines += csv.DictReader(file)
-    assert [line["name"] for line in lines] == [name or "" for name in reversed(texts)]
-
-
-def test_work_goes_to_the_configured_shared_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in workspace.new_work_folder(spark, "test")
+def test_steps_go_to_the_shared_folder_and_results_to_the_warehouse(spark):
+    assert spark.conf.get("spark.checkpoint.dir") in workspace.materialize_as_table(spark.range(1)).inputFiles()[0]
+    assert workspace.new_work_folder(spark, "test").startswith(spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def test_temporary_tables_are_removed_and_others_are_not(spark):
@@ -155,10 +166,12 @@ def test_temporary_tables_are_removed_and_others_are_not(spark):
     assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (passing, lasting)] == [False, True]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_shared_folder_steps_go_to_the_warehouse(spark, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "not.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1] if chosen else None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert workspace.shared_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def test_a_failed_step_fails_the_concurrent_job(spark):
