@@ -1,24 +1,23 @@
 """Files that other systems deliver, one row per file, and the first steps of taking them apart."""
 
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from cohortflow.functions.logic import ColumnOrName, holds, present
 from cohortflow.functions.text import matches
 from cohortflow.operators.columns import evaluate_once
 from cohortflow.sources.store import StoredTable, by_month
+from cohortflow.workspace import ship_library
 
 FILE_COLUMNS = ["file_id", "campus", "file_name", "received_at"]
 LINE_KEY = ["file_id", "line_number"]
 
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "columnNameOfCorruptRecord": "corrupt"}
-
-# The XML parser stops at the end of the root element, so it would overlook anything that wrongly follows it.
-_PROLOG = r"(?:<!--.*?-->|[^<]++|<[?!])*+"
-_ROOT_ELEMENT = r"<([^\s/>]++).*?</\1\s*>"
-_SPACE_AND_COMMENTS = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
-_CONTENT_AFTER_ROOT = rf"(?s)\A(?>{_PROLOG}{_ROOT_ELEMENT}){_SPACE_AND_COMMENTS}."
 
 
 def read_feed_folder(
@@ -82,17 +81,46 @@ def xml_records(path: str, *fields: str, nested: str | None = None) -> str:
 
 
 def xml_documents(files: DataFrame, feed: str, *records: str) -> DataFrame:
-    """Parse each file of a feed into `document`. It is null, and `problem` says why, unless the whole file is sound."""
-    parsed = evaluate_once(
-        files.where(F.col("feed") == feed),
-        parsed=F.from_xml("content", f"struct<{', '.join(records)}, corrupt: string>", _XML_OPTIONS),
-        overruns=F.col("content").rlike(_CONTENT_AFTER_ROOT),
-    )
-    problem = F.when(~holds(F.col("content") != ""), "empty").when(
-        F.col("parsed.corrupt").isNotNull() | F.col("overruns"), "ill_formed"
-    )
-    document = F.when(problem.isNull(), F.col("parsed").dropFields("corrupt"))
-    return parsed.select(*FILE_COLUMNS, "content", problem.alias("problem"), document.alias("document"))
+    """Parse each file of a feed into `document`. It is null, and `problem` says why, unless the whole file is sound.
+
+    Spark's own XML reader overlooks what follows the root element and prefixes that aren't bound, so a conforming
+    parser reads the files, in Arrow batches. Elements are matched by their local names.
+    """
+    ship_library(files.sparkSession)
+    schema = StructType.fromDDL(f"struct<{', '.join(records)}>")
+    shape, layout = _shape_of(schema), to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def parse_xml(contents: pa.Array) -> pa.Array:
+        return pa.array((_parsed(content.as_py(), shape) for content in contents.cast(pa.binary())), layout)
+
+    parsed = evaluate_once(files.where(F.col("feed") == feed), document=parse_xml("content"))
+    problem = F.when(~holds(F.col("content") != ""), "empty").when(F.isnull("document"), "ill_formed")
+    return parsed.select(*FILE_COLUMNS, "content", problem.alias("problem"), "document")
+
+
+def _shape_of(declared: DataType) -> dict | None:
+    """The shapes of an element's wanted children by name, or None for an element that is read as text."""
+    if not isinstance(declared, StructType):
+        return None
+    return {field.name: _shape_of(field.dataType.elementType) for field in declared}
+
+
+def _parsed(content: bytes | None, shape: dict) -> dict | None:
+    try:
+        return _extracted(ElementTree.fromstring((content or b"").decode()), shape)
+    except (ElementTree.ParseError, UnicodeDecodeError):
+        return None
+
+
+def _extracted(element: ElementTree.Element, shape: dict | None) -> dict | str:
+    if shape is None:
+        return "".join(element.itertext())
+    found = {name: [] for name in shape}
+    for child in element:
+        if (name := child.tag.rpartition("}")[2]) in shape:
+            found[name].append(_extracted(child, shape[name]))
+    return found
 
 
 def drop_sound_content(documents: DataFrame) -> DataFrame:
@@ -107,7 +135,7 @@ def xml_elements(parent: Column, path: str) -> Column:
 
 
 def xml_text(record: Column, name: str) -> Column:
-    """The decoded, untrimmed text of a record's first child of that name; empty if it has none."""
+    """All the decoded, untrimmed text within a record's first child of that name; empty if it has none."""
     return F.coalesce(F.get(record[name], 0), F.lit(""))
 
 

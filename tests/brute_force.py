@@ -48,7 +48,8 @@ def _all(parent: ElementTree.Element | None, path: str) -> list[ElementTree.Elem
 
 
 def _text(parent: ElementTree.Element, name: str) -> str:
-    return parent.findtext("{*}" + name, "")
+    child = parent.find("{*}" + name)
+    return "" if child is None else "".join(child.itertext())
 
 
 def _trimmed(parent: ElementTree.Element, *names: str) -> list[str]:

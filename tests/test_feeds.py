@@ -71,10 +71,10 @@ def test_a_folder_of_bus_files_loads_once(spark, tmp_path, out):
 
 
 def test_organiser_fields_are_decoded_trimmed_and_cut(files):
-    entry = (" TG\n", "9Fran&#231;ais &amp; Culture", "", "<![CDATA[a<b]]>")
+    entry = (" TG\n", "9Fran&#231;ais &amp; Culture", "Mc<b>X</b>!", "<![CDATA[a<b]]>")
     days = {"7/09/2022": [entry, entry], "31/02/2022": [entry], "7/9/2022": [entry], "2022-09-07": [entry]}
     found = organiser.replacements(organiser.parse_organiser_files(files("relief", organiser_file(days))))
-    assert rows_of(found) == [(1, date(2022, 9, 7), "TG", "9Français & Cul", "", "a<b")]
+    assert rows_of(found) == [(1, date(2022, 9, 7), "TG", "9Français & Cul", "McX!", "a<b")]
 
 
 def test_only_wholly_sound_xml_is_read(files):
@@ -85,12 +85,17 @@ def test_only_wholly_sound_xml_is_read(files):
         sound.replace("<ClassCode>", '<ClassCode kind="x">8ART</ClassCode><Note><ClassCode/></Note><ClassCode>'),
         sound.replace("<Dates>", "<Dates/><Dates><Date/>"),
         "<Export/>",
+        sound.replace("<Dates>", "<Previous><Export>7</Export></Previous><Dates>"),
+        sound.replace("<Dates>", "<!-- </Export> --><Note><![CDATA[</Export>]]></Note><Dates>"),
+        "\ufeff" + sound.replace('"1.0"', '"1.0" encoding="utf-16"'),
     ]
     damaged = [sound[:-3], sound[: sound.index("</Dates>")], sound * 2, sound + "x", sound.replace("AB", "A&B"), " "]
+    damaged += ["<Export/>junk", sound.replace("<Dates>", "<q:x/><Dates>"), sound.replace("AB", "A\0")]
     contents = [sound, *variants, *damaged, "", None]
     documents = organiser.parse_organiser_files(files("relief", *contents))
     problems = [problem for _, problem in rows_of(documents, "file_id", "problem")]
-    assert problems == [None] * 6 + ["ill_formed"] * 6 + ["empty"] * 2
+    assert problems == [None] * 9 + ["ill_formed"] * 9 + ["empty"] * 2
+    assert [problem is None for problem in problems] == [brute_force.parse_xml(text) is not None for text in contents]
     numbered = list(enumerate(contents, start=1))
     assert_same_rows(organiser.replacements(documents), brute_force.replacements(numbered))
     assert_same_rows(organiser.emergency_teachers(documents), brute_force.emergency_teachers(numbered))
