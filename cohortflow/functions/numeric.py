@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.logic import ColumnOrName, as_column
 
 FIXED = "decimal(16,2)"
+_BEYOND_FIXED = 2e14
 
 # A double this close to a half, relatively, is that half plus the noise of the few operations that made it.
 _HALF_TOLERANCE = 1e-14
@@ -43,9 +44,10 @@ def _from_thousandths(value: Column) -> Column:
 
 
 def fixed_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient of two integers or decimals at two decimals; null for a zero denominator."""
-    denominator = as_column(denominator)
-    return _from_thousandths(quotient(as_column(numerator) * 1000, F.when(denominator != 0, denominator)))
+    """The quotient of two integers or decimals at two decimals; null for a zero denominator or if it doesn't fit."""
+    numerator, denominator = as_column(numerator), as_column(denominator)
+    fits = F.abs(numerator.cast("double")) < _BEYOND_FIXED * F.abs(denominator.cast("double"))
+    return _from_thousandths(quotient(F.try_multiply(numerator, F.lit(1000)), F.when(fits, denominator)))
 
 
 def fixed_from_double(value: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import ColumnOrName, as_column
+from cohortflow.functions.logic import ColumnOrName, as_column, present
 from cohortflow.functions.numeric import (
     exact,
     fixed,
@@ -26,8 +26,12 @@ from cohortflow.operators.joins import broadcast_if_small
 SUM_COLUMNS = ["sum_x", "sum_y", "sum_x2", "sum_y2", "sum_xy"]
 LINE_COLUMNS = ["n", "mean_x", "mean_y", *SUM_COLUMNS, "alpha", "beta", "rho"]
 
-# The widest sums whose products still fit a decimal. A key that exceeds it gets nulls instead of failing the job.
-_SUM_TYPE = "decimal(17,2)"
+# The widest points whose products are exact, and the widest sums.
+_POINT_TYPE = "decimal(18,2)"
+_SUM_TYPE = "decimal(38,2)"
+
+# While no sum of points is larger than this, all that is derived from the sums fits a decimal.
+_ALWAYS_EXACT = 1e9
 
 # A sum of squared deviations below this share of the sum of squares is rounding noise around zero.
 _ZERO_SPREAD = 1e-12
@@ -41,38 +45,60 @@ def _terms(x: Column, y: Column) -> dict[str, Column]:
 def _solve(sums: DataFrame) -> DataFrame:
     """Add the means, the intercept `alpha`, the slope `beta` and the correlation `rho` to `n` and the sums."""
     n, sx, sy, sxx, syy, sxy = (F.col(name) for name in ["n", *SUM_COLUMNS])
-    spreads = sums.withColumns({name: F.col(name).try_cast(_SUM_TYPE) for name in SUM_COLUMNS}).withColumns(
-        {"_xx": n * sxx - F.round(sx * sx, 2), "_yy": n * syy - F.round(sy * sy, 2), "_xy": n * sxy - sx * sy}
+    times, minus = F.try_multiply, F.try_subtract
+    spreads = sums.withColumns({name: F.col(name).cast(_SUM_TYPE) for name in SUM_COLUMNS}).withColumns(
+        {
+            "_xx": minus(times(n, sxx), F.round(times(sx, sx), 2)),
+            "_yy": minus(times(n, syy), F.round(times(sy, sy), 2)),
+            "_xy": minus(times(n, sxy), times(sx, sy)),
+            "_offset": minus(times(sy, sxx), times(sx, sxy)),
+        }
     )
     product = F.col("_xx").cast("double") * F.col("_yy").cast("double")
     return spreads.withColumns(
         {
             "mean_x": fixed_ratio(sx, n),
             "mean_y": fixed_ratio(sy, n),
-            "alpha": fixed_ratio(sy * sxx - sx * sxy, "_xx"),
+            "alpha": fixed_ratio("_offset", "_xx"),
             "beta": fixed_ratio("_xy", "_xx"),
             "rho": F.when(product > 0, fixed_from_double(F.col("_xy").cast("double") / F.sqrt(product))),
             **{name: fixed(name) for name in SUM_COLUMNS},
         }
-    ).drop("_xx", "_yy", "_xy")
+    ).drop("_xx", "_yy", "_xy", "_offset")
 
 
 def linear_model(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
-    """One line per key, as `LINE_COLUMNS`, through the points that have both `x` and `y`."""
-    points = rows.select(*keys, fixed(x).alias("_x"), fixed(y).alias("_y")).dropna(subset=["_x", "_y"])
-    sums = [F.sum(term).alias(name) for name, term in _terms(F.col("_x"), F.col("_y")).items()]
-    return _solve(points.groupBy(*keys).agg(F.count("*").alias("n"), *sums)).select(*keys, *LINE_COLUMNS)
+    """One line per key, as `LINE_COLUMNS`, through all the points that have both `x` and `y`.
 
+    Where the exact arithmetic would need more than 38 digits, a statistic comes from centred sums in double precision.
+    So a column is null only if the key has no such statistic, or its value is too large for the column.
+    """
+    at_x, at_y = (F.col(name).try_cast(_POINT_TYPE) for name in (x, y))
+    raw_x, raw_y = (F.col(name).cast("double") for name in (x, y))
+    n = F.count("*")
+    sums = {name: F.when(F.count(term) == n, F.try_sum(term)) for name, term in _terms(at_x, at_y).items()}
+    is_wide = F.max(F.greatest(F.abs(raw_x), F.abs(raw_y))) * n > _ALWAYS_EXACT
+    centred = {"mean_x": F.avg(raw_x), "mean_y": F.avg(raw_y), **_centred_line(raw_x, raw_y)}
+    aggregates = {"n": n, **sums, **{f"_{name}": F.when(is_wide, value) for name, value in centred.items()}}
 
-def unrounded_model(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
-    """One line per key at full precision: `n`, `alpha`, `beta` and `rho`."""
+    groups = rows.where(present(x, y)).groupBy(*keys)
+    lines = _solve(groups.agg(*(value.alias(name) for name, value in aggregates.items())))
+    completed = lines.withColumns({name: F.coalesce(name, fixed_from_double(f"_{name}")) for name in centred})
+    return completed.select(*keys, *LINE_COLUMNS)
+
+
+def _centred_line(x: ColumnOrName, y: ColumnOrName) -> dict[str, Column]:
     x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
     covariance = F.covar_pop(x, y)
     beta = F.when(x_varies, F.try_divide(covariance, F.var_pop(x)))
     rho = F.when(x_varies & y_varies, F.try_divide(covariance, F.sqrt(F.var_pop(x) * F.var_pop(y))))
-    alpha = F.avg(y) - beta * F.avg(x)
-    groups = rows.dropna(subset=[x, y]).groupBy(*keys)
-    return groups.agg(F.count("*").alias("n"), alpha.alias("alpha"), beta.alias("beta"), rho.alias("rho"))
+    return {"alpha": F.avg(y) - beta * F.avg(x), "beta": beta, "rho": rho}
+
+
+def unrounded_model(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """One line per key at full precision: `n`, `alpha`, `beta` and `rho`."""
+    statistics = (value.alias(name) for name, value in _centred_line(x, y).items())
+    return rows.dropna(subset=[x, y]).groupBy(*keys).agg(F.count("*").alias("n"), *statistics)
 
 
 def margin_flag(y: ColumnOrName, low: ColumnOrName = "interval_low", high: ColumnOrName = "interval_high") -> Column:

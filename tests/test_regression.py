@@ -29,12 +29,24 @@ def test_degenerate_keys_do_not_fail_the_others(frame):
         [
             (1, *decimals("5 0 -")),
             (2, *decimals("- - -")),
-            (4, *decimals("19999999999999 -9999999999999 -")),
+            (4, *decimals("19999999999999 -9999999999999 -1")),
             (None, *decimals("0 1 1")),
         ],
     )
 
 
+def test_large_values_count_and_only_what_cannot_fit_is_null(frame):
+    outlier = [(1, 1, 1), (1, 2, 2), (1, 3, 2 * 10**14)]
+    by_second = [(2, 1_662_561_600 + step, 7 + 3 * step) for step in range(5)]
+    by_nanosecond = [(3, (1_662_561_600 + step) * 10**9, 2 * step * 10**9) for step in range(5)]
+    points = frame("key int, x bigint, y bigint", outlier + by_second + by_nanosecond)
+    assert rows_of(regression.linear_model(points, ["key"], "x", "y"), "key", "n", "sum_x2", "alpha", "beta", "rho") == [
+        (1, 3, *decimals("14 - 99999999999999.5 0.87")),
+        (2, 5, *decimals("- -4987684793 3 1")),
+        (3, 5, *decimals("- - 2 1")),
+    ]
+
+
 def test_packed_and_grouped_fits_agree_in_any_order(frame):
     generator = random.Random(2)
     points = [
