@@ -50,6 +50,12 @@ def semester(day: ColumnOrName) -> Column:
     return (F.month(day) > LAST_MONTH_OF_SEMESTER_1).cast("int") + 1
 
 
+def semester_number(day: ColumnOrName | None = None) -> Column:
+    """Semesters numbered consecutively: that of a day, or by default the one that a row is filed under."""
+    year, half = (F.col("file_year"), F.col("file_semester")) if day is None else (F.year(day), semester(day))
+    return year.cast("bigint") * 2 + half - 1
+
+
 def in_semester(year: int, half: int) -> Column:
     """Whether a row is filed under that year and semester."""
     return (F.col("file_year") == year) & (F.col("file_semester") == half)

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.operators.joins import salted_join
+from cohortflow.operators.joins import broadcast_if_small, salted_join
 from cohortflow.workspace import materialize, materialize_as_table
 
 _LEVELS_PER_CHECKPOINT = 8
@@ -93,20 +93,25 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Search breadth first along edges `src` -> `dst`, from all source `id`s at once.
 
-    Returns every `id` reached, with its `distance` and the smallest `source` at that distance. Materialize the
-    edges first: they are read once per level.
+    Returns every `id` reached, with its `distance` and the smallest `source` at that distance. It takes a step for
+    each level. A small frontier is sent to the edges, which stay where they are, so materialize them first. Every few
+    levels the edges into reached nodes are dropped, and then those nodes need no more checking against.
     """
-    reached = frontier = materialize(sources.select("id", F.lit(0).alias("distance"), F.col("id").alias("source")))
+    frontier = broadcast_if_small(sources.select("id", F.lit(0).alias("distance"), F.col("id").alias("source")))
+    settled, recent = [], frontier
     for level in itertools.count(1):
         arrivals = (
             edges.join(frontier.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg((F.min("distance") + 1).alias("distance"), F.min("source").alias("source"))
         )
-        frontier = materialize(arrivals.join(reached, "id", "left_anti"))
+        frontier = broadcast_if_small(arrivals.join(recent, "id", "left_anti"))
         if frontier.isEmpty():
             break
-        reached = reached.unionByName(frontier)
-        if level % _LEVELS_PER_CHECKPOINT == 0:
-            reached = materialize(reached)
-    return reached
+        if level % _LEVELS_PER_CHECKPOINT:
+            recent = recent.unionByName(frontier)
+        else:
+            settled.append(materialize_as_table(recent))
+            edges = materialize_as_table(edges.join(settled[-1].select(F.col("id").alias("dst")), "dst", "left_anti"))
+            recent = frontier
+    return reduce(DataFrame.unionByName, settled, recent)

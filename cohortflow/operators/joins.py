@@ -9,13 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import ColumnOrName, all_of, as_column
+from cohortflow.functions.logic import ColumnOrName, all_of, as_column, present
 from cohortflow.workspace import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 ROWS_PER_SLICE = 1_000_000
 MEMBERS_PER_BLOCK = 1_000
 
+# A key's size is estimated from this many of its rows for each slice, which is right to about a tenth.
+_SAMPLED_PER_SLICE = 100
+
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Prepare a narrow per-group summary for joining back to its rows.
@@ -34,33 +37,30 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of facts whose keys are known to be uneven.
-
-    Each key with more than `rows_per_slice` facts is cut into slices by a hash of `spread_by`, and only those keys'
-    lookup rows are copied to every slice. The keys are counted at once, in a pass of their own, so the join's plan
-    names the facts only one time.
-    """
-    keys = list(keys)
-    sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-    hot = broadcast_if_small(sizes.where(F.col("_slices") > 1))
-    slices = F.coalesce("_slices", F.lit(1))
-    sliced = facts.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices))
-    copied = lookup.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.drop("_slices").join(copied.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
-
+    """An inner, left, right, semi or anti join of facts whose keys are known to be uneven.
 
-def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str], keep_childless: bool) -> DataFrame:
-    """Join two fact tables, of which `children` is the larger. With `keep_childless` it is a left join.
-
-    A parent's many children can be split over tasks only in an inner join, so the childless parents are found
-    separately.
+    Each key with more than about `rows_per_slice` facts is cut into slices by a hash of `spread_by`, and only those
+    keys' lookup rows are copied to every slice. The hot keys are found at once, from a sample of the key columns; it
+    decides how the work is spread and never what comes out. If the facts are costly to compute, name the table that
+    their keys come from as `counted_in`.
     """
-    keys = list(keys)
-    matched = parents.join(children, keys)
-    if not keep_childless:
-        return matched
-    return matched.unionByName(coverage_gaps(parents, children, keys), allowMissingColumns=True)
+    keys, share = list(keys), min(1.0, _SAMPLED_PER_SLICE / rows_per_slice)
+    sample = (facts if counted_in is None else counted_in).select(*keys).sample(share, seed=0)
+    sizes = sample.groupBy(*keys).agg(F.ceil(F.count("*") / (share * rows_per_slice)).alias("_slices"))
+    hot = broadcast_if_small(sizes.where(F.col("_slices") > 1).select(F.struct(*keys).alias("_hot"), "_slices"))
+    is_hot, slices = F.struct(*keys) == F.col("_hot"), F.coalesce("_slices", F.lit(1))
+
+    own_slice = F.pmod(F.xxhash64(*spread_by), slices).alias("_slice")
+    sliced = facts.join(hot, is_hot, "left").select(*facts.columns, own_slice, F.lit(True).alias("_found"))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    copied = lookup.join(hot, is_hot & present(*keys), "left").withColumn("_slice", every_slice)
+    joined = sliced.join(copied.drop("_hot"), [*keys, "_slice"], how)
+    if how == "right":
+        # A hot key has facts, so a copy that met none in its own slice is not unmatched.
+        joined = joined.where(F.isnotnull("_found") | F.isnull("_slices"))
+    return joined.drop("_slice", "_slices", "_found")
 
 
 def optional_lookup(
@@ -78,9 +78,14 @@ def optional_lookup(
     return rows.join(lookup.withColumnsRenamed(hidden), matched, "left").drop(*hidden.values())
 
 
-def colocation_expand(seeds: DataFrame, occupancy: DataFrame, place: Sequence[str]) -> DataFrame:
-    """One hop from each seed to everything at the same place and time. Repeated seeds expand only once."""
-    return seeds.distinct().join(occupancy, list(place))
+def colocation_expand(
+    seeds: DataFrame, occupancy: DataFrame, place: Sequence[str], occupant: str, block: int = MEMBERS_PER_BLOCK
+) -> DataFrame:
+    """One hop from each seed to every `occupant` at the same place and time. Repeated seeds expand only once.
+
+    A crowded place makes many rows out of few, which adaptive execution can't foresee, so it is cut into blocks.
+    """
+    return salted_join(occupancy, seeds.distinct(), place, [occupant], rows_per_slice=block)
 
 
 def coverage_gaps(required: DataFrame, feed: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -99,7 +104,7 @@ def clashing_pairs(
     group = list(group)
     members = rows.select(*group, member).distinct()
     sizes = members.groupBy(*group).count().where(F.col("count") > 1)
-    crowded = members.join(sizes, group)
+    crowded = salted_join(members, sizes, group, [member], rows_per_slice=members_per_block, counted_in=rows)
 
     blocks = F.ceil(F.col("count") / members_per_block)
     own_block = F.pmod(F.xxhash64(member), blocks)

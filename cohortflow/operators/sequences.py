@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.numeric import quotient
 
 EVENTS_PER_BLOCK = 10_000_000
+DAYS_PER_BLOCK = 1_000
 
 
 def dates_between(start: Column, end: Column) -> Column:
@@ -16,6 +17,14 @@ def dates_between(start: Column, end: Column) -> Column:
     return F.when(start <= end, F.sequence(start, end))
 
 
+def expand_dates(rows: DataFrame, start: str, end: str, name: str) -> DataFrame:
+    """Repeat each row for every date from its `start` to its `end`. A long range is never held as one array."""
+    first, last = F.unix_date(start), F.unix_date(end)
+    blocks = rows.withColumn(name, F.explode(F.when(first <= last, F.sequence(first, last, F.lit(DAYS_PER_BLOCK)))))
+    days = blocks.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + (DAYS_PER_BLOCK - 1), last))))
+    return days.withColumn(name, F.date_from_unix_date(name))
+
+
 def date_spine(spark: SparkSession, start: date, end: date, name: str) -> DataFrame:
     """One row for every date from `start` to `end`."""
     offsets = spark.range(0, max((end - start).days + 1, 0), numPartitions=1)

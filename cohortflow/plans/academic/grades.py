@@ -9,7 +9,7 @@ from cohortflow.functions.dates import TERMS_PER_YEAR, in_semester, term_rank
 from cohortflow.functions.logic import present
 from cohortflow.functions.numeric import fixed_ratio
 from cohortflow.functions.text import is_code
-from cohortflow.plans.academic.results import usable_marks
+from cohortflow.plans.academic.results import usable_totals
 from cohortflow.plans.academic.scales import CATEGORIES, GRADE
 from cohortflow.sources.schemas import SEMESTER_KEY
 from cohortflow.sources.school import School
@@ -18,6 +18,15 @@ OVERALL = "Overall"
 ALL_CATEGORIES = (*CATEGORIES, OVERALL)
 FIRST_RELIABLE_YEAR = 2016
 TERM_KEY = ["student_id", "category", "file_year", "term"]
+TOTAL_COLUMNS = ["result_count", "score_count", "score_hundredths"]
+
+
+def score_totals(prefix: str = "", category: str = OVERALL) -> dict[str, Column]:
+    """Aggregates, by prefixed name: the number of a category's marks, and the number and the sum of their scores."""
+    counted = F.lit(True) if category == OVERALL else F.col("category") == category
+    score = F.when(counted, F.col("score_hundredths"))
+    totals = F.count_if(counted), F.count(score), F.sum(score)
+    return {prefix + name: total for name, total in zip(TOTAL_COLUMNS, totals)}
 
 
 def term_totals(
@@ -27,17 +36,13 @@ def term_totals(
 
     Totals of separate batches of marks add up to the totals of all of them.
     """
-    marks = usable_marks(school).where((F.col("file_year") >= first_year) & F.col("term").between(1, TERMS_PER_YEAR))
+    side_by_side = {name: total for kind in categories for name, total in score_totals(kind, kind).items()}
+    marks = usable_totals(school, side_by_side, by_term=True)
+    marks = marks.where((F.col("file_year") >= first_year) & F.col("term").between(1, TERMS_PER_YEAR))
 
     def totals(category: str) -> Column:
-        counted = F.lit(True) if category == OVERALL else F.col("category") == category
-        score = F.when(counted, F.col("score_hundredths"))
-        return F.struct(
-            F.lit(category).alias("category"),
-            F.count_if(counted).alias("result_count"),
-            F.count(score).alias("score_count"),
-            F.sum(score).alias("score_hundredths"),
-        )
+        sums = (F.sum(category + name).alias(name) for name in TOTAL_COLUMNS)
+        return F.struct(F.lit(category).alias("category"), *sums)
 
     # With the categories side by side, one row per student and term is shuffled instead of one per category.
     by_category = F.array(*map(totals, categories))
@@ -61,18 +66,17 @@ def term_averages(
 
 
 def subject_grades(school: School, semester: tuple[int, int] | None = None) -> DataFrame:
-    """The scored subject grades, of all time or of one `(year, semester)`: no effort marks, criteria or exams."""
+    """Each enrolment's `score_totals`, of all time or one `(year, semester)`: no effort marks, criteria or exams."""
     if semester is not None:
         # The optimiser carries this filter across the joins to the other tables' scans.
         school = school.replacing(student_classes=school.student_classes.where(in_semester(*semester)))
     graded = (F.col("category") == GRADE) & present("score_hundredths") & ~is_code("heading", "Exam Grade")
-    return usable_marks(school).where(graded)
+    return usable_totals(school, score_totals(), only=graded)
 
 
-def mean_score(counted: Column | None = None) -> Column:
-    """Aggregate: the unrounded mean score of all marks, or of the `counted` ones, whatever their order."""
-    score = F.col("score_hundredths") if counted is None else F.when(counted, F.col("score_hundredths"))
-    return F.try_divide(F.sum(score), F.count(score) * 100)
+def mean_score(prefix: str = "") -> Column:
+    """Aggregate: the unrounded mean of the scores behind some `score_totals`, whatever their order."""
+    return F.try_divide(F.sum(f"{prefix}score_hundredths"), F.sum(f"{prefix}score_count") * 100)
 
 
 def semester_grades(school: School) -> DataFrame:
@@ -81,7 +85,7 @@ def semester_grades(school: School) -> DataFrame:
         subject_grades(school)
         .groupBy("student_id", *SEMESTER_KEY, "year_level")
         .agg(
-            F.count("*").alias("grade_count"),
+            F.sum("result_count").alias("grade_count"),
             F.count_distinct("class_code").alias("class_count"),
             mean_score().alias("average_grade"),
         )

@@ -82,17 +82,18 @@ def academic_predictor_flags(
     """Flag last semester's grades that lie outside the interval of their year level's line over test scores.
 
     An `excluded_student` is left out of the fit but still scored, and a column `excluded` marks their rows.
-    `detailed` adds the sums, residuals and standard errors behind the flags.
+    `detailed` adds the sums, residuals and standard errors behind the flags, and the student's name.
     """
-    train, extras = None, []
+    rows, train, extras = _tests_and_grades(school, as_of), None, []
     if detailed:
         residual = (F.col("average_grade") - F.col("predicted")).alias("residual")
-        extras += ["mean_y", *SUM_COLUMNS, residual, "se_estimate", "se_prediction"]
+        extras += ["mean_y", *SUM_COLUMNS, residual, "se_estimate", "se_prediction", "preferred", "surname"]
     if excluded_student is not None:
         train = F.col("student_id") != excluded_student
         extras.append((~train).alias("excluded"))
-    rows = _tests_and_grades(school, as_of)
     scored = score_against_group(rows, ["year_level"], "composite_z", "average_grade", critical, train)
+    if detailed:
+        scored = scored.join(school.community.select("id", "preferred", "surname"), F.col("student_id") == F.col("id"))
     return scored.select(*_STUDENT_COLUMNS, "n", "mean_x", "alpha", "beta", "rho", *_FLAG_COLUMNS, *extras)
 
 

@@ -82,14 +82,26 @@ def prediction_intervals(spark: SparkSession, data_dir: str, as_of: datetime = E
     return trends.prediction_intervals(School(spark, data_dir), TrendSettings(as_of))
 
 
-def academic_trend_flags(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+def academic_trend_flags(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = EXTRACT_TIME,
+    student: int | None = None,
+    target: tuple[int, int] | None = None,
+) -> DataFrame:
     """Students whose latest term breaks with their history, or whose trend is extreme among their peers."""
-    return trends.academic_trend_flags(School(spark, data_dir), TrendSettings(as_of))
+    return trends.academic_trend_flags(School(spark, data_dir), TrendSettings(as_of, target), student)
 
 
-def academic_trend_details(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+def academic_trend_details(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = EXTRACT_TIME,
+    student: int | None = None,
+    target: tuple[int, int] | None = None,
+) -> DataFrame:
     """The trend flags together with the sums, deviations and residuals that explain them."""
-    return trends.academic_trend_flags(School(spark, data_dir), TrendSettings(as_of), detailed=True)
+    return trends.academic_trend_flags(School(spark, data_dir), TrendSettings(as_of, target), student, detailed=True)
 
 
 def trend_flags_t_intervals(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
@@ -127,14 +139,18 @@ def composite_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictors.composite_scores(School(spark, data_dir))
 
 
-def academic_predictor_flags(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+def academic_predictor_flags(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME, student: int | None = None
+) -> DataFrame:
     """Students whose grades are far above or below what their tests predict."""
-    return predictors.academic_predictor_flags(School(spark, data_dir), as_of)
+    return predictors.academic_predictor_flags(School(spark, data_dir), as_of, student)
 
 
-def academic_predictor_details(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+def academic_predictor_details(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME, student: int | None = None
+) -> DataFrame:
     """The predictor flags together with the sums, residuals and standard errors that explain them."""
-    return predictors.academic_predictor_flags(School(spark, data_dir), as_of, detailed=True)
+    return predictors.academic_predictor_flags(School(spark, data_dir), as_of, student, detailed=True)
 
 
 def leave_one_out_flags(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:

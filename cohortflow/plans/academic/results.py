@@ -1,11 +1,13 @@
 """The results fact: every assessed enrolment with its marks, and which of those marks count."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import all_of, first_match, holds, somebody
 from cohortflow.functions.text import code_like, has_text, is_any, is_code, like_any
-from cohortflow.operators.joins import join_children, optional_lookup, salted_join
+from cohortflow.operators.joins import optional_lookup, salted_join
 from cohortflow.plans.academic.scales import normalize_scale
 from cohortflow.plans.people import person_details
 from cohortflow.sources.schemas import CLASS_KEY, ENROLMENT_KEY, SEMESTER_KEY, STUDENT_YEAR_KEY
@@ -24,6 +26,9 @@ SCHOOL_LEVELS = {"Reception": 0, "Junior": 1, "Middle": 6, "Senior": 10}
 # Under assessment code $MYP, this many assessment areas come before the first criterion.
 MYP_AREAS_BEFORE_CRITERIA = 5
 
+# Why a mark may not be an academic result, in order of precedence.
+EXCLUSION_REASONS = ["no_result", "incomplete", "music", "not_academic", "ungraded"]
+
 
 def assessed_enrolments(school: School, with_teacher: bool = False) -> DataFrame:
     """Enrolments in assessed classes, with the class, the student and the student's year.
@@ -35,20 +40,29 @@ def assessed_enrolments(school: School, with_teacher: bool = False) -> DataFrame
         teachers = person_details(school.community, "staff", "title", "preferred", "surname")
         classes = optional_lookup(classes, somebody("staff_id"), teachers, spread_by=["class_seq"])
     names = school.community.select(F.col("id").alias("student_id"), "given1", "preferred", "surname")
-    # Courses taken by every campus hold a large share of all enrolments under one class key.
-    enrolments = salted_join(school.student_classes, classes, CLASS_KEY, spread_by=["student_id"])
-    return enrolments.join(school.student_years.join(names, "student_id"), STUDENT_YEAR_KEY)
+    enrolments = school.student_classes.join(school.student_years.join(names, "student_id"), STUDENT_YEAR_KEY)
+    # The class comes last, for its long texts. Courses that every campus takes put many enrolments under one key.
+    return salted_join(enrolments, classes, CLASS_KEY, ["student_id"], counted_in=school.student_classes)
 
 
-def _with_marks(enrolments: DataFrame, marks: DataFrame, keep_unmarked: bool) -> DataFrame:
-    """Join marks to their enrolments and add the `term`: that of a result group like $T2W9, else of the start date."""
+def _stated_term() -> dict[str, Column]:
+    """Whether a mark's result group is like $T2W9, and the term that it then names."""
     group = F.col("result_group")
     states_term = holds(group.substr(1, 2).isin("$T", "$t") & group.substr(4, 1).isin("W", "w"))
     digit = F.ascii(group.substr(3, 1)) - ord("0")
-    marks = marks.withColumns({"states_term": states_term, "stated_term": F.when(digit.between(0, 9), digit)})
-    joined = join_children(enrolments, marks, ENROLMENT_KEY, keep_childless=keep_unmarked)
-    term = F.when(F.col("states_term"), F.col("stated_term")).otherwise(F.quarter("start_date"))
-    return joined.withColumn("term", term)
+    return {"states_term": states_term, "stated_term": F.when(digit.between(0, 9), digit)}
+
+
+def _term() -> Column:
+    """The term that a mark states, or else the one in which its enrolment starts."""
+    return F.when(F.col("states_term"), F.col("stated_term")).otherwise(F.quarter("start_date"))
+
+
+def _with_marks(enrolments: DataFrame, marks: DataFrame) -> DataFrame:
+    """Every enrolment with each of its marks, if any, and their `term`. The marks are shuffled only this once."""
+    spread_by = ["area_seq", "heading", "result_group", "result"]
+    joined = salted_join(marks.withColumns(_stated_term()), enrolments, ENROLMENT_KEY, spread_by, "right")
+    return joined.withColumn("term", _term())
 
 
 def assessment_results(school: School, detailed: bool = False) -> DataFrame:
@@ -66,38 +80,59 @@ def assessment_results(school: School, detailed: bool = False) -> DataFrame:
     enrolments = assessed_enrolments(school, with_teacher=True)
     enrolments = enrolments.withColumns({"school_level": school_level, "assessment_comment": comment})
     details = ["given1", "campus", "leaving_date", "file_type", "staff_title", "staff_preferred", *_area_texts()]
-    results = _with_marks(enrolments, school.student_results, keep_unmarked=True)
+    results = _with_marks(enrolments, school.student_results)
     return results.select(*FACT_COLUMNS, *(details if detailed else []))
 
 
-def _exclusions() -> list[tuple[Column, str]]:
-    """Why a mark is not an academic result, in order of precedence, with the school's codes for each reason.
+def _class_exclusions() -> dict[str, Column]:
+    return {
+        "incomplete": F.isnull("learning_area_code"),
+        "music": is_code("learning_area_code", "MT") | code_like("assessment_code", "MusicTutor%"),
+    }
+
 
-    Each condition reads either the class or the mark, so that as a filter it moves down to that table's scan.
+def _mark_exclusions() -> dict[str, Column]:
+    """The school's codes for the marks that are not academic results, by reason."""
+    return {
+        "no_result": F.isnull("mark") | is_any("mark", "", "NA", "Abs", "Not Relevant"),
+        "incomplete": F.isnull("scale") | F.isnull("heading"),
+        "not_academic": is_any("scale", "ServiceLearning", "Instrument", "MTutMain")
+        | like_any("scale", "WISE%", "Reception%")
+        | is_code("heading", "Community Service Hours"),
+        "ungraded": (is_any("scale", "OHCCDNYE") & is_any("mark", "M", "U", "A", "S"))
+        | (is_any("scale", "$SACEGrade") & is_any("mark", "U")),
+    }
+
+
+def usable_totals(
+    school: School, totals: Mapping[str, Column], by_term: bool = False, only: Column | None = None
+) -> DataFrame:
+    """Assessed enrolments with `totals` over the marks that count as academic results, or over `only` some of those.
+
+    The totals are counts or sums, and may use `category` and `score_hundredths`. They are taken before the marks are
+    shuffled, for each enrolment or each of its terms. A repeated enrolment repeats its totals, as it does its marks.
     """
-    return [
-        (F.isnull("mark") | is_any("mark", "", "NA", "Abs", "Not Relevant"), "no_result"),
-        (F.isnull("learning_area_code"), "incomplete"),
-        (F.isnull("scale") | F.isnull("heading"), "incomplete"),
-        (is_code("learning_area_code", "MT") | code_like("assessment_code", "MusicTutor%"), "music"),
-        (is_any("scale", "ServiceLearning", "Instrument", "MTutMain"), "not_academic"),
-        (like_any("scale", "WISE%", "Reception%"), "not_academic"),
-        (is_code("heading", "Community Service Hours"), "not_academic"),
-        (is_any("scale", "OHCCDNYE") & is_any("mark", "M", "U", "A", "S"), "ungraded"),
-        (is_any("scale", "$SACEGrade") & is_any("mark", "U"), "ungraded"),
-    ]
 
+    def unless(exclusions: Mapping[str, Column]) -> Column:
+        return all_of(~holds(excluded) for excluded in exclusions.values())
 
-def usable_marks(school: School) -> DataFrame:
-    """The rows of the results fact that count as academic results, with their `term`, `category` and `score`."""
-    marks = _with_marks(assessed_enrolments(school), normalize_scale(school.student_results), keep_unmarked=False)
-    return marks.where(all_of(~holds(excluded) for excluded, _ in _exclusions()))
+    marks = normalize_scale(school.student_results).where(unless(_mark_exclusions()))
+    terms = _stated_term() if by_term else {}
+    summed = (
+        (marks if only is None else marks.where(only))
+        .groupBy(*ENROLMENT_KEY, *(value.alias(name) for name, value in terms.items()))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+    )
+    joined = summed.join(assessed_enrolments(school).where(unless(_class_exclusions())), ENROLMENT_KEY)
+    return joined.withColumn("term", _term()) if by_term else joined
 
 
 def result_screening(school: School) -> DataFrame:
     """Per class of the results fact, how many rows and students are usable or left out for each reason."""
-    results = _with_marks(assessed_enrolments(school), normalize_scale(school.student_results), keep_unmarked=True)
-    return results.groupBy(*CLASS_KEY, first_match(_exclusions(), "usable").alias("reason")).agg(
+    results = normalize_scale(_with_marks(assessed_enrolments(school), school.student_results))
+    exclusions = [_class_exclusions(), _mark_exclusions()]
+    reasons = [(of[reason], reason) for reason in EXCLUSION_REASONS for of in exclusions if reason in of]
+    return results.groupBy(*CLASS_KEY, first_match(reasons, "usable").alias("reason")).agg(
         F.count("*").alias("row_count"), F.count_distinct("student_id").alias("student_count")
     )
 

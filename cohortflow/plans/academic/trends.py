@@ -81,7 +81,7 @@ def qualifying_series(averages: DataFrame, settings: TrendSettings) -> DataFrame
 
 
 def cohort_series(school: School, settings: TrendSettings) -> DataFrame:
-    """The current cohort's qualifying series. Everybody else is dropped before their marks are joined and averaged."""
+    """The current cohort's qualifying series. Other students' summed marks find no enrolment, and go no further."""
     members = school.community.join(current_cohort(school, settings).toDF("id"), "id", "left_semi")
     averages = term_averages(school.replacing(community=members), settings.first_year, settings.categories)
     return qualifying_series(averages, settings)

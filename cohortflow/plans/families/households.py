@@ -67,6 +67,11 @@ def household_directory(school: School) -> DataFrame:
 
 def household_children(school: School) -> DataFrame:
     """Each household's current, enrolled and registered children, one entry for each link to either adult."""
+    return _with_children(school, []).select("primary_id", *CHILD_LISTS, "children")
+
+
+def _with_children(school: School, columns: list[str]) -> DataFrame:
+    """The households' lists of children. Their other `columns` travel with the first adult, so no join is needed."""
     futures = school.community.where(present("future_status")).select(F.col("id").alias("student_id"), "future_status")
     lists = [F.isnull("future_status"), is_code("future_status", "ENR"), is_code("future_status", "REG")]
     links = (
@@ -78,8 +83,10 @@ def household_children(school: School) -> DataFrame:
         .where(present("list"))
     )
     adults = _households(school).select(
-        "primary_id", F.explode(F.array_compact(F.array("primary_id", "spouse_id"))).alias("linked_id")
+        "*", F.posexplode(F.array_compact(F.array("primary_id", "spouse_id"))).alias("adult", "linked_id")
     )
+    household = F.when(F.col("adult") == 0, F.struct("adult", *(name for name in columns if name != "primary_id")))
+    adults = adults.select("primary_id", "linked_id", household.alias("household"))
 
     def id_list(name: str) -> Column:
         entries = F.sort_array(F.collect_list(F.when(F.col("list") == name, F.struct("student_id", "links"))))
@@ -87,7 +94,12 @@ def household_children(school: School) -> DataFrame:
         return F.when(F.size(entries) > 0, F.array_join(F.flatten(ids), ",")).alias(name)
 
     children = F.size(F.collect_set("student_id")).cast("bigint").alias("children")
-    return adults.join(links, "linked_id", "left").groupBy("primary_id").agg(*map(id_list, CHILD_LISTS), children)
+    return (
+        adults.join(links, "linked_id", "left")
+        .groupBy("primary_id")
+        .agg(*map(id_list, CHILD_LISTS), children, F.first("household", ignorenulls=True).alias("household"))
+        .select("*", "household.*")
+    )
 
 
 def household_segments(school: School, detailed: bool = False) -> DataFrame:
@@ -107,10 +119,10 @@ def household_segments(school: School, detailed: bool = False) -> DataFrame:
         (F.isnotnull("registered_ids"), "FPREG"),
         (one_member_is("alumnus"), "OS"),
     ]
-    details = [f"{role}_{name}" for role in _ROLES for name in _MEMBER_DETAILS] if detailed else []
+    details = [f"{role}_{name}" for role in _ROLES for name in _MEMBER_DETAILS]
+    segment = first_match(segments).alias("group_code")
     return (
-        _households(school)
-        .join(household_children(school), "primary_id")
-        .select(*_DIRECTORY_COLUMNS, *CHILD_LISTS, first_match(segments).alias("group_code"), *details)
+        _with_children(school, [*_DIRECTORY_COLUMNS, *details])
+        .select(*_DIRECTORY_COLUMNS, *CHILD_LISTS, segment, *(details if detailed else []))
         .where(present("group_code"))
     )

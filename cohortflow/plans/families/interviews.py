@@ -60,7 +60,7 @@ def interview_contact_numbers(school: School) -> DataFrame:
     )
     relationships = school.student_contacts.select("student_id", "linked_id", "relationship").distinct()
     first_choices = parse_call_priorities(school.feed_files).where(F.col("priority") == 1)
-    phones = first_choices.select("student_id", "contact_id", "phone_number").distinct()
+    phones = materialize(first_choices.select("student_id", "contact_id", "phone_number").distinct())
 
     slots = with_person(school.interview_slots, school.community, "staff", _NAMES, _SLOT_KEY)
     slots = optional_lookup(slots, "student_id", tutors, _SLOT_KEY, same=["file_year"])

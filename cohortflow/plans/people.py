@@ -11,8 +11,9 @@ from cohortflow.operators.joins import optional_lookup
 from cohortflow.sources.schemas import ENROLMENT_KEY
 from cohortflow.sources.school import School
 
-# Codes of the student-information system: the statuses of students who have left or study externally, the contact
-# type that never denotes a guardian, and the preferences for the work email and for both emails.
+# Codes of the student-information system: the statuses of students who are current, have left or study externally,
+# the contact type that never denotes a guardian, and the preferences for the work email and for both emails.
+CURRENT = "CUR"
 LEFT_SCHOOL = "LEF"
 EXTERNAL = "EXT"
 NOT_A_GUARDIAN = "SCT"

@@ -1,17 +1,20 @@
 """Which students are likely to leave next year, judging by this year's grades, tests and absences."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.dates import last_completed_term, semester_of
 from cohortflow.functions.logic import first_match, present
+from cohortflow.operators.joins import optional_lookup
 from cohortflow.operators.learning import LinearScorer, area_under_roc, train
-from cohortflow.plans.academic.grades import mean_score
-from cohortflow.plans.academic.results import usable_marks
+from cohortflow.plans.academic.grades import mean_score, score_totals
+from cohortflow.plans.academic.results import usable_totals
 from cohortflow.plans.academic.scales import ATTRIBUTE
 from cohortflow.plans.attendance.absences import ALL_DAY, is_event, live_events
-from cohortflow.plans.people import has_left
+from cohortflow.plans.people import CURRENT, has_left
 from cohortflow.sources.schemas import STUDENT_YEAR_KEY
 from cohortflow.sources.school import School
 from cohortflow.workspace import concurrently, materialize
@@ -25,12 +28,35 @@ def _scaled(value: Column, typical: float, unit: float) -> Column:
     return F.coalesce((value.cast("double") - typical) / unit, F.lit(0.0))
 
 
-def student_year_features(school: School) -> DataFrame:
-    """`FEATURES` for every year that a student spent at the school without leaving, from that year's records only."""
-    marks = (
-        usable_marks(school)
-        .groupBy(*STUDENT_YEAR_KEY)
-        .agg(mean_score().alias("mean_score"), mean_score(F.col("category") == ATTRIBUTE).alias("mean_effort"))
+def _as_known_on(school: School, day: date) -> School:
+    """The students and their absences without the tests, departures, events and corrections of later days."""
+    years = school.student_years.where(F.col("file_year") <= day.year).withColumns(
+        {
+            "status": F.when(has_left() & (F.col("leaving_date") > day), CURRENT).otherwise(F.col("status")),
+            "progress_tests": F.filter("progress_tests", lambda test: test["date_complete"].cast("date") <= day),
+        }
+    )
+    events, recorded = school.absence_events, F.col("recorded_at").cast("date") <= day
+    later = events.where(~recorded).select(F.col("event_seq").alias("id"), F.lit(True).alias("corrected_later"))
+    known = optional_lookup(events.where(recorded & (F.col("event_date") <= day)), "superseded_by_seq", later, ["event_seq"])
+    correction = F.when(F.isnull("corrected_later"), F.col("superseded_by_seq"))
+    return school.replacing(student_years=years, absence_events=known.withColumn("superseded_by_seq", correction))
+
+
+def student_year_features(school: School, as_of: date | None = None) -> DataFrame:
+    """`FEATURES` for every year that a student spent at the school without leaving, from that year's records only.
+
+    In the year of `as_of`, only the marks of completed terms count, and absences are scaled up to a whole year's.
+    """
+    totals = usable_totals(school, score_totals() | score_totals("effort_", ATTRIBUTE), by_term=as_of is not None)
+    share_of_year = F.lit(1.0)
+    if as_of is not None:
+        is_past, (year, term) = F.col("file_year") < as_of.year, last_completed_term(as_of)
+        begun = F.col("file_semester") <= semester_of(as_of)[1]
+        totals = totals.where(is_past | ((F.col("file_year") == year) & begun & (F.col("term") <= term)))
+        share_of_year = F.when(is_past, 1.0).otherwise(min(1.0, as_of.timetuple().tm_yday / 365))
+    marks = totals.groupBy(*STUDENT_YEAR_KEY).agg(
+        mean_score().alias("mean_score"), mean_score("effort_").alias("mean_effort")
     )
     absences = (
         live_events(school.absence_events)
@@ -51,7 +77,7 @@ def student_year_features(school: School) -> DataFrame:
             _scaled(F.col("mean_effort") - F.col("mean_score"), 0, 10).alias("effort_gap"),
             _scaled(mean_percentile, 50, 25).alias("test_rank"),
             F.isnotnull("absent_days").cast("double").alias("has_absences"),
-            _scaled(F.sqrt("absent_days"), 2.5, 1).alias("absences"),
+            _scaled(F.sqrt(F.col("absent_days") / share_of_year), 2.5, 1).alias("absences"),
         )
     )
 
@@ -87,9 +113,13 @@ def held_out_quality(risks: DataFrame) -> dict[str, float | None]:
     return {"leaver_share": share, "mean_risk": mean_risk, "auc": area_under_roc(risks, "risk", "left_next_year")}
 
 
-def current_leaver_risk(school: School, year: int, model_dir: str | None = None) -> DataFrame:
-    """The risk that each of a year's students leaves in the next: by a saved model, or by one of the earlier years."""
-    features = student_year_features(school)
+def current_leaver_risk(school: School, as_of: date, model_dir: str | None = None) -> DataFrame:
+    """The risk that each student leaves next year, by what was known on `as_of`.
+
+    It comes from a saved model, or else from one of the earlier years.
+    """
+    school, year = _as_known_on(school, as_of), as_of.year
+    features = student_year_features(school, as_of)
     if model_dir is None:
         features = materialize(features)
         model = _train(_with_outcomes(school, features.where(F.col("file_year") < year)))

@@ -35,7 +35,7 @@ def leaver_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_leaver_risk(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """Each current student's risk of leaving next year, learned from the earlier years."""
-    return leavers.current_leaver_risk(School(spark, data_dir), as_of.year)
+    return leavers.current_leaver_risk(School(spark, data_dir), as_of.date())
 
 
 def wellbeing_anomaly_model(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortflow.plans.academic.grades import TERM_KEY, term_totals, with_average
+from cohortflow.plans.academic.grades import TERM_KEY, TOTAL_COLUMNS, term_totals, with_average
 from cohortflow.plans.people import enrolments_in_years_of
 from cohortflow.sources.school import School
 from cohortflow.sources.store import AggregateTable, by_columns
@@ -12,7 +12,7 @@ from cohortflow.streaming.runner import start_stream
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("result_count", "score_count", "score_hundredths"))
+    sums = (F.sum(name).alias(name) for name in TOTAL_COLUMNS)
     return with_average(totals.groupBy(*TERM_KEY).agg(*sums))
 
 

@@ -1,10 +1,11 @@
-"""Comparing results as bags of rows."""
+"""Comparing results as bags of rows, and looking at how they are computed."""
 
 import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortflow.sources.schemas import TABLE_SCHEMAS
 from tests.brute_force import add_parsed_xml
@@ -66,3 +67,13 @@ def assert_matches_sql(actual: DataFrame, connection, sql: str) -> int:
     got, wanted = (connection.sql(f"FROM {table} ORDER BY {order}").fetchall() for table in ("actual", "expected"))
     _assert_same_in_order(got, wanted)
     return len(wanted)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task makes; 0 if there are none."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes) if sizes else 0.0

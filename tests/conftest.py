@@ -2,10 +2,11 @@ import os
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cohortflow import build_session
 from tests import builders
-from tests.comparison import open_tables
+from tests.comparison import open_tables, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,32 @@ def settings(spark):
     change(dict(before))
 
 
+@pytest.fixture
+def no_automatic_broadcasts(settings):
+    """Plans as for large tables, and without adaptive execution to hide what the operators do themselves."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+
+@pytest.fixture
+def intermediate_plans(spark, monkeypatch):
+    """Collects the plans of everything that is checkpointed or saved, which the final plan no longer shows."""
+    plans = []
+
+    def record(owner, method, rows_of_owner):
+        original = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            plans.append(physical_plan(rows_of_owner(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    for method in ("csv", "parquet"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -6,21 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.operators import changes, graph, joins, sequences
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, largest_partition_share, rows_of
 
 
-def largest_partition_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
-@pytest.fixture
-def no_automatic_broadcasts(settings):
-    """Plans as for large tables, and without adaptive execution to hide what the operators do themselves."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(how, frame, no_automatic_broadcasts):
     keys = ["hot"] * 300 + ["hot but unknown"] * 100 + [None] * 50 + ["cold", "unknown"]
     facts = frame("id int, key string", enumerate(keys))
@@ -36,19 +25,13 @@ def test_salted_join_spreads_a_hot_key(spark, frame, no_automatic_broadcasts):
     assert largest_partition_share(joins.salted_join(facts, lookup, ["key"], ["id"], rows_per_slice=50)) < 0.25
 
 
-def test_a_parents_many_children_are_split_over_tasks(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    children = spark.range(0, 40_000, numPartitions=8).select(F.least("id", F.lit(50)).alias("key"), "id")
+def test_a_parents_many_children_are_split_over_tasks(spark, no_automatic_broadcasts):
+    children = spark.range(40_000).select(F.least("id", F.lit(50)).alias("key"), (F.col("id") % 150).alias("kind"))
     parents = spark.range(60).toDF("key")
-    joined = joins.join_children(parents, children, ["key"], keep_childless=True)
+    # With fewer kinds than slices, some of the hot parent's copies meet no child.
+    joined = joins.salted_join(children, parents, ["key"], ["kind"], "right", rows_per_slice=200)
     assert_same_rows(joined, parents.join(children, "key", "left"))
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert largest_partition_share(joined) < 0.25
 
 
 def test_null_pointers_are_scattered_and_match_nothing(spark, frame, no_automatic_broadcasts):
@@ -167,3 +150,9 @@ def test_nearest_source_prefers_distance_and_then_the_smaller_id(frame):
     found = graph.nearest_sources(frame("id bigint", [(1,), (2,)]), edges)
     expected = [(1, 0, 1), (2, 0, 2), (3, 1, 1), (4, 1, 2)] + [(node, node - 8, 2) for node in range(10, 22)]
     assert_same_rows(found, expected)
+
+
+def test_a_search_deeper_than_its_checkpoints_ignores_edges_back(frame):
+    edges = frame("src bigint, dst bigint", [(node, other) for node in range(19) for other in (node + 1, node // 2, 0)])
+    found = graph.nearest_sources(frame("id bigint", [(0,)]), edges)
+    assert rows_of(found) == [(node, node, 0) for node in range(20)]

@@ -1,7 +1,8 @@
 """The learned models, judged by held-out accuracy and by what they must not see."""
 
 import random
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -85,9 +86,35 @@ def test_a_students_own_outcome_never_informs_their_risk(school_of, out):
     assert before.keys() == set(range(1, 40)) and all(0 < risk < 1 for risk in before.values())
     assert after[1] == before[1] and after != before
 
-    saved = leavers.current_leaver_risk(school, 2022, out)
+    saved = leavers.current_leaver_risk(school, TODAY, out)
     assert saved.count() == 30
-    assert_same_rows(saved, leavers.current_leaver_risk(school, 2022))
+    assert_same_rows(saved, leavers.current_leaver_risk(school, TODAY))
+
+
+def test_nothing_after_the_as_of_date_changes_a_current_risk(school_of):
+    def tables(term_2):
+        made = term_grades({student: f"{'ABCDE'[student % 5]} C {term_2}" for student in range(20)})
+        for row in made["student_years"]:
+            if row["file_year"] == 2022 and row["student_id"] % 5 == 4:
+                row.update(status="LEF", leaving_date=date(2022, 2, 1))
+        return made
+
+    def absence(student, day, recorded, **more):
+        return {"student_id": student, "event_type": "AllDayAbsence", "event_date": day, "recorded_at": recorded, **more}
+
+    as_of, before, after = date(2022, 5, 15), datetime(2022, 5, 2), datetime(2022, 5, 16)
+    past = [absence(student, date(2021, 11, 2), before) for student in (4, 9)]
+    known = school_of(**tables("C"), absence_events=[*past, absence(1, before.date(), before)])
+
+    changed = tables("E-")
+    later_test = {"date_complete": after, "percentile": Decimal(1)}
+    changed["student_years"][1].update(status="LEF", leaving_date=after.date(), progress_tests=[later_test])
+    corrected = absence(1, before.date(), before, superseded_by_seq=4)
+    later = [*past, corrected, absence(2, before.date(), after), absence(3, after.date(), before)]
+    assert_same_rows(
+        leavers.current_leaver_risk(school_of(**changed, absence_events=later), as_of),
+        leavers.current_leaver_risk(known, as_of),
+    )
 
 
 def test_anomalies_are_departures_from_a_students_own_normal(school_of):
