@@ -11,7 +11,7 @@ from cohortflow.functions.text import is_code
 from cohortflow.operators.graph import follow_chains
 from cohortflow.operators.joins import optional_lookup, salted_join
 from cohortflow.operators.sequences import number_runs
-from cohortflow.plans.attendance.school_days import DEFAULT_MONTHS, school_days
+from cohortflow.plans.attendance.school_days import DEFAULT_MONTHS, all_school_days, school_days
 from cohortflow.plans.attendance.timetable import held_on
 from cohortflow.plans.people import students_in
 from cohortflow.sources.schemas import STUDENT_YEAR_KEY
@@ -41,25 +41,32 @@ def is_excursion(direction: str) -> Column:
     return is_event("ExcursionOutIn") & is_code("in_out_status", direction)
 
 
-def session_presence(school: School, as_of: datetime) -> DataFrame:
-    """How many students are enrolled in each of the day's class periods, and how many are there for all of it.
+def daily_movements(events: DataFrame) -> DataFrame:
+    """One row per student and date with live events.
 
-    Events are judged one by one, and a single one that doesn't exclude a student keeps them in. So a student's day
-    comes down to the latest departure, the earliest arrival, and whether any event excludes nothing at all.
+    Events are judged one by one, and a single one that doesn't exclude a student keeps them in. So a day comes down
+    to the latest departure, the earliest arrival, and whether every event is of a kind that can keep them `away`.
     """
     timed = F.col("event_time").isNotNull()
     departs = holds(timed & (is_event("ExpectedOut", SIGN_OUT) | is_excursion("Out")))
     arrives = holds(timed & (is_event("ExpectedIn", SIGN_IN) | is_excursion("In")))
-    days = (
-        live_events(school.absence_events)
-        .where(F.col("event_date") == as_of.date())
-        .groupBy("student_id")
-        .agg(
-            F.bool_and(departs | arrives | holds(is_event(ALL_DAY))).alias("away"),
-            F.max(F.when(departs, F.col("event_time"))).alias("leaves_at"),
-            F.min(F.when(arrives, F.col("event_time"))).alias("arrives_at"),
-        )
+    return live_events(events).groupBy("student_id", "event_date").agg(
+        F.bool_and(departs | arrives | holds(is_event(ALL_DAY))).alias("away"),
+        F.max(F.when(departs, F.col("event_time"))).alias("leaves_at"),
+        F.min(F.when(arrives, F.col("event_time"))).alias("arrives_at"),
+    )
+
+
+def stays_for(leaves_at: Column, arrives_at: Column, time_from: Column, time_to: Column) -> Column:
+    """Whether a student who is away that day leaves after a period or arrives before it. An unknown bell counts so."""
+    return (leaves_at.isNotNull() & ~holds(leaves_at <= time_to)) | (
+        arrives_at.isNotNull() & ~holds(arrives_at >= time_from)
     )
+
+
+def session_presence(school: School, as_of: datetime) -> DataFrame:
+    """How many students are enrolled in each of the day's class periods, and how many are there for all of it."""
+    days = daily_movements(school.absence_events.where(F.col("event_date") == as_of.date()))
     enrolments = school.student_classes.where(
         in_semester(*semester_of(as_of)) & active_as_of("stop_date", wall_clock(as_of))
     )
@@ -71,11 +78,7 @@ def session_presence(school: School, as_of: datetime) -> DataFrame:
         .groupBy("class_code", "away", "leaves_at", "arrives_at")
         .count()
     )
-    stays = (
-        ~holds("away")
-        | (F.col("leaves_at").isNotNull() & ~holds(F.col("leaves_at") <= F.col("time_to")))
-        | (F.col("arrives_at").isNotNull() & ~holds(F.col("arrives_at") >= F.col("time_from")))
-    )
+    stays = ~holds("away") | stays_for(*map(F.col, ["leaves_at", "arrives_at", "time_from", "time_to"]))
     students = F.coalesce("count", F.lit(0))
     return (
         held_on(school.timetable, as_of.date())
@@ -117,17 +120,17 @@ def attendance_rates(school: School, as_of: date) -> DataFrame:
 
 
 def absence_spells(school: School, as_of: date, min_days: int = LONG_ABSENCE_DAYS) -> DataFrame:
-    """Runs of at least `min_days` all-day absences on consecutive school days of the last six months.
+    """Runs of at least `min_days` all-day absences on consecutive school days, over the whole calendar.
 
     Weekends and holidays don't end a spell. It is `ongoing` if it includes the campus's latest school day.
     """
-    # Both windows are bounded by the number of days in the period.
+    # Both windows are bounded by the number of days in the calendar.
     latest_first = Window.partitionBy("campus").orderBy(F.desc("event_date"))
-    days = school_days(school.school_diary, as_of).withColumnRenamed("day_date", "event_date")
+    days = all_school_days(school.school_diary, as_of).withColumnRenamed("day_date", "event_date")
     days = days.withColumn("days_ago", F.row_number().over(latest_first) - 1)
     absent = (
         live_events(school.absence_events)
-        .where(is_event(ALL_DAY) & F.col("event_date").between(add_months(as_of, -DEFAULT_MONTHS), as_of))
+        .where(is_event(ALL_DAY) & (F.col("event_date") <= as_of))
         .select("student_id", "event_date", F.year("event_date").alias("file_year"))
         .distinct()
         .join(school.student_years.select(*STUDENT_YEAR_KEY, "campus"), STUDENT_YEAR_KEY)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators.sequences import date_spine
-from cohortflow.plans.attendance import absences, diary, rolls, school_days, timetable
+from cohortflow.plans.attendance import absences, diary, missed, rolls, school_days, timetable
 from cohortflow.sources.school import EXTRACT_TIME, FIRST_ROLL_DATE, School
 
 
@@ -41,6 +41,16 @@ def timetable_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable.timetable_overlaps(School(spark, data_dir).timetable)
 
 
+def timetable_clash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every class that competes for a room or a teacher in a period, once per contested resource."""
+    return timetable.timetable_clash_groups(School(spark, data_dir).timetable)
+
+
+def missed_lessons(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """How much of each class every student has missed through absences, late arrivals and early exits."""
+    return missed.missed_lessons(School(spark, data_dir), as_of.date())
+
+
 def session_presence(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """The students expected and fully present in each of the day's class periods."""
     return absences.session_presence(School(spark, data_dir), as_of)

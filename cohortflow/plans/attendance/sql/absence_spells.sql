@@ -8,7 +8,7 @@ WITH absent AS (
         *, max(day_date) OVER (PARTITION BY campus) AS latest_day,
         count(*) FILTER (away IS NULL) OVER (PARTITION BY student_id, campus ORDER BY day_date) AS days_present
     FROM (SELECT DISTINCT student_id, campus FROM absent)
-    JOIN campus_school_days USING (campus)
+    JOIN all_school_days USING (campus)
     LEFT JOIN absent USING (student_id, campus, day_date)
 )
 SELECT

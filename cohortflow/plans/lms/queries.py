@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans.lms import courses, enrollments
+from cohortflow.functions.dates import semester_of
+from cohortflow.plans.lms import courses, enrollments, package
 from cohortflow.plans.lms.rules import RULES_2020
 from cohortflow.sources.school import EXTRACT_TIME, School, as_view
+from cohortflow.workspace import new_work_folder
 
 # By default the feeds are drawn up in the exam season of their rule set's year.
 EXAM_SEASON_2022 = datetime(2022, 11, 15)
@@ -28,14 +30,26 @@ def lms_rule_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.rule_migration(School(spark, data_dir))
 
 
-def lms_enrollments(spark: SparkSession, data_dir: str, as_of: datetime = EXAM_SEASON_2022) -> DataFrame:
+def lms_enrollments(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = EXAM_SEASON_2022,
+    year: int | None = None,
+    semester: int | None = None,
+) -> DataFrame:
     """The enrolment feed of students and teachers, with course ids, terms and statuses."""
-    return enrollments.lms_enrollments(School(spark, data_dir), as_of)
+    return enrollments.lms_enrollments(School(spark, data_dir), as_of, year=year, semester=semester)
 
 
-def lms_enrollments_2020(spark: SparkSession, data_dir: str, as_of: datetime = EXAM_SEASON_2020) -> DataFrame:
+def lms_enrollments_2020(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = EXAM_SEASON_2020,
+    year: int | None = None,
+    semester: int | None = None,
+) -> DataFrame:
     """The enrolment feed under the earlier rules, with merged courses and their sections."""
-    return enrollments.lms_enrollments(School(spark, data_dir), as_of, RULES_2020)
+    return enrollments.lms_enrollments(School(spark, data_dir), as_of, RULES_2020, year, semester)
 
 
 def lms_enrollment_changes(spark: SparkSession, data_dir: str, as_of: datetime = EXAM_SEASON_2022) -> DataFrame:
@@ -46,3 +60,12 @@ def lms_enrollment_changes(spark: SparkSession, data_dir: str, as_of: datetime =
 def parent_observers(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """The guardians and spouses approved to observe each secondary student; also a view of the same name."""
     return as_view(enrollments.parent_observers(School(spark, data_dir), as_of.year), "parent_observers")
+
+
+def lms_upload_package(spark: SparkSession, data_dir: str, as_of: datetime = EXAM_SEASON_2022) -> DataFrame:
+    """Publish the semester's terms, courses, users, enrolments and observers as CSV, and return all their rows."""
+    school, output_dir = School(spark, data_dir), new_work_folder(spark, "upload")
+    return package.publish_upload_package(school, output_dir, *semester_of(as_of), as_of).select(
+        "file", "user_id", "student_id", "role", "course_id", "course_term", "description",
+        "preferred", "surname", "email", "status",
+    )

@@ -65,35 +65,45 @@ def relief_identities(school: School, documents: DataFrame, school_domain: str =
     )
 
 
-def _identified_replacements(school: School, documents: DataFrame, as_of: date, school_domain: str) -> DataFrame:
-    """The replacements that are recent enough to keep and name a known relief teacher, across all files."""
-    staff = _staff_codes(school)
-    absentees = staff.select(F.col("code").alias("absent_code"), F.col("staff_id").alias("absent_teacher_id"))
-    coded = (
-        organiser.replacements(documents)
-        .where(~is_expired("relief_date", as_of, RETENTION_DAYS) & (F.col("relief_teacher_code") != ""))
-        .withColumns({"code": code("relief_teacher_code"), "absent_code": code("absent_teacher_code")})
+def _identified(school: School, documents: DataFrame, replacements: DataFrame, school_domain: str) -> DataFrame:
+    """The replacements that name a period and a known relief teacher, across all files."""
+    coded = materialize(
+        replacements.select(
+            "file_id", "relief_date", "class_code",
+            decode_period("period_code").alias("period_number"),
+            code("relief_teacher_code").alias("code"),
+            code("absent_teacher_code").alias("absent_code"),
+        ).where(present("period_number") & (F.col("code") != ""))
     )
-    # Blanks and placeholders put the same code on entries of every file.
-    for key, known in (("absent_code", absentees), ("code", staff)):
-        coded = salted_join(coded, known, [key], spread_by=["file_id"], how="left")
+    # Placeholders put the same code on entries of every file, so a code is looked up once per file.
+    mentions = coded.select("file_id", F.explode(F.array("code", "absent_code")).alias("code"))
+    staff = salted_join(mentions.distinct(), _staff_codes(school), ["code"], ["file_id"], counted_in=mentions)
+    absentees = staff.select("file_id", F.col("code").alias("absent_code"), F.col("staff_id").alias("absent_teacher_id"))
     return (
-        coded.join(_emergency_codes(school, documents, school_domain), ["file_id", "code"], "left")
+        coded.join(absentees, ["file_id", "absent_code"], "left")
+        .join(staff, ["file_id", "code"], "left")
+        .join(_emergency_codes(school, documents, school_domain), ["file_id", "code"], "left")
         .withColumn("relief_teacher_id", resolve_identity("staff", "emergency")["person_id"])
-        .withColumn("period_number", decode_period("period_code"))
-        .where(present("relief_teacher_id", "period_number"))
+        .where(present("relief_teacher_id"))
         .select(*RELIEF_KEY)
         .distinct()
     )
 
 
-def daily_reliefs(school: School, documents: DataFrame, as_of: date, school_domain: str = SCHOOL_DOMAIN) -> DataFrame:
-    """The reliefs that the files describe, with both teachers and the course.
+def daily_reliefs(
+    school: School,
+    documents: DataFrame,
+    as_of: date,
+    school_domain: str = SCHOOL_DOMAIN,
+    dates: tuple[date, date] | None = None,
+) -> DataFrame:
+    """The unexpired reliefs that the files describe, for all dates or a range, with both teachers and the course.
 
     A replacement counts only if the timetable has that class in that period. It then also covers whatever else the
     absent teacher would have taught at the same time.
     """
-    wanted = materialize_as_table(_identified_replacements(school, documents, as_of, school_domain))
+    recent = organiser.replacements(documents, dates).where(~is_expired("relief_date", as_of, RETENTION_DAYS))
+    wanted = materialize_as_table(_identified(school, documents, recent, school_domain))
     wanted = wanted.withColumns({**timetable_day("relief_date"), "plain_code": unaccented("class_code")})
     teacher = somebody("staff_id").alias("absent_teacher_id")
     lessons = school.timetable.select(*TIMETABLE_SLOT_KEY, "class_code", teacher).distinct()

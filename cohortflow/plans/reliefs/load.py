@@ -13,7 +13,7 @@ from cohortflow.plans.reliefs.assignments import NOTICE_KEY, RELIEF_KEY, RETENTI
 from cohortflow.sources.feeds import quarantine_files, read_feed_folder
 from cohortflow.sources.school import School
 from cohortflow.sources.store import StoredTable, by_month
-from cohortflow.workspace import concurrently, materialize
+from cohortflow.workspace import concurrently, materialize, temporary_tables
 
 
 def stored_reliefs(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -24,6 +24,11 @@ def email_log(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/email_log", by_month("relief_date"))
 
 
+def organiser_files(school: School, files: DataFrame | str) -> DataFrame:
+    """Rows of `feed_files` as they are, or a folder of XML files in that shape."""
+    return read_feed_folder(school.spark, files, organiser.RELIEF_FEED) if isinstance(files, str) else files
+
+
 def read_organiser_files(files: DataFrame, output_dir: str) -> DataFrame:
     """Parse relief files once. The unreadable ones go to the `quarantine`, and the others are returned."""
     documents = materialize(organiser.parse_organiser_files(files))
@@ -44,18 +49,19 @@ def load_reliefs(
     as_of: date,
     run: int = 1,
     school_domain: str = organiser.SCHOOL_DOMAIN,
+    dates: tuple[date, date] | None = None,
 ) -> DataFrame:
     """Load a folder of XML files, or rows of `feed_files`, and return the stored reliefs afterwards.
 
-    New reliefs are added, those a year old are purged, and the email log is brought up to date. Each step skips
-    what is already done, so files can be loaded again and a stopped run restarted.
+    New reliefs are added, for all dates or a range, those a year old are purged, and the email log is brought up to
+    date. Each step skips what is already done, so files can be loaded again and a stopped run restarted.
     """
-    if isinstance(files, str):
-        files = read_feed_folder(school.spark, files, organiser.RELIEF_FEED)
-    reliefs = materialize(daily_reliefs(school, read_organiser_files(files, output_dir), as_of, school_domain))
     table = stored_reliefs(school.spark, output_dir)
     if table.exists():
-        table.delete(is_expired("relief_date", as_of, RETENTION_DAYS))
+        purge_reliefs(table, as_of)
+    with temporary_tables(school.spark):
+        documents = read_organiser_files(organiser_files(school, files), output_dir)
+        reliefs = materialize(daily_reliefs(school, documents, as_of, school_domain, dates))
     concurrently(
         school.spark,
         lambda: table.insert_unseen(reliefs, RELIEF_KEY),
@@ -64,6 +70,12 @@ def load_reliefs(
     return table.read()
 
 
+def purge_reliefs(table: StoredTable, as_of: date) -> None:
+    """Take the reliefs that are a year old out of the table, and out of a plain read of its folder."""
+    table.delete(is_expired("relief_date", as_of, RETENTION_DAYS))
+    table.vacuum()
+
+
 def stored_diary(spark: SparkSession, path: str) -> StoredTable:
     """The diary split by kind and year, so that a purge rewrites only the old years of one log."""
     return StoredTable(spark, path, {"log": F.col("kind"), "year": F.year("entry_date")})
@@ -73,7 +85,7 @@ def purge_diary_reliefs(table: StoredTable, as_of: date, retention_days: int = R
     """Delete expired relief entries from a stored diary, and count per campus and kind what went and what is left."""
     purged = table.delete(diary.is_kind(diary.RELIEF) & is_expired("entry_date", as_of, retention_days))
     kept = F.col("kept")
-    return (
+    report = materialize(
         stack("kept", {False: purged, True: table.read()})
         .groupBy("campus", "kind")
         .agg(
@@ -82,3 +94,5 @@ def purge_diary_reliefs(table: StoredTable, as_of: date, retention_days: int = R
             F.min(F.when(kept, F.col("entry_date"))).alias("oldest_kept"),
         )
     )
+    table.vacuum()
+    return report

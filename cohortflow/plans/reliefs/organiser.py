@@ -1,5 +1,7 @@
 """The organiser's XML files. Each holds a directory of emergency teachers and several days of replacements."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +43,17 @@ def _field(record: str, element: str) -> Column:
     return F.btrim(xml_text(F.col(record), element), F.lit(" \t\r\n"))
 
 
-def replacements(documents: DataFrame) -> DataFrame:
-    """Each file's distinct replacements. Those under anything but a real date written d/MM/yyyy are skipped."""
+def replacements(documents: DataFrame, dates: tuple[date, date] | None = None) -> DataFrame:
+    """Each file's distinct replacements. Those under anything but a real date written d/MM/yyyy are skipped.
+
+    With a first and a last of `dates`, the other days are skipped too, before they are taken apart.
+    """
     written = _field("day", "DateString")
     relief_date = F.when(matches(written, "[0-9]{1,2}/[0-9]{2}/(?!0000)[0-9]{4}"), F.try_to_date(written, "d/MM/yyyy"))
     return (
         documents.select("file_id", F.explode(xml_elements(F.col("document"), _DAYS)).alias("day"))
         .select("file_id", relief_date.alias("relief_date"), xml_elements(F.col("day"), _REPLACEMENTS).alias("entries"))
-        .where(present("relief_date"))
+        .where(F.col("relief_date").between(*dates) if dates else present("relief_date"))
         .select("file_id", "relief_date", F.explode("entries").alias("entry"))
         .withColumns({name: _field("entry", element) for name, element in _REPLACEMENT_FIELDS.items()})
         .withColumn("class_code", F.substring("class_code", 1, CLASS_CODE_LENGTH))

@@ -1,12 +1,12 @@
 """The relief jobs, ready to run on a folder of tables. Those that store something use a fresh work folder."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import wall_clock
-from cohortflow.plans.reliefs import assignments, load, organiser
+from cohortflow.plans.reliefs import access, assignments, load, organiser
 from cohortflow.plans.reliefs.organiser import SCHOOL_DOMAIN
 from cohortflow.sources.school import EXTRACT_TIME, SECOND_RUN_FROM, School
 from cohortflow.workspace import materialize, new_work_folder
@@ -58,3 +58,11 @@ def relief_retention_purge(spark: SparkSession, data_dir: str, as_of: datetime =
     table = load.stored_diary(spark, new_work_folder(spark, "diary"))
     table.replace(School(spark, data_dir).school_diary)
     return load.purge_diary_reliefs(table, as_of.date())
+
+
+def relief_course_access(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """Relief teachers to add to and remove from courses, after one run over the past year and one over the day."""
+    school, output_dir, today = School(spark, data_dir), new_work_folder(spark, "reliefs"), as_of.date()
+    oldest, yesterday = (today - timedelta(days=days) for days in (assignments.RETENTION_DAYS - 1, 1))
+    access.update_course_access(school, school.feed_files, output_dir, oldest, yesterday)
+    return access.update_course_access(school, school.feed_files, output_dir, today)

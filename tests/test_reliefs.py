@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from cohortflow.plans.reliefs import assignments, load, organiser
+from cohortflow.plans.reliefs import access, assignments, load, organiser
 from cohortflow.sources.store import StoredTable
 from tests.builders import TODAY, organiser_file
 from tests.comparison import rows_of
@@ -77,6 +77,25 @@ def test_only_year_old_reliefs_are_purged(spark, school_of, out):
             ("North", "relief", purged, 1, date(2021, 9, 8)),
             ("North", "roll", 0, 1, date(2020, 1, 1)),
         ]
+    assert rows_of(spark.read.parquet(out), "kind", "entry_date") == entries[1:]
+
+
+def test_access_follows_the_days_of_cover_however_the_runs_are_cut(spark, school_of, tables, out):
+    def day(number):
+        return date(2022, 9, number)
+
+    tables["timetable"] += [{"day_number": weekday} for weekday in (4, 5)]
+    first, second = ("1", "8SCI", "", "CD"), ("2", "8SCI", "", "CD")
+    content = organiser_file({"7/09/2022": [first, second], "8/09/2022": [first], "9/09/2022": [first]})
+    school = school_of(**tables, feed_files=[{"feed": "relief", "content": content}] * 2)
+    for dates in [(day(7),), (day(8), day(12)), (day(8),)]:
+        changes = access.update_course_access(school, school.feed_files, out, *dates)
+    assert rows_of(changes) == [
+        (day(7), 901, "8SCI_22_S2", "grant", "t901@school.example", 2),
+        (day(10), 901, "8SCI_22_S2", "revoke", "t901@school.example", 0),
+    ]
+    access.update_course_access(school, school.feed_files, out, date(2023, 9, 8))
+    assert rows_of(spark.read.parquet(f"{out}/reliefs"), "relief_date") == [(day(9),)]
 
 
 def test_classes_taught_together_are_one_period(frame):
