@@ -1,6 +1,6 @@
 """The bus operator's weekly CSV files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import parse_timestamp
@@ -33,16 +33,27 @@ def parse_boardings(files: DataFrame) -> DataFrame:
     return accept_lines(lines, fields, complete & (text["price"].isNull() | F.isnotnull("price")))
 
 
-def passengers(files: DataFrame) -> DataFrame:
-    """Who was on which ride, that is on a campus's trip on a date."""
-    boardings = parse_boardings(files).where("accepted").withColumn("session_date", F.col("boarded_at").cast("date"))
-    return boardings.select(*RIDE_KEY, "student_id").distinct()
+def boardings_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/boardings", by_month("boarded_at"))
+
+
+def passengers(source: DataFrame | StoredTable, dates: DataFrame) -> DataFrame:
+    """Who was on which ride, that is on a campus's trip, on some distinct `session_date`s.
+
+    The source is bus files, or a `boardings_table`, of which only the months of those dates are read.
+    """
+    if isinstance(source, StoredTable):
+        boardings = source.read(source.partitions_of(dates.select(F.col("session_date").alias("boarded_at"))))
+    else:
+        boardings = parse_boardings(source).where("accepted")
+    dated = boardings.withColumn("session_date", F.col("boarded_at").cast("date"))
+    return dated.join(F.broadcast(dates), "session_date", "left_semi").select(*RIDE_KEY, "student_id").distinct()
 
 
 def load_boardings(files: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Add the files' lines to the `boardings` table or to the `quarantine`. Returns the rows new to each."""
     lines = materialize(parse_boardings(files))
-    table = StoredTable(files.sparkSession, f"{output_dir}/boardings", by_month("boarded_at"))
+    table = boardings_table(files.sparkSession, output_dir)
     accepted = lines.where("accepted").select(*LINE_KEY, "campus", *BOARDING_FIELDS)
     return concurrently(
         files.sparkSession,

@@ -1,17 +1,26 @@
 """Tracing requests: are they complete, whom do they concern, and on which dates?"""
 
 from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortflow.functions.dates import parse_date
+from cohortflow.functions.dates import parse_date, semester_number
 from cohortflow.functions.logic import first_match
-from cohortflow.operators.sequences import dates_between
+from cohortflow.operators.sequences import expand_dates
 from cohortflow.sources.schemas import TABLE_SCHEMAS
 
 
+class Period(NamedTuple):
+    """The first and the last of some dates, and the `semester_number`s that have any of them."""
+
+    first: date
+    last: date
+    semesters: list[int]
+
+
 def single_request(spark: SparkSession, case_id: int, reported_at: datetime, campus: str, **details) -> DataFrame:
     """A batch of one request. The `details` are columns of `positive_cases`, such as a subject and its dates."""
     schema = StructType.fromDDL(TABLE_SCHEMAS["positive_cases"])
@@ -23,14 +32,16 @@ def single_request(spark: SparkSession, case_id: int, reported_at: datetime, cam
 
 
 def validate_cases(cases: DataFrame) -> DataFrame:
-    """Add each request's `problem`, or else its `subject` and its array of contact `dates`.
+    """Add each request's `problem`, or else its `subject` and the `spans` of its contact dates, first to last.
 
     The request's `student_id` becomes `infected_id`, which leaves that name to the contacts.
     """
     items = F.array_remove(F.transform(F.split("contact_date_list", ","), lambda item: F.trim(item)), "")
     listed = F.array_distinct(F.transform(items, parse_date))
-    last_day = F.col("contact_date")
-    look_back = dates_between(F.date_sub(last_day, F.greatest("days_prior", F.lit(0))), last_day)
+    last_day, days_back = F.col("contact_date"), F.greatest("days_prior", F.lit(0))
+    in_calendar = days_back <= F.datediff(last_day, F.lit("0001-01-01").cast("date"))
+    look_back = F.array(_span(F.date_sub(last_day, F.when(in_calendar, days_back)), last_day))
+    spans = F.coalesce(F.transform("listed", lambda day: _span(day, day)), look_back)
 
     has_list = F.isnotnull("contact_date_list")
     subjects = {"student_id": "student", "staff_id": "staff", "year_level": "year_level"}
@@ -41,26 +52,49 @@ def validate_cases(cases: DataFrame) -> DataFrame:
             (~has_list & last_day.isNull(), "no_dates"),
             (has_list & ((F.size("listed") == 0) | F.exists("listed", F.isnull)), "bad_date_list"),
             (subject.isNull(), "no_subject"),
+            (~in_calendar, "bad_look_back"),
         ]
     )
     sound = F.isnull("problem")
     return (
         cases.withColumn("listed", listed)
         .withColumn("problem", problem)
-        .withColumns({"subject": F.when(sound, subject), "dates": F.when(sound, F.coalesce("listed", look_back))})
+        .withColumns({"subject": F.when(sound, subject), "spans": F.when(sound, spans)})
         .withColumnRenamed("student_id", "infected_id")
         .drop("listed")
     )
 
 
-def contact_period(validated: DataFrame) -> tuple[date, date] | None:
-    """The first and last date that the sound requests mention, as contact dates or for extra sessions."""
-    mentioned = F.flatten(F.array_compact(F.array("dates", "extra_sessions.session_date")))
-    days = validated.where(F.isnull("problem")).select(F.explode(mentioned).alias("day"))
-    first, last = days.agg(F.min("day"), F.max("day")).first()
-    return None if first is None else (first, last)
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first_date"), last.alias("last_date"))
+
+
+def _mentioned_spans(validated: DataFrame) -> DataFrame:
+    extra = F.transform("extra_sessions.session_date", lambda day: _span(day, day))
+    return validated.where(F.isnull("problem")).select(F.inline(F.flatten(F.array_compact(F.array("spans", extra)))))
+
+
+def contact_period(validated: DataFrame) -> Period:
+    """The period of the dates that the sound requests mention, as contact dates or for extra sessions."""
+    numbers = F.explode(F.sequence(semester_number("first_date"), semester_number("last_date")))
+    spans = _mentioned_spans(validated).withColumn("number", numbers)
+    first, last, semesters = spans.agg(F.min("first_date"), F.max("last_date"), F.collect_set("number")).first()
+    return Period(first or date.min, last or date.min, sorted(semesters))
+
+
+def mentioned_dates(validated: DataFrame) -> DataFrame:
+    """Those dates themselves, once each, as `session_date`. The calendar bounds their number."""
+    days = expand_dates(_mentioned_spans(validated), "first_date", "last_date", "session_date")
+    return days.select("session_date").distinct()
+
+
+def contact_days(validated: DataFrame) -> DataFrame:
+    """Each sound request, once for every one of its contact dates as `session_date`."""
+    spans = validated.select("*", F.inline("spans")).drop("spans")
+    return expand_dates(spans, "first_date", "last_date", "session_date")
 
 
 def case_dates(validated: DataFrame) -> DataFrame:
     """One row per case and contact date, or a single undated one that names the case's problem."""
-    return validated.select("case_id", F.explode_outer("dates").alias("session_date"), "subject", "problem")
+    rows = contact_days(validated).unionByName(validated.where(F.isnotnull("problem")), allowMissingColumns=True)
+    return rows.select("case_id", "session_date", "subject", "problem")

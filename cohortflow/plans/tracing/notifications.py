@@ -7,11 +7,15 @@ from cohortflow.functions.logic import first_match, holds, present
 from cohortflow.functions.text import code, has_text, natural_name_list
 from cohortflow.plans.families.guardians import student_guardians
 from cohortflow.plans.people import tutor_group
+from cohortflow.sources.exports import Export
 from cohortflow.sources.schemas import STUDENT_YEAR_KEY
 from cohortflow.sources.school import School
-from cohortflow.sources.store import CsvExport, by_columns
 from cohortflow.workspace import materialize, materialize_as_table
 
+MAIL_MERGE, ROSTER = "mail_merge", "roster"
+MESSAGE_ORDER = ["student_names", "parent_names", "contact_email"]
+ROSTER_ORDER = ["surname", "preferred", "student_id"]
+
 _MESSAGE_KEY = ["case_id", "contact_email"]
 
 
@@ -65,17 +69,18 @@ def roster(school: School, students: DataFrame) -> DataFrame:
     )
 
 
-def _export(rows: DataFrame, path: str, order: list[str], folder_per_case: bool) -> DataFrame:
-    export = CsvExport(rows.sparkSession, path, by_columns("case_id") if folder_per_case else None)
+def _export(rows: DataFrame, export: Export, order: list[str], folder_per_case: bool) -> DataFrame:
     # A sort samples its input before it shuffles it, and would otherwise compute the rows twice.
-    return export.replace(materialize(rows).orderBy("case_id", *order))
+    return export.publish_csv(materialize(rows).orderBy("case_id", *order), ["case_id"] if folder_per_case else [])
 
 
-def export_mail_merge(messages: DataFrame, path: str, folder_per_case: bool = False) -> DataFrame:
-    """Replace the CSV export of the messages, each case's together. Returns them as read back."""
-    return _export(messages, path, ["student_names", "parent_names", "contact_email"], folder_per_case)
+def export_mail_merge(
+    messages: DataFrame, output_dir: str, folder_per_case: bool = False, name: str = MAIL_MERGE
+) -> DataFrame:
+    """Replace the CSV export of that name by the messages, each case's together. Returns them as read back."""
+    return _export(messages, Export(messages.sparkSession, output_dir, name), MESSAGE_ORDER, folder_per_case)
 
 
-def export_roster(contacts: DataFrame, path: str, folder_per_case: bool = False) -> DataFrame:
-    """Replace the CSV export of the roster, each case's together. Returns it as read back."""
-    return _export(contacts, path, ["surname", "preferred", "student_id"], folder_per_case)
+def export_roster(contacts: DataFrame, output_dir: str, folder_per_case: bool = False, name: str = ROSTER) -> DataFrame:
+    """Replace the CSV export of that name by the roster, each case's together. Returns it as read back."""
+    return _export(contacts, Export(contacts.sparkSession, output_dir, name), ROSTER_ORDER, folder_per_case)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.logic import present
 from cohortflow.functions.text import has_text
 from cohortflow.operators.graph import connected_components, nearest_sources
-from cohortflow.operators.joins import salted_join
+from cohortflow.operators.joins import MEMBERS_PER_BLOCK, salted_join
 from cohortflow.plans.attendance.absences import SKETCH_PRECISION
 from cohortflow.plans.people import enrolments_in_years_of
 from cohortflow.plans.tracing.trace import Trace
@@ -106,7 +106,9 @@ def approx_contact_reach(school: School) -> DataFrame:
 
     classes = enrolments.groupBy(*CLASS_KEY).agg(F.hll_sketch_agg("student_id", SKETCH_PRECISION).alias("sketch"))
     occupants = rooms.join(classes, CLASS_KEY).groupBy(*place).agg(merged)
-    neighbourhoods = rooms.join(occupants, place).groupBy(*CLASS_KEY).agg(merged)
+    # A placeholder room is one key for any number of classes, each of which gets a sketch.
+    shared = salted_join(rooms, occupants, place, spread_by=["class_code"], rows_per_slice=MEMBERS_PER_BLOCK)
+    neighbourhoods = shared.groupBy(*CLASS_KEY).agg(merged)
     places = per_student(rooms).agg(F.count_distinct("day_number", "period_number", "room").alias("places"))
     reach = per_student(neighbourhoods).agg((F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1).alias("reach"))
     return places.join(reach, student_key)

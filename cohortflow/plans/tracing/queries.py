@@ -1,6 +1,7 @@
 """The tracing jobs, ready to run on a folder of tables. Those that store something use a fresh work folder."""
 
 import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from cohortflow.functions.dates import wall_clock
 from cohortflow.operators.changes import count_actions
 from cohortflow.operators.columns import stack
-from cohortflow.plans.tracing import buses, cases, notifications, outbreaks, registers
+from cohortflow.plans.tracing import buses, case_files, case_queue, cases, notifications, outbreaks, registers
 from cohortflow.plans.tracing.run import run_contact_tracing
 from cohortflow.plans.tracing.trace import Trace
-from cohortflow.sources.school import SECOND_RUN_FROM, School, as_view
+from cohortflow.sources.school import EXTRACT_TIME, SECOND_RUN_FROM, School, as_view
 from cohortflow.workspace import materialize, new_work_folder
 
 logger = logging.getLogger(__name__)
@@ -118,6 +119,21 @@ def contact_tracing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_contact_tracing(Trace(School(spark, data_dir)), new_work_folder(spark, "tracing"))
 
 
+def tracing_case_queue(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """The state of every case after the queue was worked five weeks ago, two weeks ago and now."""
+    school, output_dir = School(spark, data_dir), new_work_folder(spark, "tracing")
+    for weeks in (5, 2):
+        case_queue.work_case_queue(school, output_dir, as_of - timedelta(weeks=weeks))
+    return case_queue.work_case_queue(school, output_dir, as_of)
+
+
+def case_notification_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a mail-merge file and a roster for each traced case, and return the files."""
+    output_dir = new_work_folder(spark, "tracing")
+    listing = case_files.publish_case_files(Trace(School(spark, data_dir)), output_dir)
+    return case_files.read_case_files(listing, output_dir)
+
+
 def secondary_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each case's classroom and bus contacts tested positive soon afterwards."""
     return outbreaks.secondary_cases(Trace(School(spark, data_dir)))

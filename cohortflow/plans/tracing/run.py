@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from cohortflow.plans.tracing import notifications, registers
 from cohortflow.plans.tracing.trace import Trace
-from cohortflow.sources.store import StoredTable
+from cohortflow.sources.exports import Export
 from cohortflow.workspace import concurrently
 
 
-def run_contact_tracing(trace: Trace, output_dir: str, run: int = 1, include_overseas: bool = False) -> DataFrame:
+def run_contact_tracing(
+    trace: Trace, output_dir: str, run: int = 1, include_overseas: bool = False, folder_per_case: bool = False
+) -> DataFrame:
     """Write every output of a trace under `output_dir` and report how each case fared.
 
     The outputs are `contacts`, the CSV exports `mail_merge` and `roster`, `positive_register` and `exposure_log`.
@@ -20,13 +22,18 @@ def run_contact_tracing(trace: Trace, output_dir: str, run: int = 1, include_ove
     messages, roster, *_ = concurrently(
         school.spark,
         lambda: notifications.export_mail_merge(
-            notifications.mail_merge(school, students, include_overseas), f"{output_dir}/mail_merge"
+            notifications.mail_merge(school, students, include_overseas), output_dir, folder_per_case
         ),
-        lambda: notifications.export_roster(notifications.roster(school, students), f"{output_dir}/roster"),
-        lambda: StoredTable(school.spark, f"{output_dir}/contacts").replace(trace.contacts),
+        lambda: notifications.export_roster(notifications.roster(school, students), output_dir, folder_per_case),
+        lambda: Export(school.spark, output_dir, "contacts").publish_parquet(trace.contacts),
         lambda: registers.register_tests(trace.requests, output_dir),
         lambda: registers.log_exposures(trace.exposures(), output_dir, run),
     )
+    return case_report(trace, messages, roster)
+
+
+def case_report(trace: Trace, messages: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each case's outcome, with its numbers of rows in the two exports."""
     return (
         trace.outcomes.select("case_id", "status", "problem", "missing_dates")
         .join(roster.groupBy("case_id").agg(F.count("*").alias("students")), "case_id", "left")

@@ -3,19 +3,19 @@
 All cases are traced together: `case_id` is simply part of every row.
 """
 
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.dates import active_as_of, semester_of, timetable_day, whole_minutes
+from cohortflow.functions.dates import active_as_of, semester_number, timetable_day, whole_minutes
 from cohortflow.functions.logic import holds, present, somebody
 from cohortflow.functions.text import code_like, has_text, is_code
 from cohortflow.operators.changes import apply_overrides
-from cohortflow.operators.joins import colocation_expand, optional_lookup
+from cohortflow.operators.joins import MEMBERS_PER_BLOCK, colocation_expand, optional_lookup, salted_join
 from cohortflow.plans.attendance.absences import ALL_DAY, SIGN_IN, SIGN_OUT, is_event, live_events
 from cohortflow.plans.people import EXTERNAL, LEFT_SCHOOL, class_memberships
+from cohortflow.plans.tracing.cases import Period, contact_days
 from cohortflow.sources.schemas import CLASS_KEY, SEMESTER_KEY, STUDENT_YEAR_KEY, TIMETABLE_DAY_KEY, TIMETABLE_SLOT_KEY
 from cohortflow.sources.school import School
 
@@ -42,21 +42,23 @@ class Records(NamedTuple):
     movements: DataFrame
 
 
-def records_between(school: School, first: date, last: date) -> Records:
-    """Cut the tables down to the dates being traced, with filters that reach the scans.
+def records_of(school: School, period: Period) -> Records:
+    """Cut the tables down to the semesters being traced, with filters that reach the scans.
 
     `movements` has one row per student and day: a single event that admits a student is enough, so the day comes
     down to its first sign-in and its last sign-out.
     """
-    (first_year, first_half), (last_year, last_half) = semester_of(first), semester_of(last)
-    year, half = F.col("file_year"), F.col("file_semester")
-    in_years = year.between(first_year, last_year)
-    in_semesters = in_years & ((year > first_year) | (half >= first_half)) & ((year < last_year) | (half <= last_half))
+    in_years = F.col("file_year").isin(sorted({number // 2 for number in period.semesters}))
+    halves = sorted({number % 2 + 1 for number in period.semesters})
+    in_semesters = in_years & F.col("file_semester").isin(halves) & semester_number().isin(period.semesters)
+    in_period = F.col("event_date").between(period.first, period.last) & semester_number("event_date").isin(
+        period.semesters
+    )
 
     minute = whole_minutes("event_time")
     movements = (
         live_events(school.absence_events)
-        .where(F.col("event_date").between(first, last) & is_event(ALL_DAY, SIGN_IN, SIGN_OUT))
+        .where(in_period & is_event(ALL_DAY, SIGN_IN, SIGN_OUT))
         .groupBy(F.col("student_id").alias("id"), F.col("event_date").alias("session_date"))
         .agg(
             F.bool_or(~is_event(ALL_DAY)).alias("signed"),
@@ -93,7 +95,7 @@ def _on_site(attendances: DataFrame, records: Records, year_level: str) -> DataF
 
 def case_sessions(records: Records, validated: DataFrame) -> DataFrame:
     """The dated timetable rows of each case's student, teacher or year level. A student must have been on site."""
-    days = validated.withColumn("session_date", F.explode("dates")).withColumns(timetable_day("session_date"))
+    days = contact_days(validated).withColumns(timetable_day("session_date"))
     day_key = ["case_id", "session_date", *TIMETABLE_DAY_KEY]
 
     def days_of(subject: str, *columns: str | Column) -> DataFrame:
@@ -132,7 +134,7 @@ def collected_sessions(records: Records, validated: DataFrame, own: DataFrame) -
 
     place = [*TIMETABLE_SLOT_KEY, "room"]
     rooms = own.where(has_text("room")).select("case_id", "session_date", *place, F.col("class_code").alias("own"))
-    shared = colocation_expand(rooms, records.timetable, place).where(F.col("class_code") != F.col("own"))
+    shared = colocation_expand(rooms, records.timetable, place, "class_code").where(F.col("class_code") != F.col("own"))
     manual = validated.where(F.isnull("problem")).select("case_id", F.inline("extra_sessions"))
     corrected = apply_overrides(
         from_origin(own, "own").union(from_origin(shared, "shared_room")),
@@ -178,8 +180,9 @@ def classroom_contacts(
         sessions = optional_lookup(sessions, "infected_id", levels, spread_by=SESSION_KEY, same=["file_year"])
 
     attending = _members(records, dated, CLASS_KEY).where(~is_code("status", LEFT_SCHOOL, EXTERNAL))
+    # The sessions of a class that many cases share multiply with its students, so they are cut into blocks.
     enrolled = (
-        sessions.join(attending, CLASS_KEY)
+        salted_join(sessions, attending, CLASS_KEY, SESSION_KEY, rows_per_slice=MEMBERS_PER_BLOCK, counted_in=dated)
         .where(active_as_of("stop_day", "session_date") & ~F.col("student_id").eqNullSafe(F.col("infected_id")))
         .where(~holds(F.col("private_study") & (F.col("year_level") == PRIVATE_STUDY_LEVEL)))
     )

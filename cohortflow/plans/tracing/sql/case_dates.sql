@@ -8,6 +8,7 @@ WITH requests AS (
             WHEN contact_date IS NULL AND contact_date_list IS NULL THEN 'no_dates'
             WHEN len(items) = 0 OR len(listed) < len(items) THEN 'bad_date_list'
             WHEN coalesce(student_id, staff_id, year_level) IS NULL THEN 'no_subject'
+            WHEN greatest(days_prior, 0) > contact_date - DATE '0001-01-01' THEN 'bad_look_back'
         END AS problem
     FROM positive_cases
 )

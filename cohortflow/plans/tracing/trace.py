@@ -1,7 +1,7 @@
 """Tracing a batch of cases from the requests to the students who must be told."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,10 @@ from cohortflow.functions.logic import first_match, present
 from cohortflow.operators.columns import stack
 from cohortflow.operators.joins import colocation_expand, coverage_gaps
 from cohortflow.plans.tracing import buses, sessions
-from cohortflow.plans.tracing.cases import contact_period, validate_cases
+from cohortflow.plans.tracing.cases import contact_period, mentioned_dates, validate_cases
 from cohortflow.plans.tracing.sessions import SESSION_KEY
 from cohortflow.sources.school import School
+from cohortflow.sources.store import StoredTable
 from cohortflow.workspace import concurrently, materialize, materialize_as_table
 
 
@@ -35,7 +36,7 @@ class Trace:
     """The stages of tracing a batch of `cases`, by default all of the school's.
 
     A stage is worked out when it is first asked for, and the ones that several others read are materialized.
-    Give `passengers` to reuse bus files that were already parsed.
+    `boardings` stands in for the school's bus files: other files, or the table that they were loaded into.
     """
 
     def __init__(
@@ -43,13 +44,12 @@ class Trace:
         school: School,
         settings: TracingSettings = TracingSettings(),
         cases: DataFrame | None = None,
-        passengers: DataFrame | None = None,
+        boardings: DataFrame | StoredTable | None = None,
     ):
         self.school = school
         self.settings = settings
         self.requests = school.positive_cases if cases is None else cases
-        if passengers is not None:
-            self.passengers = passengers
+        self._boardings = boardings
 
     @cached_property
     def cases(self) -> DataFrame:
@@ -57,13 +57,12 @@ class Trace:
 
     @cached_property
     def passengers(self) -> DataFrame:
-        return materialize_as_table(buses.passengers(self.school.feed_files))
+        source = self.school.feed_files if self._boardings is None else self._boardings
+        return materialize_as_table(buses.passengers(source, mentioned_dates(self.cases)))
 
     @cached_property
     def _records(self) -> sessions.Records:
-        # Without a sound request nothing is looked up, and any day will do.
-        first, last = contact_period(self.cases) or (date(2000, 1, 1), date(2000, 1, 1))
-        return sessions.records_between(self.school, first, last)
+        return sessions.records_of(self.school, contact_period(self.cases))
 
     @cached_property
     def own_sessions(self) -> DataFrame:
@@ -89,9 +88,10 @@ class Trace:
 
         Whoever asks for them needs the passengers next, so the bus files are parsed in the meantime.
         """
+        cases = self.cases.select("case_id", "campus", "infected_id")
         met, _ = concurrently(self.school.spark, lambda: self.classroom_contacts, lambda: self.passengers)
         days = met.groupBy("case_id", "session_date").agg(F.count_distinct("student_id").alias("contacts"))
-        return days.join(self.cases.select("case_id", "campus", "infected_id"), "case_id")
+        return days.join(cases, "case_id")
 
     @cached_property
     def bus_feed_gaps(self) -> DataFrame:
@@ -105,7 +105,7 @@ class Trace:
         own_rides = self._contact_days.select("case_id", "session_date", "infected_id").join(
             self.passengers.withColumnRenamed("student_id", "infected_id"), ["infected_id", "session_date"]
         )
-        fellows = colocation_expand(own_rides, self.passengers, buses.RIDE_KEY)
+        fellows = colocation_expand(own_rides, self.passengers, buses.RIDE_KEY, "student_id")
         return fellows.where(F.col("student_id") != F.col("infected_id")).select(
             "case_id", "session_date", "campus", "trip", "student_id"
         )

@@ -1,7 +1,7 @@
 """Streams of diary entries and absence events."""
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,8 +139,9 @@ def track_missing_rolls(
 ) -> StreamingQuery:
     """Keep alerts for the periods from `first_date` on that weren't marked in time, as judged by `clock`.
 
-    Every batch draws up the alerts afresh for the weeks that it mentions and for the last two on record. So a late
-    roll revises its alert, a cancellation withdraws it, and a deadline that passed since the last batch raises one.
+    Every batch draws up the alerts afresh for the weeks that it mentions, and for those with a deadline since the time
+    that was committed with the last batch. So a late roll revises its alert, a cancellation withdraws it, and a
+    deadline that has passed raises one.
     """
     marks = period_entries(entries, diary.ROLL, diary.CANCELLATION).where(F.col("lesson_date") >= first_date)
     marks = marks.select(
@@ -153,8 +154,12 @@ def track_missing_rolls(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         history = _marks_table(batch.sparkSession, output_dir)
         history.add(batch, batch_id)
-        weeks = history.partitions_of(batch) | set(sorted(history.partitions())[-2:])
-        alerts = overdue_rolls(school, history.read(weeks), clock(), delay_minutes)
-        alerts_table(batch.sparkSession, output_dir).replace(alerts, weeks)
+        alerts, now = alerts_table(batch.sparkSession, output_dir), clock()
+        earlier, later = sorted([now, datetime.fromisoformat(alerts.note() or first_date.isoformat())])
+        # A week's last deadline can fall on the Monday after it.
+        since = (earlier - timedelta(days=8, minutes=delay_minutes)).date()
+        passed = {week for week in history.partitions() if since <= date.fromisoformat(*week) <= later.date()}
+        weeks = history.partitions_of(batch) | passed
+        alerts.replace(overdue_rolls(school, history.read(weeks), now, delay_minutes), weeks, note=now.isoformat())
 
     return start_stream(marks, apply_batch, output_dir, interval)

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortflow.functions.logic import present
+from cohortflow.plans.tracing.buses import BUS_FEED
 from cohortflow.plans.tracing.registers import log_exposures
 from cohortflow.plans.tracing.trace import Trace, TracingSettings
 from cohortflow.sources.school import School
 from cohortflow.sources.store import StoredTable, by_month
 from cohortflow.streaming.runner import start_stream
+from cohortflow.workspace import materialize
 
 
 def untraced_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -21,17 +24,27 @@ def trace_reported_cases(
     output_dir: str,
     settings: TracingSettings = TracingSettings(),
     interval: str | None = None,
+    deliveries: DataFrame | None = None,
 ) -> StreamingQuery:
     """Trace cases as they come in and add to the exposure log. Rejected and withheld ones are set aside.
 
-    The bus files are parsed once, when the stream starts.
+    Every batch looks at the bus files afresh and tries the withheld cases again. With `deliveries`, the stream of
+    `feed_files`, a bus file starts a batch by itself, so that those cases needn't wait for the next report.
     """
-    passengers = Trace(school).passengers if settings.trace_buses else None
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        trace = Trace(school, settings, batch, passengers)
-        untraced = trace.outcomes.where(F.col("status") != "traced")
-        untraced_table(batch.sparkSession, output_dir).insert_unseen(untraced, ["case_id"])
+        table, requests = untraced_table(batch.sparkSession, output_dir), batch.where(present("case_id"))
+        is_withheld = F.col("status") == "withheld"
+        if table.exists():
+            unseen = table.unseen(requests, ["case_id"])
+            requests = materialize(unseen.unionByName(table.read().where(is_withheld).select("request.*")))
+        trace = Trace(school.refreshed(), settings, requests)
+        # The log comes first: after a stop between the two, a retried case is still withheld and is tried again.
         log_exposures(trace.exposures(), output_dir, run=batch_id + 1)
+        untraced = trace.outcomes.where(F.col("status") != "traced")
+        whole_requests = requests.select("case_id", F.struct("*").alias("request"))
+        table.replace_where(is_withheld, untraced.join(whole_requests, "case_id"))
 
+    if deliveries is not None:
+        cases = cases.unionByName(deliveries.where(F.col("feed") == BUS_FEED).select(), allowMissingColumns=True)
     return start_stream(cases, apply_batch, output_dir, interval)

@@ -3,13 +3,13 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from cohortflow.catalog import QUERIES
 from cohortflow.definitions import definition, is_defined
-from tests.comparison import assert_matches_sql, open_tables
+from tests.comparison import assert_matches_sql, open_tables, physical_plan
 
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
+# No Python is expected on the executors, other than the XML parser in Arrow batches.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|EvalPython \[(?!parse_xml)|InPandas|InArrow")
 
 # The rest are tested against brute force, by their allowed error or by their accuracy.
 WITHOUT_SQL = {
@@ -17,40 +17,18 @@ WITHOUT_SQL = {
     "approx_contact_reach",
     "approx_grade_percentiles",
     "approx_slope_thresholds",
+    "case_notification_files",
     "current_leaver_risk",
     "emergency_teachers_load",
     "feed_delivery_report",
     "grade_forecast",
     "leaver_risk",
     "relief_replacements_load",
+    "tracing_case_queue",
     "wellbeing_anomaly_model",
 }
 
 
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().sparkPlan().toString()
-
-
-@pytest.fixture
-def intermediate_plans(spark, monkeypatch):
-    """Collects the plans of everything that is checkpointed or saved, which the final plan no longer shows."""
-    plans = []
-
-    def record(owner, method, rows_of_owner):
-        original = getattr(owner, method)
-
-        def recording(self, *arguments):
-            plans.append(physical_plan(rows_of_owner(self)))
-            return original(self, *arguments)
-
-        monkeypatch.setattr(owner, method, recording)
-
-    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
-    for method in ("save", "parquet"):
-        record(DataFrameWriter, method, lambda writer: writer._df)
-    return plans
-
-
 def test_only_the_listed_queries_lack_sql():
     assert {name for name in QUERIES if not is_defined(name)} == WITHOUT_SQL
 

@@ -1,7 +1,7 @@
 """Each stream ends up with the batch answer, although rows arrive shuffled and a batch is delivered twice."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +14,7 @@ from cohortflow.definitions import definition
 from cohortflow.plans.reliefs.load import email_log
 from cohortflow.plans.tracing.registers import exposure_log
 from cohortflow.sources.feeds import read_feed_folder
+from cohortflow.sources.schemas import TABLE_SCHEMAS
 from cohortflow.sources.school import FIRST_ROLL_DATE
 from cohortflow.sources.store import StoredTable
 from cohortflow.streaming import attendance, feeds, grades, tracing
@@ -104,6 +105,23 @@ def test_alerts_are_raised_revised_and_withdrawn(spark, school_of, tmp_path, out
     assert deliver(late_roll, {"kind": "cancellation", "period_code": "5"}) == [(4, "late", late)]
 
 
+def test_cancellations_entered_ahead_do_not_hide_a_deadline_that_has_passed(spark, school_of, tmp_path):
+    afternoon = {"period_number": 6, "time_from": 13 * 3600, "time_to": 14 * 3600}
+    school = school_of(subject_classes=[{}], timetable=[{}, afternoon])
+    morning = datetime(2022, 9, 7, 10, 30)
+    roll = {"kind": "roll", "period_number": 2, "recorded_at": datetime(2022, 9, 7, 10)}
+    ahead = [{"kind": "cancellation", "period_code": "1", "entry_date": TODAY + timedelta(weeks=n)} for n in (1, 2)]
+
+    for name, deliveries in {"split": [([roll], morning), (ahead, NOW)], "single": [([roll, *ahead], NOW)]}.items():
+        folder = f"{tmp_path}/{name}"
+        for entries, now in deliveries:
+            diary = builders.table(spark, "school_diary", [{"class_code": "8SCI", **entry} for entry in entries])
+            diary.write.mode("append").parquet(f"{folder}/school_diary.parquet")
+            arriving = School(spark, folder).stream("school_diary")
+            attendance.track_missing_rolls(school, arriving, folder, TODAY, lambda now=now: now).awaitTermination()
+        assert rows_of(attendance.alerts_table(spark, folder).read(), "period_number", "status") == [(6, "missing")]
+
+
 def test_trips_survive_a_stop_between_their_two_commits(spark, data_root, out, monkeypatch):
     append = StoredTable.append
 
@@ -131,15 +149,30 @@ def test_bus_files_stream_from_a_folder(spark, tmp_path, out):
     assert rows_of(feeds.trips_table(spark, out).read()) == [("North", "AM", TODAY, 3, NOW, NOW, 2.5)]
 
 
-def test_cases_that_cannot_be_traced_are_set_aside(spark, school_of, tmp_path, out):
-    school = school_of(
+def test_untraced_cases_are_set_aside_and_a_withheld_one_waits_for_its_bus_file(spark, school_of, tmp_path, out):
+    tables = school_of(
         timetable=[{}],
         student_classes=[{"student_id": student} for student in (1, 2)],
         student_years=[{"student_id": 2}],
         positive_cases=[{"student_id": 1, "contact_date": TODAY}, {"contact_date": TODAY}],
     )
-    school.positive_cases.write.parquet(f"{tmp_path}/positive_cases.parquet")
-    tracing.trace_reported_cases(school, School(spark, str(tmp_path)).stream("positive_cases"), out).awaitTermination()
-    reasons = rows_of(tracing.untraced_table(spark, out).read(), "case_id", "status", "problem", "missing_dates")
-    assert reasons == [(1, "withheld", None, "2022-09-07"), (2, "rejected", "no_subject", None)]
-    assert exposure_log(spark, out).read().isEmpty()
+    arriving = ["positive_cases", "feed_files"]
+    for name in arriving:
+        tables.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    school = School(spark, str(tmp_path), **{name: tables.table(name) for name in TABLE_SCHEMAS.keys() - arriving})
+
+    def state():
+        stream.processAllAvailable()
+        reasons = rows_of(tracing.untraced_table(spark, out).read(), "case_id", "status", "problem", "missing_dates")
+        return reasons, rows_of(exposure_log(spark, out).read(), "student_id")
+
+    rejected = (2, "rejected", "no_subject", None)
+    cases, deliveries = map(school.stream, arriving)
+    stream = tracing.trace_reported_cases(school, cases, out, interval="1 second", deliveries=deliveries)
+    try:
+        assert state() == ([(1, "withheld", None, "2022-09-07"), rejected], [])
+        rides = builders.table(spark, "feed_files", [{"feed": "bus", "content": f"header\n1,,AM,,{NOW},\n7,,AM,,{NOW},"}])
+        rides.write.mode("append").parquet(f"{tmp_path}/feed_files.parquet")
+        assert state() == ([rejected], [(2,), (7,)])
+    finally:
+        stream.stop()

@@ -1,16 +1,20 @@
 """Contact tracing on a made-up class: student 1 is infectious on a Wednesday."""
 
+import csv
+import io
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from cohortflow.catalog import QUERIES
+from cohortflow.definitions import definition
 from cohortflow.plans.tracing import cases, notifications, outbreaks, registers
+from cohortflow.plans.tracing.case_queue import work_case_queue
 from cohortflow.plans.tracing.run import run_contact_tracing
 from cohortflow.plans.tracing.trace import Trace, TracingSettings
-from cohortflow.sources.store import CsvExport
 from tests.builders import NOW, TODAY, seconds
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, open_tables, rows_of
 
 CASE = {"student_id": 1, "contact_date": TODAY, "test_date": TODAY}
 NO_BUSES = TracingSettings(trace_buses=False)
@@ -54,6 +58,20 @@ def test_requests_are_validated(school_of):
     ]
 
 
+def test_a_look_back_is_never_shortened_and_an_absurd_one_stops_no_other_case(school_of):
+    longest = (TODAY - date.min).days
+    requests = [CASE, {**CASE, "days_prior": 2**31 - 1}, {**CASE, "days_prior": longest + 1}]
+    school = school_of(**classroom([1, 2]), positive_cases=[*requests, {**CASE, "days_prior": longest}])
+    trace = Trace(school, NO_BUSES)
+    assert rows_of(cases.case_dates(trace.cases).distinct().groupBy("case_id", "problem").count()) == [
+        (1, None, 1),
+        (2, "bad_look_back", 1),
+        (3, "bad_look_back", 1),
+        (4, None, longest + 1),
+    ]
+    assert rows_of(trace.contacts.groupBy("case_id").count()) == [(1, 1), (4, 10)]
+
+
 @pytest.mark.parametrize(("by_case", "expected"), [(False, [2, 3, 5, 8]), (True, [2, 3, 5])])
 def test_part_of_a_period_is_contact(by_case, expected, school_of):
     events = {
@@ -125,7 +143,7 @@ def test_a_run_stopped_half_way_is_simply_repeated(spark, school_of, out, monkey
     ]
     assert rows_of(registers.exposure_log(spark, out).read()) == [(TODAY, 1, student, 1) for student in (2, 7, 8)]
     assert rows_of(registers.positive_register(spark, out).read()) == [(1, TODAY, None, 1, 2)]
-    assert rows_of(CsvExport(spark, f"{out}/mail_merge").read()) == [(1, "pat@x.example", "Pat", None)]
+    assert rows_of(spark.read.csv(f"{out}/mail_merge", header=True)) == [("1", "pat@x.example", "Pat", None)]
 
 
 def test_a_batch_without_a_sound_request(school_of, out):
@@ -217,3 +235,66 @@ def test_an_outbreak_passes_from_class_to_class(school_of):
     assert generations == [(1, 2, 3, 1), (2, 1, 3, 2), (3, 0, 3, 0), (4, 0, 4, 0), (5, 0, 5, 0)]
     clusters = rows_of(outbreaks.outbreak_clusters(trace), "case_id", "cluster_id", "cases", "students")
     assert clusters == [*((case_id, 1, 4, 3) for case_id in range(1, 5)), (5, 5, 1, 1)]
+
+
+def test_the_queue_retries_a_withheld_case_and_leaves_a_closed_one_alone(spark, school_of, out, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    tomorrow = NOW + timedelta(days=1)
+    late_files = [{**bus_file(1, 8), "campus": campus, "received_at": tomorrow} for campus in ("North", "South")]
+    school = school_of(
+        **classroom([1, 2]),
+        feed_files=[bus_file(1, 7), *late_files],
+        positive_cases=[CASE, {**CASE, "campus": "South"}, {**CASE, "reported_at": NOW + timedelta(days=2)}],
+    )
+    traced_first, waiting = (1, "traced", 1, 1, None, 2, 0), (3, "waiting", None, None, None, 0, 0)
+    withheld = (2, "withheld", 1, None, "2022-09-07", 0, 0)
+    assert rows_of(work_case_queue(school, out, NOW)) == [traced_first, withheld, waiting]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(registers, "log_exposures", stop)
+        work_case_queue(school, out, tomorrow)
+    for _ in range(2):
+        assert rows_of(work_case_queue(school, out, tomorrow)) == [traced_first, (2, "traced", 1, 2, None, 3, 0), waiting]
+    rosters = rows_of(spark.read.csv(f"{out}/roster", header=True, inferSchema=True), "batch", "case_id", "student_id")
+    assert rosters == [(1, 1, 2), (1, 1, 7), (2, 2, 2), (2, 2, 7), (2, 2, 8)]
+    assert rows_of(registers.exposure_log(spark, out).read(), "student_id", "added_in_run") == [(2, 1), (7, 1), (8, 2)]
+
+
+def test_the_queue_judges_each_case_as_a_whole_run_would_have_at_the_time(spark, data_dir):
+    connection = open_tables(data_dir)
+    case_ids = connection.sql("SELECT case_id FROM positive_cases").fetchall()
+    states = {case_id: ("waiting", None, None, None, 0, 0) for (case_id,) in case_ids}
+    for run, day in enumerate(["2022-08-03", "2022-08-24", "2022-09-07"], start=1):
+        for name, arrival in [("positive_cases", "reported_at"), ("feed_files", "received_at")]:
+            known = f"FROM '{data_dir}/{name}.parquet' WHERE {arrival} <= '{day} 14:40:00'"
+            connection.execute(f"CREATE OR REPLACE VIEW {name} AS {known}")
+        for case_id, status, _, *outputs in connection.sql(definition("contact_tracing_run")).fetchall():
+            _, first_run, closed_in_run, *_ = states[case_id]
+            if not closed_in_run:
+                states[case_id] = (status, first_run or run, None if status == "withheld" else run, *outputs)
+    expected = [(case_id, *state) for case_id, state in states.items()]
+    assert_same_rows(QUERIES["tracing_case_queue"](spark, data_dir), expected)
+
+
+def test_each_traced_case_gets_the_files_that_a_csv_writer_would_make(spark, data_dir, duck):
+    kinds = {
+        "mail_merge": ("Parent emails", "ContactEmail,ParentNames,StudentNames", "contact_mail_merge", (4, 3, 2)),
+        "roster": (
+            "New Classroom Contacts",
+            "StudentId,Preferred,Surname,YearLevel,House,TutorGroup",
+            "contact_roster_export",
+            (4, 3, 2),
+        ),
+    }
+    expected, traced_cases = [], duck.sql(definition("traced_cases")).fetchall()
+    for kind, (title, header, source, order) in kinds.items():
+        sorting = ", ".join(f"{position} NULLS FIRST" for position in order)
+        rows = duck.sql(f"FROM ({definition(source)}) ORDER BY {sorting}").fetchall()
+        for case_id, reported_at, _ in traced_cases:
+            own, content = [row[1:] for row in rows if row[0] == case_id], io.StringIO()
+            csv.writer(content).writerows([header.split(","), *own])
+            name = f"{title} for case {case_id} - {reported_at:%d.%m.%Y}.csv"
+            expected.append((case_id, kind, name, len(own), content.getvalue()))
+    assert_same_rows(QUERIES["case_notification_files"](spark, data_dir), expected)
