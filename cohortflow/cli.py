@@ -4,26 +4,34 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.catalog import QUERIES
+from cohortflow.functions.dates import semester_of
 from cohortflow.plans.academic.results import refresh_results_store
+from cohortflow.plans.lms.package import publish_upload_package
 from cohortflow.plans.records import imports, integrity, photos
+from cohortflow.plans.reliefs.access import update_course_access
 from cohortflow.plans.reliefs.load import load_reliefs
 from cohortflow.plans.reliefs.organiser import RELIEF_FEED
-from cohortflow.plans.tracing.buses import BUS_FEED, load_boardings
+from cohortflow.plans.tracing.buses import BUS_FEED, boardings_table, load_boardings
+from cohortflow.plans.tracing.case_files import publish_case_files
+from cohortflow.plans.tracing.case_queue import work_case_queue
 from cohortflow.plans.tracing.run import run_contact_tracing
-from cohortflow.plans.tracing.trace import Trace
+from cohortflow.plans.tracing.trace import Trace, TracingSettings
 from cohortflow.session import build_session
+from cohortflow.sources.exports import Export
 from cohortflow.sources.feeds import read_feed_folder
-from cohortflow.sources.school import FIRST_ROLL_DATE, School
-from cohortflow.sources.store import CsvExport, StoredTable
+from cohortflow.sources.school import School
 from cohortflow.streaming import attendance, feeds, grades, tracing
 
+_QUERY_OPTIONS = ["as_of", "student", "target", "year", "semester"]
+
 
 def _now(args: argparse.Namespace) -> datetime:
     return args.as_of or datetime.now()
@@ -33,12 +41,42 @@ def _files(school: School, args: argparse.Namespace, feed: str) -> DataFrame:
     return read_feed_folder(school.spark, args.files, feed, args.campus) if args.files else school.feed_files
 
 
+def _dates(args: argparse.Namespace) -> tuple[date, date]:
+    first = args.day or _now(args).date()
+    return first, args.until or first
+
+
+def _semester(args: argparse.Namespace) -> tuple[int, int]:
+    year, semester = semester_of(_now(args))
+    return args.year or year, args.semester or semester
+
+
+def _tracing_settings(args: argparse.Namespace) -> TracingSettings:
+    return TracingSettings(args.isolation_days, args.buses)
+
+
+def _trace(school: School, args: argparse.Namespace) -> Trace:
+    cases = school.positive_cases.where(F.col("case_id").isin(args.cases)) if args.cases else None
+    boardings = boardings_table(school.spark, args.boardings) if args.boardings else _files(school, args, BUS_FEED)
+    return Trace(school, _tracing_settings(args), cases, boardings)
+
+
 JOBS: dict[str, Callable[[School, argparse.Namespace], DataFrame]] = {
-    "trace-contacts": lambda school, args: run_contact_tracing(Trace(school), args.out, args.run),
+    "trace-contacts": lambda school, args: run_contact_tracing(
+        _trace(school, args), args.out, args.run, args.overseas, args.folder_per_case
+    ),
+    "work-case-queue": lambda school, args: work_case_queue(
+        school, args.out, _now(args), args.cases, _tracing_settings(args), args.overseas, _files(school, args, BUS_FEED)
+    ),
+    "publish-case-files": lambda school, args: publish_case_files(_trace(school, args), args.out, args.overseas),
     "load-boardings": lambda school, args: load_boardings(_files(school, args, BUS_FEED), args.out)[0],
     "load-reliefs": lambda school, args: load_reliefs(
-        school, _files(school, args, RELIEF_FEED), args.out, _now(args).date(), args.run
+        school, _files(school, args, RELIEF_FEED), args.out, _now(args).date(), args.run, dates=args.day and _dates(args)
     ),
+    "update-course-access": lambda school, args: update_course_access(
+        school, _files(school, args, RELIEF_FEED), args.out, *_dates(args)
+    ),
+    "publish-lms-package": lambda school, args: publish_upload_package(school, args.out, *_semester(args), _now(args)),
     "sync-avatars": lambda school, args: imports.sync_avatars(
         school, _files(school, args, imports.AVATAR_FEED), args.out
     ),
@@ -60,14 +98,19 @@ STREAMS: dict[str, Callable[[School, argparse.Namespace], StreamingQuery]] = {
         school.stream("school_diary"), args.out, args.every
     ),
     "missing-rolls": lambda school, args: attendance.track_missing_rolls(
-        school, school.stream("school_diary"), args.out, FIRST_ROLL_DATE, partial(_now, args), interval=args.every
+        school, school.stream("school_diary"), args.out, args.since, partial(_now, args), interval=args.every
     ),
     "bus-trips": lambda school, args: feeds.track_bus_trips(school.stream("feed_files"), args.out, args.every),
     "relief-notices": lambda school, args: feeds.queue_relief_notices(
         school, school.stream("feed_files"), args.out, partial(_now, args), args.every
     ),
     "exposures": lambda school, args: tracing.trace_reported_cases(
-        school, school.stream("positive_cases"), args.out, interval=args.every
+        school,
+        school.stream("positive_cases"),
+        args.out,
+        _tracing_settings(args),
+        args.every,
+        deliveries=school.stream("feed_files"),
     ),
     "term-averages": lambda school, args: grades.track_term_averages(
         school, school.stream("student_results"), args.out, args.every
@@ -75,6 +118,11 @@ STREAMS: dict[str, Callable[[School, argparse.Namespace], StreamingQuery]] = {
 }
 
 
+def _year_and_term(text: str) -> tuple[int, int]:
+    year, term = text.split("-")
+    return int(year), int(term)
+
+
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--data", required=True, help="folder with the source tables")
@@ -82,27 +130,43 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--as-of", type=datetime.fromisoformat, help="the present; jobs and streams default to now")
     session.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
 
+    semester = argparse.ArgumentParser(add_help=False)
+    semester.add_argument("--year", type=int, help="only this year's enrolments or results")
+    semester.add_argument("--semester", type=int, choices=(1, 2), help="only this semester's enrolments")
+
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--isolation-days", type=int, default=TracingSettings.isolation_days, metavar="DAYS")
+    rules.add_argument("--no-buses", dest="buses", action="store_false", help="trace classrooms only")
+
     parser = argparse.ArgumentParser(prog="cohortflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
-    query = commands.add_parser("query", parents=[session], help="show or save a query's result")
+    query = commands.add_parser("query", parents=[session, semester], help="show or save a query's result")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--out", help="folder to save the result in")
+    query.add_argument("--out", help="folder in which to publish the result under the query's name")
     query.add_argument("--csv", action="store_true", help="save CSV instead of Parquet")
+    query.add_argument("--student", type=int, metavar="ID", help="the student to report on, or to leave out of a fit")
+    query.add_argument("--target", type=_year_and_term, metavar="YEAR-TERM", help="the term to test")
 
-    job = commands.add_parser("job", parents=[session], help="bring the tables in an output folder up to date")
+    job = commands.add_parser("job", parents=[session, semester, rules], help="bring an output folder up to date")
     job.add_argument("name", choices=JOBS)
     job.add_argument("--out", required=True, help="folder with the job's tables; the same one on every run")
     job.add_argument("--run", type=int, default=1, help="number to stamp this run's rows with")
-    job.add_argument("--files", help="folder of delivered files to load instead of the feed_files table")
+    job.add_argument("--files", help="folder of delivered files to read instead of the feed_files table")
     job.add_argument("--campus", default="", help="the campus that delivered those files")
-    job.add_argument("--year", type=int, help="refresh only this year's results")
-
-    stream = commands.add_parser("stream", parents=[session], help="keep the tables in an output folder current")
+    job.add_argument("--day", type=date.fromisoformat, help="load only this day's reliefs")
+    job.add_argument("--until", type=date.fromisoformat, help="and those of the days up to this one")
+    job.add_argument("--cases", type=int, nargs="+", metavar="ID", help="trace only these cases")
+    job.add_argument("--boardings", metavar="FOLDER", help="trace a batch by the output of load-boardings")
+    job.add_argument("--overseas", action="store_true", help="write to parents who live abroad too")
+    job.add_argument("--folder-per-case", action="store_true", help="split the exports of trace-contacts by case")
+
+    stream = commands.add_parser("stream", parents=[session, rules], help="keep an output folder current")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--out", required=True, help="folder with the stream's tables and its position")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, such as "1 minute"; else stop when done')
+    stream.add_argument("--since", type=date.fromisoformat, default=date(1900, 1, 1), help="first date to chase rolls")
     return parser
 
 
@@ -114,9 +178,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
 
-    options = {"as_of": args.as_of} if args.as_of else {}
-    if args.command == "query" and not options.keys() <= inspect.signature(QUERIES[args.name]).parameters.keys():
-        parser.error(f"{args.name} doesn't depend on --as-of")
+    options = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name, None)) is not None}
+    if args.command == "query":
+        for name in options.keys() - inspect.signature(QUERIES[args.name]).parameters.keys():
+            parser.error(f"{args.name} doesn't depend on --{name.replace('_', '-')}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cohortflow").setLevel(logging.INFO)
     spark = build_session(args.master)
@@ -129,7 +194,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         rows = QUERIES[args.name](spark, args.data, **options)
         if args.out:
-            table = (CsvExport if args.csv else StoredTable)(spark, args.out)
-            rows = table.replace(rows)
-            print("saved in", *table.current_folders())
+            export = Export(spark, args.out, args.name)
+            rows = export.publish_csv(rows) if args.csv else export.publish_parquet(rows)
+            print("saved in", export.path)
     rows.show(args.show)

@@ -1,11 +1,15 @@
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from cohortflow import cli
 from cohortflow.catalog import QUERIES, register_views
-from cohortflow.sources.store import CsvExport
-from cohortflow.streaming.attendance import lessons_table
+from cohortflow.plans.reliefs.access import access_log
+from cohortflow.plans.reliefs.load import stored_reliefs
+from cohortflow.streaming.attendance import alerts_table, lessons_table
+from tests.builders import NOW, TODAY, term_grades
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -27,7 +31,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_a_query_is_saved_as_csv(run, spark, out):
     assert f"saved in {out}" in run("query", "session_presence", "--as-of", "2022-03-01T12:00", "--out", out, "--csv")
-    assert CsvExport(spark, out).read().where("present > 0").count() > 0
+    assert spark.read.csv(f"{out}/session_presence", header=True).where("present > 0").count() > 0
 
 
 def test_as_of_is_refused_where_it_has_no_meaning(run):
@@ -55,3 +59,73 @@ def test_a_stream_works_off_what_has_arrived(run, spark, out):
 def test_results_are_available_to_sql(spark, data_root):
     register_views(spark, f"{data_root}/sf0.001", "lms_courses")
     assert spark.sql("SELECT count(DISTINCT course_term) FROM lms_courses").first()[0] > 1
+
+
+@pytest.fixture
+def use_tables(school_of, monkeypatch):
+    """Makes commands read hand-made tables."""
+    return lambda **tables: monkeypatch.setattr(cli, "School", lambda *_: school_of(**tables))
+
+
+def test_a_report_for_one_student_and_term(run, use_tables, spark, out):
+    use_tables(**term_grades(dict.fromkeys((1, 2), "A B C A B C A B")))
+    run("query", "academic_trend_flags", "--student", "2", "--target", "2022-1", "--out", out)
+    flags = spark.read.parquet(f"{out}/academic_trend_flags")
+    assert rows_of(flags.groupBy("student_id").max("date_rank")) == [(2, 25)]
+
+
+def test_feeds_for_one_semester(run, spark, out):
+    semester = ["--year", "2021", "--semester", "1", "--out", out]
+    run("query", "lms_enrollments", *semester)
+    assert set(rows_of(spark.read.parquet(f"{out}/lms_enrollments"), "file_year", "file_semester")) == {(2021, 1)}
+    run("job", "publish-lms-package", *semester)
+    assert ("S1_2021",) in rows_of(spark.read.csv(f"{out}/package/terms", header=True))
+
+
+def test_reliefs_of_chosen_days(run, spark, out):
+    run("job", "load-reliefs", "--as-of", "2022-09-07", "--day", "2022-09-01", "--until", "2022-09-06", "--out", out)
+    run("job", "update-course-access", "--day", "2022-09-07", "--out", out)
+    days = {(TODAY - day).days for (day,) in rows_of(stored_reliefs(spark, out).read(), "relief_date")}
+    assert len(days) > 1 and days <= set(range(7))
+    assert set(rows_of(access_log(spark, out).read(), "change_date")) == {(TODAY,)}
+
+
+def test_rolls_are_chased_only_since_a_date(run, spark, out):
+    run("stream", "missing-rolls", "--since", "2022-09-01", "--as-of", "2022-09-07", "--out", out)
+    assert {day.month for (day,) in rows_of(alerts_table(spark, out).read(), "lesson_date")} == {9}
+
+
+@pytest.fixture
+def bus_folder(use_tables, tmp_path):
+    """Sets up two cases in a class with a student who tested positive five days ago and whose parent lives abroad."""
+    case, earlier = {"student_id": 1, "contact_date": TODAY}, NOW - timedelta(days=5)
+    abroad = {"country_code": "NZ", "valid_flag": True}
+    use_tables(
+        community=[{"id": 20, "preferred": "Far", "email": "far@x.example", "address": abroad}],
+        student_contacts=[{"student_id": 2, "linked_id": 20}],
+        student_years=[{"student_id": 2}],
+        student_classes=[{"student_id": 1}, {"student_id": 2}],
+        timetable=[{}],
+        positive_cases=[case, case, {"student_id": 2, "reported_at": earlier, "test_date": earlier.date()}],
+    )
+    (tmp_path / "week.csv").write_text(f"header\n1,,AM,,{NOW},\n7,,AM,,{NOW},")
+    return ["--files", str(tmp_path / "*.csv"), "--campus", "North"]
+
+
+def test_one_case_is_traced_with_the_operators_switches(run, bus_folder, spark, out):
+    switches = ["--cases", "2", "--isolation-days", "4", "--overseas", "--folder-per-case"]
+    run("job", "trace-contacts", *switches, *bus_folder, "--out", out)
+    assert rows_of(spark.read.csv(f"{out}/roster", header=True), "case_id", "student_id") == [(2, "2"), (2, "7")]
+    assert spark.read.csv(f"{out}/mail_merge/case_id=2", header=True).first().contact_email == "far@x.example"
+
+
+def test_case_files_from_boardings_that_were_loaded_before(run, bus_folder, out):
+    run("job", "load-boardings", *bus_folder, "--out", out)
+    run("job", "publish-case-files", "--cases", "1", "--boardings", out, "--out", out)
+    roster = Path(out, "case_files", "New Classroom Contacts for case 1 - 07.09.2022.csv")
+    assert roster.read_bytes() == b"StudentId,Preferred,Surname,YearLevel,House,TutorGroup\r\n7,,,,,\r\n"
+
+
+def test_the_queue_without_buses(run, bus_folder, out):
+    printed = run("job", "work-case-queue", "--cases", "1", "--no-buses", "--out", out)
+    assert (printed.count("traced"), printed.count("waiting")) == (1, 2)
