@@ -78,7 +78,7 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
     chosen = _grouped(documents, settings).groupBy("root").agg(F.min(preference).alias("first"))
     keys = materialize_as_table(chosen.select(F.struct("first.doc_id", "first.variant").alias("key")))
     rows = documents.select(F.struct(*_row_key()).alias("key"), F.struct("*").alias("row"))
-    return rows.join(keys, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.dropDuplicates(["key"]).join(keys, "key", "left_semi").select("row.*")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:

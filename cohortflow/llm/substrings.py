@@ -63,7 +63,8 @@ def remove_repeats(
     other, and a row without one is neither changed nor compared with.
     """
     intervals = repeated_intervals(documents, window, passages_per_anchor)
-    per_row = materialize_and_release(intervals.groupBy(*_ROW).agg(F.collect_list(F.struct("start", "end")).alias("cuts")))
+    cuts = F.collect_list(F.struct("start", "end")).alias("cuts")
+    per_row = materialize_and_release(intervals.groupBy(*_ROW).agg(cuts))
     kept = documents.drop("n_words", "n_removed")
     rows = kept.select(F.struct("*").alias("row"), *_row_key()).join(per_row.hint("shuffle_hash"), _ROW, "left")
     schema = StructType(kept.schema.toNullable().fields + StructType.fromDDL("n_words long, n_removed long").fields)

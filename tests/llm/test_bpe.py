@@ -17,6 +17,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, SPLIT_PATTERN, prose, sha256
 
 TRICKY_TEXTS = st.lists(st.text("'stremvldS  \n\t \x1c1²!é中😀", max_size=14), max_size=6)
+LONG_PIECES = ["a" * 95, "a" * 97, "=" * 128, " " * 999, "é" * 500, prose(1, 9_000).replace(" ", "")]
 
 
 @pytest.fixture(scope="module")
@@ -35,10 +36,11 @@ def test_every_code_point_is_classed_as_the_library_does(encoder, library_encodi
     points = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
     texts = ["".join(f"{point}'s1" for point in points[at : at + 4096]) for at in range(0, len(points), 4096)]
     for text in texts:
-        assert encoder.encode(pa.array([text]))[0].flatten().to_numpy().tolist() == library_encoding.encode_ordinary(text)
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.flatten().to_numpy().tolist() == library_encoding.encode_ordinary(text)
 
 
-@pytest.mark.parametrize("piece", ["a" * 95, "a" * 97, "=" * 128, " " * 999, "é" * 500, prose(1, 9_000).replace(" ", "")])
+@pytest.mark.parametrize("piece", LONG_PIECES, ids=len)
 def test_long_pieces_merge_like_short_ones(piece, encoder, library_encoding):
     assert encoder.encode(pa.array([piece]))[0].to_pylist() == [library_encoding.encode_ordinary(piece)]
 

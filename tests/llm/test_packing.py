@@ -61,7 +61,8 @@ def test_groups_pack_tightly_even_if_one_length_is_common(spark):
 
 
 def test_rows_that_cannot_be_placed_are_kept(spark):
-    rows = spark.createDataFrame([(size, "mine", 9) for size in (None, 0, 5, 5, 11)], "length int, number string, offset int")
+    pieces = [(size, "mine", 9) for size in (None, 0, 5, 5, 11)]
+    rows = spark.createDataFrame(pieces, "length int, number string, offset int")
     assert_same_rows(
         packing.pack(rows, max_tokens=10),
         [*((size, "mine", None, None) for size in (None, 0, 11)), (5, "mine", 0, 0), (5, "mine", 0, 5)],

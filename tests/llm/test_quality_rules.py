@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.definitions import definition
 from cohortflow.llm import queries
-from cohortflow.llm.quality_rules import apply_rules, order_rules, passing_documents, plan_cascade, standard_rules
+from cohortflow.llm.quality_rules import apply_rules, order_rules, passing_documents, plan_cascade
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.texts import ODD_TEXTS, prose
 
@@ -48,7 +48,8 @@ def test_the_plan_comes_from_the_sample(spark):
 
 
 def test_a_rejected_document_meets_no_further_rule(spark):
-    rules = {"fatal": F.when(F.col("id") == 77_777, F.raise_error("evaluated")).otherwise(False), "odd": F.col("id") % 2 == 1}
+    fatal = F.when(F.col("id") == 77_777, F.raise_error("evaluated")).otherwise(False)
+    rules = {"fatal": fatal, "odd": F.col("id") % 2 == 1}
     assert passing_documents(spark.range(100_000, numPartitions=2), rules, sample_rows=50).count() == 50_000
 
 

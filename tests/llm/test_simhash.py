@@ -73,7 +73,8 @@ def test_fingerprints_of_odd_and_long_texts(documents):
 
 def test_one_row_of_each_group_stays(documents):
     text, other, unnamed = prose(1, 3_000), prose(2, 100), prose(3, 100)
-    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text.upper()), (8, other), (None, unnamed), (2, None), (3, " ")]
+    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text.upper())]
+    rows += [(8, other), (None, unnamed), (2, None), (3, " ")]
     table = documents(rows).withColumns({"fingerprint": F.lit("mine"), "key": F.lit(1)})
     survivors = [(5, text), (8, other), (None, unnamed), (2, None)]
     assert_same_rows(simhash.drop_near_duplicates(table), [(*row, "mine", 1) for row in survivors])

@@ -51,8 +51,8 @@ def test_matching_statistics_equal_a_plain_search(passages, query, before):
 
 @pytest.mark.parametrize("window, passages_per_anchor", [(13, 8192), (13, 3), (1, 5), (4, 40)])
 def test_dense_repeats_across_shards(window, passages_per_anchor, documents, tiny_batches):
-    chance = random.Random(window)
-    rows = [(chance.randrange(-20, 40), prose(seed, chance.randrange(60), 2 if window > 4 else 5)) for seed in range(60)]
+    chance, vocabulary = random.Random(window), 2 if window > 4 else 5
+    rows = [(chance.randrange(-20, 40), prose(seed, chance.randrange(60), vocabulary)) for seed in range(60)]
     assert_removes_as_plainly(documents(rows), rows, window, passages_per_anchor=passages_per_anchor)
 
 
