@@ -61,6 +61,11 @@ def _trace(school: School, args: argparse.Namespace) -> Trace:
     return Trace(school, _tracing_settings(args), cases, boardings)
 
 
+def _load_reliefs(school: School, args: argparse.Namespace) -> DataFrame:
+    files, dates = _files(school, args, RELIEF_FEED), _dates(args) if args.day else None
+    return load_reliefs(school, files, args.out, _now(args).date(), args.run, dates=dates)
+
+
 JOBS: dict[str, Callable[[School, argparse.Namespace], DataFrame]] = {
     "trace-contacts": lambda school, args: run_contact_tracing(
         _trace(school, args), args.out, args.run, args.overseas, args.folder_per_case
@@ -70,9 +75,7 @@ JOBS: dict[str, Callable[[School, argparse.Namespace], DataFrame]] = {
     ),
     "publish-case-files": lambda school, args: publish_case_files(_trace(school, args), args.out, args.overseas),
     "load-boardings": lambda school, args: load_boardings(_files(school, args, BUS_FEED), args.out)[0],
-    "load-reliefs": lambda school, args: load_reliefs(
-        school, _files(school, args, RELIEF_FEED), args.out, _now(args).date(), args.run, dates=args.day and _dates(args)
-    ),
+    "load-reliefs": _load_reliefs,
     "update-course-access": lambda school, args: update_course_access(
         school, _files(school, args, RELIEF_FEED), args.out, *_dates(args)
     ),

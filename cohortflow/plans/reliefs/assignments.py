@@ -78,7 +78,7 @@ def _identified(school: School, documents: DataFrame, replacements: DataFrame, s
     # Placeholders put the same code on entries of every file, so a code is looked up once per file.
     mentions = coded.select("file_id", F.explode(F.array("code", "absent_code")).alias("code"))
     staff = salted_join(mentions.distinct(), _staff_codes(school), ["code"], ["file_id"], counted_in=mentions)
-    absentees = staff.select("file_id", F.col("code").alias("absent_code"), F.col("staff_id").alias("absent_teacher_id"))
+    absentees = staff.select("file_id", "code", "staff_id").toDF("file_id", "absent_code", "absent_teacher_id")
     return (
         coded.join(absentees, ["file_id", "absent_code"], "left")
         .join(staff, ["file_id", "code"], "left")

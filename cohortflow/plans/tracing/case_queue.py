@@ -77,12 +77,12 @@ def work_case_queue(
 
 def _run_number(spark: SparkSession, output_dir: str, as_of: datetime) -> int:
     """Runs are numbered from 1. One with the time of an earlier run repeats it, under the same number."""
-    runs, latest = StoredTable(spark, f"{output_dir}/runs"), 0
+    runs, now, latest = StoredTable(spark, f"{output_dir}/runs"), wall_clock(as_of), 0
     if runs.exists():
-        same, latest = runs.read().agg(F.max(F.when(F.col("as_of") == wall_clock(as_of), F.col("run"))), F.max("run")).first()
+        same, latest = runs.read().agg(F.max(F.when(F.col("as_of") == now, F.col("run"))), F.max("run")).first()
         if same:
             return same
-    runs.append(spark.range(1, numPartitions=1).select(F.lit(latest + 1).alias("run"), wall_clock(as_of).alias("as_of")))
+    runs.append(spark.range(1, numPartitions=1).select(F.lit(latest + 1).alias("run"), now.alias("as_of")))
     return latest + 1
 
 

@@ -1,6 +1,6 @@
 """Tracing requests: are they complete, whom do they concern, and on which dates?"""
 
-from datetime import date, datetime
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +14,10 @@ from cohortflow.sources.schemas import TABLE_SCHEMAS
 
 
 class Period(NamedTuple):
-    """The first and the last of some dates, and the `semester_number`s that have any of them."""
+    """The first and the last of some dates as literals, and the `semester_number`s that have any of them."""
 
-    first: date
-    last: date
+    first: Column
+    last: Column
     semesters: list[int]
 
 
@@ -78,8 +78,10 @@ def contact_period(validated: DataFrame) -> Period:
     """The period of the dates that the sound requests mention, as contact dates or for extra sessions."""
     numbers = F.explode(F.sequence(semester_number("first_date"), semester_number("last_date")))
     spans = _mentioned_spans(validated).withColumn("number", numbers)
-    first, last, semesters = spans.agg(F.min("first_date"), F.max("last_date"), F.collect_set("number")).first()
-    return Period(first or date.min, last or date.min, sorted(semesters))
+    # As day numbers, because Python and the JVM can't pass each other the dates at the ends of the calendar.
+    ends = F.unix_date(F.min("first_date")), F.unix_date(F.max("last_date"))
+    *days, semesters = spans.agg(*ends, F.collect_set("number")).first()
+    return Period(*(F.date_from_unix_date(F.lit(day or 0)) for day in days), sorted(semesters))
 
 
 def mentioned_dates(validated: DataFrame) -> DataFrame:

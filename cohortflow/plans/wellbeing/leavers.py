@@ -38,7 +38,8 @@ def _as_known_on(school: School, day: date) -> School:
     )
     events, recorded = school.absence_events, F.col("recorded_at").cast("date") <= day
     later = events.where(~recorded).select(F.col("event_seq").alias("id"), F.lit(True).alias("corrected_later"))
-    known = optional_lookup(events.where(recorded & (F.col("event_date") <= day)), "superseded_by_seq", later, ["event_seq"])
+    past = events.where(recorded & (F.col("event_date") <= day))
+    known = optional_lookup(past, "superseded_by_seq", later, spread_by=["event_seq"])
     correction = F.when(F.isnull("corrected_later"), F.col("superseded_by_seq"))
     return school.replacing(student_years=years, absence_events=known.withColumn("superseded_by_seq", correction))
 

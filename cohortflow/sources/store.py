@@ -228,10 +228,12 @@ class StoredTable:
 
     def _last_commit(self) -> _Commit:
         """Commits are numbered without gaps, so bisection finds the last one without listing them."""
-        beyond = 1
-        while self._folder.exists(_commit_file(beyond)):
-            beyond *= 2
-        count = bisect_left(range(1, beyond), True, beyond // 2, key=lambda at: not self._folder.exists(_commit_file(at)))
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(_commit_file(number))
+
+        beyond = next(filter(is_missing, (2**power for power in itertools.count())))
+        count = bisect_left(range(1, beyond), True, beyond // 2, key=is_missing)
         return _Commit(**json.loads(self._folder.read_text(_commit_file(count)))) if count else _Commit()
 
     def _leaves(self, version: str, partition_by: Collection[str]) -> list[str]:

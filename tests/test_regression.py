@@ -40,7 +40,8 @@ def test_large_values_count_and_only_what_cannot_fit_is_null(frame):
     by_second = [(2, 1_662_561_600 + step, 7 + 3 * step) for step in range(5)]
     by_nanosecond = [(3, (1_662_561_600 + step) * 10**9, 2 * step * 10**9) for step in range(5)]
     points = frame("key int, x bigint, y bigint", outlier + by_second + by_nanosecond)
-    assert rows_of(regression.linear_model(points, ["key"], "x", "y"), "key", "n", "sum_x2", "alpha", "beta", "rho") == [
+    lines = regression.linear_model(points, ["key"], "x", "y")
+    assert rows_of(lines, "key", "n", "sum_x2", "alpha", "beta", "rho") == [
         (1, 3, *decimals("14 - 99999999999999.5 0.87")),
         (2, 5, *decimals("- -4987684793 3 1")),
         (3, 5, *decimals("- - 2 1")),

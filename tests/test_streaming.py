@@ -171,7 +171,8 @@ def test_untraced_cases_are_set_aside_and_a_withheld_one_waits_for_its_bus_file(
     stream = tracing.trace_reported_cases(school, cases, out, interval="1 second", deliveries=deliveries)
     try:
         assert state() == ([(1, "withheld", None, "2022-09-07"), rejected], [])
-        rides = builders.table(spark, "feed_files", [{"feed": "bus", "content": f"header\n1,,AM,,{NOW},\n7,,AM,,{NOW},"}])
+        content = f"header\n1,,AM,,{NOW},\n7,,AM,,{NOW},"
+        rides = builders.table(spark, "feed_files", [{"feed": "bus", "content": content}])
         rides.write.mode("append").parquet(f"{tmp_path}/feed_files.parquet")
         assert state() == ([rejected], [(2,), (7,)])
     finally:

@@ -255,8 +255,9 @@ def test_the_queue_retries_a_withheld_case_and_leaves_a_closed_one_alone(spark,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(registers, "log_exposures", stop)
         work_case_queue(school, out, tomorrow)
+    traced_later = (2, "traced", 1, 2, None, 3, 0)
     for _ in range(2):
-        assert rows_of(work_case_queue(school, out, tomorrow)) == [traced_first, (2, "traced", 1, 2, None, 3, 0), waiting]
+        assert rows_of(work_case_queue(school, out, tomorrow)) == [traced_first, traced_later, waiting]
     rosters = rows_of(spark.read.csv(f"{out}/roster", header=True, inferSchema=True), "batch", "case_id", "student_id")
     assert rosters == [(1, 1, 2), (1, 1, 7), (2, 2, 2), (2, 2, 7), (2, 2, 8)]
     assert rows_of(registers.exposure_log(spark, out).read(), "student_id", "added_in_run") == [(2, 1), (7, 1), (8, 2)]

@@ -100,7 +100,7 @@ def test_nothing_after_the_as_of_date_changes_a_current_risk(school_of):
         return made
 
     def absence(student, day, recorded, **more):
-        return {"student_id": student, "event_type": "AllDayAbsence", "event_date": day, "recorded_at": recorded, **more}
+        return dict(student_id=student, event_type="AllDayAbsence", event_date=day, recorded_at=recorded, **more)
 
     as_of, before, after = date(2022, 5, 15), datetime(2022, 5, 2), datetime(2022, 5, 16)
     past = [absence(student, date(2021, 11, 2), before) for student in (4, 9)]

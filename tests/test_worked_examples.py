@@ -166,7 +166,7 @@ def test_a_relief_without_a_teacher_leaves_a_lesson_uncovered(school_of):
     school = school_of(
         timetable=[{"period_number": period} for period in (1, 2, 3, 4)],
         student_classes=[{"student_id": student, "stop_date": stop} for student, stop in stops],
-        school_diary=away + [{"class_code": "8SCI", "kind": k, "period_code": p, "teacher_code": t} for k, p, t in cover],
+        school_diary=away + [dict(zip(["kind", "period_code", "teacher_code"], c), class_code="8SCI") for c in cover],
     )
     assert rows_of(rolls.uncovered_lessons(school)) == [(TODAY, "8SCI", 1, 900, 2)]
 
@@ -189,7 +189,8 @@ def test_missed_periods_of_a_late_starter_a_leaver_and_a_late_riser(school_of):
             event(3, 1, "SignOut", "14:01"),
         ],
     )
-    assert rows_of(missed.missed_lessons(school, TODAY), "student_id", "due", "missed", "missed_rate", "last_missed") == [
+    found = missed.missed_lessons(school, TODAY)
+    assert rows_of(found, "student_id", "due", "missed", "missed_rate", "last_missed") == [
         (1, 4, 2, 0.5, WEDNESDAYS[1]),
         (2, 2, 0, 0.0, None),
         (3, 4, 1, 0.25, WEDNESDAYS[0]),
