@@ -86,16 +86,24 @@ def standard_rules(measures: Mapping[str, Column] | None = None, limits: Limits
     }
 
 
-def apply_rules(documents: DataFrame, rules: Rules | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def apply_rules(
+    documents: DataFrame,
+    rules: Rules | None = None,
+    sample_rows: int = SAMPLE_ROWS,
+    measures: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Add or replace `kept`, and `rejected_by` with the first rule of the cascade that rejects the document.
 
+    Any `measures` are added first, for every row, and the rules may name them as columns.
+
     Every row is judged on its own, whatever its other columns hold, and a rule that gives null doesn't reject. The
     standard rules reject a null or empty text as too short. The sample of `sample_rows` decides only the order, so it
     can change which of several applicable rules is named, but never `kept`.
     """
     rules = standard_rules() if rules is None else rules
-    verdicts = [F.when(rules[rule.name], rule.name) for rule in plan_cascade(documents, rules, sample_rows)]
-    judged = documents.withColumn("rejected_by", F.coalesce(*verdicts, F.lit(None).cast("string")))
+    verdicts = [F.when(rules[rule.name], rule.name) for rule in plan_cascade(documents, rules, sample_rows, measures)]
+    rejected_by = F.coalesce(*verdicts, F.lit(None).cast("string"))
+    judged = documents.withColumns(dict(measures or {})).withColumn("rejected_by", rejected_by)
     return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
@@ -106,9 +114,13 @@ def passing_documents(documents: DataFrame, rules: Rules | None = None, sample_r
     return documents.where(F.coalesce(*verdicts, F.lit(True)))
 
 
-def plan_cascade(documents: DataFrame, rules: Rules, sample_rows: int = SAMPLE_ROWS) -> list[RuleProfile]:
+def plan_cascade(
+    documents: DataFrame, rules: Rules, sample_rows: int = SAMPLE_ROWS, measures: Mapping[str, Column] | None = None
+) -> list[RuleProfile]:
     """Measure each rule's cost and verdicts on a random sample of about `sample_rows`, and order the rules."""
-    sample = materialize(documents.sample(min(1.0, sample_rows / max(1, documents.count())), seed=0).repartition(1))
+    # The measures are added after sampling, as Spark would otherwise compute them for the rows that it skips.
+    drawn = documents.sample(min(1.0, sample_rows / max(1, documents.count())), seed=0)
+    sample = materialize(drawn.withColumns(dict(measures or {})).repartition(1))
 
     def seconds_for(condition: Column) -> float:
         started = time.perf_counter()

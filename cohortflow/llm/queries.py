@@ -67,10 +67,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic counts, and whether the cascade of quality rules keeps it."""
     measures = quality_rules.text_measures()
     reported = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    measured = _texts(spark, data_dir).withColumns({name: measures[name] for name in reported})
     rules = quality_rules.standard_rules({name: F.col(name) for name in reported})
     base_failed = rules["too_short"] | rules["repeated_phrases"]
-    judged = quality_rules.apply_rules(measured, rules)
+    judged = quality_rules.apply_rules(
+        _texts(spark, data_dir), rules, measures={name: measures[name] for name in reported}
+    )
     return judged.select("doc_id", *reported, base_failed.alias("base_failed"), "kept")
 
 
