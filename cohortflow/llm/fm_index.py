@@ -15,8 +15,8 @@ _BELOW = (np.uint64(1) << np.arange(LANES, dtype=np.uint64)) - np.uint64(1)
 class WaveletTree:
     """A sequence of symbols as one bit vector per bit of the alphabet, with a count for every 64 bits.
 
-    The nodes of each level lie end to end, those for a zero bit first, so no pointers are needed (the "matrix" layout
-    of Claude, Navarro and Ordóñez). Levels go from the lowest bit up, which leaves the leaves in symbol order.
+    The nodes of each level lie end to end, those for a zero bit first, so no pointers are needed (the layout known
+    as a wavelet matrix). Levels go from the lowest bit up, which leaves the leaves in symbol order.
     """
 
     def __init__(self, symbols: np.ndarray):

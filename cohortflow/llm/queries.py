@@ -101,7 +101,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's confirmed licence families, with the likeliest of its notices."""
     scanned = licenses.scan_licenses(_texts(spark, data_dir), licenses.train_license_model(spark))
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
-    best = F.array_max(F.transform(confirmed, lambda notice: F.struct(notice.probability, notice.alias("notice")))).notice
+    by_probability = F.transform(confirmed, lambda notice: F.struct(notice.probability, notice.alias("notice")))
+    best = F.array_max(by_probability).notice
     return scanned.select(
         "doc_id",
         F.coalesce(best.family, F.lit(licenses.UNKNOWN)).alias("license"),
