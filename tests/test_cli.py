@@ -5,6 +5,7 @@ import pytest
 
 from cohortflow import cli
 from cohortflow.catalog import QUERIES, register_views
+from cohortflow.plans.academic import queries as academic_queries
 from cohortflow.plans.reliefs.access import access_log
 from cohortflow.plans.reliefs.load import stored_reliefs
 from cohortflow.streaming.attendance import alerts_table, lessons_table
@@ -45,12 +46,17 @@ def test_a_job_loads_a_folder_of_files(run, tmp_path, out):
     assert any("424242" in line and "inserted" in line for line in printed.splitlines())
 
 
-@pytest.mark.parametrize("job", ["load-boardings", "load-reliefs", "import-health-cards", "extract-photos"])
+@pytest.mark.parametrize("job", ["load-boardings", "load-reliefs", "import-health-cards"])
 def test_a_job_commits_its_tables(job, run, out):
     run("job", job, "--as-of", "2022-09-07", "--out", out)
     assert list(Path(out).glob("**/_commits/*.json"))
 
 
+def test_photos_are_published(run, spark, out):
+    run("job", "extract-photos", "--as-of", "2022-09-07", "--out", out)
+    assert spark.read.parquet(f"{out}/photos").count() > 0
+
+
 def test_a_stream_works_off_what_has_arrived(run, spark, out):
     run("stream", "marked-lessons", "--out", out)
     assert lessons_table(spark, out).read().count() > 0
@@ -64,7 +70,12 @@ def test_results_are_available_to_sql(spark, data_root):
 @pytest.fixture
 def use_tables(school_of, monkeypatch):
     """Makes commands read hand-made tables."""
-    return lambda **tables: monkeypatch.setattr(cli, "School", lambda *_: school_of(**tables))
+
+    def use(**tables):
+        for module in (cli, academic_queries):
+            monkeypatch.setattr(module, "School", lambda *_: school_of(**tables))
+
+    return use
 
 
 def test_a_report_for_one_student_and_term(run, use_tables, spark, out):
