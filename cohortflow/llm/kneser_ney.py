@@ -44,6 +44,7 @@ START, END = 0xFF, 0xFE
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _SLICE_BYTES = 1 << 20
+_POSTINGS_AT_ONCE = 1 << 19
 _OCCURRENCES = "n_symbols long, hot_log double, gram long, rows array<long>, times array<int>"
 
 
@@ -159,8 +160,9 @@ def _count_grams(order: int, batches: Batches) -> Iterator[Arrays]:
 
 
 def _occurrences(order: int, shared_hot: Broadcast, batches: Batches) -> Iterator[Arrays]:
-    """Two kinds of rows: one per text with the sum over its hot n-grams, and per batch one for every other n-gram."""
+    """Two kinds of rows: one per text with the sum over its hot n-grams, and postings of all other n-grams."""
     hot_grams, hot_logs = pd.Index(shared_hot.value[0]), np.append(shared_hot.value[1], 0.0)
+    waiting = []
     for batch in text_slices(batches, _SLICE_BYTES):
         grams, offsets = _grams(batch["text"], order)
         slots = hot_grams.get_indexer(grams)
@@ -168,10 +170,19 @@ def _occurrences(order: int, shared_hot: Broadcast, batches: Batches) -> Iterato
         yield *batch.drop_columns("text").columns, np.diff(offsets), sums, *[pa.nulls(batch.num_rows)] * 3
 
         others = np.flatnonzero(slots < 0)
-        distinct, which = np.unique(grams[others], return_inverse=True)
-        owners = np.searchsorted(offsets, others, "right") - 1
-        pairs, times = np.unique(which * batch.num_rows + owners, return_counts=True)
-        which, owners = np.divmod(pairs, batch.num_rows)
-        bounds = np.append(np.flatnonzero(run_starts(which)), len(pairs))
-        postings = list_array(batch["row"].take(owners), bounds), list_array(times, bounds)
-        yield *[pa.nulls(len(distinct))] * 4, distinct, *postings
+        waiting.append((grams[others], batch["row"].to_numpy()[np.searchsorted(offsets, others, "right") - 1]))
+        if sum(len(rows) for _, rows in waiting) >= _POSTINGS_AT_ONCE:
+            yield _postings(waiting)
+            waiting = []
+    if waiting:
+        yield _postings(waiting)
+
+
+def _postings(occurrences: list[tuple[np.ndarray, np.ndarray]]) -> Arrays:
+    """One row per n-gram, with the rows that it occurs in and how often."""
+    grams, rows = map(np.concatenate, zip(*occurrences))
+    in_order = np.argsort(grams, kind="stable")
+    opens = np.flatnonzero(run_starts(grams[in_order]) | run_starts(rows[in_order]))
+    grams, rows, times = grams[in_order[opens]], rows[in_order[opens]], np.diff(opens, append=len(grams))
+    bounds = np.append(np.flatnonzero(run_starts(grams)), len(grams))
+    return *[pa.nulls(len(bounds) - 1)] * 4, grams[bounds[:-1]], list_array(rows, bounds), list_array(times, bounds)

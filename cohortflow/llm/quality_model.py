@@ -65,18 +65,22 @@ def _judged(documents: DataFrame, trusted: DataFrame, settings: QualitySettings)
     model = KneserNeyModel.train(rows.where(~is_held_out).join(good_ids, "doc_id", "left_semi"), settings.order)
     scored = materialize_and_release(model.perplexities(rows))
 
-    held_out = scored.where(is_held_out).join(good_ids, "doc_id", "left_semi")
-    pools = held_out.select("lang", fixed(F.least("perplexity", F.lit(1e9))).alias("perplexity"))
-    by_language = _thresholds(pools.withColumn("pool", F.struct("lang")), settings)
-    overall = _thresholds(pools.withColumn("pool", F.lit("all")), settings).first()
-
-    judged = scored.join(broadcast_if_small(by_language), F.struct("lang") == F.col("pool"), "left")
+    thresholds = broadcast_if_small(_thresholds(scored.where(is_held_out).join(good_ids, "doc_id"), settings))
+    overall = thresholds.where("pool.is_overall").first()
+    judged = scored.join(thresholds, _own_pool() == F.col("pool"), "left")
     judged = judged.withColumn("threshold", F.coalesce("threshold", F.lit(overall and overall.threshold)))
     return judged.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
 
 
+def _own_pool() -> Column:
+    return F.struct(F.lit(False).alias("is_overall"), "lang")
+
+
 def _thresholds(held_out: DataFrame, settings: QualitySettings) -> DataFrame:
-    large_enough = held_out.groupBy("pool").count().where(F.col("count") >= settings.min_holdout)
-    quantiles = exact_percentiles(held_out, ["pool"], "perplexity", {"quantile": settings.quantile})
+    """The thresholds of each language's `pool` of texts and of the overall one, where they are large enough."""
+    pools = F.array(_own_pool(), F.struct(F.lit(True).alias("is_overall"), F.lit(None).alias("lang")))
+    pooled = held_out.select(F.explode(pools).alias("pool"), fixed("perplexity").alias("perplexity"))
+    large_enough = pooled.groupBy("pool").count().where(F.col("count") >= settings.min_holdout)
+    quantiles = exact_percentiles(pooled, ["pool"], "perplexity", {"quantile": settings.quantile})
     threshold = F.col("quantile").cast("double") * settings.tolerance
     return quantiles.join(large_enough, "pool").select("pool", threshold.alias("threshold"))
