@@ -4,7 +4,7 @@ Streaming every document past every shard would take time quadratic in the corpu
 The *anchor* of a window of words is the smallest hash among its shorter phrases. Equal windows have equal anchors, and
 neighbouring windows mostly share theirs, so a text falls into overlapping *passages* of one anchor each:
 
-1. Only the anchors are shuffled. A passage whose anchor occurs nowhere else can't repeat anything, and is left out.
+1. Only the anchors are shuffled. A passage whose anchor no other document has can't be a repeat, and is left out.
 2. The other passages are cut from the texts and sorted into shards by anchor.
 3. Each shard is indexed and its passages are streamed through the index. Matching statistics that reach the window's
    length are reported as intervals.
@@ -50,6 +50,7 @@ _ROW = ["doc_id", "variant"]
 _PLACE = "doc_id long, variant int, start int, end int"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 2 << 20
+_COPIES_TO_COMBINE = 3
 
 
 def remove_repeats(
@@ -63,7 +64,7 @@ def remove_repeats(
     other, and a row without one is neither changed nor compared with.
     """
     intervals = repeated_intervals(documents, window, passages_per_anchor)
-    cuts = F.collect_list(F.struct("start", "end")).alias("cuts")
+    cuts = F.collect_set(F.struct("start", "end")).alias("cuts")
     per_row = materialize_and_release(intervals.groupBy(*_ROW).agg(cuts))
     kept = documents.drop("n_words", "n_removed")
     rows = kept.select(F.struct("*").alias("row"), *_row_key()).join(per_row.hint("shuffle_hash"), _ROW, "left")
@@ -84,15 +85,17 @@ def repeated_intervals(
     texts = documents.where(F.col("doc_id").isNotNull()).select(*_row_key(), whole_text().alias("text"))
 
     anchored = map_batches(texts, partial(_anchored_passages, window), f"anchor long, salt long, {_PLACE}")
-    in_company = anchored.withColumn("company", F.count("*").over(Window.partitionBy("anchor", "salt")))
-    shared = materialize_and_release(in_company.where("company > 1 AND end > start").drop("salt", "company"))
+    alike = Window.partitionBy("anchor", "salt")
+    is_shared = (F.min("doc_id").over(alike) < F.max("doc_id").over(alike)) | (F.min("end").over(alike) == 0)
+    marked = anchored.withColumn("is_shared", is_shared)
+    shared = materialize_and_release(marked.where("is_shared AND end > 0").drop("salt", "is_shared"))
 
     crowded = shared.groupBy("anchor").count().where(F.col("count") > passages_per_anchor)
     wanted = (
         shared.join(broadcast_if_small(crowded), "anchor", "left")
         .repartition(*_ROW)
         .groupBy(*_ROW)
-        .agg(F.collect_list(F.struct("anchor", "start", "end", F.isnotnull("count").alias("crowded"))).alias("wanted"))
+        .agg(F.collect_set(F.struct("anchor", "start", "end", F.isnotnull("count").alias("crowded"))).alias("wanted"))
     )
     cut = map_batches(
         texts.join(wanted.hint("shuffle_hash"), _ROW),
@@ -111,8 +114,8 @@ def _row_key() -> list:
 def _anchored_passages(window: int, batches: Batches) -> Iterator[Arrays]:
     """Each passage's anchor and place.
 
-    An anchor that a slice has several times is known to be shared. Those passages get the slice's own salt, and one
-    empty passage without salt tells the other slices. So however common an anchor is, its rows don't meet in one task.
+    An anchor that several documents of a slice have is known to be shared. Its passages get the slice's own salt, and
+    an empty one without salt tells the other slices. So however common an anchor is, its rows don't meet in one task.
     """
     for batch in text_slices(batches, _SLICE_BYTES):
         words = Words(batch["text"])
@@ -126,12 +129,12 @@ def _anchored_passages(window: int, batches: Batches) -> Iterator[Arrays]:
         starts = firsts[opens] - words.offsets[owners]
         ends = starts + np.diff(opens, append=len(firsts)) + window - 1
 
-        _, first, group, sizes = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
-        salts = np.where(sizes[group] > 1, anchors.sum() ^ batch["doc_id"][0].as_py() | 1, 0)
+        doc_ids = batch["doc_id"].to_numpy()[owners]
+        distinct, first, group, _ = np.unique_all(anchors)
+        is_shared = np.bincount(group, doc_ids != doc_ids[first][group]) > 0
+        salts = np.where(is_shared[group], (anchors.sum() ^ doc_ids[0]) | 1, 0)
         yield anchors, salts, *batch.select(_ROW).take(owners).columns, starts, ends
-        heralds = first[sizes > 1]
-        zeros = np.zeros_like(heralds)
-        yield anchors[heralds], zeros, zeros, zeros, zeros, zeros
+        yield distinct[is_shared], *[np.zeros(is_shared.sum(), np.int64)] * 5
 
 
 def _window_anchors(words: Words, window: int) -> np.ndarray:
@@ -149,10 +152,10 @@ def _window_anchors(words: Words, window: int) -> np.ndarray:
 def _cut_passages(window: int, batches: Batches) -> Iterator[Arrays]:
     """The words of the wanted passages. Those of a crowded anchor become single windows, with a null anchor.
 
-    Copies of such a window are combined before the shuffle: only the slice's earliest keeps its words and goes to the
-    window's shard. The later ones are settled by that, and go on with a null passage.
+    A passage so common that one slice has several copies is combined before the shuffle: only the slice's earliest
+    keeps its words and goes to the shard. The later ones are settled by that, and go on with a null passage.
     """
-    for batch in text_slices(batches, _SLICE_BYTES // 2):
+    for batch in text_slices(batches, _SLICE_BYTES):
         words = Words(batch["text"])
         fields = batch["wanted"].flatten().flatten()
         anchors, starts, ends, crowded = (field.to_numpy(zero_copy_only=False) for field in fields)
@@ -164,7 +167,8 @@ def _cut_passages(window: int, batches: Batches) -> Iterator[Arrays]:
         members = words.strings.cast(pa.string()).take(ranges(words.offsets[owners] + starts, ends - starts))
         passages = pc.binary_join(list_array(members, offsets_of(ends - starts)), " ")
         doc_ids, copy_of = batch["doc_id"].to_numpy()[owners], passages.dictionary_encode().indices.to_numpy()
-        settled = crowded & (doc_ids > _smallest_by(copy_of, doc_ids)[copy_of])
+        is_common = np.bincount(copy_of)[copy_of] >= _COPIES_TO_COMBINE
+        settled = is_common & (doc_ids > _smallest_by(copy_of, doc_ids)[copy_of])
         place = *batch.select(_ROW).take(owners).columns, starts, ends
         yield pa.array(anchors[whole], mask=crowded), pc.if_else(settled, None, passages), *place
 
