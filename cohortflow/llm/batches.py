@@ -35,6 +35,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Arrays]], sc
     def run(batches: Batches) -> Batches:
         for arrays in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(arrays), schema=layout)
+            # A worker outlives its task, and its allocator would otherwise hold on to the most that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
