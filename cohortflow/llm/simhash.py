@@ -76,8 +76,9 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
     """Keep exactly one row of each group, with its columns unchanged: that with the smallest id, a null id last."""
     preference = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "variant")
     chosen = _grouped(documents, settings).groupBy("root").agg(F.min(preference).alias("first"))
-    keys = materialize_as_table(chosen.select(F.struct("first.doc_id", "first.variant").alias("key")))
-    rows = documents.select(F.struct(*_row_key()).alias("key"), F.struct("*").alias("row"))
+    # With one plain key, merging the repeated rows and choosing among the rest take a single shuffle of the texts.
+    keys = materialize_as_table(chosen.select(F.concat_ws(" ", "first.doc_id", "first.variant").alias("key")))
+    rows = documents.select(F.concat_ws(" ", *_row_key()).alias("key"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["key"]).join(keys, "key", "left_semi").select("row.*")
 
 
