@@ -84,7 +84,10 @@ def repeated_intervals(
         raise ValueError("a window needs at least one word")
     texts = documents.where(F.col("doc_id").isNotNull()).select(*_row_key(), whole_text().alias("text"))
 
-    anchored = map_batches(texts, partial(_anchored_passages, window), f"anchor long, salt long, {_PLACE}")
+    # Both passes over the texts route a row by its neighbours in the slice. They read in a fixed order, so that a task
+    # repeated after the loss of an executor sends every row to where the first attempt did.
+    in_order = texts.sortWithinPartitions(*_ROW)
+    anchored = map_batches(in_order, partial(_anchored_passages, window), f"anchor long, salt long, {_PLACE}")
     alike = Window.partitionBy("anchor", "salt")
     is_shared = (F.min("doc_id").over(alike) < F.max("doc_id").over(alike)) | (F.min("end").over(alike) == 0)
     marked = anchored.withColumn("is_shared", is_shared)
@@ -98,7 +101,7 @@ def repeated_intervals(
         .agg(F.collect_set(F.struct("anchor", "start", "end", F.isnotnull("count").alias("crowded"))).alias("wanted"))
     )
     cut = map_batches(
-        texts.join(wanted.hint("shuffle_hash"), _ROW),
+        texts.join(wanted.hint("shuffle_hash"), _ROW).sortWithinPartitions(*_ROW),
         partial(_cut_passages, window),
         f"anchor long, passage string, {_PLACE}",
     )
