@@ -1,9 +1,14 @@
 """What the licence scanner learns from: how public licences are named and announced, and what only looks like it."""
 
+# The family of notices that reserve rights instead of granting them.
+PROPRIETARY = "proprietary"
+
 # For each family, the names that it goes by.
 NAMES = {
     "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPLv3", "AGPL-3.0"],
     "Apache": ["Apache License", "Apache Software License", "Apache-2.0"],
+    "Artistic": ["Artistic License", "Artistic-2.0"],
+    "Boost": ["Boost Software License", "BSL-1.0"],
     "BSD": ["BSD License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"],
     "CC-BY": ["Creative Commons Attribution", "CC BY"],
     "CC-BY-NC": [
@@ -16,12 +21,17 @@ NAMES = {
     ],
     "CC-BY-ND": ["Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs", "CC BY-ND"],
     "CC-BY-SA": ["Creative Commons Attribution-ShareAlike", "CC BY-SA"],
+    "CDDL": ["Common Development and Distribution License", "CDDL-1.0"],
+    "EPL": ["Eclipse Public License", "EPL-1.0", "EPL-2.0"],
     "GFDL": ["GNU Free Documentation License", "GNU FDL", "GFDL"],
     "GPL": ["GNU General Public License", "GNU GPL", "GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0"],
+    "ISC": ["ISC License"],
     "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1"],
     "MIT": ["MIT License", "Expat License"],
     "MPL": ["Mozilla Public License", "MPL-2.0"],
+    "PSF": ["Python Software Foundation License", "PSF-2.0"],
     "public-domain": ["CC0", "Creative Commons Zero", "Unlicense"],
+    "Zlib": ["zlib License"],
 }
 
 # Sentences that put a work under the licence named.
@@ -52,6 +62,10 @@ NOTICES = {
     ],
     "GFDL": ["with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts."],
     "GPL": ["You should have received a copy of the GNU General Public License along with this program."],
+    "ISC": [
+        "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+    ],
     "LGPL": ["You should have received a copy of the GNU Lesser General Public License along with this library."],
     "MIT": [
         "SPDX-License-Identifier: MIT",
@@ -59,7 +73,7 @@ NOTICES = {
         "The above copyright notice and this permission notice shall be included in all copies",
     ],
     "MPL": ["If a copy of the MPL was not distributed with this file, You can obtain one"],
-    "proprietary": [
+    PROPRIETARY: [
         "All rights reserved.",
         "Alle Rechte vorbehalten.",
         "Tous droits réservés.",
@@ -70,6 +84,7 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
     ],
+    "Zlib": ["Altered source versions must be plainly marked as such, and must not be misrepresented"],
 }
 
 # Sentences that share words with the notices, but name no licence of these families.
@@ -94,6 +109,10 @@ LOOKALIKES = [
     "Read the documentation before you use this software.",
     "The team from Raleigh, NC, played in SA and ND.",
     "Permission to build was granted.",
+    "The eclipse gave tourism a boost.",
+    "The python is common in the south, and its distribution is wide.",
+    "The foundation pays for artistic development.",
+    "The stream is compressed with zlib.",
     "Copyright law differs between countries.",
     "Licensed under the Example Public License, version 2.",
     "See the LICENSE file for the terms.",

@@ -16,11 +16,22 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.columns import let, map_windows, whole_text
 from cohortflow.llm.descent import minimize
-from cohortflow.llm.license_templates import ANNOUNCEMENTS, LOOKALIKES, NAMES, NOTICES
+from cohortflow.llm.license_templates import ANNOUNCEMENTS, LOOKALIKES, NAMES, NOTICES, PROPRIETARY
 
 UNKNOWN = "unknown"
 MIN_SIMILARITY = 0.75
 
+# Licence texts are mostly wrapped at a fixed width, so a line feed ends a paragraph only with a further sign of that.
+PARAGRAPH_BREAK = r"""(?x) \n (?:
+    (?<= [.!?] \s{1,4} )                          # the line ends a sentence,
+    | (?<! [^\n]{50} \n ) | (?<= [^\n]{121} \n )  # is too short or too long to have been wrapped,
+    | (?! \h*+ \S )                               # or comes before a blank line,
+    | (?= \h*+ (?: [-•] | [\p{L}-]++ : ) \h )     # a list item or a named field
+)"""
+
+# A reservation of rights that a licence follows within so many paragraphs is just that licence's copyright header.
+_HEADER_PARAGRAPHS = 5
+
 # Words that, like numbers, are a feature only next to a more telling one.
 _FILLERS = frozenset(
     """
@@ -44,7 +55,7 @@ class LicenseModel:
 
 
 def train_license_model(spark: SparkSession, seed: int = 0) -> LicenseModel:
-    """Fit the classifier to the templates and to damaged copies of them, some 1,500 sentences in all.
+    """Fit the classifier to the templates and to damaged copies of them, some 2,000 sentences in all.
 
     A share of the damaged ones is held out. On those a temperature and the unknown class's offset are chosen, so that
     the probabilities are calibrated.
@@ -70,14 +81,18 @@ def train_license_model(spark: SparkSession, seed: int = 0) -> LicenseModel:
 
 
 def scan_licenses(
-    documents: DataFrame, model: LicenseModel, paragraph_break: str = "\n", min_similarity: float = MIN_SIMILARITY
+    documents: DataFrame,
+    model: LicenseModel,
+    paragraph_break: str = PARAGRAPH_BREAK,
+    min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Add or replace `notices`, and `licenses` with the sorted families of the confirmed ones, from all of `text`.
+    """Add or replace `notices`, and `licenses` with the sorted families of those that apply, from all of `text`.
 
     A notice has its `paragraph` number from 0, its `family` and `probability`, and its `similarity`: the largest share
-    of a template's features that it holds. From `min_similarity` up it is `confirmed`. A paragraph names one family at
-    most, the first in `model.families` on a tie. Both lists are empty for a null or empty text. Every row gives one
-    row, with its other columns unchanged. `paragraph_break` is a regular expression.
+    of a template's features that it holds. From `min_similarity` up it is `confirmed`. It then `applies`, unless it is
+    the "All rights reserved" above an open licence. A paragraph names one family at most, the first in
+    `model.families` on a tie. Both lists are empty for a null or empty text. Every row gives one row, with its other
+    columns unchanged. `paragraph_break` is a regular expression.
     """
     paragraphs = F.split(_normalized(whole_text()), paragraph_break)
     cues = sorted({word for feature in model.features for word in _telling_words(feature)})
@@ -96,8 +111,23 @@ def scan_licenses(
         )
 
     notices = F.filter(F.transform(paragraphs, notice), lambda found: found.family != UNKNOWN)
-    confirmed = F.filter("notices", lambda found: found.confirmed).family
-    return documents.withColumn("notices", notices).withColumn("licenses", F.sort_array(F.array_distinct(confirmed)))
+    applying = F.filter("notices", lambda found: found.applies).family
+    scanned = documents.withColumn("notices", let(notices, _mark_applying))
+    return scanned.withColumn("licenses", F.sort_array(F.array_distinct(applying)))
+
+
+def _mark_applying(notices: Column) -> Column:
+    """Mark each notice with whether it `applies`."""
+
+    def marked(notice: Column, at: Column) -> Column:
+        def grants(later: Column) -> Column:
+            is_near = later.paragraph - notice.paragraph <= _HEADER_PARAGRAPHS
+            return is_near & later.confirmed & (later.family != PROPRIETARY)
+
+        is_header = (notice.family == PROPRIETARY) & F.exists(F.slice(notices, at + 2, _HEADER_PARAGRAPHS), grants)
+        return notice.withField("applies", notice.confirmed & ~is_header)
+
+    return F.transform(notices, marked)
 
 
 def _classified(features: Column, number: Column, model: LicenseModel, min_similarity: float) -> Column:

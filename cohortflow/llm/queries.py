@@ -98,15 +98,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's confirmed licence families, with the likeliest of its notices."""
+    """Every document's licence families, with its first notice: a licence names itself before it mentions others."""
     scanned = licenses.scan_licenses(_texts(spark, data_dir), licenses.train_license_model(spark))
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
-    by_probability = F.transform(confirmed, lambda notice: F.struct(notice.probability, notice.alias("notice")))
-    best = F.array_max(by_probability).notice
+    first = F.get(F.filter("notices", lambda notice: notice.applies), 0)
     return scanned.select(
         "doc_id",
-        F.coalesce(best.family, F.lit(licenses.UNKNOWN)).alias("license"),
-        *(best[name].alias(name) for name in ("paragraph", "probability", "similarity")),
+        F.coalesce(first.family, F.lit(licenses.UNKNOWN)).alias("license"),
+        *(first[name].alias(name) for name in ("paragraph", "probability", "similarity")),
         F.array_join("licenses", ",").alias("all_licenses"),
         (F.size("notices") - F.size(confirmed)).alias("n_unconfirmed"),
     )

@@ -1,5 +1,7 @@
 """The notices written out here are made up for the tests, and worded unlike those that the model learns from."""
 
+import textwrap
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +26,14 @@ NOTICES = {
     "© 2031 Nobody Ltd. ALL RIGHTS RESERVED": "proprietary",
     "© Niemand GmbH, alle Rechte vorbehalten": "proprietary",
     "The data set is offered under CC0 1.0 Universal.": "public-domain",
+    "The parser comes under the ISC licence.": "ISC",
+    "These materials are made available under the Eclipse Public License v2.0": "EPL",
+    "Use is subject to the Boost Software License, Version 1.0.": "Boost",
 }
+GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "nobody objects."
+)
 ORDINARY = [
     "An Apache helicopter flew over the MIT campus.",
     "All the tables by the window were reserved.",
@@ -32,6 +41,7 @@ ORDINARY = [
     "The general spoke in public about human rights.",
     "Wir fahren mit dem Rad.",
     "Licensed under the Frobnitz License.",
+    "The public watched the eclipse.",
 ]
 
 
@@ -64,6 +74,37 @@ def test_every_paragraph_of_every_row_is_read(model, documents):
     assert rows_of(found) == [(key, [0, 3, 4], ["MIT", "proprietary"]) for key in (None, 1, 1)]
 
 
+def test_wrapped_notices_are_read_whole_and_list_items_apart(model, documents):
+    named = "Whoever finds this little program may pass it on under the GNU Lesser General Public License as they like."
+    expected = {
+        ending.join(textwrap.wrap(text, width, initial_indent=margin, subsequent_indent=margin)): [family]
+        for text, family in [(GRANT, "BSD"), (named, "LGPL")]
+        for width in (64, 72, 80)
+        for margin, ending in [("", "\n"), (" * ", "\n"), ("# ", "\r\n")]
+    }
+    items = "the fonts in this folder come under the MIT License", "the icons under the Apache License"
+    expected["- {}\n- {}".format(*items)] = expected["Fonts: {}\nIcons: {}".format(*items)] = ["Apache", "MIT"]
+    assert dict(scan_licenses(documents(enumerate(expected)), model).select("text", "licenses").collect()) == expected
+
+
+def test_a_copyright_header_does_not_make_an_open_licence_proprietary(model, documents):
+    header = "Copyright 2031 Nobody. All rights reserved.\n"
+    expected = {
+        f"{header * 2}\n{GRANT}": ["BSD"],
+        header + "Some text.\n" * 10 + GRANT: ["BSD", "proprietary"],
+        f"{GRANT}\n{header}": ["BSD", "proprietary"],
+        header * 5_000: ["proprietary"],
+    }
+    assert dict(scan_licenses(documents(enumerate(expected)), model).select("text", "licenses").collect()) == expected
+
+
+def test_a_document_is_named_for_its_first_licence(spark, documents, tmp_path):
+    text = "All rights reserved.\nMozilla Public License 2.0\nIt may be combined with the GNU General Public License."
+    documents([(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.license_notices(spark, str(tmp_path))
+    assert rows_of(found, "doc_id", "license", "all_licenses") == [(1, "MPL", "GPL,MPL"), (2, UNKNOWN, "")]
+
+
 def test_no_documents_give_no_rows(model, documents):
     assert scan_licenses(documents([]), model).isEmpty()
 
