@@ -53,7 +53,7 @@ class ToxicitySettings:
     max_toxic: int = 5_000
     max_unlabelled: int = 20_000
     max_features: int = 2_000
-    min_evidence: float = 5.0
+    min_evidence: float = 2.0
     lasso: float = 0.1
     ridge: float = 0.4
     steps: int = 300
