@@ -30,15 +30,16 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Arrays]], sc
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    layout = to_arrow_schema(schema)
+    names, layout = rows.columns, to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        for arrays in work(batch for batch in batches if batch.num_rows):
+        for arrays in work(batch.rename_columns(names) for batch in batches if batch.num_rows):
             yield pa.record_batch(list(arrays), schema=layout)
             # A worker outlives its task, and its allocator would otherwise hold on to the most that it ever needed.
             pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(run, schema)
+    # Spark would parse the columns' names, and fail on one with a dot or a backtick, so they travel by position.
+    return rows.toDF(*(f"_{position}" for position in range(len(names)))).mapInArrow(run, schema)
 
 
 def map_texts(
