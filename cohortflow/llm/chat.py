@@ -9,8 +9,8 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby, islice
-from operator import itemgetter
+from itertools import accumulate, chain, groupby, islice
+from operator import add, itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,9 +29,13 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(rf"{OPEN}((?:[^\\:]|\\.)*){AFTER_ROLE}(.*?){CLOSE}", re.DOTALL)
 
 _WINDOWS = """
-    section long, window int, text string, n_tokens long, repeated_turns int,
+    section long, window int, is_whole boolean, text string, n_tokens long, repeated_turns int,
     loss_spans array<struct<start: int, end: int>>
 """
+_CONTENTS = """
+    section long, window int, is_whole boolean, turns binary, target binary,
+    n_turns long, loss_chars long, formatted_chars long
+"""
 _DIGESTS = """
     n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long
 """
@@ -60,7 +64,7 @@ class WindowSettings:
 class _Turn(NamedTuple):
     text: str
     role: str
-    is_context: bool
+    is_context: bool | None
     tokens: int
 
 
@@ -70,7 +74,7 @@ def format_windows(turns: DataFrame, ranks_path: str, settings: WindowSettings =
     A window's `text` starts with `repeated_turns` turns of context: the conversation's first system turn and recent
     history. `loss_spans` are the code point ranges of its other assistant texts, so each is a target exactly once.
     Nothing is ever cut off: a turn that doesn't fit beside the system turn gets a window with more `n_tokens` than
-    the budget.
+    the budget. A conversation's only window `is_whole`, provided that it lies in the first section.
 
     A null role or text is empty. Turns are ordered by number (null last), then role and text; repeated rows are
     repeated turns, and rows without a `conv_id` form one conversation. Other columns are ignored.
@@ -83,9 +87,15 @@ def format_windows(turns: DataFrame, ranks_path: str, settings: WindowSettings =
             yield from zip(*batch.to_pydict().values(), lengths_of(ids).tolist())
 
     def windows(batches: Batches) -> Iterator[tuple]:
-        for section, rows in groupby(measured(batches), itemgetter(0, 1)):
-            for number, spans in enumerate(_choose_spans((_Turn(*row[2:]) for row in rows), settings)):
-                yield *section, number, *_window(*spans)
+        for (conv_id, section), rows in groupby(measured(batches), itemgetter(0, 1)):
+            own = (_Turn(*row[2:]) for row in rows)
+            first = next(own)
+            goes_on = first.is_context is None
+            chosen = _choose_spans(own if goes_on else chain([first], own), settings)
+            leading = list(islice(chosen, 2))
+            is_whole = section == 0 and len(leading) == 1 and not goes_on
+            for number, spans in enumerate(chain(leading, chosen)):
+                yield conv_id, section, number, is_whole, *_window(*spans)
 
     ordered = (
         _sections(turns, settings)
@@ -105,36 +115,51 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Digest each conversation from its windows alone, to audit that formatting lost and repeated nothing.
 
     `turns_sha256` covers the role, a line break, the text and a line break of every turn. `loss_chars` and
-    `loss_sha256` cover the unescaped text under the loss spans. A digest is sequential by nature, so a conversation's
-    windows stream through one task, which holds a batch of them at a time.
-    """
-
-    def digests(batches: Batches) -> Iterator[tuple]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for conv_id, own in groupby(rows, itemgetter(0)):
-            all_turns, targets = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = n_windows = 0
-            for _, text, repeated_turns, spans in own:
-                for role, said in parse_turns(text)[repeated_turns:]:
-                    all_turns.update(f"{role}\n{said}\n".encode())
-                    n_turns += 1
-                target = "".join(_unescape(text[span["start"] : span["end"]]) for span in spans)
-                targets.update(target.encode())
-                loss_chars += len(target)
-                formatted_chars += len(text)
-                n_windows += 1
-            yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, targets.hexdigest(), formatted_chars, n_windows
+    `loss_sha256` cover the unescaped text under the loss spans.
 
-    ordered = (
-        windows.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "section", "window")
-        .select("conv_id", "text", "repeated_turns", "loss_spans")
+    Windows are parsed where they lie, and one that is a whole conversation is digested there too, so its text is not
+    shuffled. A digest is sequential by nature: the parsed bytes of a longer conversation stream through one task,
+    which only hashes them, a batch at a time.
+    """
+    parsed = map_batches(
+        windows.select("conv_id", "section", "window", "is_whole", "text", "repeated_turns", "loss_spans"),
+        lambda batches: _as_columns(_contents(batches)),
+        _keyed(windows, _CONTENTS),
     )
-    return map_batches(ordered, lambda batches: _as_columns(digests(batches)), _keyed(windows, _DIGESTS))
+    ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
+    return map_batches(ordered, lambda batches: _as_columns(_digests(batches)), _keyed(windows, _DIGESTS))
+
+
+def _contents(batches: Batches) -> Iterator[tuple]:
+    """Each window's new turns and its target as bytes, or their digests if nothing comes before or after them."""
+    for *place, is_whole, text, repeated_turns, spans in _as_rows(batches):
+        new = parse_turns(text)[repeated_turns:]
+        target = "".join(_unescape(text[span["start"] : span["end"]]) for span in spans)
+        parts = ["".join(f"{role}\n{said}\n" for role, said in new).encode(), target.encode()]
+        if is_whole:
+            parts = [hashlib.sha256(part).digest() for part in parts]
+        yield *place, is_whole, *parts, len(new), len(target), len(text)
+
+
+def _digests(batches: Batches) -> Iterator[tuple]:
+    for conv_id, own in groupby(_as_rows(batches), itemgetter(0)):
+        all_turns, targets = hashlib.sha256(), hashlib.sha256()
+        totals = [0, 0, 0, 0]
+        for _, _, _, is_whole, turns, target, *counts in own:
+            all_turns.update(turns)
+            targets.update(target)
+            totals = list(map(add, totals, [*counts, 1]))
+        if not is_whole:
+            turns, target = all_turns.digest(), targets.digest()
+        n_turns, loss_chars, formatted_chars, n_windows = totals
+        yield conv_id, n_turns, turns.hex(), loss_chars, target.hex(), formatted_chars, n_windows
 
 
 def _sections(turns: DataFrame, settings: WindowSettings) -> DataFrame:
-    """Every turn in its section, and as context in later ones that may have to repeat it."""
+    """Every turn in its section, and as context in later ones that may have to repeat it.
+
+    A row with a null `turn` and `is_context` tells a conversation's first section that there are later ones.
+    """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED))
     own = turns.select(
         "conv_id",
@@ -162,7 +187,9 @@ def _sections(turns: DataFrame, settings: WindowSettings) -> DataFrame:
     retained = later.join(
         first_system, F.col("conv_id").eqNullSafe(F.col("system_of")) & (F.col("section") > F.col("system.section"))
     ).select("conv_id", "section", "system.turn", "system.role", "system.text", F.lit(True).alias("is_context"))
-    return with_history.unionByName(retained)
+    blank = {"section": F.lit(0), "role": F.lit(""), "text": F.lit("")}
+    sequels = later.select("conv_id").distinct().withColumns(blank)
+    return with_history.unionByName(retained).unionByName(sequels, allowMissingColumns=True)
 
 
 def _rendered() -> Column:
@@ -206,6 +233,10 @@ def _window(repeated: list[_Turn], new: list[_Turn]) -> tuple:
     return "".join(turn.text for turn in turns), sum(turn.tokens for turn in turns), len(repeated), spans
 
 
+def _as_rows(batches: Batches) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
 def _as_columns(rows: Iterable[tuple]) -> Iterator[Arrays]:
     while some := list(islice(rows, _ROWS_AT_ONCE)):
         yield map(list, zip(*some))

@@ -84,6 +84,14 @@ def test_an_endless_conversation_is_spread_over_tasks(turns, ranks_path, setting
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_only_a_conversations_single_window_is_whole(turns, ranks_path):
+    with_a_gap = [*dialogue(3, conv_id=3), (3, 5_000, "assistant", "much later")]
+    rows = [*dialogue(3, conv_id=1), *dialogue(40, conv_id=2), *with_a_gap, (4, 5_000, "assistant", "late")]
+    windows = format_windows(turns(rows), ranks_path, WindowSettings(max_tokens=200))
+    assert_same_rows(windows.where("is_whole").select("conv_id"), [(1,)])
+    assert_same_rows(read_back(windows.repartition(5)).select(DIGESTS), plain_digests(rows))
+
+
 def test_no_turns_give_no_rows(turns):
     assert queries.chat_digests(turns([])).isEmpty()
 
