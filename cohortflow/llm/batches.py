@@ -1,6 +1,7 @@
 """Running array code on Arrow batches inside Spark tasks, in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from cohortflow.workspace import ship_library
 
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ROWS_AT_ONCE = 512
 
 Batches = Iterator[pa.RecordBatch]
 Arrays = Iterable[pa.Array | np.ndarray | list]
@@ -79,6 +81,16 @@ def whole_groups(batches: Batches, key: str) -> Batches:
         yield held
 
 
+def as_rows(batches: Batches) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def as_columns(rows: Iterator[tuple]) -> Iterator[Arrays]:
+    """The inverse of `as_rows`, a few rows at a time."""
+    while some := list(islice(rows, _ROWS_AT_ONCE)):
+        yield map(list, zip(*some))
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of items, each adding up to at most `limit` plus its last item."""
     starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit)).tolist()

@@ -7,7 +7,7 @@ backslash, before a `#` that follows another, and before the slash of `</turn>`,
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, chain, groupby, islice
 from operator import add, itemgetter
@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import Arrays, Batches, lengths_of, map_batches, text_slices
+from cohortflow.llm.batches import Batches, as_columns, as_rows, lengths_of, map_batches, text_slices
 from cohortflow.llm.bpe import SLICE_BYTES, encoder_for
 from cohortflow.llm.columns import whole_text
 from cohortflow.llm.vocabulary import broadcast_file
@@ -40,7 +40,6 @@ _DIGESTS = """
     n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long
 """
 _UNNUMBERED = 2**63 - 1
-_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -103,7 +102,7 @@ def format_windows(turns: DataFrame, ranks_path: str, settings: WindowSettings =
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
         .select("conv_id", "section", _rendered().alias("text"), "role", "is_context")
     )
-    return map_batches(ordered, lambda batches: _as_columns(windows(batches)), _keyed(turns, _WINDOWS))
+    return map_batches(ordered, lambda batches: as_columns(windows(batches)), _keyed(turns, _WINDOWS))
 
 
 def parse_turns(text: str) -> list[tuple[str, str]]:
@@ -123,16 +122,16 @@ def read_back(windows: DataFrame) -> DataFrame:
     """
     parsed = map_batches(
         windows.select("conv_id", "section", "window", "is_whole", "text", "repeated_turns", "loss_spans"),
-        lambda batches: _as_columns(_contents(batches)),
+        lambda batches: as_columns(_contents(batches)),
         _keyed(windows, _CONTENTS),
     )
     ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
-    return map_batches(ordered, lambda batches: _as_columns(_digests(batches)), _keyed(windows, _DIGESTS))
+    return map_batches(ordered, lambda batches: as_columns(_digests(batches)), _keyed(windows, _DIGESTS))
 
 
 def _contents(batches: Batches) -> Iterator[tuple]:
     """Each window's new turns and its target as bytes, or their digests if nothing comes before or after them."""
-    for *place, is_whole, text, repeated_turns, spans in _as_rows(batches):
+    for *place, is_whole, text, repeated_turns, spans in as_rows(batches):
         new = parse_turns(text)[repeated_turns:]
         target = "".join(_unescape(text[span["start"] : span["end"]]) for span in spans)
         parts = ["".join(f"{role}\n{said}\n" for role, said in new).encode(), target.encode()]
@@ -142,7 +141,7 @@ def _contents(batches: Batches) -> Iterator[tuple]:
 
 
 def _digests(batches: Batches) -> Iterator[tuple]:
-    for conv_id, own in groupby(_as_rows(batches), itemgetter(0)):
+    for conv_id, own in groupby(as_rows(batches), itemgetter(0)):
         all_turns, targets = hashlib.sha256(), hashlib.sha256()
         totals = [0, 0, 0, 0]
         for _, _, _, is_whole, turns, target, *counts in own:
@@ -233,14 +232,5 @@ def _window(repeated: list[_Turn], new: list[_Turn]) -> tuple:
     return "".join(turn.text for turn in turns), sum(turn.tokens for turn in turns), len(repeated), spans
 
 
-def _as_rows(batches: Batches) -> Iterator[tuple]:
-    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
-
-
-def _as_columns(rows: Iterable[tuple]) -> Iterator[Arrays]:
-    while some := list(islice(rows, _ROWS_AT_ONCE)):
-        yield map(list, zip(*some))
-
-
 def _keyed(rows: DataFrame, columns: str) -> str:
     return f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {columns}"
