@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm import bpe, chat, licenses, neighbours, packing, quality_model, quality_rules, simhash, substrings
 from cohortflow.llm.columns import whole_text, words_of
+from cohortflow.llm.lexical_search import LexicalIndex
+from cohortflow.llm.main_text import extract_main_text, learn_weights
 from cohortflow.llm.toxicity import train_toxicity_model
 from cohortflow.llm.vocabulary import tokenizer_file
 
@@ -111,6 +113,17 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, under weights learned from the pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, learn_weights(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best and so may have leaked it."""
+    return LexicalIndex.build(_texts(spark, data_dir)).search(read_table(spark, data_dir, "benchmark"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -37,7 +37,8 @@ def corpus(data_dir):
 @pytest.fixture(scope="session")
 def corpus_views(data_dir):
     connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM read_parquet('{data_dir}/documents.parquet')")
+    for name in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
     return connection
 
 
