@@ -1,4 +1,8 @@
-"""Applying a batch to a table's state. Keys match null-safely, so a row with a null key is never added twice."""
+"""Applying a batch to a table's state. Keys match null-safely, so a row with a null key is never added twice.
+
+Only the stored rows that pass a Bloom filter of the batch's keys are joined, so the shuffle is in proportion to the
+batch and not to the state. The batch is read twice.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import ColumnOrName, all_of, holds
+from cohortflow.operators.bloom import certainly_not_among, possibly_among
 
 
 def _same_key(keys: Sequence[str]) -> Column:
@@ -16,7 +21,8 @@ def _same_key(keys: Sequence[str]) -> Column:
 def unseen_rows(batch: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What an insert-only merge adds: one row for each of the batch's keys that the state lacks."""
     candidates = batch.dropDuplicates(list(keys)).alias("new")
-    return candidates.join(state.select(*keys).alias("old"), _same_key(keys), "left_anti")
+    known = possibly_among(state.select(*keys), batch, keys).alias("old")
+    return candidates.join(known, _same_key(keys), "left_anti")
 
 
 def upsert(
@@ -28,7 +34,7 @@ def upsert(
     default all of them, even where they are null. If an `age` column says when each row was delivered, a row that is
     older than the stored one changes nothing, so batches can come in any order.
     """
-    old = state.withColumn("_present", F.lit(True)).alias("old")
+    old = possibly_among(state, batch, keys).withColumn("_present", F.lit(True)).alias("old")
     new = batch.withColumn("_present", F.lit(True)).alias("new")
     inserted, changed = F.col("old._present").isNull(), F.col("new._present").isNotNull()
     is_stale = holds(F.col(f"new.{age}") < F.col(f"old.{age}")) if age else F.lit(False)
@@ -38,7 +44,8 @@ def upsert(
         return F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
 
     action = F.when(inserted, "inserted").when(changed, "updated").otherwise("kept")
-    return old.join(new, _same_key(keys), "full").select(*map(merged, state.columns), action.alias("action"))
+    joined = old.join(new, _same_key(keys), "full").select(*map(merged, state.columns), action.alias("action"))
+    return joined.union(certainly_not_among(state, batch, keys).withColumn("action", F.lit("kept")))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

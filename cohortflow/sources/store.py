@@ -11,8 +11,9 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,24 @@ def by_week(date_column: str) -> dict[str, Column]:
     return {f"{date_column}_week": F.trunc(date_column, "week")}
 
 
+def by_day(date_column: str) -> dict[str, Column]:
+    """Like `by_month`, for tables that are read or replaced a day at a time."""
+    return {f"{date_column}_day": F.col(date_column).cast("date")}
+
+
+def day_partitions(days: Iterable[date]) -> set[Partition]:
+    """The partitions that hold these days in a table that is split `by_day`."""
+    return {(day.isoformat(),) for day in days}
+
+
+def by_bucket(key: str, buckets: int) -> dict[str, Column]:
+    """Partition a table by a hash of an id, so that a batch touches only its own keys' buckets.
+
+    The count is part of the partitions' name, so a writer with another one is refused.
+    """
+    return {f"{key}_bucket_of_{buckets}": F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(buckets))}
+
+
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
@@ -137,16 +156,25 @@ class StoredTable:
         self.compact(self.max_layers)
         return written
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row for each key that isn't stored yet. Rows with equal keys must belong in the same partition."""
+    def unseen(
+        self, rows: DataFrame, keys: Sequence[str], partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """One row for each key that isn't stored yet. Rows with equal keys must belong in the same partition.
+
+        A caller that already knows the rows' `partitions`, and has them at hand cheaply, saves a pass by giving those.
+        """
         if not self.exists():
             return rows.dropDuplicates(list(keys))
-        rows = self._before_reading_twice(rows)
-        return changes.unseen_rows(rows, self.read(self.partitions_of(rows)), keys)
+        if partitions is None:
+            rows = materialize(rows)
+            partitions = self.partitions_of(rows)
+        return changes.unseen_rows(rows, self.read(partitions), keys)
 
-    def insert_unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def insert_unseen(
+        self, rows: DataFrame, keys: Sequence[str], partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
         """Append the `unseen` rows and return them. Repeating the call adds nothing."""
-        return self.append(self.unseen(rows, keys))
+        return self.append(self.unseen(rows, keys, partitions))
 
     def upsert(
         self,
@@ -160,8 +188,8 @@ class StoredTable:
 
         Returns the new rows of the partitions that were touched, each with its `action`. See `changes.upsert`.
         """
+        batch = materialize(batch)
         if self.exists():
-            batch = self._before_reading_twice(batch)
             touched = self.partitions_of(batch)
             state = self.read(touched)
         else:
