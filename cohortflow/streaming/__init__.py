@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
-Diary entries, marks and files arrive weeks late and still count in full, so no watermark could ever release state.
-These jobs therefore keep their state in the stored tables themselves. A micro-batch is reduced and appended, and
-looks back only at the partitions that it touches, so neither executor memory nor its work grows with history.
+Diary entries, marks and files arrive weeks late and still count in full, so what they say is kept in the stored tables
+and not in the stream's state. A micro-batch is reduced and appended, and looks back only at the partitions that it
+touches, so neither executor memory nor its work grows with history. The state store holds only what is waiting for the
+clock, such as a deadline, and releases it when the watermark has passed.
 
 A batch that is delivered again after a stop changes nothing: its rows are either recognised by their keys or
 committed together with the batch id.

@@ -1,24 +1,15 @@
 """Streams of diary entries and absence events."""
 
-from collections.abc import Callable
-from datetime import date, datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortflow.functions.dates import plus_minutes, wall_clock
-from cohortflow.functions.logic import first_match, holds, present
-from cohortflow.operators.joins import salted_join
+from cohortflow.functions.logic import first_match, present
 from cohortflow.operators.sequences import number_runs
 from cohortflow.plans.attendance import diary
 from cohortflow.plans.attendance.absences import ALL_DAY, SIGN_IN, SIGN_OUT, is_event, is_excursion, live_events
-from cohortflow.plans.attendance.diary import DATED_PERIOD_KEY, is_kind, period_entries
-from cohortflow.plans.attendance.rolls import DEFAULT_DELAY_MINUTES
-from cohortflow.plans.attendance.timetable import dated_lessons
-from cohortflow.sources.schemas import CLASS_KEY
-from cohortflow.sources.school import School
-from cohortflow.sources.store import AggregateTable, StoredTable, by_month, by_week
+from cohortflow.plans.attendance.diary import is_kind
+from cohortflow.sources.store import AggregateTable, by_month
 from cohortflow.streaming.runner import start_stream
 
 
@@ -51,7 +42,8 @@ def track_whereabouts(events: DataFrame, output_dir: str, interval: str | None =
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         whereabouts_table(batch.sparkSession, output_dir).add(batch, batch_id)
 
-    return start_stream(changes.where(present("whereabouts")), apply_batch, output_dir, interval)
+    tables = [whereabouts_table(events.sparkSession, output_dir)]
+    return start_stream(changes.where(present("whereabouts")), apply_batch, output_dir, interval, tables)
 
 
 def _join_adjacent(spans: DataFrame) -> DataFrame:
@@ -89,77 +81,5 @@ def track_marked_lessons(entries: DataFrame, output_dir: str, interval: str | No
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         lessons_table(batch.sparkSession, output_dir).add(batch, batch_id)
 
-    return start_stream(single_periods, apply_batch, output_dir, interval)
-
-
-def alerts_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/alerts", by_week("lesson_date"))
-
-
-def _first_rolls(marks: DataFrame, *key: str) -> DataFrame:
-    return marks.groupBy(*key).agg(
-        F.min("first_roll_at").alias("first_roll_at"), F.bool_or("cancelled").alias("cancelled")
-    )
-
-
-def _marks_table(spark: SparkSession, output_dir: str) -> AggregateTable:
-    def fold(marks: DataFrame) -> DataFrame:
-        return _first_rolls(marks, "campus", *DATED_PERIOD_KEY)
-
-    return AggregateTable(spark, f"{output_dir}/marked_periods", by_week("lesson_date"), fold)
-
-
-def overdue_rolls(school: School, marks: DataFrame, now: datetime, delay_minutes: int) -> DataFrame:
-    """The staffed periods that had no roll by their deadline, on the days on which their campus marked any."""
-    open_days = marks.where(present("first_roll_at")).select("campus", "lesson_date").distinct()
-    lessons = (
-        dated_lessons(school.timetable, open_days)
-        .withColumn("deadline", plus_minutes("ends_at", delay_minutes))
-        .where(F.col("deadline") <= wall_clock(now))
-        .join(school.subject_classes.select(*CLASS_KEY, "campus"), CLASS_KEY)
-    )
-    status = F.when(F.isnull("first_roll_at"), "missing").otherwise("late")
-    return (
-        salted_join(lessons, open_days, open_days.columns, spread_by=["class_code"], how="left_semi")
-        .withColumn("period_number", F.explode("staffed_periods"))
-        .join(_first_rolls(marks, *DATED_PERIOD_KEY), DATED_PERIOD_KEY, "left")
-        .where(~holds(F.col("cancelled") | (F.col("first_roll_at") <= F.col("deadline"))))
-        .select(*DATED_PERIOD_KEY, "deadline", status.alias("status"), "first_roll_at")
-    )
-
-
-def track_missing_rolls(
-    school: School,
-    entries: DataFrame,
-    output_dir: str,
-    first_date: date,
-    clock: Callable[[], datetime],
-    delay_minutes: int = DEFAULT_DELAY_MINUTES,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep alerts for the periods from `first_date` on that weren't marked in time, as judged by `clock`.
-
-    Every batch draws up the alerts afresh for the weeks that it mentions, and for those with a deadline since the time
-    that was committed with the last batch. So a late roll revises its alert, a cancellation withdraws it, and a
-    deadline that has passed raises one.
-    """
-    marks = period_entries(entries, diary.ROLL, diary.CANCELLATION).where(F.col("lesson_date") >= first_date)
-    marks = marks.select(
-        "campus",
-        *DATED_PERIOD_KEY,
-        F.when(is_kind(diary.ROLL), F.col("recorded_at")).alias("first_roll_at"),
-        is_kind(diary.CANCELLATION).alias("cancelled"),
-    )
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        history = _marks_table(batch.sparkSession, output_dir)
-        history.add(batch, batch_id)
-        alerts, now = alerts_table(batch.sparkSession, output_dir), clock()
-        earlier, later = sorted([now, datetime.fromisoformat(alerts.note() or first_date.isoformat())])
-        # A week's last deadline can fall on the Monday after it.
-        since = (earlier - timedelta(days=8, minutes=delay_minutes)).date()
-        passed = {week for week in history.partitions() if since <= date.fromisoformat(*week) <= later.date()}
-        weeks = history.partitions_of(batch) | passed
-        alerts.replace(overdue_rolls(school, history.read(weeks), now, delay_minutes), weeks, note=now.isoformat())
-
-    return start_stream(marks, apply_batch, output_dir, interval)
+    tables = [lessons_table(entries.sparkSession, output_dir)]
+    return start_stream(single_periods, apply_batch, output_dir, interval, tables)

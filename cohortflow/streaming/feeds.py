@@ -56,7 +56,8 @@ def track_bus_trips(files: DataFrame, output_dir: str, interval: str | None = No
         trips_table(spark, output_dir).add(_as_trips(new), batch_id)
         log.append(new)
 
-    return start_stream(buses.parse_boardings(files), apply_batch, output_dir, interval)
+    tables = [StoredTable(files.sparkSession, f"{output_dir}/{name}") for name in ("trips", "boardings", "quarantine")]
+    return start_stream(buses.parse_boardings(files), apply_batch, output_dir, interval, tables)
 
 
 def queue_relief_notices(
@@ -68,4 +69,5 @@ def queue_relief_notices(
         reliefs = assignments.daily_reliefs(school, load.read_organiser_files(batch, output_dir), clock().date())
         load.log_notices(reliefs, output_dir, run=batch_id + 1)
 
-    return start_stream(files.where(F.col("feed") == organiser.RELIEF_FEED), apply_batch, output_dir, interval)
+    tables = [load.email_log(school.spark, output_dir), StoredTable(school.spark, f"{output_dir}/quarantine")]
+    return start_stream(files.where(F.col("feed") == organiser.RELIEF_FEED), apply_batch, output_dir, interval, tables)

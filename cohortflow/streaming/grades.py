@@ -30,4 +30,4 @@ def track_term_averages(
         totals = term_totals(school.replacing(student_results=batch, student_classes=enrolments))
         averages_table(batch.sparkSession, output_dir).add(totals, batch_id)
 
-    return start_stream(marks, apply_batch, output_dir, interval)
+    return start_stream(marks, apply_batch, output_dir, interval, [averages_table(school.spark, output_dir)])

@@ -1,22 +1,33 @@
 """Starting a stream whose micro-batches update stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortflow.sources.store import StoredTable
 from cohortflow.workspace import temporary_tables
 
+BATCHES_PER_VACUUM = 10
+
 
 def start_stream(
-    rows: DataFrame, apply_batch: Callable[[DataFrame, int], None], output_dir: str, interval: str | None = None
+    rows: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    output_dir: str,
+    interval: str | None = None,
+    tables: Sequence[StoredTable] = (),
 ) -> StreamingQuery:
     """Apply each micro-batch, keeping the stream's position beside its tables so that a restart resumes there.
 
-    The stream works off what has arrived and stops, unless an `interval` such as "1 minute" keeps it running.
+    The stream works off what has arrived and stops, unless an `interval` such as "1 minute" keeps it running. Every few
+    batches it vacuums its `tables`. It does so before a batch, so a reader has an interval to finish a replaced state.
     """
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % BATCHES_PER_VACUUM == 0:
+            for table in tables:
+                table.vacuum()
         with temporary_tables(batch.sparkSession):
             apply_batch(batch, batch_id)
 
