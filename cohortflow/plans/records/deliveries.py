@@ -25,7 +25,7 @@ def delivery_report(files: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.count_if("accepted").alias("accepted_lines"), F.count_if(~F.col("accepted")).alias("rejected_lines"))
     )
-    documents = (parse(files).select("file_id", "problem") for parse in (parse_organiser_files, parse_applications))
+    problems = (parse(files).select("file_id", "problem") for parse in (parse_organiser_files, parse_applications))
 
     # Only digests are shuffled, never contents.
     sameness = ["feed", "campus", "digest"]
@@ -35,7 +35,7 @@ def delivery_report(files: DataFrame) -> DataFrame:
     return (
         salted_join(deliveries, deliveries.groupBy(*sameness).agg(first_delivery), sameness, ["file_id"], "left")
         .join(line_counts, "file_id", "left")
-        .join(reduce(DataFrame.union, documents), "file_id", "left")
+        .join(reduce(DataFrame.union, problems).dropna(), "file_id", "left")
         .select(
             "file_id",
             "feed",

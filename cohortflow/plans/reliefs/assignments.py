@@ -24,9 +24,9 @@ RELIEF_KEY = ["relief_date", "period_number", "class_code", "absent_teacher_id",
 NOTICE_KEY = ["relief_date", "class_code", "relief_teacher_id"]
 
 
-def _emergency_codes(school: School, documents: DataFrame, school_domain: str) -> DataFrame:
+def _emergency_codes(school: School, records: DataFrame, school_domain: str) -> DataFrame:
     """Per file and code, the people whom its school emails identify, and how many of them hold that staff code too."""
-    listed = organiser.emergency_teachers(documents, school_domain).where("school_email")
+    listed = organiser.emergency_teachers(records, school_domain).where("school_email")
     staff = school.community.where("staff_active")
     return (
         listed.select("file_id", code("code").alias("code"), code("email").alias("email"))
@@ -46,11 +46,11 @@ def _staff_codes(school: School) -> DataFrame:
     return directory(school.community.where("staff_active"), "staff", code="staff_code")
 
 
-def relief_identities(school: School, documents: DataFrame, school_domain: str = SCHOOL_DOMAIN) -> DataFrame:
+def relief_identities(school: School, records: DataFrame, school_domain: str = SCHOOL_DOMAIN) -> DataFrame:
     """Who is behind each teacher code of a file: active staff with that code, else an emergency teacher by email."""
     mentioned = F.explode(F.array(F.upper("absent_teacher_code"), F.upper("relief_teacher_code")))
     codes = (
-        organiser.replacements(documents)
+        organiser.replacements(records)
         .select("file_id", mentioned.alias("teacher_code"))
         .where(F.col("teacher_code") != "")
         .distinct()
@@ -59,13 +59,13 @@ def relief_identities(school: School, documents: DataFrame, school_domain: str =
     candidates = F.coalesce("staff_count", F.lit(0)) + F.coalesce("further_candidates", F.lit(0))
     return (
         salted_join(codes, _staff_codes(school), ["code"], spread_by=["file_id"], how="left")
-        .join(_emergency_codes(school, documents, school_domain), ["file_id", "code"], "left")
+        .join(_emergency_codes(school, records, school_domain), ["file_id", "code"], "left")
         .withColumns({**resolve_identity("staff", "emergency"), "candidates": candidates})
         .select("file_id", "teacher_code", "staff_id", "emergency_id", "person_id", "matched_by", "candidates")
     )
 
 
-def _identified(school: School, documents: DataFrame, replacements: DataFrame, school_domain: str) -> DataFrame:
+def _identified(school: School, records: DataFrame, replacements: DataFrame, school_domain: str) -> DataFrame:
     """The replacements that name a period and a known relief teacher, across all files."""
     coded = materialize(
         replacements.select(
@@ -82,7 +82,7 @@ def _identified(school: School, documents: DataFrame, replacements: DataFrame, s
     return (
         coded.join(absentees, ["file_id", "absent_code"], "left")
         .join(staff, ["file_id", "code"], "left")
-        .join(_emergency_codes(school, documents, school_domain), ["file_id", "code"], "left")
+        .join(_emergency_codes(school, records, school_domain), ["file_id", "code"], "left")
         .withColumn("relief_teacher_id", resolve_identity("staff", "emergency")["person_id"])
         .where(present("relief_teacher_id"))
         .select(*RELIEF_KEY)
@@ -90,20 +90,14 @@ def _identified(school: School, documents: DataFrame, replacements: DataFrame, s
     )
 
 
-def daily_reliefs(
-    school: School,
-    documents: DataFrame,
-    as_of: date,
-    school_domain: str = SCHOOL_DOMAIN,
-    dates: tuple[date, date] | None = None,
-) -> DataFrame:
-    """The unexpired reliefs that the files describe, for all dates or a range, with both teachers and the course.
+def daily_reliefs(school: School, records: DataFrame, as_of: date, school_domain: str = SCHOOL_DOMAIN) -> DataFrame:
+    """The unexpired reliefs that the organiser's records describe, with both teachers and the course.
 
     A replacement counts only if the timetable has that class in that period. It then also covers whatever else the
     absent teacher would have taught at the same time.
     """
-    recent = organiser.replacements(documents, dates).where(~is_expired("relief_date", as_of, RETENTION_DAYS))
-    wanted = materialize_as_table(_identified(school, documents, recent, school_domain))
+    recent = organiser.replacements(records).where(~is_expired("relief_date", as_of, RETENTION_DAYS))
+    wanted = materialize_as_table(_identified(school, records, recent, school_domain))
     wanted = wanted.withColumns({**timetable_day("relief_date"), "plain_code": unaccented("class_code")})
     teacher = somebody("staff_id").alias("absent_teacher_id")
     lessons = school.timetable.select(*TIMETABLE_SLOT_KEY, "class_code", teacher).distinct()

@@ -1,13 +1,12 @@
-"""The organiser's XML files. Each holds a directory of emergency teachers and several days of replacements."""
+"""The organiser's XML files. Each holds a directory of emergency teachers and any number of days of replacements."""
 
+import re
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import present
-from cohortflow.functions.text import matches
-from cohortflow.sources.feeds import drop_sound_content, xml_documents, xml_elements, xml_records, xml_text
+from cohortflow.sources.xml_scan import RecordKind, XmlLayout, scan_xml
 
 RELIEF_FEED = "relief"
 SCHOOL_DOMAIN = "school.example"
@@ -16,57 +15,63 @@ SCHOOL_DOMAIN = "school.example"
 CLASS_CODE_LENGTH = 15
 
 # Paths of the repeated elements, and their child elements by column name.
-_TEACHERS = "EmergencyTeachers/EmergencyTeacher"
-_TEACHER_FIELDS = {"code": "Code", "first_name": "FirstName", "last_name": "LastName", "email": "Email"}
-_DAYS = "Dates/Date"
-_REPLACEMENTS = "PeriodReplacements/PeriodReplacement"
-_REPLACEMENT_FIELDS = {
-    "period_code": "PeriodCode",
-    "class_code": "ClassCode",
-    "absent_teacher_code": "ReferenceTeacherCode",
-    "relief_teacher_code": "ReplacementTeacherCode",
-}
-
-
-def parse_organiser_files(files: DataFrame) -> DataFrame:
-    """One row per relief file, with its parsed `document` or its `problem`."""
-    documents = xml_documents(
-        files,
-        RELIEF_FEED,
-        xml_records(_TEACHERS, *_TEACHER_FIELDS.values()),
-        xml_records(_DAYS, "DateString", nested=xml_records(_REPLACEMENTS, *_REPLACEMENT_FIELDS.values())),
-    )
-    return drop_sound_content(documents)
+TEACHER = RecordKind(
+    "teacher",
+    "EmergencyTeachers/EmergencyTeacher",
+    {"code": "Code", "first_name": "FirstName", "last_name": "LastName", "email": "Email"},
+)
+REPLACEMENT = RecordKind(
+    "replacement",
+    "Dates/Date/PeriodReplacements/PeriodReplacement",
+    {
+        "period_code": "PeriodCode",
+        "class_code": "ClassCode",
+        "absent_teacher_code": "ReferenceTeacherCode",
+        "relief_teacher_code": "ReplacementTeacherCode",
+    },
+)
+
+_WHITE_SPACE = " \t\r\n"
+_WRITTEN_DATE = re.compile("([0-9]{1,2})/([0-9]{2})/([0-9]{4})")
+
 
+def read_date(text: str) -> date | None:
+    """A real date written d/MM/yyyy; otherwise None."""
+    written = _WRITTEN_DATE.fullmatch(text.strip(_WHITE_SPACE))
+    try:
+        return written and date(*map(int, reversed(written.groups())))
+    except ValueError:
+        return None
 
-def _field(record: str, element: str) -> Column:
-    return F.btrim(xml_text(F.col(record), element), F.lit(" \t\r\n"))
 
+LAYOUT = XmlLayout("organiser", [TEACHER, REPLACEMENT], "Dates/Date", "DateString", read_date)
 
-def replacements(documents: DataFrame, dates: tuple[date, date] | None = None) -> DataFrame:
-    """Each file's distinct replacements. Those under anything but a real date written d/MM/yyyy are skipped.
 
-    With a first and a last of `dates`, the other days are skipped too, before they are taken apart.
+def parse_organiser_files(files: DataFrame, dates: tuple[date, date] | None = None) -> DataFrame:
+    """The trimmed records of the relief files by `kind`, and a row with the `problem` of each unreadable file.
+
+    With a first and a last of `dates`, the replacements of other days are never built.
     """
-    written = _field("day", "DateString")
-    relief_date = F.when(matches(written, "[0-9]{1,2}/[0-9]{2}/(?!0000)[0-9]{4}"), F.try_to_date(written, "d/MM/yyyy"))
-    return (
-        documents.select("file_id", F.explode(xml_elements(F.col("document"), _DAYS)).alias("day"))
-        .select("file_id", relief_date.alias("relief_date"), xml_elements(F.col("day"), _REPLACEMENTS).alias("entries"))
-        .where(F.col("relief_date").between(*dates) if dates else present("relief_date"))
-        .select("file_id", "relief_date", F.explode("entries").alias("entry"))
-        .withColumns({name: _field("entry", element) for name, element in _REPLACEMENT_FIELDS.items()})
-        .withColumn("class_code", F.substring("class_code", 1, CLASS_CODE_LENGTH))
-        .drop("entry")
-        .distinct()
-    )
+    records = scan_xml(files.where(F.col("feed") == RELIEF_FEED), LAYOUT, dates)
+    trimmed = records.withColumns({name: F.btrim(name, F.lit(_WHITE_SPACE)) for name in LAYOUT.fields})
+    return trimmed.withColumn("class_code", F.substring("class_code", 1, CLASS_CODE_LENGTH))
+
+
+def records_of(records: DataFrame, kind: RecordKind) -> DataFrame:
+    return records.where(F.col("kind") == kind.name)
+
+
+def replacements(records: DataFrame) -> DataFrame:
+    """Each file's distinct replacements."""
+    day = F.col("record_date").alias("relief_date")
+    return records_of(records, REPLACEMENT).select("file_id", day, *REPLACEMENT.fields).distinct()
 
 
-def emergency_teachers(documents: DataFrame, school_domain: str = SCHOOL_DOMAIN) -> DataFrame:
+def emergency_teachers(records: DataFrame, school_domain: str = SCHOOL_DOMAIN) -> DataFrame:
     """Each file's distinct emergency teachers. Only one with a `school_email` can be told apart in the community."""
     return (
-        documents.select("file_id", F.explode(xml_elements(F.col("document"), _TEACHERS)).alias("entry"))
-        .groupBy("file_id", *(_field("entry", element).alias(name) for name, element in _TEACHER_FIELDS.items()))
+        records_of(records, TEACHER)
+        .groupBy("file_id", *TEACHER.fields)
         .agg(F.count("*").alias("listings"))
         .withColumn("school_email", F.lower("email").endswith(f"@{school_domain.lower()}"))
     )

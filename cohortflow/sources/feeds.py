@@ -1,9 +1,10 @@
 """Files that other systems deliver, one row per file, and the first steps of taking them apart."""
 
+import re
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -11,8 +12,9 @@ from pyspark.sql.types import DataType, StructType
 from cohortflow.functions.logic import ColumnOrName, holds, present
 from cohortflow.functions.text import matches
 from cohortflow.operators.columns import evaluate_once
+from cohortflow.operators.joins import broadcast_if_small
 from cohortflow.sources.store import StoredTable, by_month
-from cohortflow.workspace import ship_library
+from cohortflow.workspace import materialize_as_table, ship_library
 
 FILE_COLUMNS = ["file_id", "campus", "file_name", "received_at"]
 LINE_KEY = ["file_id", "line_number"]
@@ -29,24 +31,87 @@ def read_feed_folder(
     `campus` is a name, or an expression over `_metadata.file_path`. Spark doesn't list files of zero bytes.
     """
     files = (spark.readStream if streaming else spark.read).text(folder, wholetext=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
+    return files.select(*_describe_file(feed, campus), F.col("value").alias("content"))
+
+
+def list_feed_folder(spark: SparkSession, folder: str, feed: str, campus: str | Column = "") -> DataFrame:
+    """Like `read_feed_folder`, with each file's `path` in place of its content, for files too large to be one value.
+
+    Nothing is read until a loader needs it. Delimited files are then split among tasks, and XML files streamed.
+    """
+    return spark.read.format("binaryFile").load(folder).select(*_describe_file(feed, campus), "path")
+
+
+def listed_paths(files: DataFrame) -> list[str]:
+    """The paths in a `list_feed_folder`. They are a part of the listing that Spark holds for the folder in any case."""
+    return sorted(path for (path,) in files.select("path").distinct().collect())
+
+
+def listed_contents(files: DataFrame) -> DataFrame:
+    """The `path` and the whole `content` of listed files."""
+    found = files.sparkSession.read.format("binaryFile").load(_literal_paths(files))
+    return found.select("path", F.col("content").cast("string"))
+
+
+def _literal_paths(files: DataFrame) -> list[str]:
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in listed_paths(files)]
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id")
+
+
+def _describe_file(feed: str, campus: str | Column) -> list[Column]:
+    return [
+        _file_id(),
         F.lit(feed).alias("feed"),
         F.lit(campus).alias("campus"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.col("value").alias("content"),
-    )
+    ]
 
 
 def data_lines(files: DataFrame, feed: str) -> DataFrame:
     """The non-empty lines after the header of a feed's files, as `line` with its `line_number`."""
-    # Splitting at one plain character is twice as fast as at a pattern.
-    pieces = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
-    lines = files.where(F.col("feed") == feed).select(*FILE_COLUMNS, F.posexplode(pieces).alias("offset", "line"))
+    files = files.where(F.col("feed") == feed)
+    if "path" in files.columns:
+        lines = _lines_by_byte_range(files)
+    else:
+        # Splitting at one plain character is twice as fast as at a pattern.
+        pieces = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+        lines = files.select(*FILE_COLUMNS, F.posexplode(pieces).alias("offset", "line"))
     return lines.where((F.col("offset") > 0) & (F.col("line") != "")).select(
-        *FILE_COLUMNS, (F.col("offset") + 1).alias("line_number"), "line"
+        *FILE_COLUMNS, (F.col("offset").cast("bigint") + 1).alias("line_number"), "line"
+    )
+
+
+def _lines_by_byte_range(files: DataFrame) -> DataFrame:
+    """Every `line` of listed files with its `offset` from 0, read by as many tasks as the files have byte ranges.
+
+    A task can number only its own lines. Prefix sums of the ranges' line counts say how many come before those.
+    """
+    text = files.sparkSession.read.text(_literal_paths(files), lineSep="\n")
+    place = F.col("_metadata.file_block_start").alias("range"), F.monotonically_increasing_id().alias("serial")
+    lines = materialize_as_table(text.select(_file_id(), "_metadata.file_size", *place, "value"))
+
+    whole_file = Window.partitionBy("file_id")
+    ranges = lines.groupBy("file_id", "file_size", "range").agg(
+        F.min("serial").alias("first"), F.count("*").alias("lines"), F.sum(F.octet_length("value") + 1).alias("bytes")
+    )
+    before = F.sum("lines").over(whole_file.orderBy("range")) - F.col("lines")
+    # A file without a final line feed is one byte shorter than counted, or two longer if it has a byte order mark.
+    is_unfinished = (F.sum("bytes").over(whole_file) - F.col("file_size")).isin(1, -2)
+    starts = ranges.select(
+        "file_id",
+        "range",
+        (before - F.col("first")).alias("shift"),
+        (F.sum("lines").over(whole_file) - is_unfinished.cast("int")).alias("line_feeds"),
     )
+    offset = F.col("serial") + F.col("shift")
+    has_crlf = F.col("value").endswith("\r") & (offset < F.col("line_feeds"))
+    line = F.when(has_crlf, F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
+    numbered = lines.join(broadcast_if_small(starts.join(files.select(*FILE_COLUMNS), "file_id")), ["file_id", "range"])
+    return numbered.select(*FILE_COLUMNS, offset.alias("offset"), line.alias("line"))
 
 
 def csv_fields(line: ColumnOrName, *names: str) -> Column:

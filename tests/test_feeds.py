@@ -79,22 +79,28 @@ def test_organiser_fields_are_decoded_trimmed_and_cut(files):
 
 def test_only_wholly_sound_xml_is_read(files):
     sound = organiser_file({"07/09/2022": [("1", "8SCI", "AB", "CD")]}, {"CD": " Cd@School.Example "})
+    dated = "<DateString>07/09/2022</DateString>"
     variants = [
         sound + "<!-- end --> <?done?>\n",
         sound.replace("<Export", "<!-- <Old></Old> --><Export"),
         sound.replace("<ClassCode>", '<ClassCode kind="x">8ART</ClassCode><Note><ClassCode/></Note><ClassCode>'),
         sound.replace("<Dates>", "<Dates/><Dates><Date/>"),
         "<Export/>",
+        sound.replace(dated, "").replace("</Date>", f"{dated}<DateString>1/01/2000</DateString></Date>"),
+        sound.replace(dated, ""),
+        sound.replace("<Export", '<!DOCTYPE Export [<!ENTITY ab "XY">]><Export').replace("AB", "&ab;"),
         sound.replace("<Dates>", "<Previous><Export>7</Export></Previous><Dates>"),
         sound.replace("<Dates>", "<!-- </Export> --><Note><![CDATA[</Export>]]></Note><Dates>"),
         "\ufeff" + sound.replace('"1.0"', '"1.0" encoding="utf-16"'),
     ]
     damaged = [sound[:-3], sound[: sound.index("</Dates>")], sound * 2, sound + "x", sound.replace("AB", "A&B"), " "]
     damaged += ["<Export/>junk", sound.replace("<Dates>", "<q:x/><Dates>"), sound.replace("AB", "A\0")]
+    damaged += [sound.replace("<Export", '<!DOCTYPE Export SYSTEM "elsewhere"><Export').replace("AB", "&ab;")]
     contents = [sound, *variants, *damaged, "", None]
     documents = organiser.parse_organiser_files(files("relief", *contents))
-    problems = [problem for _, problem in rows_of(documents, "file_id", "problem")]
-    assert problems == [None] * 9 + ["ill_formed"] * 9 + ["empty"] * 2
+    unsound = dict(rows_of(documents.select("file_id", "problem").dropna()))
+    problems = [unsound.get(file_id) for file_id in range(1, len(contents) + 1)]
+    assert problems == [None] * 12 + ["ill_formed"] * 10 + ["empty"] * 2
     assert [problem is None for problem in problems] == [brute_force.parse_xml(text) is not None for text in contents]
     numbered = list(enumerate(contents, start=1))
     assert_same_rows(organiser.replacements(documents), brute_force.replacements(numbered))
