@@ -1,11 +1,12 @@
 """The record-keeping jobs, ready to run on a folder of tables. Those that store something use a fresh work folder."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import text
 from cohortflow.plans.records import deliveries, imports, integrity, photos
+from cohortflow.plans.records.intake import FeedStore
 from cohortflow.sources.school import EXTRACT_TIME, School
 from cohortflow.workspace import new_work_folder
 
@@ -39,6 +40,14 @@ def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_report(School(spark, data_dir).feed_files)
 
 
+def feed_store_intake(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """The index of the bus and relief files' days, after they were taken in five weeks ago, two weeks ago and now."""
+    files, store = School(spark, data_dir).feed_files, FeedStore(spark, new_work_folder(spark, "feeds"))
+    for weeks in (5, 2, 0):
+        store.take_in(files, as_of - timedelta(weeks=weeks))
+    return store.index()
+
+
 def split_to_rows(spark: SparkSession, data_dir: str, delimiter: str = ". ") -> DataFrame:
     """Every document's text as numbered pieces."""
     return text.split_to_rows(School(spark, data_dir).documents.select("doc_id", "text"), "text", delimiter)

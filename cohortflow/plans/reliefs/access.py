@@ -1,17 +1,22 @@
 """Giving relief teachers a course on the learning platform for just the days on which they teach it."""
 
+import json
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import present
+from cohortflow.plans.records.intake import FeedStore
 from cohortflow.plans.reliefs import load, organiser
 from cohortflow.plans.reliefs.assignments import daily_reliefs
 from cohortflow.sources.school import School
 from cohortflow.sources.store import StoredTable, by_month
 from cohortflow.workspace import temporary_tables
 
+logger = logging.getLogger(__name__)
+
 _ACCESS_KEY = ["relief_teacher_id", "course_id"]
 
 
@@ -38,7 +43,7 @@ def access_changes(reliefs: DataFrame) -> DataFrame:
 
 def update_course_access(
     school: School,
-    files: DataFrame | str,
+    files: DataFrame | str | FeedStore,
     output_dir: str,
     first: date,
     last: date | None = None,
@@ -46,21 +51,51 @@ def update_course_access(
 ) -> DataFrame:
     """Load the reliefs of one day, or of those up to `last`, and return all stored changes of access afterwards.
 
-    Only those dates are replaced in `reliefs` and `course_access`, so any run can be repeated. Reliefs that are a year
-    old on the last date are purged.
+    Only those dates are replaced in `reliefs` and `course_access`, so any run can be repeated. If that alters what a
+    day that was run before must do, the day is logged and listed in `stale_days`. Reliefs that are a year old on the
+    last date are purged. Files are parsed once, into the store `feeds`, unless they come from a store already.
     """
-    last = last or first
+    last, spark = last or first, school.spark
     if last < first:
         raise ValueError("the last date lies before the first")
-    stored, changes = load.stored_reliefs(school.spark, output_dir), access_log(school.spark, output_dir)
-    with temporary_tables(school.spark):
-        documents = load.read_organiser_files(load.organiser_files(school, files), output_dir)
-        reliefs = daily_reliefs(school, documents, first, school_domain, dates=(first, last))
+    store = files if isinstance(files, FeedStore) else FeedStore(spark, f"{output_dir}/feeds")
+    if store is not files:
+        store.take_in(load.organiser_files(school, files), feeds=[organiser.RELIEF_FEED])
+    stored, changes = load.stored_reliefs(spark, output_dir), access_log(spark, output_dir)
+    with temporary_tables(spark):
+        reliefs = daily_reliefs(school, store.organiser_records((first, last)), first, school_domain)
         stored.replace_where(F.col("relief_date").between(first, last), reliefs)
 
-    from_the_eve = stored.read().where(F.col("relief_date").between(first - timedelta(days=1), last))
-    in_run = F.col("change_date").between(first, last)
-    changes.replace_where(in_run, access_changes(from_the_eve).where(in_run))
+    changes.replace_where(F.col("change_date").between(first, last), _changes_between(stored, first, last))
+    _note_stale_days(stored, changes, first, last)
     changes.vacuum()
     load.purge_reliefs(stored, last)
     return changes.read()
+
+
+def stale_days(spark: SparkSession, output_dir: str) -> list[date]:
+    """The days to run again, because their eve's reliefs have changed since. Until then a revoke may be missing."""
+    return _progress(access_log(spark, output_dir))[1]
+
+
+def _changes_between(reliefs: StoredTable, first: date, last: date) -> DataFrame:
+    from_the_eve = reliefs.read().where(F.col("relief_date").between(first - timedelta(days=1), last))
+    return access_changes(from_the_eve).where(F.col("change_date").between(first, last))
+
+
+def _progress(changes: StoredTable) -> tuple[date, list[date]]:
+    """The latest day that was run, and the stale ones."""
+    latest, *stale = map(date.fromisoformat, json.loads(changes.note() or f'["{date.min}"]'))
+    return latest, stale
+
+
+def _note_stale_days(reliefs: StoredTable, changes: StoredTable, first: date, last: date) -> None:
+    (latest, stale), morrow = _progress(changes), last + timedelta(days=1)
+    stale = [day for day in stale if not first <= day <= morrow]
+    if morrow <= latest:
+        logged, due = changes.read().where(F.col("change_date") == morrow), _changes_between(reliefs, morrow, morrow)
+        if not logged.exceptAll(due).union(due.exceptAll(logged)).isEmpty():
+            logger.warning("the changes of access on %s are out of date: run that day again", morrow)
+            stale.append(morrow)
+    note = json.dumps([day.isoformat() for day in (max(latest, last), *sorted(stale))])
+    changes.replace(changes.read().limit(0), partitions=(), note=note)

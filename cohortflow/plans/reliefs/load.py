@@ -1,6 +1,6 @@
 """The relief jobs that change stored tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cohortflow.operators.changes import is_expired
 from cohortflow.operators.columns import stack
 from cohortflow.plans.attendance import diary
+from cohortflow.plans.records.intake import FeedStore
 from cohortflow.plans.reliefs import organiser
 from cohortflow.plans.reliefs.assignments import NOTICE_KEY, RELIEF_KEY, RETENTION_DAYS, daily_reliefs, relief_notices
-from cohortflow.sources.feeds import quarantine_files, read_feed_folder
+from cohortflow.sources.feeds import list_feed_folder, quarantine_files
 from cohortflow.sources.school import School
 from cohortflow.sources.store import StoredTable, by_month
 from cohortflow.workspace import concurrently, materialize, temporary_tables
@@ -25,15 +26,15 @@ def email_log(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def organiser_files(school: School, files: DataFrame | str) -> DataFrame:
-    """Rows of `feed_files` as they are, or a folder of XML files in that shape."""
-    return read_feed_folder(school.spark, files, organiser.RELIEF_FEED) if isinstance(files, str) else files
+    """Delivered files as they are, or the listing of a folder of XML files."""
+    return list_feed_folder(school.spark, files, organiser.RELIEF_FEED) if isinstance(files, str) else files
 
 
-def read_organiser_files(files: DataFrame, output_dir: str) -> DataFrame:
-    """Parse relief files once. The unreadable ones go to the `quarantine`, and the others are returned."""
-    documents = materialize(organiser.parse_organiser_files(files))
-    quarantine_files(documents, f"{output_dir}/quarantine")
-    return documents.select("file_id", "document").dropna()
+def read_organiser_files(files: DataFrame, output_dir: str, dates: tuple[date, date] | None = None) -> DataFrame:
+    """The records of relief files, for all dates or a range. Unreadable files go to the `quarantine`."""
+    records = materialize(organiser.parse_organiser_files(files, dates))
+    quarantine_files(records, f"{output_dir}/quarantine")
+    return records
 
 
 def log_notices(reliefs: DataFrame, output_dir: str, run: int) -> DataFrame:
@@ -44,14 +45,14 @@ def log_notices(reliefs: DataFrame, output_dir: str, run: int) -> DataFrame:
 
 def load_reliefs(
     school: School,
-    files: DataFrame | str,
+    files: DataFrame | str | FeedStore,
     output_dir: str,
     as_of: date,
     run: int = 1,
     school_domain: str = organiser.SCHOOL_DOMAIN,
     dates: tuple[date, date] | None = None,
 ) -> DataFrame:
-    """Load a folder of XML files, or rows of `feed_files`, and return the stored reliefs afterwards.
+    """Load a folder of XML files, rows of `feed_files` or what a store holds, and return the stored reliefs.
 
     New reliefs are added, for all dates or a range, those a year old are purged, and the email log is brought up to
     date. Each step skips what is already done, so files can be loaded again and a stopped run restarted.
@@ -60,8 +61,11 @@ def load_reliefs(
     if table.exists():
         purge_reliefs(table, as_of)
     with temporary_tables(school.spark):
-        documents = read_organiser_files(organiser_files(school, files), output_dir)
-        reliefs = materialize(daily_reliefs(school, documents, as_of, school_domain, dates))
+        if isinstance(files, FeedStore):
+            records = files.organiser_records(dates or (as_of - timedelta(days=RETENTION_DAYS), date.max))
+        else:
+            records = read_organiser_files(organiser_files(school, files), output_dir, dates)
+        reliefs = materialize(daily_reliefs(school, records, as_of, school_domain))
     concurrently(
         school.spark,
         lambda: table.insert_unseen(reliefs, RELIEF_KEY),

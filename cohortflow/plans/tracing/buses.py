@@ -1,9 +1,11 @@
 """The bus operator's weekly CSV files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.dates import parse_timestamp
+from cohortflow.functions.dates import parse_timestamp, wall_clock
 from cohortflow.functions.logic import present
 from cohortflow.functions.numeric import fixed
 from cohortflow.functions.text import matches, whole_number
@@ -37,15 +39,17 @@ def boardings_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/boardings", by_month("boarded_at"))
 
 
-def passengers(source: DataFrame | StoredTable, dates: DataFrame) -> DataFrame:
+def passengers(source: DataFrame | StoredTable, dates: DataFrame, received_by: datetime | None = None) -> DataFrame:
     """Who was on which ride, that is on a campus's trip, on some distinct `session_date`s.
 
-    The source is bus files, or a `boardings_table`, of which only the months of those dates are read.
+    The source is bus files, or a table of boardings, of which only the partitions of those dates are opened.
     """
     if isinstance(source, StoredTable):
         boardings = source.read(source.partitions_of(dates.select(F.col("session_date").alias("boarded_at"))))
     else:
         boardings = parse_boardings(source).where("accepted")
+    if received_by is not None:
+        boardings = boardings.where(F.col("received_at") <= wall_clock(received_by))
     dated = boardings.withColumn("session_date", F.col("boarded_at").cast("date"))
     return dated.join(F.broadcast(dates), "session_date", "left_semi").select(*RIDE_KEY, "student_id").distinct()
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import wall_clock
+from cohortflow.plans.records.intake import FeedStore
 from cohortflow.plans.tracing import notifications, registers
+from cohortflow.plans.tracing.buses import BUS_FEED
 from cohortflow.plans.tracing.run import case_report
 from cohortflow.plans.tracing.trace import Trace, TracingSettings
 from cohortflow.sources.exports import Export
@@ -29,19 +31,21 @@ def work_case_queue(
     case_ids: Collection[int] | None = None,
     settings: TracingSettings = TracingSettings(),
     include_overseas: bool = False,
-    bus_files: DataFrame | None = None,
+    bus_files: DataFrame | FeedStore | None = None,
 ) -> DataFrame:
     """Trace the open cases, or those of them in `case_ids`, on what had arrived by `as_of`. Returns the whole queue.
 
     Being traced or rejected closes a case for good; a withheld one is tried again in every run. The messages and
     rosters of the newly traced go to a new `batch=N` folder of the `mail_merge` and `roster` exports. The queue is
     updated last, so a run that was stopped finds its cases still open and writes the same batch again.
+
+    Each bus file is parsed once, into the store `feeds`, unless the files come from a store already.
     """
-    spark, now = school.spark, wall_clock(as_of)
-    known = school.replacing(
-        positive_cases=school.positive_cases.where(F.col("reported_at") <= now),
-        feed_files=(school.feed_files if bus_files is None else bus_files).where(F.col("received_at") <= now),
-    )
+    spark = school.spark
+    known = school.replacing(positive_cases=school.positive_cases.where(F.col("reported_at") <= wall_clock(as_of)))
+    store = bus_files if isinstance(bus_files, FeedStore) else FeedStore(spark, f"{output_dir}/feeds")
+    if settings.trace_buses and store is not bus_files:
+        store.take_in(school.feed_files if bus_files is None else bus_files, as_of, [BUS_FEED])
     queue, run = queue_table(spark, output_dir), _run_number(spark, output_dir, as_of)
     state = queue.read() if queue.exists() else spark.createDataFrame([], _PROGRESS).limit(0)
     chosen = known.positive_cases.where(F.lit(True) if case_ids is None else F.col("case_id").isin(list(case_ids)))
@@ -49,7 +53,7 @@ def work_case_queue(
     open_cases = materialize(progress.where(F.isnull("closed_in_run")))
 
     with temporary_tables(spark):
-        trace = Trace(known, settings, open_cases.drop("first_run", "closed_in_run")).settle()
+        trace = Trace(known, settings, open_cases.drop("first_run", "closed_in_run"), store.boardings, as_of).settle()
         batch = (state.agg(F.max("batch")).first()[0] or 0) + 1
         (messages, roster), *_ = concurrently(
             spark,

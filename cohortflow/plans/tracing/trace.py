@@ -36,7 +36,8 @@ class Trace:
     """The stages of tracing a batch of `cases`, by default all of the school's.
 
     A stage is worked out when it is first asked for, and the ones that several others read are materialized.
-    `boardings` stands in for the school's bus files: other files, or the table that they were loaded into.
+    `boardings` stands in for the school's bus files: other files, or the table that they were loaded into. Files
+    that arrived after `received_by` are disregarded.
     """
 
     def __init__(
@@ -45,11 +46,13 @@ class Trace:
         settings: TracingSettings = TracingSettings(),
         cases: DataFrame | None = None,
         boardings: DataFrame | StoredTable | None = None,
+        received_by: datetime | None = None,
     ):
         self.school = school
         self.settings = settings
         self.requests = school.positive_cases if cases is None else cases
-        self._boardings = boardings
+        self.has_all_cases = cases is None
+        self._boardings, self._received_by = boardings, received_by
 
     @cached_property
     def cases(self) -> DataFrame:
@@ -58,7 +61,7 @@ class Trace:
     @cached_property
     def passengers(self) -> DataFrame:
         source = self.school.feed_files if self._boardings is None else self._boardings
-        return materialize_as_table(buses.passengers(source, mentioned_dates(self.cases)))
+        return materialize_as_table(buses.passengers(source, mentioned_dates(self.cases), self._received_by))
 
     @cached_property
     def _records(self) -> sessions.Records:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.functions.logic import present
+from cohortflow.plans.records.intake import FeedStore
 from cohortflow.plans.tracing.buses import BUS_FEED
-from cohortflow.plans.tracing.registers import log_exposures
+from cohortflow.plans.tracing.registers import exposure_log, log_exposures
 from cohortflow.plans.tracing.trace import Trace, TracingSettings
 from cohortflow.sources.school import School
 from cohortflow.sources.store import StoredTable, by_month
@@ -28,9 +29,10 @@ def trace_reported_cases(
 ) -> StreamingQuery:
     """Trace cases as they come in and add to the exposure log. Rejected and withheld ones are set aside.
 
-    Every batch looks at the bus files afresh and tries the withheld cases again. With `deliveries`, the stream of
-    `feed_files`, a bus file starts a batch by itself, so that those cases needn't wait for the next report.
+    Every batch adds new bus files to the store `feeds` and tries the withheld cases again. With `deliveries`, the
+    stream of `feed_files`, a bus file starts a batch by itself, so that those cases needn't wait for the next report.
     """
+    store = FeedStore(school.spark, f"{output_dir}/feeds")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table, requests = untraced_table(batch.sparkSession, output_dir), batch.where(present("case_id"))
@@ -38,7 +40,10 @@ def trace_reported_cases(
         if table.exists():
             unseen = table.unseen(requests, ["case_id"])
             requests = materialize(unseen.unionByName(table.read().where(is_withheld).select("request.*")))
-        trace = Trace(school.refreshed(), settings, requests)
+        current = school.refreshed()
+        if settings.trace_buses:
+            store.take_in(current.feed_files, feeds=[BUS_FEED])
+        trace = Trace(current, settings, requests, store.boardings)
         # The log comes first: after a stop between the two, a retried case is still withheld and is tried again.
         log_exposures(trace.exposures(), output_dir, run=batch_id + 1)
         untraced = trace.outcomes.where(F.col("status") != "traced")
@@ -47,4 +52,5 @@ def trace_reported_cases(
 
     if deliveries is not None:
         cases = cases.unionByName(deliveries.where(F.col("feed") == BUS_FEED).select(), allowMissingColumns=True)
-    return start_stream(cases, apply_batch, output_dir, interval)
+    tables = [untraced_table(school.spark, output_dir), exposure_log(school.spark, output_dir), *store.tables()]
+    return start_stream(cases, apply_batch, output_dir, interval, tables)

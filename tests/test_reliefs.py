@@ -98,6 +98,17 @@ def test_access_follows_the_days_of_cover_however_the_runs_are_cut(spark, school
     assert rows_of(spark.read.parquet(f"{out}/reliefs"), "relief_date") == [(day(9),)]
 
 
+def test_reloading_a_past_day_reports_that_the_next_lacks_its_revoke(spark, school_of, tables, out):
+    late = [{"feed": "relief", "content": organiser_file({"7/09/2022": [("1", "8SCI", "", "CD")]})}]
+    school, tomorrow = school_of(**tables, feed_files=late), date(2022, 9, 8)
+    access.update_course_access(school, school.feed_files.limit(0), out, TODAY, tomorrow)
+    access.update_course_access(school, school.feed_files, out, TODAY)
+    assert access.stale_days(spark, out) == [tomorrow]
+    changes = access.update_course_access(school, school.feed_files, out, tomorrow)
+    assert rows_of(changes, "change_date", "action") == [(TODAY, "grant"), (tomorrow, "revoke")]
+    assert access.stale_days(spark, out) == []
+
+
 def test_classes_taught_together_are_one_period(frame):
     covers = [(1, "A", 7), (1, "B", 7), (1, "B", None), (2, "A", 7), (2, "C", 8)]
     reliefs = frame(
