@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.logic import all_of, present
 from cohortflow.functions.numeric import exact, exact_mean, fixed
 from cohortflow.operators.joins import broadcast_if_small
+from cohortflow.operators.selection import select_percentiles
 
 # A deviation below this share of the values' size is rounding noise around zero.
 _ZERO_DEVIATION = 1e-11
@@ -21,10 +22,13 @@ _ZERO_DEVIATION = 1e-11
 def exact_percentiles(
     rows: DataFrame, group: Sequence[str], value: str, percentiles: Mapping[str, float], weight: int = 1
 ) -> DataFrame:
-    """Interpolated percentiles of a two-decimal column, with each row counted `weight` times.
+    """Interpolated percentiles of any numeric column, with each row counted `weight` times.
 
-    Works on a histogram, whose length depends on the range of the values and not on the number of rows.
+    Those of a two-decimal column have two decimals again. They take one pass, for a histogram whose length depends on
+    the range of the values and not on the number of rows. Those of other columns are doubles from `select_percentiles`.
     """
+    if getattr(rows.schema[value].dataType, "scale", None) != 2:
+        return select_percentiles(rows, group, value, percentiles, weight)
     histogram = rows.where(present(value)).groupBy(*group, value).agg((F.count("*") * weight).alias("_count"))
     whole_group = Window.partitionBy(*group)
     ranked = histogram.withColumns(

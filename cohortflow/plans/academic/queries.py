@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.dates import in_semester, semester_of
 from cohortflow.operators import regression
 from cohortflow.operators.statistics import estimated_quantiles
-from cohortflow.plans.academic import grades, predictors, results, trends
+from cohortflow.plans.academic import grades, predictors, results, standing, trends
 from cohortflow.plans.academic.scales import normalize_scale
 from cohortflow.plans.academic.trends import TrendSettings
 from cohortflow.sources.schemas import CLASS_KEY, ENROLMENT_KEY
@@ -161,3 +161,8 @@ def leave_one_out_flags(spark: SparkSession, data_dir: str, as_of: datetime = EX
 def learning_area_models(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """How well numeracy predicts mathematics grades, and reading English grades, in each year level."""
     return predictors.learning_area_models(School(spark, data_dir), as_of)
+
+
+def class_standing_flags(spark: SparkSession, data_dir: str, low: float = 0.05, high: float = 0.95) -> DataFrame:
+    """The students whose marks lie furthest below or above their classmates', by exact percentiles over all classes."""
+    return standing.class_standing_flags(School(spark, data_dir), low, high)
