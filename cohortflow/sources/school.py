@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.sources.schemas import TABLE_SCHEMAS
@@ -13,6 +14,8 @@ EXTRACT_TIME = datetime(2022, 9, 7, 14, 40)
 FIRST_ROLL_DATE = date(2022, 6, 20)
 SECOND_RUN_FROM = datetime(2022, 8, 1)
 
+PROBED_FILES = 32
+
 
 class School:
     """Hands every job its inputs, for instance `school.timetable`.
@@ -43,6 +46,14 @@ class School:
             self._opened[name] = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
         return self._opened[name]
 
+    def probe(self, name: str, files: int = PROBED_FILES) -> tuple[DataFrame, float]:
+        """About so many of a table's files, and the share of it that they are, for a look that costs no whole pass."""
+        table = self.table(name)
+        if name in self._tables:
+            return table, 1.0
+        total = max(len(table.inputFiles()), files)
+        return table.where(F.pmod(F.xxhash64("_metadata.file_path"), F.lit(total)) < files), files / total
+
     def replacing(self, **tables: DataFrame) -> "School":
         """The same extract with some tables swapped for others."""
         other = School(self.spark, self.folder, **{**self._tables, **tables})
@@ -61,6 +72,11 @@ class School:
         # Written as a glob, the path may be a single file as well as a folder.
         return reader.parquet(self._path("{" + name + "}"))
 
+    def register_tables(self, *names: str) -> None:
+        """Offer source tables to SQL users of the session under their names."""
+        for name in names:
+            self.table(name).createOrReplaceTempView(name)
+
     def schema_problems(self, name: str) -> list[str]:
         """The declared columns that the table, as it is stored, lacks or holds with another type."""
         stored = self._tables[name] if name in self._tables else self.spark.read.parquet(self._path(name))
