@@ -41,15 +41,22 @@ def is_excursion(direction: str) -> Column:
     return is_event("ExcursionOutIn") & is_code("in_out_status", direction)
 
 
+def is_departure() -> Column:
+    """Whether the event is a student leaving at a known time."""
+    return holds(present("event_time") & (is_event("ExpectedOut", SIGN_OUT) | is_excursion("Out")))
+
+
+def is_arrival() -> Column:
+    return holds(present("event_time") & (is_event("ExpectedIn", SIGN_IN) | is_excursion("In")))
+
+
 def daily_movements(events: DataFrame) -> DataFrame:
     """One row per student and date with live events.
 
     Events are judged one by one, and a single one that doesn't exclude a student keeps them in. So a day comes down
     to the latest departure, the earliest arrival, and whether every event is of a kind that can keep them `away`.
     """
-    timed = F.col("event_time").isNotNull()
-    departs = holds(timed & (is_event("ExpectedOut", SIGN_OUT) | is_excursion("Out")))
-    arrives = holds(timed & (is_event("ExpectedIn", SIGN_IN) | is_excursion("In")))
+    departs, arrives = is_departure(), is_arrival()
     return live_events(events).groupBy("student_id", "event_date").agg(
         F.bool_and(departs | arrives | holds(is_event(ALL_DAY))).alias("away"),
         F.max(F.when(departs, F.col("event_time"))).alias("leaves_at"),

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators.sequences import date_spine
-from cohortflow.plans.attendance import absences, diary, missed, rolls, school_days, timetable
+from cohortflow.plans.attendance import absences, diary, missed, rolls, school_days, teaching_time, time_away, timetable
 from cohortflow.sources.school import EXTRACT_TIME, FIRST_ROLL_DATE, School
 
 
@@ -94,3 +94,13 @@ def approx_absent_students(spark: SparkSession, data_dir: str) -> DataFrame:
 def absence_version_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every absence event followed through its corrections to the version in force."""
     return absences.absence_version_chains(School(spark, data_dir).absence_events)
+
+
+def lesson_time_away(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """How many seconds of each lesson every student lost to absences, late arrivals and time signed out."""
+    return time_away.lesson_time_away(School(spark, data_dir), as_of.date())
+
+
+def semester_teaching_time(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """The teaching time that each class gets in a semester, and loses to closures and cancellations."""
+    return teaching_time.semester_teaching_time(School(spark, data_dir), as_of.date())

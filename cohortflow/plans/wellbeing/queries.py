@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans.academic.trends import TrendSettings
-from cohortflow.plans.wellbeing import anomalies, forecast, leavers, watchlist
+from cohortflow.plans.wellbeing import anomalies, closures, forecast, leavers, watchlist
 from cohortflow.sources.school import EXTRACT_TIME, School
 from cohortflow.workspace import materialize, new_work_folder
 
@@ -41,3 +41,8 @@ def current_leaver_risk(spark: SparkSession, data_dir: str, as_of: datetime = EX
 def wellbeing_anomaly_model(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """How far each term's marks, absences, sick-bay visits and staff comments depart from the student's own normal."""
     return anomalies.wellbeing_anomalies(School(spark, data_dir), as_of.date())
+
+
+def episodes_over_closures(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """The pastoral concerns that stayed open through holidays and other long closures, so that staff can check in."""
+    return closures.episodes_over_closures(School(spark, data_dir), as_of.date())

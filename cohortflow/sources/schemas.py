@@ -72,5 +72,8 @@ TABLE_SCHEMAS = {
     "feed_files": """
         file_id bigint, feed string, campus string, file_name string, received_at timestamp_ntz, content string
     """,
+    "wellbeing_episodes": """
+        episode_seq bigint, student_id bigint, opened_on date, closed_on date, concern string, staff_id bigint
+    """,
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
