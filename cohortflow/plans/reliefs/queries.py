@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import wall_clock
-from cohortflow.plans.reliefs import access, assignments, load, organiser
+from cohortflow.plans.reliefs import access, assignments, candidates, load, organiser
 from cohortflow.plans.reliefs.organiser import SCHOOL_DOMAIN
 from cohortflow.sources.school import EXTRACT_TIME, SECOND_RUN_FROM, School
 from cohortflow.workspace import materialize, new_work_folder
@@ -20,8 +20,8 @@ def relief_replacements_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emergency_teachers_load(spark: SparkSession, data_dir: str, school_domain: str = SCHOOL_DOMAIN) -> DataFrame:
     """Each organiser file's directory of emergency teachers, and whose email can identify them."""
-    documents = organiser.parse_organiser_files(School(spark, data_dir).feed_files)
-    return organiser.emergency_teachers(documents, school_domain)
+    records = organiser.parse_organiser_files(School(spark, data_dir).feed_files)
+    return organiser.emergency_teachers(records, school_domain)
 
 
 def relief_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,13 @@ def relief_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignments.relief_identities(school, materialize(organiser.parse_organiser_files(school.feed_files)))
 
 
+def relief_identity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who each emergency teacher without a usable email might be, by similar names."""
+    school = School(spark, data_dir)
+    entries = candidates.unidentified_teachers(school, organiser.parse_organiser_files(school.feed_files))
+    return candidates.identity_candidates(school, entries)
+
+
 def daily_reliefs(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """Load all organiser files, and return the stored reliefs with their teachers and courses."""
     school = School(spark, data_dir)
@@ -39,9 +46,9 @@ def daily_reliefs(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_
 def relief_email_log(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """The queue of relief emails after one run over the earlier files and one over all of them."""
     school, output_dir = School(spark, data_dir), new_work_folder(spark, "reliefs")
-    documents = materialize(organiser.parse_organiser_files(school.feed_files))
-    earlier = documents.where(F.col("received_at") < wall_clock(SECOND_RUN_FROM))
-    for run, batch in enumerate((earlier, documents), start=1):
+    records = materialize(organiser.parse_organiser_files(school.feed_files))
+    earlier = records.where(F.col("received_at") < wall_clock(SECOND_RUN_FROM))
+    for run, batch in enumerate((earlier, records), start=1):
         load.log_notices(assignments.daily_reliefs(school, batch, as_of.date()), output_dir, run)
     return load.email_log(spark, output_dir).read()
 
@@ -49,8 +56,8 @@ def relief_email_log(spark: SparkSession, data_dir: str, as_of: datetime = EXTRA
 def relief_workload(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """The cover that each relief teacher gave per month, and how often they were booked twice."""
     school = School(spark, data_dir)
-    documents = materialize(organiser.parse_organiser_files(school.feed_files))
-    return assignments.relief_workload(assignments.daily_reliefs(school, documents, as_of.date()))
+    records = materialize(organiser.parse_organiser_files(school.feed_files))
+    return assignments.relief_workload(assignments.daily_reliefs(school, records, as_of.date()))
 
 
 def relief_retention_purge(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
