@@ -1,7 +1,8 @@
 """Updating per-person tables from delivered files.
 
 In both jobs the latest delivery wins, even with a null. Each stored row keeps the `delivery` that set it, so a file
-that turns up late or is loaded again never overwrites a newer value.
+that turns up late or is loaded again never overwrites a newer value. The tables are split into buckets by person, so a
+small batch reads and rewrites only the buckets of its own people.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from cohortflow.functions.text import is_code, whole_number
 from cohortflow.operators.changes import latest_per_key
 from cohortflow.sources import feeds
 from cohortflow.sources.school import School
-from cohortflow.sources.store import StoredTable
+from cohortflow.sources.store import StoredTable, by_bucket
 from cohortflow.workspace import materialize
 
 AVATAR_FEED = "avatar"
@@ -22,6 +23,9 @@ APPLICATION_FEED = "application"
 HEALTH_CARD_FIELD = "MedicareNumber"
 HEALTH_CARD_LENGTH = 20
 
+# Choose this once for a table, so that a bucket makes about one file.
+BUCKETS = 16
+
 _AVATAR = ["avatar_file_id", "avatar_file_uuid"]
 _STUDENTS = "Students/Student"
 _CUSTOM_FIELDS = "CustomNodes/CustomNode"
@@ -40,7 +44,7 @@ def parse_avatar_uploads(files: DataFrame) -> DataFrame:
     return feeds.accept_lines(lines, fields, valid)
 
 
-def sync_avatars(school: School, files: DataFrame, output_dir: str) -> DataFrame:
+def sync_avatars(school: School, files: DataFrame, output_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Record each user's last upload in the `avatars` table, which starts out from the community's avatars.
 
     Returns the new state with each row's `action`. Rejected lines go to the `quarantine`.
@@ -49,15 +53,17 @@ def sync_avatars(school: School, files: DataFrame, output_dir: str) -> DataFrame
     feeds.quarantine_lines(lines, f"{output_dir}/quarantine")
     accepted = lines.where("accepted").withColumn("delivery", F.struct("received_at", *feeds.LINE_KEY))
     known = school.community.select(F.col("id").alias("user_id"), *_AVATAR).where(present("avatar_file_id"))
-    return _apply_latest(accepted, known, f"{output_dir}/avatars")
+    return _apply_latest(accepted, known, f"{output_dir}/avatars", buckets)
 
 
-def _apply_latest(delivered: DataFrame, initial: DataFrame, path: str) -> DataFrame:
+def _apply_latest(delivered: DataFrame, initial: DataFrame, path: str, buckets: int) -> DataFrame:
     """Upsert each person's latest row. The initial state names the columns, with the person's id first."""
     key, *values = initial.columns
     latest = latest_per_key(delivered, [key], ["delivery"], [*values, "delivery"])
-    table = StoredTable(delivered.sparkSession, path)
-    return table.upsert(latest, [key], initial=initial, age="delivery").drop("delivery")
+    table = StoredTable(delivered.sparkSession, path, by_bucket(key, buckets))
+    untouched = table.partitions() and table.partitions() - table.partitions_of(delivered)
+    state = table.upsert(latest, [key], initial=initial, age="delivery")
+    return state.unionByName(table.read(untouched).withColumn("action", F.lit("kept"))).drop("delivery")
 
 
 def parse_applications(files: DataFrame, field_name: str = HEALTH_CARD_FIELD) -> DataFrame:
@@ -90,7 +96,13 @@ def parse_applications(files: DataFrame, field_name: str = HEALTH_CARD_FIELD) ->
     )
 
 
-def import_health_cards(school: School, files: DataFrame, output_dir: str) -> DataFrame:
+def health_cards(applications: DataFrame) -> DataFrame:
+    """The applications without a problem, with their `medicare_no` as the medical record can hold it."""
+    accepted = applications.where(F.isnull("problem"))
+    return accepted.withColumn("medicare_no", F.substring("value", 1, HEALTH_CARD_LENGTH))
+
+
+def import_health_cards(school: School, files: DataFrame, output_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Copy health-card numbers from applications to the `medical` table, which starts out from the community's.
 
     Returns the new state with the application that set each row and its `action`. Applications that cannot be
@@ -98,10 +110,8 @@ def import_health_cards(school: School, files: DataFrame, output_dir: str) -> Da
     """
     applications = materialize(parse_applications(files))
     feeds.quarantine_files(applications, f"{output_dir}/quarantine")
-    accepted = applications.where(F.isnull("problem")).withColumns(
-        {"medicare_no": F.substring("value", 1, HEALTH_CARD_LENGTH), "delivery": F.struct("received_at", "file_id")}
-    )
+    accepted = health_cards(applications).withColumn("delivery", F.struct("received_at", "file_id"))
     known = school.community.where(present("medicare_no")).select(
         F.col("id").alias("student_id"), "medicare_no", F.lit(None).cast("bigint").alias("file_id")
     )
-    return _apply_latest(accepted, known, f"{output_dir}/medical")
+    return _apply_latest(accepted, known, f"{output_dir}/medical", buckets)

@@ -8,7 +8,7 @@ from cohortflow.plans.academic.grades import TERM_KEY
 from cohortflow.plans.reliefs.load import email_log
 from cohortflow.plans.tracing.registers import exposure_log
 from cohortflow.sources.school import EXTRACT_TIME, FIRST_ROLL_DATE, School
-from cohortflow.streaming import attendance, feeds, grades, tracing
+from cohortflow.streaming import attendance, feeds, grades, records, rolls, tracing
 from cohortflow.workspace import new_work_folder
 
 
@@ -30,8 +30,25 @@ def stream_missing_rolls(spark: SparkSession, data_dir: str, as_of: datetime = E
     """The periods not marked within 15 minutes of their lesson's end, from the stream of diary entries."""
     school, output_dir = School(spark, data_dir), new_work_folder(spark, "alerts")
     entries = school.stream("school_diary")
-    attendance.track_missing_rolls(school, entries, output_dir, FIRST_ROLL_DATE, lambda: as_of).awaitTermination()
-    return attendance.alerts_table(spark, output_dir).read()
+    rolls.track_missing_rolls(school, entries, output_dir, FIRST_ROLL_DATE, as_of).awaitTermination()
+    return rolls.alerts_table(spark, output_dir).read()
+
+
+def stream_roll_reminders(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """Whom to remind of each overdue roll and what became of the reminder, from the stream of diary entries."""
+    school, output_dir = School(spark, data_dir), new_work_folder(spark, "reminders")
+    entries = school.stream("school_diary")
+    rolls.send_roll_reminders(school, entries, output_dir, FIRST_ROLL_DATE, as_of).awaitTermination()
+    return rolls.reminders_table(spark, output_dir).read()
+
+
+def stream_roll_escalations(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """The overdue rolls that nobody chased or marked within an hour, from the streams of alerts and diary entries."""
+    school, alerts_dir = School(spark, data_dir), new_work_folder(spark, "alerts")
+    entries, output_dir = school.stream("school_diary"), new_work_folder(spark, "escalations")
+    rolls.track_missing_rolls(school, entries, alerts_dir, FIRST_ROLL_DATE, as_of).awaitTermination()
+    rolls.escalate_unanswered_rolls(alerts_dir, entries, output_dir, as_of).awaitTermination()
+    return rolls.escalations(spark, output_dir)
 
 
 def stream_bus_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +77,10 @@ def stream_term_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     school, output_dir = School(spark, data_dir), new_work_folder(spark, "averages")
     grades.track_term_averages(school, school.stream("student_results"), output_dir).awaitTermination()
     return grades.averages_table(spark, output_dir).read().select(*TERM_KEY, "result_count", "average_result")
+
+
+def stream_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of people's avatars and health-card numbers, from the stream of uploads and applications."""
+    school, output_dir = School(spark, data_dir), new_work_folder(spark, "records")
+    records.track_record_history(school, school.stream("feed_files"), output_dir).awaitTermination()
+    return records.record_history(spark, output_dir)

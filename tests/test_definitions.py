@@ -9,7 +9,9 @@ from cohortflow.definitions import definition, is_defined
 from tests.comparison import assert_matches_sql, open_tables, physical_plan
 
 # No Python is expected on the executors, other than the XML parser in Arrow batches.
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|EvalPython \[(?!parse_xml)|InPandas|InArrow")
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|EvalPython \[(?!parse_xml)|InPandas|InArrow(?! parse_xml)"
+)
 
 # The rest are tested against brute force, by their allowed error or by their accuracy.
 WITHOUT_SQL = {
@@ -23,6 +25,7 @@ WITHOUT_SQL = {
     "feed_delivery_report",
     "grade_forecast",
     "leaver_risk",
+    "relief_identity_candidates",
     "relief_replacements_load",
     "tracing_case_queue",
     "wellbeing_anomaly_model",

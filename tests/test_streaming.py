@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from cohortflow import School
 from cohortflow.definitions import definition
@@ -17,10 +16,11 @@ from cohortflow.sources.feeds import read_feed_folder
 from cohortflow.sources.schemas import TABLE_SCHEMAS
 from cohortflow.sources.school import FIRST_ROLL_DATE
 from cohortflow.sources.store import StoredTable
-from cohortflow.streaming import attendance, feeds, grades, tracing
+from cohortflow.streaming import attendance, feeds, grades, records, rolls, tracing
 from tests import builders
 from tests.builders import NOW, TODAY
 from tests.comparison import assert_matches_sql, open_tables, rows_of
+from tests.stopping import stop_after_applying_a_batch
 
 # For each stream: its source table, how it is started, and its stored result.
 STREAMS = {
@@ -36,8 +36,13 @@ STREAMS = {
     ),
     "stream_missing_rolls": (
         "school_diary",
-        lambda school, rows, out: attendance.track_missing_rolls(school, rows, out, FIRST_ROLL_DATE, lambda: NOW),
-        attendance.alerts_table,
+        lambda school, rows, out: rolls.track_missing_rolls(school, rows, out, FIRST_ROLL_DATE, NOW),
+        rolls.alerts_table,
+    ),
+    "stream_roll_reminders": (
+        "school_diary",
+        lambda school, rows, out: rolls.send_roll_reminders(school, rows, out, FIRST_ROLL_DATE, NOW),
+        rolls.reminders_table,
     ),
     "stream_bus_trips": ("feed_files", lambda school, rows, out: feeds.track_bus_trips(rows, out), feeds.trips_table),
     "stream_relief_notices": (
@@ -46,24 +51,11 @@ STREAMS = {
         email_log,
     ),
     "stream_exposure_log": ("positive_cases", tracing.trace_reported_cases, exposure_log),
+    "stream_record_history": ("feed_files", records.track_record_history, records.record_history),
     "stream_term_averages": ("student_results", grades.track_term_averages, grades.averages_table),
 }
 
 
-def stop_after_applying_a_batch(patch):
-    """Make streams fail when a batch has been applied but its position hasn't been saved."""
-    register = DataStreamWriter.foreachBatch
-
-    def failing(writer, apply_batch):
-        def apply_and_fail(batch, batch_id):
-            apply_batch(batch, batch_id)
-            raise InterruptedError("stopped on purpose")
-
-        return register(writer, apply_and_fail)
-
-    patch.setattr(DataStreamWriter, "foreachBatch", failing)
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_order_batching_and_restarts_do_not_matter(name, spark, data_root, tmp_path, out, monkeypatch):
     source, start, result = STREAMS[name]
@@ -81,7 +73,9 @@ def test_order_batching_and_restarts_do_not_matter(name, spark, data_root, tmp_p
     pq.write_table(rows.take(shuffled[1::2]), folder / "second.parquet")
     start(school, arrivals.stream(source, files_per_batch=1), out).awaitTermination()
 
-    stored = result(spark, out).read().drop("added_in_run", "score_count", "score_hundredths")
+    stored = result(spark, out)
+    stored = stored.read() if isinstance(stored, StoredTable) else stored
+    stored = stored.drop("added_in_run", "score_count", "score_hundredths")
     assert assert_matches_sql(stored, open_tables(data_dir), definition(name)) > 0
 
 
@@ -93,8 +87,8 @@ def test_alerts_are_raised_revised_and_withdrawn(spark, school_of, tmp_path, out
         diary = builders.table(spark, "school_diary", [{"class_code": "8SCI", **entry} for entry in entries])
         diary.write.mode("append").parquet(f"{tmp_path}/school_diary.parquet")
         arriving = School(spark, str(tmp_path)).stream("school_diary")
-        attendance.track_missing_rolls(school, arriving, out, TODAY, lambda: NOW).awaitTermination()
-        return rows_of(attendance.alerts_table(spark, out).read(), "period_number", "status", "first_roll_at")
+        rolls.track_missing_rolls(school, arriving, out, TODAY, NOW).awaitTermination()
+        return rows_of(rolls.alerts_table(spark, out).read(), "period_number", "status", "first_roll_at")
 
     assert deliver({"kind": "calendar"}) == []
     assert deliver({"kind": "roll", "period_number": 2, "recorded_at": on_time}) == [
@@ -118,8 +112,8 @@ def test_cancellations_entered_ahead_do_not_hide_a_deadline_that_has_passed(spar
             diary = builders.table(spark, "school_diary", [{"class_code": "8SCI", **entry} for entry in entries])
             diary.write.mode("append").parquet(f"{folder}/school_diary.parquet")
             arriving = School(spark, folder).stream("school_diary")
-            attendance.track_missing_rolls(school, arriving, folder, TODAY, lambda now=now: now).awaitTermination()
-        assert rows_of(attendance.alerts_table(spark, folder).read(), "period_number", "status") == [(6, "missing")]
+            rolls.track_missing_rolls(school, arriving, folder, TODAY, now).awaitTermination()
+        assert rows_of(rolls.alerts_table(spark, folder).read(), "period_number", "status") == [(6, "missing")]
 
 
 def test_trips_survive_a_stop_between_their_two_commits(spark, data_root, out, monkeypatch):
