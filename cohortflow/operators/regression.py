@@ -5,12 +5,12 @@ rows. Squares, sums and coefficients are each rounded to two decimals before the
 that a degenerate key doesn't have, such as the slope over a single x, is null and affects no other key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.logic import ColumnOrName, as_column, present
+from cohortflow.functions.logic import ColumnOrName, as_column, holds, present
 from cohortflow.functions.numeric import (
     exact,
     fixed,
@@ -30,9 +30,6 @@ LINE_COLUMNS = ["n", "mean_x", "mean_y", *SUM_COLUMNS, "alpha", "beta", "rho"]
 _POINT_TYPE = "decimal(18,2)"
 _SUM_TYPE = "decimal(38,2)"
 
-# While no sum of points is larger than this, all that is derived from the sums fits a decimal.
-_ALWAYS_EXACT = 1e9
-
 # A sum of squared deviations below this share of the sum of squares is rounding noise around zero.
 _ZERO_SPREAD = 1e-12
 
@@ -42,8 +39,12 @@ def _terms(x: Column, y: Column) -> dict[str, Column]:
     return {"sum_x": x, "sum_y": y, "sum_x2": F.round(x * x, 2), "sum_y2": F.round(y * y, 2), "sum_xy": x * y}
 
 
-def _solve(sums: DataFrame) -> DataFrame:
-    """Add the means, the intercept `alpha`, the slope `beta` and the correlation `rho` to `n` and the sums."""
+def _solve(sums: DataFrame, estimates: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add the means, the intercept `alpha`, the slope `beta` and the correlation `rho` to `n` and the sums.
+
+    One of the `estimates` stands in for a statistic only where an exact term of it has overflowed, and no other term
+    shows that the statistic doesn't exist.
+    """
     n, sx, sy, sxx, syy, sxy = (F.col(name) for name in ["n", *SUM_COLUMNS])
     times, minus = F.try_multiply, F.try_subtract
     spreads = sums.withColumns({name: F.col(name).cast(_SUM_TYPE) for name in SUM_COLUMNS}).withColumns(
@@ -55,16 +56,28 @@ def _solve(sums: DataFrame) -> DataFrame:
         }
     )
     product = F.col("_xx").cast("double") * F.col("_yy").cast("double")
-    return spreads.withColumns(
-        {
-            "mean_x": fixed_ratio(sx, n),
-            "mean_y": fixed_ratio(sy, n),
-            "alpha": fixed_ratio("_offset", "_xx"),
-            "beta": fixed_ratio("_xy", "_xx"),
-            "rho": F.when(product > 0, fixed_from_double(F.col("_xy").cast("double") / F.sqrt(product))),
-            **{name: fixed(name) for name in SUM_COLUMNS},
+    statistics = {
+        "mean_x": fixed_ratio(sx, n),
+        "mean_y": fixed_ratio(sy, n),
+        "alpha": fixed_ratio("_offset", "_xx"),
+        "beta": fixed_ratio("_xy", "_xx"),
+        "rho": F.when(product > 0, fixed_from_double(F.col("_xy").cast("double") / F.sqrt(product))),
+    }
+    if estimates:
+        x_may_vary, thousand = ~holds(F.col("_xx") == 0), F.lit(1000)
+        overflowed = {
+            "mean_x": sx.isNull(),
+            "mean_y": sy.isNull(),
+            "alpha": ~present("_xx", times("_offset", thousand)) & x_may_vary,
+            "beta": ~present("_xx", times("_xy", thousand)) & x_may_vary,
+            "rho": ~present("_xx", "_yy", "_xy") & ~holds(F.least("_xx", "_yy") <= 0),
+        }
+        statistics = {
+            name: F.when(overflowed[name], fixed_from_double(estimates[name])).otherwise(value)
+            for name, value in statistics.items()
         }
-    ).drop("_xx", "_yy", "_xy", "_offset")
+    rounded_sums = {name: fixed(name) for name in SUM_COLUMNS}
+    return spreads.withColumns({**statistics, **rounded_sums}).drop("_xx", "_yy", "_xy", "_offset")
 
 
 def linear_model(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
@@ -77,14 +90,12 @@ def linear_model(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFr
     raw_x, raw_y = (F.col(name).cast("double") for name in (x, y))
     n = F.count("*")
     sums = {name: F.when(F.count(term) == n, F.try_sum(term)) for name, term in _terms(at_x, at_y).items()}
-    is_wide = F.max(F.greatest(F.abs(raw_x), F.abs(raw_y))) * n > _ALWAYS_EXACT
     centred = {"mean_x": F.avg(raw_x), "mean_y": F.avg(raw_y), **_centred_line(raw_x, raw_y)}
-    aggregates = {"n": n, **sums, **{f"_{name}": F.when(is_wide, value) for name, value in centred.items()}}
+    aggregates = {"n": n, **sums, **{f"_{name}": value for name, value in centred.items()}}
 
     groups = rows.where(present(x, y)).groupBy(*keys)
-    lines = _solve(groups.agg(*(value.alias(name) for name, value in aggregates.items())))
-    completed = lines.withColumns({name: F.coalesce(name, fixed_from_double(f"_{name}")) for name in centred})
-    return completed.select(*keys, *LINE_COLUMNS)
+    summed = groups.agg(*(value.alias(name) for name, value in aggregates.items()))
+    return _solve(summed, {name: F.col(f"_{name}") for name in centred}).select(*keys, *LINE_COLUMNS)
 
 
 def _centred_line(x: ColumnOrName, y: ColumnOrName) -> dict[str, Column]:

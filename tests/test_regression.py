@@ -48,6 +48,13 @@ def test_large_values_count_and_only_what_cannot_fit_is_null(frame):
     ]
 
 
+def test_no_spread_in_x_means_no_line_however_large_y_is(frame):
+    sizes = [Decimal(10) ** power for power in (0, 9, 13, 20)]
+    points = [(key, Decimal(x), size * y) for key, size in enumerate(sizes) for x, y in (("-0.01", 1), ("0.01", 2))]
+    lines = regression.linear_model(frame("key int, x decimal(30,2), y decimal(30,2)", points), ["key"], "x", "y")
+    assert rows_of(lines, "alpha", "beta", "rho") == [(None, None, None)] * len(sizes)
+
+
 def test_packed_and_grouped_fits_agree_in_any_order(frame):
     generator = random.Random(2)
     points = [
