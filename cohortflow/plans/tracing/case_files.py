@@ -41,8 +41,9 @@ _LAYOUTS = {
 
 
 def publish_case_files(trace: Trace, output_dir: str, include_overseas: bool = False) -> DataFrame:
-    """Replace the `case_files` export by two CSV files per traced case, even for one without contacts.
+    """Publish two CSV files per traced case in `case_files`, even for a case without contacts.
 
+    A trace of all cases replaces the whole export. One of chosen cases leaves the other cases' files as they are.
     Returns each file's `case_id`, `kind` and `file_name`. A name depends only on the case and the day of its report.
     """
     school, students = trace.school, trace.settle().students
@@ -66,7 +67,7 @@ def publish_case_files(trace: Trace, output_dir: str, include_overseas: bool = F
         lines.append(headers.unionByName(rows, allowMissingColumns=True))
 
     all_lines = lines[0].unionByName(lines[1], allowMissingColumns=True)
-    Export(school.spark, output_dir, CASE_FILES).publish_files(all_lines, order=list(_LAYOUTS))
+    Export(school.spark, output_dir, CASE_FILES).publish_files(all_lines, list(_LAYOUTS), not trace.has_all_cases)
     return listings[0].union(listings[1])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.logic import present
 from cohortflow.operators.changes import count_actions
 from cohortflow.sources.store import StoredTable, by_month
+from cohortflow.workspace import materialize
 
 TEST_KEY = ["person_id", "test_date"]
 EXPOSURE_KEY = ["contact_date", "infected_id", "student_id"]
@@ -30,6 +31,7 @@ def exposure_log(spark: SparkSession, output_dir: str) -> StoredTable:
 def register_tests(cases: DataFrame, output_dir: str) -> RegisterUpdate:
     """Add new tests to the register and update the comment of known ones, taking the cases in the order reported.
 
+    All `test_reports` are kept, and a batch's tests are drawn up from those, so batches can come in any order.
     Cases without a person or a test date go to `unregistered_cases`; `rejected` holds those that are new there.
     """
     spark = cases.sparkSession
@@ -37,9 +39,14 @@ def register_tests(cases: DataFrame, output_dir: str) -> RegisterUpdate:
         "case_id", "reported_at", F.coalesce("student_id", "staff_id").alias("person_id"), "test_date", "test_comment"
     )
     complete = present(*TEST_KEY)
+    new = materialize(reports.where(complete))
+    log = StoredTable(spark, f"{output_dir}/test_reports", by_month("test_date"))
+    months = log.partitions_of(new)
+    log.insert_unseen(new, [*TEST_KEY, "case_id"], months)
     order = F.struct("reported_at", "case_id")
     tests = (
-        reports.where(complete)
+        log.read(months)
+        .join(new, TEST_KEY, "left_semi")
         .groupBy(*TEST_KEY)
         .agg(
             F.max_by("test_comment", order).alias("comment"),
@@ -49,7 +56,7 @@ def register_tests(cases: DataFrame, output_dir: str) -> RegisterUpdate:
     )
     unregistered = StoredTable(spark, f"{output_dir}/unregistered_cases")
     rejected = unregistered.insert_unseen(reports.where(~complete), ["case_id"])
-    counts = count_actions(positive_register(spark, output_dir).upsert(tests, TEST_KEY, ["comment", "last_case_id"]))
+    counts = count_actions(positive_register(spark, output_dir).upsert(tests, TEST_KEY))
     return RegisterUpdate(counts.get("inserted", 0), counts.get("updated", 0), rejected)
 
 

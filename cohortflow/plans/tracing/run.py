@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.plans.tracing import notifications, registers
+from cohortflow.plans.tracing.notifications import MAIL_MERGE, ROSTER
 from cohortflow.plans.tracing.trace import Trace
-from cohortflow.sources.exports import Export
+from cohortflow.sources.exports import Export, read_csv
 from cohortflow.workspace import concurrently
 
+CONTACTS = "contacts"
+
 
 def run_contact_tracing(
     trace: Trace, output_dir: str, run: int = 1, include_overseas: bool = False, folder_per_case: bool = False
@@ -16,16 +19,31 @@ def run_contact_tracing(
 
     The outputs are `contacts`, the CSV exports `mail_merge` and `roster`, `positive_register` and `exposure_log`.
     Each is committed on its own and either replaces or skips what an earlier attempt wrote, so a stopped run is
-    simply started again.
+    simply started again. A trace of chosen cases replaces only their rows in the exports.
     """
     school, students = trace.school, trace.settle().students
+
+    def with_other_cases(rows: DataFrame, name: str) -> DataFrame:
+        export = Export(school.spark, output_dir, name)
+        if trace.has_all_cases or not export.exists():
+            return rows
+        spark, path, schema = school.spark, export.path, rows.schema
+        earlier = spark.read.schema(schema).parquet(path) if name == CONTACTS else read_csv(spark, path, schema)
+        return rows.unionByName(earlier.join(trace.requests, "case_id", "left_anti"))
+
+    def export_messages() -> DataFrame:
+        messages = with_other_cases(notifications.mail_merge(school, students, include_overseas), MAIL_MERGE)
+        return notifications.export_mail_merge(messages, output_dir, folder_per_case)
+
+    def export_roster() -> DataFrame:
+        roster = with_other_cases(notifications.roster(school, students), ROSTER)
+        return notifications.export_roster(roster, output_dir, folder_per_case)
+
     messages, roster, *_ = concurrently(
         school.spark,
-        lambda: notifications.export_mail_merge(
-            notifications.mail_merge(school, students, include_overseas), output_dir, folder_per_case
-        ),
-        lambda: notifications.export_roster(notifications.roster(school, students), output_dir, folder_per_case),
-        lambda: Export(school.spark, output_dir, "contacts").publish_parquet(trace.contacts),
+        export_messages,
+        export_roster,
+        lambda: Export(school.spark, output_dir, CONTACTS).publish_parquet(with_other_cases(trace.contacts, CONTACTS)),
         lambda: registers.register_tests(trace.requests, output_dir),
         lambda: registers.log_exposures(trace.exposures(), output_dir, run),
     )

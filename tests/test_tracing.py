@@ -10,6 +10,7 @@ import pytest
 from cohortflow.catalog import QUERIES
 from cohortflow.definitions import definition
 from cohortflow.plans.tracing import cases, notifications, outbreaks, registers
+from cohortflow.plans.tracing.case_files import publish_case_files
 from cohortflow.plans.tracing.case_queue import work_case_queue
 from cohortflow.plans.tracing.run import run_contact_tracing
 from cohortflow.plans.tracing.trace import Trace, TracingSettings
@@ -165,6 +166,25 @@ def test_the_register_updates_only_comments(spark, school_of, out):
     assert rows_of(registers.positive_register(spark, out).read()) == [(1, TODAY, None, 5, 2), (900, TODAY, None, 4, 4)]
 
 
+def test_an_older_case_that_is_registered_later_does_not_overwrite_the_comment(spark, school_of, out):
+    reports = [{**CASE, "test_comment": "rapid"}, {**CASE, "test_comment": "lab", "reported_at": datetime(2022, 9, 8)}]
+    for case_id in (2, 1):
+        registers.register_tests(school_of(positive_cases=reports).positive_cases.where(f"case_id = {case_id}"), out)
+    assert rows_of(registers.positive_register(spark, out).read()) == [(1, TODAY, "lab", 1, 2)]
+
+
+def test_tracing_a_chosen_case_again_keeps_the_other_cases_outputs(spark, school_of, out):
+    everyone = Trace(school_of(**classroom([1, 2]), positive_cases=[CASE, CASE]), NO_BUSES)
+    corrected = school_of(**classroom([1, 3]), positive_cases=[CASE, CASE])
+    for trace in (everyone, Trace(corrected, NO_BUSES, corrected.positive_cases.where("case_id = 2"))):
+        run_contact_tracing(trace, out)
+        publish_case_files(trace, out)
+    rosters = [path.read_text().split()[1:] for path in sorted(Path(out, "case_files").glob("New*"))]
+    assert rosters == [["2,,,8,,"], ["3,,,8,,"]]
+    assert rows_of(spark.read.csv(f"{out}/roster", header=True), "case_id", "student_id") == [("1", "2"), ("2", "3")]
+    assert rows_of(spark.read.parquet(f"{out}/contacts"), "case_id", "student_id") == [(1, 2), (2, 3)]
+
+
 @pytest.fixture
 def families(school_of, frame):
     abroad = {"country_code": "NZ", "valid_flag": True}
