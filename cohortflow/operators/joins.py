@@ -27,7 +27,9 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     summary is shuffled like any other table.
     """
     summary = materialize(summary)
-    return F.broadcast(summary) if summary.count() <= max_rows else summary
+    size = summary.count()
+    # Told that a table is empty, the optimiser leaves out the join altogether.
+    return summary if size > max_rows else F.broadcast(summary if size else summary.limit(0))
 
 
 def salted_join(
@@ -38,16 +40,17 @@ def salted_join(
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
     counted_in: DataFrame | None = None,
+    counted_share: float = 1.0,
 ) -> DataFrame:
     """An inner, left, right, semi or anti join of facts whose keys are known to be uneven.
 
     Each key with more than about `rows_per_slice` facts is cut into slices by a hash of `spread_by`, and only those
     keys' lookup rows are copied to every slice. The hot keys are found at once, from a sample of the key columns; it
     decides how the work is spread and never what comes out. If the facts are costly to compute, name the table that
-    their keys come from as `counted_in`.
+    their keys come from as `counted_in`, or a `counted_share` of that table.
     """
-    keys, share = list(keys), min(1.0, _SAMPLED_PER_SLICE / rows_per_slice)
-    sample = (facts if counted_in is None else counted_in).select(*keys).sample(share, seed=0)
+    keys, share = list(keys), min(counted_share, _SAMPLED_PER_SLICE / rows_per_slice)
+    sample = (facts if counted_in is None else counted_in).select(*keys).sample(share / counted_share, seed=0)
     sizes = sample.groupBy(*keys).agg(F.ceil(F.count("*") / (share * rows_per_slice)).alias("_slices"))
     hot = broadcast_if_small(sizes.where(F.col("_slices") > 1).select(F.struct(*keys).alias("_hot"), "_slices"))
     is_hot, slices = F.struct(*keys) == F.col("_hot"), F.coalesce("_slices", F.lit(1))

@@ -41,8 +41,8 @@ def assessed_enrolments(school: School, with_teacher: bool = False) -> DataFrame
         classes = optional_lookup(classes, somebody("staff_id"), teachers, spread_by=["class_seq"])
     names = school.community.select(F.col("id").alias("student_id"), "given1", "preferred", "surname")
     enrolments = school.student_classes.join(school.student_years.join(names, "student_id"), STUDENT_YEAR_KEY)
-    # The class comes last, for its long texts. Courses that every campus takes put many enrolments under one key.
-    return salted_join(enrolments, classes, CLASS_KEY, ["student_id"], counted_in=school.student_classes)
+    # The class comes last, for its long texts. Adaptive execution splits the courses that every campus takes.
+    return enrolments.join(classes, CLASS_KEY)
 
 
 def _stated_term() -> dict[str, Column]:
@@ -58,10 +58,14 @@ def _term() -> Column:
     return F.when(F.col("states_term"), F.col("stated_term")).otherwise(F.quarter("start_date"))
 
 
-def _with_marks(enrolments: DataFrame, marks: DataFrame) -> DataFrame:
-    """Every enrolment with each of its marks, if any, and their `term`. The marks are shuffled only this once."""
+def _with_marks(enrolments: DataFrame, school: School) -> DataFrame:
+    """Every enrolment with each of its marks, if any, and their `term`. The marks are read and shuffled only this once.
+
+    Adaptive execution can't split the optional side of a join, so a few files are probed for overlong enrolments.
+    """
+    marks, (probed, share) = school.student_results.withColumns(_stated_term()), school.probe("student_results")
     spread_by = ["area_seq", "heading", "result_group", "result"]
-    joined = salted_join(marks.withColumns(_stated_term()), enrolments, ENROLMENT_KEY, spread_by, "right")
+    joined = salted_join(marks, enrolments, ENROLMENT_KEY, spread_by, "right", counted_in=probed, counted_share=share)
     return joined.withColumn("term", _term())
 
 
@@ -80,7 +84,7 @@ def assessment_results(school: School, detailed: bool = False) -> DataFrame:
     enrolments = assessed_enrolments(school, with_teacher=True)
     enrolments = enrolments.withColumns({"school_level": school_level, "assessment_comment": comment})
     details = ["given1", "campus", "leaving_date", "file_type", "staff_title", "staff_preferred", *_area_texts()]
-    results = _with_marks(enrolments, school.student_results)
+    results = _with_marks(enrolments, school)
     return results.select(*FACT_COLUMNS, *(details if detailed else []))
 
 
@@ -129,7 +133,7 @@ def usable_totals(
 
 def result_screening(school: School) -> DataFrame:
     """Per class of the results fact, how many rows and students are usable or left out for each reason."""
-    results = normalize_scale(_with_marks(assessed_enrolments(school), school.student_results))
+    results = normalize_scale(_with_marks(assessed_enrolments(school), school))
     exclusions = [_class_exclusions(), _mark_exclusions()]
     reasons = [(of[reason], reason) for reason in EXCLUSION_REASONS for of in exclusions if reason in of]
     return results.groupBy(*CLASS_KEY, first_match(reasons, "usable").alias("reason")).agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import TERMS_PER_YEAR, last_completed_term, ranked_term, term_rank
 from cohortflow.functions.numeric import FIXED, fixed, t_quantile
+from cohortflow.operators.bloom import possibly_among
 from cohortflow.operators.regression import (
     SUM_COLUMNS,
     fit_series,
@@ -81,9 +82,14 @@ def qualifying_series(averages: DataFrame, settings: TrendSettings) -> DataFrame
 
 
 def cohort_series(school: School, settings: TrendSettings) -> DataFrame:
-    """The current cohort's qualifying series. Other students' summed marks find no enrolment, and go no further."""
-    members = school.community.join(current_cohort(school, settings).toDF("id"), "id", "left_semi")
-    averages = term_averages(school.replacing(community=members), settings.first_year, settings.categories)
+    """The current cohort's qualifying series. A Bloom filter stops other students' marks at the scan."""
+    cohort = current_cohort(school, settings)
+    narrowed = school.replacing(
+        community=school.community.join(cohort.toDF("id"), "id", "left_semi"),
+        student_results=possibly_among(school.student_results, cohort, ["student_id"]),
+        student_classes=possibly_among(school.student_classes, cohort, ["student_id"]),
+    )
+    averages = term_averages(narrowed, settings.first_year, settings.categories)
     return qualifying_series(averages, settings)
 
 

@@ -1,6 +1,7 @@
 """How often the large tables are read and shuffled, and how hot keys are spread, when nothing is broadcast."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortflow import School
 from cohortflow.catalog import QUERIES
 from cohortflow.operators import joins
-from cohortflow.plans.academic import results
+from cohortflow.plans.academic import results, trends
 from cohortflow.plans.attendance import rolls, timetable
 from cohortflow.plans.records import deliveries
 from cohortflow.plans.tracing import outbreaks, sessions
@@ -64,7 +65,7 @@ def test_households_are_built_once(spark, data_dir):
 def test_relief_files_are_parsed_and_shredded_once(spark, data_dir, intermediate_plans):
     QUERIES["daily_reliefs"](spark, data_dir)
     steps = "".join(intermediate_plans)
-    assert steps.count("ArrowEvalPython") == len(re.findall(r"Generate explode\(entries", steps)) == 1
+    assert steps.count("MapInArrow parse_xml") == scans(steps, "feed_files") == 1
 
 
 def test_one_case_keeps_only_the_boardings_of_its_own_dates(spark, data_dir):
@@ -74,7 +75,7 @@ def test_one_case_keeps_only_the_boardings_of_its_own_dates(spark, data_dir):
     assert set() < {back for (back,) in days.distinct().collect()} <= {0, 1, 2}
 
 
-def test_a_course_that_everyone_takes_and_a_student_with_endless_marks(school_of, task_shares):
+def test_a_student_with_endless_marks(school_of, task_shares):
     school = school_of(
         community=[{"id": student} for student in MANY],
         student_years=[{"student_id": student} for student in MANY],
@@ -83,7 +84,40 @@ def test_a_course_that_everyone_takes_and_a_student_with_endless_marks(school_of
         student_results=[{"student_id": 1, "class_code": "WELLBEING", "area_seq": area} for area in MANY],
     )
     assert results.assessment_results(school).count() == 2 * len(MANY) - 1
-    assert len(task_shares) == 2 and max(task_shares) < 0.25
+    assert len(task_shares) == 1 and max(task_shares) < 0.25
+
+
+def test_adaptive_execution_splits_a_course_that_everyone_takes(school_of, settings):
+    small = dict.fromkeys(["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"], "100")
+    adaptive = {"enabled": "true", "coalescePartitions.enabled": "false", **small}
+    settings({f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()})
+    school = school_of(
+        community=[{"id": student} for student in MANY],
+        student_years=[{"student_id": student} for student in MANY],
+        subject_classes=[{"class_code": "WELLBEING"}],
+        student_classes=[{"student_id": student, "class_code": "WELLBEING"} for student in MANY],
+    )
+    assert 0 < largest_partition_share(results.assessed_enrolments(school)) < 0.25
+
+
+def test_only_a_few_files_are_probed_for_hot_keys(spark, school_of, tmp_path):
+    marks = school_of(student_results=[{"student_id": student} for student in MANY]).student_results
+    marks.write.option("maxRecordsPerFile", 2).parquet(f"{tmp_path}/student_results.parquet")
+    probed, share = School(spark, str(tmp_path)).probe("student_results")
+    opened = {Path(path).name for (path,) in probed.select("_metadata.file_path").collect()}
+    assert share < 0.11 and 8 < len(opened) < 70
+    # The other files are made unreadable, to show that they aren't even opened.
+    for path in tmp_path.glob("*/*.parquet"):
+        if path.name not in opened:
+            path.write_bytes(bytes(path.stat().st_size))
+    assert probed.select("student_id").collect()
+
+
+def test_other_students_marks_are_dropped_before_they_are_summed_or_shuffled(spark, data_dir):
+    series = trends.cohort_series(School(spark, data_dir), trends.TrendSettings(TODAY))
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    under_the_sums = plan.partition("/student_results.parquet")[0].rpartition("partial_sum")[2]
+    assert "_bloom_word" in under_the_sums and "Exchange" not in under_the_sums
 
 
 def test_a_room_that_every_class_claims(school_of, task_shares):
