@@ -36,8 +36,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the warehouse, for a job that was given none. It lasts as long as the application."""
-    return Folder(spark, spark.conf.get(WAREHOUSE_SETTING)).subfolder_until_exit(purpose)
+    """A new folder in the warehouse, for a job that was given none. It lasts as long as the application.
+
+    Spark's default warehouse is on one machine's own disk, so a cluster that has no other uses `spark.checkpoint.dir`.
+    """
+    parent = spark.conf.get(WAREHOUSE_SETTING)
+    if parent == f"file:{Path.cwd() / 'spark-warehouse'}" and not spark.sparkContext.master.startswith("local"):
+        parent = spark.conf.get(CHECKPOINT_SETTING, None)
+        if parent is None:
+            raise ValueError(f"set {CHECKPOINT_SETTING} or {WAREHOUSE_SETTING} to a folder that all executors share")
+    return Folder(spark, parent).subfolder_until_exit(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -174,6 +175,18 @@ def test_without_a_shared_folder_steps_go_to_the_warehouse(spark, monkeypatch):
     assert workspace.shared_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
 
 
+def test_a_cluster_never_works_in_the_default_warehouse(spark, tmp_path):
+    def cluster(**more):
+        values = {workspace.WAREHOUSE_SETTING: f"file:{Path.cwd()}/spark-warehouse", **more}
+        context = SimpleNamespace(master="yarn", _jvm=spark.sparkContext._jvm, _jsc=spark.sparkContext._jsc)
+        return SimpleNamespace(conf=values, sparkContext=context)
+
+    shared = cluster(**{workspace.CHECKPOINT_SETTING: str(tmp_path)})
+    assert workspace.new_work_folder(shared, "job").startswith(str(tmp_path))
+    with pytest.raises(ValueError, match="all executors share"):
+        workspace.new_work_folder(cluster(), "job")
+
+
 def test_a_failed_step_fails_the_concurrent_job(spark):
     assert workspace.concurrently(spark, spark.range(2).count, spark.range(3).count) == (2, 3)
     with pytest.raises(ZeroDivisionError):
