@@ -1,4 +1,4 @@
-"""The command line: list the queries, show or save one, or run a job or stream that maintains tables in a folder."""
+"""The command line: show or save a query, run SQL, or run a job or stream that maintains tables in a folder."""
 
 import argparse
 import inspect
@@ -14,8 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow.catalog import QUERIES
 from cohortflow.functions.dates import semester_of
 from cohortflow.plans.academic.results import refresh_results_store
+from cohortflow.plans.attendance.rolls import DEFAULT_DELAY_MINUTES
 from cohortflow.plans.lms.package import publish_upload_package
 from cohortflow.plans.records import imports, integrity, photos
+from cohortflow.plans.records.intake import FeedStore
 from cohortflow.plans.reliefs.access import update_course_access
 from cohortflow.plans.reliefs.load import load_reliefs
 from cohortflow.plans.reliefs.organiser import RELIEF_FEED
@@ -26,19 +28,55 @@ from cohortflow.plans.tracing.run import run_contact_tracing
 from cohortflow.plans.tracing.trace import Trace, TracingSettings
 from cohortflow.session import build_session
 from cohortflow.sources.exports import Export
-from cohortflow.sources.feeds import read_feed_folder
+from cohortflow.sources.feeds import list_feed_folder, read_feed_folder
+from cohortflow.sources.schemas import TABLE_SCHEMAS
 from cohortflow.sources.school import School
-from cohortflow.streaming import attendance, feeds, grades, tracing
+from cohortflow.streaming import attendance, feeds, grades, records, rolls, tracing
+from cohortflow.streaming.clock import Clock, local_time
+from cohortflow.table_functions import register_table_functions
 
 _QUERY_OPTIONS = ["as_of", "student", "target", "year", "semester"]
+_COMMON_OPTIONS = "command name data master show out every"
+_TRACING_OPTIONS = "files campus store cases isolation_days no_buses overseas"
+
+# The options that each job and stream takes besides the common ones. Any other is refused, not ignored.
+_OWN_OPTIONS = {
+    "trace-contacts": f"{_TRACING_OPTIONS} boardings run folder_per_case",
+    "work-case-queue": f"{_TRACING_OPTIONS} as_of",
+    "publish-case-files": f"{_TRACING_OPTIONS} boardings",
+    "take-in-feeds": "files campus feed as_of",
+    "load-boardings": "files campus",
+    "load-reliefs": "files campus store day until run as_of",
+    "update-course-access": "files campus store day until as_of",
+    "publish-lms-package": "year semester as_of",
+    "sync-avatars": "files campus buckets",
+    "import-health-cards": "files campus buckets",
+    "extract-photos": "as_of",
+    "refresh-results": "run year",
+    "missing-rolls": "since delay as_of zone",
+    "roll-reminders": "since delay as_of zone",
+    "roll-escalations": "alerts as_of zone",
+    "record-history": "buckets",
+    "relief-notices": "as_of",
+    "exposures": "isolation_days no_buses",
+}
 
 
 def _now(args: argparse.Namespace) -> datetime:
     return args.as_of or datetime.now()
 
 
+def _clock(args: argparse.Namespace) -> Clock:
+    return args.as_of or local_time(args.zone or f"{datetime.now().astimezone():%z}")
+
+
 def _files(school: School, args: argparse.Namespace, feed: str) -> DataFrame:
-    return read_feed_folder(school.spark, args.files, feed, args.campus) if args.files else school.feed_files
+    read = read_feed_folder if feed == imports.APPLICATION_FEED else list_feed_folder
+    return read(school.spark, args.files, feed, args.campus) if args.files else school.feed_files
+
+
+def _files_or_store(school: School, args: argparse.Namespace, feed: str) -> DataFrame | FeedStore:
+    return FeedStore(school.spark, args.store) if args.store else _files(school, args, feed)
 
 
 def _dates(args: argparse.Namespace) -> tuple[date, date]:
@@ -52,17 +90,24 @@ def _semester(args: argparse.Namespace) -> tuple[int, int]:
 
 
 def _tracing_settings(args: argparse.Namespace) -> TracingSettings:
-    return TracingSettings(args.isolation_days, args.buses)
+    return TracingSettings(args.isolation_days, not args.no_buses)
 
 
 def _trace(school: School, args: argparse.Namespace) -> Trace:
     cases = school.positive_cases.where(F.col("case_id").isin(args.cases)) if args.cases else None
-    boardings = boardings_table(school.spark, args.boardings) if args.boardings else _files(school, args, BUS_FEED)
-    return Trace(school, _tracing_settings(args), cases, boardings)
+    loaded = args.boardings and boardings_table(school.spark, args.boardings)
+    source = loaded or _files_or_store(school, args, BUS_FEED)
+    return Trace(school, _tracing_settings(args), cases, source.boardings if args.store else source)
+
+
+def _take_in_feeds(school: School, args: argparse.Namespace) -> DataFrame:
+    store = FeedStore(school.spark, args.out)
+    store.take_in(_files(school, args, args.feed), args.as_of, [args.feed] if args.feed else [BUS_FEED, RELIEF_FEED])
+    return store.index()
 
 
 def _load_reliefs(school: School, args: argparse.Namespace) -> DataFrame:
-    files, dates = _files(school, args, RELIEF_FEED), _dates(args) if args.day else None
+    files, dates = _files_or_store(school, args, RELIEF_FEED), _dates(args) if args.day else None
     return load_reliefs(school, files, args.out, _now(args).date(), args.run, dates=dates)
 
 
@@ -71,20 +116,27 @@ JOBS: dict[str, Callable[[School, argparse.Namespace], DataFrame]] = {
         _trace(school, args), args.out, args.run, args.overseas, args.folder_per_case
     ),
     "work-case-queue": lambda school, args: work_case_queue(
-        school, args.out, _now(args), args.cases, _tracing_settings(args), args.overseas, _files(school, args, BUS_FEED)
+        school,
+        args.out,
+        _now(args),
+        args.cases,
+        _tracing_settings(args),
+        args.overseas,
+        _files_or_store(school, args, BUS_FEED),
     ),
     "publish-case-files": lambda school, args: publish_case_files(_trace(school, args), args.out, args.overseas),
+    "take-in-feeds": _take_in_feeds,
     "load-boardings": lambda school, args: load_boardings(_files(school, args, BUS_FEED), args.out)[0],
     "load-reliefs": _load_reliefs,
     "update-course-access": lambda school, args: update_course_access(
-        school, _files(school, args, RELIEF_FEED), args.out, *_dates(args)
+        school, _files_or_store(school, args, RELIEF_FEED), args.out, *_dates(args)
     ),
     "publish-lms-package": lambda school, args: publish_upload_package(school, args.out, *_semester(args), _now(args)),
     "sync-avatars": lambda school, args: imports.sync_avatars(
-        school, _files(school, args, imports.AVATAR_FEED), args.out
+        school, _files(school, args, imports.AVATAR_FEED), args.out, args.buckets
     ),
     "import-health-cards": lambda school, args: imports.import_health_cards(
-        school, _files(school, args, imports.APPLICATION_FEED), args.out
+        school, _files(school, args, imports.APPLICATION_FEED), args.out, args.buckets
     ),
     "extract-photos": lambda school, args: photos.extract_profile_images(
         school, photos.current_users(school, _now(args).year), args.out
@@ -100,8 +152,17 @@ STREAMS: dict[str, Callable[[School, argparse.Namespace], StreamingQuery]] = {
     "marked-lessons": lambda school, args: attendance.track_marked_lessons(
         school.stream("school_diary"), args.out, args.every
     ),
-    "missing-rolls": lambda school, args: attendance.track_missing_rolls(
-        school, school.stream("school_diary"), args.out, args.since, partial(_now, args), interval=args.every
+    "missing-rolls": lambda school, args: rolls.track_missing_rolls(
+        school, school.stream("school_diary"), args.out, args.since, _clock(args), args.delay, args.every
+    ),
+    "roll-reminders": lambda school, args: rolls.send_roll_reminders(
+        school, school.stream("school_diary"), args.out, args.since, _clock(args), args.delay, args.every
+    ),
+    "roll-escalations": lambda school, args: rolls.escalate_unanswered_rolls(
+        args.alerts, school.stream("school_diary"), args.out, _clock(args), interval=args.every
+    ),
+    "record-history": lambda school, args: records.track_record_history(
+        school, school.stream("feed_files"), args.out, args.buckets, args.every
     ),
     "bus-trips": lambda school, args: feeds.track_bus_trips(school.stream("feed_files"), args.out, args.every),
     "relief-notices": lambda school, args: feeds.queue_relief_notices(
@@ -139,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--isolation-days", type=int, default=TracingSettings.isolation_days, metavar="DAYS")
-    rules.add_argument("--no-buses", dest="buses", action="store_false", help="trace classrooms only")
+    rules.add_argument("--no-buses", action="store_true", help="trace classrooms only")
 
     parser = argparse.ArgumentParser(prog="cohortflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -152,16 +213,22 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--student", type=int, metavar="ID", help="the student to report on, or to leave out of a fit")
     query.add_argument("--target", type=_year_and_term, metavar="YEAR-TERM", help="the term to test")
 
+    sql = commands.add_parser("sql", parents=[session], help="run a statement over the tables and table functions")
+    sql.add_argument("statement")
+
     job = commands.add_parser("job", parents=[session, semester, rules], help="bring an output folder up to date")
     job.add_argument("name", choices=JOBS)
     job.add_argument("--out", required=True, help="folder with the job's tables; the same one on every run")
     job.add_argument("--run", type=int, default=1, help="number to stamp this run's rows with")
-    job.add_argument("--files", help="folder of delivered files to read instead of the feed_files table")
+    source = job.add_mutually_exclusive_group()
+    source.add_argument("--files", help="folder of delivered files to read instead of the feed_files table")
+    source.add_argument("--store", metavar="FOLDER", help="read the days needed from the output of take-in-feeds")
+    source.add_argument("--boardings", metavar="FOLDER", help="trace a batch by the output of load-boardings")
+    job.add_argument("--feed", choices=(BUS_FEED, RELIEF_FEED), help="take in only this feed")
     job.add_argument("--campus", default="", help="the campus that delivered those files")
     job.add_argument("--day", type=date.fromisoformat, help="load only this day's reliefs")
     job.add_argument("--until", type=date.fromisoformat, help="and those of the days up to this one")
     job.add_argument("--cases", type=int, nargs="+", metavar="ID", help="trace only these cases")
-    job.add_argument("--boardings", metavar="FOLDER", help="trace a batch by the output of load-boardings")
     job.add_argument("--overseas", action="store_true", help="write to parents who live abroad too")
     job.add_argument("--folder-per-case", action="store_true", help="split the exports of trace-contacts by case")
 
@@ -170,9 +237,33 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--out", required=True, help="folder with the stream's tables and its position")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, such as "1 minute"; else stop when done')
     stream.add_argument("--since", type=date.fromisoformat, default=date(1900, 1, 1), help="first date to chase rolls")
+    stream.add_argument("--delay", type=int, default=DEFAULT_DELAY_MINUTES, help="minutes allowed for marking a roll")
+    stream.add_argument("--zone", help="the school's time zone; by default this machine's present offset")
+    stream.add_argument("--alerts", metavar="FOLDER", help="the output of missing-rolls, for roll-escalations")
+    for command in (job, stream):
+        command.add_argument("--buckets", type=int, default=imports.BUCKETS, help="buckets of the per-person tables")
     return parser
 
 
+def _check_options(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
+    """Refuse what a job or stream would ignore, and what would file deliveries where no case can find them."""
+    own = _OWN_OPTIONS.get(args.name, "").split()
+    defaults = vars(parser.parse_args([args.command, args.name, "--data", "", "--out", ""]))
+    for name, value in vars(args).items():
+        if value != defaults[name] and name not in (*own, *_COMMON_OPTIONS.split()):
+            parser.error(f"{args.name} doesn't depend on --{name.replace('_', '-')}")
+    if "alerts" in own and not args.alerts:
+        parser.error(f"{args.name} needs --alerts")
+    if "files" in own and args.files:
+        if "feed" in own and not args.feed:
+            parser.error("--files needs --feed")
+        if not args.campus and ("cases" in own or args.name == "load-boardings" or args.feed == BUS_FEED):
+            parser.error("bus files need --campus")
+    for option, needed in (("campus", "files"), ("until", "day")):
+        if option in own and getattr(args, option) and not getattr(args, needed):
+            parser.error(f"--{option} needs --{needed}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
@@ -185,6 +276,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "query":
         for name in options.keys() - inspect.signature(QUERIES[args.name]).parameters.keys():
             parser.error(f"{args.name} doesn't depend on --{name.replace('_', '-')}")
+    elif args.command != "sql":
+        _check_options(parser, args)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cohortflow").setLevel(logging.INFO)
     spark = build_session(args.master)
@@ -194,6 +287,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "job":
         rows = JOBS[args.name](School(spark, args.data), args)
+    elif args.command == "sql":
+        school = School(spark, args.data)
+        register_table_functions(school)
+        school.register_tables(*(name for name in TABLE_SCHEMAS if name in args.statement.lower()))
+        rows = spark.sql(args.statement, {"as_of": _now(args).date()})
     else:
         rows = QUERIES[args.name](spark, args.data, **options)
         if args.out:

@@ -8,7 +8,8 @@ from cohortflow.catalog import QUERIES, register_views
 from cohortflow.plans.academic import queries as academic_queries
 from cohortflow.plans.reliefs.access import access_log
 from cohortflow.plans.reliefs.load import stored_reliefs
-from cohortflow.streaming.attendance import alerts_table, lessons_table
+from cohortflow.streaming.attendance import lessons_table
+from cohortflow.streaming.rolls import alerts_table
 from tests.builders import NOW, TODAY, term_grades
 from tests.comparison import rows_of
 
@@ -40,15 +41,37 @@ def test_as_of_is_refused_where_it_has_no_meaning(run):
         run("query", "lms_courses", "--as-of", "2022-03-01")
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "job work-case-queue --boardings somewhere",
+        "job trace-contacts --files somewhere",
+        "job take-in-feeds --files somewhere",
+        "job load-reliefs --until 2022-09-07",
+        "job audit-sources --overseas",
+        "stream whereabouts --no-buses",
+        "stream roll-escalations",
+    ],
+)
+def test_no_option_is_silently_ignored_or_left_out(run, command, out):
+    with pytest.raises(SystemExit):
+        run(*command.split(), "--out", out)
+
+
+def test_a_statement_can_call_the_table_functions(run):
+    statement = "SELECT max(dayname(lesson_date)) FROM lessons(:as_of) JOIN subject_classes USING (class_code)"
+    assert "Wed" in run("sql", statement, "--as-of", "2022-09-07")
+
+
 def test_a_job_loads_a_folder_of_files(run, tmp_path, out):
     (tmp_path / "uploads.csv").write_text("header\n424242,7,abc\n")
     printed = run("job", "sync-avatars", "--files", str(tmp_path / "*.csv"), "--out", out, "--show", "1000")
     assert any("424242" in line and "inserted" in line for line in printed.splitlines())
 
 
-@pytest.mark.parametrize("job", ["load-boardings", "load-reliefs", "import-health-cards"])
+@pytest.mark.parametrize("job", ["load-boardings", "load-reliefs --as-of 2022-09-07", "import-health-cards"])
 def test_a_job_commits_its_tables(job, run, out):
-    run("job", job, "--as-of", "2022-09-07", "--out", out)
+    run("job", *job.split(), "--out", out)
     assert list(Path(out).glob("**/_commits/*.json"))
 
 
@@ -130,9 +153,12 @@ def test_one_case_is_traced_with_the_operators_switches(run, bus_folder, spark,
     assert spark.read.csv(f"{out}/mail_merge/case_id=2", header=True).first().contact_email == "far@x.example"
 
 
-def test_case_files_from_boardings_that_were_loaded_before(run, bus_folder, out):
-    run("job", "load-boardings", *bus_folder, "--out", out)
-    run("job", "publish-case-files", "--cases", "1", "--boardings", out, "--out", out)
+@pytest.mark.parametrize(
+    ("load", "source"), [("load-boardings", "--boardings"), ("take-in-feeds --feed bus", "--store")]
+)
+def test_case_files_from_boardings_that_were_loaded_before(run, bus_folder, out, load, source):
+    run("job", *load.split(), *bus_folder, "--out", out)
+    run("job", "publish-case-files", "--cases", "1", source, out, "--out", out)
     roster = Path(out, "case_files", "New Classroom Contacts for case 1 - 07.09.2022.csv")
     assert roster.read_bytes() == b"StudentId,Preferred,Surname,YearLevel,House,TutorGroup\r\n7,,,,,\r\n"
 
