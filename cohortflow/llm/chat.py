@@ -7,10 +7,10 @@ backslash, before a `#` that follows another, and before the slash of `</turn>`,
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, chain, groupby, islice
-from operator import add, itemgetter
+from operator import add, attrgetter, itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ from cohortflow.llm.batches import Batches, as_columns, as_rows, lengths_of, map
 from cohortflow.llm.bpe import SLICE_BYTES, encoder_for
 from cohortflow.llm.columns import whole_text
 from cohortflow.llm.vocabulary import broadcast_file
+from cohortflow.operators.joins import broadcast_if_small
+from cohortflow.workspace import materialize_and_release
 
 OPEN, AFTER_ROLE, CLOSE = "### ", ": ", "</turn>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -29,54 +31,55 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(rf"{OPEN}((?:[^\\:]|\\.)*){AFTER_ROLE}(.*?){CLOSE}", re.DOTALL)
 
 _WINDOWS = """
-    section long, window int, is_whole boolean, text string, n_tokens long, repeated_turns int,
+    window long, is_whole boolean, text string, n_tokens long, repeated_turns int,
     loss_spans array<struct<start: int, end: int>>
 """
+_COUNTS = "position long, is_system boolean, tokens long"
+_PLACES = "position long, window long, is_repeated boolean"
 _CONTENTS = """
-    section long, window int, is_whole boolean, turns binary, target binary,
+    window long, is_whole boolean, turns binary, target binary,
     n_turns long, loss_chars long, formatted_chars long
 """
 _DIGESTS = """
     n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long
 """
-_UNNUMBERED = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class WindowSettings:
     """A window has up to `max_tokens`, and repeats up to `history_turns` earlier turns of `history_tokens` in all.
 
-    A conversation is cut into sections of `section_turns` turn numbers, which are formatted independently, so that an
-    endless one is spread over many tasks.
+    A conversation of more than `turns_per_task` is measured and formatted by many tasks. That changes no window.
     """
 
     max_tokens: int = 2048
     history_turns: int = 2
     history_tokens: int = 512
-    section_turns: int = 1024
+    turns_per_task: int = 1024
 
     def __post_init__(self):
-        if min(self.max_tokens, self.section_turns) < 1 or not 0 <= self.history_turns <= self.section_turns:
-            raise ValueError("sizes must be positive, and the history no longer than a section")
+        if min(self.max_tokens, self.turns_per_task) < 1 or self.history_turns < 0:
+            raise ValueError("sizes must be positive")
 
 
 class _Turn(NamedTuple):
     text: str
     role: str
-    is_context: bool | None
     tokens: int
+    is_repeated: bool | None = None
+    position: int | None = None
 
 
 def format_windows(turns: DataFrame, ranks_path: str, settings: WindowSettings = WindowSettings()) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text` as windows of whole turns, ordered by `section` and `window`.
+    """Format rows of `conv_id`, `turn`, `role` and `text` as windows of whole turns, numbered by `window` from 0.
 
     A window's `text` starts with `repeated_turns` turns of context: the conversation's first system turn and recent
     history. `loss_spans` are the code point ranges of its other assistant texts, so each is a target exactly once.
     Nothing is ever cut off: a turn that doesn't fit beside the system turn gets a window with more `n_tokens` than
-    the budget. A conversation's only window `is_whole`, provided that it lies in the first section.
+    the budget. Only sums of tokens end a window. One that `is_whole` is known to be its conversation's only one.
 
     A null role or text is empty. Turns are ordered by number (null last), then role and text; repeated rows are
-    repeated turns, and rows without a `conv_id` form one conversation. Other columns are ignored.
+    repeated turns, and rows without a `conv_id` form one conversation. No rows give none. Other columns are ignored.
     """
     ranks = broadcast_file(turns.sparkSession, ranks_path)
 
@@ -86,21 +89,27 @@ def format_windows(turns: DataFrame, ranks_path: str, settings: WindowSettings =
             yield from zip(*batch.to_pydict().values(), lengths_of(ids).tolist())
 
     def windows(batches: Batches) -> Iterator[tuple]:
-        for (conv_id, section), rows in groupby(measured(batches), itemgetter(0, 1)):
-            own = (_Turn(*row[2:]) for row in rows)
-            first = next(own)
-            goes_on = first.is_context is None
-            chosen = _choose_spans(own if goes_on else chain([first], own), settings)
-            leading = list(islice(chosen, 2))
-            is_whole = section == 0 and len(leading) == 1 and not goes_on
-            for number, spans in enumerate(chain(leading, chosen)):
-                yield conv_id, section, number, is_whole, *_window(*spans)
-
+        for (conv_id, planned), rows in groupby(measured(batches), itemgetter(0, 1)):
+            own = (_Turn(text, role, tokens, is_repeated) for _, _, text, role, is_repeated, tokens in rows)
+            if planned is None:
+                chosen = _choose_spans(own, settings)
+                leading = list(islice(chosen, 2))
+                for number, spans in enumerate(chain(leading, chosen)):
+                    yield conv_id, number, len(leading) == 1, *_window(*spans)
+            else:
+                spans = {is_repeated: list(span) for is_repeated, span in groupby(own, attrgetter("is_repeated"))}
+                yield conv_id, planned, False, *_window(spans.get(True, []), spans[False])
+
+    # Grouped by a struct, the rows without an id are counted and found again like any others.
+    rows = turns.select("conv_id", "turn", *(whole_text(name).alias(name) for name in ("role", "text")))
+    sizes = rows.groupBy(F.struct("conv_id").alias("long")).count()
+    long = broadcast_if_small(sizes.where(F.col("count") > settings.turns_per_task))
+    short_rows, long_rows = (rows.join(long, F.struct("conv_id") == F.col("long"), how) for how in ("anti", "semi"))
     ordered = (
-        _sections(turns, settings)
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-        .select("conv_id", "section", _rendered().alias("text"), "role", "is_context")
+        short_rows.unionByName(_planned(long_rows, measured, settings), allowMissingColumns=True)
+        .repartition("conv_id", "window")
+        .sortWithinPartitions("conv_id", "window", "position", *_in_turn_order())
+        .select("conv_id", "window", _rendered().alias("text"), "role", "is_repeated")
     )
     return map_batches(ordered, lambda batches: as_columns(windows(batches)), _keyed(turns, _WINDOWS))
 
@@ -114,18 +123,19 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Digest each conversation from its windows alone, to audit that formatting lost and repeated nothing.
 
     `turns_sha256` covers the role, a line break, the text and a line break of every turn. `loss_chars` and
-    `loss_sha256` cover the unescaped text under the loss spans.
+    `loss_sha256` cover the unescaped text under the loss spans. The windows are those of `format_windows`, each once
+    and in any order; none give no row, and other columns are ignored.
 
     Windows are parsed where they lie, and one that is a whole conversation is digested there too, so its text is not
     shuffled. A digest is sequential by nature: the parsed bytes of a longer conversation stream through one task,
     which only hashes them, a batch at a time.
     """
     parsed = map_batches(
-        windows.select("conv_id", "section", "window", "is_whole", "text", "repeated_turns", "loss_spans"),
+        windows.select("conv_id", "window", "is_whole", "text", "repeated_turns", "loss_spans"),
         lambda batches: as_columns(_contents(batches)),
         _keyed(windows, _CONTENTS),
     )
-    ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
+    ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "window")
     return map_batches(ordered, lambda batches: as_columns(_digests(batches)), _keyed(windows, _DIGESTS))
 
 
@@ -144,7 +154,7 @@ def _digests(batches: Batches) -> Iterator[tuple]:
     for conv_id, own in groupby(as_rows(batches), itemgetter(0)):
         all_turns, targets = hashlib.sha256(), hashlib.sha256()
         totals = [0, 0, 0, 0]
-        for _, _, _, is_whole, turns, target, *counts in own:
+        for _, _, is_whole, turns, target, *counts in own:
             all_turns.update(turns)
             targets.update(target)
             totals = list(map(add, totals, [*counts, 1]))
@@ -154,41 +164,33 @@ def _digests(batches: Batches) -> Iterator[tuple]:
         yield conv_id, n_turns, turns.hex(), loss_chars, target.hex(), formatted_chars, n_windows
 
 
-def _sections(turns: DataFrame, settings: WindowSettings) -> DataFrame:
-    """Every turn in its section, and as context in later ones that may have to repeat it.
+def _in_turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _planned(rows: DataFrame, measured: Callable[[Batches], Iterator[tuple]], settings: WindowSettings) -> DataFrame:
+    """The turns of long conversations, once for each `window` that has them, with their `position`.
 
-    A row with a null `turn` and `is_context` tells a conversation's first section that there are later ones.
+    They are sorted and measured all over the cluster. Where one window ends decides where the next begins, so a
+    conversation's token counts, but none of its texts, then stream through one task.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED))
-    own = turns.select(
-        "conv_id",
-        F.call_function("div", F.greatest(number, F.lit(0)), F.lit(settings.section_turns)).alias("section"),
-        number.alias("turn"),
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
-    )
-    turn = F.col("turn")
-    is_history = (turn % settings.section_turns >= settings.section_turns - settings.history_turns) & (
-        turn != _UNNUMBERED
-    )
-    copies = F.when(is_history, F.lit([False, True])).otherwise(F.lit([False]))
-    with_history = own.withColumn("is_context", F.explode(copies)).withColumn(
-        "section", F.col("section") + F.col("is_context").cast("int")
-    )
 
-    first_system = (
-        own.where(F.col("role") == SYSTEM)
-        .groupBy("conv_id")
-        .agg(F.min(F.struct("turn", "role", "text", "section")).alias("system"))
-        .withColumnRenamed("conv_id", "system_of")
-    )
-    later = own.where(F.col("section") > 0).select("conv_id", "section").distinct()
-    retained = later.join(
-        first_system, F.col("conv_id").eqNullSafe(F.col("system_of")) & (F.col("section") > F.col("system.section"))
-    ).select("conv_id", "section", "system.turn", "system.role", "system.text", F.lit(True).alias("is_context"))
-    blank = {"section": F.lit(0), "role": F.lit(""), "text": F.lit("")}
-    sequels = later.select("conv_id").distinct().withColumns(blank)
-    return with_history.unionByName(retained).unionByName(sequels, allowMissingColumns=True)
+    def plan(batches: Batches) -> Iterator[tuple]:
+        for _, own in groupby(as_rows(batches), itemgetter(0)):
+            counted = (_Turn("", SYSTEM * is_system, tokens, position=at) for _, at, is_system, tokens in own)
+            for number, (repeated, new) in enumerate(_choose_spans(counted, settings)):
+                yield from ((turn.position, number, at < len(repeated)) for at, turn in enumerate(repeated + new))
+
+    def without_texts(batches: Batches) -> Iterator[tuple]:
+        return ((*place, tokens) for *place, _, tokens in measured(batches))
+
+    in_order = rows.orderBy("conv_id", *_in_turn_order()).withColumn("position", F.monotonically_increasing_id())
+    numbered = materialize_and_release(in_order)
+    texts = numbered.select("conv_id", "position", F.col("role") == SYSTEM, _rendered().alias("text"))
+    counts = map_batches(texts, lambda batches: as_columns(without_texts(batches)), _keyed(rows, _COUNTS))
+    gathered = counts.repartition("conv_id").sortWithinPartitions("position")
+    places = map_batches(gathered, lambda batches: as_columns(plan(batches)), _PLACES)
+    return numbered.join(places, "position")
 
 
 def _rendered() -> Column:
@@ -201,24 +203,30 @@ def _unescape(text: str) -> str:
 
 
 def _choose_spans(stream: Iterator[_Turn], settings: WindowSettings) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
-    """The repeated and the new turns of each window of a section, found by bisecting the prefix sums of tokens."""
-    system, turns = None, []
-    while arrived := list(islice(stream, settings.section_turns + settings.history_turns + 1)):
-        turns = turns[max(0, len(turns) - settings.history_turns) :]
-        start = len(turns) + sum(turn.is_context for turn in arrived)
-        turns += arrived
-        system = system or next((turn for turn in turns if turn.role == SYSTEM), None)
-        system_at = next((at for at, turn in enumerate(turns) if turn is system), -1)
-        before = [0, *accumulate(turn.tokens for turn in turns)]
-        while start < len(turns):
-            retained = [system] if system and system_at < start else []
-            room = settings.max_tokens - sum(turn.tokens for turn in retained)
-            for_history = min(settings.history_tokens, room - turns[start].tokens)
-            earliest = max(start - settings.history_turns, system_at + 1 if retained else 0)
-            first = bisect_left(before, before[start] - for_history, earliest, start)
-            end = max(start + 1, bisect_right(before, before[first] + room) - 1)
-            yield retained + turns[first:start], turns[start:end]
-            start = end
+    """The repeated and the new turns of each window, found by bisecting the prefix sums of tokens.
+
+    Only the history and a budget's worth of the turns ahead are held at a time.
+    """
+    retained, history, ahead = [], [], []
+    while True:
+        tokens_ahead = sum(turn.tokens for turn in ahead)
+        while tokens_ahead <= settings.max_tokens and (turn := next(stream, None)):
+            ahead.append(turn)
+            tokens_ahead += turn.tokens
+        if not ahead:
+            return
+        turns, start = history + ahead, len(history)
+        before = list(accumulate((turn.tokens for turn in turns), initial=0))
+        room = settings.max_tokens - sum(turn.tokens for turn in retained)
+        for_history = min(settings.history_tokens, room - ahead[0].tokens)
+        first = bisect_left(before, before[start] - for_history, 0, start)
+        end = max(start + 1, bisect_right(before, before[first] + room) - 1)
+        yield retained + turns[first:start], turns[start:end]
+
+        earliest = end - settings.history_turns
+        if not retained and (systems := [at for at in range(start, end) if turns[at].role == SYSTEM]):
+            retained, earliest = [turns[systems[0]]], max(earliest, systems[0] + 1)
+        history, ahead = turns[max(earliest, 0) : end], turns[end:]
 
 
 def _window(repeated: list[_Turn], new: list[_Turn]) -> tuple:

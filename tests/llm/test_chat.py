@@ -41,10 +41,10 @@ def test_the_template_and_its_loss_span(turns, ranks_path):
     assert [window.text[start:end] for start, end in window.loss_spans] == ["é😀"]
 
 
-@pytest.mark.parametrize("section_turns", [1024, 16])
-def test_windows_keep_the_budget_the_system_turn_and_history(section_turns, turns, ranks_path, library_encoding):
-    rows, settings = dialogue(100), WindowSettings(200, 2, 100, section_turns)
-    windows = format_windows(turns(rows), ranks_path, settings).orderBy("section", "window").collect()
+@pytest.mark.parametrize("turns_per_task", [1024, 16])
+def test_windows_keep_the_budget_the_system_turn_and_history(turns_per_task, turns, ranks_path, library_encoding):
+    rows, settings = dialogue(100), WindowSettings(200, 2, 100, turns_per_task)
+    windows = format_windows(turns(rows), ranks_path, settings).orderBy("window").collect()
     said, done = [row[2:] for row in rows], 0
     for window in windows:
         found, repeated = parse_turns(window.text), window.repeated_turns
@@ -57,6 +57,14 @@ def test_windows_keep_the_budget_the_system_turn_and_history(section_turns, turn
     assert done == len(rows) and len(windows) > 10
 
 
+def test_neither_the_turns_numbers_nor_the_split_of_the_work_change_a_window(turns, ranks_path):
+    numberings = [lambda at: at, lambda at: at * 10_000, lambda at: at**3 - 999]
+    rows = [(key, number(at), *said) for key, number in enumerate(numberings) for _, at, *said in dialogue(60)]
+    by_one_task, by_many = (format_windows(turns(rows), ranks_path, WindowSettings(200, 2, 100, n)) for n in (60, 59))
+    alike = by_one_task.union(by_many).groupBy("window", "text", "n_tokens", "repeated_turns", "loss_spans").count()
+    assert {row["count"] for row in alike.collect()} == {6}
+
+
 def test_an_oversized_turn_is_whole_and_alone(turns, ranks_path):
     rows = [*dialogue(4), (1, 4, "assistant", prose(0, 50_000)), (1, 5, "user", "thanks")]
     windows = format_windows(turns(rows), ranks_path).orderBy("window").collect()
@@ -72,14 +80,14 @@ def test_hostile_and_odd_rows_are_read_back_exactly(turns, ranks_path, tiny_batc
     numbers = [None, -3, *range(30), 2**62]
     rows = [(chance.choice([1, 2, None]), chance.choice(numbers), chance.choice(roles), text) for text in texts]
     rows += rows[:20]
-    clashing = turns(rows).withColumns({"section": F.lit("old"), "is_context": F.lit(True)})
-    windows = format_windows(clashing, ranks_path, WindowSettings(120, 2, 60, section_turns=4))
+    clashing = turns(rows).withColumns({"window": F.lit("old"), "is_repeated": F.lit(True)})
+    windows = format_windows(clashing, ranks_path, WindowSettings(120, 2, 60, turns_per_task=4))
     assert_same_rows(read_back(windows).select(DIGESTS), plain_digests(rows))
 
 
 def test_an_endless_conversation_is_spread_over_tasks(turns, ranks_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    windows = format_windows(turns(dialogue(2_000)), ranks_path, WindowSettings(section_turns=20))
+    windows = format_windows(turns(dialogue(2_000)), ranks_path, WindowSettings(max_tokens=400))
     sizes = [row["count"] for row in windows.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.3 * sum(sizes)
 
@@ -88,7 +96,7 @@ def test_only_a_conversations_single_window_is_whole(turns, ranks_path):
     with_a_gap = [*dialogue(3, conv_id=3), (3, 5_000, "assistant", "much later")]
     rows = [*dialogue(3, conv_id=1), *dialogue(40, conv_id=2), *with_a_gap, (4, 5_000, "assistant", "late")]
     windows = format_windows(turns(rows), ranks_path, WindowSettings(max_tokens=200))
-    assert_same_rows(windows.where("is_whole").select("conv_id"), [(1,)])
+    assert_same_rows(windows.where("is_whole").select("conv_id"), [(1,), (3,), (4,)])
     assert_same_rows(read_back(windows.repartition(5)).select(DIGESTS), plain_digests(rows))
 
 
