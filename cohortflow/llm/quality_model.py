@@ -20,24 +20,25 @@ class QualitySettings:
     """One in `holdout_one_in` trusted texts is kept from the model, to show what unseen good text scores.
 
     A language's threshold is the `quantile` of those texts' perplexities, times `tolerance`. So a clean corpus loses
-    next to nothing, where a quantile of the corpus itself would cost a fixed share. A language with fewer than
-    `min_holdout` of them takes the quantile of all languages together.
+    next to nothing, where a quantile of the corpus itself would cost a fixed share. A language's quantile is shrunk towards
+    that of all languages, which counts like `prior_texts` of its own. Few held-out texts understate the spread, so with
+    n of them in all the tolerance is raised to the power of 1 + 1 / n.
     """
 
     order: int = ORDER
     holdout_one_in: int = 5
     quantile: float = 0.95
     tolerance: float = 2.0
-    min_holdout: int = 20
+    prior_texts: int = 3
 
 
 def score_quality(documents: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """Each row's `doc_id`, `lang`, `perplexity`, its language's `threshold`, and whether it is `kept`.
 
     `trusted` lists the `doc_id`s of the documents known to be good; null, repeated and unknown ids do no harm. A null
-    text is scored as empty, and a null language is a language of its own. A tie with the threshold is kept. With fewer
-    than `min_holdout` held-out texts in all, there is no threshold and everything is kept. Repeated rows are repeated
-    in the result, and other columns are ignored.
+    text is scored as empty, and a null language is a language of its own. A tie with the threshold is kept. Texts of
+    any length are scored whole. Only without a single held-out text is there no threshold, and then everything is kept.
+    Repeated rows are repeated in the result, an empty table gives none, and other columns are ignored.
     """
     return _judged(documents, trusted, settings).select("doc_id", "lang", "perplexity", "threshold", "kept")
 
@@ -65,10 +66,9 @@ def _judged(documents: DataFrame, trusted: DataFrame, settings: QualitySettings)
     model = KneserNeyModel.train(rows.where(~is_held_out).join(good_ids, "doc_id", "left_semi"), settings.order)
     scored = materialize_and_release(model.perplexities(rows))
 
-    thresholds = broadcast_if_small(_thresholds(scored.where(is_held_out).join(good_ids, "doc_id"), settings))
-    overall = thresholds.where("pool.is_overall").first()
+    thresholds, overall = _thresholds(scored.where(is_held_out).join(good_ids, "doc_id"), settings)
     judged = scored.join(thresholds, _own_pool() == F.col("pool"), "left")
-    judged = judged.withColumn("threshold", F.coalesce("threshold", F.lit(overall and overall.threshold)))
+    judged = judged.withColumn("threshold", F.coalesce("threshold", F.lit(overall)))
     return judged.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
 
 
@@ -76,11 +76,14 @@ def _own_pool() -> Column:
     return F.struct(F.lit(False).alias("is_overall"), "lang")
 
 
-def _thresholds(held_out: DataFrame, settings: QualitySettings) -> DataFrame:
-    """The thresholds of each language's `pool` of texts and of the overall one, where they are large enough."""
+def _thresholds(held_out: DataFrame, settings: QualitySettings) -> tuple[DataFrame, float | None]:
+    """The thresholds of each language's `pool` of texts, and that of the overall one for languages without any."""
     pools = F.array(_own_pool(), F.struct(F.lit(True).alias("is_overall"), F.lit(None).alias("lang")))
     pooled = held_out.select(F.explode(pools).alias("pool"), fixed("perplexity").alias("perplexity"))
-    large_enough = pooled.groupBy("pool").count().where(F.col("count") >= settings.min_holdout)
     quantiles = exact_percentiles(pooled, ["pool"], "perplexity", {"quantile": settings.quantile})
-    threshold = F.col("quantile").cast("double") * settings.tolerance
-    return quantiles.join(large_enough, "pool").select("pool", threshold.alias("threshold"))
+    summary = broadcast_if_small(quantiles.join(pooled.groupBy("pool").count(), "pool"))
+    own, size = F.col("quantile").cast("double"), F.col("count")
+    overall, n = summary.where("pool.is_overall").select(own, size).first() or (None, 1)
+    shrunk = (size * own + settings.prior_texts * F.lit(overall)) / (size + settings.prior_texts)
+    tolerance = settings.tolerance ** (1 + 1 / n)
+    return summary.select("pool", (shrunk * tolerance).alias("threshold")), overall and overall * tolerance

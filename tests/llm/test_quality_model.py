@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +98,18 @@ def test_labelled_documents_that_the_model_never_saw(spark, data_root):
     kept = dict(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.98 and kept[0] <= 0.3
     assert judged.select("threshold").distinct().count() == documents.select("lang").distinct().count()
+
+
+def test_a_small_table_is_filtered_too_and_its_thresholds_are_the_shrunk_quantiles(spark, data_root):
+    documents, labels = (queries.read_table(spark, f"{data_root}/sf0.001", name) for name in ("documents", "labels"))
+    sides = documents.select("doc_id", (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held_out"))
+    rows = queries.perplexity_verdicts(spark, f"{data_root}/sf0.001").join(labels, "doc_id").join(sides, "doc_id")
+    good, bad = ([row for row in rows.collect() if row.quality == quality] for quality in (1, 0))
+    assert all(row.kept for row in good) and sum(row.kept for row in bad) < len(bad) / 2
+
+    held_out = [row for row in good if row.held_out]
+    overall = np.quantile([row.perplexity for row in held_out], 0.95)
+    for row in good + bad:
+        own = [other.perplexity for other in held_out if other.lang == row.lang]
+        shrunk = (len(own) * np.quantile(own or [0], 0.95) + 3 * overall) / (len(own) + 3)
+        assert row.threshold == pytest.approx(shrunk * 2 ** (1 + 1 / len(held_out)), abs=0.03)
