@@ -44,7 +44,7 @@ _PADDING_WORDS = 50
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The model is fitted to at most `max_toxic` toxic and `max_unlabelled` other texts, with up to `max_features`.
+    """The model is fitted to at most `max_toxic` toxic and `max_unlabelled` other texts, which also bounds its size.
 
     A feature needs `min_evidence`, a log-likelihood ratio, that toxic texts have it more often. The L1 and L2
     penalties `lasso` and `ridge` are measured against the loss on one toxic example.
@@ -52,7 +52,6 @@ class ToxicitySettings:
 
     max_toxic: int = 5_000
     max_unlabelled: int = 20_000
-    max_features: int = 2_000
     min_evidence: float = 2.0
     lasso: float = 0.1
     ridge: float = 0.4
@@ -86,7 +85,8 @@ def train_toxicity_model(
     """Learn from the documents whose `doc_id`s are listed in `toxic`, and from all documents as unlabelled text.
 
     `prior` is the share of all documents thought to be toxic. Null and unknown ids are ignored, and an id or a text
-    that is repeated counts once. Without any toxic example, every text scores the prior.
+    that is repeated counts once. Texts of any length are read whole. Without any toxic example, as in an empty table,
+    every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must be from 0 to 1")
@@ -163,7 +163,7 @@ def _telling_features(sample: DataFrame, n_toxic: int, n_unlabelled: int, settin
     seen, expected = F.col("seen"), F.col("expected")
     evidence = seen * F.log(seen / expected) - seen + expected
     telling = totals.where((seen >= 2 * expected) & (evidence >= settings.min_evidence))
-    return [row.feature for row in telling.orderBy(evidence.desc(), "feature").limit(settings.max_features).collect()]
+    return [row.feature for row in telling.orderBy(evidence.desc(), "feature").collect()]
 
 
 def _features(words: pa.Array) -> Iterator[pa.Array]:

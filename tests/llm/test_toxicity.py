@@ -1,13 +1,16 @@
 """The insults in the hand-made texts are nonsense words, made up for the tests."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.llm import queries
+from cohortflow.llm import queries, toxicity
 from cohortflow.llm.toxicity import ToxicityModel, ToxicitySettings, fit_positive_unlabelled, train_toxicity_model
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.texts import ODD_TEXTS, prose
+from tests.llm.texts import ODD_TEXTS, prose, words_in
 
 
 def rude(seed, ending):
@@ -26,6 +29,34 @@ def test_it_learns_from_some_positives_and_knows_new_inflections(spark, document
     assert model.score(documents([(1, rude(1, "ishness"))])).first().score > 0.5
 
 
+def plain_features(text):
+    words = [word.strip(toxicity._PUNCTUATION).lower() for word in words_in(text)]
+    stems = [word[:length] for word in words for length in toxicity._STEM_LENGTHS if len(word) >= length]
+    return Counter([*(f"{word} " for word in words), *stems])
+
+
+def test_every_telling_feature_is_kept_and_scores_equal_a_plain_sum(documents, monkeypatch):
+    insults = [" ".join(f"Z{word}!" for word in prose(seed, 400).split()) for seed in range(5)]
+    texts = [f"{prose(key, 9)} {insults[key % 5] * (key < 30)}" for key in range(300)] + [prose(1, 100_000)]
+    offered, fit = [], toxicity.fit_positive_unlabelled
+    monkeypatch.setattr(toxicity, "fit_positive_unlabelled", lambda *given: offered.append(given[0]) or fit(*given))
+    table = documents(enumerate(texts))
+    model = train_toxicity_model(table, table.where("doc_id < 30"), prior=0.1)
+
+    in_toxic, in_all = (Counter(name for text in some for name in plain_features(text)) for some in (texts[:30], texts))
+    counts = [(seen, (in_all[name] + 0.5) * 30 / len(texts)) for name, seen in in_toxic.items()]
+    telling = sum(seen >= 2 * usual and seen * math.log(seen / usual) - seen + usual >= 2 for seen, usual in counts)
+    assert len(np.unique(offered[0][1])) == telling > 2_000
+
+    def plain_score(text):
+        length = len(words_in(text)) + 50
+        terms = (model.weights.get(name, 0) * math.tanh(100 * n / length) for name, n in plain_features(text).items())
+        return 1 / (1 + math.exp(-model.bias - sum(terms)))
+
+    scored = [*texts[25:35], insults[0][:500], *ODD_TEXTS]
+    assert_same_rows(model.score(documents(enumerate(scored))), enumerate(map(plain_score, scored)))
+
+
 def test_the_whole_text_is_scored(documents):
     texts = [None, "", prose(1, 200_000), f"{prose(1, 200_000)} {'zork ' * 5_000}"]
     scores = [score for _, score in rows_of(ToxicityModel({"zork ": 9.0}, -4.0).score(documents(enumerate(texts))))]
