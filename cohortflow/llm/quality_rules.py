@@ -20,6 +20,10 @@ SAMPLE_ROWS = 1_000
 Rules = Mapping[str, Column]
 
 _SHORTEST_SECONDS = 1e-3
+_PHRASE_WORDS = 3
+
+# Nearly all standard rules need one of these, so they are computed once and no rule is charged for them.
+_SHARED_MEASURES = ("n_words", "word_chars")
 
 
 @dataclass(frozen=True)
@@ -73,9 +77,13 @@ def standard_rules(measures: Mapping[str, Column] | None = None, limits: Limits
     """The usual rules for prose. Pass the `measures` that are columns already, so that they aren't computed again."""
     of = text_measures() | dict(measures or {})
     mean_word_length = F.try_divide(of["word_chars"], of["n_words"])
+    most_repeated = limits.max_repeated_word_share * of["n_words"]
+    is_repetitive = 100 * of["n_repeat_words"] > most_repeated
+    if "n_repeat_words" not in (measures or {}):
+        is_repetitive = (100 * let(words_of(whole_text()), _repeated_words_at_most) > most_repeated) & is_repetitive
     return {
         "too_short": of["n_words"] < limits.min_words,
-        "repeated_phrases": 100 * of["n_repeat_words"] > limits.max_repeated_word_share * of["n_words"],
+        "repeated_phrases": is_repetitive,
         "symbols": 100 * of["n_symbols"] > limits.max_symbols_per_100_words * of["n_words"],
         "duplicate_lines": 100 * of["n_dup_lines"] > limits.max_duplicate_line_share * of["n_lines"],
         "word_length": let(
@@ -98,20 +106,32 @@ def apply_rules(
 
     Every row is judged on its own, whatever its other columns hold, and a rule that gives null doesn't reject. The
     standard rules reject a null or empty text as too short. The sample of `sample_rows` decides only the order, so it
-    can change which of several applicable rules is named, but never `kept`.
+    can change which of several applicable rules is named, but never `kept`. An empty table gives no row.
     """
-    rules = standard_rules() if rules is None else rules
-    verdicts = [F.when(rules[rule.name], rule.name) for rule in plan_cascade(documents, rules, sample_rows, measures)]
-    rejected_by = F.coalesce(*verdicts, F.lit(None).cast("string"))
+    rejected_by = _first_rejection(documents, rules, sample_rows, measures)
     judged = documents.withColumns(dict(measures or {})).withColumn("rejected_by", rejected_by)
     return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
 def passing_documents(documents: DataFrame, rules: Rules | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows that `apply_rules` keeps, with their columns unchanged."""
-    rules = standard_rules() if rules is None else rules
-    verdicts = [F.when(rules[rule.name], False) for rule in plan_cascade(documents, rules, sample_rows)]
-    return documents.where(F.coalesce(*verdicts, F.lit(True)))
+    return documents.where(_first_rejection(documents, rules, sample_rows).isNull())
+
+
+def _first_rejection(
+    documents: DataFrame, rules: Rules | None, sample_rows: int, measures: Mapping[str, Column] | None = None
+) -> Column:
+    def cascade(conditions: Rules, order: list[RuleProfile]) -> Column:
+        return F.coalesce(*(F.when(conditions[rule.name], rule.name) for rule in order), F.lit(None).cast("string"))
+
+    if rules is not None:
+        return cascade(rules, plan_cascade(documents, rules, sample_rows, measures))
+    shared = {name: measure for name, measure in text_measures().items() if name in _SHARED_MEASURES}
+    order = plan_cascade(documents, standard_rules({name: F.col(name) for name in shared}), sample_rows, shared)
+    return let(
+        F.struct(*(measure.alias(name) for name, measure in shared.items())),
+        lambda known: cascade(standard_rules({name: known[name] for name in shared}), order),
+    )
 
 
 def plan_cascade(
@@ -149,7 +169,13 @@ def order_rules(costs: Mapping[str, float], verdicts: Mapping[frozenset[str], in
     return order
 
 
-def _words_in_repeated_windows(words: Column, size: int = 3) -> Column:
+def _repeated_words_at_most(words: Column) -> Column:
+    """A bound that needs no sort and clears ordinary prose: a repeat covers itself and one earlier window."""
+    hashes = map_windows(words, _PHRASE_WORDS, lambda window, _: F.xxhash64(window))
+    return let(hashes, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long") * 2 * _PHRASE_WORDS
+
+
+def _words_in_repeated_windows(words: Column, size: int = _PHRASE_WORDS) -> Column:
     """Sorting the windows puts equal ones side by side, so a long text takes O(n log n)."""
 
     def covered(ordered: Column) -> Column:

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -5,8 +7,8 @@ from pyspark.sql import functions as F
 from cohortflow.definitions import definition
 from cohortflow.llm import queries
 from cohortflow.llm.quality_rules import apply_rules, order_rules, passing_documents, plan_cascade
-from tests.comparison import assert_matches_sql, rows_of
-from tests.llm.texts import ODD_TEXTS, prose
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.llm.texts import ODD_TEXTS, prose, words_in
 
 CLEAN = prose(1, 100)
 
@@ -29,6 +31,28 @@ def test_each_rule_rejects_its_own_fault(documents):
     assert [row[1:] for row in rows_of(judged, "doc_id", "rejected_by", "kept")] == expected
 
 
+def plainly_kept(text):
+    words, lines = words_in(text), [line for line in (text or "").split("\n") if words_in(line)]
+    letters, windows = "".join(words), list(zip(words, words[1:], words[2:]))
+    times = Counter(windows)
+    repeated = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    return (
+        len(words) >= 50
+        and 2 * len(repeated) <= len(words)
+        and 4 * sum(map(letters.count, "#*$%&|<>")) <= len(words)
+        and 2 * len(set(lines)) >= len(lines)
+        and 2 <= len(letters) / len(words) <= 15
+        and 2 * sum(map(str.isupper, letters)) <= len(letters) <= 2 * sum(map(str.isalpha, letters))
+    )
+
+
+def test_verdicts_equal_plain_rules_whatever_other_columns_are_called(documents, corpus):
+    texts = [*list(corpus.values())[:500], *SPOILT.values(), *ODD_TEXTS]
+    clashing = dict.fromkeys(["rejected_by", "kept", "n_words", "word_chars"], F.lit("mine"))
+    judged = apply_rules(documents(enumerate(texts)).withColumns(clashing)).select("doc_id", "kept", "n_words")
+    assert_same_rows(judged, [(key, plainly_kept(text), "mine") for key, text in enumerate(texts)])
+
+
 def test_passing_rows_are_unchanged(documents):
     rows = documents([(None, CLEAN), (1, CLEAN), (1, CLEAN), (2, None)]).withColumn("kept", F.lit("mine"))
     assert rows_of(passing_documents(rows)) == [(key, CLEAN, "mine") for key in (None, 1, 1)]
