@@ -9,6 +9,7 @@ import numpy as np
 from cohortflow.llm.batches import offsets_of, owners_of, run_starts
 from cohortflow.llm.bitslices import LANES, pack_lanes
 
+_BLOCK = 16
 _BELOW = (np.uint64(1) << np.arange(LANES, dtype=np.uint64)) - np.uint64(1)
 
 
@@ -38,11 +39,44 @@ class WaveletTree:
         return positions
 
 
+class RangeMinima:
+    """The smallest value of any stretch of a sequence, in space proportional to its length.
+
+    Each value knows the minimum from it to either end of its block. Only whole blocks have a table of minima for every
+    power of two.
+    """
+
+    def __init__(self, values: np.ndarray):
+        blocks = np.pad(values, (0, -len(values) % _BLOCK), "edge").reshape(-1, _BLOCK)
+        self._values, self._from_start = values, np.minimum.accumulate(blocks, axis=1).ravel()
+        self._to_end = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+        self._spans = np.empty((len(blocks).bit_length(), len(blocks)), values.dtype)
+        self._spans[0] = self._to_end[::_BLOCK]
+        for level, halves in enumerate(self._spans[:-1]):
+            self._spans[level + 1] = np.minimum(halves, np.roll(halves, -(1 << level)))
+
+    def between(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The minimum from each `low` up to its `high`, which must be greater."""
+        first, last = low // _BLOCK + 1, (high - 1) // _BLOCK
+        smallest = np.minimum(self._to_end[low], self._from_start[high - 1])
+        wide = np.flatnonzero(first < last)
+        level = np.frexp(last[wide] - first[wide])[1] - 1
+        inner = np.minimum(self._spans[level, first[wide]], self._spans[level, last[wide] - (1 << level)])
+        smallest[wide] = np.minimum(smallest[wide], inner)
+
+        narrow = np.flatnonzero(first > last)
+        smallest[narrow] = self._values[low[narrow]]
+        for step in range(1, _BLOCK):
+            narrow = narrow[low[narrow] + step < high[narrow]]
+            smallest[narrow] = np.minimum(smallest[narrow], self._values[low[narrow] + step])
+        return smallest
+
+
 class FmIndex:
     """Indexes passages of `symbols` from 0 up, which lie end to end with these `lengths` and come from these `sources`.
 
     The passages themselves and their suffix array are not kept: only the Burrows-Wheeler transform in a wavelet tree,
-    and the smallest source of each stretch of sorted suffixes whose length is a power of two.
+    and the sources of the sorted suffixes.
     """
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray, sources: np.ndarray):
@@ -50,11 +84,8 @@ class FmIndex:
         suffixes = _sorted_suffixes(text)
         self._size, self._alphabet = len(text), int(text.max())
         self._transform = WaveletTree(text[suffixes - 1])
-
-        self._smallest = np.empty((self._size.bit_length(), self._size), np.min_scalar_type(sources.max()))
-        self._smallest[0] = sources[owners_of(lengths + 1)[suffixes]]
-        for level, halves in enumerate(self._smallest[:-1]):
-            self._smallest[level + 1] = np.minimum(halves, np.roll(halves, -(1 << level)))
+        narrow_sources = sources.astype(np.min_scalar_type(sources.max()))
+        self._sources = RangeMinima(narrow_sources[owners_of(lengths + 1)[suffixes]])
 
     def matching_statistics(self, symbols: np.ndarray, ends: np.ndarray, before: np.ndarray, limit: int) -> np.ndarray:
         """How many symbols up to each of `ends`, at most `limit`, occur together in a source smaller than `before`.
@@ -68,15 +99,11 @@ class FmIndex:
             wanted = symbols[ends[alive] - length + 1] + 1
             bounds = self._transform.sorted_position(wanted, bounds)
             occurs = np.flatnonzero((bounds[0] < bounds[1]) & (wanted <= self._alphabet))
-            earlier = occurs[self._smallest_source(*bounds.take(occurs, axis=1)) < before[alive[occurs]]]
+            earlier = occurs[self._sources.between(*bounds.take(occurs, axis=1)) < before[alive[occurs]]]
             alive, bounds = alive[earlier], bounds.take(earlier, axis=1)
             matched[alive] = length
         return matched
 
-    def _smallest_source(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        level = np.frexp(high - low)[1] - 1
-        return np.minimum(self._smallest[level, low], self._smallest[level, high - (1 << level)])
-
 
 def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
     """The suffix array, by prefix doubling. Each 0 ends a passage and ranks by its position, which breaks all ties."""

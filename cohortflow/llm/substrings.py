@@ -61,13 +61,14 @@ def remove_repeats(
     Windows are judged on the input, whatever its white space. A removed word takes the white space after it along;
     all else stays as it was. Every row gives one row, with `n_words` and `n_removed` added or replaced and all other
     columns kept. A null text stays null and has no words. Rows that share an id don't count as earlier than each
-    other, and a row without one is neither changed nor compared with.
+    other, and a row without one is neither changed nor compared with. Texts of any length are searched whole, and an
+    empty table gives no row.
     """
     intervals = repeated_intervals(documents, window, passages_per_anchor)
     cuts = F.collect_set(F.struct("start", "end")).alias("cuts")
     per_row = materialize_and_release(intervals.groupBy(*_ROW).agg(cuts))
     kept = documents.drop("n_words", "n_removed")
-    rows = kept.select(F.struct("*").alias("row"), *_row_key()).join(per_row.hint("shuffle_hash"), _ROW, "left")
+    rows = kept.select(F.struct("*").alias("row"), *_row_key()).join(per_row.hint("merge"), _ROW, "left")
     schema = StructType(kept.schema.toNullable().fields + StructType.fromDDL("n_words long, n_removed long").fields)
     return map_batches(rows.select("row", "cuts"), _without_cuts, schema)
 
@@ -101,7 +102,7 @@ def repeated_intervals(
         .agg(F.collect_set(F.struct("anchor", "start", "end", F.isnotnull("count").alias("crowded"))).alias("wanted"))
     )
     cut = map_batches(
-        texts.join(wanted.hint("shuffle_hash"), _ROW).sortWithinPartitions(*_ROW),
+        texts.join(wanted.hint("merge"), _ROW).sortWithinPartitions(*_ROW),
         partial(_cut_passages, window),
         f"anchor long, passage string, {_PLACE}",
     )
