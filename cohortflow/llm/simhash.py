@@ -26,6 +26,7 @@ from cohortflow.llm.batches import (
 )
 from cohortflow.llm.bitslices import ALL_LANES, LANES, LaneCounter, pack_lanes, unpack_lanes
 from cohortflow.llm.columns import let, map_windows, whole_text, words_of
+from cohortflow.operators.bloom import certainly_not_among, possibly_among
 from cohortflow.operators.graph import connected_components
 from cohortflow.operators.joins import broadcast_if_small, salted_join
 from cohortflow.workspace import materialize_as_table
@@ -67,7 +68,8 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimH
 
     A text with too few words is a single shingle. One that is null or has no words has the fingerprint 0, which links
     like any other. Repeated rows are repeated in the result. A row without an id takes part in links, and its component
-    is null only if no member has one. Other columns are ignored.
+    is null only if no member has one. Texts of any length count whole, an empty table gives no row, and other
+    columns are ignored.
     """
     return _grouped(documents, settings).select("doc_id", "fingerprint", "component_id")
 
@@ -75,11 +77,15 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimH
 def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Keep exactly one row of each group, with its columns unchanged: that with the smallest id, a null id last."""
     preference = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "variant")
-    chosen = _grouped(documents, settings).groupBy("root").agg(F.min(preference).alias("first"))
-    # With one plain key, merging the repeated rows and choosing among the rest take a single shuffle of the texts.
+    members = materialize_as_table(_grouped(documents, settings).select("doc_id", "variant", "root"))
+    chosen = members.groupBy("root").agg(F.min(preference).alias("first"))
+    # With one plain key, merging the repeated rows and choosing among the rest take a single shuffle.
     keys = materialize_as_table(chosen.select(F.concat_ws(" ", "first.doc_id", "first.variant").alias("key")))
+    surplus = materialize_as_table(members.select(F.concat_ws(" ", "doc_id", "variant").alias("key")).exceptAll(keys))
+    # Only the texts that may have to go are shuffled at all.
     rows = documents.select(F.concat_ws(" ", *_row_key()).alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(keys, "key", "left_semi").select("row.*")
+    doubtful = possibly_among(rows, surplus, ["key"]).dropDuplicates(["key"]).join(keys, "key", "left_semi")
+    return certainly_not_among(rows, surplus, ["key"]).union(doubtful).select("row.*")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
