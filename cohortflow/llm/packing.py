@@ -49,7 +49,7 @@ def token_pieces(
 
     Returns `doc_id`, `piece` from 0, the `start` of the piece among the document's tokens, its `length`, and its
     `token_ids` as little-endian unsigned 32-bit integers. A null or empty text is just the end id. Every row is
-    tokenised, whether its id is null or repeated. Other columns are ignored.
+    tokenised, whether its id is null or repeated, and an empty table gives none. Other columns are ignored.
     """
     definition = broadcast_file(documents.sparkSession, tokenizer_path)
 
@@ -71,7 +71,8 @@ def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pieces_per_group:
     """Give each row a `sequence_id` and an `offset` there, so that the rows' `length`s fill sequences without gaps.
 
     All other columns are kept, and repeated rows are placed separately. Both new columns are null for a row whose
-    length is null, not positive or above `max_tokens`.
+    length is null, not positive or above `max_tokens`. Which of several rows of one length takes which place follows
+    the input's partitioning. An empty table gives no row.
     """
     ship_library(pieces.sparkSession)
     whole_rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
@@ -94,7 +95,10 @@ def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pieces_per_group:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed token pieces: its `token_ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per sequence of packed token pieces: its `token_ids`, and the `doc_ids` and `offsets` of its pieces.
+
+    Rows that weren't placed are left out, a null `doc_id` stays null, no rows give none, and other columns are ignored.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     sequences = packed.where(F.isnotnull("sequence_id")).groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

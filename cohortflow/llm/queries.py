@@ -60,6 +60,12 @@ def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences of these documents, with their tokens."""
+    pieces = packing.token_pieces(documents, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    return packing.assemble_sequences(packing.pack(pieces))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The packing plan of all documents."""
     return packing_plan(_texts(spark, data_dir), tokenizer_dir)
