@@ -1,19 +1,26 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before kept, and its result is written as Parquet before the next starts,
-so a failure costs one stage at most. All but the last return the columns of the documents. What a stage does with
-null, empty and repeated rows is stated by the operator that it calls.
+Each stage takes the documents that the one before kept, and its result is written as Parquet before the next starts.
+All but the last return the columns of the documents, and each turns an empty table into an empty one. What a stage does
+with null, very long and repeated rows is stated by the operator that it calls.
+
+`run` returns only the plan of the sequences. `prepare_corpus` keeps the cleaned documents and the sequences themselves.
 """
 
+import sys
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow import build_session
 from cohortflow.llm.quality_model import fluent_documents
 from cohortflow.llm.quality_rules import passing_documents
-from cohortflow.llm.queries import packing_plan, read_table, trusted_ids
+from cohortflow.llm.queries import packing_plan, read_table, training_sequences, trusted_ids
 from cohortflow.llm.simhash import drop_near_duplicates
 from cohortflow.llm.substrings import remove_repeats
-from cohortflow.workspace import materialize_and_release
+from cohortflow.sources.exports import Export
+from cohortflow.workspace import materialize_and_release, temporary_tables
 
 
 def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +29,7 @@ def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that surprise a model of the trusted ones among them; none if too few are trusted."""
+    """Drop the documents that surprise a model of the trusted ones among them more than is usual in their `lang`."""
     return fluent_documents(docs, trusted_ids(spark, sf_dir))
 
 
@@ -63,3 +70,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_and_release(stage(spark, docs, sf_dir))
     return docs
+
+
+def prepare_corpus(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Keep each cleaning stage's documents under its name in `output_dir`, and return the stored `sequences`.
+
+    A folder appears only when it is complete. So a run that was stopped goes on after its last finished stage, and
+    other input needs another `output_dir`.
+    """
+
+    def stored(name: str, compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+        export = Export(spark, output_dir, name)
+        if not export.exists():
+            with temporary_tables(spark):
+                export.publish_parquet(compute(*arguments))
+        return spark.read.parquet(export.path)
+
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = stored(name, stage, spark, docs, sf_dir)
+    return stored("sequences", training_sequences, docs)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("usage: corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER")
+    print(prepare_corpus(build_session(), *sys.argv[1:]).count(), "sequences")
