@@ -70,3 +70,33 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir, co
     assert {key: words_in(text) for key, text in cut.items()} == left
     pieces = [(*place, zlib.crc32(ids)) for *place, ids in plain_pieces(cut.items(), queries.WORD_TOKENIZER, 2048)]
     assert_same_rows(plan.drop("sequence_id", "offset"), pieces)
+
+
+def test_stored_sequences_hold_the_stored_documents_and_a_restart_skips_finished_stages(
+    spark, frame, tmp_path, out, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    # The last text is garbled on purpose, in a way that no rule can see.
+    garbled = prose(99, 80).translate(str.maketrans("aeiou", "qxzwj"))
+    rows = [*((key, prose(key, 80), "aa") for key in range(60)), (60, prose(0, 80), "aa"), (61, garbled, "aa")]
+    frame("doc_id long, text string, lang string", rows).coalesce(2).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(50).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+
+    stages = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.prepare_corpus(spark, str(tmp_path), out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    sequences = corpus_pipeline.prepare_corpus(spark, str(tmp_path), out).collect()
+
+    kept = [rows_of(spark.read.parquet(f"{out}/{name}"), "doc_id", "text") for name, _ in stages[:-1]]
+    assert list(map(len, kept)) == [62, 61, 60, 60]
+    found = [
+        (doc_id, bytes(row.token_ids[4 * start : 4 * end]))
+        for row in sequences
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], 2048])
+    ]
+    assert_same_rows(found, [(key, ids) for key, *_, ids in plain_pieces(kept[-1], queries.WORD_TOKENIZER, 2048)])
