@@ -5,12 +5,12 @@ PROPRIETARY = "proprietary"
 
 # For each family, the names that it goes by.
 NAMES = {
-    "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPLv3", "AGPL-3.0"],
+    "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3", "AGPL-3.0-or-later"],
     "Apache": ["Apache License", "Apache Software License", "Apache-2.0"],
     "Artistic": ["Artistic License", "Artistic-2.0"],
     "Boost": ["Boost Software License", "BSL-1.0"],
     "BSD": ["BSD License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"],
-    "CC-BY": ["Creative Commons Attribution", "CC BY"],
+    "CC-BY": ["Creative Commons Attribution", "CC BY 2.0", "CC BY 2.5", "CC BY 3.0", "CC BY 4.0"],
     "CC-BY-NC": [
         "Creative Commons Attribution-NonCommercial",
         "Creative Commons Attribution-NonCommercial-NoDerivatives",
@@ -24,16 +24,31 @@ NAMES = {
     "CDDL": ["Common Development and Distribution License", "CDDL-1.0"],
     "EPL": ["Eclipse Public License", "EPL-1.0", "EPL-2.0"],
     "GFDL": ["GNU Free Documentation License", "GNU FDL", "GFDL"],
-    "GPL": ["GNU General Public License", "GNU GPL", "GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0"],
+    "GPL": ["GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3", "GPL-2.0-only", "GPL-3.0"],
     "ISC": ["ISC License"],
-    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL", "LGPLv3"],
     "MIT": ["MIT License", "Expat License"],
-    "MPL": ["Mozilla Public License", "MPL-2.0"],
+    "MPL": ["Mozilla Public License", "MPL-1.1", "MPL-2.0"],
     "PSF": ["Python Software Foundation License", "PSF-2.0"],
     "public-domain": ["CC0", "Creative Commons Zero", "Unlicense"],
     "Zlib": ["zlib License"],
 }
 
+# Names that are also ordinary words or other things' names, and the phrases within which they mean a licence.
+SHORT_NAMES = {"Apache": "Apache", "BSD": "BSD", "CC-BY": "CC BY", "ISC": "ISC", "MIT": "MIT", "Zlib": "zlib"}
+NAMING_PHRASES = [
+    "License: {}",
+    "SPDX-License-Identifier: {}",
+    "Licensed under {}",
+    "Released under the {}",
+    "{} license",
+    "{}-licensed",
+]
+
+# Sentences that offer a choice of two licences. Its conjunction is then phrase enough for a short name.
+CHOICES = ["SPDX-License-Identifier: {} OR {}", "License: {} and {}", "Dual licensed under the {} or {} licenses."]
+CONJOINED = ["or {}", "and {}", "the {} or", "the {} and"]
+
 # Sentences that put a work under the licence named.
 ANNOUNCEMENTS = [
     "{}",
@@ -62,13 +77,9 @@ NOTICES = {
     ],
     "GFDL": ["with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts."],
     "GPL": ["You should have received a copy of the GNU General Public License along with this program."],
-    "ISC": [
-        "SPDX-License-Identifier: ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
-    ],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
     "LGPL": ["You should have received a copy of the GNU Lesser General Public License along with this library."],
     "MIT": [
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy",
         "The above copyright notice and this permission notice shall be included in all copies",
     ],
@@ -116,4 +127,47 @@ LOOKALIKES = [
     "Copyright law differs between countries.",
     "Licensed under the Example Public License, version 2.",
     "See the LICENSE file for the terms.",
+    "The dose was lowered to 5 cc by her doctor.",
+    "The MIT press office released a statement.",
+    "He applied to Yale and MIT, and will go to Brown or MIT.",
+    "The router runs Linux or BSD, with nginx or Apache.",
+    "The Navajo and Apache share a border.",
+    "The ISC meets in spring.",
+    "Version 2.0 was released under great pressure, and 3.0 and 4.0 followed.",
 ]
+
+# Sentences that the classifier doesn't learn from, with their families. They calibrate its probabilities.
+CALIBRATION = {
+    "Everything in this repository may be reused as the MIT license allows.": ["MIT"],
+    "The plug-in is MIT licensed, like its predecessor.": ["MIT"],
+    "You are welcome to fork it, as it carries the Apache 2.0 license.": ["Apache"],
+    "Contributions are accepted on the terms of the Apache License.": ["Apache"],
+    "This is GPL software, so changes must be shared.": ["GPL"],
+    "Copying is allowed as laid down in the GNU General Public License, edition 2.": ["GPL"],
+    "The bindings fall under the LGPL, the tools under the MIT License.": ["LGPL", "MIT"],
+    "Running it as a service triggers the AGPL.": ["AGPL"],
+    "Our code has the three-clause BSD license.": ["BSD"],
+    "Choose either MPL-2.0 or GPL-2.0, as suits you.": ["GPL", "MPL"],
+    "Map data: the surveyors (CC BY 4.0)": ["CC-BY"],
+    "Open access article, reusable with a Creative Commons Attribution licence.": ["CC-BY"],
+    "Answers on this forum are CC BY-SA 3.0.": ["CC-BY-SA"],
+    "Teachers may copy these sheets (CC BY-NC-SA).": ["CC-BY-NC"],
+    "Republish our stories unchanged, CC BY-ND 4.0.": ["CC-BY-ND"],
+    "The manual can be copied under the GFDL.": ["GFDL"],
+    "I waive my rights to these icons via CC0.": ["public-domain"],
+    "Copyright the publisher; all rights reserved worldwide.": [PROPRIETARY],
+    "Texte et photos: tous droits réservés": [PROPRIETARY],
+    "The IDE itself has the Eclipse Public License.": ["EPL"],
+    "He got his pilot's license while teaching at MIT.": [],
+    "Apache scouts served under the general.": [],
+    "Komm mit, wir gehen alle zusammen.": [],
+    "The bore grew to 600 cc by 1960.": [],
+    "Members of the public need no license to attend.": [],
+    "All parking is reserved for staff with access rights.": [],
+    "The software is distributed on two discs.": [],
+    "She was released under the terms of the treaty.": [],
+    "A copy of the notice was sent to any person who asked.": [],
+    "The poet took some artistic liberties with the source.": [],
+    "Gnu herds cross the public road in general.": [],
+    "Free documentation is available at the desk.": [],
+}

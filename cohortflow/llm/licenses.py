@@ -1,12 +1,14 @@
 """Finding licence notices with a paragraph classifier that runs as built-in column expressions.
 
-A multinomial logistic regression over word unigrams and bigrams names a paragraph's licence family, or calls it
-unknown. A prediction stands only if the paragraph also holds most of one of that family's templates. The model is small
-and is compiled into the expression, so a scan is a single pass with no join, shuffle or Python.
+A logistic regression over word unigrams and bigrams has one output for each licence family, so a paragraph can name
+several, and is unknown if it names none. A prediction stands only if the paragraph also holds most of one of that
+family's templates. The model is small and is compiled into the expression, so a scan is a single pass with no join,
+shuffle or Python.
 """
 
+import json
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
@@ -14,9 +16,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.logic import first_match
+from cohortflow.llm import license_templates as known
 from cohortflow.llm.columns import let, map_windows, whole_text
 from cohortflow.llm.descent import minimize
-from cohortflow.llm.license_templates import ANNOUNCEMENTS, LOOKALIKES, NAMES, NOTICES, PROPRIETARY
+from cohortflow.llm.license_templates import PROPRIETARY
 
 UNKNOWN = "unknown"
 MIN_SIMILARITY = 0.75
@@ -29,23 +33,39 @@ PARAGRAPH_BREAK = r"""(?x) \n (?:
     | (?= \h*+ (?: [-•] | [\p{L}-]++ : ) \h )     # a list item or a named field
 )"""
 
-# A reservation of rights that a licence follows within so many paragraphs is just that licence's copyright header.
+# A reservation of rights that a grant follows within so many paragraphs is just that licence's copyright header.
 _HEADER_PARAGRAPHS = 5
 
+# A paragraph grants the licence that it names if it has one of these words, or is nothing but a heading.
+GRANTING_WORDS = "governed granted licensed permitted redistributions spdx subject under".split()
+HEADING_WORDS = "the version . v2 v3 2 3".split()
+
+# It denies an open licence if it has one of these phrases, or one of these words and no granting one.
+DENYING_PHRASES = ["not available", "not covered", "not licensed", "not released", "not under", "no longer"]
+DENYING_WORDS = ["never", "unlike"]
+
+# Version numbers, words, and the full stops that end sentences, across which no name runs.
+TOKEN = r"[0-9]\.[0-9]|[\p{L}\p{N}]+|\.(?!\S)"
+
 # Words that, like numbers, are a feature only next to a more telling one.
 _FILLERS = frozenset(
     """
-    a above all along an and any are as at be by can for from has have he if in into is it last may me new no not of on
-    one or she should that the then they this to under use was were with without you
+    . a above all along an and any are as at be by can for from has have he if in into is it last may me new no not of
+    on one or she should that the then they this to under use was were with without you
     """.split()
 )
-_RIDGE = 1e-4
-_HOLDOUT_ONE_IN = 4
+_RIDGE = 2e-6
+# Dear negative weights keep one licence's name from counting against another's, except where it must.
+_NEGATIVE_PENALTY = 2e-4
+_MIXED_EXAMPLES = 500
 
 
 @dataclass(frozen=True, eq=False)
 class LicenseModel:
-    """A row of `weights` per feature and a column per family, with the unknown class first."""
+    """A row of `weights` per feature and a column per family.
+
+    A template is a family with the word pairs of one of its names or sentences, or with a name's only word.
+    """
 
     families: list[str]
     features: list[str]
@@ -55,29 +75,32 @@ class LicenseModel:
 
 
 def train_license_model(spark: SparkSession, seed: int = 0) -> LicenseModel:
-    """Fit the classifier to the templates and to damaged copies of them, some 2,000 sentences in all.
+    """Fit the classifier to the templates and to damaged and mixed copies of them, some 4,000 sentences in all.
 
-    A share of the damaged ones is held out. On those a temperature and the unknown class's offset are chosen, so that
-    the probabilities are calibrated.
+    Its probabilities, and with them that of the unknown class, are then calibrated on separately written sentences.
     """
-    templates = [(family, text) for table in (NAMES, NOTICES) for family, texts in table.items() for text in texts]
+    sentences = [*_pairs(known.NAMES), *_pairs(known.NOTICES), *_short_namings(known.CONJOINED)]
     whole, damaged = _examples(random.Random(seed))
-    examples = templates + whole + damaged
-    grams = _grams_of(spark, (text for _, text in examples))
-    features = sorted({gram for found in grams[: -len(damaged)] for gram in found if _telling_words(gram)})
-    families = [UNKNOWN, *sorted({family for family, _ in templates})]
-
-    matrix = np.array([[*(feature in found for feature in features), True] for found in grams], np.float32)
-    truth = np.array([[family == name for name in families] for family, _ in examples])
-    held_out = np.zeros(len(examples), bool)
-    held_out[-len(damaged) :: _HOLDOUT_ONE_IN] = True
-    weights = _fit_softmax(matrix[~held_out], truth[~held_out])
-    sharpness, offset = _calibrate(matrix[held_out] @ weights, truth[held_out])
-    weights = weights * sharpness
-    weights[-1, 0] += offset
-
-    template_features = [(family, sorted(found.intersection(features))) for (family, _), found in zip(templates, grams)]
-    return LicenseModel(families, features, weights[:-1].round(3), weights[-1].round(3), template_features)
+    examples = [*whole, *damaged, *((own, text) for text, own in known.CALIBRATION.items())]
+    grams = _grams_of(spark, (text for _, text in examples + sentences))
+    features = sorted({gram for found in grams[: len(whole)] for gram in found if _telling_words(gram)})
+    families, columns = sorted({family for family, _ in sentences}), {name: at for at, name in enumerate(features)}
+
+    matrix = np.zeros((len(examples), len(features) + 1), np.float32)
+    for row, found in zip(matrix, grams):
+        row[[*(columns[gram] for gram in found & columns.keys()), -1]] = 1
+    truth = np.array([[name in own for name in families] for own, _ in examples])
+    learned = len(whole) + len(damaged)
+    weights = _fit_logistic(matrix[:learned], truth[:learned])
+    sharpness, offset = _calibrate(matrix[learned:] @ weights, truth[learned:])
+    weights *= sharpness
+    weights[-1] += offset
+
+    templates = []
+    for (family, _), found in zip(sentences, grams[len(examples) :]):
+        own = sorted(found & columns.keys())
+        templates.append((family, [gram for gram in own if " " in gram and "." not in gram.split()] or own))
+    return LicenseModel(families, features, weights[:-1].round(2), weights[-1].round(2), templates)
 
 
 def scan_licenses(
@@ -88,81 +111,95 @@ def scan_licenses(
 ) -> DataFrame:
     """Add or replace `notices`, and `licenses` with the sorted families of those that apply, from all of `text`.
 
-    A notice has its `paragraph` number from 0, its `family` and `probability`, and its `similarity`: the largest share
-    of a template's features that it holds. From `min_similarity` up it is `confirmed`. It then `applies`, unless it is
-    the "All rights reserved" above an open licence. A paragraph names one family at most, the first in
-    `model.families` on a tie. Both lists are empty for a null or empty text. Every row gives one row, with its other
-    columns unchanged. `paragraph_break` is a regular expression.
+    A paragraph has a notice for each `family` that it likelier names than not, the likeliest first and ties by name. A
+    notice has its `paragraph` number from 0, its `probability`, and its `similarity`: the largest share of a template
+    that the paragraph holds. From `min_similarity` up it is `confirmed`. It then `applies`, unless the paragraph's
+    `stance` denies it, or it is the "All rights reserved" above a paragraph that grants an open licence.
+
+    Both lists are empty for a null or empty text. Every row gives one row, with its other columns unchanged, so an
+    empty table gives none. `paragraph_break` is a regular expression.
     """
     paragraphs = F.split(_normalized(whole_text()), paragraph_break)
-    cues = sorted({word for feature in model.features for word in _telling_words(feature)})
-
-    def notice(paragraph: Column, number: Column) -> Column:
-        # Without any such word a paragraph has no feature, which leaves it to the bias: unknown.
-        return let(
-            _tokens(paragraph),
-            lambda tokens: F.when(
-                F.exists(tokens, lambda token: token.isin(cues)),
-                let(
-                    F.filter(_grams(tokens), lambda gram: gram.isin(model.features)),
-                    lambda features: _classified(features, number, model, min_similarity),
-                ),
-            ),
+    cues = sorted({word for _, own in model.templates for gram in own for word in _telling_words(gram)})
+
+    def notices_of(tokens: Column, number: Column) -> Column:
+        features = F.filter(_grams(tokens), lambda gram: gram.isin(model.features))
+        # Without a word of any template, a paragraph can't be confirmed as anything.
+        return F.when(
+            F.exists(tokens, lambda token: token.isin(cues)),
+            let(features, lambda found: _classified(found, number, _stance(tokens, cues), model, min_similarity)),
         )
 
-    notices = F.filter(F.transform(paragraphs, notice), lambda found: found.family != UNKNOWN)
+    by_paragraph = F.transform(paragraphs, lambda text, at: let(_tokens(text), lambda tokens: notices_of(tokens, at)))
     applying = F.filter("notices", lambda found: found.applies).family
-    scanned = documents.withColumn("notices", let(notices, _mark_applying))
+    scanned = documents.withColumn("notices", let(F.flatten(F.array_compact(by_paragraph)), _mark_applying))
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct(applying)))
 
 
+def _stance(tokens: Column, cues: list[str]) -> Column:
+    """Whether a paragraph 'grants', 'denies' or only 'mentions' what it names."""
+    has_grant = F.arrays_overlap(tokens, _literal(GRANTING_WORDS))
+    stances = [
+        (F.arrays_overlap(_grams(tokens), _literal(DENYING_PHRASES)), "denies"),
+        (has_grant | F.forall(tokens, lambda token: token.isin([*cues, *HEADING_WORDS])), "grants"),
+        (F.arrays_overlap(tokens, _literal(DENYING_WORDS)), "denies"),
+    ]
+    return first_match(stances, "mentions")
+
+
 def _mark_applying(notices: Column) -> Column:
     """Mark each notice with whether it `applies`."""
 
     def marked(notice: Column, at: Column) -> Column:
-        def grants(later: Column) -> Column:
-            is_near = later.paragraph - notice.paragraph <= _HEADER_PARAGRAPHS
-            return is_near & later.confirmed & (later.family != PROPRIETARY)
+        def opens_up(later: Column) -> Column:
+            is_near = (later.paragraph - notice.paragraph).between(0, _HEADER_PARAGRAPHS)
+            return is_near & later.confirmed & (later.stance == "grants") & (later.family != PROPRIETARY)
 
-        is_header = (notice.family == PROPRIETARY) & F.exists(F.slice(notices, at + 2, _HEADER_PARAGRAPHS), grants)
-        return notice.withField("applies", notice.confirmed & ~is_header)
+        # Within its own paragraph, the grant may have been listed first.
+        around = F.slice(notices, F.greatest(at - 1, F.lit(1)), 2 * _HEADER_PARAGRAPHS)
+        is_void = F.when(notice.family == PROPRIETARY, F.exists(around, opens_up)).otherwise(notice.stance == "denies")
+        return notice.withField("applies", notice.confirmed & ~is_void)
 
     return F.transform(notices, marked)
 
 
-def _classified(features: Column, number: Column, model: LicenseModel, min_similarity: float) -> Column:
-    width = len(model.families)
-    names, weights = _literal(model.features), _literal(model.weights.ravel()).cast("array<double>")
-    templates = F.array(
-        *(F.struct(F.lit(family).alias("family"), _literal(own).alias("features")) for family, own in model.templates)
+def _classified(features: Column, number: Column, stance: Column, model: LicenseModel, min_similarity: float) -> Column:
+    width, names, weights = len(model.bias), _literal(model.features), _literal(model.weights.ravel())
+    templates = F.from_json(
+        F.lit(json.dumps([{"family": family, "features": own} for family, own in model.templates])),
+        "array<struct<family: string, features: array<string>>>",
     )
 
     def add_weights(logits: Column, feature: Column) -> Column:
         first = ((F.array_position(names, feature) - 1) * width + 1).cast("int")
-        return F.zip_with(logits, F.slice(weights, first, width), lambda so_far, weight: so_far + weight)
-
-    def likeliest(logits: Column) -> Column:
-        total = F.aggregate(logits, F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - F.array_max(logits)))
-        family = F.element_at(_literal(model.families), F.array_position(logits, F.array_max(logits)).cast("int"))
-        return F.struct(family.alias("family"), (1 / total).alias("probability"))
+        own = F.slice(weights.cast("array<double>"), first, width)
+        return F.zip_with(logits, own, lambda so_far, weight: so_far + weight)
 
-    def checked(best: Column) -> Column:
+    def notice(likely: Column) -> Column:
         shares = F.transform(
-            F.filter(templates, lambda template: template.family == best.family),
+            F.filter(templates, lambda template: template.family == likely.family),
             lambda template: F.size(F.array_intersect(template.features, features)) / F.size(template.features),
         )
         return let(
             F.array_max(shares),
             lambda similarity: F.struct(
                 number.alias("paragraph"),
-                best.family.alias("family"),
-                F.round(best.probability, 4).alias("probability"),
+                likely.family.alias("family"),
+                F.round(1 / (1 + F.exp(likely.doubt)), 4).alias("probability"),
                 F.round(similarity, 4).alias("similarity"),
                 (similarity >= min_similarity).alias("confirmed"),
+                stance.alias("stance"),
             ),
         )
 
-    return let(F.aggregate(features, _literal(model.bias).cast("array<double>"), add_weights, likeliest), checked)
+    def notices(logits: Column) -> Column:
+        doubts = F.transform(
+            _literal(model.families), lambda family, at: F.struct((-logits[at]).alias("doubt"), family.alias("family"))
+        )
+        likely = F.sort_array(F.filter(doubts, lambda one: one.doubt < 0))
+        return F.when(F.array_max(logits) > 0, F.transform(likely, notice))
+
+    return F.aggregate(features, _literal(model.bias).cast("array<double>"), add_weights, notices)
 
 
 def _literal(values: Iterable) -> Column:
@@ -175,7 +212,7 @@ def _normalized(text: Column) -> Column:
 
 
 def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
 def _grams(tokens: Column) -> Column:
@@ -192,40 +229,69 @@ def _telling_words(gram: str) -> list[str]:
     return [word for word in gram.split() if word not in _FILLERS and not word.isdigit()]
 
 
-def _examples(chance: random.Random) -> tuple[list[tuple[str, str]], list[tuple[str, str]]]:
-    """Labelled sentences: whole ones, and others that have lost words or gained a neighbour."""
-
-    def thinned(text: str, loss: float) -> str:
-        return " ".join(word for word in text.split() if "{}" in word or chance.random() >= loss)
-
-    def in_company(text: str) -> str:
-        return " ".join(chance.sample([text, thinned(chance.choice(LOOKALIKES), 0.5)], 2))
+def _pairs(texts_by_family: Mapping[str, list[str]]) -> list[tuple[str, str]]:
+    return [(family, text) for family, texts in texts_by_family.items() for text in texts]
 
-    named = [(family, name, form) for family, names in NAMES.items() for name, form in product(names, ANNOUNCEMENTS)]
-    notices = [(family, text) for family, texts in NOTICES.items() for text in texts]
-    others = ["", *LOOKALIKES, *(form.format("Example") for form in ANNOUNCEMENTS[:-1])]
 
-    whole = [(family, form.format(name)) for family, name, form in named] + [(UNKNOWN, text) for text in others]
-    damaged = [(family, in_company(thinned(form, 0.3).format(name))) for family, name, form in named]
-    damaged += [(family, in_company(thinned(text, 0.15 * (len(text) > 40)))) for family, text in notices * 10]
-    damaged += [(UNKNOWN, in_company(thinned(text, 0.5))) for text in others * 10]
-    return whole, chance.sample(damaged, len(damaged))
+def _short_namings(more_phrases: Iterable[str] = ()) -> list[tuple[str, str]]:
+    phrases = [*known.NAMING_PHRASES, *more_phrases]
+    return [(family, phrase.format(name)) for family, name in known.SHORT_NAMES.items() for phrase in phrases]
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+def _examples(chance: random.Random) -> tuple[list[tuple[list[str], str]], ...]:
+    """Labelled sentences: whole ones, and others that have lost words or gained a neighbour."""
 
+    def thinned(text: str, loss: float) -> str:
+        return " ".join(word for word in text.split() if "{}" in word or chance.random() >= loss)
 
-def _fit_softmax(matrix: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    def in_company(text: str) -> str:
+        return " ".join(chance.sample([text, thinned(chance.choice(known.LOOKALIKES), 0.5)], 2))
+
+    def announced(family: str, text: str) -> tuple[list[str], str]:
+        return [family, *[PROPRIETARY] * ("rights" in text or "reserved" in text)], text
+
+    def mixtures(labelled: list[tuple[list[str], str]]) -> list[tuple[list[str], list[str]]]:
+        # The names of the Creative Commons families contain each other, so no mixture has two of them.
+        drawn = (chance.sample(labelled, 2) for _ in range(_MIXED_EXAMPLES))
+        return [(a + b, [one, other]) for (a, one), (b, other) in drawn if not a[0][:2] == b[0][:2] == "CC"]
+
+    short_choices = product(known.SHORT_NAMES.items(), known.CHOICES * 4)
+    named = [(*naming, form) for naming, form in product(_pairs(known.NAMES), known.ANNOUNCEMENTS)]
+    notices = [([family], text) for family, text in _pairs(known.NOTICES) + _short_namings()]
+    others = ["", *known.LOOKALIKES, *(form.format("Example") for form in known.ANNOUNCEMENTS[:-1])]
+
+    whole = [announced(family, form.format(name)) for family, name, form in named] + notices
+    names = [([family], name) for family, name in [*_pairs(known.NAMES), *list(known.SHORT_NAMES.items()) * 5]]
+    whole += [([family], form.format("Example", name)) for (family, name), form in short_choices]
+    damaged = [(own, " ".join(texts)) for own, texts in mixtures(whole)]
+    damaged += [(own, chance.choice(known.CHOICES).format(*texts)) for own, texts in mixtures(names)]
+    damaged += [announced(family, in_company(thinned(form, 0.3).format(name))) for family, name, form in named]
+    damaged += [(own, in_company(thinned(text, 0.15 * (len(text) > 50)))) for own, text in notices * 8]
+    damaged += [([], in_company(thinned(text, 0.5))) for text in others * 10]
+    for family, name in _pairs(known.NAMES):
+        damaged += [([family], phrase.format(name)) for phrase in known.NAMING_PHRASES]
+    return whole + [([], text) for text in others], damaged
+
+
+def _fit_logistic(matrix: np.ndarray, truth: np.ndarray) -> np.ndarray:
     def gradient(weights: np.ndarray) -> np.ndarray:
-        errors = np.exp(_log_softmax(matrix @ weights.astype(matrix.dtype))) - truth
-        return matrix.T @ errors / len(matrix) + _RIDGE * weights
+        errors = (1 + np.tanh(matrix @ weights.astype(matrix.dtype) / 2)) / 2 - truth
+        penalty = _RIDGE * weights + _NEGATIVE_PENALTY * np.clip(weights, -1, 0)
+        penalty[-1] = 0
+        return matrix.T @ errors / len(matrix) + penalty
 
-    return minimize(gradient, np.zeros((matrix.shape[1], truth.shape[1])), steps=200, rate=0.2)
+    # Starting from each family's base rate leaves the weights to say what is special about it.
+    start = np.zeros((matrix.shape[1], truth.shape[1]))
+    start[-1] = np.log(truth.mean(axis=0))
+    return minimize(gradient, start, steps=200, rate=0.3)
 
 
 def _calibrate(logits: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
-    """The factor for all logits and the offset for the unknown class's that make these examples likeliest."""
-    is_unknown = np.arange(truth.shape[1]) == 0
-    grid = product(np.linspace(0.5, 2, 16), np.linspace(-2, 2, 17))
-    return max(grid, key=lambda choice: _log_softmax(logits * choice[0] + is_unknown * choice[1])[truth].sum())
+    """The factor and the offset for the logits that make these examples likeliest, with Platt's cautious targets."""
+    targets = np.where(truth, 1 - 1 / (truth.sum() + 2), 1 / ((~truth).sum() + 2))
+
+    def loss(choice: tuple[float, float]) -> float:
+        scaled = logits * choice[0] + choice[1]
+        return (np.logaddexp(0, scaled) - targets * scaled).sum()
+
+    return min(product(np.linspace(0.5, 2, 16), np.linspace(-2, 2, 17)), key=loss)

@@ -1,12 +1,14 @@
 """The notices written out here are made up for the tests, and worded unlike those that the model learns from."""
 
+import math
 import textwrap
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from cohortflow.llm import queries
-from cohortflow.llm.licenses import UNKNOWN, scan_licenses, train_license_model
+from cohortflow.llm.licenses import TOKEN, UNKNOWN, scan_licenses, train_license_model
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, prose
 
@@ -57,7 +59,44 @@ def test_unseen_wordings_are_named_and_ordinary_text_is_not(model, documents):
 
 
 def test_a_paragraph_without_features_is_unknown(model):
-    assert model.families[model.bias.argmax()] == UNKNOWN
+    assert (model.bias < 0).all()
+
+
+def test_several_licences_short_names_and_denials(model, documents):
+    expected = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
+        "Code is under the Apache License 2.0, and the images are CC BY-NC 4.0.": ["Apache", "CC-BY-NC"],
+        "License: MIT": ["MIT"],
+        "Released under the GPL.": ["GPL"],
+        "SPDX-License-Identifier: LGPL-3.0-or-later": ["LGPL"],
+        "The engine was enlarged to 250 cc by the factory.": [],
+        "Licensed under the Apache License. Mit freundlichen Grüßen": ["Apache"],
+        "All rights reserved.\nWe never use the MIT License here.": ["proprietary"],
+        "All rights reserved.\nOur rivals prefer the MIT License.": ["MIT", "proprietary"],
+        "All rights reserved. Licensed under the MIT License.": ["MIT"],
+    }
+    assert dict(scan_licenses(documents(enumerate(expected)), model).select("text", "licenses").collect()) == expected
+
+
+def plain_scores(text, model):
+    """Every family's probability and similarity."""
+    tokens = regex.findall(TOKEN, text.lower().replace("licence", "license"))
+    grams = {*tokens, *map(" ".join, zip(tokens, tokens[1:]))}
+    logits = model.bias + model.weights[[feature in grams for feature in model.features]].sum(axis=0)
+    for family, logit in zip(model.families, logits):
+        shares = [len(grams.intersection(own)) / len(own) for name, own in model.templates if name == family]
+        yield family, 1 / (1 + math.exp(-logit)), max(shares)
+
+
+def test_probabilities_equal_a_plain_scorers_and_are_calibrated(model, documents):
+    texts = [*NOTICES, *ORDINARY]
+    scores = [(text, *score) for text in texts for score in plain_scores(text, model)]
+    found = scan_licenses(documents(enumerate(texts)), model).select("text", F.inline("notices"))
+    likely = [(*names, round(chance, 4), round(share, 4)) for *names, chance, share in scores if chance > 0.5]
+    assert_same_rows(found.select("text", "family", "probability", "similarity"), likely)
+    assert sum(chance for _, _, chance, _ in scores) == pytest.approx(len(NOTICES), rel=0.1)
+    assert sum((chance - (NOTICES.get(text) == family)) ** 2 for text, family, chance, _ in scores) / len(texts) < 0.05
 
 
 def test_a_prediction_needs_its_template(model, documents):
