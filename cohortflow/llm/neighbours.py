@@ -4,12 +4,15 @@ The method is that of Huang, Feng, Zhang, Fang and Ng (VLDB 2015). Every hash fu
 a sorted array. A vector collides with a query if it lies in a window centred on the query's own projection. Widening
 the windows stands in for hashing again with wider buckets, and only vectors that collide often enough are scored.
 
-The vectors are dealt into shards and the queries into blocks, both of bounded size and by id, so that copies of one
-vector spread like any others. One task searches one shard for one block, and Spark merges the shards' best.
+The vectors are dealt into shards of bounded size, by id, so that copies of one vector spread like any others. A task
+indexes its shard once and streams all the queries past it in blocks, and Spark merges the shards' best.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from statistics import NormalDist
 
 import numpy as np
@@ -17,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import slices_by_size
+from cohortflow.llm.batches import Arrays, Batches, map_batches, run_starts, slices_by_size
 from cohortflow.llm.bitslices import LANES, LaneCounter, pack_lanes, unpack_lanes
-from cohortflow.workspace import ship_library
 
 # A window reaches this many radii to either side, which best tells near from slightly farther.
 _HALF_WIDTH = 1.4
@@ -27,6 +29,7 @@ _PAGES = 128
 _QUERIES_AT_ONCE = 64
 _VALUES_AT_ONCE = 1 << 15
 _SMALLEST_RADIUS = 1e-3
+_PLACE = ["shard", "dimensions", "is_query"]
 
 
 @dataclass(frozen=True)
@@ -42,11 +45,10 @@ class SearchSettings:
     miss_rate: float = 0.15
     growth: float = 1.1
     shard_rows: int = 16_384
-    block_queries: int = 16_384
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.neighbours, self.projections, self.shard_rows, self.block_queries) < 1 or self.growth <= 1:
+        if min(self.neighbours, self.projections, self.shard_rows) < 1 or self.growth <= 1:
             raise ValueError("sizes must be positive, and growth above 1")
 
     @property
@@ -64,6 +66,7 @@ def nearest_neighbours(
     Both inputs have `vec_id` and `embedding`; other columns are ignored. A query never matches its own id or a vector
     of another length, and ties go to the smaller id. A row takes no part if its id is null, or its vector is null,
     empty or zero or has a null or non-finite component. Rows that share an id count once, with their best score.
+    An empty table on either side gives no row.
     """
 
     def search(shard: np.ndarray, ids: np.ndarray):
@@ -169,33 +172,28 @@ def _directions(dimensions: int, settings: SearchSettings) -> np.ndarray:
 
 def _search_in_blocks(vectors: DataFrame, queries: DataFrame, settings: SearchSettings, prepare) -> DataFrame:
     """Run every block of queries against every shard. `prepare(shard, ids)` gives a function that scores queries."""
-    ship_library(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
-    sizes = {
-        "shard": max(1, math.ceil(vectors.count() / settings.shard_rows)),
-        "block": max(1, math.ceil(queries.count() / settings.block_queries)),
-    }
-
-    def dealt(rows: DataFrame, own: str, other: str):
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(sizes[own])).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1))))
-        return copied.repartition(sizes["shard"] * sizes["block"] * 4, *cell).groupBy(*cell)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if shard.num_rows and block.num_rows:
-            (matrix, ids), (asked, asked_ids) = _as_arrays(shard), _as_arrays(block)
-            score = prepare(matrix, ids)
-            for part in slices_by_size(np.ones(len(asked), int), _QUERIES_AT_ONCE):
-                for query_id, scores in zip(asked_ids[part], score(asked[part], asked_ids[part])):
-                    scored = np.flatnonzero(~np.isnan(scores))
-                    best = scored[np.argsort(-scores[scored], kind="stable")[: settings.neighbours]]
-                    found.append((np.full(len(best), query_id), ids[best], scores[best]))
-        return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
-
-    cell = ["shard", "block", "dimensions"]
-    cells = dealt(vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
-    found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
+    shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
+
+    def search(batches: Batches) -> Iterator[Arrays]:
+        indexed = None
+        for (*shard, is_query), parts in groupby(_runs(batches), itemgetter(0)):
+            if not is_query:
+                matrix, ids = _as_arrays(pa.concat_batches([part for _, part in parts]))
+                indexed, score = shard, prepare(matrix, ids)
+            elif shard == indexed:
+                for _, part in parts:
+                    for start in range(0, len(part), _QUERIES_AT_ONCE):
+                        asked, asked_ids = _as_arrays(part[start : start + _QUERIES_AT_ONCE])
+                        yield _best(asked_ids, ids, score(asked, asked_ids), settings.neighbours)
+
+    own_shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards)).cast("int")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    dealt = vectors.withColumns({"shard": own_shard, "is_query": F.lit(0)}).unionByName(
+        queries.withColumns({"shard": every_shard, "is_query": F.lit(1)})
+    )
+    ordered = dealt.repartition(shards * 4, "shard", "dimensions").sortWithinPartitions(*_PLACE)
+    found = map_batches(ordered, search, "query_id long, vec_id long, score double")
 
     # Spark applies a limit on a rank before its shuffle too, so each task passes on only its own best.
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -204,6 +202,24 @@ def _search_in_blocks(vectors: DataFrame, queries: DataFrame, settings: SearchSe
     return once.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
 
 
+def _runs(batches: Batches) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """The batches cut wherever a shard's vectors or its queries end, each part with its place."""
+    for batch in batches:
+        places = np.column_stack([batch[name] for name in _PLACE])
+        starts = np.flatnonzero(np.any([run_starts(column) for column in places.T], axis=0)).tolist()
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            yield places[start].tolist(), batch[start:stop]
+
+
+def _best(query_ids: np.ndarray, ids: np.ndarray, all_scores: np.ndarray, count: int) -> Arrays:
+    found = []
+    for query_id, scores in zip(query_ids, all_scores):
+        scored = np.flatnonzero(~np.isnan(scores))
+        best = scored[np.argsort(-scores[scored], kind="stable")[:count]]
+        found.append((np.full(len(best), query_id), ids[best], scores[best]))
+    return map(np.concatenate, zip(*found))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     sound = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
@@ -211,7 +227,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return distinct.withColumn("dimensions", F.size("embedding"))
 
 
-def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _as_arrays(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     rows = rows.sort_by("vec_id")
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
+    values = rows["embedding"].flatten().to_numpy()
     return values.astype(np.float64).reshape(rows.num_rows, -1), rows["vec_id"].to_numpy()

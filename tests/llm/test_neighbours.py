@@ -35,11 +35,11 @@ def test_recall_scores_and_order_on_the_sample(spark, data_root):
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
 
 
-def test_many_shards_and_blocks_with_uneven_lengths(vectors):
+def test_many_shards_and_blocks_with_uneven_lengths(vectors, tiny_batches):
     random = np.random.default_rng(1)
     matrix = random.standard_normal((1_500, 24)) * random.lognormal(size=(1_500, 1))
     rows = vectors(enumerate(matrix.tolist()))
-    asked, settings = rows.where("vec_id % 30 = 0"), SearchSettings(shard_rows=600, block_queries=30)
+    asked, settings = rows.where("vec_id % 30 = 0"), SearchSettings(shard_rows=600)
     found = nearest_neighbours(rows, asked, settings)
     truth = true_neighbours(list(range(1_500)), matrix, range(0, 1_500, 30))
     recall = len(truth.keys() & rows_of(found, "query_id", "vec_id")) / len(truth)
