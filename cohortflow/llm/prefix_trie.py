@@ -7,17 +7,21 @@ turn, and they are regrouped one depth higher.
 A shuffle for every depth would be slow, so a task peels a whole subtree at once, up to the first crowded prefix. What
 arrives at crowded prefixes is regrouped by an ordinary aggregation, and the much smaller trie that is left is peeled in
 the same way. A greeting that opens most conversations therefore never gathers them in one task.
+
+Nor does a conversation of endless turns. The trie is cut into bands of depths, which are peeled side by side: the deep
+ones once beforehand, to learn the totals that each will pass up to the band above.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate, groupby
-from operator import itemgetter
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.batches import (
@@ -32,44 +36,55 @@ from cohortflow.llm.batches import (
     ranges,
     whole_groups,
 )
-from cohortflow.llm.columns import WORD, whole_text
-from cohortflow.operators.joins import broadcast_if_small
+from cohortflow.llm.turn_digests import DIGEST_BYTES, digest_conversations
 from cohortflow.workspace import materialize_and_release
 
 MAX_GROUP = 256
+BAND_TURNS = 1024
 
 _SAMPLED_PER_GROUP = 16
-_DIGEST_BYTES = 16
 _ID_BLOCK_BITS = 12
 _NO_ENDS = hashlib.sha256().hexdigest()
 
 _SUMS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
-# A node that is still being added to. `path` has the keys of its prefixes from the root on, `words` their last turns'.
+# A node that is still being added to. `path` has the keys of its prefixes within the band that has so many turns
+# `before` it, and `words` the lengths of their last turns.
 _UNFINISHED = """
-    path array<binary>, words array<int>, conv_id long, ends_sha256 string,
+    before long, path array<binary>, words array<int>, conv_id long, ends_sha256 string,
     n_convs long, n_children long, n_leaves long, saved_tokens long
 """
 _PEELED = f"node binary, parent binary, depth long, n_words long, parent_conv_id long, {_UNFINISHED}"
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, max_group: int = MAX_GROUP) -> DataFrame:
+def prefix_trie(
+    turns: DataFrame, conversations: DataFrame | None = None, max_group: int = MAX_GROUP, band_turns: int = BAND_TURNS
+) -> DataFrame:
     """One row for each distinct beginning of the conversations in rows of `conv_id`, `turn`, `role` and `text`.
 
     A node is named by its `depth` and by `conv_id`, the smallest of the `n_convs` conversations that start with it. Its
-    parent is `parent_conv_id`, one depth higher; `node` and `parent` are the same two as digests of their content. It
-    has `n_children`, and `n_words` in its last text. Over its subtree, `n_leaves` counts the childless nodes and
-    `saved_tokens` the words that sharing spares. `ends_sha256` digests the ascending, comma-separated ids of the
-    conversations that end at it.
+    parent is `parent_conv_id`, one depth higher. It has `n_children`, and `n_words` in its last text. Over its subtree,
+    `n_leaves` counts the childless nodes and `saved_tokens` the words that sharing spares. `ends_sha256` digests the
+    ascending, comma-separated ids of the conversations that end at it.
 
     Turns are ordered by number (null first), then role and text. A null role or text is empty, repeated rows are
     repeated turns, rows without a `conv_id` are left out, and other columns are ignored. Ids in `conversations` that
     have no turn end at the root. Without any conversation there is no node. Texts of any length are compared by 128-bit
-    digests, and a conversation travels as one row of those. `max_group`, about the most conversations that one task
-    peels together, decides how the work is spread and never what comes out.
+    digests. A task peels about `max_group` conversations and `band_turns` depths together at most. Both decide how the
+    work is spread and never what comes out.
     """
-    if max_group < 2:
-        raise ValueError("a group must have room for two conversations")
-    unfinished, passes = materialize_and_release(_ends(_digested(turns, conversations))), []
+    if max_group < 2 or band_turns < 1:
+        raise ValueError("a group must have room for two conversations, and a band for one turn")
+    whole, sections = digest_conversations(turns, conversations, band_turns)
+    given = whole.withColumns(dict.fromkeys(_SUMS[1:], F.lit(0)))
+    if sections is not None:
+        given = given.unionByName(_with_totals_below(sections, max_group))
+    ends = F.coalesce("ends_sha256", F.lit(_NO_ENDS)).alias("ends_sha256")
+    nodes = _peel_bands(given, max_group).where(~_is_band_root() | (F.col("depth") == 0))
+    return nodes.select("conv_id", "depth", "parent_conv_id", *_SUMS, ends, "n_words")
+
+
+def _peel_bands(sections: DataFrame, max_group: int) -> DataFrame:
+    unfinished, passes = materialize_and_release(_distinct(sections)), []
     while True:
         crowded = materialize_and_release(_crowded_prefixes(unfinished, max_group, seed=len(passes)))
         passes.append(materialize_and_release(_peel_below(unfinished, crowded)))
@@ -79,58 +94,59 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, max_gr
         unfinished = materialize_and_release(_regrouped(passes[-1], waiting))
 
 
-def _digested(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each conversation's `steps`: the digests and word counts of its turns. Only tied turns' texts are shuffled."""
-    rows = (
-        turns.select(F.col("conv_id").cast("long"), "turn", *(whole_text(n).alias(n) for n in ("role", "text")))
-        .where(F.isnotnull("conv_id"))
-        .withColumn("place", F.struct("conv_id", "turn"))
-    )
-    tied = broadcast_if_small(rows.groupBy("place").count().where(F.col("count") > 1))
-    content = F.concat_ws(":", F.length("role").cast("string"), "role", "text")
-    step = F.struct(
-        F.substring(F.unhex(F.sha2(content, 256)), 1, _DIGEST_BYTES).alias("digest"),
-        F.regexp_count("text", F.lit(WORD)).alias("words"),
-    )
-    tie_break = F.when(F.isnotnull("count"), F.struct("role", "text"))
-    ordered = rows.join(tied, "place", "left").select(
-        "conv_id", F.struct("turn", tie_break.alias("tie_break"), step.alias("step")).alias("turn")
+def _is_band_root() -> Column:
+    """Below the first band, such a node only stands in for the last node of the band above."""
+    return F.col("depth") == F.col("before")
+
+
+def _with_totals_below(sections: DataFrame, max_group: int) -> DataFrame:
+    """Add what each section's last node gets from deeper bands. A subtree there is credited to its smallest member."""
+    goes_on = ~F.col("ends") & (F.size("steps") > 0)
+    unknown = {"n_children": goes_on.cast("int"), "n_leaves": F.lit(0), "saved_tokens": F.lit(0)}
+    deep = _peel_bands(sections.where(F.col("before") > 0).withColumns(unknown), max_group)
+    place = ["conv_id", "before"]
+    subtrees = deep.where(_is_band_root() & (F.col("n_children") > 0)).select(*place, *unknown)
+
+    upwards = Window.partitionBy("conv_id").orderBy(F.desc("before"))
+    below = sections.select(*place).join(subtrees, place, "left").fillna(0).select(
+        *place,
+        F.lag("n_children", 1, 0).over(upwards).alias("n_children"),
+        *((F.sum(name).over(upwards) - F.col(name)).alias(name) for name in ("n_leaves", "saved_tokens")),
     )
-    if conversations is not None:
-        ordered = ordered.unionByName(conversations.select(F.col("conv_id").cast("long")).dropna(), True)
-    return ordered.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn"))["step"].alias("steps"))
+    return sections.join(below, place)
 
 
-def _ends(conversations: DataFrame) -> DataFrame:
-    """An unfinished node for each distinct conversation.
+def _distinct(sections: DataFrame) -> DataFrame:
+    """An unfinished node for the end of each distinct section.
 
     A digest is sequential by nature. So the ids of copies are sorted and written out in blocks, all over the cluster,
     and one task only streams the blocks through the hash.
     """
 
     def nodes(batches: Batches) -> Iterator[tuple]:
-        for steps, blocks in groupby(as_rows(batches), itemgetter(0)):
-            _, first, members, ids = next(blocks)
-            ends = hashlib.sha256(ids.encode())
-            for _, _, more, ids in blocks:
-                ends.update(f",{ids}".encode())
-                members += more
-            path = accumulate((step["digest"] for step in steps), _extended, initial=bytes(_DIGEST_BYTES))
-            yield list(path), [0, *(step["words"] for step in steps)], first, ends.hexdigest(), members, 0, 0, 0
-
-    blocks = conversations.groupBy("steps", F.shiftright("conv_id", _ID_BLOCK_BITS)).agg(
+        for (before, origin, steps), blocks in groupby(as_rows(batches), itemgetter(0, 1, 2)):
+            ends, separator, smallest, totals = hashlib.sha256(), "", math.inf, [0] * len(_SUMS)
+            for _, _, _, first, ids, *sums in blocks:
+                smallest, totals = min(smallest, first), list(map(add, totals, sums))
+                if ids:
+                    ends.update(f"{separator}{ids}".encode())
+                    separator = ","
+            path = accumulate((step["digest"] for step in steps), _extended, initial=origin)
+            yield before, list(path), [0, *(step["words"] for step in steps)], smallest, ends.hexdigest(), *totals
+
+    content, ending = ["before", "origin", "steps"], F.collect_list(F.when(F.col("ends"), F.col("conv_id")))
+    blocks = sections.groupBy(*content, F.shiftright("conv_id", _ID_BLOCK_BITS).alias("block")).agg(
         F.min("conv_id").alias("first"),
-        F.count("*").alias("members"),
-        F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"),
-    )
-    ordered = blocks.repartition("steps").sortWithinPartitions(F.xxhash64("steps"), "steps", "first")
-    return map_batches(
-        ordered.select("steps", "first", "members", "ids"), lambda batches: as_columns(nodes(batches)), _UNFINISHED
+        F.array_join(F.sort_array(ending).cast("array<string>"), ",").alias("ids"),
+        F.count("*").alias("n_convs"),
+        *(F.sum(name).alias(name) for name in _SUMS[1:]),
     )
+    ordered = blocks.drop("block").repartition(*content).sortWithinPartitions(F.xxhash64(*content), *content, "first")
+    return map_batches(ordered, lambda batches: as_columns(nodes(batches)), _UNFINISHED)
 
 
 def _extended(prefix: bytes, turn: bytes) -> bytes:
-    return hashlib.blake2b(prefix + turn, digest_size=_DIGEST_BYTES).digest()
+    return hashlib.blake2b(prefix + turn, digest_size=DIGEST_BYTES).digest()
 
 
 def _own_key() -> Column:
@@ -189,16 +205,17 @@ def _peel(batch: pa.RecordBatch) -> Arrays:
         sums[:, _SUMS.index("n_children")] = 1
 
     rows, depths, has_ends, firsts, totals = map(np.concatenate, zip(*levels))
-    cells, is_top = starts[rows] + depths, floors[rows] == depths
+    cells, is_top, before = starts[rows] + depths, floors[rows] == depths, batch["before"].to_numpy()[rows]
     parent_ids = np.zeros(len(rows), np.int64)
     parent_ids[~is_top] = np.concatenate(parents)
     stripped, offsets = ranges(starts[rows], depths * is_top), offsets_of(depths * is_top)
     return (
         keys.take(cells),
         keys.take(pa.array(cells - 1, mask=depths == 0)),
-        depths,
+        before + depths,
         words[cells],
         pa.array(parent_ids, mask=is_top),
+        before,
         list_array(keys.take(stripped), offsets),
         list_array(words[stripped], offsets),
         firsts,
@@ -213,7 +230,7 @@ def _regrouped(peeled: DataFrame, waiting: DataFrame) -> DataFrame:
     return (
         tops.select(*waiting.columns)
         .unionByName(waiting)
-        .groupBy("path", "words")
+        .groupBy("before", "path", "words")
         .agg(*(F.min(name).alias(name) for name in ("conv_id", "ends_sha256")), *(F.sum(n).alias(n) for n in _SUMS))
     )
 
@@ -224,7 +241,4 @@ def _linked(passes: list[DataFrame]) -> DataFrame:
     parents = later.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     is_top = F.isnull("parent_conv_id")
     tops = nodes.where(is_top).drop("parent_conv_id").join(parents, "parent", "left")
-    ends = F.coalesce("ends_sha256", F.lit(_NO_ENDS)).alias("ends_sha256")
-    return nodes.where(~is_top).unionByName(tops).select(
-        "conv_id", "depth", "parent_conv_id", *_SUMS, ends, "n_words", *(F.hex(n).alias(n) for n in ("node", "parent"))
-    )
+    return nodes.where(~is_top).unionByName(tops)

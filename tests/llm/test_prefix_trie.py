@@ -47,10 +47,12 @@ def branching_conversations(count):
     ]
 
 
-@pytest.mark.parametrize("max_group", [12, trie.MAX_GROUP])
-def test_equals_a_plain_trie_however_the_work_is_cut(frame, tiny_batches, max_group):
+@pytest.mark.parametrize("cut", [{"max_group": 12}, {"band_turns": 2}])
+def test_equals_a_plain_trie_however_the_work_is_cut(frame, tiny_batches, settings, cut):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
     rows = branching_conversations(200)
-    assert_same_rows(trie.prefix_trie(frame(TURNS, rows), max_group=max_group).select(COLUMNS), plain_trie(rows))
+    rows += [(c, turn, "user", "go on") for c in (-2, -1) for turn in range(450 + c * 9) if "band_turns" in cut]
+    assert_same_rows(trie.prefix_trie(frame(TURNS, rows), **cut).select(COLUMNS), plain_trie(rows))
 
 
 def test_odd_rows_long_conversations_and_clashing_columns(frame):
@@ -62,7 +64,6 @@ def test_odd_rows_long_conversations_and_clashing_columns(frame):
     turns = frame(TURNS, rows).selectExpr("*", "1 AS count", "2 AS path", "3 AS place", "4 AS depth")
     nodes = trie.prefix_trie(turns, frame("conv_id long", [(5,), (99,), (99,), (-3,), (None,)]))
     assert_same_rows(nodes.select(COLUMNS), plain_trie(rows, silent=[99, -3]))
-    assert {row.parent for row in nodes.collect()} - {row.node for row in nodes.collect()} == {None}
 
 
 def test_a_common_opening_is_not_peeled_in_one_task(spark, monkeypatch):
