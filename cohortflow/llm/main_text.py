@@ -42,6 +42,10 @@ _FIRST_GUESSES = {
     "repeated outer box": -8.0,
     **dict.fromkeys(markup.TEXT_BLOCKS, -0.2),
 }
+
+# Beside the headline's box, text counts for this share, so that it takes more of it to make up for a box.
+_SHARE_BESIDE = 0.25
+
 _EXAMPLES = "position long, hints boolean, features array<string>, counts array<int>, start int, stop int"
 
 
@@ -109,7 +113,7 @@ class _Weights(dict):
             return 1.0 if kind in _WORDS else -_LEAST_WEIGHT
         if zone == markup.AROUND:
             return _LEAST_WEIGHT if kind in _WORDS else -1.0
-        return _FIRST_GUESSES[kind]
+        return _FIRST_GUESSES[kind] * (_SHARE_BESIDE if zone == markup.BESIDE and not kind.endswith("box") else 1)
 
 
 def _lines(tokens: Sequence[Token]) -> Iterator[tuple[int, str]]:

@@ -5,10 +5,12 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from operator import itemgetter
 from typing import NamedTuple
 
-# Where a token lies: in the page's marked article, outside its marked article or main part, or anywhere else.
-ARTICLE, AROUND, PLAIN = "article", "around", "plain"
+# Where a token lies: in the page's marked article, around its marked article or main part, beside the box that holds
+# its headline, or anywhere else.
+ARTICLE, AROUND, BESIDE, PLAIN = "article", "around", "beside", "plain"
 WORD, LINKED_WORD, CLUTTER = "word", "linked word", "clutter"
 _MAIN, _HEADER = "main", "header"
 
@@ -44,6 +46,7 @@ _MARKUP = re.compile(
     | <[!?][^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TITLE = re.compile("<title[^<>]*+>([^<]*+)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" and "tag-cookies" describe the page, not the element.
@@ -79,6 +82,7 @@ class _Element:
     has_headline: bool = False
     is_clutter: bool = False
     zone: str = PLAIN
+    unmarked_zone: str = PLAIN
 
 
 class Page:
@@ -98,6 +102,7 @@ class Page:
             if text:
                 self._add_text(text)
         self._find_clutter()
+        self._find_headline_box(title[1] if (title := _TITLE.search(html)) else "")
         self._find_zones()
 
     def tokens(self, hints: bool = True) -> list[Token]:
@@ -107,19 +112,18 @@ class Page:
         """
         tokens, block = [], 0
         for element, text, words in self._events:
-            zone, is_clutter = (element.zone, element.is_clutter) if hints else (PLAIN, False)
+            # A tag belongs to what surrounds its element.
+            holder, is_clutter = element.parent if text is None else element, hints and element.is_clutter
+            zone = holder.zone if hints and holder.zone != PLAIN else holder.unmarked_zone
             if text is None and not (is_clutter and element.parent.is_clutter):
                 block += element.name in _BLOCKS
-                zone = element.parent.zone if hints else PLAIN
                 tokens.append(Token(zone, CLUTTER if is_clutter else _kind_of(element), 1, block, ""))
             elif not is_clutter:
                 tokens.append(Token(zone, LINKED_WORD if element.is_linked else WORD, words, block, text))
         return tokens
 
     def _add_text(self, text: str) -> None:
-        if "&" in text:
-            # Python refuses to read a number with thousands of digits; eight are already beyond all code points.
-            text = unescape(_ENDLESS_NUMBER.sub(r"&#0\1", text))
+        text = _decoded(text)
         element, words = self._open[-1], len(text.split())
         element.words += words
         element.has_prose = element.has_prose or not element.is_linked and bool(_ALPHANUMERIC.search(text))
@@ -175,6 +179,22 @@ class Page:
             is_menu = element.links >= _MENU_LINKS and not element.has_prose and element.name in ("div", "ul")
             element.is_clutter = element.parent.is_clutter or is_menu or announced and not is_wrapper
 
+    def _find_headline_box(self, title: str) -> None:
+        """The headline is the heading that has most of the title, else the longest h1. Its box has more than that."""
+        title, headings = " ".join(_decoded(title).split()), []
+        for element, text, words in self._events:
+            if words and element.name in ("h1", "h2") and not element.is_clutter:
+                is_title = " ".join(text.split()) in title
+                headings += [(is_title, words, element)] * (is_title or element.name == "h1")
+        if headings:
+            box = headline = max(headings, key=itemgetter(0, 1))[2]
+            while box.parent and box.words == headline.words:
+                box = box.parent
+            root, *elements = self._elements
+            root.unmarked_zone = PLAIN if root is box else BESIDE
+            for element in elements:
+                element.unmarked_zone = PLAIN if element is box else element.parent.unmarked_zone
+
     def _find_zones(self) -> None:
         """Of several articles, the page's own is the largest with a headline, or else one with most of the words."""
         root, *elements = self._elements
@@ -190,6 +210,11 @@ class Page:
                 element.zone = (ARTICLE if articles else PLAIN) if element is centre else element.parent.zone
 
 
+def _decoded(text: str) -> str:
+    # Python refuses to read a number with thousands of digits; eight are already beyond all code points.
+    return unescape(_ENDLESS_NUMBER.sub(r"&#0\1", text)) if "&" in text else text
+
+
 def _kind_of(element: _Element) -> str:
     if element.name not in _BLOCKS:
         return "inline"

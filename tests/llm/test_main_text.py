@@ -40,6 +40,10 @@ CASES = {
         f"{STORY}\n{STORY}"
     ),
     f"<table><tr><td><p>Hello<td><p>{STORY}<p>Short.<td><p>Weather: fine</table>": f"{STORY}\nShort.",
+    f"<title>Flood | Daily</title><div><h2>Flood</h2><p>{STORY}</div>" + f"<div><p>{STORY * 2}</div>" * 9: (
+        f"Flood\n{STORY}"
+    ),
+    f"<div><h1>Flood</h1><p>Ferry stopped</div><div>{f'<p>{STORY}' * 6}</div>": "\n".join([STORY] * 6),
     "<div><p>first one</div><div><p>other one</div>": "first one",
     f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#;": "� A &#;",
     "<div>" * 20_000 + f"<p>{STORY}" * 5_000: "\n".join([STORY] * 5_000),
