@@ -4,7 +4,7 @@ Words score above zero and tags below. An article is the stretch of a page in wh
 most, and one scan finds it. How much each kind of word and tag counts is learned from labelled pages.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import attrgetter
 
@@ -29,6 +29,7 @@ _UNIT = markup.PLAIN, markup.WORD
 _LEAST_WEIGHT = 1e-4
 _LEAST_MOBILITY = 0.05
 _LARGEST_STEP = 0.25
+_MARGIN_PER_WORD = 0.25
 
 # Where training starts, in ordinary words. It is also what counts for a kind that no labelled page has.
 _FIRST_GUESSES = {
@@ -131,39 +132,59 @@ def _drawn(pages: DataFrame, label: str | None, max_pages: int) -> DataFrame:
 
 
 def _examples(batches: Batches) -> Iterator[tuple]:
-    """Each labelled page's features, with the stretch of them that agrees best with the label."""
+    """Each labelled page's features, with the stretch of them that its label stands for."""
     for position, html, label in as_rows(batches):
         page = Page(html)
         if label is None:
-            wanted = {text for _, text in _lines([token for token in page.tokens() if token.zone == markup.ARTICLE])}
+            wanted = [text for _, text in _lines([token for token in page.tokens() if token.zone == markup.ARTICLE])]
         else:
-            wanted = {" ".join(line.split()) for line in label.split("\n")}
+            wanted = [" ".join(line.split()) for line in label.split("\n")]
         for hints in (True, False):
             tokens = page.tokens(hints)
-            signs = {block: 1 if text in wanted else -_LEAST_WEIGHT for block, text in _lines(tokens)}
-            agreement = [token.count * signs.get(token.block, 0) if token.text else 0 for token in tokens]
-            start, stop = best_stretch(np.array(agreement))
-            if stop:
+            blocks = _blocks_holding(wanted, list(_lines(tokens)))
+            if inside := [at for at, token in enumerate(tokens) if token.block in blocks and token.text.strip()]:
                 features = [f"{token.zone}:{token.kind}" for token in tokens]
-                yield position, hints, features, [token.count for token in tokens], start, stop
+                yield position, hints, features, [token.count for token in tokens], inside[0], inside[-1] + 1
+
+
+def _blocks_holding(wanted: list[str], lines: list[tuple[int, str]]) -> range:
+    """The first tight run of blocks that has, in order, those wanted lines that the page has at all.
+
+    A menu or an advert may repeat a line of the article, so the run's start is sought backwards from its end.
+    """
+
+    def completed_at(texts: Iterable[str], ahead: Iterator[tuple[int, str]]) -> int | None:
+        block = None
+        for text in texts:
+            block = next((number for number, line in ahead if line == text), None)
+        return block
+
+    present = {text for _, text in lines}
+    wanted = [text for text in wanted if text in present]
+    if (last := completed_at(wanted, iter(lines))) is None:
+        return range(0)
+    return range(completed_at(reversed(wanted), (line for line in reversed(lines) if line[0] <= last)), last + 1)
 
 
 def _fit(names: list[Feature], examples: list[tuple[np.ndarray, np.ndarray, slice]], epochs: int) -> np.ndarray:
-    """Averaged passive-aggressive learning: where a wrong stretch wins, move just far enough for the right one to.
+    """Averaged passive-aggressive learning: move just far enough for the right stretch to beat its strongest rival.
 
-    An ordinary word stays at 1, which sets the scale, and no weight changes its sign. Each moves in proportion to its
-    first guess, so a mistake is blamed on the boxes around an article before the paragraphs in it.
+    It has to win by a margin for every word that the two disagree on. An ordinary word stays at 1, which sets the
+    scale, and no weight falls below a quarter of its first guess. Each moves in proportion to that guess, so a mistake
+    is blamed on the boxes around an article before the paragraphs in it.
     """
     weights = np.array([_Weights()[name] for name in names])
-    signs, total = np.sign(weights), np.zeros(len(names))
+    signs, least, total = np.sign(weights), np.abs(weights) / 4, np.zeros(len(names))
     mobility = np.maximum(np.abs(weights), _LEAST_MOBILITY) * [name != _UNIT for name in names]
+    margins = np.array([_MARGIN_PER_WORD * (kind in _WORDS) for _, kind in names])
     for features, counts, wanted in examples * epochs:
-        found = slice(*best_stretch(weights[features] * counts))
-        if found != wanted:
-            right, wrong = (np.bincount(features[span], counts[span], len(names)) for span in (wanted, found))
-            direction = (right - wrong) * mobility
-            if direction.any():
-                step = min(_LARGEST_STEP, (1 + weights @ (wrong - right)) / (direction @ (right - wrong)))
-                weights = signs * np.maximum(_LEAST_WEIGHT, signs * (weights + step * direction))
+        handicap = margins[features]
+        handicap[wanted] *= -1
+        scores = (weights[features] + handicap) * counts
+        rival = slice(*best_stretch(scores))
+        right, wrong = (np.bincount(features[span], counts[span], len(names)) for span in (wanted, rival))
+        if (direction := (right - wrong) * mobility).any():
+            step = (scores[rival].sum() - scores[wanted].sum()) / (direction @ (right - wrong))
+            weights = signs * np.maximum(least, signs * (weights + min(step, _LARGEST_STEP) * direction))
         total += weights
     return total / (len(examples) * epochs)

@@ -23,21 +23,22 @@ _BOXES = frozenset(
     "article aside body center dialog div fieldset footer form header html main menu nav section".split()
 )
 _BLOCKS = TEXT_BLOCKS | _BOXES
+_LANDMARKS = ("aside", "footer", "header", "nav")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open elements that a start tag ends without saying so. Any block also ends a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# Elements, and words in a class, id or role, that announce something other than the article.
+# Elements, and words or parts of words in a class, id or role, that announce something other than the article.
 _CLUTTER_ELEMENTS = frozenset("aside button dialog footer form label menu nav object select svg template video".split())
 _CLUTTER_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr
-    login masthead menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo
-    recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored
-    subscribe toolbar topbar trending widget""".split()
+    """ad ads alert aside banner byline complementary consent contentinfo copyright dialog disclaimer discussion
+    feedback foot gdpr login masthead modal nav navigation notice notification overlay pager pagination paywall popup
+    promo promotion rail recommended related replies reply respond search share sharing side signup skip social
+    subscribe toolbar topbar trending widget widgets""".split()
 )
+_CLUTTER_PARTS = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|navbar|newsletter|sidebar|sponsor")
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -54,6 +55,7 @@ _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _ENDLESS_NUMBER = re.compile("&#0*+([0-9]{0,8})[0-9]*(?<=[0-9])")
 _ALPHANUMERIC = re.compile(r"\w")
 _MENU_LINKS = 3
+_BYLINE_WORDS = 10
 
 
 class Token(NamedTuple):
@@ -73,6 +75,7 @@ class _Element:
     role: str | None = None
     classes: str = ""
     last_block: "_Element | None" = None
+    has_end_tag: bool = False
     is_repeated: bool = False
     is_linked: bool = False
     in_any_article: bool = False
@@ -92,7 +95,7 @@ class Page:
         self._elements = [_Element("html")]
         self._events: list[tuple[_Element, str | None, int]] = []
         self._open, self._open_blocks, self._open_names = self._elements[:], self._elements[:], Counter()
-        pieces = _MARKUP.split(html.removeprefix("﻿"))
+        pieces = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(pieces[0])
         for slash, name, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
             if slash:
@@ -102,8 +105,7 @@ class Page:
             if text:
                 self._add_text(text)
         self._find_clutter()
-        self._find_headline_box(title[1] if (title := _TITLE.search(html)) else "")
-        self._find_zones()
+        self._find_zones(self._headline_box(title[1] if (title := _TITLE.search(html)) else ""))
 
     def tokens(self, hints: bool = True) -> list[Token]:
         """The page's tokens. A menu, form, advert or the like is a single tag, whatever is inside it.
@@ -162,10 +164,15 @@ class Page:
             if element.name in _BLOCKS:
                 self._open_blocks.pop()
             if element.name == name:
+                element.has_end_tag = True
                 return
 
     def _find_clutter(self) -> None:
-        """Believe what elements announce, unless one wraps the headline with most of the page, as some forms do."""
+        """Believe what elements announce, unless one wraps the headline with most of the page.
+
+        Some forms and boxes do so on purpose, and anything may for want of an end tag. An article within another is a
+        reader's comment.
+        """
         root, *elements = self._elements
         for element in reversed(elements):
             parent = element.parent
@@ -175,31 +182,40 @@ class Page:
             parent.has_headline |= element.has_headline
         for element in elements:
             announced = element.role == CLUTTER or element.role == _HEADER and not element.in_any_article
-            is_wrapper = element.has_headline and 2 * element.words > root.words
+            may_wrap = not element.has_end_tag or element.role == CLUTTER and element.name not in _LANDMARKS
+            is_wrapper = may_wrap and element.has_headline and 2 * element.words > root.words
             is_menu = element.links >= _MENU_LINKS and not element.has_prose and element.name in ("div", "ul")
-            element.is_clutter = element.parent.is_clutter or is_menu or announced and not is_wrapper
+            is_comment = element.name == ARTICLE and element.parent.in_any_article and not element.has_headline
+            element.is_clutter = element.parent.is_clutter or is_menu or is_comment or announced and not is_wrapper
 
-    def _find_headline_box(self, title: str) -> None:
-        """The headline is the heading that has most of the title, else the longest h1. Its box has more than that."""
+    def _headline_box(self, title: str) -> _Element | None:
+        """The smallest element with more than a byline beside the heading that has most of the title, or the h1."""
         title, headings = " ".join(_decoded(title).split()), []
         for element, text, words in self._events:
             if words and element.name in ("h1", "h2") and not element.is_clutter:
                 is_title = " ".join(text.split()) in title
                 headings += [(is_title, words, element)] * (is_title or element.name == "h1")
-        if headings:
-            box = headline = max(headings, key=itemgetter(0, 1))[2]
-            while box.parent and box.words == headline.words:
-                box = box.parent
-            root, *elements = self._elements
-            root.unmarked_zone = PLAIN if root is box else BESIDE
-            for element in elements:
-                element.unmarked_zone = PLAIN if element is box else element.parent.unmarked_zone
+        if not headings:
+            return None
+        box = headline = max(headings, key=itemgetter(0, 1))[2]
+        while box.parent and (box.words <= headline.words + _BYLINE_WORDS or box.name == "section" and box.is_repeated):
+            box = box.parent
+        return box
+
+    def _find_zones(self, headline_box: _Element | None) -> None:
+        """Of several articles, the page's own is the largest with a headline, or else one with most of the words.
 
-    def _find_zones(self) -> None:
-        """Of several articles, the page's own is the largest with a headline, or else one with most of the words."""
+        One that lies beside the headline's box, and is smaller than that, is a teaser.
+        """
         root, *elements = self._elements
+        if headline_box not in (None, root):
+            root.unmarked_zone = BESIDE
+            for element in elements:
+                element.unmarked_zone = PLAIN if element is headline_box else element.parent.unmarked_zone
+
         visible = [element for element in elements if element.role and element.words and not element.is_clutter]
         articles = [element for element in visible if element.role == ARTICLE and not element.parent.in_any_article]
+        articles = [a for a in articles if a.has_headline or a.unmarked_zone != BESIDE or a.words > headline_box.words]
         if len(articles) > 1:
             titled = [article for article in articles if article.has_headline]
             articles = titled or [article for article in articles if 2 * article.words > root.words]
@@ -235,7 +251,7 @@ def _role_and_classes(name: str, attributes: str) -> tuple[str | None, str]:
         return None, classes
     if _MAIN in (name, role):
         return _MAIN, classes
-    if name in _CLUTTER_ELEMENTS or words & _CLUTTER_WORDS or is_hidden:
+    if name in _CLUTTER_ELEMENTS or words & _CLUTTER_WORDS or any(map(_CLUTTER_PARTS.search, words)) or is_hidden:
         return CLUTTER, classes
     if name == _HEADER or _HEADER in words and name in _BOXES:
         return _HEADER, classes

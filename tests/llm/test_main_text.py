@@ -25,7 +25,7 @@ CASES = {
     None: "",
     "": "",
     "just  some\ttext": "just some text",
-    "<p>1 < 2 &amp;&nbsp;caf&eacute; &#x1F600; &lt;p&gt; un<b>bro</b>ken<br>next": "1 < 2 & café 😀 <p> unbroken\nnext",
+    "<p>1 < 2 &amp;&nbsp;caf&eacute; &#x1F600; &lt;p&gt; un<b>cu</b>t<br>next": "1 < 2 & café 😀 <p> uncut\nnext",
     f"<nav><ul>{MENU}</ul></nav><footer>All rights reserved</footer>": "",
     f"<TITLE>No</TITLE><SCRIPT>a = '</p><p>no'</SCRIPT><!-- <p>no --><P title='a > b'>{STORY}<script>cut": STORY,
     f"<div>{STORY}</div>loose words<article><h1>Hi</h1><p>No.</article>more loose words": "Hi\nNo.",
@@ -44,8 +44,12 @@ CASES = {
         f"Flood\n{STORY}"
     ),
     f"<div><h1>Flood</h1><p>Ferry stopped</div><div>{f'<p>{STORY}' * 6}</div>": "\n".join([STORY] * 6),
+    f"<header><h1>Daily</h1><p>News for all<ul>{MENU}</ul></header><footer>Ours</footer>": "",
+    f"<nav><ul>{MENU}</ul><div><h1>Flood</h1><p>{STORY}<p class=commentlist>{STORY}": f"Flood\n{STORY}",
+    f"<article><h1>Flood</h1><p>Wet.<article>{STORY}</article><article>{STORY}</article></article>": "Flood\nWet.",
+    f"<div><h1>Flood</h1><p>{STORY}</div><div><article>The only teaser</article></div>": f"Flood\n{STORY}",
     "<div><p>first one</div><div><p>other one</div>": "first one",
-    f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#;": "� A &#;",
+    f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#;": "\ufffd A &#;",
     "<div>" * 20_000 + f"<p>{STORY}" * 5_000: "\n".join([STORY] * 5_000),
 }
 
@@ -101,6 +105,14 @@ def test_labelled_pages_teach_what_the_first_guesses_get_wrong(frame):
     assert exact({}) < 50 and exact(weights) >= 97
 
 
+def test_a_menu_that_repeats_a_line_of_the_article_misleads_no_weight(frame):
+    def learned(item):
+        page = f'<nav><a href="/">{item}</a></nav><aside>{STORY}</aside><article><h1>Flood</h1><p>{STORY}!</article>'
+        return learn_weights(frame(PAGES, [(1, page)]))
+
+    assert learned("Flood") == learned("Home")
+
+
 def test_an_empty_table(frame):
     pages = frame(PAGES, [])
     assert learn_weights(pages) == {} and extract_main_text(pages, {}).isEmpty()
