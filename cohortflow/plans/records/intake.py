@@ -129,7 +129,7 @@ class FeedStore:
         def add() -> None:
             touched = table.partitions_of(records)
             table.insert_unseen(records, key, touched)
-            is_touched = F.col("record_date").isin([date.fromisoformat(*day) for day in touched])
+            is_touched = F.col("record_date").isin([F.lit(day).cast("date") for (day,) in touched])
             self._days[feed].replace_where(is_touched, _file_days(table.read(touched).withColumns(described), fields))
 
         return add

@@ -44,7 +44,8 @@ lessons(on_date DATE)
 RETURNS TABLE
 COMMENT 'The lessons of a date: each run of consecutive periods of a class, with its start and end'
 RETURN
-    SELECT
+    -- The distinct dates of all calls are bounded by the calendar.
+    SELECT /*+ BROADCAST(call) */
         call.lesson_date, class_code, period_start, period_end, lesson_start, lesson_end,
         timestampadd(MINUTE, floor(time_from / 60), CAST(call.lesson_date AS TIMESTAMP_NTZ)) AS starts_at,
         timestampadd(MINUTE, floor(time_to / 60), CAST(call.lesson_date AS TIMESTAMP_NTZ)) AS ends_at

@@ -82,7 +82,7 @@ def test_a_file_that_many_tasks_share_keeps_its_line_numbers(spark, settings, tm
     contents = {
         "week {1}, *.csv": "header\r\n" + "".join(line + ["\n", "\r\n"][at % 2] for at, line in enumerate(lines)),
         "cut.csv": "header\na\rb\r\r\nc\r",
-        "marked.csv": "﻿header\r\nd\r\ne\r",
+        "marked.csv": "\ufeffheader\r\nd\r\ne\r",
         "header.csv": "header",
     }
     for name, content in contents.items():
