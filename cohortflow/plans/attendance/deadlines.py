@@ -116,22 +116,30 @@ def reminder_states(school: School, overdue: DataFrame, facts: DataFrame) -> Dat
     )
 
 
-def _attended_until(school: School, periods: DataFrame) -> DataFrame:
-    """Per class and day, until when it has a student enrolled who is there for at least one whole period."""
+def outer_bells(timetable: DataFrame) -> DataFrame:
+    """Per class and weekday, when its last period starts and when its first ends; null if any such bell is unknown.
+
+    To stay for at least one period is to come before the one or to leave after the other.
+    """
 
     def extreme(pick: Callable[[str], Column], bell: str) -> Column:
-        return F.when(F.bool_and(F.isnotnull(bell)), pick(bell)).alias(bell)
+        return F.when(F.bool_and(F.isnotnull(bell)), pick(bell))
 
-    # To stay for any period is to leave after the first that ends or to come before the last that starts.
-    bells = school.timetable.groupBy(*_CLASS_DAY_KEY).agg(extreme(F.max, "time_from"), extreme(F.min, "time_to"))
+    return timetable.groupBy(*_CLASS_DAY_KEY).agg(
+        extreme(F.max, "time_from").alias("last_start"), extreme(F.min, "time_to").alias("first_end")
+    )
+
+
+def _attended_until(school: School, periods: DataFrame) -> DataFrame:
+    """Per class and day, until when it has a student enrolled who is there for at least one whole period."""
     movements = daily_movements(school.absence_events).withColumnRenamed("event_date", "lesson_date")
     return (
         periods.select("lesson_date", *_CLASS_DAY_KEY)
         .distinct()
-        .join(bells, _CLASS_DAY_KEY)
+        .join(outer_bells(school.timetable), _CLASS_DAY_KEY)
         .join(school.student_classes, CLASS_KEY)
         .join(movements, ["student_id", "lesson_date"], "left")
-        .where(~holds("away") | stays_for(*map(F.col, ["leaves_at", "arrives_at", "time_from", "time_to"])))
+        .where(~holds("away") | stays_for(*map(F.col, ["leaves_at", "arrives_at", "last_start", "first_end"])))
         .groupBy("lesson_date", "class_code")
         .agg(F.max(F.coalesce("stop_date", wall_clock(date.max))).alias("attended_until"))
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cohortflow.sources.school import School
-from cohortflow.table_functions import register_table_functions
+from cohortflow.table_functions import register_calendar_functions
 
 TEACHING_TIME = """
 WITH semesters AS (
@@ -21,7 +21,8 @@ WITH semesters AS (
 ), campuses AS (
     SELECT file_year, file_semester, class_code, min_by(campus, class_seq) AS campus FROM subject_classes GROUP BY ALL
 ), cancelled AS (
-    SELECT lesson_date, class_code, collect_set(period_number) AS periods FROM cancellations GROUP BY ALL
+    SELECT lesson_date, class_code, collect_set(period_number) AS periods
+    FROM period_entries WHERE kind = 'cancellation' GROUP BY ALL
 ), timetabled AS (
     SELECT d.file_year, d.file_semester, l.* FROM days d, LATERAL lessons(d.day) l
 )
@@ -48,6 +49,6 @@ GROUP BY ALL
 
 def semester_teaching_time(school: School, as_of: date) -> DataFrame:
     """Each class's lessons and minutes in a semester: held, planned, cancelled, lost to closures, or unknown."""
-    register_table_functions(school)
+    register_calendar_functions(school)
     school.register_tables("timetable", "subject_classes")
     return school.spark.sql(TEACHING_TIME, {"as_of": as_of})

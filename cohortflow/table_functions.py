@@ -1,6 +1,7 @@
 """Table functions for SQL users. Arguments may be literals or, through LATERAL, the columns of another table.
 
     SELECT * FROM attendance_dates(DATE '2022-07-01', DATE '2022-12-31')
+    SELECT * FROM roll_notifications(TIMESTAMP_NTZ '2022-09-07 14:40:00', delay_minutes => 30)
     SELECT c.case_id, l.* FROM positive_cases c, LATERAL lessons(c.contact_date) l
     SELECT c.case_id, p.* FROM positive_cases c, LATERAL split_text(c.contact_date_list, ',') p
 
@@ -10,14 +11,25 @@ and the calendar are worked through once, however many calls there are.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortflow.functions.dates import LAST_MONTH_OF_SEMESTER_1
+from cohortflow.functions.dates import LAST_MONTH_OF_SEMESTER_1, whole_minutes
+from cohortflow.functions.text import code
+from cohortflow.operators.identity import directory
 from cohortflow.operators.text import MAX_DELIMITER_LENGTH
 from cohortflow.plans.attendance import diary
+from cohortflow.plans.attendance.absences import daily_movements
+from cohortflow.plans.attendance.deadlines import outer_bells
+from cohortflow.plans.attendance.rolls import DEFAULT_DELAY_MINUTES, MIDDLE_AND_SENIOR_LEVELS
 from cohortflow.plans.attendance.school_days import WARM_UP_MONTHS, calendar_entries, calendar_spans
-from cohortflow.plans.attendance.timetable import weekly_lessons
+from cohortflow.plans.attendance.timetable import is_staffed, weekly_lessons
+from cohortflow.sources.schemas import CLASS_KEY, TIMETABLE_DAY_KEY
 from cohortflow.sources.school import School
 
+_HELD_ON_THE_DATE = f"""weekly.file_year = year(call.lesson_date)
+        AND weekly.file_semester = if(month(call.lesson_date) <= {LAST_MONTH_OF_SEMESTER_1}, 1, 2)
+        AND weekly.day_number = dayofweek(call.lesson_date) - 1"""
+
 ATTENDANCE_DATES = f"""
 attendance_dates(start_date DATE, end_date DATE)
 RETURNS TABLE
@@ -50,10 +62,51 @@ RETURN
         timestampadd(MINUTE, floor(time_from / 60), CAST(call.lesson_date AS TIMESTAMP_NTZ)) AS starts_at,
         timestampadd(MINUTE, floor(time_to / 60), CAST(call.lesson_date AS TIMESTAMP_NTZ)) AS ends_at
     FROM (SELECT on_date AS lesson_date) call
-    JOIN weekly_lessons
-        ON file_year = year(call.lesson_date)
-        AND file_semester = if(month(call.lesson_date) <= {LAST_MONTH_OF_SEMESTER_1}, 1, 2)
-        AND day_number = dayofweek(call.lesson_date) - 1
+    JOIN weekly_lessons weekly ON {_HELD_ON_THE_DATE}
+"""
+
+MISSING_ROLLS = f"""
+missing_rolls(as_of TIMESTAMP_NTZ, delay_minutes INT DEFAULT {DEFAULT_DELAY_MINUTES})
+RETURNS TABLE
+COMMENT 'The staffed periods of that day without a roll, once their lesson has been over for the delay'
+RETURN
+    SELECT DISTINCT
+        timetable_seq, day_number, period_number, lesson, class_code, time_from, time_to,
+        description, normal_year_level, staff_id, relief_teacher_id
+    FROM (SELECT as_of AS moment, CAST(as_of AS DATE) AS lesson_date, delay_minutes AS delay) call
+    JOIN weekly_rolls weekly ON {_HELD_ON_THE_DATE}
+    ANTI JOIN (SELECT * FROM period_entries WHERE kind IN ('{diary.ROLL}', '{diary.CANCELLATION}'))
+        USING (lesson_date, class_code, period_number)
+    JOIN enrolment_stops USING (file_year, file_semester, class_code)
+    LEFT JOIN daily_movements USING (student_id, lesson_date)
+    LEFT JOIN relief_teachers USING (lesson_date, class_code, period_number)
+    WHERE timestampadd(MINUTE, end_minute + delay, CAST(lesson_date AS TIMESTAMP_NTZ)) <= moment
+        AND (stop_date <= moment) IS NOT TRUE
+        AND (
+            away IS NOT TRUE
+            OR leaves_at IS NOT NULL AND (leaves_at <= first_end) IS NOT TRUE
+            OR arrives_at IS NOT NULL AND (arrives_at >= last_start) IS NOT TRUE
+        )
+"""
+
+ROLL_NOTIFICATIONS = f"""
+roll_notifications(as_of TIMESTAMP_NTZ, delay_minutes INT DEFAULT {DEFAULT_DELAY_MINUTES})
+RETURNS TABLE
+COMMENT 'The missing rolls to send a reminder for, with the recipient: the relief teacher, else the usual one'
+RETURN
+    SELECT DISTINCT
+        day_number, period_number, class_code, lesson, time_from, time_to, description, normal_year_level,
+        staff_id, relief_teacher_id, roll_staff_id, roll_staff_email
+    FROM (SELECT as_of AS moment, CAST(as_of AS DATE) AS lesson_date, delay_minutes AS delay) call
+    JOIN LATERAL missing_rolls(call.moment, call.delay) rolls
+    ANTI JOIN period_entries sent ON sent.kind = '{diary.REMINDER}' AND sent.lesson_date = call.lesson_date
+        AND sent.class_code = rolls.class_code AND sent.period_number = rolls.period_number
+        AND sent.staff_id IN (rolls.staff_id, rolls.relief_teacher_id)
+    ANTI JOIN period_entries absent ON absent.kind = '{diary.TEACHER_ABSENCE}' AND absent.lesson_date = call.lesson_date
+        AND absent.staff_id = rolls.staff_id AND absent.period_number = rolls.period_number
+        AND rolls.relief_teacher_id IS NULL
+    LEFT JOIN roll_recipients ON roll_staff_id = coalesce(rolls.relief_teacher_id, rolls.staff_id)
+    WHERE rolls.normal_year_level BETWEEN {MIDDLE_AND_SENIOR_LEVELS[0]} AND {MIDDLE_AND_SENIOR_LEVELS[1]}
 """
 
 SPLIT_TEXT = rf"""
@@ -72,19 +125,59 @@ RETURN
 
 
 def register_table_functions(school: School) -> None:
-    """Define `attendance_dates`, `lessons` and `split_text` in the school's session, with the views that they read."""
-    for name, rows in _views(school).items():
-        rows.createOrReplaceTempView(name)
-    for function in (ATTENDANCE_DATES, LESSONS, SPLIT_TEXT):
-        school.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
+    """Define all the functions in the school's session, with the views that they read."""
+    register_calendar_functions(school)
+    views = {
+        "weekly_rolls": _weekly_rolls(school),
+        "enrolment_stops": school.student_classes.select(*CLASS_KEY, "student_id", "stop_date"),
+        "daily_movements": daily_movements(school.absence_events).withColumnRenamed("event_date", "lesson_date"),
+        "relief_teachers": _relief_teachers(school),
+        "roll_recipients": school.community.select("id", "occup_email").toDF("roll_staff_id", "roll_staff_email"),
+    }
+    _define(school, views, MISSING_ROLLS, ROLL_NOTIFICATIONS)
 
 
-def _views(school: School) -> dict[str, DataFrame]:
+def register_calendar_functions(school: School) -> None:
+    """Define only the functions that need no table but the diary and the timetable."""
     campuses = school.school_diary.select("campus").distinct()
-    return {
+    kinds = diary.ROLL, diary.CANCELLATION, diary.REMINDER, diary.TEACHER_ABSENCE
+    views = {
         "campus_weeks": campuses.selectExpr("campus", "explode(sequence(0, 6)) AS day_number"),
         "calendar_entries": calendar_entries(school.school_diary),
         "calendar_spans": calendar_spans(school.school_diary),
         "weekly_lessons": weekly_lessons(school.timetable),
-        "cancellations": diary.period_entries(school.school_diary, diary.CANCELLATION),
+        "period_entries": diary.period_entries(school.school_diary, *kinds),
     }
+    _define(school, views, ATTENDANCE_DATES, LESSONS, SPLIT_TEXT)
+
+
+def _define(school: School, views: dict[str, DataFrame], *functions: str) -> None:
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    for function in functions:
+        school.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
+
+
+def _weekly_rolls(school: School) -> DataFrame:
+    class_day = [*TIMETABLE_DAY_KEY, "class_code"]
+    ends = weekly_lessons(school.timetable).select(
+        *class_day, F.explode("staffed_periods").alias("period_number"), whole_minutes("time_to").alias("end_minute")
+    )
+    return (
+        school.timetable.where(is_staffed())
+        .join(ends, [*class_day, "period_number"])
+        .join(outer_bells(school.timetable), class_day)
+        .join(school.subject_classes.select(*CLASS_KEY, "description", "normal_year_level"), CLASS_KEY, "left")
+    )
+
+
+def _relief_teachers(school: School) -> DataFrame:
+    """With plain joins, because defining a view must not start the job that looks for hot codes."""
+    return (
+        diary.period_entries(school.school_diary, diary.RELIEF)
+        .select(*diary.DATED_PERIOD_KEY, code("teacher_code").alias("code"))
+        .join(directory(school.community, "staff", code="staff_code"), "code", "left")
+        .join(directory(school.community, "emergency", code="emergency_code"), "code", "left")
+        .groupBy(*diary.DATED_PERIOD_KEY)
+        .agg(F.coalesce(F.min("staff_id"), F.min("emergency_id")).alias("relief_teacher_id"))
+    )

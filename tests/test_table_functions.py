@@ -1,14 +1,15 @@
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortflow import School
+from cohortflow.plans.attendance import rolls
 from cohortflow.plans.attendance.school_days import attendance_dates
 from cohortflow.plans.attendance.teaching_time import semester_teaching_time
 from cohortflow.plans.attendance.timetable import class_periods_combined
 from cohortflow.table_functions import register_table_functions
-from tests.builders import TODAY
+from tests.builders import NOW, TODAY
 from tests.comparison import assert_same_rows, physical_plan, rows_of
 
 
@@ -49,6 +50,23 @@ def test_lessons_of_a_literal_date_and_of_each_rows_date(spark, school, frame):
     assert_same_rows(literal, expected.where(F.col("lesson_date") == TODAY))
 
 
+@pytest.mark.parametrize(
+    ("function", "job"),
+    [("missing_rolls", rolls.class_rolls_missing), ("roll_notifications", rolls.roll_notifications)],
+)
+def test_rolls_at_each_rows_time_and_delay_are_those_of_the_job(spark, data_dir, frame, function, job):
+    school, calls = School(spark, data_dir), [(NOW, 15), (datetime(2022, 6, 28, 12, 30), 70)]
+    register_table_functions(school)
+    frame("moment timestamp_ntz, delay int", calls).createOrReplaceTempView("asked")
+    found = spark.sql(f"SELECT * FROM asked, LATERAL {function}(asked.moment, asked.delay)")
+    expected = [(*call, *row) for call in calls for row in job(school, *call).collect()]
+    assert {row[:2] for row in expected} == set(calls)
+    assert_same_rows(found, expected)
+    assert_native(found)
+    by_default = spark.sql(f"SELECT * FROM {function}(TIMESTAMP_NTZ '{NOW}')")
+    assert_same_rows(by_default, [row[2:] for row in expected if row[0] == NOW])
+
+
 def test_delimiters_are_literal_and_may_differ_from_row_to_row(spark, school, frame):
     delimiters = [". ", "|", "\\E", "$1", "aa", "😀", "\n", "[^x]", " "]
     texts = [(f"{one}a & <b>{one}{one}aaa{one}", one) for one in delimiters] + [("", ","), ("whole", ",")]
