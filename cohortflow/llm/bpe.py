@@ -42,7 +42,7 @@ def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Replace `text` by its `token_ids`, and the byte of the text at which each token starts as `token_offsets`.
 
     There are no special tokens. A null or empty text has no tokens, a long one is encoded whole, and every row gives
-    one row. Other columns pass through, except those named like the two new ones.
+    one row, so an empty table gives none. Other columns pass through, except those named like the two new ones.
     """
     ranks = broadcast_file(documents.sparkSession, ranks_path)
     added = "token_ids array<int>, token_offsets array<int>"

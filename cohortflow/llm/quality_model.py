@@ -20,9 +20,9 @@ class QualitySettings:
     """One in `holdout_one_in` trusted texts is kept from the model, to show what unseen good text scores.
 
     A language's threshold is the `quantile` of those texts' perplexities, times `tolerance`. So a clean corpus loses
-    next to nothing, where a quantile of the corpus itself would cost a fixed share. A language's quantile is shrunk towards
-    that of all languages, which counts like `prior_texts` of its own. Few held-out texts understate the spread, so with
-    n of them in all the tolerance is raised to the power of 1 + 1 / n.
+    next to nothing, where a quantile of the corpus itself would cost a fixed share. A language's quantile is shrunk
+    towards that of all languages, which counts like `prior_texts` of its own. Few held-out texts understate the spread,
+    so with n of them in all the tolerance is raised to the power of 1 + 1 / n.
     """
 
     order: int = ORDER
