@@ -35,10 +35,13 @@ def edit_distance_join(
     """
     if max_distance < 0 or intact < 1:
         raise ValueError("the distance cannot be negative, and at least one segment must stay intact")
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def keyed(texts: DataFrame, name: str, max_shift: int) -> DataFrame:
         keys = _keys(F.col(name), max_distance + intact, _choices(max_distance, intact, max_shift))
-        return texts.toDF(name).dropna().distinct().select(name, F.explode(keys).alias("key"))
+        # A stated number of tasks, because adaptive execution can't foresee how many keys few texts will make.
+        distinct = texts.toDF(name).dropna().repartition(tasks, name).distinct()
+        return distinct.select(name, F.explode(keys).alias("key"))
 
     probes = materialize_as_table(keyed(sought, "sought", max_distance))
     filed = materialize_as_table(possibly_among(keyed(known, "known", 0), probes, ["key"]))

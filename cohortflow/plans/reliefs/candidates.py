@@ -53,13 +53,17 @@ def identity_candidates(
         lambda: materialize_as_table(named),
         lambda: materialize_as_table(best(people, ["known"]).drop("rank")),
     )
-    nearest = (
-        edit_distance_join(named.select("sought"), namesakes.select("known"), max_edits)
-        .join(namesakes, "known")
-        .groupBy("sought", "person_id", "is_outsider")
-        .agg(F.min("distance").alias("distance"))
-    )
-    ranked = best(nearest, ["sought"], "distance")
+
+    def nearest(sought: DataFrame, edits: int) -> DataFrame:
+        alike = edit_distance_join(sought.select("sought"), namesakes.select("known"), edits).join(namesakes, "known")
+        distances = alike.groupBy("sought", "person_id", "is_outsider").agg(F.min("distance").alias("distance"))
+        return best(distances, ["sought"], "distance")
+
+    # Common names have the most to be compared with, but they also have enough suggestions within a single edit.
+    close = materialize_as_table(nearest(named, min(1, max_edits)))
+    complete = close.where(F.col("rank") == suggestions).select("sought")
+    farther = nearest(named.join(complete, "sought", "left_anti"), max_edits)
+    ranked = close.join(complete, "sought", "left_semi").unionByName(farther)
     return named.join(ranked, "sought").select(*ENTRY_KEY, "person_id", "distance", "rank")
 
 

@@ -2,7 +2,7 @@
 
 Two things change the state of a day's rolls: a diary entry, which may be weeks late, and the passing of a deadline. The
 entries are kept in a table by day, and the deadlines that are still ahead as alarms in the stream's state. Whichever
-happens, just that day is worked out afresh.
+happens, just that day is worked out afresh. The timetable is read when a stream starts, so restart it after a change.
 """
 
 from collections.abc import Callable, Sequence
@@ -70,7 +70,8 @@ def track_missing_rolls(
         status = F.when(F.isnull("first_roll_at"), "missing").otherwise("late").alias("status")
         alerts = materialize_as_table(overdue.select(*DATED_PERIOD_KEY, "deadline", status, "first_roll_at"))
         new = alerts.join(table.read(partitions), DATED_PERIOD_KEY, "left_anti") if table.exists() else alerts
-        new.select(*DATED_PERIOD_KEY, "deadline").write.mode("append").parquet(f"{output_dir}/{_ANNOUNCEMENTS}")
+        if not new.isEmpty():
+            new.select(*DATED_PERIOD_KEY, "deadline").write.mode("append").parquet(f"{output_dir}/{_ANNOUNCEMENTS}")
         table.replace(alerts, partitions)
 
     facts = deadlines.diary_facts(entries, diary.ROLL, diary.CANCELLATION).where(F.col("lesson_date") >= first_date)
