@@ -41,8 +41,9 @@ def assessed_enrolments(school: School, with_teacher: bool = False) -> DataFrame
         classes = optional_lookup(classes, somebody("staff_id"), teachers, spread_by=["class_seq"])
     names = school.community.select(F.col("id").alias("student_id"), "given1", "preferred", "surname")
     enrolments = school.student_classes.join(school.student_years.join(names, "student_id"), STUDENT_YEAR_KEY)
-    # The class comes last, for its long texts. Adaptive execution splits the courses that every campus takes.
-    return enrolments.join(classes, CLASS_KEY)
+    # The class comes last, for its long texts. Courses that every campus takes put many enrolments under one key.
+    probed, share = school.probe("student_classes")
+    return salted_join(enrolments, classes, CLASS_KEY, ["student_id"], counted_in=probed, counted_share=share)
 
 
 def _stated_term() -> dict[str, Column]:

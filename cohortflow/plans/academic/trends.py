@@ -87,7 +87,6 @@ def cohort_series(school: School, settings: TrendSettings) -> DataFrame:
     narrowed = school.replacing(
         community=school.community.join(cohort.toDF("id"), "id", "left_semi"),
         student_results=possibly_among(school.student_results, cohort, ["student_id"]),
-        student_classes=possibly_among(school.student_classes, cohort, ["student_id"]),
     )
     averages = term_averages(narrowed, settings.first_year, settings.categories)
     return qualifying_series(averages, settings)

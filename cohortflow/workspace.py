@@ -23,16 +23,17 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 _shipped_to: set[str] = set()
-_shipping = Lock()
+_shipping, _choosing_folder = Lock(), Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, or in the warehouse where that is not set."""
     context = spark.sparkContext
-    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
-    if current is None or (configured and urlparse(configured).path.rstrip("/") not in current):
-        context.setCheckpointDir(configured or new_work_folder(spark, "checkpoints"))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if current is None or (configured and urlparse(configured).path.rstrip("/") not in current):
+            context.setCheckpointDir(configured or new_work_folder(spark, "checkpoints"))
+        return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -91,11 +92,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
-    """Run independent steps of a job side by side, so that one's small stages don't leave the cluster idle.
-
-    The shared folder is settled first, or the steps could each choose their own.
-    """
-    shared_folder(spark)
+    """Run independent steps of a job side by side, so that one's small stages don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return tuple(step.result() for step in running)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.sources.schemas import TABLE_SCHEMAS
@@ -73,6 +73,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().sparkPlan().toString()
 
 
+def record_plans(spark: SparkSession, patch) -> list[str]:
+    """A list that gets the plan of everything that is checkpointed or saved while the patch lasts."""
+    plans = []
+
+    def record(owner, method, rows_of_owner):
+        original = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            plans.append(physical_plan(rows_of_owner(self)))
+            return original(self, *arguments, **options)
+
+        patch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    for method in ("csv", "parquet"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return plans
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task makes; 0 if there are none."""
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]

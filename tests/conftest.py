@@ -2,11 +2,10 @@ import os
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from cohortflow import build_session
 from tests import builders
-from tests.comparison import open_tables, physical_plan
+from tests.comparison import open_tables, record_plans
 
 
 @pytest.fixture(scope="session")
@@ -48,21 +47,7 @@ def no_automatic_broadcasts(settings):
 @pytest.fixture
 def intermediate_plans(spark, monkeypatch):
     """Collects the plans of everything that is checkpointed or saved, which the final plan no longer shows."""
-    plans = []
-
-    def record(owner, method, rows_of_owner):
-        original = getattr(owner, method)
-
-        def recording(self, *arguments, **options):
-            plans.append(physical_plan(rows_of_owner(self)))
-            return original(self, *arguments, **options)
-
-        monkeypatch.setattr(owner, method, recording)
-
-    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
-    for method in ("csv", "parquet"):
-        record(DataFrameWriter, method, lambda writer: writer._df)
-    return plans
+    return record_plans(spark, monkeypatch)
 
 
 @pytest.fixture(scope="session")

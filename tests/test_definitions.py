@@ -1,12 +1,13 @@
 """Every query that SQL can state returns exactly what its SQL says, by a plan that would scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cohortflow.catalog import QUERIES
 from cohortflow.definitions import definition, is_defined
-from tests.comparison import assert_matches_sql, open_tables, physical_plan
+from tests.comparison import assert_matches_sql, open_tables, physical_plan, record_plans
 
 # No Python is expected on the executors, other than the XML parser in Arrow batches.
 UNSCALABLE = re.compile(
@@ -36,11 +37,31 @@ def test_only_the_listed_queries_lack_sql():
     assert {name for name in QUERIES if not is_defined(name)} == WITHOUT_SQL
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected queries' outcomes by name, and all their plans. They mostly wait, so they run side by side."""
+
+    def compare(name):
+        result = QUERIES[name](spark, data_dir)
+        plans.append(physical_plan(result))
+        return assert_matches_sql(result, open_tables(data_dir), definition(name))
+
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        plans = record_plans(spark, patch)
+        outcomes = {name: pool.submit(compare, name) for name in (item.callspec.params["name"] for item in selected)}
+    return outcomes, plans
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if is_defined(name)])
-def test_query_matches_its_sql(name, spark, data_dir, duck, intermediate_plans):
-    result = QUERIES[name](spark, data_dir)
-    assert assert_matches_sql(result, duck, definition(name)) > 0
-    for plan in [*intermediate_plans, physical_plan(result)]:
+def test_query_matches_its_sql(name, comparisons):
+    outcomes, _ = comparisons
+    assert outcomes[name].result() > 0
+
+
+def test_no_step_of_those_queries_compares_all_pairs_or_runs_python(comparisons):
+    _, plans = comparisons
+    for plan in plans:
         assert not UNSCALABLE.search(plan), plan
 
 
