@@ -73,7 +73,7 @@ def _solve(sums: DataFrame, estimates: Mapping[str, Column] | None = None) -> Da
             "rho": ~present("_xx", "_yy", "_xy") & ~holds(F.least("_xx", "_yy") <= 0),
         }
         statistics = {
-            name: F.when(overflowed[name], fixed_from_double(estimates[name])).otherwise(value)
+            name: F.coalesce(value, F.when(overflowed[name], fixed_from_double(estimates[name])))
             for name, value in statistics.items()
         }
     rounded_sums = {name: fixed(name) for name in SUM_COLUMNS}
