@@ -46,10 +46,12 @@ def comparisons(request, spark, data_dir):
         plans.append(physical_plan(result))
         return assert_matches_sql(result, open_tables(data_dir), definition(name))
 
-    selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+    selected = (item for item in request.session.items if item.function is test_query_matches_its_sql)
+    names = [item.callspec.params["name"] for item in selected]
+    # PySpark isn't safe against two threads starting a session's first stream at once.
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(3) as batches, ThreadPoolExecutor(1) as streams:
         plans = record_plans(spark, patch)
-        outcomes = {name: pool.submit(compare, name) for name in (item.callspec.params["name"] for item in selected)}
+        outcomes = {name: (streams if name.startswith("stream_") else batches).submit(compare, name) for name in names}
     return outcomes, plans
 
 
