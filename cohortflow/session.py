@@ -1,10 +1,26 @@
 """A Spark session with the settings that suit these jobs. Every job also runs in a default session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+PYTHON_PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
+STRICT_CO_PARTITIONING = "spark.sql.requireAllClusterKeysForCoPartition"
+
+# What single operators rely on. Spark reads these only when a result is computed, so they can't be put back earlier.
+RELIED_ON = {
+    # Spark's own limit is far more than a Python worker should hold of long texts.
+    ARROW_BATCH_BYTES: str(4 << 20),
+    PYTHON_PUSHDOWN: "true",
+    # Lets a join use buckets that cover only some of its key columns.
+    STRICT_CO_PARTITIONING: "false",
+}
+
 SETTINGS = {
+    **{name: RELIED_ON[name] for name in (ARROW_BATCH_BYTES, PYTHON_PUSHDOWN)},
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -28,8 +44,37 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_switching = Lock()
+_switched: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit; `settings` win over the defaults."""
     builder = SparkSession.builder.appName("cohortflow").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def rely_on(spark: SparkSession, name: str, insist: bool = False) -> None:
+    """Give a session one of the `RELIED_ON` settings. Its own choice stands, unless the operator has to `insist`."""
+    if insist or spark.conf.get(name, None) is None:
+        spark.conf.set(name, RELIED_ON[name])
+
+
+@contextmanager
+def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
+    """Keep a setting true while any thread is within such a block. The last one to leave puts back what was there."""
+    with _switching:
+        users, before = _switched.get((spark, name)) or (0, spark.conf.get(name, None))
+        spark.conf.set(name, "true")
+        _switched[spark, name] = users + 1, before
+    try:
+        yield
+    finally:
+        with _switching:
+            users, before = _switched.pop((spark, name))
+            if users > 1:
+                _switched[spark, name] = users - 1, before
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)

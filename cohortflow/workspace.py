@@ -16,6 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.filesystem import Folder
+from cohortflow.session import switched_on
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
@@ -71,13 +72,8 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """Like `materialize_as_table`, and have Spark drop the step's shuffle files at once instead of eventually."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with switched_on(rows.sparkSession, SHUFFLE_CLEANUP_SETTING):
         return materialize_as_table(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
