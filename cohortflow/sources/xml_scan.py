@@ -5,13 +5,16 @@ well-formed, so that a file that was cut short gives no record at all. The secon
 them on as it goes. A section of another date is passed over by counting its tags.
 """
 
+import gzip
 import json
 import operator
+import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 from xml.parsers import expat
@@ -21,15 +24,19 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 
+from cohortflow.session import PYTHON_PUSHDOWN, rely_on
 from cohortflow.sources.feeds import FILE_COLUMNS, listed_contents, listed_paths
 from cohortflow.workspace import materialize_as_table, ship_library
 
-PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
-
 _CHUNK_BYTES = 1 << 16
 _ROWS_AT_ONCE = 4096
 _BYTES_PER_TASK = 8 << 20
 
+# Exporters often declare an encoding that they don't write, and other text is hardly ever valid UTF-8 by chance.
+_UTF8_THEN_AS_DECLARED = ("utf-8", None)
+# Faults of the file itself. Any other error in reading it fails the task, which Spark then tries again.
+_DAMAGED_ARCHIVE = (EOFError, gzip.BadGzipFile, zlib.error)
+
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.LessThan: operator.lt,
@@ -72,38 +79,50 @@ class XmlLayout:
 
 
 def read_records(
-    open_file: Callable[[], BinaryIO], layout: XmlLayout, is_wanted: Callable[[date | None], bool]
+    open_file: Callable[[], AbstractContextManager[BinaryIO]],
+    layout: XmlLayout,
+    is_wanted: Callable[[date | None], bool],
+    encodings: Sequence[str | None] = ("utf-8",),
 ) -> Iterator[tuple]:
     """A file's rows in the layout's schema: its records of wanted dates, or one row with its `problem`.
 
     Undated rows are wanted if None is. Memory holds a chunk's records, and those that come before their section's date.
+    The file is read in the first of the `encodings` in which it is well-formed; None stands for the one it declares.
     """
 
     def chunks() -> Iterator[bytes]:
         with open_file() as stream:
             yield from iter(partial(stream.read, _CHUNK_BYTES), b"")
 
-    parser, problem = _new_parser(), "empty"
+    for encoding in encodings:
+        if (problem := _problem_of(chunks(), encoding)) is None:
+            shredder = _Shredder(layout, is_wanted, encoding)
+            for chunk in chain(chunks(), [b""]):
+                yield from shredder.feed(chunk)
+            return
+    if is_wanted(None):
+        yield problem, None, None, *[None] * len(layout.fields)
+
+
+def _problem_of(chunks: Iterator[bytes], encoding: str | None) -> str | None:
+    parser = _new_parser(encoding)
     try:
-        for chunk in chunks():
-            problem = "ill_formed"
-            parser.Parse(chunk)
-        parser.Parse(b"", True)
-    except expat.ExpatError:
-        if is_wanted(None):
-            yield problem, None, None, *[None] * len(layout.fields)
-        return
-    shredder = _Shredder(layout, is_wanted)
-    for chunk in chunks():
-        yield from shredder.feed(chunk)
-    yield from shredder.feed(b"")
-
-
-def _new_parser() -> expat.XMLParserType:
+        for at, chunk in enumerate(chain(chunks, [b""])):
+            try:
+                parser.Parse(chunk, not chunk)
+            # The last two tell of an encoding that is unknown, or that the parser can't read.
+            except (expat.ExpatError, LookupError, ValueError):
+                return "ill_formed" if at or chunk else "empty"
+    except _DAMAGED_ARCHIVE:
+        return "ill_formed"
+    return None
+
+
+def _new_parser(encoding: str | None) -> expat.XMLParserType:
     def refuse(*_) -> None:
         raise expat.ExpatError("an entity is not defined within the file")
 
-    parser = expat.ParserCreate("utf-8", "}")
+    parser = expat.ParserCreate(encoding, "}")
     parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = refuse
     return parser
 
@@ -111,7 +130,7 @@ def _new_parser() -> expat.XMLParserType:
 class _Shredder:
     """Follows the paths that lead to records. Below any other element, and within a field, it only tracks the depth."""
 
-    def __init__(self, layout: XmlLayout, is_wanted: Callable[[date | None], bool]):
+    def __init__(self, layout: XmlLayout, is_wanted: Callable[[date | None], bool], encoding: str | None):
         self._layout, self._is_wanted, self._section = layout, is_wanted, f"/{layout.section}"
         dated = {kind.name for kind in layout.kinds if kind.path.startswith(f"{layout.section}/")}
         self._kinds = {f"/{kind.path}": kind for kind in layout.kinds if kind.name in dated or is_wanted(None)}
@@ -123,7 +142,7 @@ class _Shredder:
         self._day: date | None = None
         self._undated: list[tuple] | None = None
         self._ready: list[tuple] = []
-        self._parser = _new_parser()
+        self._parser = _new_parser(encoding)
         self._parser.StartElementHandler, self._parser.EndElementHandler = self._start, self._end
 
     def feed(self, chunk: bytes) -> list[tuple]:
@@ -232,6 +251,7 @@ def read_xml(spark: SparkSession, layout: XmlLayout, paths: Sequence[str]) -> Da
 
     The files must be on a file system that pyarrow can open. This turns on Spark's pushdown to Python sources, which
     keeps one set of filters for each read. So read again for each different filter, or store the result first.
+    A file may be gzipped, and in UTF-8, UTF-16 or a one-byte encoding that it declares.
     """
 
     class Source(datasource.DataSource):
@@ -246,7 +266,7 @@ def read_xml(spark: SparkSession, layout: XmlLayout, paths: Sequence[str]) -> Da
             return XmlReader(layout, json.loads(self.options["locations"]))
 
     ship_library(spark)
-    spark.conf.set(PUSHDOWN_SETTING, "true")
+    rely_on(spark, PYTHON_PUSHDOWN, insist=True)
     spark.dataSource.register(Source)
     return spark.read.format(layout.name).option("locations", json.dumps(list(paths))).load()
 
@@ -276,7 +296,7 @@ class XmlReader(datasource.DataSourceReader):
         rows = (
             (path, *row)
             for path in partition.value
-            for row in read_records(partial(_open, path), self._layout, self._is_wanted)
+            for row in read_records(partial(_open, path), self._layout, self._is_wanted, _UTF8_THEN_AS_DECLARED)
         )
         names = ["path", "problem", "kind", "record_date", *self._layout.fields]
         return (pa.record_batch(columns, names) for columns in _as_arrays(rows))
@@ -296,9 +316,12 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def _open(path: str) -> BinaryIO:
-    system, inner = _locate(path)
-    return system.open_input_stream(inner)
+@contextmanager
+def _open(path: str) -> Iterator[BinaryIO]:
+    """Unzips by itself, because pyarrow reports a damaged archive just as it does a failing disk or network."""
+    (system, inner), is_zipped = _locate(path), path.endswith(".gz")
+    with system.open_input_stream(inner, compression=None if is_zipped else "detect") as stream:
+        yield gzip.GzipFile(fileobj=stream, mode="rb") if is_zipped else stream
 
 
 def _files_at(location: str) -> list[tuple[str, int]]:

@@ -96,3 +96,37 @@ def test_a_file_that_many_tasks_share_keeps_its_line_numbers(spark, settings, tm
     numbered = [(number, line) for number, line in enumerate(lines, start=2) if line]
     assert rows_of(split.where("file_name LIKE 'week%'"), "line_number", "line") == numbered
     assert feeds.data_lines(feeds.list_feed_folder(spark, str(tmp_path), "call"), "bus").isEmpty()
+
+
+def test_files_are_read_in_their_own_encoding_and_a_damaged_archive_stops_no_other(spark, tmp_path):
+    def declared(name, written_in):
+        text = organiser_file({"7/09/2022": [("TG", "9Français €", "", "")]})
+        return text.replace('"1.0"', f'"1.0" encoding="{name}"').encode(written_in)
+
+    sound = {
+        "windows.xml": declared("windows-1252", "cp1252"),
+        "wide.xml": declared("utf-16", "utf-16"),
+        "wrongly declared.xml": declared("utf-16", "utf-8"),
+        "marked.xml.gz": gzip.compress(declared("utf-8", "utf-8-sig")),
+    }
+    packed = sound["marked.xml.gz"]
+    damaged = {
+        "cut.xml.gz": packed[:-4],
+        "altered.xml.gz": packed[:30] + bytes(9) + packed[39:],
+        "plain.xml.gz": sound["windows.xml"],
+        "unknown.xml": declared("no-such-thing", "cp1252"),
+        "unreadable.xml": declared("shift_jis", "cp1252"),
+    }
+    for name, content in {**sound, **damaged}.items():
+        (tmp_path / name).write_bytes(content)
+    records = organiser.parse_organiser_files(feeds.list_feed_folder(spark, str(tmp_path), organiser.RELIEF_FEED))
+    expected = [(name, None, "9Français €") for name in sound] + [(name, "ill_formed", None) for name in damaged]
+    assert_same_rows(records.select("file_name", "problem", "class_code"), expected)
+
+
+def test_a_failing_file_system_is_not_blamed_on_the_file():
+    def unreachable():
+        raise OSError("connection reset")
+
+    with pytest.raises(OSError, match="connection reset"):
+        list(xml_scan.read_records(unreachable, organiser.LAYOUT, lambda day: True))
