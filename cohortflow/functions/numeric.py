@@ -16,7 +16,7 @@ FIXED = "decimal(16,2)"
 _BEYOND_FIXED = 2e14
 
 # A double this close to a half, relatively, is that half plus the noise of the few operations that made it.
-_HALF_TOLERANCE = 1e-14
+HALF_TOLERANCE = 1e-14
 
 
 def exact(number: float | Decimal) -> Column:
@@ -52,7 +52,7 @@ def fixed_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
 def fixed_from_double(value: ColumnOrName) -> Column:
     """A computed double, such as a root, at two decimals. A half that came out a hair short still rounds away."""
-    return _from_thousandths((as_column(value) * (1000 * (1 + _HALF_TOLERANCE))).try_cast("bigint"))
+    return _from_thousandths((as_column(value) * (1000 * (1 + HALF_TOLERANCE))).try_cast("bigint"))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.functions.dates import semester_of
-from cohortflow.plans.lms import courses, enrollments, package
+from cohortflow.plans.lms import courses, enrollments, package, seats
 from cohortflow.plans.lms.rules import RULES_2020
 from cohortflow.sources.school import EXTRACT_TIME, School, as_view
 from cohortflow.workspace import new_work_folder
@@ -30,6 +30,11 @@ def lms_rule_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.rule_migration(School(spark, data_dir))
 
 
+def lms_monthly_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students and teachers need a seat on the learning platform at the start of each month."""
+    return seats.monthly_seats(School(spark, data_dir))
+
+
 def lms_enrollments(
     spark: SparkSession,
     data_dir: str,

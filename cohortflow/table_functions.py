@@ -2,6 +2,7 @@
 
     SELECT * FROM attendance_dates(DATE '2022-07-01', DATE '2022-12-31')
     SELECT * FROM roll_notifications(TIMESTAMP_NTZ '2022-09-07 14:40:00', delay_minutes => 30)
+    SELECT * FROM lms_enrollments(2022, 2, TIMESTAMP_NTZ '2022-11-15 00:00:00')
     SELECT c.case_id, l.* FROM positive_cases c, LATERAL lessons(c.contact_date) l
     SELECT c.case_id, p.* FROM positive_cases c, LATERAL split_text(c.contact_date_list, ',') p
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import LAST_MONTH_OF_SEMESTER_1, whole_minutes
+from cohortflow.functions.numeric import FIXED, HALF_TOLERANCE
 from cohortflow.functions.text import code
 from cohortflow.operators.identity import directory
 from cohortflow.operators.text import MAX_DELIMITER_LENGTH
@@ -23,6 +25,8 @@ from cohortflow.plans.attendance.deadlines import outer_bells
 from cohortflow.plans.attendance.rolls import DEFAULT_DELAY_MINUTES, MIDDLE_AND_SENIOR_LEVELS
 from cohortflow.plans.attendance.school_days import WARM_UP_MONTHS, calendar_entries, calendar_spans
 from cohortflow.plans.attendance.timetable import is_staffed, weekly_lessons
+from cohortflow.plans.lms.enrollments import EXAM_SEASON_MONTHS, EXAM_STOP_MONTHS, EXAM_YEAR_LEVELS, course_members
+from cohortflow.plans.lms.rules import CURRENT_RULES, RULES_2020, RuleSet
 from cohortflow.sources.schemas import CLASS_KEY, TIMETABLE_DAY_KEY
 from cohortflow.sources.school import School
 
@@ -109,6 +113,55 @@ RETURN
     WHERE rolls.normal_year_level BETWEEN {MIDDLE_AND_SENIOR_LEVELS[0]} AND {MIDDLE_AND_SENIOR_LEVELS[1]}
 """
 
+ENROLLMENTS = f"""
+{{name}}(of_year INT, of_semester INT, as_of TIMESTAMP_NTZ)
+RETURNS TABLE
+COMMENT 'The enrolment feed of a semester for the learning platform, with the statuses that hold at that time'
+RETURN
+    SELECT DISTINCT
+        file_year, file_semester, user_id, email, given1, preferred, surname, user_status, role,
+        class_code, description, normal_year_level, CAST(stops_at AS DATE) AS stop_date, learning_area_code,
+        course_id, course_section, course_term,
+        CASE
+            WHEN normal_year_level IN {EXAM_YEAR_LEVELS} AND month(stops_at) IN {EXAM_STOP_MONTHS}
+                AND month(moment) IN {EXAM_SEASON_MONTHS} THEN 'Active'
+            WHEN stops_at <= moment OR user_status = 'deleted' THEN 'Deleted'
+            ELSE 'Active'
+        END AS enrollment_status
+    FROM (SELECT of_year AS file_year, of_semester AS file_semester, as_of AS moment) call
+    JOIN {{name}}_members USING (file_year, file_semester)
+"""
+
+
+def _fixed_ratio(numerator: str, denominator: str) -> str:
+    return f"try_cast(div(try_multiply({numerator}, 1000), nullif({denominator}, 0)) * 0.001 AS {FIXED})"
+
+
+LINEAR_MODEL = f"""
+linear_model(
+    n BIGINT, sum_x DECIMAL(16,2), sum_y DECIMAL(16,2), sum_x2 DECIMAL(16,2), sum_y2 DECIMAL(16,2), sum_xy DECIMAL(16,2)
+)
+RETURNS TABLE
+COMMENT 'The least-squares line of a group of any size, from its sums. Round each square to two decimals before adding'
+RETURN
+    SELECT
+        {_fixed_ratio("x", "points")} AS mean_x,
+        {_fixed_ratio("y", "points")} AS mean_y,
+        {_fixed_ratio("height", "xx")} AS alpha,
+        {_fixed_ratio("xy", "xx")} AS beta,
+        CASE WHEN double(xx) * double(yy) > 0 THEN try_cast(try_cast(
+            double(xy) / sqrt(double(xx) * double(yy)) * {1000 * (1 + HALF_TOLERANCE)}D AS BIGINT
+        ) * 0.001 AS {FIXED}) END AS rho
+    FROM (
+        SELECT
+            n AS points, sum_x AS x, sum_y AS y,
+            n * sum_x2 - round(sum_x * sum_x, 2) AS xx,
+            n * sum_y2 - round(sum_y * sum_y, 2) AS yy,
+            n * sum_xy - sum_x * sum_y AS xy,
+            sum_y * sum_x2 - sum_x * sum_xy AS height
+    )
+"""
+
 SPLIT_TEXT = rf"""
 split_text(whole STRING, delimiter STRING)
 RETURNS TABLE
@@ -134,7 +187,14 @@ def register_table_functions(school: School) -> None:
         "relief_teachers": _relief_teachers(school),
         "roll_recipients": school.community.select("id", "occup_email").toDF("roll_staff_id", "roll_staff_email"),
     }
-    _define(school, views, MISSING_ROLLS, ROLL_NOTIFICATIONS)
+    _define(school, views, MISSING_ROLLS, ROLL_NOTIFICATIONS, LINEAR_MODEL)
+    register_enrollment_function(school)
+    register_enrollment_function(school, "lms_enrollments_2020", RULES_2020)
+
+
+def register_enrollment_function(school: School, name: str = "lms_enrollments", rules: RuleSet = CURRENT_RULES) -> None:
+    """Define the enrolment feed under any rule set as a function of that name."""
+    _define(school, {f"{name}_members": course_members(school, rules)}, ENROLLMENTS.format(name=name))
 
 
 def register_calendar_functions(school: School) -> None:

@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow import School
+from cohortflow.operators.regression import linear_model
 from cohortflow.plans.attendance import rolls
 from cohortflow.plans.attendance.school_days import attendance_dates
 from cohortflow.plans.attendance.teaching_time import semester_teaching_time
 from cohortflow.plans.attendance.timetable import class_periods_combined
+from cohortflow.plans.lms.enrollments import lms_enrollments
+from cohortflow.plans.lms.rules import CURRENT_RULES, RULES_2020
 from cohortflow.table_functions import register_table_functions
 from tests.builders import NOW, TODAY
 from tests.comparison import assert_same_rows, physical_plan, rows_of
@@ -67,6 +70,37 @@ def test_rolls_at_each_rows_time_and_delay_are_those_of_the_job(spark, data_dir,
     assert_same_rows(by_default, [row[2:] for row in expected if row[0] == NOW])
 
 
+@pytest.mark.parametrize(("name", "rules"), [("lms_enrollments", CURRENT_RULES), ("lms_enrollments_2020", RULES_2020)])
+def test_enrolments_of_each_rows_semester_and_time_are_those_of_the_job(spark, school, frame, name, rules):
+    calls = [(2021, 2, datetime(2021, 12, 1)), (2021, 2, datetime(2022, 2, 1))]
+    frame("y int, s int, moment timestamp_ntz", [*calls, (None, 1, NOW)]).createOrReplaceTempView("asked")
+    found = spark.sql(f"SELECT * FROM asked, LATERAL {name}(asked.y, asked.s, asked.moment)")
+    expected = [(y, s, at, *row) for y, s, at in calls for row in lms_enrollments(school, at, rules, y, s).collect()]
+    assert {row[-1] for row in expected} == {"Active", "Deleted"}
+    assert_same_rows(found, expected)
+    assert_native(found)
+    literal = spark.sql(f"SELECT * FROM {name}(2021, 2, TIMESTAMP_NTZ '2021-12-01 00:00:00')")
+    assert_same_rows(literal, [row[3:] for row in expected if row[:3] == calls[0]])
+
+
+def test_a_line_from_each_groups_sums_is_that_of_the_operator(spark, school):
+    points = spark.range(2_000).selectExpr(
+        "if(id < 3, -id - 1, id % 300) AS key",
+        "cast(if(id % 300 = 7, 5, hash(id) % 900 / 100) AS decimal(16,2)) AS x",
+        "cast(if(id % 300 = 8, 5, hash(-id) % 9000 / 100) AS decimal(16,2)) AS y",
+    )
+    points.createOrReplaceTempView("points")
+    found = spark.sql("""
+        SELECT key, line.*
+        FROM (
+            SELECT key, count(*), sum(x), sum(y), sum(round(x * x, 2)), sum(round(y * y, 2)), sum(x * y)
+            FROM points GROUP BY key
+        ) s (key, n, x, y, xx, yy, xy), LATERAL linear_model(s.n, s.x, s.y, s.xx, s.yy, s.xy) line
+    """)
+    assert_same_rows(found, linear_model(points, ["key"], "x", "y").select(found.columns))
+    assert_native(found)
+
+
 def test_delimiters_are_literal_and_may_differ_from_row_to_row(spark, school, frame):
     delimiters = [". ", "|", "\\E", "$1", "aa", "😀", "\n", "[^x]", " "]
     texts = [(f"{one}a & <b>{one}{one}aaa{one}", one) for one in delimiters] + [("", ","), ("whole", ",")]
