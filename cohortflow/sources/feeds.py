@@ -19,6 +19,7 @@ from cohortflow.workspace import materialize_as_table, ship_library
 FILE_COLUMNS = ["file_id", "campus", "file_name", "received_at"]
 LINE_KEY = ["file_id", "line_number"]
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
@@ -34,12 +35,15 @@ def read_feed_folder(
     return files.select(*_describe_file(feed, campus), F.col("value").alias("content"))
 
 
-def list_feed_folder(spark: SparkSession, folder: str, feed: str, campus: str | Column = "") -> DataFrame:
+def list_feed_folder(
+    spark: SparkSession, folder: str, feed: str, campus: str | Column = "", streaming: bool = False
+) -> DataFrame:
     """Like `read_feed_folder`, with each file's `path` in place of its content, for files too large to be one value.
 
     Nothing is read until a loader needs it. Delimited files are then split among tasks, and XML files streamed.
     """
-    return spark.read.format("binaryFile").load(folder).select(*_describe_file(feed, campus), "path")
+    reader = spark.readStream.schema(_BINARY_FILE) if streaming else spark.read
+    return reader.format("binaryFile").load(folder).select(*_describe_file(feed, campus), "path")
 
 
 def listed_paths(files: DataFrame) -> list[str]:

@@ -1,6 +1,6 @@
 """Streams of delivered files, from the `feed_files` table or from `read_feed_folder`."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.functions.numeric import fixed
+from cohortflow.plans.records.intake import FeedStore
 from cohortflow.plans.reliefs import assignments, load, organiser
 from cohortflow.plans.tracing import buses
 from cohortflow.sources.feeds import quarantine_lines
 from cohortflow.sources.school import School
 from cohortflow.sources.store import AggregateTable, StoredTable, by_month, by_week
 from cohortflow.streaming.runner import start_stream
-from cohortflow.workspace import materialize
+from cohortflow.workspace import materialize, materialize_as_table
 
 _BOARDING_KEY = ["campus", "trip", "student_id", "boarded_at", "price"]
 
@@ -71,3 +72,22 @@ def queue_relief_notices(
 
     tables = [load.email_log(school.spark, output_dir), StoredTable(school.spark, f"{output_dir}/quarantine")]
     return start_stream(files.where(F.col("feed") == organiser.RELIEF_FEED), apply_batch, output_dir, interval, tables)
+
+
+def take_in_deliveries(
+    files: DataFrame,
+    store_dir: str,
+    feeds: Collection[str] = (buses.BUS_FEED, organiser.RELIEF_FEED),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep the `FeedStore` in `store_dir` current, so that the daily jobs find their days already parsed.
+
+    With a streaming `list_feed_folder`, only the names of new files pass through the stream, and they may have any
+    size. The store knows the files that it has, so a repeated batch, or one that a job has loaded, parses nothing.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        FeedStore(batch.sparkSession, store_dir).take_in(materialize_as_table(batch), feeds=feeds)
+
+    tables = FeedStore(files.sparkSession, store_dir).tables()
+    return start_stream(files.where(F.col("feed").isin(list(feeds))), apply_batch, store_dir, interval, tables)

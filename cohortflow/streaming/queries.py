@@ -3,8 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortflow.functions.dates import wall_clock
 from cohortflow.plans.academic.grades import TERM_KEY
+from cohortflow.plans.records.intake import FeedStore
 from cohortflow.plans.reliefs.load import email_log
 from cohortflow.plans.tracing.registers import exposure_log
 from cohortflow.sources.school import EXTRACT_TIME, FIRST_ROLL_DATE, School
@@ -58,6 +61,13 @@ def stream_bus_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.trips_table(spark, output_dir).read()
 
 
+def stream_feed_intake(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """The index of the days in a store that takes in bus and relief files as they are delivered."""
+    files, store_dir = School(spark, data_dir).stream("feed_files"), new_work_folder(spark, "feeds")
+    feeds.take_in_deliveries(files.where(F.col("received_at") <= wall_clock(as_of)), store_dir).awaitTermination()
+    return FeedStore(spark, store_dir).index().drop("loaded_in_run")
+
+
 def stream_relief_notices(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """Relief teachers' emails, queued once each from the stream of organiser files."""
     school, output_dir = School(spark, data_dir), new_work_folder(spark, "reliefs")

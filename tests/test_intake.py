@@ -4,6 +4,7 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cohortflow.plans.records.intake import FeedStore
@@ -12,9 +13,11 @@ from cohortflow.plans.tracing import buses
 from cohortflow.plans.tracing.trace import Trace
 from cohortflow.sources.feeds import list_feed_folder
 from cohortflow.sources.store import StoredTable
+from cohortflow.streaming.feeds import take_in_deliveries
 from tests import builders
 from tests.builders import NOW, TODAY, organiser_file
 from tests.comparison import rows_of
+from tests.stopping import stop_after_applying_a_batch
 
 YESTERDAY, TOMORROW = TODAY - timedelta(days=1), NOW + timedelta(days=1)
 RELIEFS = organiser_file(
@@ -94,3 +97,29 @@ def test_jobs_open_only_the_days_that_they_need_of_a_store_filled_from_folders(s
         positive_cases=[{"student_id": 1, "contact_date": TODAY}],
     )
     assert rows_of(Trace(school, boardings=store.boardings).students, "student_id") == [(2,), (7,)]
+
+
+def test_a_watched_folder_fills_the_store_once_across_a_stop(spark, tmp_path, out, monkeypatch):
+    folder, store = tmp_path / "in", FeedStore(spark, out)
+    folder.mkdir()
+
+    def work_off(name, content):
+        (folder / name).write_text(content)
+        bus_files, relief_files = (
+            list_feed_folder(spark, f"{folder}/*.{ending}", feed, "North", streaming=True)
+            for ending, feed in (("csv", "bus"), ("xml", "relief"))
+        )
+        take_in_deliveries(bus_files.union(relief_files), out).awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        stop_after_applying_a_batch(patch)
+        work_off("week 1.csv", rides((1, YESTERDAY), None, (1, TODAY), (2, TODAY)))
+    work_off("week 1.xml", RELIEFS)
+
+    assert rows_of(store.index(), "feed", "record_date", "loaded_in_run", "records", "last_line") == [
+        ("bus", YESTERDAY, 1, 1, 2),
+        ("bus", TODAY, 1, 2, 5),
+        ("relief", YESTERDAY, 2, 1, None),
+        ("relief", TODAY, 2, 1, None),
+    ]
+    assert store.take_in(list_feed_folder(spark, f"{folder}/*.csv", "bus", "North")) == 0
