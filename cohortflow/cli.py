@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow.catalog import QUERIES
 from cohortflow.functions.dates import semester_of
 from cohortflow.plans.academic.results import refresh_results_store
+from cohortflow.plans.academic.trends import TrendSettings, academic_trend_flags
 from cohortflow.plans.attendance.rolls import DEFAULT_DELAY_MINUTES
 from cohortflow.plans.lms.package import publish_upload_package
 from cohortflow.plans.records import imports, integrity, photos
@@ -29,6 +30,7 @@ from cohortflow.plans.tracing.trace import Trace, TracingSettings
 from cohortflow.session import build_session
 from cohortflow.sources.exports import Export
 from cohortflow.sources.feeds import list_feed_folder, read_feed_folder
+from cohortflow.sources.layout import open_bucketed, publish_bucketed
 from cohortflow.sources.schemas import TABLE_SCHEMAS
 from cohortflow.sources.school import School
 from cohortflow.streaming import attendance, feeds, grades, records, rolls, tracing
@@ -53,6 +55,9 @@ _OWN_OPTIONS = {
     "import-health-cards": "files campus buckets",
     "extract-photos": "as_of",
     "refresh-results": "run year",
+    "bucket-marks": "buckets",
+    "flag-trends": "bucketed as_of",
+    "feed-intake": "files campus feed",
     "missing-rolls": "since delay as_of zone",
     "roll-reminders": "since delay as_of zone",
     "roll-escalations": "alerts as_of zone",
@@ -102,10 +107,30 @@ def _trace(school: School, args: argparse.Namespace) -> Trace:
 
 def _take_in_feeds(school: School, args: argparse.Namespace) -> DataFrame:
     store = FeedStore(school.spark, args.out)
-    store.take_in(_files(school, args, args.feed), args.as_of, [args.feed] if args.feed else [BUS_FEED, RELIEF_FEED])
+    store.take_in(_files(school, args, args.feed), args.as_of, _stored_feeds(args))
     return store.index()
 
 
+def _watch_feeds(school: School, args: argparse.Namespace) -> StreamingQuery:
+    listed = args.files and list_feed_folder(school.spark, args.files, args.feed, args.campus, streaming=True)
+    return feeds.take_in_deliveries(listed or school.stream("feed_files"), args.out, _stored_feeds(args), args.every)
+
+
+def _stored_feeds(args: argparse.Namespace) -> list[str]:
+    return [args.feed] if args.feed else [BUS_FEED, RELIEF_FEED]
+
+
+def _bucket_marks(school: School, args: argparse.Namespace) -> DataFrame:
+    publish_bucketed(school, args.out, args.buckets)
+    return open_bucketed(school, args.out).student_results.groupBy("file_year").agg(F.count("*").alias("marks"))
+
+
+def _flag_trends(school: School, args: argparse.Namespace) -> DataFrame:
+    source = open_bucketed(school, args.bucketed) if args.bucketed else school
+    flags = academic_trend_flags(source, TrendSettings(_now(args)))
+    return Export(school.spark, args.out, "trend_flags").publish_parquet(flags)
+
+
 def _load_reliefs(school: School, args: argparse.Namespace) -> DataFrame:
     files, dates = _files_or_store(school, args, RELIEF_FEED), _dates(args) if args.day else None
     return load_reliefs(school, files, args.out, _now(args).date(), args.run, dates=dates)
@@ -142,6 +167,8 @@ JOBS: dict[str, Callable[[School, argparse.Namespace], DataFrame]] = {
         school, photos.current_users(school, _now(args).year), args.out
     ),
     "refresh-results": lambda school, args: refresh_results_store(school, args.out, args.run, args.year).read(),
+    "bucket-marks": _bucket_marks,
+    "flag-trends": _flag_trends,
     "audit-sources": lambda school, args: integrity.audit_sources(school, args.out),
 }
 
@@ -164,6 +191,7 @@ STREAMS: dict[str, Callable[[School, argparse.Namespace], StreamingQuery]] = {
     "record-history": lambda school, args: records.track_record_history(
         school, school.stream("feed_files"), args.out, args.buckets, args.every
     ),
+    "feed-intake": _watch_feeds,
     "bus-trips": lambda school, args: feeds.track_bus_trips(school.stream("feed_files"), args.out, args.every),
     "relief-notices": lambda school, args: feeds.queue_relief_notices(
         school, school.stream("feed_files"), args.out, partial(_now, args), args.every
@@ -224,8 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--files", help="folder of delivered files to read instead of the feed_files table")
     source.add_argument("--store", metavar="FOLDER", help="read the days needed from the output of take-in-feeds")
     source.add_argument("--boardings", metavar="FOLDER", help="trace a batch by the output of load-boardings")
-    job.add_argument("--feed", choices=(BUS_FEED, RELIEF_FEED), help="take in only this feed")
-    job.add_argument("--campus", default="", help="the campus that delivered those files")
+    job.add_argument("--bucketed", metavar="FOLDER", help="read the marks from the output of bucket-marks")
     job.add_argument("--day", type=date.fromisoformat, help="load only this day's reliefs")
     job.add_argument("--until", type=date.fromisoformat, help="and those of the days up to this one")
     job.add_argument("--cases", type=int, nargs="+", metavar="ID", help="trace only these cases")
@@ -240,7 +267,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--delay", type=int, default=DEFAULT_DELAY_MINUTES, help="minutes allowed for marking a roll")
     stream.add_argument("--zone", help="the school's time zone; by default this machine's present offset")
     stream.add_argument("--alerts", metavar="FOLDER", help="the output of missing-rolls, for roll-escalations")
+    stream.add_argument("--files", help="folder of delivered files to watch instead of the feed_files table")
     for command in (job, stream):
+        command.add_argument("--feed", choices=(BUS_FEED, RELIEF_FEED), help="take in only this feed")
+        command.add_argument("--campus", default="", help="the campus that delivered those files")
         command.add_argument("--buckets", type=int, default=imports.BUCKETS, help="buckets of the per-person tables")
     return parser
 

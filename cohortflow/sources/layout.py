@@ -5,13 +5,21 @@ bucketed by student once, every later run does all of that where the marks lie.
 stay in one task, which suits real enrolments but not an extract in which a single id holds a large share of them.
 """
 
-from cohortflow.sources.school import School
+import json
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrameWriter
 
-# Lets a join use buckets that cover only some of its key columns.
-_STRICT_CO_PARTITIONING = "spark.sql.requireAllClusterKeysForCoPartition"
+from cohortflow.filesystem import Folder
+from cohortflow.session import STRICT_CO_PARTITIONING, rely_on
+from cohortflow.sources.schemas import TABLE_SCHEMAS
+from cohortflow.sources.school import School
 
 BUCKETED_TABLES = ("student_results", "student_classes", "student_years")
 
+_MANIFEST = "_layout.json"
+
 
 def write_bucketed(school: School, database: str, buckets: int) -> None:
     """Copy the per-student tables into an existing catalog database, split by year and bucketed by student.
@@ -19,11 +27,52 @@ def write_bucketed(school: School, database: str, buckets: int) -> None:
     Choose `buckets` so that one bucket of marks suits one task. Fails if the tables are already there.
     """
     for name in BUCKETED_TABLES:
-        rows = school.table(name).repartition(buckets, "student_id")
-        rows.write.partitionBy("file_year").bucketBy(buckets, "student_id").saveAsTable(f"{database}.{name}")
+        _writer(school, name, buckets).saveAsTable(f"{database}.{name}")
 
 
 def read_bucketed(school: School, database: str) -> School:
     """The school with its bucketed copies in place of the originals. Also sets the session up to make use of them."""
-    school.spark.conf.set(_STRICT_CO_PARTITIONING, "false")
-    return school.replacing(**{name: school.spark.table(f"{database}.{name}") for name in BUCKETED_TABLES})
+    return _with_tables(school, f"{database}.")
+
+
+def publish_bucketed(school: School, path: str, buckets: int) -> None:
+    """Like `write_bucketed`, into a new folder, for where the catalog doesn't outlive the application.
+
+    The folder's manifest is written last, so a copy that was stopped half way can't be opened.
+    """
+    folder, prefix = Folder(school.spark, path), f"bucketed_{uuid.uuid4().hex}_"
+    if folder.children():
+        raise FileExistsError(f"{path} is not empty")
+    for name in BUCKETED_TABLES:
+        _writer(school, name, buckets).saveAsTable(prefix + name, path=_location(folder, name))
+    folder.publish_text(_MANIFEST, json.dumps({"prefix": prefix, "buckets": buckets}))
+
+
+def open_bucketed(school: School, path: str) -> School:
+    """Like `read_bucketed`, for a folder from `publish_bucketed`. Its tables are declared to the catalog if need be."""
+    spark, folder = school.spark, Folder(school.spark, path)
+    if not folder.exists(_MANIFEST):
+        raise FileNotFoundError(f"no complete bucketed copy lies at {path}")
+    manifest = json.loads(folder.read_text(_MANIFEST))
+    for name in BUCKETED_TABLES:
+        table, location = manifest["prefix"] + name, _location(folder, name).replace("'", r"\'")
+        layout = f"PARTITIONED BY (file_year) CLUSTERED BY (student_id) INTO {manifest['buckets']:d} BUCKETS"
+        declaration = f"({TABLE_SCHEMAS[name]}) USING parquet {layout} LOCATION '{location}'"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {declaration}", {"name": table})
+        spark.catalog.recoverPartitions(table)
+    return _with_tables(school, manifest["prefix"])
+
+
+def _writer(school: School, name: str, buckets: int) -> DataFrameWriter:
+    rows = school.table(name).repartition(buckets, "student_id")
+    return rows.write.partitionBy("file_year").bucketBy(buckets, "student_id")
+
+
+def _location(folder: Folder, name: str) -> str:
+    """In full, because the catalog would look for a relative path in the warehouse."""
+    return f"{unquote(folder.uri)}/{name}"
+
+
+def _with_tables(school: School, prefix: str) -> School:
+    rely_on(school.spark, STRICT_CO_PARTITIONING, insist=True)
+    return school.replacing(**{name: school.spark.table(prefix + name) for name in BUCKETED_TABLES})

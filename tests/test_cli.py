@@ -8,6 +8,7 @@ from cohortflow.catalog import QUERIES, register_views
 from cohortflow.plans.academic import queries as academic_queries
 from cohortflow.plans.reliefs.access import access_log
 from cohortflow.plans.reliefs.load import stored_reliefs
+from cohortflow.session import STRICT_CO_PARTITIONING
 from cohortflow.streaming.attendance import lessons_table
 from cohortflow.streaming.rolls import alerts_table
 from tests.builders import NOW, TODAY, term_grades
@@ -51,6 +52,9 @@ def test_as_of_is_refused_where_it_has_no_meaning(run):
         "job audit-sources --overseas",
         "stream whereabouts --no-buses",
         "stream roll-escalations",
+        "stream feed-intake --files somewhere --feed bus",
+        "stream bus-trips --files somewhere",
+        "job refresh-results --bucketed somewhere",
     ],
 )
 def test_no_option_is_silently_ignored_or_left_out(run, command, out):
@@ -63,6 +67,22 @@ def test_a_statement_can_call_the_table_functions(run):
     assert "Wed" in run("sql", statement, "--as-of", "2022-09-07")
 
 
+def test_trends_are_flagged_from_buckets_that_the_catalog_has_forgotten(run, spark, data_root, settings, tmp_path, out):
+    settings({STRICT_CO_PARTITIONING: "true"})
+    copy = str(tmp_path / "by student")
+    with pytest.raises(FileNotFoundError):
+        run("job", "flag-trends", "--bucketed", copy, "--out", out)
+    assert "2022" in run("job", "bucket-marks", "--buckets", "3", "--out", copy)
+    with pytest.raises(FileExistsError):
+        run("job", "bucket-marks", "--out", copy)
+    for table in spark.catalog.listTables(pattern="bucketed_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+
+    run("job", "flag-trends", "--bucketed", copy, "--as-of", NOW.isoformat(), "--out", out)
+    expected = rows_of(academic_queries.academic_trend_flags(spark, f"{data_root}/sf0.001"))
+    assert expected and rows_of(spark.read.parquet(f"{out}/trend_flags")) == expected
+
+
 def test_a_job_loads_a_folder_of_files(run, tmp_path, out):
     (tmp_path / "uploads.csv").write_text("header\n424242,7,abc\n")
     printed = run("job", "sync-avatars", "--files", str(tmp_path / "*.csv"), "--out", out, "--show", "1000")
