@@ -11,10 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortflow.llm.columns import whole_text
+from cohortflow.session import ARROW_BATCH_BYTES, RELIED_ON, rely_on
 from cohortflow.workspace import ship_library
 
-BATCH_BYTES = 4 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = int(RELIED_ON[ARROW_BATCH_BYTES])
 _ROWS_AT_ONCE = 512
 
 Batches = Iterator[pa.RecordBatch]
@@ -29,8 +29,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Arrays]], sc
     """
     spark = rows.sparkSession
     ship_library(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    rely_on(spark, ARROW_BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names, layout = rows.columns, to_arrow_schema(schema)
 
