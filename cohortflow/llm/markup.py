@@ -13,6 +13,8 @@ from typing import NamedTuple
 ARTICLE, AROUND, BESIDE, PLAIN = "article", "around", "beside", "plain"
 WORD, LINKED_WORD, CLUTTER = "word", "linked word", "clutter"
 _MAIN, _HEADER = "main", "header"
+# The box that a heading such as "3 comments" implies. No tag can have this name.
+_THREAD = "comment thread"
 
 # Elements by how they are laid out: parts of running text, generic boxes, and those without any content.
 TEXT_BLOCKS = frozenset(
@@ -22,7 +24,8 @@ TEXT_BLOCKS = frozenset(
 _BOXES = frozenset(
     "article aside body center dialog div fieldset footer form header html main menu nav section".split()
 )
-_BLOCKS = TEXT_BLOCKS | _BOXES
+_BLOCKS = TEXT_BLOCKS | _BOXES | {_THREAD}
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _LANDMARKS = ("aside", "footer", "header", "nav")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -39,6 +42,12 @@ _CLUTTER_WORDS = frozenset(
     subscribe toolbar topbar trending widget widgets""".split()
 )
 _CLUTTER_PARTS = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|navbar|newsletter|sidebar|sponsor")
+# The usual headings over readers' comments in English, French, German and Spanish.
+_THREAD_HEADING = re.compile(
+    r"(?:(?:\d+|readers?'?|user|your) )?(?:comments|commentaires|kommentare|comentarios)(?: ?\(?\d+\)?)?:?"
+    r"|\d+ (?:comment|reply|replies|responses?)|(?:add|leave|post) a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -56,6 +65,7 @@ _ENDLESS_NUMBER = re.compile("&#0*+([0-9]{0,8})[0-9]*(?<=[0-9])")
 _ALPHANUMERIC = re.compile(r"\w")
 _MENU_LINKS = 3
 _BYLINE_WORDS = 10
+_THREAD_HEADING_EVENTS = 12
 
 
 class Token(NamedTuple):
@@ -75,6 +85,7 @@ class _Element:
     role: str | None = None
     classes: str = ""
     last_block: "_Element | None" = None
+    heading: "_Element | None" = None
     has_end_tag: bool = False
     is_repeated: bool = False
     is_linked: bool = False
@@ -135,6 +146,8 @@ class Page:
         if name in _BLOCKS:
             while (inner := self._open_blocks[-1].name) == "p" or inner in _ENDS.get(name, ()):
                 self._end(inner)
+            if inner == _THREAD and name in _HEADINGS:
+                self._leave_thread(name)
         elif name == "a" == self._open[-1].name:
             self._end(name)
         parent = self._open[-1]
@@ -165,8 +178,31 @@ class Page:
                 self._open_blocks.pop()
             if element.name == name:
                 element.has_end_tag = True
+                if name in _HEADINGS[1:]:
+                    self._enter_thread(element)
                 return
 
+    def _enter_thread(self, heading: _Element) -> None:
+        """If the heading that has just ended announces comments, put what follows it into a box that does so too.
+
+        One that is a link only leads to them.
+        """
+        recent = self._events[-_THREAD_HEADING_EVENTS:]
+        inside = recent[recent.index((heading, None, 0)) :]
+        words = "".join([text for element, text, _ in inside if text and not element.is_linked]).split()
+        if _THREAD_HEADING.fullmatch(" ".join(words)):
+            heading.role = CLUTTER
+            self._start(_THREAD, "role=comments")
+            self._open[-1].heading = heading
+
+    def _leave_thread(self, heading: str) -> None:
+        """A heading of at least its own rank ends a thread. If an article goes on like that, it was a chapter."""
+        thread = self._open_blocks[-1]
+        if heading <= thread.heading.name:
+            self._end(_THREAD)
+            if thread.in_any_article:
+                thread.role = thread.heading.role = None
+
     def _find_clutter(self) -> None:
         """Believe what elements announce, unless one wraps the headline with most of the page.
 

@@ -48,6 +48,13 @@ CASES = {
     f"<nav><ul>{MENU}</ul><div><h1>Flood</h1><p>{STORY}<p class=commentlist>{STORY}": f"Flood\n{STORY}",
     f"<article><h1>Flood</h1><p>Wet.<article>{STORY}</article><article>{STORY}</article></article>": "Flood\nWet.",
     f"<div><h1>Flood</h1><p>{STORY}</div><div><article>The only teaser</article></div>": f"Flood\n{STORY}",
+    f"<h1>Flood</h1><p>{STORY}<h3><b>2</b> Comments</h3><h4>Al</h4><p>{STORY * 2}</p>{STORY}": f"Flood\n{STORY}",
+    f"<article><h1>Flood</h1><p>Wet.<h2>Kommentare (1)</h2><p>{STORY}</article>": "Flood\nWet.",
+    f"<h3>Your comments</h3><p>{STORY}<h1>Flood</h1><p>{STORY}": f"Flood\n{STORY}",
+    "<article><h1>C</h1><h2>Comments</h2><p>Use //.<h2>Loops</h2><p>Use for.</article>": (
+        "C\nComments\nUse //.\nLoops\nUse for."
+    ),
+    "<article><h1>Flood</h1><h4><a href=#c>2 comments</a></h4><p>Wet.</article>": "Flood\n2 comments\nWet.",
     "<div><p>first one</div><div><p>other one</div>": "first one",
     f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#;": "\ufffd A &#;",
     "<div>" * 20_000 + f"<p>{STORY}" * 5_000: "\n".join([STORY] * 5_000),
@@ -118,7 +125,9 @@ def test_an_empty_table(frame):
     assert learn_weights(pages) == {} and extract_main_text(pages, {}).isEmpty()
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<script ", "<!--", "</b>", "<b>", "<li><ul>", "&#", "<p a=' "])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", '<a b="', "<script ", "<!--", "</b>", "<b>", "<li><ul>", "&#", "<p a=' ", "<h2>comments</h2>"]
+)
 def test_broken_markup_takes_linear_time(unit):
     started = time.process_time()
     Page(unit * 50_000).tokens()
