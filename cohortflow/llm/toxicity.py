@@ -10,13 +10,13 @@ them in a bounded sample and picks the telling ones; a linear model over those i
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.batches import (
@@ -41,20 +41,26 @@ _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 # A text counts as this many words longer than it is, so that one word can't decide a very short one.
 _PADDING_WORDS = 50
 
+# The rows, columns and values of the cells that aren't zero.
+SparseMatrix = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The model is fitted to at most `max_toxic` toxic and `max_unlabelled` other texts, which also bounds its size.
 
     A feature needs `min_evidence`, a log-likelihood ratio, that toxic texts have it more often. The L1 and L2
-    penalties `lasso` and `ridge` are measured against the loss on one toxic example.
+    penalties `lasso` and `ridge` are measured against the loss on one toxic example. Training multiplies both by that
+    one of the `strengths` which does best in cross-validation over so many `folds`; of equally good ones, the greatest.
     """
 
     max_toxic: int = 5_000
     max_unlabelled: int = 20_000
     min_evidence: float = 2.0
-    lasso: float = 0.1
-    ridge: float = 0.4
+    lasso: float = 1.0
+    ridge: float = 1.0
+    strengths: tuple[float, ...] = (0.03, 0.1, 0.3, 1.0, 3.0)
+    folds: int = 3
     steps: int = 300
 
 
@@ -102,17 +108,72 @@ def train_toxicity_model(
     columns, values = (examples[name].flatten().to_numpy() for name in ("features", "values"))
     matrix = owners_of(lengths_of(examples["features"])), columns, values
     is_toxic, is_unlabelled = (examples[name].to_numpy(zero_copy_only=False) for name in ("toxic", "unlabelled"))
-    weights = fit_positive_unlabelled(matrix, is_toxic, is_unlabelled, prior, settings).round(6)
+    risks = validation_risks(documents.sparkSession, matrix, is_toxic, is_unlabelled, prior, settings)
+    chosen = _penalised(settings, max(risks, key=lambda strength: (-risks[strength], strength)))
+    weights = fit_positive_unlabelled(matrix, is_toxic, is_unlabelled, prior, chosen).round(6)
     used = {name: weight for name, weight in zip(names, weights[:-1].tolist()) if weight}
     return ToxicityModel(used, float(weights[-1]))
 
 
-def fit_positive_unlabelled(
-    matrix: tuple[np.ndarray, np.ndarray, np.ndarray],
+def validation_risks(
+    spark: SparkSession,
+    matrix: SparseMatrix,
+    is_positive: np.ndarray,
+    is_unlabelled: np.ndarray,
+    prior: float,
+    settings: ToxicitySettings,
+) -> dict[float, float]:
+    """For each strength of the penalties, the mean squared error of the scores on rows that the model didn't see.
+
+    That error is estimated from positive and unlabelled rows alone, like the risk in training. Every fold picks its
+    features anew, and every fit is a task, to which the bounded sample is broadcast. A fold that leaves either side
+    without both kinds of rows adds nothing.
+    """
+    shared = spark.sparkContext.broadcast((matrix, is_positive, is_unlabelled))
+    trials = [(strength, fold) for strength in settings.strengths for fold in range(settings.folds)]
+
+    def run(batches: Batches) -> Iterator[Arrays]:
+        for strength, fold in (trials[number] for batch in batches for number in batch["id"].to_pylist()):
+            yield [strength], [_risk_on_fold(*shared.value, prior, _penalised(settings, strength), fold)]
+
+    numbers = spark.range(len(trials), numPartitions=min(len(trials), spark.sparkContext.defaultParallelism))
+    found = map_batches(numbers, run, "strength double, risk double").collect()
+    shared.destroy()
+    return {one: sum(risk for other, risk in found if other == one) / settings.folds for one in settings.strengths}
+
+
+def _penalised(settings: ToxicitySettings, strength: float) -> ToxicitySettings:
+    return replace(settings, lasso=strength * settings.lasso, ridge=strength * settings.ridge)
+
+
+def _risk_on_fold(
+    matrix: SparseMatrix,
     is_positive: np.ndarray,
     is_unlabelled: np.ndarray,
     prior: float,
     settings: ToxicitySettings,
+    fold: int,
+) -> float:
+    rows, columns, values = matrix
+    is_tested = np.where(is_positive, np.cumsum(is_positive), np.cumsum(~is_positive)) % settings.folds == fold
+    parts = [kind & side for side in (~is_tested, is_tested) for kind in (is_positive, is_unlabelled)]
+    if not all(part.any() for part in parts):
+        return 0.0
+    positive, unlabelled, tested_positive, tested_unlabelled = parts
+
+    seen = np.bincount(columns, positive[rows])
+    expected = (np.bincount(columns, unlabelled[rows]) + 0.5) * positive.sum() / unlabelled.sum()
+    evidence = seen * np.log(np.maximum(seen, 1) / expected) - seen + expected
+    is_telling = ((seen >= 2 * expected) & (evidence >= settings.min_evidence))[columns]
+    rows, columns, values = telling = rows[is_telling], columns[is_telling], values[is_telling]
+
+    weights = fit_positive_unlabelled(telling, positive, unlabelled, prior, settings)
+    scores = _sigmoid(weights[-1] + np.bincount(rows, weights[columns] * values, len(positive)))
+    return float(np.mean(scores[tested_unlabelled] ** 2) + prior * np.mean(1 - 2 * scores[tested_positive]))
+
+
+def fit_positive_unlabelled(
+    matrix: SparseMatrix, is_positive: np.ndarray, is_unlabelled: np.ndarray, prior: float, settings: ToxicitySettings
 ) -> np.ndarray:
     """Weights that are not negative, then the bias, for a sparse matrix of rows, columns and values.
 
@@ -187,7 +248,7 @@ def _document_frequencies(batches: Batches) -> Iterator[Arrays]:
             yield features.dictionary, *(np.bincount(found[is_kind[rows]], minlength=size) for is_kind in kinds)
 
 
-def _feature_values(texts: pa.Array, names: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _feature_values(texts: pa.Array, names: list[str]) -> SparseMatrix:
     """A sparse matrix of texts by features: a saturating function of the feature's uses per hundred words."""
     words, known = Words(texts), pa.array(names, pa.string())
     distinct, indices = words.encoded()

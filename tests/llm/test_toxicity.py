@@ -79,6 +79,20 @@ def test_features_that_only_memorise_cannot_drive_the_risk_negative():
     assert np.logaddexp(0, bias) - 0.1 * np.logaddexp(0, bias + np.array(weights)).mean() > -0.01
 
 
+def test_validation_finds_the_true_error_without_any_clean_label(spark):
+    """Half of the rows with the positives' one feature are toxic, so the best score has an error of 0.1 * 0.25."""
+    is_positive = np.arange(11_000) < 1_000
+    matrix, tried = (np.arange(2_000), np.zeros(2_000, int), np.ones(2_000)), ToxicitySettings(strengths=(0.1, 1e6))
+    risks = toxicity.validation_risks(spark, matrix, is_positive, ~is_positive, 0.05, tried)
+    assert risks == pytest.approx({0.1: 0.025, 1e6: 0.05 * 0.95}, abs=1e-3)
+
+
+def test_one_example_is_too_few_to_validate_but_still_gives_a_model(documents):
+    table = documents([(1, rude(1, "a")), (2, prose(2, 60)), (3, None)])
+    model = train_toxicity_model(table, table.where("doc_id = 1"), prior=0.3)
+    assert [score for _, score in rows_of(model.score(table))] == pytest.approx([0.3] * 3, abs=0.01)
+
+
 def test_without_examples_every_text_scores_the_prior(documents):
     model = train_toxicity_model(documents([]), documents([(1, "unknown")]), prior=0.2)
     assert model.score(documents([])).isEmpty()
