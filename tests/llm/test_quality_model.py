@@ -90,6 +90,12 @@ def test_without_trusted_text_everything_is_kept(rows, spark):
     assert rows_of(judged) == [(key, lang, 256.0, None, True) for key, lang, _ in rows]
 
 
+def test_a_tie_with_the_threshold_is_kept(spark):
+    table = spark.createDataFrame([(1, "aa", "some text")], SCHEMA).coalesce(1)
+    judged = score_quality(table, table, QualitySettings(order=1, holdout_one_in=1, tolerance=1.0))
+    assert rows_of(judged) == [(1, "aa", 256.0, 256.0, True)]
+
+
 def test_labelled_documents_that_the_model_never_saw(spark, data_root):
     labels = queries.read_table(spark, f"{data_root}/sf0.1", "labels")
     documents = queries.read_table(spark, f"{data_root}/sf0.1", "documents")
