@@ -3,12 +3,13 @@
 import math
 import textwrap
 
+import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from cohortflow.llm import queries
-from cohortflow.llm.licenses import TOKEN, UNKNOWN, scan_licenses, train_license_model
+from cohortflow.llm.licenses import TOKEN, UNKNOWN, LicenseModel, scan_licenses, train_license_model
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, prose
 
@@ -99,6 +100,14 @@ def test_probabilities_equal_a_plain_scorers_and_are_calibrated(model, documents
     assert sum((chance - (NOTICES.get(text) == family)) ** 2 for text, family, chance, _ in scores) / len(texts) < 0.05
 
 
+def test_equally_likely_families_are_listed_by_name(documents):
+    families = ["Zed", "Best", "Alpha"]
+    templates = [(family, ["shared"]) for family in families]
+    tied = LicenseModel(families, ["shared"], np.array([[3.0, 4.0, 3.0]]), np.full(3, -1.0), templates)
+    scanned = scan_licenses(documents([(1, "shared")]), tied).first()
+    assert [notice.family for notice in scanned.notices] == ["Best", "Alpha", "Zed"]
+
+
 def test_a_prediction_needs_its_template(model, documents):
     fragment = documents([(1, "Redistributions of source code must retain the notice")])
     scanned = scan_licenses(fragment, model).first()
