@@ -30,6 +30,8 @@ def episodes_over_closures(school: School, as_of: date, min_days: int = MIN_CLOS
         {
             "closed_from": F.date_from_unix_date("start"),
             "reopens_on": F.nullif(F.date_from_unix_date("stop"), F.lit(date.max)),
+            # A closure without a reopening runs to the end of the calendar, but no episode lasts beyond today.
+            "stop": F.least("stop", tomorrow),
         }
     )
     campuses = school.student_years.select(*STUDENT_YEAR_KEY, "campus")
