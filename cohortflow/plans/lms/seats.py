@@ -1,21 +1,28 @@
-"""How many seats the learning platform has to provide, as one SQL statement over the enrolment function."""
+"""How many seats the learning platform has to provide, in SQL over the enrolment function."""
 
 from pyspark.sql import DataFrame
 
 from cohortflow.sources.school import School
 from cohortflow.table_functions import register_enrollment_function
+from cohortflow.workspace import materialize_as_table
+
+ENROLMENTS_PER_TASK = 100_000
+
+SEMESTER_MONTHS = """
+SELECT file_year, file_semester, make_date(file_year, month_number, 1) AS month_start
+FROM (SELECT DISTINCT file_year, file_semester FROM subject_classes WHERE file_semester IN (1, 2))
+LATERAL VIEW explode(sequence(6 * file_semester - 5, 6 * file_semester)) AS month_number
+WHERE file_year BETWEEN 1 AND 9999
+"""
 
 MONTHLY_SEATS = """
-WITH months AS (
-    SELECT file_year, file_semester, make_date(file_year, month_number, 1) AS month_start
-    FROM (SELECT DISTINCT file_year, file_semester FROM subject_classes WHERE file_semester IN (1, 2))
-    LATERAL VIEW explode(sequence(6 * file_semester - 5, 6 * file_semester)) AS month_number
-    WHERE file_year BETWEEN 1 AND 9999
-), users AS (
+WITH users AS (
+    -- The feed is already partitioned by user. A FILTER on the distinct count would shuffle all of it again.
     SELECT
         m.month_start, e.role, e.user_id,
-        count(DISTINCT e.course_id) FILTER (WHERE e.enrollment_status = 'Active') AS courses
-    FROM months m, LATERAL lms_enrollments(m.file_year, m.file_semester, CAST(m.month_start AS TIMESTAMP_NTZ)) e
+        count(DISTINCT if(e.enrollment_status = 'Active', e.course_id, NULL)) AS courses
+    FROM semester_months m,
+        LATERAL lms_enrollments(m.file_year, m.file_semester, CAST(m.month_start AS TIMESTAMP_NTZ)) e
     GROUP BY ALL
 )
 SELECT
@@ -32,6 +39,10 @@ def monthly_seats(school: School) -> DataFrame:
 
     A user takes a seat while active in any course. One whose every enrolment has ended is an idle account.
     """
-    register_enrollment_function(school)
+    # Adaptive execution would size the tasks before each enrolment has become a row for every month.
+    tasks = max(school.student_classes.count() // ENROLMENTS_PER_TASK, school.spark.sparkContext.defaultParallelism)
+    register_enrollment_function(school, tasks=tasks)
     school.register_tables("subject_classes")
+    # A lateral join takes no hint. Stored, the months are known to be few, so the feed isn't shuffled by month.
+    materialize_as_table(school.spark.sql(SEMESTER_MONTHS)).createOrReplaceTempView("semester_months")
     return school.spark.sql(MONTHLY_SEATS)

@@ -113,23 +113,35 @@ RETURN
     WHERE rolls.normal_year_level BETWEEN {MIDDLE_AND_SENIOR_LEVELS[0]} AND {MIDDLE_AND_SENIOR_LEVELS[1]}
 """
 
+
+def _enrollment_status(stops_at: str) -> str:
+    return f"""CASE
+            WHEN normal_year_level IN {EXAM_YEAR_LEVELS} AND month(stop_date) IN {EXAM_STOP_MONTHS}
+                AND month(moment) IN {EXAM_SEASON_MONTHS} THEN 'Active'
+            WHEN {stops_at} <= moment OR user_status = 'deleted' THEN 'Deleted'
+            ELSE 'Active'
+        END"""
+
+
 ENROLLMENTS = f"""
 {{name}}(of_year INT, of_semester INT, as_of TIMESTAMP_NTZ)
 RETURNS TABLE
 COMMENT 'The enrolment feed of a semester for the learning platform, with the statuses that hold at that time'
 RETURN
-    SELECT DISTINCT
+    SELECT
         file_year, file_semester, user_id, email, given1, preferred, surname, user_status, role,
-        class_code, description, normal_year_level, CAST(stops_at AS DATE) AS stop_date, learning_area_code,
-        course_id, course_section, course_term,
-        CASE
-            WHEN normal_year_level IN {EXAM_YEAR_LEVELS} AND month(stops_at) IN {EXAM_STOP_MONTHS}
-                AND month(moment) IN {EXAM_SEASON_MONTHS} THEN 'Active'
-            WHEN stops_at <= moment OR user_status = 'deleted' THEN 'Deleted'
-            ELSE 'Active'
-        END AS enrollment_status
-    FROM (SELECT of_year AS file_year, of_semester AS file_semester, as_of AS moment) call
-    JOIN {{name}}_members USING (file_year, file_semester)
+        class_code, description, normal_year_level, stop_date, learning_area_code,
+        course_id, course_section, course_term, enrollment_status
+    FROM (
+        -- Each call returns a whole semester, so calls are few, and a shuffle would put a semester into one task.
+        SELECT /*+ BROADCAST(call) */ *,
+            {_enrollment_status("first_stop")} AS first_status,
+            {_enrollment_status("last_stop")} AS last_status
+        FROM (SELECT of_year AS file_year, of_semester AS file_semester, as_of AS moment) call
+        JOIN {{name}}_members USING (file_year, file_semester)
+    )
+    LATERAL VIEW explode(array(first_status, nullif(last_status, first_status))) AS enrollment_status
+    WHERE enrollment_status IS NOT NULL
 """
 
 
@@ -192,9 +204,11 @@ def register_table_functions(school: School) -> None:
     register_enrollment_function(school, "lms_enrollments_2020", RULES_2020)
 
 
-def register_enrollment_function(school: School, name: str = "lms_enrollments", rules: RuleSet = CURRENT_RULES) -> None:
-    """Define the enrolment feed under any rule set as a function of that name."""
-    _define(school, {f"{name}_members": course_members(school, rules)}, ENROLLMENTS.format(name=name))
+def register_enrollment_function(
+    school: School, name: str = "lms_enrollments", rules: RuleSet = CURRENT_RULES, tasks: int | None = None
+) -> None:
+    """Define the enrolment feed under any rule set as a function of that name, optionally run in so many `tasks`."""
+    _define(school, {f"{name}_members": _distinct_members(school, rules, tasks)}, ENROLLMENTS.format(name=name))
 
 
 def register_calendar_functions(school: School) -> None:
@@ -218,6 +232,14 @@ def _define(school: School, views: dict[str, DataFrame], *functions: str) -> Non
         school.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
 
 
+def _distinct_members(school: School, rules: RuleSet, tasks: int | None) -> DataFrame:
+    """Repeats are removed once for all calls. A day's first and last stop give every status that its stops can."""
+    members = course_members(school, rules, tasks)
+    return members.groupBy(*members.drop("stops_at").columns, F.col("stops_at").cast("date").alias("stop_date")).agg(
+        F.min("stops_at").alias("first_stop"), F.max("stops_at").alias("last_stop")
+    )
+
+
 def _weekly_rolls(school: School) -> DataFrame:
     class_day = [*TIMETABLE_DAY_KEY, "class_code"]
     ends = weekly_lessons(school.timetable).select(
