@@ -1,13 +1,13 @@
 """The results fact: every assessed enrolment with its marks, and which of those marks count."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.logic import all_of, first_match, holds, somebody
 from cohortflow.functions.text import code_like, has_text, is_any, is_code, like_any
-from cohortflow.operators.joins import optional_lookup, salted_join
+from cohortflow.operators.joins import Slices, optional_lookup, salted_join
 from cohortflow.plans.academic.scales import normalize_scale
 from cohortflow.plans.people import person_details
 from cohortflow.sources.schemas import CLASS_KEY, ENROLMENT_KEY, SEMESTER_KEY, STUDENT_YEAR_KEY
@@ -29,18 +29,29 @@ MYP_AREAS_BEFORE_CRITERIA = 5
 # Why a mark may not be an academic result, in order of precedence.
 EXCLUSION_REASONS = ["no_result", "incomplete", "music", "not_academic", "ungraded"]
 
+# The fact's rows are wide, so a large class is cut into slices of only so many enrolments and marks.
+_CLASS_ROWS_PER_SLICE = 100_000
 
-def assessed_enrolments(school: School, with_teacher: bool = False) -> DataFrame:
-    """Enrolments in assessed classes, with the class, the student and the student's year.
 
-    Spark prunes the columns that a job doesn't use but not the joins, so the teacher is only looked up on request.
-    """
+def _assessed_classes(school: School, with_teacher: bool) -> DataFrame:
     classes = school.subject_classes.where(has_text("assessment_code")).drop("campus")
     if with_teacher:
         teachers = person_details(school.community, "staff", "title", "preferred", "surname")
         classes = optional_lookup(classes, somebody("staff_id"), teachers, spread_by=["class_seq"])
+    return classes
+
+
+def _enrolled_students(school: School) -> DataFrame:
     names = school.community.select(F.col("id").alias("student_id"), "given1", "preferred", "surname")
-    enrolments = school.student_classes.join(school.student_years.join(names, "student_id"), STUDENT_YEAR_KEY)
+    return school.student_classes.join(school.student_years.join(names, "student_id"), STUDENT_YEAR_KEY)
+
+
+def assessed_enrolments(school: School, with_teacher: bool = False) -> DataFrame:
+    """Enrolments in assessed classes, with the class, the student and the student's year.
+
+    Spark prunes the columns that a job doesn't use but not the joins, so the teacher is only looked up on request.
+    """
+    enrolments, classes = _enrolled_students(school), _assessed_classes(school, with_teacher)
     # The class comes last, for its long texts. Courses that every campus takes put many enrolments under one key.
     probed, share = school.probe("student_classes")
     return salted_join(enrolments, classes, CLASS_KEY, ["student_id"], counted_in=probed, counted_share=share)
@@ -59,15 +70,35 @@ def _term() -> Column:
     return F.when(F.col("states_term"), F.col("stated_term")).otherwise(F.quarter("start_date"))
 
 
-def _with_marks(enrolments: DataFrame, school: School) -> DataFrame:
-    """Every enrolment with each of its marks, if any, and their `term`. The marks are read and shuffled only this once.
+def _probe_classes(school: School) -> tuple[DataFrame, float]:
+    """The class keys of an equal share of the enrolments and of the marks, and that share."""
+    probes = [school.probe(name) for name in ("student_classes", "student_results")]
+    share = min(own for _, own in probes)
+    enrolments, marks = (rows.select(*CLASS_KEY).sample(share / own, seed=1) for rows, own in probes)
+    return enrolments.union(marks), share
+
+
+def _marked_enrolments(school: School, carried: Sequence[str | Column] = (), with_teacher: bool = False) -> DataFrame:
+    """Every assessed enrolment with each of its marks, if any, their `term`, its class and the `carried` columns.
+
+    Those are of the enrolment and its student. Marks and enrolments meet in the task that has their class, so the marks
+    are shuffled only once and the class's long texts never travel with its enrolments.
 
     Adaptive execution can't split the optional side of a join, so a few files are probed for overlong enrolments.
     """
-    marks, (probed, share) = school.student_results.withColumns(_stated_term()), school.probe("student_results")
+    enrolments = _enrolled_students(school).select(*ENROLMENT_KEY, "start_date", *carried)
+    (some_marks, marks_share), (class_rows, class_share) = school.probe("student_results"), _probe_classes(school)
+    by_class = Slices(class_rows, CLASS_KEY, _CLASS_ROWS_PER_SLICE, class_share)
     spread_by = ["area_seq", "heading", "result_group", "result"]
-    joined = salted_join(marks, enrolments, ENROLMENT_KEY, spread_by, "right", counted_in=probed, counted_share=share)
-    return joined.withColumn("term", _term())
+    marked = salted_join(
+        school.student_results, enrolments, ENROLMENT_KEY, spread_by, "right",
+        counted_in=some_marks, counted_share=marks_share, within=by_class,
+    )
+    joined = salted_join(
+        marked, _assessed_classes(school, with_teacher), CLASS_KEY, ["student_id", *spread_by],
+        counted_in=class_rows, counted_share=class_share, within=by_class,
+    )
+    return joined.withColumns(_stated_term()).withColumn("term", _term())
 
 
 def assessment_results(school: School, detailed: bool = False) -> DataFrame:
@@ -78,14 +109,18 @@ def assessment_results(school: School, detailed: bool = False) -> DataFrame:
     level = F.col("year_level")
     school_level = first_match((level >= first_level, name) for name, first_level in reversed(SCHOOL_LEVELS.items()))
     # A secondary student's tutor group reports the year's activities in place of a comment.
-    comment = F.when(
-        is_code("learning_area_code", "TG") & level.between(7, 12),
-        F.when(F.array_max("activities").isNotNull(), F.concat(F.array_join("activities", ", "), F.lit("."))),
-    ).otherwise(F.col("report_comment"))
-    enrolments = assessed_enrolments(school, with_teacher=True)
-    enrolments = enrolments.withColumns({"school_level": school_level, "assessment_comment": comment})
-    details = ["given1", "campus", "leaving_date", "file_type", "staff_title", "staff_preferred", *_area_texts()]
-    results = _with_marks(enrolments, school)
+    activities = F.when(F.array_max("activities").isNotNull(), F.concat(F.array_join("activities", ", "), F.lit(".")))
+    is_secondary = level.between(7, 12)
+    is_tutor_group = is_code("learning_area_code", "TG")
+    comment = F.when(is_tutor_group & is_secondary, F.col("activities")).otherwise(F.col("report_comment"))
+    personal = ["given1", "campus", "leaving_date"] if detailed else []
+    carried = [
+        "stop_date", "year_level", "status", "house", "tutor", *personal, "preferred", "surname",
+        F.when(is_secondary, activities).alias("activities"), "report_comment",
+    ]
+    details = [*personal, "file_type", "staff_title", "staff_preferred", *_area_texts()]
+    results = _marked_enrolments(school, carried, with_teacher=True)
+    results = results.withColumns({"school_level": school_level, "assessment_comment": comment})
     return results.select(*FACT_COLUMNS, *(details if detailed else []))
 
 
@@ -134,7 +169,7 @@ def usable_totals(
 
 def result_screening(school: School) -> DataFrame:
     """Per class of the results fact, how many rows and students are usable or left out for each reason."""
-    results = normalize_scale(_with_marks(assessed_enrolments(school), school))
+    results = normalize_scale(_marked_enrolments(school))
     exclusions = [_class_exclusions(), _mark_exclusions()]
     reasons = [(of[reason], reason) for reason in EXCLUSION_REASONS for of in exclusions if reason in of]
     return results.groupBy(*CLASS_KEY, first_match(reasons, "usable").alias("reason")).agg(
@@ -169,7 +204,8 @@ def refresh_results_store(school: School, path: str, run: int, year: int | None
     store = StoredTable(school.spark, path, by_columns(*SEMESTER_KEY), rebalance=False)
     stale = None
     if year is not None:
-        school = school.replacing(student_classes=school.student_classes.where(F.col("file_year") == year))
+        yearly = "student_classes", "student_results", "student_years", "subject_classes"
+        school = school.replacing(**{name: school.table(name).where(F.col("file_year") == year) for name in yearly})
         stale = {partition for partition in store.partitions() if partition[0] == str(year)}
     store.replace(assessment_results(school).withColumn("written_in_run", F.lit(run)), stale)
     return store

@@ -96,3 +96,15 @@ def largest_partition_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task makes; 0 if there are none."""
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes) if sizes else 0.0
+
+
+def shuffles(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """Compute the rows, and give the columns and the number of rows of each shuffle. Adaptive execution must be off."""
+    rows.collect()
+    found, steps = [], [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            found.append((set(step.schema().fieldNames()), step.metrics().apply("shuffleRecordsWritten").value()))
+    return found
