@@ -56,3 +56,10 @@ def test_a_refresh_moves_only_its_years_marks_and_needs_no_sort_to_be_stored(sch
     assert [order.apply(at).child().name() for at in range(min(order.size(), 2))] == ["file_year", "file_semester"]
     marks_of_the_year = enrolments = len(STUDENTS)
     assert rows_shuffled_with("heading", shuffles(written[0])) == marks_of_the_year + enrolments
+
+
+def test_a_report_cards_headings_and_criteria_are_not_shuffled_with_each_enrolment(school):
+    cards = results.assessment_results(school, detailed=True)
+    found = shuffles(cards)
+    assert rows_shuffled_with("criteria", found) == rows_shuffled_with("faculty_heading", found) == 2
+    assert_same_rows(cards.select("myp_heading", "criteria_text"), [("Sciences", "Knowing")] * len(STUDENTS))
