@@ -63,3 +63,10 @@ def test_a_report_cards_headings_and_criteria_are_not_shuffled_with_each_enrolme
     found = shuffles(cards)
     assert rows_shuffled_with("criteria", found) == rows_shuffled_with("faculty_heading", found) == 2
     assert_same_rows(cards.select("myp_heading", "criteria_text"), [("Sciences", "Knowing")] * len(STUDENTS))
+
+
+def test_marks_are_shuffled_once_and_enrolments_twice_without_their_classes_summary(school):
+    found = shuffles(results.assessment_results(school))
+    moved = [rows_shuffled_with(column, found) for column in ("heading", "file_semester", "summary")]
+    marks, enrolments, classes = 2 * len(STUDENTS), len(STUDENTS), 1
+    assert moved == [marks + enrolments, marks + 2 * enrolments + 2 * classes, 2 * classes]
