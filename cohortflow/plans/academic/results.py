@@ -78,7 +78,9 @@ def _probe_classes(school: School) -> tuple[DataFrame, float]:
     return enrolments.union(marks), share
 
 
-def _marked_enrolments(school: School, carried: Sequence[str | Column] = (), with_teacher: bool = False) -> DataFrame:
+def _marked_enrolments(
+    school: School, carried: Sequence[str | Column] = (), with_teacher: bool = False, by_semester: bool = False
+) -> DataFrame:
     """Every assessed enrolment with each of its marks, if any, their `term`, its class and the `carried` columns.
 
     Those are of the enrolment and its student. Marks and enrolments meet in the task that has their class, so the marks
@@ -92,7 +94,7 @@ def _marked_enrolments(school: School, carried: Sequence[str | Column] = (), wit
     spread_by = ["area_seq", "heading", "result_group", "result"]
     marked = salted_join(
         school.student_results, enrolments, ENROLMENT_KEY, spread_by, "right",
-        counted_in=some_marks, counted_share=marks_share, within=by_class,
+        counted_in=some_marks, counted_share=marks_share, within=by_class, keep_packed=not by_semester,
     )
     joined = salted_join(
         marked, _assessed_classes(school, with_teacher), CLASS_KEY, ["student_id", *spread_by],
@@ -101,10 +103,11 @@ def _marked_enrolments(school: School, carried: Sequence[str | Column] = (), wit
     return joined.withColumns(_stated_term()).withColumn("term", _term())
 
 
-def assessment_results(school: School, detailed: bool = False) -> DataFrame:
+def assessment_results(school: School, detailed: bool = False, by_semester: bool = False) -> DataFrame:
     """One row per enrolment and mark. An enrolment without marks keeps one row.
 
     `detailed` adds the rest of what a report card prints: full names, the faculty heading and the criterion.
+    Rows that will be stored `by_semester` need another sort, which is then made before they get their class's texts.
     """
     level = F.col("year_level")
     school_level = first_match((level >= first_level, name) for name, first_level in reversed(SCHOOL_LEVELS.items()))
@@ -119,7 +122,7 @@ def assessment_results(school: School, detailed: bool = False) -> DataFrame:
         F.when(is_secondary, activities).alias("activities"), "report_comment",
     ]
     details = [*personal, "file_type", "staff_title", "staff_preferred", *_area_texts()]
-    results = _marked_enrolments(school, carried, with_teacher=True)
+    results = _marked_enrolments(school, carried, with_teacher=True, by_semester=by_semester)
     results = results.withColumns({"school_level": school_level, "assessment_comment": comment})
     return results.select(*FACT_COLUMNS, *(details if detailed else []))
 
@@ -207,5 +210,5 @@ def refresh_results_store(school: School, path: str, run: int, year: int | None
         yearly = "student_classes", "student_results", "student_years", "subject_classes"
         school = school.replacing(**{name: school.table(name).where(F.col("file_year") == year) for name in yearly})
         stale = {partition for partition in store.partitions() if partition[0] == str(year)}
-    store.replace(assessment_results(school).withColumn("written_in_run", F.lit(run)), stale)
+    store.replace(assessment_results(school, by_semester=True).withColumn("written_in_run", F.lit(run)), stale)
     return store

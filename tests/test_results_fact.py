@@ -29,6 +29,15 @@ def rows_shuffled_with(column, found):
     return sum(count for columns, count in found if column in columns)
 
 
+def sorts_with(column, rows):
+    found, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+        found += step.nodeName() == "Sort" and column in list(step.schema().fieldNames())
+    return found
+
+
 def test_two_joins_within_slices_equal_the_plain_ones_and_share_a_shuffle(frame):
     odd = [("b", 1), ("b", 1), ("b", None), (None, 1), ("c", 1)]
     facts = frame("code string, id int, mark int", [("a", n % 300, n) for n in range(600)] + [(*k, None) for k in odd])
@@ -70,3 +79,20 @@ def test_marks_are_shuffled_once_and_enrolments_twice_without_their_classes_summ
     moved = [rows_shuffled_with(column, found) for column in ("heading", "file_semester", "summary")]
     marks, enrolments, classes = 2 * len(STUDENTS), len(STUDENTS), 1
     assert moved == [marks + enrolments, marks + 2 * enrolments + 2 * classes, 2 * classes]
+
+
+def test_a_report_cards_marks_are_not_sorted_again_with_their_students_details(school):
+    assert sorts_with("heading", results.assessment_results(school, detailed=True)) == 1
+
+
+def test_rows_kept_packed_between_two_joins_come_out_as_from_the_plain_ones(frame):
+    odd = [("b", 1), ("b", 1), ("b", None), (None, 1), ("c", 1)]
+    facts = frame("code string, id int, mark int", [("a", n % 30, n) for n in range(60)] + [(*k, None) for k in odd])
+    lookup = frame("code string, id int, note int", [("a", n, n) for n in range(9, 40)] + [(*k, None) for k in odd])
+    codes = frame("code string, text string", [("a", "x"), ("b", "y"), ("b", "z"), (None, "none")])
+    slices = Slices(facts, ["code"], rows_per_slice=5)
+    paired = salted_join(facts, lookup, ["code", "id"], ["mark"], "right", within=slices, keep_packed=True)
+    joined = salted_join(paired, codes, ["code"], ["id"], within=slices)
+    plain = facts.join(lookup, ["code", "id"], "right").join(codes, "code")
+    assert joined.columns == plain.columns
+    assert_same_rows(joined, plain)
