@@ -14,7 +14,7 @@ from cohortflow.plans.reliefs.organiser import RELIEF_FEED, REPLACEMENT, TEACHER
 from cohortflow.plans.tracing import buses
 from cohortflow.plans.tracing.buses import BOARDING_FIELDS, BUS_FEED
 from cohortflow.sources.feeds import FILE_COLUMNS, LINE_KEY, quarantine_files, quarantine_lines
-from cohortflow.sources.store import StoredTable, by_day, by_month
+from cohortflow.sources.store import Partition, StoredTable, by_day, by_month
 from cohortflow.workspace import concurrently, materialize_as_table, temporary_tables
 
 _FILE_DAYS = """
@@ -98,7 +98,7 @@ class FeedStore:
         described = {"record_date": F.col("boarded_at").cast("date")}
         concurrently(
             self.spark,
-            self._adding(BUS_FEED, self.boardings, accepted, LINE_KEY, BOARDING_FIELDS, described),
+            self._adding(BUS_FEED, self.boardings, accepted, LINE_KEY, BOARDING_FIELDS, described, lines_of=files),
             lambda: quarantine_lines(lines, self.rejected_lines.path),
         )
 
@@ -123,18 +123,33 @@ class FeedStore:
         key: Sequence[str],
         fields: Sequence[str],
         described: dict[str, Column],
+        lines_of: DataFrame | None = None,
     ) -> Callable[[], None]:
-        """The step that stores records and indexes their days afresh, so that files may come out of turn."""
+        """The step that stores records and indexes their days afresh, so that files may come out of turn.
+
+        The numbered `lines_of` some files repeat only if a file does. Otherwise they needn't be compared one by one.
+        """
 
         def add() -> None:
             touched = table.partitions_of(records)
-            table.insert_unseen(records, key, touched)
+            if lines_of is None or _has_repeats(lines_of, table, touched):
+                table.insert_unseen(records, key, touched)
+            else:
+                table.append(records)
             is_touched = F.col("record_date").isin([F.lit(day).cast("date") for (day,) in touched])
             self._days[feed].replace_where(is_touched, _file_days(table.read(touched).withColumns(described), fields))
 
         return add
 
 
+def _has_repeats(files: DataFrame, table: StoredTable, partitions: Collection[Partition]) -> bool:
+    """Whether any of the files is listed twice, or has rows in those partitions from a run that was stopped."""
+    ids = files.select("file_id")
+    if table.exists():
+        ids = ids.union(table.read(partitions).select("file_id").distinct())
+    return not ids.groupBy("file_id").count().where(F.col("count") > 1).isEmpty()
+
+
 def _file_days(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     day_key = ["file_id", "record_date"]
     first_holder = F.min_by("file_id", F.struct("received_at", "file_id")).alias("file_id")

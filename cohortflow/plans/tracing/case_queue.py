@@ -15,7 +15,7 @@ from cohortflow.plans.tracing.trace import Trace, TracingSettings
 from cohortflow.sources.exports import Export
 from cohortflow.sources.school import School
 from cohortflow.sources.store import StoredTable, by_month
-from cohortflow.workspace import concurrently, materialize, temporary_tables
+from cohortflow.workspace import concurrently, materialize, materialize_as_table, temporary_tables
 
 _PROGRESS = "case_id bigint, first_run int, closed_in_run int, batch int"
 
@@ -39,26 +39,48 @@ def work_case_queue(
     rosters of the newly traced go to a new `batch=N` folder of the `mail_merge` and `roster` exports. The queue is
     updated last, so a run that was stopped finds its cases still open and writes the same batch again.
 
-    Each bus file is parsed once, into the store `feeds`, unless the files come from a store already.
+    Each bus file is parsed once, into the store `feeds`, unless the files come from a store already. The classes are
+    traced, the tests registered and the guardians looked up in the meantime, as none of those needs the buses.
     """
     spark = school.spark
     known = school.replacing(positive_cases=school.positive_cases.where(F.col("reported_at") <= wall_clock(as_of)))
     store = bus_files if isinstance(bus_files, FeedStore) else FeedStore(spark, f"{output_dir}/feeds")
-    if settings.trace_buses and store is not bus_files:
-        store.take_in(school.feed_files if bus_files is None else bus_files, as_of, [BUS_FEED])
-    queue, run = queue_table(spark, output_dir), _run_number(spark, output_dir, as_of)
+    queue = queue_table(spark, output_dir)
     state = queue.read() if queue.exists() else spark.createDataFrame([], _PROGRESS).limit(0)
     chosen = known.positive_cases.where(F.lit(True) if case_ids is None else F.col("case_id").isin(list(case_ids)))
     progress = chosen.join(state.select("case_id", "first_run", "closed_in_run"), "case_id", "left")
     open_cases = materialize(progress.where(F.isnull("closed_in_run")))
+    trace = Trace(known, settings, open_cases.drop("first_run", "closed_in_run"), store.boardings, as_of)
+    # Asking for the validated cases here also keeps the steps below from each working them out.
+    has_cases = not trace.cases.isEmpty()
+
+    def load_passengers() -> DataFrame | None:
+        if not settings.trace_buses:
+            return None
+        if store is not bus_files:
+            store.take_in(school.feed_files if bus_files is None else bus_files, as_of, [BUS_FEED])
+        return trace.passengers
+
+    def look_up_recipients() -> DataFrame | None:
+        return materialize_as_table(notifications.mail_recipients(school, include_overseas)) if has_cases else None
 
     with temporary_tables(spark):
-        trace = Trace(known, settings, open_cases.drop("first_run", "closed_in_run"), store.boardings, as_of).settle()
-        batch = (state.agg(F.max("batch")).first()[0] or 0) + 1
-        (messages, roster), *_ = concurrently(
+        recipients, *_ = concurrently(
             spark,
-            lambda: _export_batch(trace, output_dir, batch, include_overseas),
+            look_up_recipients,
+            load_passengers,
+            lambda: trace.classroom_contacts,
             lambda: registers.register_tests(open_cases.where(F.isnull("first_run")), output_dir),
+        )
+        run, batch, _ = concurrently(
+            spark,
+            lambda: _run_number(spark, output_dir, as_of),
+            lambda: (state.agg(F.max("batch")).first()[0] or 0) + 1,
+            trace.settle,
+        )
+        (messages, roster), _ = concurrently(
+            spark,
+            lambda: _export_batch(trace, output_dir, batch, include_overseas, recipients),
             lambda: registers.log_exposures(trace.exposures(), output_dir, run),
         )
         judged = case_report(trace, messages, roster).join(
@@ -90,12 +112,14 @@ def _run_number(spark: SparkSession, output_dir: str, as_of: datetime) -> int:
     return latest + 1
 
 
-def _export_batch(trace: Trace, output_dir: str, batch: int, include_overseas: bool) -> tuple[DataFrame, DataFrame]:
+def _export_batch(
+    trace: Trace, output_dir: str, batch: int, include_overseas: bool, recipients: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
     school, part = trace.school, f"batch={batch}"
     names = f"{notifications.MAIL_MERGE}/{part}", f"{notifications.ROSTER}/{part}"
     if trace.students.isEmpty() and not any(Export(school.spark, output_dir, name).exists() for name in names):
         return trace.students, trace.students
-    messages = notifications.mail_merge(school, trace.students, include_overseas)
+    messages = notifications.mail_merge(school, trace.students, include_overseas, recipients)
     return concurrently(
         school.spark,
         lambda: notifications.export_mail_merge(messages, output_dir, name=names[0]),

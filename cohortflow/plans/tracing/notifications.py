@@ -25,13 +25,24 @@ def _guardians(school: School, include_overseas: bool) -> DataFrame:
     return guardians.withColumn("contact_email", F.when(F.col("eligible") & has_text("email"), code("email")))
 
 
-def mail_merge(school: School, students: DataFrame, include_overseas: bool = False) -> DataFrame:
-    """One message per case and guardian email, so that parents who share an address and siblings share a letter."""
+def mail_recipients(school: School, include_overseas: bool = False) -> DataFrame:
+    """For each student, the guardians who can be written to, with the names that a message uses."""
     names = school.community.select(F.col("id").alias("student_id"), "preferred")
-    recipients = _guardians(school, include_overseas).where(present("contact_email"))
+    reachable = _guardians(school, include_overseas).where(present("contact_email"))
+    return reachable.select("student_id", "contact_email", "guardian_name").join(names, "student_id", "left")
+
+
+def mail_merge(
+    school: School, students: DataFrame, include_overseas: bool = False, recipients: DataFrame | None = None
+) -> DataFrame:
+    """One message per case and guardian email, so that parents who share an address and siblings share a letter.
+
+    A caller that has worked out the `mail_recipients` already can hand them in.
+    """
+    if recipients is None:
+        recipients = mail_recipients(school, include_overseas)
     return (
         students.join(recipients, "student_id")
-        .join(names, "student_id", "left")
         .groupBy(*_MESSAGE_KEY)
         .agg(
             natural_name_list("guardian_name").alias("parent_names"),

@@ -123,3 +123,19 @@ def test_a_watched_folder_fills_the_store_once_across_a_stop(spark, tmp_path, ou
         ("relief", TODAY, 2, 1, None),
     ]
     assert store.take_in(list_feed_folder(spark, f"{folder}/*.csv", "bus", "North")) == 0
+
+
+def test_the_lines_of_new_bus_files_are_stored_without_comparing_them(spark, out, intermediate_plans):
+    deliveries = [{"feed": "bus", "content": rides((1, TODAY)), "received_at": time} for time in (NOW, TOMORROW)]
+    files, store = builders.table(spark, "feed_files", deliveries), FeedStore(spark, out)
+    assert [store.take_in(files, time, ["bus"]) for time in (NOW, TOMORROW)] == [1, 1]
+    writes = [plan for plan in intermediate_plans if "AS boarded_at_day" in plan]
+    assert len(writes) == 2 and not any(re.search("Aggregate|Join", plan) for plan in writes)
+    assert rows_of(store.boardings.read(), "file_id", "line_number") == [(1, 2), (2, 2)]
+
+
+def test_a_bus_file_that_is_listed_twice_is_stored_once(spark, out):
+    files = builders.table(spark, "feed_files", [{"feed": "bus", "content": rides((1, TODAY), (1, TODAY))}])
+    store = FeedStore(spark, out)
+    assert store.take_in(files.union(files), NOW, ["bus"]) == 1
+    assert rows_of(store.boardings.read(), "file_id", "line_number") == [(1, 2), (1, 3)]

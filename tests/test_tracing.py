@@ -4,12 +4,14 @@ import csv
 import io
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from cohortflow.catalog import QUERIES
 from cohortflow.definitions import definition
-from cohortflow.plans.tracing import cases, notifications, outbreaks, registers
+from cohortflow.plans.records.intake import FeedStore
+from cohortflow.plans.tracing import cases, notifications, outbreaks, registers, sessions
 from cohortflow.plans.tracing.case_files import publish_case_files
 from cohortflow.plans.tracing.case_queue import work_case_queue
 from cohortflow.plans.tracing.run import run_contact_tracing
@@ -283,6 +285,23 @@ def test_the_queue_retries_a_withheld_case_and_leaves_a_closed_one_alone(spark,
     assert rows_of(registers.exposure_log(spark, out).read(), "student_id", "added_in_run") == [(2, 1), (7, 1), (8, 2)]
 
 
+def test_the_queue_traces_classes_and_registers_tests_while_it_loads_the_buses(school_of, out, monkeypatch):
+    steps = [(FeedStore, "take_in"), (sessions, "case_sessions"), (registers, "register_tests")]
+    all_begun = Barrier(len(steps), timeout=120)
+
+    def waiting(step):
+        def together(*arguments):
+            all_begun.wait()
+            return step(*arguments)
+
+        return together
+
+    for owner, name in steps:
+        monkeypatch.setattr(owner, name, waiting(getattr(owner, name)))
+    school = school_of(**classroom([1, 2]), feed_files=[bus_file(1, 7)], positive_cases=[CASE])
+    assert rows_of(work_case_queue(school, out, NOW)) == [(1, "traced", 1, 1, None, 2, 0)]
+
+
 def test_the_queue_judges_each_case_as_a_whole_run_would_have_at_the_time(spark, data_dir):
     connection = open_tables(data_dir)
     case_ids = connection.sql("SELECT case_id FROM positive_cases").fetchall()
