@@ -96,3 +96,13 @@ def test_rows_kept_packed_between_two_joins_come_out_as_from_the_plain_ones(fram
     plain = facts.join(lookup, ["code", "id"], "right").join(codes, "code")
     assert joined.columns == plain.columns
     assert_same_rows(joined, plain)
+
+
+@pytest.mark.parametrize("marks", [3_000_000, 30_000_000])
+def test_the_tasks_that_sort_the_marks_grow_in_number_and_not_in_size(spark, school, marks):
+    many = spark.range(marks, numPartitions=4).selectExpr(
+        "id AS student_id", "2022 AS file_year", "2 AS file_semester", "string(id div 100) AS class_code"
+    )
+    grown = school.replacing(student_results=school.student_results.unionByName(many, allowMissingColumns=True))
+    plan = results.assessment_results(grown)._jdf.queryExecution().executedPlan()
+    assert marks / plan.outputPartitioning().numPartitions() <= 750_000
